@@ -68,7 +68,7 @@ def copy_once(store: Store, messages: DataFrame, images: ImageSource, every: str
     """Copy each announced file into the store. The first write wins; messages that name no file are set aside."""
 
     def handle(batch: DataFrame, no: int) -> None:
-        available = images().select("file_name", "file_bytes")
+        available = images().where("file_name != ''").select("file_name", "file_bytes")
         firsts = accepted(batch).groupBy("file_name").agg(F.min("message_id").alias("message_id"))
         store.append(COPIES, only_new(firsts, stored_copies(store), "file_name").join(available, "file_name"))
         unserved = join_lookup(batch, available.select("file_name"), "file_name", "left_anti")

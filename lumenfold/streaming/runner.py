@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -28,13 +29,14 @@ def follow_table(store: Store, name: str, schema: StructType | str, files_per_ba
 
 
 def replay_table(store: Store, name: str, table: DataFrame, key: str, arrivals: int = ARRIVALS) -> DataFrame:
-    """Backfill: deliver a stored table as a stream, in the order of a key and in about `arrivals` batches.
+    """Backfill: deliver a stored table as a stream of `arrivals` batches, dealt by a hash of a key.
 
-    The rows are copied to the store's table `name` only once, so a restarted job goes on where it stopped.
+    Each arrival is copied to the store's table `name` only once, so a restarted job goes on where it
+    stopped. They are written one after another, because a stream takes files in the order of their age.
     """
-    files_per_batch = max(1, table.rdd.getNumPartitions() // arrivals)
-    store.append(name, table.repartitionByRange(arrivals * files_per_batch, key), batch=0)
-    return follow_table(store, name, table.schema, files_per_batch)
+    for no in range(arrivals):
+        arrived = store.append(name, table.where(F.pmod(F.xxhash64(key), arrivals) == no), batch=no)
+    return follow_table(store, name, table.schema, files_per_batch=len(arrived.inputFiles()))
 
 
 def start(

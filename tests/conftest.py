@@ -1,11 +1,12 @@
 import os
 from pathlib import Path
 
+import numpy as np
 import pytest
 
 from lumenfold.session import build_session
 from tests.odd_tables import ODD_TABLES
-from tests.support import write_tables
+from tests.support import read_table, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -50,3 +51,26 @@ def without_broadcasts(spark):
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), ODD_TABLES)
+
+
+@pytest.fixture(scope="session")
+def sample_pixels(spark, data_dir, tmp_path_factory):
+    """The RGB levels of the complete sample images by name, as Spark's own image source decodes them."""
+    folder, files = tmp_path_factory.mktemp("pictures"), read_table(data_dir, "image_files")
+    for no, file in enumerate(files):
+        data = file["file_bytes"]
+        if data.startswith(b"BM") or data.endswith((b"\xff\xd9", b"IEND\xaeB`\x82")):
+            (folder / str(no)).write_bytes(data)
+    decoded = []
+    for (image,) in spark.read.format("image").load(str(folder), dropInvalid=True).collect():
+        levels = np.frombuffer(image.data, np.uint8).reshape(image.height, image.width, -1).astype(int)
+        decoded.append((files[int(Path(image.origin).name)], levels[..., [2, 1, 0] if image.nChannels > 1 else [0, 0, 0]]))
+    return lambda lossless=False: {
+        file["file_name"]: pixels for file, pixels in decoded if not (lossless and file["file_bytes"][0] == 0xFF)
+    }
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def tables(request) -> str:
+    """The sample tables, and then the odd ones."""
+    return request.getfixturevalue(request.param)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumenfold.learning.blocks import matrix
-from lumenfold.operators.rows import shuffle_partitions
+from lumenfold.operators.sizes import shuffle_partitions
 
 
 def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,7 +1,7 @@
 """Iterative parameter mixing (McDonald, Hall and Mann, 2010).
 
 In each pass every block takes many small steps from the shared parameters, and the results are
-averaged. One scan of the data is thus worth hundreds of updates, and about ten scans suffice.
+averaged. One scan of the data is thus worth hundreds of updates, and a handful of scans suffice.
 """
 
 import math
@@ -11,17 +11,15 @@ import numpy as np
 
 from lumenfold.learning.blocks import Block
 
-TOLERANCE = 0.01
-
 
 class MixingLearner:
-    """Stops after `max_epochs` visits to each row, or when a pass lowers the loss by less than `TOLERANCE` of it."""
+    """Stops after `max_epochs` visits to each row, or when a pass lowers the loss by no more than `tolerance`."""
 
     batch_rows: int
     min_steps: int
 
-    def __init__(self, max_epochs: int, seed: int):
-        self.epochs_left, self.seed = max_epochs, seed
+    def __init__(self, max_epochs: int, tolerance: float, seed: int):
+        self.epochs_left, self.tolerance, self.seed = max_epochs, tolerance, seed
         self.state: np.ndarray | None = None
         self.width, self.passes, self.loss, self.done = 0, 0, math.inf, False
 
@@ -48,5 +46,5 @@ class MixingLearner:
     def absorb(self, total: np.ndarray) -> None:
         (_, loss, epochs, width), self.state = np.split(total / total[0], [4])
         self.epochs_left -= math.ceil(round(epochs, 6))
-        self.done = self.epochs_left <= 0 or loss == 0 or loss > (1 - TOLERANCE) * self.loss
+        self.done = self.epochs_left <= 0 or loss == 0 or self.loss - loss <= self.tolerance
         self.width, self.passes, self.loss = round(width), self.passes + 1, loss

@@ -60,7 +60,7 @@ class _Learner(MixingLearner):
     min_steps = 200
 
     def __init__(self, settings: "NeuralNetwork", task: Task):
-        super().__init__(settings.max_epochs, settings.seed)
+        super().__init__(settings.max_epochs, settings.tolerance, settings.seed)
         self.settings, self.classes, self.start = settings, task.classes, task.start
 
     def _shapes(self, width: int) -> list[tuple[int, int]]:
@@ -101,6 +101,7 @@ class NeuralNetwork(Estimator):
     penalty: float = 1e-4
     rate: float = 0.002
     max_epochs: int = 1000
+    tolerance: float = 0.01
     seed: int = SEED
 
     model_type = NeuralModel

@@ -23,7 +23,7 @@ class _Learner(MixingLearner):
     min_steps = 1000
 
     def __init__(self, settings: "Perceptron", task: Task):
-        super().__init__(settings.max_epochs, settings.seed)
+        super().__init__(settings.max_epochs, settings.tolerance, settings.seed)
         self.rate, self.classes, self.start = settings.rate, task.classes, task.start
 
     def initial_state(self, width: int) -> np.ndarray:
@@ -48,8 +48,11 @@ class _Learner(MixingLearner):
 
 @dataclass(frozen=True)
 class Perceptron(Estimator):
+    """The loss that `tolerance` applies to is the share of scores with the wrong sign."""
+
     rate: float = 1.0
     max_epochs: int = 1000
+    tolerance: float = 0.001
     seed: int = SEED
 
     model_type = PerceptronModel

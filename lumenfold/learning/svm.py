@@ -14,7 +14,6 @@ from lumenfold.learning.blocks import Block
 from lumenfold.learning.models import ArrayModel, Estimator, Task, one_against_rest, with_intercept
 
 KERNELS = ("linear", "rbf", "poly")
-TOLERANCE = 0.002
 MEMORY = 10
 
 # Directions of the landmarks' kernel matrix below this share of the strongest are rounding noise.
@@ -93,7 +92,7 @@ class _Learner:
         self.basis = np.pad(directions[:, kept] / np.sqrt(strengths[kept]), (0, 1))
         self.basis[-1, -1] = 1
         self.trial = np.zeros((self.basis.shape[1], task.classes))
-        self.cost, self.passes_left, self.search, self.done = settings.cost, settings.max_passes, None, False
+        self.settings, self.passes_left, self.search, self.done = settings, settings.max_passes, None, False
 
     @property
     def summarize(self):
@@ -116,7 +115,7 @@ class _Learner:
 
     def absorb(self, total: np.ndarray) -> None:
         size, classes = self.trial.shape
-        loss, pull, gram = np.split(self.cost * total, [classes, classes * (len(self.basis) + 1)])
+        loss, pull, gram = np.split(self.settings.cost * total, [classes, classes * (len(self.basis) + 1)])
         penalized = np.append(np.ones(size - 1), 0)[:, None]
         values = loss + (penalized * self.trial**2).sum(axis=0) / 2
         gradient = self.basis.T @ pull.reshape(-1, classes) + penalized * self.trial
@@ -128,7 +127,7 @@ class _Learner:
         direction = self.search.direction()
         promised = -(direction * self.search.gradient).sum() / 2
         self.trial, self.passes_left = self.search.point + self.search.reach * direction, self.passes_left - 1
-        self.done = promised <= TOLERANCE * self.search.values.sum() or not self.passes_left
+        self.done = promised <= self.settings.tolerance * self.search.values.sum() or not self.passes_left
 
     def parameters(self) -> dict[str, np.ndarray]:
         return {**self.kernel, "weights": self.basis @ self.search.point}
@@ -136,7 +135,10 @@ class _Learner:
 
 @dataclass(frozen=True)
 class SupportVectors(Estimator):
-    """Kernels: `x·z`, `exp(-gamma |x - z|²)` or `(gamma x·z)^degree`. `cost` is the usual C."""
+    """Kernels: `x·z`, `exp(-gamma |x - z|²)` or `(gamma x·z)^degree`. `cost` is the usual C.
+
+    Training ends when the next step promises to lower the objective by less than the share `tolerance`.
+    """
 
     kernel: str = "rbf"
     gamma: float = 1.0
@@ -144,6 +146,7 @@ class SupportVectors(Estimator):
     degree: int = 3
     landmarks: int = 400
     max_passes: int = 100
+    tolerance: float = 0.01
 
     model_type = SupportVectorModel
 

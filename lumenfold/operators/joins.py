@@ -6,22 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumenfold.functions.columns import nested_literal
-from lumenfold.operators.rows import shuffle_partitions
+from lumenfold.operators.sizes import fits_broadcast, shuffle_partitions
 
 HOT_SHARE = 0.005
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Spark's estimate of a table's size. It is accurate for scans and generous for joins."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(df: DataFrame, size: int | None = None) -> bool:
-    """Whether a table's measured or estimated size is within the session's broadcast limit."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return (estimated_bytes(df) if size is None else size) <= limit
-
-
 def hot_key_hashes(df: DataFrame, keys: Sequence[str]) -> list[int]:
     """At most `1 / HOT_SHARE` key hashes, among them those of all keys with that share of the rows."""
     return df.select(F.xxhash64(*keys).alias("key")).freqItems(["key"], HOT_SHARE).first()[0]

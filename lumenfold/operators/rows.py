@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lumenfold.functions.columns import all_of
+from lumenfold.operators.sizes import shuffle_partitions
 from lumenfold.sources.local import from_rows
 
 RANGE_STEP = 4096
@@ -61,10 +62,6 @@ def with_totals(df: DataFrame, **aggregates: Column) -> DataFrame:
     return df.withColumn("_totals", totals).select(*df.columns, "_totals.*")
 
 
-def shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def explode_range(df: DataFrame, length: str, name: str) -> DataFrame:
     """Repeat each row with `name` running from 0 to `length - 1`. Long ranges are shared among tasks."""
     last = F.col(length).cast("bigint") - 1

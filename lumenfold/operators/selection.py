@@ -1,8 +1,9 @@
-"""Exact order statistics without a sort.
+"""Exact order statistics without sorting the table.
 
 One pass finds each group's range. Every further pass counts the values in about a thousand cells of
 the ranges that still hold a wanted position, which narrows them a thousandfold. Only cell counts are
-shuffled, and a value that fills a third of the table is just a cell with a large count.
+shuffled, and a value that fills a third of the table is just a cell with a large count. Once the
+ranges hold at most `SORT_ROWS` values each, these few are sorted.
 """
 
 import bisect
@@ -10,7 +11,7 @@ from collections.abc import Callable, Hashable, Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import accumulate, groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -18,6 +19,7 @@ from lumenfold.functions.columns import ColumnOrName, as_column
 from lumenfold.sources.local import collect_bounded, from_rows
 
 CELL_BITS = 10
+SORT_ROWS = 500_000
 MAX_GROUPS = 1000
 
 
@@ -31,11 +33,12 @@ class Ranked:
 
 @dataclass(frozen=True)
 class _Span:
-    """A closed range that holds some wanted positions of a group, with `before` values below it."""
+    """A closed range of `size` values that holds some wanted positions of a group, with `before` values below it."""
 
     group: Hashable
     low: int | float
     high: int | float
+    size: int
     before: int
     wanted: tuple[int, ...]
 
@@ -44,29 +47,38 @@ class _Span:
         cells = sorted(cells)
         starts = list(accumulate((count for _, _, count in cells), initial=self.before))
         for no, wanted in groupby(self.wanted, lambda position: bisect.bisect_right(starts, position) - 1):
-            yield _Span(self.group, *cells[no][:2], starts[no], tuple(wanted))
+            yield _Span(self.group, *cells[no], starts[no], tuple(wanted))
 
 
-def _count_cells(values: DataFrame, spans: list[_Span]) -> list[list[tuple]]:
+def _within(values: DataFrame, spans: list[_Span]) -> DataFrame:
+    """The values inside the spans, each with its span's number and columns."""
     group_type, value_type = (data_type for _, data_type in values.dtypes)
-    if isinstance(values.schema["value"].dataType, IntegralType):
-        shifts = [max((span.high - span.low).bit_length() - CELL_BITS, 0) for span in spans]
-        cell = "shiftright(value, shift)"
-    else:
-        shifts = [0] * len(spans)
-        # Halving keeps the differences finite. The top value has a cell of its own, so every pass narrows.
-        cell = f"IF(value = high, -1, floor(try_divide(value / 2 - low / 2, high / 2 - low / 2) * {2**CELL_BITS}))"
     bounds = from_rows(
         values.sparkSession,
-        [(no, span.group, span.low, span.high, shifts[no]) for no, span in enumerate(spans)],
-        f"span int, span_group {group_type}, low {value_type}, high {value_type}, shift int",
+        [(no, span.group, span.low, span.high, span.before, span.wanted) for no, span in enumerate(spans)],
+        f"span int, span_group {group_type}, low {value_type}, high {value_type}, before bigint, wanted array<bigint>",
     )
-    inside = values.join(F.broadcast(bounds), F.expr("value_group <=> span_group AND value BETWEEN low AND high"))
-    counted = inside.groupBy("span", F.expr(cell)).agg(F.min("value"), F.max("value"), F.count("*"))
+    return values.join(F.broadcast(bounds), F.expr("value_group <=> span_group AND value BETWEEN low AND high"))
+
+
+def _narrowed(values: DataFrame, spans: list[_Span]) -> list[_Span]:
+    if isinstance(values.schema["value"].dataType, IntegralType):
+        cell = f"value DIV (shiftright(high, {CELL_BITS}) - shiftright(low, {CELL_BITS}) + 1)"
+    else:
+        cell = f"floor(try_divide(value / 2 - low / 2, high / 2 - low / 2) * {2**CELL_BITS})"
+    # The top value has a cell of its own, so every pass makes progress.
+    counted = _within(values, spans).groupBy("span", F.expr("value = high"), F.expr(cell))
     cells = [[] for _ in spans]
-    for span, _, low, high, count in counted.collect():
-        cells[span].append((low, high, count))
-    return cells
+    for no, *_, low, high, count in counted.agg(F.min("value"), F.max("value"), F.count("*")).collect():
+        cells[no].append((low, high, count))
+    return [narrower for span, own in zip(spans, cells, strict=True) for narrower in span.narrow(own)]
+
+
+def _sorted_out(values: DataFrame, spans: list[_Span]) -> list[tuple]:
+    """`group, position, value` for the wanted positions of small spans."""
+    position = F.col("before") + F.row_number().over(Window.partitionBy("span").orderBy("value")) - 1
+    ranked = _within(values, spans).withColumn("position", position)
+    return ranked.where("array_contains(wanted, position)").select("value_group", "position", "value").collect()
 
 
 def order_statistics(
@@ -79,20 +91,18 @@ def order_statistics(
     """
     group = F.col(by) if by else F.lit(None).cast("int")
     values = df.select(group.alias("value_group"), as_column(value).alias("value")).where("value IS NOT NULL")
-    values.persist()
-    try:
-        ranges = values.groupBy("value_group").agg(F.min("value"), F.max("value"), F.count("*"))
-        found, spans = {}, []
-        for key, low, high, size in collect_bounded(ranges, MAX_GROUPS, "groups to rank"):
-            found[key] = Ranked(size)
-            if wanted := sorted({position for position in positions(size) if 0 <= position < size}):
-                spans.append(_Span(key, low, high, 0, tuple(wanted)))
-        while wide := [span for span in spans if span.low < span.high]:
-            spans = [span for span in spans if span.low == span.high]
-            for span, cells in zip(wide, _count_cells(values, wide), strict=True):
-                spans.extend(span.narrow(cells))
-    finally:
-        values.unpersist()
-    for span in spans:
-        found[span.group].values.update(dict.fromkeys(span.wanted, span.low))
+    ranges = values.groupBy("value_group").agg(F.min("value"), F.max("value"), F.count("*"))
+    found, spans = {}, []
+    for key, low, high, size in collect_bounded(ranges, MAX_GROUPS, "groups to rank"):
+        found[key] = Ranked(size)
+        if wanted := sorted({position for position in positions(size) if 0 <= position < size}):
+            spans.append(_Span(key, low, high, size, 0, tuple(wanted)))
+
+    while wide := [span for span in spans if span.low < span.high and span.size > SORT_ROWS]:
+        spans = [*set(spans).difference(wide), *_narrowed(values, wide)]
+    answers = [(span.group, position, span.low) for span in spans if span.low == span.high for position in span.wanted]
+    if mixed := [span for span in spans if span.low < span.high]:
+        answers += _sorted_out(values, mixed)
+    for key, position, answer in answers:
+        found[key].values[position] = answer
     return found

@@ -29,7 +29,8 @@ from lumenfold.plans.replies import replies_on
 from lumenfold.sources.folders import materialize
 from lumenfold.sources.replies import binding_table
 from lumenfold.sources.store import Store
-from lumenfold.sources.tables import load_table, spread
+from lumenfold.sources.tables import load_table
+from lumenfold.operators.sizes import spread
 from lumenfold.sources.web import Fetcher, live_web, recorded_web
 from lumenfold.streaming.images import copy_once, extract_metadata, metadata_outcomes, stored_copies
 from lumenfold.streaming.runner import finish, follow_table, replay_table

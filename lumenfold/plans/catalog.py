@@ -15,7 +15,8 @@ from lumenfold.recommend.feedback import encode_photos, photo_slots
 from lumenfold.sources.annotations import annotation_records, read_annotations
 from lumenfold.sources.records import matching
 from lumenfold.sources.store import Store
-from lumenfold.sources.tables import load_table, spread
+from lumenfold.sources.tables import load_table
+from lumenfold.operators.sizes import spread
 
 ANNOTATION_COLORS = 5
 

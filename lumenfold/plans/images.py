@@ -16,7 +16,8 @@ from lumenfold.operators.validation import accepted
 from lumenfold.plans.registry import job
 from lumenfold.sources.local import from_rows
 from lumenfold.sources.store import Store
-from lumenfold.sources.tables import load_table, spread
+from lumenfold.sources.tables import load_table
+from lumenfold.operators.sizes import spread
 
 MARKER_SIZES = (50.0, 2000.0)
 PALETTE_SCHEMA = (

@@ -9,6 +9,7 @@ from lumenfold.learning.models import FEATURES
 from lumenfold.learning.splits import floor_percent, random_split
 from lumenfold.learning.svm import SupportVectors
 from lumenfold.learning.trees import Trees
+from lumenfold.operators.concurrency import concurrently
 from lumenfold.operators.joins import join_lookup
 from lumenfold.plans.feedback import load_opinions
 from lumenfold.plans.registry import job
@@ -51,17 +52,23 @@ def recommend_by_content(spark: SparkSession, data_dir: str, *, n: int = LIST_LE
     return content_lists(load_opinions(spark, data_dir), n)
 
 
+def _by_neighbors(opinions: Opinions, n: int) -> DataFrame:
+    return collaborative_lists(opinions, materialize(nearest_neighbors(opinions.likes, NEIGHBORS)), n)
+
+
 @job
 def recommend_collaborative(spark: SparkSession, data_dir: str, *, n: int = LIST_LENGTH) -> DataFrame:
     """Recommend unseen photos that are neighbors of the photos a user likes."""
-    opinions = load_opinions(spark, data_dir)
-    return collaborative_lists(opinions, materialize(nearest_neighbors(opinions.likes, NEIGHBORS)), n)
+    return _by_neighbors(load_opinions(spark, data_dir), n)
 
 
 def all_lists(opinions: Opinions, n: int = LIST_LENGTH) -> dict[str, DataFrame]:
     """The lists of the content-based, the collaborative and the hybrid recommender."""
-    content = materialize(content_lists(opinions, n))
-    collaborative = materialize(collaborative_lists(opinions, materialize(nearest_neighbors(opinions.likes, NEIGHBORS)), n))
+    content, collaborative = concurrently(
+        opinions.photos.sparkSession,
+        lambda: materialize(content_lists(opinions, n)),
+        lambda: materialize(_by_neighbors(opinions, n)),
+    )
     return {"content": content, "collaborative": collaborative, "hybrid": blend_lists(content, collaborative, n)}
 
 

@@ -12,7 +12,8 @@ from lumenfold.sources.files import read_whole_text
 from lumenfold.sources.folders import materialize
 from lumenfold.sources.records import matching
 from lumenfold.sources.store import Store
-from lumenfold.sources.tables import load_table, spread
+from lumenfold.sources.tables import load_table
+from lumenfold.operators.sizes import spread
 
 
 @job

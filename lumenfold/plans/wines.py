@@ -1,5 +1,7 @@
 """Jobs on laboratory measures of wines: statistics, features, regression and classifiers."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from lumenfold.learning.splits import ceil_percent, floor_percent, ordered_split
 from lumenfold.learning.svm import KERNELS, SupportVectors
 from lumenfold.learning.trees import TreeModel, Trees
 from lumenfold.operators.charts import scatter_grid
+from lumenfold.operators.concurrency import concurrently
 from lumenfold.operators.describe import describe_numeric
 from lumenfold.operators.sets import append_rows
 from lumenfold.operators.validation import accepted, check, rejected
@@ -166,4 +169,5 @@ def feature_importance(spark: SparkSession, data_dir: str, output_dir: str | Non
             F.lit(name).alias("model_name"), "feature", F.lit(examples.size).cast("bigint").alias("rows_used"), "importance"
         )
 
-    return append_rows(importances("tree", Trees()), importances("forest", Trees(trees=10, max_depth=3)))
+    models = {"tree": Trees(), "forest": Trees(trees=10, max_depth=3)}
+    return append_rows(*concurrently(spark, *(partial(importances, *model) for model in models.items())))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lumenfold.operators.joins import join_lookup
 from lumenfold.operators.ranking import top_per_group
+from lumenfold.operators.sizes import shuffle_partitions
 from lumenfold.recommend.feedback import PAIR, Opinions
 from lumenfold.recommend.neighbors import DECIMALS
 
@@ -29,12 +30,13 @@ def blend_lists(content: DataFrame, collaborative: DataFrame, n: int, content_we
     first, second = (rows.select(*PAIR, F.col("score").cast("double").alias(name)) for name, rows in parts.items())
     merged = (
         first.unionByName(second, allowMissingColumns=True)
-        .repartition("user_id")
+        .repartition(shuffle_partitions(content), "user_id")
         .groupBy(*PAIR)
         .agg(*(F.max(name).alias(name) for name in parts))
     )
     user = Window.partitionBy("user_id")
     shares = merged.withColumns({name: F.coalesce(F.try_divide(name, F.max(name).over(user)), F.lit(0.0)) for name in parts})
     blended = shares.withColumn("score", content_weight * F.col("content_part") + (1 - content_weight) * F.col("collaborative_part"))
-    best = top_per_group(blended, ["user_id"], [F.round("score", BLEND_DECIMALS).desc(), "photo_id"], n, "rec_rank")
+    rounded = F.floor(F.col("score") * 10.0**BLEND_DECIMALS + 0.5)
+    best = top_per_group(blended, ["user_id"], [rounded.desc(), "photo_id"], n, "rec_rank")
     return best.select("user_id", "rec_rank", "photo_id", *parts, "score")

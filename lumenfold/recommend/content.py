@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumenfold.images.catalog import facet_values
+from lumenfold.operators.concurrency import concurrently
 from lumenfold.operators.ranking import top_per_group
 from lumenfold.recommend.feedback import PAIR, Opinions
 from lumenfold.recommend.profiles import favorite_values
@@ -53,8 +54,12 @@ def content_lists(opinions: Opinions, n: int) -> DataFrame:
     matches is beaten by all of these, so the heads of a user's fifteen shelves hold the exact answer.
     """
     described = opinions.photos.selectExpr("photo_id", *(f"{source} AS {name}" for name, source in ATTRIBUTES.items()))
-    shelves = Shelves.arrange(_by_shelf(described, "photo_id", scored=False), "photo_id", opinions.seen)
-    requests = shelves.measure(_by_shelf(materialize(_tastes(opinions)), "user_id", scored=True), n)
+    shelves, tastes = concurrently(
+        described.sparkSession,
+        lambda: Shelves.arrange(_by_shelf(described, "photo_id", scored=False), "photo_id", opinions.seen),
+        lambda: materialize(_tastes(opinions)),
+    )
+    requests = shelves.measure(_by_shelf(tastes, "user_id", scored=True), n)
 
     # A shelf that is sure to fill the list makes all shelves with a lower score needless.
     sure_score = F.max(F.expr("IF(shelf_size >= depth, score, 0)")).over(Window.partitionBy("user_id"))

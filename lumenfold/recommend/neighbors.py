@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lumenfold.functions.columns import nested_literal
 from lumenfold.operators.joins import join_lookup
 from lumenfold.operators.ranking import top_per_group
-from lumenfold.operators.rows import shuffle_partitions
+from lumenfold.operators.sizes import shuffle_partitions
 from lumenfold.sources.folders import materialize, materialize_counted
 
 BASKET_SIZE = 512
@@ -108,7 +108,7 @@ def nearest_neighbors(likes: DataFrame, n: int, basket_size: int = BASKET_SIZE,
         )
         .groupBy("low", "high")
         .agg(F.expr("sum(fan) + max(common_hubs) AS common_fans"), F.max("norm").alias("norm"))
-        .withColumn("similarity", F.round(F.col("common_fans") / F.col("norm"), DECIMALS))
+        .withColumn("similarity", F.floor(F.col("common_fans") * 10.0**DECIMALS / F.col("norm") + 0.5) / 10**DECIMALS)
     )
     both_ways = counted.selectExpr("stack(2, low, high, high, low) AS (photo_id, neighbor_id)", "common_fans", "similarity")
     best = top_per_group(both_ways, ["photo_id"], [F.desc("similarity"), "neighbor_id"], n, "neighbor_rank")

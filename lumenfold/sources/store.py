@@ -2,12 +2,12 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lumenfold.operators.concurrency import concurrently
 from lumenfold.operators.validation import accepted, rejected
 from lumenfold.sources.folders import Folder, cached, scratch_folder
 from lumenfold.sources.formats import read_files, write_files
@@ -57,12 +57,8 @@ class Store:
 
     def publish_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Publish independent tables at the same time."""
-        with ThreadPoolExecutor(len(tables)) as pool:
-            writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self.publish), name, df)
-                for name, df in tables.items()
-            }
-        return {name: write.result() for name, write in writes.items()}
+        writes = (partial(self.publish, name, df) for name, df in tables.items())
+        return dict(zip(tables, concurrently(self.spark, *writes), strict=True))
 
     def sift(self, name: str, checked: DataFrame) -> DataFrame:
         """Publish the accepted rows as `name` and the others as `name_rejected`, parsing the input once."""

@@ -41,12 +41,3 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in FOLDER_READERS and not table.exists():
         return FOLDER_READERS[name](spark, f"{data_dir}/{name}")
     return spark.read.schema(SCHEMAS[name]).parquet(table.path)
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a part of a scan that has too few splits, ahead of costly work on each row.
-
-    A large input has enough splits and is not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

@@ -16,9 +16,11 @@ from urllib.request import HTTPHandler, HTTPSHandler, OpenerDirector, ProxyHandl
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lumenfold.functions.arrays import or_empty
+from lumenfold.functions.columns import let
 from lumenfold.operators.batches import map_row_stream
 from lumenfold.operators.joins import join_lookup
-from lumenfold.sources.folders import materialize_counted
+from lumenfold.sources.folders import materialize
 
 REDIRECT_STATUSES = (301, 302, 303, 307, 308)
 RETRY_STATUSES = (None, 429, 500, 502, 503, 504)
@@ -44,28 +46,31 @@ def _is_redirect() -> Column:
     return F.col("http_status").isin(*REDIRECT_STATUSES) & F.col("redirect_to").isNotNull()
 
 
+def _around_loops(trail: Column) -> Column:
+    """A trail that has met a URL twice goes on in circles, so its remainder needs no lookups."""
+    different = F.size(F.array_distinct(trail))
+    entry = F.array_position(trail, F.get(trail, different)) - 1
+
+    def stop(no: Column) -> Column:
+        return F.get(trail, F.when(no < different, no).otherwise(entry + (no - entry) % (different - entry)).cast("int"))
+
+    return F.when(different < F.size(trail), F.transform(F.sequence(F.lit(0), F.lit(MAX_REDIRECTS - 1)), stop)).otherwise(trail)
+
+
 def _redirect_trails(responses: DataFrame) -> DataFrame:
     """For each redirecting `url`, the `trail` of the next URLs, up to `MAX_REDIRECTS` of them.
 
-    Each pass appends to every unfinished trail the trail of its last URL. That doubles their length,
-    so five joins do the work of thirty, and no body is ever read.
+    Each pass appends to every trail the trail of its last URL. That doubles their length, so at most
+    five joins do the work of thirty, and no body is ever read.
     """
-    ended = []
-    growing = responses.where(_is_redirect()).select("url", F.array("redirect_to").alias("trail"))
-    known, reach = growing, 1
-    while reach < MAX_REDIRECTS:
-        reach *= 2
-        tips = growing.withColumn("tip", F.element_at("trail", -1))
-        joined = join_lookup(tips, known.toDF("tip", "onward"), "tip", "left")
-        longer = joined.selectExpr("url", f"slice(concat(trail, coalesce(onward, array())), 1, {MAX_REDIRECTS}) AS trail")
-        longer, unfinished = materialize_counted(longer, f"size(trail) = {reach}")
-        ended.append(longer.where(F.size("trail") < reach))
-        known = growing = longer.where(F.size("trail") == reach)
-        for trails in ended:
-            known = known.union(trails)
-        if not unfinished:
+    trails = responses.where(_is_redirect()).select("url", F.array("redirect_to").alias("trail"))
+    for doublings in range(1, MAX_REDIRECTS.bit_length() + 1):
+        joined = join_lookup(trails.withColumn("tip", F.element_at("trail", -1)), trails.toDF("tip", "onward"), "tip", "left")
+        longer = F.slice(F.concat("trail", or_empty("onward")), 1, MAX_REDIRECTS)
+        trails = materialize(joined.select("url", let(longer, _around_loops).alias("trail")))
+        if trails.where(F.size("trail") == 2**doublings).isEmpty():
             break
-    return known
+    return trails
 
 
 def recorded_web(responses: DataFrame) -> Fetcher:

@@ -21,9 +21,13 @@ def insert_at(items: ColumnOrName, position: int, value: object) -> Column:
     return F.array_insert(items, F.least(F.lit(position), F.array_size(items)) + 1, F.lit(value))
 
 
+def distinct_values(items: ColumnOrName) -> Column:
+    """The distinct non-null elements; empty for a null list."""
+    return F.array_except(or_empty(items), F.array(F.lit(None)))
+
+
 def sorted_set(items: ColumnOrName) -> Column:
-    """The distinct non-null elements in ascending order; empty for a null list."""
-    return F.sort_array(F.array_distinct(F.array_compact(or_empty(items))))
+    return F.sort_array(distinct_values(items))
 
 
 def sort_by_key(items: ColumnOrName, key: Callable[[Column], Column], *, descending: bool = False) -> Column:

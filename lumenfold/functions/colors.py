@@ -20,6 +20,16 @@ def keep_bands(color: ColumnOrName, names: str) -> Column:
     return as_column(color).bitwiseAND(sum(255 << BAND_SHIFTS[name] for name in names))
 
 
+def from_levels(red: ColumnOrName, green: ColumnOrName, blue: ColumnOrName) -> Column:
+    """The color of three real levels, such as a cluster's means. Each is rounded up and held within 0 to 255."""
+
+    def level(value: Column) -> Column:
+        return F.when(value < 0, 0).when(value > 255, 255).otherwise(value).cast("int")
+
+    shifted = zip((red, green, blue), BAND_SHIFTS.values(), strict=True)
+    return sum(F.shiftleft(level(F.ceil(value)), shift) for value, shift in shifted)
+
+
 def to_hex(color: ColumnOrName) -> Column:
     digits = F.translate(F.hex(color), "ABCDEF", "abcdef")
     return F.concat(F.lit("#"), F.lpad(digits, 6, "0"))

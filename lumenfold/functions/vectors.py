@@ -1,10 +1,13 @@
-"""Vectors and small matrices within a row. A matrix is a list of rows."""
+"""Vectors and small matrices within a row."""
 
+from dataclasses import dataclass
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lumenfold.functions.arrays import total, zip_shortest
-from lumenfold.functions.columns import ColumnOrName, as_column, let
+from lumenfold.functions.columns import ColumnOrName, quoted
 
 
 def add(left: ColumnOrName, right: ColumnOrName) -> Column:
@@ -40,18 +43,36 @@ def mean(vector: ColumnOrName) -> Column:
     return F.try_divide(total(vector), F.array_size(vector))
 
 
-def reshape(values: ColumnOrName, rows: int, columns: int) -> Column:
-    """Read a flat list row by row. `flatten` undoes it."""
-    return F.array(*(F.slice(values, row * columns + 1, columns) for row in range(rows)))
+@dataclass(frozen=True)
+class Matrix:
+    """A flat list column read as a matrix of known shape.
+
+    `positions` says where each cell lies in the list. Rearranging only changes these positions, and
+    the result is an expression without loops, which Spark compiles.
+    """
+
+    column: str
+    positions: np.ndarray
+
+    @classmethod
+    def of(cls, column: str, rows: int, columns: int) -> "Matrix":
+        return cls(column, np.arange(rows * columns).reshape(rows, columns))
+
+    def transposed(self) -> "Matrix":
+        return Matrix(self.column, self.positions.T)
+
+    def split_columns(self, parts: int) -> list["Matrix"]:
+        return [Matrix(self.column, part) for part in np.hsplit(self.positions, parts)]
 
+    def _each_row(self, template: str, separator: str) -> Column:
+        rows = (separator.join(f"{quoted(self.column)}[{position}]" for position in row) for row in self.positions)
+        return F.expr(f"array({', '.join(map(template.format, rows))})")
 
-def transpose(matrix: ColumnOrName) -> Column:
-    return let(
-        as_column(matrix),
-        lambda rows: F.transform(F.get(rows, 0), lambda _, at: F.transform(rows, lambda row: F.get(row, at))),
-    )
+    def flat(self) -> Column:
+        return self._each_row("{}", ", ")
 
+    def rows(self) -> Column:
+        return self._each_row("array({})", ", ")
 
-def column_range(matrix: ColumnOrName, start: int, stop: int) -> Column:
-    """The columns from `start` up to, but without, `stop`."""
-    return F.transform(matrix, lambda row: F.slice(row, start + 1, stop - start))
+    def row_sums(self) -> Column:
+        return self._each_row("{}", " + ")

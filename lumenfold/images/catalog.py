@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lumenfold.functions.arrays import or_empty, sorted_set
+from lumenfold.functions.arrays import distinct_values, or_empty, sorted_set
 from lumenfold.functions.text import clean_tag
 from lumenfold.images.metadata import orientation, size_class
+from lumenfold.operators.aggregates import group_count
 from lumenfold.operators.joins import only_new
 from lumenfold.operators.ordering import number_rows
 from lumenfold.operators.rows import with_totals
@@ -79,30 +80,34 @@ def merge_tags(photos: DataFrame, feedback: DataFrame) -> DataFrame:
     )
 
 
-def facet_values(facets: Mapping[str, Column], missing: str | None = None) -> Column:
-    """A list of `struct(facet, facet_value)` with the distinct non-null elements of each facet's list.
+def facet_values(single: Mapping[str, str], listed: Mapping[str, str], missing: str | None = None) -> Column:
+    """A list of `struct(facet, facet_value)`, from SQL expressions that give one value or a list of values.
 
-    A facet without any gets the value `missing`, if one is given.
+    A list counts with its distinct non-null elements. A facet without a value has the value `missing`.
     """
 
-    def entries(name: str, values: Column) -> Column:
-        present = sorted_set(values.cast("array<string>"))
-        if missing is not None:
-            present = F.when(F.size(present) > 0, present).otherwise(F.array(F.lit(missing)))
-        return F.transform(present, lambda value: F.struct(F.lit(name).alias("facet"), value.alias("facet_value")))
+    def one(name: str, source: str) -> Column:
+        value = F.coalesce(F.expr(source).cast("string"), F.lit(missing))
+        return F.struct(F.lit(name).alias("facet"), value.alias("facet_value"))
 
-    return F.concat(*(entries(name, values) for name, values in facets.items()))
+    def many(name: str, source: str) -> Column:
+        present = distinct_values(F.expr(source))
+        values = F.when(F.size(present) > 0, present).otherwise(F.array(F.lit(missing)))
+        pairs = F.arrays_zip(F.array_repeat(F.lit(name), F.size(values)), values)
+        return pairs.cast("array<struct<facet: string, facet_value: string>>")
+
+    return F.concat(F.array(*(one(*facet) for facet in single.items())), *(many(*facet) for facet in listed.items()))
 
 
 def chart_facets() -> Column:
     """A photo's year, size, orientation, camera and colors."""
     single = {"year": "taken_year", "size": "size_class", "orientation": "orientation", "camera": "camera_model"}
-    return facet_values({**{facet: F.array(name) for facet, name in single.items()}, "color": F.col("colors")}, UNKNOWN)
+    return facet_values(single, {"color": "colors"}, UNKNOWN)
 
 
-def facet_counts(photos: DataFrame) -> DataFrame:
-    """The number and share of the photos that have each value of each chart facet."""
-    counts = photos.select(F.inline(chart_facets())).groupBy("facet", "facet_value").agg(F.count("*").alias("photo_count"))
+def facet_counts(photos: DataFrame, facets: Column) -> DataFrame:
+    """The number and share of the photos that have each entry of a `facet_values` list that includes `size`."""
+    counts = group_count(photos.select(F.inline(facets)), ["facet", "facet_value"], name="photo_count")
     # Every photo has exactly one size, if only an unknown one.
     everything = F.sum(F.when(F.col("facet") == "size", F.col("photo_count")))
     return with_totals(counts, photo_share=everything).withColumn("photo_share", F.expr("photo_count / photo_share"))

@@ -101,3 +101,8 @@ def size_class(
     """`thumbnail`, `medium` or `large`, by the longer side."""
     side = F.greatest(width, height)
     return F.when(side < limits[0], "thumbnail").when(side < limits[1], "medium").when(side.isNotNull(), "large")
+
+
+def taken_year(exif_time: ColumnOrName) -> Column:
+    """The year of an EXIF time. Cameras without a clock write zeros, which give null."""
+    return F.regexp_extract(exif_time, r"\A(?!0000)([0-9]{4}):", 1).try_cast("int")

@@ -40,8 +40,14 @@ class Block(NamedTuple):
     weights: np.ndarray
     tiers: np.ndarray
 
-    def where(self, chosen: np.ndarray) -> "Block":
-        return Block(self.no, *(column[chosen] for column in self[1:]))
+    def where(self, chosen: np.ndarray | slice) -> "Block":
+        return Block(self.no, self.features[chosen], self.labels[chosen], self.weights[chosen], self.tiers[chosen])
+
+    def pieces(self, rows: int) -> Iterator["Block"]:
+        """Consecutive parts of equal size, at most `rows`. An empty block is its own only part."""
+        size = len(self.labels)
+        parts = max(math.ceil(size / rows), 1)
+        return (self.where(slice(size * no // parts, size * (no + 1) // parts)) for no in range(parts))
 
 
 class Learner(Protocol):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lumenfold.learning.metrics import classification_report, confusion_counts, confusion_matrix
 from lumenfold.learning.models import FEATURES, ArrayModel
+from lumenfold.operators.sizes import spread
 from lumenfold.sources.store import Store
 
 
@@ -16,7 +17,7 @@ def predict_with_all(df: DataFrame, models: Mapping[tuple, ArrayModel], by: Sequ
         F.struct(*(F.lit(value).alias(name) for name, value in zip(by, key, strict=True)), model.prediction().alias("predicted"))
         for key, model in models.items()
     )
-    return df.withColumn("_models", F.array(*entries)).select(*df.columns, F.inline("_models")).drop(FEATURES)
+    return spread(df).withColumn("_models", F.array(*entries)).select(*df.columns, F.inline("_models")).drop(FEATURES)
 
 
 def publish_scores(store: Store, name: str, predictions: DataFrame, label: str, by: Sequence[str] = (), **others: DataFrame) -> None:

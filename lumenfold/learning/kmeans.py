@@ -2,7 +2,7 @@
 
 import time
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,7 @@ from lumenfold.sources.local import from_rows
 
 SEEDING_POINTS = 4096
 TOLERANCE = 1e-4
+CLUSTERS_SCHEMA = "cluster_no int, center array<double>, cluster_size bigint, squared_error double"
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,6 @@ class Clustering:
         return from_rows(spark, self.rows(), CLUSTERS_SCHEMA)
 
 
-CLUSTERS_SCHEMA = "cluster_no int, center array<double>, cluster_size bigint, squared_error double"
 NO_CLUSTERS = Clustering(np.empty((0, 0)), np.empty(0), np.empty(0), 0.0)
 
 
@@ -80,9 +80,15 @@ class _Run:
         self.centers, self.done = means, gain <= self.tolerance * errors.sum() or not self.steps_left
 
 
-def _best(runs: list[_Run]) -> Clustering:
-    best = min((run.result for run in runs), key=lambda result: result.cost)
-    return Clustering(best.centers, best.sizes, best.errors, sum(run.seconds for run in runs))
+def _best_runs(blocks: Blocks, runs: dict[int, list[_Run]]) -> dict[int, Clustering]:
+    """Finish all runs in shared passes. The best of each k is charged with the time of all its rivals."""
+
+    def best(rivals: list[_Run]) -> Clustering:
+        winner = min((run.result for run in rivals), key=lambda result: result.cost)
+        return replace(winner, seconds=sum(run.seconds for run in rivals))
+
+    blocks.train([run for rivals in runs.values() for run in rivals])
+    return {k: best(rivals) for k, rivals in runs.items()}
 
 
 def _seeding_points(blocks: Blocks, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,32 +135,30 @@ def kmeans_sweep(
         _, centers, _ = converge(points, weights, seeds, tolerance)
         return _Run(centers, time.perf_counter() - started, MAX_STEPS, tolerance)
 
-    runs = {k: [start(k, no) for no in range(starts)] for k in ks}
-    blocks.train([run for of_k in runs.values() for run in of_k])
-    return {k: _best(of_k) for k, of_k in runs.items()}
+    return _best_runs(blocks, {k: [start(k, no) for no in range(starts)] for k in ks})
 
 
 def kmeans(blocks: Blocks, k: int, starts: int, seed: int = SEED, tolerance: float = TOLERANCE) -> Clustering:
     return kmeans_sweep(blocks, [k], starts, seed, tolerance)[k]
 
 
-def minibatch_kmeans(
-    blocks: Blocks, k: int, starts: int, batch_size: int = 1024, steps: int = 100, seed: int = SEED
-) -> Clustering:
-    """K-means updated from small random batches (Sculley, 2010), in a fixed number of passes.
+def minibatch_sweep(
+    blocks: Blocks, ks: Iterable[int], starts: int, batch_size: int = 1024, steps: int = 100, seed: int = SEED
+) -> dict[int, Clustering]:
+    """Like `kmeans_sweep`, but updated from small random batches (Sculley, 2010), in a fixed number of passes.
 
     One pass draws all batches, each row with a chance in proportion to its weight. A last pass
     measures every start against all rows.
     """
     if not blocks.size:
-        return NO_CLUSTERS
+        return dict.fromkeys(ks, NO_CLUSTERS)
     points, weights = _seeding_points(blocks, seed + 1)
     rate = starts * steps * batch_size / weights.sum()
 
     def draw(block: Block) -> np.ndarray:
         return block.features.repeat(np.random.default_rng([seed, block.no, 1]).poisson(rate * block.weights), axis=0)
 
-    def fit(drawn: np.ndarray) -> _Run:
+    def fit(k: int, drawn: np.ndarray) -> _Run:
         started = time.perf_counter()
         centers = seed_centers(points, weights, k, rng)
         seen = np.zeros((len(centers), 1))
@@ -165,9 +169,12 @@ def minibatch_kmeans(
         return _Run(centers, time.perf_counter() - started, max_steps=1)
 
     rng = np.random.default_rng(seed)
-    runs = [fit(drawn) for drawn in np.array_split(rng.permutation(blocks.gather(draw)), starts)]
-    blocks.train(runs)
-    return _best(runs)
+    drawn_per_start = np.array_split(rng.permutation(blocks.gather(draw)), starts)
+    return _best_runs(blocks, {k: [fit(k, drawn) for drawn in drawn_per_start] for k in ks})
+
+
+def minibatch_kmeans(blocks: Blocks, k: int, starts: int, seed: int = SEED) -> Clustering:
+    return minibatch_sweep(blocks, [k], starts, seed=seed)[k]
 
 
 def match_centers(spark: SparkSession, **clusterings: Clustering) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-CHUNK_ROWS = 32_768
+CHUNK_ROWS = 4096
 MAX_STEPS = 300
 
 

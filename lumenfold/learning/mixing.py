@@ -39,7 +39,7 @@ class MixingLearner:
         steps = math.ceil(rows / self.batch_rows)
         epochs = min(math.ceil(self.min_steps / steps), self.epochs_left)
         rng = np.random.default_rng([self.seed, block.no, self.passes])
-        batches = (block.where(chosen) for _ in range(epochs) for chosen in np.array_split(rng.permutation(rows), steps))
+        batches = (batch for _ in range(epochs) for batch in block.where(rng.permutation(rows)).pieces(self.batch_rows))
         loss = self.descend(state, width, batches)
         return block.weights.sum() * np.concatenate([[1, loss, epochs, width], state])
 

@@ -17,6 +17,9 @@ FEATURES = "features"
 MAX_CLASSES = 1000
 PARAMETERS_SCHEMA = "name string, shape array<int>, numbers array<double>"
 
+# Rows to score at a time, so that wide intermediate matrices stay in the processor's cache.
+PIECE_ROWS = 512
+
 
 @dataclass(frozen=True)
 class Classes:
@@ -80,7 +83,8 @@ class ArrayModel:
             return F.lit(None).cast(self.classes.data_type)
 
         def best_class(features: pa.Array) -> pa.Array:
-            return pa.array(self.scores(matrix(features)).argmax(axis=1))
+            pieces = np.split(matrix(features), range(PIECE_ROWS, len(features), PIECE_ROWS))
+            return pa.array(np.concatenate([self.scores(piece).argmax(axis=1) for piece in pieces]))
 
         return self.classes.label(F.arrow_udf(best_class, "bigint")(FEATURES))
 

@@ -1,7 +1,6 @@
 """Least squares: one polynomial trend per group, and one linear model over a whole table."""
 
 from collections.abc import Iterator, Sequence
-from fractions import Fraction
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -46,7 +45,7 @@ def _solve(rows: list[list[int]]) -> list[float]:
             for row in rows
         ]
         previous = pivot[no]
-    return [float(Fraction(row[-1], previous)) for row in rows]
+    return [row[-1] / previous for row in rows]
 
 
 def fit_trends(sums: DataFrame, by: str, x: str, degrees: Sequence[int]) -> DataFrame:

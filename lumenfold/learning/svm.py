@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from lumenfold.learning.blocks import Block
-from lumenfold.learning.models import ArrayModel, Estimator, Task, one_against_rest, with_intercept
+from lumenfold.learning.models import PIECE_ROWS, ArrayModel, Estimator, Task, one_against_rest, with_intercept
 
 KERNELS = ("linear", "rbf", "poly")
 MEMORY = 10
@@ -111,7 +111,7 @@ class _Learner:
                 parts.append(mapped.T @ mapped)
             return np.concatenate([part.ravel() for part in parts])
 
-        return summarize
+        return lambda block: sum(map(summarize, block.pieces(PIECE_ROWS)))
 
     def absorb(self, total: np.ndarray) -> None:
         size, classes = self.trial.shape

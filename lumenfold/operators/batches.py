@@ -16,6 +16,12 @@ def arrow_schema(schema: StructType | str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
+def _python_values(column: pa.Array) -> list:
+    """NumPy converts whole numbers many times faster than Arrow does."""
+    is_plain = pa.types.is_integer(column.type) and not column.null_count
+    return column.to_numpy().tolist() if is_plain else column.to_pylist()
+
+
 def _record_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Batches grow while their rows are small, so wide rows such as images never pile up."""
     size = 1
@@ -32,7 +38,7 @@ def map_row_stream(
     fields = arrow_schema(schema)
 
     def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        rows = (row for batch in batches for row in zip(*map(_python_values, batch.columns), strict=True))
         return _record_batches(iter(function(rows)), fields)
 
     return df.mapInArrow(over_partition, schema)

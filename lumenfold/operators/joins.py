@@ -2,18 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumenfold.functions.columns import nested_literal
 from lumenfold.operators.sizes import fits_broadcast, shuffle_partitions
 
-HOT_SHARE = 0.005
+MAX_HOT_KEYS = 200
+SALTS_PER_PARTITION = 16
 
 
-def hot_key_hashes(df: DataFrame, keys: Sequence[str]) -> list[int]:
-    """At most `1 / HOT_SHARE` key hashes, among them those of all keys with that share of the rows."""
-    return df.select(F.xxhash64(*keys).alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
+def _salt_counts(df: DataFrame, key_hash: Column) -> Column:
+    """Into how many parts to split a row's key: one, or for a hot key so many that each part is small.
+
+    The parts of all keys together number at most `SALTS_PER_PARTITION` per shuffle partition.
+    """
+    frequent, rows = df.select(key_hash.alias("key")).selectExpr(f"approx_top_k(key, {MAX_HOT_KEYS})", "count(*)").first()
+    budget = SALTS_PER_PARTITION * shuffle_partitions(df)
+    hot = {key: parts for key, count in frequent if (parts := budget * count // rows) > 1}
+    hot_no = F.array_position(nested_literal(list(hot), "array<bigint>"), key_hash).cast("int")
+    return F.get(nested_literal([1, *hot.values()], "array<int>"), hot_no)
 
 
 def join_lookup(
@@ -28,7 +36,7 @@ def join_lookup(
     """Join `facts`, whose keys may be hot, to a `lookup` with few rows per key.
 
     A lookup within the broadcast limit is broadcast. Otherwise one pass over the keys finds the hot
-    ones; their facts are salted over all partitions, and only their lookup rows are copied to each.
+    ones; their facts are salted, and only their lookup rows are copied, once for each salt.
     `keys_from` is a cheaper table with the same keys as `facts`, for that pass.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -37,14 +45,14 @@ def join_lookup(
     if fits_broadcast(lookup, lookup_bytes):
         return facts.join(F.broadcast(lookup), keys, how)
 
-    hot = nested_literal(hot_key_hashes(facts if keys_from is None else keys_from, keys), "array<bigint>")
     key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
-    salts = F.when(F.array_contains(hot, key_hash), shuffle_partitions(facts)).otherwise(1)
+    salts = _salt_counts(facts if keys_from is None else keys_from, key_hash)
     # The salt is a function of the row, so a retried task sends each row to the same partition again.
     hashable = [name for name, data_type in facts.dtypes if "map<" not in data_type]
     salted = facts.withColumn("_salt", F.pmod(F.hash(*hashable), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    # Without the hint Spark might broadcast the facts, whose size it underrates after an `explode`.
+    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def only_new(incoming: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:

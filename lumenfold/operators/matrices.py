@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lumenfold.functions.vectors import dot
+from lumenfold.functions.columns import nested_literal
 from lumenfold.operators.joins import join_lookup
 from lumenfold.sources.folders import materialize
 
@@ -29,21 +31,35 @@ def sum_vectors(df: DataFrame, vector: str, by: Sequence[str] = ()) -> DataFrame
     return position_stats(df, vector, by).groupBy(*by).agg(in_order["total"].alias(vector))
 
 
+def _times_shared(vectors: str, shared: np.ndarray, data_type: str) -> Column:
+    """Each vector's list of products with the rows of a small matrix."""
+    largest_sum = np.abs(shared).sum(axis=1, dtype=float).max()
+
+    def multiply(batch: pa.Array) -> pa.Array:
+        values = batch.flatten().to_numpy().reshape(len(batch), -1).astype(shared.dtype)
+        if shared.dtype.kind == "i" and np.abs(values).max() * largest_sum >= np.iinfo(shared.dtype).max:
+            raise OverflowError(f"a product may not fit the type {data_type}")
+        products = (values @ shared.T).ravel()
+        return pa.ListArray.from_arrays(np.arange(0, len(products) + 1, len(shared)), products)
+
+    return F.arrow_udf(multiply, f"array<{data_type}>")(vectors)
+
+
 def multiply_transposed(left: DataFrame, right: DataFrame, product: str, data_type: str = "double") -> DataFrame:
     """`left` times the transpose of `right`, one row per cell. Each input is a unique key and a vector.
 
-    A right side of up to `MAX_SHARED_CELLS` goes to every task, and the left side is never shuffled.
-    A larger one is joined cell by cell on the shared position.
+    `data_type` is `double` or `bigint`. A right side of up to `MAX_SHARED_CELLS` goes to every task, and the
+    left side is never shuffled. A larger one is joined cell by cell on the shared position.
     """
     (left_key, left_vector), (right_key, right_vector) = left.columns, right.columns
-    right = materialize(right.select(right_key, F.col(right_vector).cast(f"array<{data_type}>").alias("_other")))
-    cells = right.agg(F.sum(F.size("_other"))).first()[0] or 0
-    if cells <= MAX_SHARED_CELLS:
-        shared = right.agg(F.collect_list(F.struct(right_key, "_other"))).scalar()
-        rows = left.withColumn("_shared", shared).select(left_key, left_vector, F.inline("_shared"))
-        return rows.select(left_key, right_key, dot(left_vector, "_other", data_type).alias(product))
+    right = materialize(right.select(right_key, F.col(right_vector).cast(f"array<{data_type}>").alias("_right")))
+    if 0 < (right.agg(F.sum(F.size("_right"))).first()[0] or 0) <= MAX_SHARED_CELLS:
+        keys, vectors = zip(*right.collect(), strict=True)
+        products = F.posexplode(_times_shared(left_vector, np.array(vectors), data_type)).alias("_position", product)
+        key = F.get(nested_literal(list(keys), f"array<{dict(right.dtypes)[right_key]}>"), "_position")
+        return left.select(left_key, products).select(left_key, key.alias(right_key), product)
 
     lefts = left.select(left_key, F.posexplode(left_vector).alias("_position", "_left"))
-    rights = right.select(right_key, F.posexplode("_other").alias("_position", "_right"))
+    rights = right.select(right_key, F.posexplode("_right").alias("_position", "_right"))
     terms = join_lookup(lefts, rights, "_position")
     return terms.groupBy(left_key, right_key).agg(F.sum(F.col("_left") * F.col("_right")).alias(product))

@@ -52,14 +52,16 @@ def map_batches(
     return df.mapInArrow(over_partition, schema)
 
 
-def reduce_with(df: DataFrame, by: Sequence[str], column: str, function: Callable, count: str = "count") -> DataFrame:
+def reduce_with(
+    df: DataFrame, by: Sequence[str], column: str, function: Callable, data_type: str, count: str = "count"
+) -> DataFrame:
     """Reduce each group's values with an associative, commutative `function` of two values, and count them.
 
     Each task first folds its own rows, so a group of any size reaches the shuffle as one row per task.
-    Both folds run over sorted rows and hold one value at a time. Results have the column's type.
+    Both folds run over sorted rows and hold one value at a time. Results, also partial ones, have the `data_type`.
     """
     rows = df.select(*by, F.col(column), F.lit(1).cast("bigint").alias(count))
-    schema = rows.schema.toNullable()
+    schema = rows.withColumn(column, F.lit(None).cast(data_type)).schema
 
     def combine(left: tuple, right: tuple) -> tuple:
         return *left[:-2], function(left[-2], right[-2]), left[-1] + right[-1]

@@ -28,12 +28,11 @@ def fold_exact_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold each order's line numbers into their exact product and product of squares; null beyond 38 digits."""
     whole = f"decimal({MAX_DIGITS}, 0)"
     lines = load_table(spark, data_dir, "lineitem").dropna(subset=["l_linenumber"])
-    factors = lines.withColumn("exact_product", F.col("l_linenumber").cast(whole))
+    folded = reduce_with(lines, ["l_orderkey"], "l_linenumber", exact_product, whole, "factors")
+    product = F.col("l_linenumber")
     # The square of a product has at most 38 digits exactly when the product has at most 19.
-    root = F.col("exact_product").try_cast(f"decimal({MAX_DIGITS // 2}, 0)")
-    return reduce_with(factors, ["l_orderkey"], "exact_product", exact_product, "factors").select(
-        "l_orderkey", "factors", "exact_product", (root * root).cast(whole).alias("squares_product")
-    )
+    root = product.try_cast(f"decimal({MAX_DIGITS // 2}, 0)")
+    return folded.select("l_orderkey", "factors", product.alias("exact_product"), (root * root).alias("squares_product"))
 
 
 @job

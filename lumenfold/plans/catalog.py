@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lumenfold.functions.arrays import insert_at, or_empty, replace_at, sorted_set
 from lumenfold.functions.colors import from_hex, to_hex
 from lumenfold.functions.draws import SEED, uniform_vector
-from lumenfold.images.catalog import annotate, catalog_changes, facet_counts, merge_tags, upsert_photos
+from lumenfold.images.catalog import annotate, catalog_changes, chart_facets, facet_counts, merge_tags, upsert_photos
 from lumenfold.images.palettes import color_words, image_palettes, name_colors
 from lumenfold.operators.aggregates import group_count
 from lumenfold.operators.ranking import latest_per_key, sample_per_group
@@ -82,7 +82,7 @@ def name_annotation_colors(spark: SparkSession, data_dir: str, *, palette: DataF
 @job
 def collection_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the catalog's photos by year, size, orientation, camera and color."""
-    return facet_counts(load_table(spark, data_dir, "photos"))
+    return facet_counts(load_table(spark, data_dir, "photos"), chart_facets())
 
 
 @job

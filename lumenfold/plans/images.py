@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from lumenfold.functions.colors import keep_bands, to_hex
 from lumenfold.functions.numbers import rescale
-from lumenfold.images.metadata import exif_tags, inspect_images, inventory
-from lumenfold.images.palettes import STARTS, TOLERANCE, image_palettes, pooled_pixels, quantized_pixels
+from lumenfold.images.metadata import exif_tags, inspect_images, inventory, orientation, size_class, taken_year
+from lumenfold.images.catalog import UNKNOWN, facet_counts, facet_values
+from lumenfold.images.palettes import STARTS, TOLERANCE, color_words, image_palettes, name_colors, pooled_pixels, quantized_pixels
 from lumenfold.images.pixels import WHOLE_IMAGE, Region, band_histograms, frequent_levels, pixel_table
-from lumenfold.learning.kmeans import Clustering, kmeans, kmeans_sweep, match_centers, minibatch_kmeans
+from lumenfold.learning.kmeans import Clustering, kmeans, kmeans_sweep, match_centers, minibatch_kmeans, minibatch_sweep
 from lumenfold.operators.rows import with_totals
 from lumenfold.operators.validation import accepted
 from lumenfold.plans.registry import job
+from lumenfold.sources.folders import materialize
 from lumenfold.sources.local import from_rows
 from lumenfold.sources.store import Store
 from lumenfold.sources.tables import load_table
@@ -128,3 +130,48 @@ def compare_palettes(spark: SparkSession, data_dir: str, *, k: int = 10) -> Data
         full, minibatch = kmeans(pixels, k, STARTS, tolerance=TOLERANCE), minibatch_kmeans(pixels, k, STARTS)
     matched = match_centers(spark, full=full, minibatch=minibatch).withColumn("pixel_total", F.lit(full.size).cast("bigint"))
     return matched.select("algorithm", "cluster_no", "pixel_total", "center", "nearest_other", "distance")
+
+
+@job
+def compare_palette_sweeps(spark: SparkSession, data_dir: str, *, smallest: int = 1, largest: int = 19) -> DataFrame:
+    """Compare the cost and computing time of full and mini-batch k-means for every palette size in a range."""
+    sizes = range(smallest, largest + 1)
+    with pooled_pixels(_images(spark, data_dir)) as pixels:
+        sweeps = {
+            "full": kmeans_sweep(pixels, sizes, STARTS, tolerance=TOLERANCE),
+            "minibatch": minibatch_sweep(pixels, sizes, STARTS),
+        }
+    rows = [
+        (algorithm, k, palette.cost / palette.size, palette.seconds)
+        for algorithm, palettes in sweeps.items()
+        for k, palette in palettes.items()
+        if len(palette.centers) == k
+    ]
+    return from_rows(spark, rows, "algorithm string, k int, mean_squared_error double, seconds double")
+
+
+@job
+def image_folder_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the downloaded images by format, size, orientation, and the year and camera in their EXIF data."""
+    described = accepted(inspect_images(load_table(spark, data_dir, "image_files"))).select(
+        F.col("image_format").alias("format"),
+        size_class("width", "height").alias("size"),
+        orientation("width", "height").alias("orientation"),
+        taken_year(F.col("exif")["DateTime"]).alias("year"),
+        F.col("exif")["Model"].alias("camera"),
+    )
+    return facet_counts(described, facet_values({name: name for name in described.columns}, {}, UNKNOWN))
+
+
+@job
+def collection_color_shares(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
+    """Name the dominant colors of all images, and count the images and pixels that each color word covers."""
+    palettes = accepted(image_palettes(_images(spark, data_dir), k))
+    clusters = palettes.select("file_name", F.inline(F.arrays_zip("colors", "pixel_counts")))
+    words = (
+        name_colors(clusters, "colors", color_words(spark))
+        .groupBy("color_name")
+        .agg(F.count_distinct("file_name").alias("images"), F.sum("pixel_counts").alias("pixel_count"))
+    )
+    totals = with_totals(materialize(words), pixel_share=F.sum("pixel_count"))
+    return totals.withColumn("pixel_share", F.expr("pixel_count / pixel_share"))

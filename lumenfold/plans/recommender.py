@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lumenfold.functions.colors import from_hex, nearest_color
 from lumenfold.images.acquisition import QUEUE, QUEUE_SCHEMA, announce
 from lumenfold.images.catalog import catalog_changes, chart_facets, facet_counts, merge_tags, overlay, upsert_photos
+from lumenfold.images.metadata import taken_year
 from lumenfold.images.palettes import color_words, palette_entries
 from lumenfold.operators.joins import join_lookup
 from lumenfold.plans.acquisition import all_images, download_city_images
@@ -60,8 +61,7 @@ class Recommender:
         words = palette_entries(color_words(self.store.spark))
         colors = F.transform("dominant_colors", lambda color: nearest_color(from_hex(color), words)["color_name"])
         annotated = typed_annotations(self.store.current("annotations", RECORD_SCHEMA, "json"))
-        taken_year = F.nullif(F.substring("taken_text", 1, 4).try_cast("int"), F.lit(0))
-        cameras = metadata_outcomes(self.store).select("file_name", "camera_model", taken_year.alias("taken_year"))
+        cameras = metadata_outcomes(self.store).select("file_name", "camera_model", taken_year("taken_text").alias("taken_year"))
         own = catalog_changes(annotated, colors=F.array_distinct(colors)).join(cameras, "file_name", "left")
         changes = overlay(own, exported_changes(self.store, self.data_dir), "full").drop("changed")
         self.store.publish("catalog", merge_tags(upsert_photos(self._input("photos"), changes), self._input("photo_feedback")))
@@ -75,7 +75,7 @@ class Recommender:
         """Count the whole catalog, and each user's favorites, by facet."""
         opinions = self._opinions()
         self.store.publish_all(
-            {"collection_facets": facet_counts(opinions.photos), "user_facets": liked_facet_counts(opinions, chart_facets())}
+            {"collection_facets": facet_counts(opinions.photos, chart_facets()), "user_facets": liked_facet_counts(opinions, chart_facets())}
         )
 
     def recommend(self) -> None:

@@ -28,14 +28,14 @@ def draw_from_clusters(opinions: Opinions, clustered: DataFrame, n: int, seed: i
     A pick is a row of `clustered`, as a struct. Each cluster is shuffled once, and each user starts at a
     random place in it.
     """
-    members = clustered.select(F.col("cluster_no").alias("shelf"), "photo_id")
+    members = clustered.select(F.col("cluster_no").alias("shelf"), "photo_id", F.struct("*").alias("photo"))
     shelves = Shelves.arrange(members, random_order("photo_id", seed=seed), opinions.seen)
-    seeds = join_lookup(opinions.latest_likes, members, "photo_id").withColumnRenamed("photo_id", "seed_photo_id")
+    seeds = join_lookup(opinions.latest_likes, members.drop("photo"), "photo_id")
+    seeds = seeds.withColumnRenamed("photo_id", "seed_photo_id")
     start = F.pmod(random_order("user_id", seed=seed), "shelf_size")
     requests = materialize(shelves.measure(seeds, n).withColumn("start", start))
 
     drawn = sample_per_group(shelves.unseen(requests), ["user_id"], "photo_id", n, seed=seed)
-    drawn = drawn.join(clustered.select("photo_id", F.struct(*clustered.columns).alias("photo")), "photo_id")
     picks = drawn.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("pick_no", "photo")))["photo"].alias("picks"))
     return requests.join(picks, "user_id", "left").select(
         "user_id", "seed_photo_id", F.col("shelf").alias("cluster_no"), F.coalesce("picks", F.array()).alias("picks")

@@ -1,7 +1,5 @@
 """Content-based recommendations: unseen photos that match a user's favorite attributes."""
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,19 +12,20 @@ from lumenfold.recommend.shelves import Shelves
 from lumenfold.sources.folders import materialize
 
 ATTRIBUTES = {"color": "get(colors, 0)", "theme": "get(auto_tags, 0)", "size": "size_class", "orientation": "orientation"}
-_SUBSETS = [subset for count in range(len(ATTRIBUTES)) for subset in combinations(ATTRIBUTES, count + 1)]
-
 
-def _by_shelf(df: DataFrame, key: str, *, scored: bool) -> DataFrame:
-    """One row for each non-empty subset of a row's attribute values. The subset is its `shelf`."""
 
-    def entry(subset: tuple[str, ...]) -> str:
-        shelf = ", ".join(name if name in subset else "NULL" for name in ATTRIBUTES)
-        score = " + ".join(f"{name}_weight" for name in subset) if scored else "0"
-        return f"array({shelf}), {score}, {' AND '.join(f'{name} IS NOT NULL' for name in subset)}"
+def _subsets(df: DataFrame) -> DataFrame:
+    """One row for each non-empty subset of a row's attribute values, with null for the others.
 
-    rows = df.selectExpr(key, f"stack({len(_SUBSETS)}, {', '.join(map(entry, _SUBSETS))}) AS (shelf, score, complete)")
-    return rows.where("complete").select(key, "shelf", *(["score"] if scored else []))
+    `shelf` spells the subset as one text. Lengths precede the values, so different subsets never look alike.
+    """
+    present = " + ".join(f"nvl2({name}, {1 << bit}, 0)" for bit, name in enumerate(ATTRIBUTES))
+    chosen = df.withColumn("bits", F.explode(F.sequence(F.lit(1), F.lit(2 ** len(ATTRIBUTES) - 1))))
+    return (
+        chosen.where(f"bits & ({present}) = bits")
+        .withColumns({name: F.expr(f"IF(getbit(bits, {bit}) = 1, {name}, NULL)") for bit, name in enumerate(ATTRIBUTES)})
+        .withColumn("shelf", F.expr(" || ".join(f"nvl(octet_length({name}) || ':' || {name}, '-')" for name in ATTRIBUTES)))
+    )
 
 
 def _tastes(opinions: Opinions) -> DataFrame:
@@ -35,9 +34,8 @@ def _tastes(opinions: Opinions) -> DataFrame:
     def of(name: str, column: str) -> Column:
         return F.max(F.when(F.col("facet") == name, F.col(column)))
 
-    facets = facet_values({name: F.array(F.expr(source)) for name, source in ATTRIBUTES.items()})
     return (
-        favorite_values(opinions, facets, 1)
+        favorite_values(opinions, facet_values(ATTRIBUTES, {}), 1)
         .groupBy("user_id")
         .agg(
             *(of(name, "facet_value").alias(name) for name in ATTRIBUTES),
@@ -56,15 +54,16 @@ def content_lists(opinions: Opinions, n: int) -> DataFrame:
     described = opinions.photos.selectExpr("photo_id", *(f"{source} AS {name}" for name, source in ATTRIBUTES.items()))
     shelves, tastes = concurrently(
         described.sparkSession,
-        lambda: Shelves.arrange(_by_shelf(described, "photo_id", scored=False), "photo_id", opinions.seen),
+        lambda: Shelves.arrange(_subsets(described).select("shelf", "photo_id"), "photo_id", opinions.seen),
         lambda: materialize(_tastes(opinions)),
     )
-    requests = shelves.measure(_by_shelf(tastes, "user_id", scored=True), n)
+    score = " + ".join(f"nvl2({name}, {name}_weight, 0)" for name in ATTRIBUTES)
+    requests = shelves.measure(_subsets(tastes).selectExpr("user_id", "shelf", f"{score} AS score"), n)
 
     # A shelf that is sure to fill the list makes all shelves with a lower score needless.
     sure_score = F.max(F.expr("IF(shelf_size >= depth, score, 0)")).over(Window.partitionBy("user_id"))
     requests = requests.withColumns({"sure_score": sure_score, "start": F.lit(0)}).where("score >= sure_score")
 
-    candidates = shelves.unseen(requests, "score").groupBy(*PAIR).agg(F.max("score").alias("score"))
+    candidates = shelves.unseen(materialize(requests), "score").groupBy(*PAIR).agg(F.max("score").alias("score"))
     best = top_per_group(candidates, ["user_id"], [F.desc("score"), "photo_id"], n, "rec_rank")
     return best.select("user_id", "rec_rank", "photo_id", "score")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumenfold.images.catalog import facet_values
+from lumenfold.operators.aggregates import group_count
 from lumenfold.operators.joins import join_lookup
 from lumenfold.operators.ranking import top_per_group
 from lumenfold.recommend.feedback import Opinions
@@ -15,7 +16,7 @@ _EVERY_PHOTO = "*"
 def liked_facet_counts(opinions: Opinions, facets: Column, count: str = "likes") -> DataFrame:
     """How many of each user's liked photos have each `facet, facet_value` of a `facet_values` list."""
     described = join_lookup(opinions.likes, opinions.photos.select("photo_id", facets.alias("facets")), "photo_id")
-    return described.select("user_id", F.inline("facets")).groupBy("user_id", "facet", "facet_value").agg(F.count("*").alias(count))
+    return group_count(described.select("user_id", F.inline("facets")), ["user_id", "facet", "facet_value"], name=count)
 
 
 def favorite_values(opinions: Opinions, facets: Column, n: int) -> DataFrame:
@@ -26,17 +27,12 @@ def favorite_values(opinions: Opinions, facets: Column, n: int) -> DataFrame:
 
 def preference_profiles(opinions: Opinions, n: int = 3) -> DataFrame:
     """Each user's favorite colors, tags, sizes and orientations, weighted by their share of the user's likes."""
-    facets = {
-        "color": F.col("colors"),
-        "tag": F.col("auto_tags"),
-        "size": F.array("size_class"),
-        "orientation": F.array("orientation"),
-        _EVERY_PHOTO: F.array(F.lit("")),
-    }
+    single = {"size": "size_class", "orientation": "orientation", _EVERY_PHOTO: "''"}
+    facets = facet_values(single, {"color": "colors", "tag": "auto_tags"})
     is_total = F.col("facet") == _EVERY_PHOTO
     liked_photos = F.max(F.when(is_total, F.col("likes"))).over(Window.partitionBy("user_id"))
     return (
-        favorite_values(opinions, facet_values(facets), n)
+        favorite_values(opinions, facets, n)
         .select("user_id", "facet", "value_rank", "facet_value", "likes", (F.col("likes") / liked_photos).alias("weight"))
         .where(~is_total)
     )

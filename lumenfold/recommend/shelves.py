@@ -15,29 +15,33 @@ from lumenfold.operators.joins import join_lookup
 from lumenfold.operators.ordering import number_rows
 from lumenfold.operators.rows import explode_range
 from lumenfold.recommend.feedback import PAIR
+from lumenfold.operators.sizes import fits_broadcast
+from lumenfold.sources.folders import materialize
 
 
 @dataclass(frozen=True)
 class Shelves:
-    """`slots` has `shelf, photo_id, slot`, and `seen` the pairs of user and photo never to offer."""
+    """The photos in their `slots`, each shelf's `extents`, and the `seen` pairs of user and photo never to offer."""
 
     slots: DataFrame
+    extents: DataFrame
     seen: DataFrame
 
     @classmethod
     def arrange(cls, members: DataFrame, order: ColumnOrName, seen: DataFrame) -> "Shelves":
-        """Lay out rows `shelf, photo_id`, in the given order within each shelf."""
-        return cls(number_rows(members, ["shelf", order], "slot").rows, seen)
+        """Lay out rows `shelf, photo_id, ...`, in the given order within each shelf."""
+        slots = number_rows(members, ["shelf", order], "slot").rows
+        extents = slots.groupBy("shelf").agg(F.min("slot").alias("first_slot"), F.count("*").alias("shelf_size"))
+        return cls(slots.drop("shelf"), extents if fits_broadcast(extents) else materialize(extents), seen)
 
     def measure(self, requests: DataFrame, n: int) -> DataFrame:
-        """Give rows `user_id, shelf` the shelf's `first_slot` and `shelf_size`, and the `depth` that holds `n` unseen photos."""
-        extents = self.slots.groupBy("shelf").agg(F.min("slot").alias("first_slot"), F.count("*").alias("shelf_size"))
+        """Give rows `user_id, shelf` their shelf's extent, and the `depth` that is sure to hold `n` unseen photos."""
         depths = self.seen.groupBy("user_id").agg((F.count("*") + n).alias("depth"))
-        return join_lookup(requests, extents, "shelf").join(depths, "user_id", "left").fillna(n, ["depth"])
+        return join_lookup(requests, self.extents, "shelf").join(depths, "user_id", "left").fillna(n, ["depth"])
 
     def unseen(self, measured: DataFrame, *kept: str) -> DataFrame:
         """The unseen photos in each request's `depth` slots from its `start`, wrapping around the shelf."""
         spans = measured.select("user_id", *kept, "first_slot", "shelf_size", "start", F.least("depth", "shelf_size").alias("span"))
         wanted = explode_range(spans, "span", "step").selectExpr("user_id", *kept, "first_slot + (start + step) % shelf_size AS slot")
-        photos = join_lookup(wanted, self.slots.select("slot", "photo_id"), "slot").drop("slot")
+        photos = join_lookup(wanted, self.slots, "slot").drop("slot")
         return photos.join(self.seen, PAIR, "left_anti")

@@ -95,6 +95,18 @@ def test_image_exif_tags(spark, odd_dir):
     )
 
 
+def test_image_folder_facets(spark, odd_dir):
+    counts = {
+        "format": {"PNG": 2, "JPEG": 1, "BMP": 1},
+        "size": {"thumbnail": 4},
+        "orientation": {"square": 2, "landscape": 1, "portrait": 1},
+        "year": {"2021": 1, "unknown": 3},
+        "camera": {"Cam é ": 1, "unknown": 3},
+    }
+    expected = [(facet, value, count, count / 4) for facet, values in counts.items() for value, count in values.items()]
+    assert_rows(images.image_folder_facets(spark, odd_dir), expected)
+
+
 def test_looking_up_files_reports_absent_names(spark, odd_dir):
     names = from_rows(spark, [("dot.png",), ("empty.jpg",), ("DOT.png",)], "file_name string")
     found = look_up_files(load_table(spark, odd_dir, "image_files"), names)

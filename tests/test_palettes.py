@@ -125,3 +125,17 @@ def test_compare_palettes(spark, data_dir, pool):
         assert list(found[own]["nearest_other"]) == list(gaps.argmin(axis=1) + 1)
         assert np.allclose(found[own]["distance"] ** 2, gaps.min(axis=1))
         assert cost(pool, centers[own]) <= 1.2 * best_pool_cost(pool, 10)
+
+
+def test_both_sweeps_start_at_the_variance_and_stay_close(spark, data_dir, pool):
+    found = images.compare_palette_sweeps(spark, data_dir, largest=6).toPandas()
+    errors = found.pivot(index="k", columns="algorithm", values="mean_squared_error")
+    assert list(errors.index) == [1, 2, 3, 4, 5, 6] and (found["seconds"] > 0).all()
+    assert np.allclose(errors.loc[1], pool.var(axis=0).sum(), rtol=0.002)
+    assert errors["full"].is_monotonic_decreasing and np.allclose(errors["minibatch"], errors["full"], rtol=0.2)
+
+
+def test_color_words_cover_all_pixels(spark, make_input):
+    flag, sky = np.array([[[250, 0, 0], [240, 9, 9], [0, 0, 200]]]), np.array([[[0, 0, 255]]])
+    data_dir = make_input(image_files=[("flag", MOMENT, bmp(flag)), ("sky", MOMENT, bmp(sky)), ("empty", MOMENT, b"")])
+    assert_rows(images.collection_color_shares(spark, data_dir), [("red", 1, 2, 0.5), ("blue", 2, 2, 0.5)])

@@ -32,7 +32,11 @@ def _parse_options(function: Callable, assignments: Sequence[str]) -> dict[str,
 
 
 def run_job(
-    spark: SparkSession, function: Callable[..., DataFrame], data_dir: str, output_dir: str, options: Mapping[str, object]
+    spark: SparkSession,
+    function: Callable[..., DataFrame],
+    data_dir: str,
+    output_dir: str,
+    options: Mapping[str, object],
 ) -> str:
     """Run a job, publish its result as a table under the job's name, and return that table's path."""
     folders = [data_dir, output_dir] if "output_dir" in inspect.signature(function).parameters else [data_dir]

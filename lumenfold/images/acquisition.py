@@ -55,11 +55,15 @@ def download_images(store: Store, urls: DataFrame, fetch: Fetcher, known: DataFr
     # The winners are chosen on names alone, so no bytes are sorted.
     winners = top_per_group(answered.select("file_name", "url"), ["file_name"], ["url"], 1).select("url")
     now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-    files = answered.join(winners, "url").select("file_name", now.alias("stored_at"), F.col("content").alias("file_bytes"), "url")
+    files = answered.join(winners, "url").select(
+        "file_name", now.alias("stored_at"), F.col("content").alias("file_bytes"), "url"
+    )
     stored = store.append(IMAGES, files).select("url", F.length("file_bytes").cast("bigint").alias("byte_count"))
 
     fetched = F.when(F.col("byte_count").isNotNull(), "stored").when(F.col("answered"), "duplicate").otherwise("failed")
-    report = named.join(answered.select("url", F.lit(True).alias("answered")), "url", "left").join(stored, "url", "left")
+    report = (
+        named.join(answered.select("url", F.lit(True).alias("answered")), "url", "left").join(stored, "url", "left")
+    )
     return report.select("url", "file_name", F.coalesce("outcome", fetched).alias("outcome"), "byte_count")
 
 

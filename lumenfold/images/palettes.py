@@ -63,7 +63,9 @@ def image_palettes(images: DataFrame, k: int, key: str = "file_name", seed: int
         order = np.lexsort((colors, -sizes))
         yield pixels.shape[1], pixels.shape[0], colors[order], sizes[order].astype(np.int64)
 
-    found = summarize_images(images, palette, "width int, height int, colors array<int>, pixel_counts array<bigint>", key)
+    found = summarize_images(
+        images, palette, "width int, height int, colors array<int>, pixel_counts array<bigint>", key
+    )
     return found.withColumns(
         {"colors": F.transform("colors", to_hex), "pixel_total": F.col("width").cast("bigint") * F.col("height")}
     )

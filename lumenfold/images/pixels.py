@@ -51,7 +51,10 @@ def pixel_table(images: DataFrame, region: Region = WHOLE_IMAGE) -> DataFrame:
 
     rows = accepted(summarize_lossless(images, scan_lines, "y int, colors array<int>"))
     return rows.select("file_name", "y", F.posexplode("colors").alias("x", "color")).select(
-        "file_name", (F.col("x") + region.left).alias("x"), "y", *(band("color", name).alias(name) for name in BAND_SHIFTS)
+        "file_name",
+        (F.col("x") + region.left).alias("x"),
+        "y",
+        *(band("color", name).alias(name) for name in BAND_SHIFTS),
     )
 
 
@@ -87,4 +90,6 @@ def pooled_colors(images: DataFrame) -> DataFrame:
         return zip(np.split(colors, cuts), np.split(counts, cuts), strict=True)
 
     counted = accepted(summarize_lossless(images, count, "color array<int>, pixels array<bigint>"))
-    return counted.select(F.inline(F.arrays_zip("color", "pixels"))).groupBy("color").agg(F.sum("pixels").alias("pixels"))
+    return (
+        counted.select(F.inline(F.arrays_zip("color", "pixels"))).groupBy("color").agg(F.sum("pixels").alias("pixels"))
+    )

@@ -36,7 +36,9 @@ def _unfilter(rows: np.ndarray, pixel_bytes: int) -> np.ndarray:
         at = np.arange(top, bottom) * width + diagonal + width + 2
         left, up, corner = flat[at - 1], flat[at - width - 1], flat[at - width - 2]
         from_left, from_up, from_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-        paeth = np.where(from_left <= np.minimum(from_up, from_corner), left, np.where(from_up <= from_corner, up, corner))
+        paeth = np.where(
+            from_left <= np.minimum(from_up, from_corner), left, np.where(from_up <= from_corner, up, corner)
+        )
         flat[at] = (flat[at] + np.choose(kinds[top:bottom], (0, left, up, (left + up) >> 1, paeth))) & 255
     return padded[1:, 1:].astype(np.uint8).reshape(height, -1)
 

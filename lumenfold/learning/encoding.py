@@ -45,7 +45,9 @@ class CodeBook:
     def _translate(self, df: DataFrame, known: str, wanted: str, steps: list[tuple[str, str, str]]) -> DataFrame:
         result = df
         for column, source, target in steps:
-            entries = self.table.where(F.col("column_name") == column).selectExpr(f"{known} AS {source}", f"{wanted} AS {target}")
+            entries = self.table.where(F.col("column_name") == column).selectExpr(
+                f"{known} AS {source}", f"{wanted} AS {target}"
+            )
             result = join_lookup(result, entries, source, "left", lookup_bytes=self.sizes.get(column, 0), keys_from=df)
         checked = (
             f"IF({target} IS NULL AND {source} IS NOT NULL, "
@@ -65,7 +67,9 @@ class CodeBook:
     def encode_list(self, df: DataFrame, columns: Sequence[str], name: str = "codes") -> DataFrame:
         """Add the codes of several columns as one list."""
         code_names = {column: f"{column}_code" for column in columns}
-        return self.encode(df, code_names).select(*df.columns, F.array(*code_names.values()).cast("array<int>").alias(name))
+        return self.encode(df, code_names).select(
+            *df.columns, F.array(*code_names.values()).cast("array<int>").alias(name)
+        )
 
     def locate(self, values: Mapping[str, str]) -> list[float]:
         """The code of one value per column. An unknown value lies halfway between its neighbors' codes."""

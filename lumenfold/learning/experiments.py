@@ -14,13 +14,18 @@ from lumenfold.sources.store import Store
 def predict_with_all(df: DataFrame, models: Mapping[tuple, ArrayModel], by: Sequence[str]) -> DataFrame:
     """One row per row and model, from one scan. A model's key gives the values of the columns `by`."""
     entries = (
-        F.struct(*(F.lit(value).alias(name) for name, value in zip(by, key, strict=True)), model.prediction().alias("predicted"))
+        F.struct(
+            *(F.lit(value).alias(name) for name, value in zip(by, key, strict=True)),
+            model.prediction().alias("predicted"),
+        )
         for key, model in models.items()
     )
     return spread(df).withColumn("_models", F.array(*entries)).select(*df.columns, F.inline("_models")).drop(FEATURES)
 
 
-def publish_scores(store: Store, name: str, predictions: DataFrame, label: str, by: Sequence[str] = (), **others: DataFrame) -> None:
+def publish_scores(
+    store: Store, name: str, predictions: DataFrame, label: str, by: Sequence[str] = (), **others: DataFrame
+) -> None:
     """Publish `name_report` and `name_confusion` for test predictions, together with further tables."""
     counts = confusion_counts(predictions, label, by=by)
     tables = {"report": classification_report(counts, by), "confusion": confusion_matrix(counts, by), **others}

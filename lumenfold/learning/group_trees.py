@@ -95,11 +95,16 @@ def tree_per_group(df: DataFrame, group: str, features: str, positive: Column, p
                 }
             )
 
-    cells = df.groupBy(group, features).agg(F.count_if(~positive).alias("negatives"), F.count_if(positive).alias("positives"))
+    cells = df.groupBy(group, features).agg(
+        F.count_if(~positive).alias("negatives"), F.count_if(positive).alias("positives")
+    )
     groups = (
         cells.repartition(shuffle_partitions(df), group)
         .groupBy(group)
-        .agg(F.expr("sum(negatives + positives) AS examples"), F.collect_list(F.struct(features, "negatives", "positives")).alias("cells"))
+        .agg(
+            F.expr("sum(negatives + positives) AS examples"),
+            F.collect_list(F.struct(features, "negatives", "positives")).alias("cells"),
+        )
     )
     result = "examples bigint, train_correct bigint, probe_positive boolean, importances array<double>"
     return groups.mapInArrow(grow_batches, f"{group} {dict(df.dtypes)[group]}, {result}")

@@ -40,7 +40,9 @@ class Clustering:
     def assign(self, features: ColumnOrName) -> Column:
         """The number of the nearest center, from 0."""
         centers = nested_literal(self.centers.tolist(), "array<array<double>>")
-        gaps = let(as_column(features), lambda point: F.transform(centers, lambda center: squared_distance(point, center)))
+        gaps = let(
+            as_column(features), lambda point: F.transform(centers, lambda center: squared_distance(point, center))
+        )
         return let(gaps, lambda each: F.array_position(each, F.array_min(each)) - 1).cast("int")
 
     def rows(self) -> list[tuple]:
@@ -98,7 +100,9 @@ def _seeding_points(blocks: Blocks, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """
 
     def moments(block: Block) -> np.ndarray:
-        return block.weights @ np.column_stack([np.ones(len(block.weights)), (block.features**2).sum(axis=1), block.features])
+        return block.weights @ np.column_stack(
+            [np.ones(len(block.weights)), (block.features**2).sum(axis=1), block.features]
+        )
 
     def draw(block: Block) -> np.ndarray:
         remoteness = squared_gaps(block.features, mean) / spread
@@ -186,4 +190,6 @@ def match_centers(spark: SparkSession, **clusterings: Clustering) -> DataFrame:
         for no, center in enumerate(own.centers, 1)
         for gaps in [squared_gaps(other.centers, center)]
     ]
-    return from_rows(spark, rows, "algorithm string, cluster_no int, center array<double>, nearest_other int, distance double")
+    return from_rows(
+        spark, rows, "algorithm string, cluster_no int, center array<double>, nearest_other int, distance double"
+    )

@@ -20,9 +20,8 @@ def confusion_counts(df: DataFrame, label: str, predicted: str = "predicted", by
 
 
 def _class_scores(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    sides = counts.selectExpr(
-        *by, "stack(2, actual, cases, 0L, IF(actual = predicted, cases, 0L), predicted, 0L, cases, 0L) AS (class, support, calls, hits)"
-    )
+    for_actual, for_predicted = "actual, cases, 0L, IF(actual = predicted, cases, 0L)", "predicted, 0L, cases, 0L"
+    sides = counts.selectExpr(*by, f"stack(2, {for_actual}, {for_predicted}) AS (class, support, calls, hits)")
     sums = sides.groupBy(*by, "class").agg(*(F.sum(name).alias(name) for name in ("support", "calls", "hits")))
     scores = share("hits", "calls"), share("hits", "support"), share(F.expr("2 * hits"), F.expr("calls + support"))
     return sums.withColumns(dict(zip(SCORES, scores, strict=True)))
@@ -32,7 +31,9 @@ def classification_report(counts: DataFrame, by: Sequence[str] = ()) -> DataFram
     """Precision, recall, F1 and support of each class, their `macro` and `weighted` means, and the accuracy."""
 
     def row(label: Column, score, support: Column) -> Column:
-        return F.struct(label.alias("row_label"), *(score(name).alias(name) for name in SCORES), support.alias("support"))
+        return F.struct(
+            label.alias("row_label"), *(score(name).alias(name) for name in SCORES), support.alias("support")
+        )
 
     everyone = F.sum("support")
     classes = F.collect_list(row(F.col("class").cast("string"), F.col, F.col("support")))
@@ -63,7 +64,9 @@ def confusion_matrix(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every cell, empty ones included, with its share of the actual and of the predicted class."""
     classes = F.array_union(F.collect_set("actual"), F.collect_set("predicted"))
     grid = counts.groupBy(*by).agg(classes.alias("classes"))
-    grid = grid.withColumn("actual", F.explode("classes")).select(*by, "actual", F.explode("classes").alias("predicted"))
+    grid = (
+        grid.withColumn("actual", F.explode("classes")).select(*by, "actual", F.explode("classes").alias("predicted"))
+    )
     cells = grid.join(counts, grid.columns, "left").fillna(0, ["cases"])
     return cells.withColumns(
         {

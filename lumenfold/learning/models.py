@@ -170,7 +170,9 @@ def fit_together(
     tier = sum((F.when(inside, 0).otherwise(1) for inside, _ in subsets), F.lit(0))
     with examples.blocks(tier) as blocks:
         learners = {
-            (name, no): estimator.learner(Task(len(examples.classes), _sampler(blocks, no, size), start and start.parameters))
+            (name, no): estimator.learner(
+                Task(len(examples.classes), _sampler(blocks, no, size), start and start.parameters)
+            )
             for name, estimator in estimators.items()
             for no, size in enumerate(sizes)
             if size

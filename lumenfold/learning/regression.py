@@ -65,7 +65,9 @@ def fit_trends(sums: DataFrame, by: str, x: str, degrees: Sequence[int]) -> Data
                     equations = [[*moments[no : no + degree + 1], targets[no]] for no in range(degree + 1)]
                     yield key, degree, sum(copies), origin, _solve(equations)
 
-    series = sums.groupBy(by).agg(F.collect_list(F.struct(x, "copies", F.col("total").cast("string").alias("total"))).alias("at"))
+    series = sums.groupBy(by).agg(
+        F.collect_list(F.struct(x, "copies", F.col("total").cast("string").alias("total"))).alias("at")
+    )
     schema = f"{by} {dict(sums.dtypes)[by]}, degree int, train_rows bigint, origin bigint, coefficients array<double>"
     return map_row_stream(series.select(by, f"at.{x}", "at.copies", "at.total"), solve, schema)
 
@@ -85,7 +87,9 @@ def fill_series(sums: DataFrame, trends: DataFrame, by: str, x: str, first: int,
     """Every `x` from `first` to `last` for each trend: `actual`, `predicted`, and `filled` from either."""
     grid = trends.withColumn(x, F.explode(F.sequence(F.lit(first), F.lit(last))))
     grid = grid.select(by, x, trend_at(F.col(x)).alias("predicted"))
-    return grid.join(sums, [by, x], "left").select(by, x, "actual", "predicted", F.coalesce("actual", "predicted").alias("filled"))
+    return grid.join(sums, [by, x], "left").select(
+        by, x, "actual", "predicted", F.coalesce("actual", "predicted").alias("filled")
+    )
 
 
 def linear_regression(df: DataFrame, features: Sequence[str], target: str) -> DataFrame:

@@ -37,8 +37,12 @@ class Scaler:
 
     @classmethod
     def fit(cls, train: DataFrame, columns: Sequence[str]) -> "Scaler":
-        summaries = (f"struct(avg({name}), var_pop({name}), double(min({name})), double(max({name})))" for name in columns)
-        return cls([Spread(name, *found) for name, found in zip(columns, train.selectExpr(*summaries).first(), strict=True)])
+        summaries = (
+            f"struct(avg({name}), var_pop({name}), double(min({name})), double(max({name})))" for name in columns
+        )
+        return cls(
+            [Spread(name, *found) for name, found in zip(columns, train.selectExpr(*summaries).first(), strict=True)]
+        )
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Scaler":
@@ -54,11 +58,18 @@ class Scaler:
     def unit_ranged(self) -> Column:
         """The training range of each column, mapped onto 0 to 1. A constant column is 0 throughout."""
         varies = [float(each.minimum != each.maximum) for each in self.spreads]
-        return F.array(*(factor * (F.col(each.feature) - each.minimum) / each.width for factor, each in zip(varies, self.spreads, strict=True)))
+        return F.array(
+            *(
+                factor * (F.col(each.feature) - each.minimum) / each.width
+                for factor, each in zip(varies, self.spreads, strict=True)
+            )
+        )
 
     def ranged(self, low: float, high: float) -> Column:
         """The training range of each column, mapped onto `low` to `high`."""
-        return F.array(*(low + (high - low) * (F.col(each.feature) - each.minimum) / each.width for each in self.spreads))
+        return F.array(
+            *(low + (high - low) * (F.col(each.feature) - each.minimum) / each.width for each in self.spreads)
+        )
 
 
 def polynomial_terms(columns: Sequence[str], degree: int) -> Column:

@@ -16,7 +16,9 @@ SECONDS_PER_DAY = 86_400
 
 def categories(df: DataFrame, column: str) -> list:
     """The sorted values of a column that is to be an axis of a cross table."""
-    return sorted(row[0] for row in collect_bounded(df.select(column).distinct(), MAX_CATEGORIES, f"values of {column}"))
+    return sorted(
+        row[0] for row in collect_bounded(df.select(column).distinct(), MAX_CATEGORIES, f"values of {column}")
+    )
 
 
 def crosstab_rows(counts: DataFrame, row: str, column: str, value: str, across: list) -> DataFrame:
@@ -73,7 +75,8 @@ def histogram(df: DataFrame, value: ColumnOrName, bins: int, weight: ColumnOrNam
     The last bin includes its upper end, and a constant value spans one unit. `df` is read several times.
     """
     points = df.select(
-        as_column(value).cast("double").alias("value"), (F.lit(1) if weight is None else as_column(weight)).alias("weight")
+        as_column(value).cast("double").alias("value"),
+        (F.lit(1) if weight is None else as_column(weight)).alias("weight"),
     ).where("value IS NOT NULL")
     extent = {
         "low": F.min("value"),
@@ -105,7 +108,10 @@ def time_histogram(daily: DataFrame, day: str, weight: str, bins: int) -> DataFr
         return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {seconds} * INTERVAL 1 SECOND")
 
     return histogram(daily, F.unix_date(day), bins, weight).select(
-        "bin_no", moment("bin_low").alias("bin_start"), moment("bin_high").alias("bin_end"), F.col("weight").alias(weight)
+        "bin_no",
+        moment("bin_low").alias("bin_start"),
+        moment("bin_high").alias("bin_end"),
+        F.col("weight").alias(weight),
     )
 
 

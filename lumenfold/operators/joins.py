@@ -17,7 +17,9 @@ def _salt_counts(df: DataFrame, key_hash: Column) -> Column:
 
     The parts of all keys together number at most `SALTS_PER_PARTITION` per shuffle partition.
     """
-    frequent, rows = df.select(key_hash.alias("key")).selectExpr(f"approx_top_k(key, {MAX_HOT_KEYS})", "count(*)").first()
+    frequent, rows = (
+        df.select(key_hash.alias("key")).selectExpr(f"approx_top_k(key, {MAX_HOT_KEYS})", "count(*)").first()
+    )
     budget = SALTS_PER_PARTITION * shuffle_partitions(df)
     hot = {key: parts for key, count in frequent if (parts := budget * count // rows) > 1}
     hot_no = F.array_position(nested_literal(list(hot), "array<bigint>"), key_hash).cast("int")

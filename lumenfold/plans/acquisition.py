@@ -22,6 +22,7 @@ from lumenfold.images.metadata import content_summary
 from lumenfold.images.palettes import image_palettes
 from lumenfold.operators.graph import Property
 from lumenfold.operators.rows import with_totals
+from lumenfold.operators.sizes import spread
 from lumenfold.operators.validation import require
 from lumenfold.plans.graph import city_images
 from lumenfold.plans.registry import job, run_stages
@@ -30,7 +31,6 @@ from lumenfold.sources.folders import materialize
 from lumenfold.sources.replies import binding_table
 from lumenfold.sources.store import Store
 from lumenfold.sources.tables import load_table
-from lumenfold.operators.sizes import spread
 from lumenfold.sources.web import Fetcher, live_web, recorded_web
 from lumenfold.streaming.images import copy_once, extract_metadata, metadata_outcomes, stored_copies
 from lumenfold.streaming.runner import finish, follow_table, replay_table
@@ -54,15 +54,21 @@ def all_images(store: Store, data_dir: str) -> DataFrame:
 
 
 @job
-def fetch_image_urls(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, live: bool = False) -> DataFrame:
+def fetch_image_urls(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, live: bool = False
+) -> DataFrame:
     """Fetch every image URL of the knowledge graph, following redirects, and report each result or failure."""
-    urls = Property("image").pairs(load_table(spark, data_dir, "graph_triples"), "entity", "url").select("url").distinct()
+    urls = (
+        Property("image").pairs(load_table(spark, data_dir, "graph_triples"), "entity", "url").select("url").distinct()
+    )
     fetched = Store(spark, output_dir).publish("fetched", _web(spark, data_dir, live)(urls))
     return fetched.withColumn("content_sha256", F.sha2("content", 256)).drop("content")
 
 
 @job
-def download_city_images(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, live: bool = False) -> DataFrame:
+def download_city_images(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, live: bool = False
+) -> DataFrame:
     """Download the pictures that query replies name, skipping stored names, and announce them on the queue."""
     store = Store(spark, output_dir)
     known = load_table(spark, data_dir, "image_files")
@@ -73,7 +79,12 @@ def download_city_images(spark: SparkSession, data_dir: str, output_dir: str | N
 
 @job
 def collect_images_to_metadata(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, stages: Sequence[str] | None = None, live: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    stages: Sequence[str] | None = None,
+    live: bool = False,
 ) -> DataFrame:
     """Find the big cities' pictures in the graph, download and announce them, and extract their metadata.
 
@@ -88,9 +99,13 @@ def collect_images_to_metadata(
 
     steps = {
         "find": find,
-        "download": lambda: download_images(store, store.current("picture_urls", "url string"), _web(spark, data_dir, live)),
+        "download": lambda: download_images(
+            store, store.current("picture_urls", "url string"), _web(spark, data_dir, live)
+        ),
         "announce": lambda: announce(store, stored_images(store)),
-        "extract": lambda: finish(extract_metadata(store, follow_table(store, QUEUE, QUEUE_SCHEMA), lambda: stored_images(store))),
+        "extract": lambda: finish(
+            extract_metadata(store, follow_table(store, QUEUE, QUEUE_SCHEMA), lambda: stored_images(store))
+        ),
     }
     run_stages(store, "collection", steps, stages)
     described = metadata_outcomes(store).join(stored_images(store), "file_name")
@@ -98,7 +113,9 @@ def collect_images_to_metadata(
 
 
 @job
-def city_image_two_colors(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, live: bool = False) -> DataFrame:
+def city_image_two_colors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, live: bool = False
+) -> DataFrame:
     """Download every picture that query replies name, and find its two predominant colors."""
     store = Store(spark, output_dir)
     saved = download_pages(store, _picture_urls(store, data_dir), _web(spark, data_dir, live), "pictures")
@@ -128,7 +145,9 @@ def download_entity_pages(
 def publish_new_images(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Announce every image of the folder that no message has named yet."""
     images, earlier = (load_table(spark, data_dir, name) for name in ("image_files", "queue_messages"))
-    return named_files(announce(Store(spark, output_dir), images, earlier)).select("file_name", "stored_at", "message_body")
+    return named_files(announce(Store(spark, output_dir), images, earlier)).select(
+        "file_name", "stored_at", "message_body"
+    )
 
 
 def _replayed_queue(store: Store, data_dir: str) -> DataFrame:
@@ -139,9 +158,14 @@ def _replayed_queue(store: Store, data_dir: str) -> DataFrame:
 def stream_image_metadata(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Consume the queue, and keep one metadata record with size, format and EXIF data per announced image."""
     store = Store(spark, output_dir)
-    finish(extract_metadata(store, _replayed_queue(store, data_dir), lambda: load_table(spark, data_dir, "image_files")))
+    finish(
+        extract_metadata(store, _replayed_queue(store, data_dir), lambda: load_table(spark, data_dir, "image_files"))
+    )
     return metadata_outcomes(store).selectExpr(
-        "file_name", "outcome", "IF(outcome = 'ok', file_size, NULL) AS file_size", "* EXCEPT (file_name, outcome, file_size)"
+        "file_name",
+        "outcome",
+        "IF(outcome = 'ok', file_size, NULL) AS file_size",
+        "* EXCEPT (file_name, outcome, file_size)",
     )
 
 

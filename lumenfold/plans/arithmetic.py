@@ -32,7 +32,9 @@ def fold_exact_products(spark: SparkSession, data_dir: str) -> DataFrame:
     product = F.col("l_linenumber")
     # The square of a product has at most 38 digits exactly when the product has at most 19.
     root = product.try_cast(f"decimal({MAX_DIGITS // 2}, 0)")
-    return folded.select("l_orderkey", "factors", product.alias("exact_product"), (root * root).alias("squares_product"))
+    return folded.select(
+        "l_orderkey", "factors", product.alias("exact_product"), (root * root).alias("squares_product")
+    )
 
 
 @job

@@ -10,13 +10,13 @@ from lumenfold.images.catalog import annotate, catalog_changes, chart_facets, fa
 from lumenfold.images.palettes import color_words, image_palettes, name_colors
 from lumenfold.operators.aggregates import group_count
 from lumenfold.operators.ranking import latest_per_key, sample_per_group
+from lumenfold.operators.sizes import spread
 from lumenfold.plans.registry import job
 from lumenfold.recommend.feedback import encode_photos, photo_slots
 from lumenfold.sources.annotations import annotation_records, read_annotations
 from lumenfold.sources.records import matching
 from lumenfold.sources.store import Store
 from lumenfold.sources.tables import load_table
-from lumenfold.operators.sizes import spread
 
 ANNOTATION_COLORS = 5
 
@@ -58,7 +58,9 @@ def import_annotation_files(spark: SparkSession, data_dir: str, output_dir: str
 def upsert_photo_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the exported annotations into a new version of the catalog, and report what happened to each photo."""
     store = Store(spark, output_dir)
-    catalog = store.publish("catalog", upsert_photos(load_table(spark, data_dir, "photos"), exported_changes(store, data_dir)))
+    catalog = store.publish(
+        "catalog", upsert_photos(load_table(spark, data_dir, "photos"), exported_changes(store, data_dir))
+    )
     old_id = F.when(F.col("merge_action") != "inserted", F.col("photo_id")).alias("old_photo_id")
     return catalog.select("file_name", "merge_action", old_id, "size_class", "orientation", "auto_tags", "camera_model")
 
@@ -67,7 +69,11 @@ def upsert_photo_catalog(spark: SparkSession, data_dir: str, output_dir: str | N
 def merge_user_tags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the tags that users typed, and merge them with each photo's automatic tags."""
     tagged = merge_tags(load_table(spark, data_dir, "photos"), load_table(spark, data_dir, "photo_feedback"))
-    return Store(spark, output_dir).publish("tagged_catalog", tagged).select("photo_id", "user_tags", "all_tags", "taggers")
+    return (
+        Store(spark, output_dir)
+        .publish("tagged_catalog", tagged)
+        .select("photo_id", "user_tags", "all_tags", "taggers")
+    )
 
 
 @job
@@ -75,7 +81,9 @@ def name_annotation_colors(spark: SparkSession, data_dir: str, *, palette: DataF
     """Give each color in the annotation files the nearest word of a `palette` of `color_name, hex_color`."""
     colors = _annotation_records(spark, data_dir).select(F.explode("dominant_colors").alias("color"))
     counts = group_count(colors.withColumn("color", from_hex("color")), ["color"], name="uses")
-    named = name_colors(counts.withColumn("hex_color", to_hex("color")), "hex_color", color_words(spark) if palette is None else palette)
+    named = name_colors(
+        counts.withColumn("hex_color", to_hex("color")), "hex_color", color_words(spark) if palette is None else palette
+    )
     return named.select("hex_color", "color_name", "squared_distance", "uses")
 
 
@@ -100,7 +108,9 @@ def sample_photos_per_group(spark: SparkSession, data_dir: str, *, n: int = 3, s
     photos = load_table(spark, data_dir, "photos").select(described["colors_0"], described["auto_tags_0"], "photo_id")
     photos = photos.toDF(*group, "photo_id")
     picks = sample_per_group(photos, group, "photo_id", n, seed=seed)
-    return picks.join(group_count(photos, group, name="group_size"), group).select(*group, "pick_no", "group_size", "photo_id")
+    return picks.join(group_count(photos, group, name="group_size"), group).select(
+        *group, "pick_no", "group_size", "photo_id"
+    )
 
 
 @job
@@ -123,5 +133,7 @@ def edit_tag_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def seeded_start_vectors(spark: SparkSession, data_dir: str, *, size: int = 8, seed: int = SEED) -> DataFrame:
     """Give every photo a zero vector and a repeatable random one, as starting values for models."""
     return load_table(spark, data_dir, "photos").select(
-        "photo_id", F.array_repeat(F.lit(0.0), size).alias("zeros"), uniform_vector("photo_id", size, seed).alias("start_vector")
+        "photo_id",
+        F.array_repeat(F.lit(0.0), size).alias("zeros"),
+        uniform_vector("photo_id", size, seed).alias("start_vector"),
     )

@@ -60,7 +60,11 @@ def number_and_slice_feedback(spark: SparkSession, data_dir: str, *, train_perce
 def update_favorite_sets(spark: SparkSession, data_dir: str, *, since: str = "2024-01-01") -> DataFrame:
     """Update each user's set of favorites with the additions and removals of a later period."""
     feedback, earlier = load_table(spark, data_dir, "photo_feedback"), rated_before(since)
-    old, added, removed = earlier & is_favorite(), ~earlier & is_favorite(), ~earlier & (F.col("verdict") == NOT_FAVORITE)
+    old, added, removed = (
+        earlier & is_favorite(),
+        ~earlier & is_favorite(),
+        ~earlier & (F.col("verdict") == NOT_FAVORITE),
+    )
     return update_set(*(feedback.where(condition).select(*PAIR) for condition in (old, added, removed)))
 
 
@@ -77,7 +81,12 @@ def user_tag_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     # Rows without a tag only say that their user exists, so they collapse to one before the shuffle.
     typed = typed.withColumn("feedback_id", F.when(F.isnotnull("tag"), F.col("feedback_id"))).distinct()
     entry = F.when(F.isnotnull("tag"), F.struct("tag", "count"))
-    users = typed.groupBy("user_id", "tag").count().groupBy("user_id").agg(F.map_from_entries(F.collect_list(entry)).alias("counts"))
+    users = (
+        typed.groupBy("user_id", "tag")
+        .count()
+        .groupBy("user_id")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("counts"))
+    )
     return users.withColumn("edited", with_entry(without_key("counts", ""), "skyline", 0)).select(
         "user_id",
         F.col("counts")["harbor"].alias("harbor_count"),
@@ -91,7 +100,9 @@ def user_tag_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feedback_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each month's distinct users, photos and tags in one scan, shuffling only sketches."""
     rows = load_table(spark, data_dir, "photo_feedback").select(
-        F.expr("trunc(date(rated_at), 'month') AS month_start"), *PAIR, F.posexplode_outer("user_tags").alias("position", "tag")
+        F.expr("trunc(date(rated_at), 'month') AS month_start"),
+        *PAIR,
+        F.posexplode_outer("user_tags").alias("position", "tag"),
     )
     return rows.groupBy("month_start").agg(
         F.expr("count_if(position IS NULL OR position = 0) AS row_count"),

@@ -83,7 +83,10 @@ def country_population_statements(spark: SparkSession, data_dir: str) -> DataFra
     """Follow each country's statements to their values and dates, and number the figures by country and year."""
     triples = load_table(spark, data_dir, "graph_triples")
     countries = entity_table(
-        subjects(triples, "country", "country"), triples, country_label=ENGLISH_LABEL, statement=Property("population_statement")
+        subjects(triples, "country", "country"),
+        triples,
+        country_label=ENGLISH_LABEL,
+        statement=Property("population_statement"),
     )
     figures = follow(
         countries,

@@ -7,19 +7,27 @@ from pyspark.sql import functions as F
 
 from lumenfold.functions.colors import keep_bands, to_hex
 from lumenfold.functions.numbers import rescale
-from lumenfold.images.metadata import exif_tags, inspect_images, inventory, orientation, size_class, taken_year
 from lumenfold.images.catalog import UNKNOWN, facet_counts, facet_values
-from lumenfold.images.palettes import STARTS, TOLERANCE, color_words, image_palettes, name_colors, pooled_pixels, quantized_pixels
+from lumenfold.images.metadata import exif_tags, inspect_images, inventory, orientation, size_class, taken_year
+from lumenfold.images.palettes import (
+    STARTS,
+    TOLERANCE,
+    color_words,
+    image_palettes,
+    name_colors,
+    pooled_pixels,
+    quantized_pixels,
+)
 from lumenfold.images.pixels import WHOLE_IMAGE, Region, band_histograms, frequent_levels, pixel_table
 from lumenfold.learning.kmeans import Clustering, kmeans, kmeans_sweep, match_centers, minibatch_kmeans, minibatch_sweep
 from lumenfold.operators.rows import with_totals
+from lumenfold.operators.sizes import spread
 from lumenfold.operators.validation import accepted
 from lumenfold.plans.registry import job
 from lumenfold.sources.folders import materialize
 from lumenfold.sources.local import from_rows
 from lumenfold.sources.store import Store
 from lumenfold.sources.tables import load_table
-from lumenfold.operators.sizes import spread
 
 MARKER_SIZES = (50.0, 2000.0)
 PALETTE_SCHEMA = (
@@ -48,7 +56,15 @@ def image_folder_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every file's format, size and color mode, and flag the files that are no complete image."""
     return inspect_images(load_table(spark, data_dir, "image_files")).selectExpr(
-        "file_name", "file_size", "reason IS NULL AS readable", "image_format", "width", "height", "color_mode", "bands", "bits"
+        "file_name",
+        "file_size",
+        "reason IS NULL AS readable",
+        "image_format",
+        "width",
+        "height",
+        "color_mode",
+        "bands",
+        "bits",
     )
 
 
@@ -117,7 +133,9 @@ def palette_size_sweep(
 def minibatch_palette(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """Find a palette for the whole collection with mini-batch k-means, with marker sizes for a chart."""
     with pooled_pixels(_images(spark, data_dir)) as pixels:
-        palette = from_rows(spark, _largest_first(minibatch_kmeans(pixels, k, STARTS)), PALETTE_SCHEMA).drop("squared_error")
+        palette = (
+            from_rows(spark, _largest_first(minibatch_kmeans(pixels, k, STARTS)), PALETTE_SCHEMA).drop("squared_error")
+        )
     marker_size = rescale("pixel_count", (F.col("fewest"), F.col("most")), MARKER_SIZES)
     bounded = with_totals(palette, fewest=F.min("pixel_count"), most=F.max("pixel_count"))
     return bounded.select(*palette.columns, marker_size.alias("marker_size"))
@@ -128,7 +146,9 @@ def compare_palettes(spark: SparkSession, data_dir: str, *, k: int = 10) -> Data
     """Measure how close the centers of mini-batch k-means come to those of full k-means."""
     with pooled_pixels(_images(spark, data_dir)) as pixels:
         full, minibatch = kmeans(pixels, k, STARTS, tolerance=TOLERANCE), minibatch_kmeans(pixels, k, STARTS)
-    matched = match_centers(spark, full=full, minibatch=minibatch).withColumn("pixel_total", F.lit(full.size).cast("bigint"))
+    matched = (
+        match_centers(spark, full=full, minibatch=minibatch).withColumn("pixel_total", F.lit(full.size).cast("bigint"))
+    )
     return matched.select("algorithm", "cluster_no", "pixel_total", "center", "nearest_other", "distance")
 
 

@@ -42,7 +42,9 @@ def languages_per_year(spark: SparkSession, data_dir: str, output_dir: str | Non
         "raw_text",
         "reason",
     )
-    checked = check(records, missing_label=F.col("language_label").isNotNull(), invalid_year=F.col("release_year").isNotNull())
+    checked = check(
+        records, missing_label=F.col("language_label").isNotNull(), invalid_year=F.col("release_year").isNotNull()
+    )
     counts = store.sift("languages", checked).groupBy("release_year").agg(
         F.count("*").alias("languages"), F.count_distinct("language_label").alias("distinct_labels")
     )
@@ -54,13 +56,17 @@ def load_delimited_languages(spark: SparkSession, data_dir: str, output_dir: str
     """Load the comma- and tab-separated files of languages into one typed table, counting repeated lines."""
     files = load_table(spark, data_dir, "data_files")
     fields = ["language_label", "release_year"]
-    lines = append_rows(*(delimited_records(matching(files, pattern), fields, gap) for pattern, gap in SEPARATORS.items()))
+    lines = append_rows(
+        *(delimited_records(matching(files, pattern), fields, gap) for pattern, gap in SEPARATORS.items())
+    )
     checked = check(
         lines.withColumn("release_year", year_number("release_year")),
         missing_label=F.col("language_label") != "",
         invalid_year=F.col("release_year").isNotNull(),
     )
-    return group_count(Store(spark, output_dir).sift("delimited_languages", checked), ["file_path", *fields], name="copies")
+    return group_count(
+        Store(spark, output_dir).sift("delimited_languages", checked), ["file_path", *fields], name="copies"
+    )
 
 
 @job
@@ -68,7 +74,10 @@ def convert_language_formats(spark: SparkSession, data_dir: str, output_dir: str
     """Write the language table as Parquet, ORC and CSV, and return what each format reads back."""
     store, records = Store(spark, output_dir), load_table(spark, data_dir, "language_records")
     return append_rows(
-        *(store.publish(f"languages_{name}", records, name).select(F.lit(name).alias("file_format"), "*") for name in FILE_FORMATS)
+        *(
+            store.publish(f"languages_{name}", records, name).select(F.lit(name).alias("file_format"), "*")
+            for name in FILE_FORMATS
+        )
     )
 
 
@@ -76,7 +85,9 @@ def convert_language_formats(spark: SparkSession, data_dir: str, output_dir: str
 def paradigm_year_crosstab(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the languages of every paradigm in every year, and write the cross table in both orientations."""
     keys = ["release_year", "paradigm_label"]
-    counts = materialize(group_count(load_table(spark, data_dir, "language_records"), keys, "language_label", "languages"))
+    counts = materialize(
+        group_count(load_table(spark, data_dir, "language_records"), keys, "language_label", "languages")
+    )
     Store(spark, output_dir).publish_all(
         {
             "years_by_paradigm": crosstab_wide(counts, *keys, "languages"),
@@ -96,7 +107,9 @@ def clean_language_records(spark: SparkSession, data_dir: str) -> DataFrame:
         year,
         (year - F.pmod(year, 10)).alias("decade"),
         (year % 2 == 0).alias("is_even"),
-        case_when([(label.contains("Query"), "query"), (label.contains("Language"), "language")], "other").alias("name_kind"),
+        case_when(
+            [(label.contains("Query"), "query"), (label.contains("Language"), "language")], "other"
+        ).alias("name_kind"),
     )
 
 
@@ -118,7 +131,9 @@ def label_encode_languages(spark: SparkSession, data_dir: str, output_dir: str |
 @job
 def label_string_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive a caption, the length, the initial, the lower case, the pieces and the sorted words of each label."""
-    labels = load_table(spark, data_dir, "language_records").select("language_label", "release_year").dropna().distinct()
+    labels = (
+        load_table(spark, data_dir, "language_records").select("language_label", "release_year").dropna().distinct()
+    )
     return labels.withColumns(
         {
             "caption": F.expr("language_label || ' (' || release_year || ')'"),

@@ -64,7 +64,9 @@ def population_means_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_population_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each year's figures with exact extremes and approximate quartiles, without a sort."""
     dated = load_table(spark, data_dir, "populations").where(F.isnotnull(YEAR))
-    return approx_quartiles(dated, POPULATION, [YEAR]).withColumnsRenamed({"smallest": "min_population", "largest": "max_population"})
+    return approx_quartiles(dated, POPULATION, [YEAR]).withColumnsRenamed(
+        {"smallest": "min_population", "largest": "max_population"}
+    )
 
 
 @job
@@ -93,7 +95,9 @@ def population_linear_forecast(
     """Fit a line to each place's first figures from 1960, and measure its error on the later ones."""
     train, test = _earlier_and_later(spark, data_dir, train_rows)
     lines = materialize(fit_trends(sums_by_x(train, PLACE, YEAR, POPULATION), PLACE, YEAR, [1]))
-    predictions = predict_trends(test, lines, PLACE, YEAR).select(PLACE, YEAR, F.col(POPULATION).alias("actual"), "predicted", "copies")
+    predictions = predict_trends(test, lines, PLACE, YEAR).select(
+        PLACE, YEAR, F.col(POPULATION).alias("actual"), "predicted", "copies"
+    )
     errors = (
         Store(spark, output_dir)
         .publish("linear_predictions", predictions)
@@ -124,14 +128,18 @@ def population_polynomial_forecast(
 
 
 @job
-def fill_population_gaps(spark: SparkSession, data_dir: str, *, first_year: int = 1900, last_year: int = 2030) -> DataFrame:
+def fill_population_gaps(
+    spark: SparkSession, data_dir: str, *, first_year: int = 1900, last_year: int = 2030
+) -> DataFrame:
     """Estimate each place's missing, past and future years from a quadratic trend, beside its known figures."""
     sums = sums_by_x(_figures(spark, data_dir), PLACE, YEAR, POPULATION)
     return fill_series(sums, fit_trends(sums, PLACE, YEAR, [2]), PLACE, YEAR, first_year, last_year)
 
 
 @job
-def cluster_cities(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = 2, starts: int = 10) -> DataFrame:
+def cluster_cities(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, k: int = 2, starts: int = 10
+) -> DataFrame:
     """Cluster the cities founded after 1500 by year and population. Clusters are numbered by rising population."""
     files = matching(load_table(spark, data_dir, "data_files"), "cities/*.json")
     city = ["city_label", "founded_year", POPULATION]
@@ -140,13 +148,17 @@ def cluster_cities(spark: SparkSession, data_dir: str, output_dir: str | None =
         .withColumnsRenamed({"cityLabel": "city_label", "year": "founded_year"})
         .withColumns({"founded_year": year_number("founded_year"), POPULATION: whole_number(POPULATION, 9)})
     )
-    recent = Store(spark, output_dir).sift("cities", require(records, *city)).where(F.col("founded_year") > FOUNDED_AFTER)
+    recent = (
+        Store(spark, output_dir).sift("cities", require(records, *city)).where(F.col("founded_year") > FOUNDED_AFTER)
+    )
     cities, size = materialize_counted(group_count(recent, city, name="copies"))
 
     point = F.array(POPULATION, "founded_year")
     with cached_blocks(cities, city, point, weight="copies", size=size) as blocks:
         clustered = cities.withColumn("nearest", kmeans(blocks, k, starts).assign(point))
-    centers = clustered.groupBy("nearest").agg(*(F.expr(f"sum(double({name}) * copies) / sum(copies)") for name in city[1:]))
+    centers = (
+        clustered.groupBy("nearest").agg(*(F.expr(f"sum(double({name}) * copies) / sum(copies)") for name in city[1:]))
+    )
     numbered = [(no, *center) for no, center in enumerate(sorted(centers.collect(), key=lambda center: center[::-1]))]
     centers = from_rows(spark, numbered, "cluster_no int, nearest int, center_year double, center_population double")
     return clustered.join(F.broadcast(centers), "nearest").drop("nearest")

@@ -41,7 +41,9 @@ HISTORY_ENDS = "2024-07-01"
 
 
 @job
-def similar_photos(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n: int = NEIGHBORS) -> DataFrame:
+def similar_photos(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n: int = NEIGHBORS
+) -> DataFrame:
     """Find for each photo the photos most often liked by the same users, and publish this neighbor table."""
     return Store(spark, output_dir).publish("neighbors", nearest_neighbors(load_opinions(spark, data_dir).likes, n))
 
@@ -73,7 +75,9 @@ def all_lists(opinions: Opinions, n: int = LIST_LENGTH) -> dict[str, DataFrame]:
 
 
 @job
-def recommend_hybrid(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n: int = LIST_LENGTH) -> DataFrame:
+def recommend_hybrid(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n: int = LIST_LENGTH
+) -> DataFrame:
     """Blend each user's content-based and collaborative lists, and publish the result."""
     return Store(spark, output_dir).publish("recommendations", all_lists(load_opinions(spark, data_dir), n)["hybrid"])
 
@@ -82,7 +86,9 @@ def backtest(feedback: DataFrame, now: Opinions, history_ends: str = HISTORY_END
     """Recommend from the earlier feedback alone, and count how many of the later likes were on the lists."""
     history = feedback.where(rated_before(history_ends))
     then = Opinions.of(history, now.photos)
-    return evaluate(all_lists(then, n), now.likes.join(then.seen, PAIR, "left_anti"), history.select("user_id").distinct(), n)
+    return evaluate(
+        all_lists(then, n), now.likes.join(then.seen, PAIR, "left_anti"), history.select("user_id").distinct(), n
+    )
 
 
 @job
@@ -96,7 +102,9 @@ def recommend_by_cluster(spark: SparkSession, data_dir: str, output_dir: str | N
     """Cluster the catalog on its coded attributes, and offer each user photos from their latest favorite's cluster."""
     store, opinions = Store(spark, output_dir), load_opinions(spark, data_dir)
     coded, book = encode_photos(opinions.photos, photo_slots())
-    clustered, clustering = cluster_photos(materialize(coded.select("photo_id", F.col("codes").alias(FEATURES))), CLUSTERS, CLUSTER_STARTS)
+    clustered, clustering = cluster_photos(
+        materialize(coded.select("photo_id", F.col("codes").alias(FEATURES))), CLUSTERS, CLUSTER_STARTS
+    )
     written = store.publish_all(
         {
             "attribute_codes": book.table,
@@ -178,6 +186,12 @@ def favorite_forest_scores(spark: SparkSession, data_dir: str, output_dir: str |
     return (
         forest.probabilities(coded)
         .join(votes, "photo_id", "left")
-        .select("photo_id", "examples", "favorites", chance.alias("probability"), verdict_name(chance >= 0.5).alias("prediction"))
+        .select(
+            "photo_id",
+            "examples",
+            "favorites",
+            chance.alias("probability"),
+            verdict_name(chance >= 0.5).alias("prediction"),
+        )
         .fillna(0, ["examples", "favorites"])
     )

@@ -61,21 +61,30 @@ class Recommender:
         words = palette_entries(color_words(self.store.spark))
         colors = F.transform("dominant_colors", lambda color: nearest_color(from_hex(color), words)["color_name"])
         annotated = typed_annotations(self.store.current("annotations", RECORD_SCHEMA, "json"))
-        cameras = metadata_outcomes(self.store).select("file_name", "camera_model", taken_year("taken_text").alias("taken_year"))
+        cameras = metadata_outcomes(self.store).select(
+            "file_name", "camera_model", taken_year("taken_text").alias("taken_year")
+        )
         own = catalog_changes(annotated, colors=F.array_distinct(colors)).join(cameras, "file_name", "left")
         changes = overlay(own, exported_changes(self.store, self.data_dir), "full").drop("changed")
-        self.store.publish("catalog", merge_tags(upsert_photos(self._input("photos"), changes), self._input("photo_feedback")))
+        self.store.publish(
+            "catalog", merge_tags(upsert_photos(self._input("photos"), changes), self._input("photo_feedback"))
+        )
 
     def profile(self) -> None:
         """Settle what each user thinks of each photo, and what the liked photos have in common."""
-        self.store.publish("latest_verdicts", known_verdicts(self._input("photo_feedback"), self.store.current("catalog")))
+        self.store.publish(
+            "latest_verdicts", known_verdicts(self._input("photo_feedback"), self.store.current("catalog"))
+        )
         self.store.publish("profiles", preference_profiles(self._opinions()))
 
     def chart(self) -> None:
         """Count the whole catalog, and each user's favorites, by facet."""
         opinions = self._opinions()
         self.store.publish_all(
-            {"collection_facets": facet_counts(opinions.photos, chart_facets()), "user_facets": liked_facet_counts(opinions, chart_facets())}
+            {
+                "collection_facets": facet_counts(opinions.photos, chart_facets()),
+                "user_facets": liked_facet_counts(opinions, chart_facets()),
+            }
         )
 
     def recommend(self) -> None:

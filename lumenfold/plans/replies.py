@@ -40,7 +40,9 @@ def software_per_year_sql(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, sql: str = PROGRAMS_PER_FIRST_YEAR
 ) -> DataFrame:
     """Answer SQL over the view `software(software_label, release_year)`; by default, count first releases per year."""
-    bindings = binding_table(replies_on(spark, data_dir, "software"), software_label="softwareLabel", release_year="year")
+    bindings = binding_table(
+        replies_on(spark, data_dir, "software"), software_label="softwareLabel", release_year="year"
+    )
     typed = require(bindings.withColumn("release_year", year_number("release_year")), "software_label", "release_year")
     return sql_query(spark, sql, software=Store(spark, output_dir).sift("software", typed))
 
@@ -54,7 +56,9 @@ def latest_country_population(spark: SparkSession, data_dir: str, output_dir: st
     typed = bindings.withColumns({"ref_year": year_number("ref_year"), "population": whole_number("population", 18)})
     figures = store.sift("country_bindings", require(typed, *columns)).select(*columns).distinct()
     figures = store.publish("country_populations", figures.orderBy(*columns))
-    latest = latest_per_key(figures, ["country_label"], ["ref_year", "population"]).withColumnRenamed("ref_year", "latest_year")
+    latest = latest_per_key(figures, ["country_label"], ["ref_year", "population"]).withColumnRenamed(
+        "ref_year", "latest_year"
+    )
     return mark_extremes(latest, "population", "is_lowest", "is_highest")
 
 

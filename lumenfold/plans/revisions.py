@@ -39,7 +39,9 @@ def revision_daily_counts(spark: SparkSession, data_dir: str, output_dir: str |
     daily = distinct_revisions(entries).groupBy("edit_date").agg(
         F.count("*").alias("edits"), F.count_distinct("page_key").alias("pages_edited")
     )
-    return mark_extremes(materialize(daily), "edits", "is_quietest", "is_busiest").select(*daily.columns, "is_busiest", "is_quietest")
+    return mark_extremes(materialize(daily), "edits", "is_quietest", "is_busiest").select(
+        *daily.columns, "is_busiest", "is_quietest"
+    )
 
 
 @job

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lumenfold.functions.text import html_tag_count, occurrences, token_count, words
 from lumenfold.operators.aggregates import group_count
 from lumenfold.operators.rows import with_totals
+from lumenfold.operators.sizes import spread
 from lumenfold.operators.text import file_lines, filter_palindromes, line_totals, text_stats, vocabulary
 from lumenfold.plans.registry import job
 from lumenfold.sources.files import read_whole_text
@@ -13,11 +14,12 @@ from lumenfold.sources.folders import materialize
 from lumenfold.sources.records import matching
 from lumenfold.sources.store import Store
 from lumenfold.sources.tables import load_table
-from lumenfold.operators.sizes import spread
 
 
 @job
-def csv_text_totals(spark: SparkSession, data_dir: str, *, pattern: str = "**.csv", word: str = "Language") -> DataFrame:
+def csv_text_totals(
+    spark: SparkSession, data_dir: str, *, pattern: str = "**.csv", word: str = "Language"
+) -> DataFrame:
     """Count the lines, characters, tokens and mentions of a word in each matching file, and in `ALL` of them."""
     return line_totals(
         file_lines(matching(load_table(spark, data_dir, "data_files"), pattern)),
@@ -34,7 +36,9 @@ def html_div_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the opening div tags of each page, bare and with attributes, beside the totals over all pages."""
     html = F.coalesce("html", F.lit(""))
     counts = load_table(spark, data_dir, "pages").select(
-        "page_id", html_tag_count(html, "div").alias("bare_divs"), html_tag_count(html, "div", attributes=True).alias("all_divs")
+        "page_id",
+        html_tag_count(html, "div").alias("bare_divs"),
+        html_tag_count(html, "div", attributes=True).alias("all_divs"),
     )
     return with_totals(materialize(counts), total_bare_divs=F.sum("bare_divs"), total_all_divs=F.sum("all_divs"))
 

@@ -36,14 +36,20 @@ def _is_measured() -> Column:
 
 
 def _checked_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return check(load_table(spark, data_dir, "wine_samples"), no_cultivar=F.isnotnull(LABEL), incomplete_measures=_is_measured())
+    return check(
+        load_table(spark, data_dir, "wine_samples"), no_cultivar=F.isnotnull(LABEL), incomplete_measures=_is_measured()
+    )
 
 
 def _all_examples(spark: SparkSession, data_dir: str) -> Examples:
-    return Examples.of(accepted(_checked_samples(spark, data_dir)).withColumn(FEATURES, F.array(*MEASURES)), [KEY], LABEL)
+    return Examples.of(
+        accepted(_checked_samples(spark, data_dir)).withColumn(FEATURES, F.array(*MEASURES)), [KEY], LABEL
+    )
 
 
-def _classify(spark: SparkSession, data_dir: str, output_dir: str | None, name: str, estimator: Estimator | Trees) -> DataFrame:
+def _classify(
+    spark: SparkSession, data_dir: str, output_dir: str | None, name: str, estimator: Estimator | Trees
+) -> DataFrame:
     """Split each cultivar 70 to 30, standardize, fit, predict every usable sample, and publish the test results."""
     store, samples = Store(spark, output_dir), _checked_samples(spark, data_dir)
     split = random_split(accepted(samples), KEY, ceil_percent(70), strata=LABEL)
@@ -51,9 +57,13 @@ def _classify(spark: SparkSession, data_dir: str, output_dir: str | None, name:
     features = scaler.standardized()
     model = estimator.fit(Examples.of(split.train.withColumn(FEATURES, features), [KEY], LABEL))
 
-    predictions = model.predict(split.labelled.withColumn(FEATURES, features)).select(KEY, LABEL, "split_name", "predicted")
+    predictions = (
+        model.predict(split.labelled.withColumn(FEATURES, features)).select(KEY, LABEL, "split_name", "predicted")
+    )
     predictions = store.publish(f"{name}_predictions", predictions)
-    fitted = {"nodes": model.save(store, f"{name}_model", MEASURES)} if isinstance(model, TreeModel) else {"model": model.table(spark)}
+    fitted = {"nodes": model.save(store, f"{name}_model", MEASURES)} if isinstance(model, TreeModel) else {
+        "model": model.table(spark)
+    }
     tested = predictions.where("split_name = 'test'")
     publish_scores(store, name, tested, LABEL, scaling=scaler.table(spark), rejected=rejected(samples), **fitted)
     return predictions
@@ -79,7 +89,9 @@ def scale_measures(spark: SparkSession, data_dir: str, output_dir: str | None =
     split = ordered_split(load_table(spark, data_dir, "wine_samples").where(_is_measured()), KEY, ceil_percent(70))
     scaler = Scaler.fit(split.train, MEASURES)
     Store(spark, output_dir).publish("scaling", scaler.table(spark))
-    return split.labelled.select(KEY, "split_name", scaler.standardized().alias("standardized"), scaler.ranged(50, 2000).alias("ranged"))
+    return split.labelled.select(
+        KEY, "split_name", scaler.standardized().alias("standardized"), scaler.ranged(50, 2000).alias("ranged")
+    )
 
 
 @job
@@ -92,7 +104,9 @@ def polynomial_features(spark: SparkSession, data_dir: str, *, degree: int = 2)
 @job
 def random_split_exact(spark: SparkSession, data_dir: str, *, train_percent: int = 80, seed: int = SEED) -> DataFrame:
     """Split the samples at random into sets of exact sizes, repeatably."""
-    split = random_split(load_table(spark, data_dir, "wine_samples").select(KEY, LABEL), KEY, floor_percent(train_percent), seed=seed)
+    split = random_split(
+        load_table(spark, data_dir, "wine_samples").select(KEY, LABEL), KEY, floor_percent(train_percent), seed=seed
+    )
     return split.labelled.withColumn("test_rows", F.lit(split.test_rows).cast("bigint"))
 
 
@@ -140,10 +154,14 @@ def compare_svm_kernels(spark: SparkSession, data_dir: str, output_dir: str | No
     split = random_split(accepted(_checked_samples(spark, data_dir)), KEY, floor_percent(67))
     features = Scaler.fit(split.train, MEASURES).unit_ranged()
     train, test = (rows.select(KEY, LABEL, features.alias(FEATURES)) for rows in (split.train, split.test))
-    fitted = fit_together(Examples.of(train, [KEY], LABEL), {kernel: SupportVectors(kernel, gamma=10) for kernel in KERNELS})
+    fitted = fit_together(
+        Examples.of(train, [KEY], LABEL), {kernel: SupportVectors(kernel, gamma=10) for kernel in KERNELS}
+    )
 
     by = ["kernel"]
-    predictions = store.publish("kernels_predictions", predict_with_all(test, {key[:1]: model for key, model in fitted.items()}, by))
+    predictions = store.publish(
+        "kernels_predictions", predict_with_all(test, {key[:1]: model for key, model in fitted.items()}, by)
+    )
     publish_scores(store, "kernels", predictions, LABEL, by)
     sizes = [(kernel, split.train_rows, split.test_rows) for kernel in KERNELS]
     fits = from_rows(spark, sizes, "kernel string, train_rows bigint, test_rows bigint")
@@ -151,7 +169,9 @@ def compare_svm_kernels(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 @job
-def decision_tree_nodes(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_depth: int = 3) -> DataFrame:
+def decision_tree_nodes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_depth: int = 3
+) -> DataFrame:
     """Fit a small tree to all usable samples and list its nodes, in place of a drawing."""
     tree = Trees(max_depth=max_depth).fit(_all_examples(spark, data_dir))
     return tree.save(Store(spark, output_dir), "small_tree_model", MEASURES).drop("tree_no")
@@ -166,7 +186,10 @@ def feature_importance(spark: SparkSession, data_dir: str, output_dir: str | Non
         model = estimator.fit(examples)
         store.publish(f"{name}_nodes", model.save(store, f"{name}_model", MEASURES))
         return model.importances(spark, MEASURES).select(
-            F.lit(name).alias("model_name"), "feature", F.lit(examples.size).cast("bigint").alias("rows_used"), "importance"
+            F.lit(name).alias("model_name"),
+            "feature",
+            F.lit(examples.size).cast("bigint").alias("rows_used"),
+            "importance",
         )
 
     models = {"tree": Trees(), "forest": Trees(trees=10, max_depth=3)}

@@ -20,8 +20,8 @@ DESCRIBE_MEASURES = f"""
 
 _AXES = ("acidity", "sugar", "minerals")
 _CELL = """
-    least(floor(coalesce(({0} - min({0}) OVER ()) / nullif(max({0}) OVER () - min({0}) OVER (), 0), 0) * 10), 9)::INTEGER
-    AS {0}_cell
+    least(floor(coalesce(({0} - min({0}) OVER ()) / nullif(max({0}) OVER () - min({0}) OVER (), 0), 0) * 10),
+          9)::INTEGER AS {0}_cell
 """
 
 WINE_SCATTER_GRID = f"""

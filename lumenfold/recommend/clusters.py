@@ -36,7 +36,9 @@ def draw_from_clusters(opinions: Opinions, clustered: DataFrame, n: int, seed: i
     requests = materialize(shelves.measure(seeds, n).withColumn("start", start))
 
     drawn = sample_per_group(shelves.unseen(requests), ["user_id"], "photo_id", n, seed=seed)
-    picks = drawn.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("pick_no", "photo")))["photo"].alias("picks"))
+    picks = (
+        drawn.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("pick_no", "photo")))["photo"].alias("picks"))
+    )
     return requests.join(picks, "user_id", "left").select(
         "user_id", "seed_photo_id", F.col("shelf").alias("cluster_no"), F.coalesce("picks", F.array()).alias("picks")
     )

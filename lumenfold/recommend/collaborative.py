@@ -17,7 +17,9 @@ def collaborative_lists(opinions: Opinions, neighbors: DataFrame, n: int) -> Dat
 
     Similarities are added as whole units of their last decimal, so scores and ties are exact.
     """
-    units = neighbors.select("photo_id", "neighbor_id", F.rint(F.col("similarity") * 10**DECIMALS).cast("bigint").alias("units"))
+    units = neighbors.select(
+        "photo_id", "neighbor_id", F.rint(F.col("similarity") * 10**DECIMALS).cast("bigint").alias("units")
+    )
     votes = join_lookup(opinions.likes, units, "photo_id").selectExpr("user_id", "neighbor_id AS photo_id", "units")
     unseen = votes.groupBy(*PAIR).agg(F.sum("units").alias("units")).join(opinions.seen, PAIR, "left_anti")
     best = top_per_group(unseen, ["user_id"], [F.desc("units"), "photo_id"], n, "rec_rank")
@@ -35,8 +37,12 @@ def blend_lists(content: DataFrame, collaborative: DataFrame, n: int, content_we
         .agg(*(F.max(name).alias(name) for name in parts))
     )
     user = Window.partitionBy("user_id")
-    shares = merged.withColumns({name: F.coalesce(F.try_divide(name, F.max(name).over(user)), F.lit(0.0)) for name in parts})
-    blended = shares.withColumn("score", content_weight * F.col("content_part") + (1 - content_weight) * F.col("collaborative_part"))
+    shares = merged.withColumns(
+        {name: F.coalesce(F.try_divide(name, F.max(name).over(user)), F.lit(0.0)) for name in parts}
+    )
+    blended = shares.withColumn(
+        "score", content_weight * F.col("content_part") + (1 - content_weight) * F.col("collaborative_part")
+    )
     rounded = F.floor(F.col("score") * 10.0**BLEND_DECIMALS + 0.5)
     best = top_per_group(blended, ["user_id"], [rounded.desc(), "photo_id"], n, "rec_rank")
     return best.select("user_id", "rec_rank", "photo_id", *parts, "score")

@@ -11,7 +11,12 @@ from lumenfold.recommend.profiles import favorite_values
 from lumenfold.recommend.shelves import Shelves
 from lumenfold.sources.folders import materialize
 
-ATTRIBUTES = {"color": "get(colors, 0)", "theme": "get(auto_tags, 0)", "size": "size_class", "orientation": "orientation"}
+ATTRIBUTES = {
+    "color": "get(colors, 0)",
+    "theme": "get(auto_tags, 0)",
+    "size": "size_class",
+    "orientation": "orientation",
+}
 
 
 def _subsets(df: DataFrame) -> DataFrame:
@@ -23,8 +28,12 @@ def _subsets(df: DataFrame) -> DataFrame:
     chosen = df.withColumn("bits", F.explode(F.sequence(F.lit(1), F.lit(2 ** len(ATTRIBUTES) - 1))))
     return (
         chosen.where(f"bits & ({present}) = bits")
-        .withColumns({name: F.expr(f"IF(getbit(bits, {bit}) = 1, {name}, NULL)") for bit, name in enumerate(ATTRIBUTES)})
-        .withColumn("shelf", F.expr(" || ".join(f"nvl(octet_length({name}) || ':' || {name}, '-')" for name in ATTRIBUTES)))
+        .withColumns(
+            {name: F.expr(f"IF(getbit(bits, {bit}) = 1, {name}, NULL)") for bit, name in enumerate(ATTRIBUTES)}
+        )
+        .withColumn(
+            "shelf", F.expr(" || ".join(f"nvl(octet_length({name}) || ':' || {name}, '-')" for name in ATTRIBUTES))
+        )
     )
 
 

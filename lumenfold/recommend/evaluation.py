@@ -17,7 +17,9 @@ def evaluate(lists: Mapping[str, DataFrame], targets: DataFrame, users: DataFram
     for no, rows in enumerate(lists.values()):
         marked = marked.join(rows.select(*PAIR, F.lit(1).alias(f"hits_{no}")), PAIR, "left")
     hits = [f"hits_{no}" for no in range(len(lists))]
-    per_user = marked.groupBy("user_id").agg(F.count("*").alias("targets"), *(F.count(name).alias(name) for name in hits))
+    per_user = (
+        marked.groupBy("user_id").agg(F.count("*").alias("targets"), *(F.count(name).alias(name) for name in hits))
+    )
     scores = (
         F.struct(
             F.lit(recommender).alias("recommender"),

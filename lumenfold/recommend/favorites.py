@@ -33,8 +33,12 @@ def relevance_scales(examples: Examples, width: int) -> list[float]:
     A kernel treats all directions alike, so telling codes would drown among idle ones. A feature's say
     is the variance of the verdict between its values, per value, which discounts large vocabularies.
     """
-    cells = examples.rows.select("votes", is_favorite().alias("liked"), F.posexplode(FEATURES).alias("position", "code"))
-    values = cells.groupBy("position", "code").agg(F.expr("double(sum(votes)) AS n"), F.expr("double(sum(IF(liked, votes, 0))) AS yes"))
+    cells = examples.rows.select(
+        "votes", is_favorite().alias("liked"), F.posexplode(FEATURES).alias("position", "code")
+    )
+    values = cells.groupBy("position", "code").agg(
+        F.expr("double(sum(votes)) AS n"), F.expr("double(sum(IF(liked, votes, 0))) AS yes")
+    )
     features = values.groupBy("position").agg(
         F.expr("(sum(yes * yes / n) - pow(sum(yes), 2) / sum(n)) / count(*)"),
         F.expr("IF(count(*) > 1, sum(n * code * code) / sum(n) - pow(sum(n * code) / sum(n), 2), 1)"),
@@ -52,6 +56,10 @@ def scaled(scales: list[float]) -> Column:
 
 def personal_trees(verdicts: DataFrame, coded: DataFrame, probe: Sequence[float]) -> DataFrame:
     """A decision tree on each user's own verdicts, with its `prediction` for the photo whose codes are `probe`."""
-    examples = join_lookup(verdicts.select("user_id", "photo_id", "verdict"), coded.select("photo_id", "codes"), "photo_id")
+    examples = join_lookup(
+        verdicts.select("user_id", "photo_id", "verdict"), coded.select("photo_id", "codes"), "photo_id"
+    )
     trees = tree_per_group(examples, "user_id", "codes", is_favorite(), probe)
-    return trees.select("user_id", "examples", "train_correct", verdict_name(F.col("probe_positive")).alias("prediction"), "importances")
+    return trees.select(
+        "user_id", "examples", "train_correct", verdict_name(F.col("probe_positive")).alias("prediction"), "importances"
+    )

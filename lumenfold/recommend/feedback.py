@@ -35,7 +35,9 @@ def latest_verdicts(feedback: DataFrame) -> DataFrame:
 
 def known_verdicts(feedback: DataFrame, photos: DataFrame) -> DataFrame:
     """`latest_verdicts` without the feedback on photos that the catalog lacks."""
-    return join_lookup(latest_verdicts(feedback), photos.select("photo_id"), "photo_id", "left_semi", keys_from=feedback)
+    return join_lookup(
+        latest_verdicts(feedback), photos.select("photo_id"), "photo_id", "left_semi", keys_from=feedback
+    )
 
 
 @dataclass(frozen=True)

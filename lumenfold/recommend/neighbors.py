@@ -28,7 +28,11 @@ _PHOTO = "struct(photo_id, fans, hubs)"
 
 def _baskets(likes: DataFrame, *keys: str) -> DataFrame:
     # The fixed number of partitions keeps Spark from merging them: baskets are small, their products are not.
-    return likes.repartition(shuffle_partitions(likes), *keys).groupBy(*keys).agg(F.expr(f"collect_list({_PHOTO}) AS photos"))
+    return (
+        likes.repartition(shuffle_partitions(likes), *keys)
+        .groupBy(*keys)
+        .agg(F.expr(f"collect_list({_PHOTO}) AS photos"))
+    )
 
 
 def _tiles(left: DataFrame, right: DataFrame, basket_size: int) -> DataFrame:
@@ -59,7 +63,9 @@ def _nominees(hub_likes: DataFrame, photos: DataFrame, n: int) -> DataFrame:
     alike = ["user_id", "busier_hubs"]
     classed = hub_likes.withColumn("busier_hubs", F.expr("hubs & (hub_bit - 1)"))
     firsts = top_per_group(classed, [*alike, "fans"], ["photo_id"], n + 1)
-    whole_class = Window.partitionBy(*alike).orderBy("fans").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole_class = (
+        Window.partitionBy(*alike).orderBy("fans").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
     slack = photos.agg(F.sqrt(F.max("fans")) * 10.0**-DECIMALS).scalar()
     return (
         firsts.withColumn("last_fans", F.nth_value("fans", n + 1).over(whole_class))
@@ -78,10 +84,14 @@ def nearest_neighbors(likes: DataFrame, n: int, basket_size: int = BASKET_SIZE,
 
     Similarities are rounded to `DECIMALS`, and ties go to the smaller neighbor. `likes` is read several times.
     """
-    oversized, oversized_users = materialize_counted(likes.groupBy("user_id").count().where(F.col("count") > basket_size))
+    oversized, oversized_users = materialize_counted(
+        likes.groupBy("user_id").count().where(F.col("count") > basket_size)
+    )
     busiest = oversized.orderBy(F.desc("count"), "user_id").take(min(max_hubs, MAX_HUBS)) if oversized_users else []
     hub_no = F.array_position(nested_literal([user for user, _ in busiest], "array<bigint>"), F.col("user_id"))
-    marked = likes.withColumn("hub_no", hub_no).withColumn("hub_bit", F.expr("IF(hub_no > 0, shiftleft(1L, int(hub_no) - 1), 0)"))
+    marked = likes.withColumn("hub_no", hub_no).withColumn(
+        "hub_bit", F.expr("IF(hub_no > 0, shiftleft(1L, int(hub_no) - 1), 0)")
+    )
     photos = materialize(marked.groupBy("photo_id").agg(F.count("*").alias("fans"), F.bit_or("hub_bit").alias("hubs")))
 
     def described(rows: DataFrame) -> DataFrame:
@@ -110,6 +120,8 @@ def nearest_neighbors(likes: DataFrame, n: int, basket_size: int = BASKET_SIZE,
         .agg(F.expr("sum(fan) + max(common_hubs) AS common_fans"), F.max("norm").alias("norm"))
         .withColumn("similarity", F.floor(F.col("common_fans") * 10.0**DECIMALS / F.col("norm") + 0.5) / 10**DECIMALS)
     )
-    both_ways = counted.selectExpr("stack(2, low, high, high, low) AS (photo_id, neighbor_id)", "common_fans", "similarity")
+    both_ways = counted.selectExpr(
+        "stack(2, low, high, high, low) AS (photo_id, neighbor_id)", "common_fans", "similarity"
+    )
     best = top_per_group(both_ways, ["photo_id"], [F.desc("similarity"), "neighbor_id"], n, "neighbor_rank")
     return best.select("photo_id", "neighbor_rank", "neighbor_id", "common_fans", "similarity")

@@ -33,6 +33,8 @@ def preference_profiles(opinions: Opinions, n: int = 3) -> DataFrame:
     liked_photos = F.max(F.when(is_total, F.col("likes"))).over(Window.partitionBy("user_id"))
     return (
         favorite_values(opinions, facets, n)
-        .select("user_id", "facet", "value_rank", "facet_value", "likes", (F.col("likes") / liked_photos).alias("weight"))
+        .select(
+            "user_id", "facet", "value_rank", "facet_value", "likes", (F.col("likes") / liked_photos).alias("weight")
+        )
         .where(~is_total)
     )

@@ -14,8 +14,8 @@ from lumenfold.functions.columns import ColumnOrName
 from lumenfold.operators.joins import join_lookup
 from lumenfold.operators.ordering import number_rows
 from lumenfold.operators.rows import explode_range
-from lumenfold.recommend.feedback import PAIR
 from lumenfold.operators.sizes import fits_broadcast
+from lumenfold.recommend.feedback import PAIR
 from lumenfold.sources.folders import materialize
 
 
@@ -41,7 +41,11 @@ class Shelves:
 
     def unseen(self, measured: DataFrame, *kept: str) -> DataFrame:
         """The unseen photos in each request's `depth` slots from its `start`, wrapping around the shelf."""
-        spans = measured.select("user_id", *kept, "first_slot", "shelf_size", "start", F.least("depth", "shelf_size").alias("span"))
-        wanted = explode_range(spans, "span", "step").selectExpr("user_id", *kept, "first_slot + (start + step) % shelf_size AS slot")
+        spans = measured.select(
+            "user_id", *kept, "first_slot", "shelf_size", "start", F.least("depth", "shelf_size").alias("span")
+        )
+        wanted = explode_range(spans, "span", "step").selectExpr(
+            "user_id", *kept, "first_slot + (start + step) % shelf_size AS slot"
+        )
         photos = join_lookup(wanted, self.slots, "slot").drop("slot")
         return photos.join(self.seen, PAIR, "left_anti")

@@ -23,7 +23,9 @@ def typed_annotations(records: DataFrame) -> DataFrame:
     """Records under plain column names, with `width` and `height`, and a `reason` if they are invalid."""
     rows = records.withColumnsRenamed({key: name for key, (name, _) in FIELDS.items()})
     sides = {"width": 1, "height": 2}
-    rows = rows.withColumns({name: F.regexp_extract("image_size", IMAGE_SIZE, no).try_cast("int") for name, no in sides.items()})
+    rows = rows.withColumns(
+        {name: F.regexp_extract("image_size", IMAGE_SIZE, no).try_cast("int") for name, no in sides.items()}
+    )
     return check(
         rows.drop("image_size"), missing_name=F.col("file_name") != "", invalid_size=F.expr("width > 0 AND height > 0")
     )

@@ -88,4 +88,6 @@ def timed_revisions(replies: DataFrame) -> DataFrame:
 
 def distinct_revisions(entries: DataFrame) -> DataFrame:
     """Each revision once, with its `edit_date`, however many replies delivered it."""
-    return entries.select("page_key", "revid", "edited_at").distinct().withColumn("edit_date", F.expr("date(edited_at)"))
+    return (
+        entries.select("page_key", "revid", "edited_at").distinct().withColumn("edit_date", F.expr("date(edited_at)"))
+    )

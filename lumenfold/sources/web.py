@@ -39,7 +39,9 @@ def _judged(outcomes: DataFrame) -> DataFrame:
         .when(F.col("final_status") != 200, "http_error")
     )
     content = F.when(failure.isNull(), F.col("content"))
-    return outcomes.select("url", "final_url", "redirects", "final_status", failure.alias("failure"), content.alias("content"))
+    return outcomes.select(
+        "url", "final_url", "redirects", "final_status", failure.alias("failure"), content.alias("content")
+    )
 
 
 def _is_redirect() -> Column:
@@ -52,9 +54,14 @@ def _around_loops(trail: Column) -> Column:
     entry = F.array_position(trail, F.get(trail, different)) - 1
 
     def stop(no: Column) -> Column:
-        return F.get(trail, F.when(no < different, no).otherwise(entry + (no - entry) % (different - entry)).cast("int"))
+        return F.get(
+            trail, F.when(no < different, no).otherwise(entry + (no - entry) % (different - entry)).cast("int")
+        )
 
-    return F.when(different < F.size(trail), F.transform(F.sequence(F.lit(0), F.lit(MAX_REDIRECTS - 1)), stop)).otherwise(trail)
+    return (
+        F.when(different < F.size(trail), F.transform(F.sequence(F.lit(0), F.lit(MAX_REDIRECTS - 1)), stop))
+        .otherwise(trail)
+    )
 
 
 def _redirect_trails(responses: DataFrame) -> DataFrame:
@@ -65,7 +72,9 @@ def _redirect_trails(responses: DataFrame) -> DataFrame:
     """
     trails = responses.where(_is_redirect()).select("url", F.array("redirect_to").alias("trail"))
     for doublings in range(1, MAX_REDIRECTS.bit_length() + 1):
-        joined = join_lookup(trails.withColumn("tip", F.element_at("trail", -1)), trails.toDF("tip", "onward"), "tip", "left")
+        joined = join_lookup(
+            trails.withColumn("tip", F.element_at("trail", -1)), trails.toDF("tip", "onward"), "tip", "left"
+        )
         longer = F.slice(F.concat("trail", or_empty("onward")), 1, MAX_REDIRECTS)
         trails = materialize(joined.select("url", let(longer, _around_loops).alias("trail")))
         if trails.where(F.size("trail") == 2**doublings).isEmpty():

@@ -33,7 +33,9 @@ def _records(store: Store, batches: list[int] | None = None) -> DataFrame:
     return metadata_table(store.appended(METADATA, RECORD_SCHEMA, batches, "json"))
 
 
-def extract_metadata(store: Store, messages: DataFrame, images: ImageSource, every: str | None = None) -> StreamingQuery:
+def extract_metadata(
+    store: Store, messages: DataFrame, images: ImageSource, every: str | None = None
+) -> StreamingQuery:
     """Write one JSON metadata record per announced image, and the files that give none to a table of errors.
 
     A file that was missing is looked for again when it is next announced.
@@ -54,9 +56,13 @@ def extract_metadata(store: Store, messages: DataFrame, images: ImageSource, eve
 
 def metadata_outcomes(store: Store) -> DataFrame:
     """One row per announced name, with its `outcome`: `ok` and the metadata, `unreadable` or `missing`."""
-    errors = store.appended(METADATA_ERRORS, ERRORS_SCHEMA).groupBy("file_name").agg(F.max("file_size").alias("file_size"))
+    errors = (
+        store.appended(METADATA_ERRORS, ERRORS_SCHEMA).groupBy("file_name").agg(F.max("file_size").alias("file_size"))
+    )
     records = _records(store)
-    failed = only_new(errors, records, "file_name").withColumn("outcome", F.expr("nvl2(file_size, 'unreadable', 'missing')"))
+    failed = (
+        only_new(errors, records, "file_name").withColumn("outcome", F.expr("nvl2(file_size, 'unreadable', 'missing')"))
+    )
     return records.withColumn("outcome", F.lit("ok")).unionByName(failed, allowMissingColumns=True)
 
 

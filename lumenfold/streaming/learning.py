@@ -23,7 +23,9 @@ class OnlineModel:
 
     def latest(self) -> tuple[ArrayModel, int]:
         """The current model, and the number of examples that it has learned from."""
-        saved = self.store.appended(self.name, f"{PARAMETERS_SCHEMA}, trained_rows bigint", self.store.batches(self.name)[-1:])
+        saved = self.store.appended(
+            self.name, f"{PARAMETERS_SCHEMA}, trained_rows bigint", self.store.batches(self.name)[-1:]
+        )
         counted = saved.select("trained_rows").first()
         return self.estimator.model_type.from_table(saved, self.classes), counted[0] if counted else 0
 
@@ -38,4 +40,6 @@ class OnlineModel:
             total = F.lit(trained_rows + size).cast("bigint")
             self.store.append(self.name, model.table(self.store.spark).withColumn("trained_rows", total), no)
 
-        return start(self.store, self.name, examples.where(F.col(label).isin(*self.classes.values)), handle, every=every)
+        return start(
+            self.store, self.name, examples.where(F.col(label).isin(*self.classes.values)), handle, every=every
+        )

@@ -22,7 +22,9 @@ def verdict_table(store: Store, name: str = "verdicts") -> KeyedTable:
 
 
 def color_table(store: Store) -> KeyedTable:
-    return KeyedTable(store, "color_likes", "user_id bigint, main_color string, likes bigint", COLOR_KEY, alive="likes > 0")
+    return KeyedTable(
+        store, "color_likes", "user_id bigint, main_color string, likes bigint", COLOR_KEY, alive="likes > 0"
+    )
 
 
 def _changed_verdicts(feedback: DataFrame) -> DataFrame:
@@ -47,7 +49,11 @@ def track_color_likes(store: Store, feedback: DataFrame, photos: DataFrame, ever
     def handle(changed: DataFrame, no: int) -> None:
         changed = verdicts.upsert(changed, no)
         swings = votes(changed, 1).union(votes(verdicts.read(before=no, only=changed), -1))
-        swings = join_lookup(swings, colors, "photo_id", keys_from=changed).groupBy(*COLOR_KEY).agg(F.sum("likes").alias("swing"))
+        swings = (
+            join_lookup(swings, colors, "photo_id", keys_from=changed)
+            .groupBy(*COLOR_KEY)
+            .agg(F.sum("likes").alias("swing"))
+        )
         swings = swings.where("swing != 0")
         updated = swings.join(counts.read(before=no, only=swings), COLOR_KEY, "left")
         counts.upsert(updated.withColumn("likes", F.expr("coalesce(likes, 0) + swing")), no)

@@ -87,7 +87,12 @@ def latest_verdicts(data_dir: str) -> dict[int, dict[int, str | None]]:
 
 def photo_attributes(data_dir: str) -> dict[int, tuple[str, ...]]:
     def attributes(photo: dict) -> tuple:
-        return (photo["colors"] or [None])[0], (photo["auto_tags"] or [None])[0], photo["size_class"], photo["orientation"]
+        return (
+            (photo["colors"] or [None])[0],
+            (photo["auto_tags"] or [None])[0],
+            photo["size_class"],
+            photo["orientation"],
+        )
 
     return {
         photo["photo_id"]: tuple("None" if value is None else value for value in attributes(photo))

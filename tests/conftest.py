@@ -64,7 +64,9 @@ def sample_pixels(spark, data_dir, tmp_path_factory):
     decoded = []
     for (image,) in spark.read.format("image").load(str(folder), dropInvalid=True).collect():
         levels = np.frombuffer(image.data, np.uint8).reshape(image.height, image.width, -1).astype(int)
-        decoded.append((files[int(Path(image.origin).name)], levels[..., [2, 1, 0] if image.nChannels > 1 else [0, 0, 0]]))
+        decoded.append(
+            (files[int(Path(image.origin).name)], levels[..., [2, 1, 0] if image.nChannels > 1 else [0, 0, 0]])
+        )
     return lambda lossless=False: {
         file["file_name"]: pixels for file, pixels in decoded if not (lossless and file["file_bytes"][0] == 0xFF)
     }

@@ -13,7 +13,9 @@ MOMENT = datetime(2024, 3, 10, 2, 30)
 SITE = "https://kb.example.org/data/"
 
 RED_DOT = pictures.png(np.array([[[255, 0, 0]]]))
-STRIPES = pictures.gray_jpeg([10, 200, 200], tags=pictures.exif([(272, b"Cam \xe9 \0x"), (274, 6), (306, b"2021:01:02\0")]))
+STRIPES = pictures.gray_jpeg(
+    [10, 200, 200], tags=pictures.exif([(272, b"Cam \xe9 \0x"), (274, 6), (306, b"2021:01:02\0")])
+)
 SPECKLES = pictures.bmp(pictures.noise(5, 3))
 
 
@@ -40,7 +42,10 @@ def _replies() -> list[tuple]:
         *[("a", "x", "2011"), ("a", "x", "2011"), ("b", "X", "2011"), ("c", "x", "2010"), (None, "x", "2012")],
         *[(f"t{no}", f"s{no % 12}", "2020") for no in range(14)],
     )
-    links = [(f"http://h/{path}",) for path in ("dot.png", "new.jpg", "m/new.jpg?w=1", "loop", "", "gone.png", "a+b%20%C3%A9%zz.bmp")]
+    links = [
+        (f"http://h/{path}",)
+        for path in ("dot.png", "new.jpg", "m/new.jpg?w=1", "loop", "", "gone.png", "a+b%20%C3%A9%zz.bmp")
+    ]
     bodies = [
         ("software", query_reply(software, ("A", "1999"), ("A", "0987"), ("a", "1999"), ("", "1"), ("B", "19999"))),
         ("software", query_reply(software, ("C", "1999\n"), ("D", "١٩٩٩"), (None, "2000"), ("E", None))),
@@ -57,9 +62,22 @@ def _replies() -> list[tuple]:
         ("articles", articles),
         ("city_images", query_reply(["image"], *links, (None,), ("http://h/page.png",), ("http://a/new.jpg",))),
         ("city_images", "<html>busy</html>"),
-        ("revisions", history_reply(p1=[(1, "2020-02-29T23:59:59Z", ""), (2, "2021-02-29T00:00:00Z", " é\n")], p2=None)),
-        ("revisions", history_reply(p1=[(1, "2020-02-29T23:59:59Z")], p2=[(1, "2020-02-29T23:59:59Z"), (4, "2024-01-01T24:00:00Z")])),
-        ("revisions", history_reply(p2=[(5, "2024-03-10T02:30:00Z"), (6, "2024-03-10 02:30:00"), (7, "2024-06-30T23:59:60Z"), (8,)])),
+        (
+            "revisions",
+            history_reply(p1=[(1, "2020-02-29T23:59:59Z", ""), (2, "2021-02-29T00:00:00Z", " é\n")], p2=None),
+        ),
+        (
+            "revisions",
+            history_reply(
+                p1=[(1, "2020-02-29T23:59:59Z")], p2=[(1, "2020-02-29T23:59:59Z"), (4, "2024-01-01T24:00:00Z")]
+            ),
+        ),
+        (
+            "revisions",
+            history_reply(
+                p2=[(5, "2024-03-10T02:30:00Z"), (6, "2024-03-10 02:30:00"), (7, "2024-06-30T23:59:60Z"), (8,)]
+            ),
+        ),
         ("revisions", history_reply(p3=[(9, "2019-01-01T00:00:00Z")])[:-3]),
     ]
     return [(no, topic, MOMENT, body) for no, (topic, body) in enumerate(bodies)]
@@ -71,8 +89,9 @@ def _annotation(name, size, **more) -> dict:
 
 DATA_FILES = {
     "languages/a.json": '[{"languageLabel": "C", "year": "1972"}, {"languageLabel": "\\u0043", "year": 1972},\n'
-    ' {"languageLabel": "", "year": "0007"}, {"languageLabel": null, "year": "1"}, {"languageLabel": "x", "year": 19.0},'
-    ' null, 5, {"languageLabel": "c", "year": " 1972"}, {"languagelabel": "y", "year": "1972"}]',
+    ' {"languageLabel": "", "year": "0007"}, {"languageLabel": null, "year": "1"},'
+    ' {"languageLabel": "x", "year": 19.0}, null, 5, {"languageLabel": "c", "year": " 1972"},'
+    ' {"languagelabel": "y", "year": "1972"}]',
     "languages/cut.json": '[{"languageLabel": "A", "year": "1960"}, {"languageLabel": "B", "ye',
     "languages/object.json": '{"languageLabel": "A", "year": "1961"}',
     "languages/twice.json": '[{"languageLabel": "A", "year": "1962"}][]',
@@ -84,7 +103,8 @@ DATA_FILES = {
     "languages/late.csv": "\nname,1\n\n",
     "languages/empty.csv": "",
     "languages/a.tsv": 'name\tyear\na,b\t1980\n"x\ty"\t1981\nz,1982\n',
-    "population/a.csv": 'year,population\n2001,70\n2000,70\r\n2000,9\n"1999",5\n1998,-1\n\n19999,3\n1,2,3\nyear,population',
+    "population/a.csv": 'year,population\n2001,70\n2000,70\r\n2000,9\n"1999",5\n1998,-1\n\n'
+    '19999,3\n1,2,3\nyear,population',
     "population/bad.csv": "year,population\nn/a\n",
     "population/empty.csv": "",
     "cities/a.json": json.dumps(
@@ -94,14 +114,26 @@ DATA_FILES = {
     ),
     "annotations/1.json": json.dumps(
         [
-            _annotation("p0", "499x10", Orientation="first", Auto_Tags=["z"], Dominant_Colors=["#FFa500", None, "#12345", "#ffa500\n"]),
+            _annotation(
+                "p0",
+                "499x10",
+                Orientation="first",
+                Auto_Tags=["z"],
+                Dominant_Colors=["#FFa500", None, "#12345", "#ffa500\n"],
+            ),
             _annotation("p1", "10x500", Auto_Tags=[None, "B"], Dominant_Colors=["#ffa500", "#004000"]),
             _annotation("new", "2000x1", Orientation="landscape", User_Tags=None),
             _annotation("", "1x1", Dominant_Colors=["#404040"]),
             _annotation("zero", "0x5"),
         ]
     ),
-    "annotations/2.json": json.dumps([_annotation("p0", "9x9", Orientation="a"), _annotation("p0", "01999x1", Auto_Tags=[]), _annotation("p1", "5X5")]),
+    "annotations/2.json": json.dumps(
+        [
+            _annotation("p0", "9x9", Orientation="a"),
+            _annotation("p0", "01999x1", Auto_Tags=[]),
+            _annotation("p1", "5X5"),
+        ]
+    ),
     "annotations/3.json": json.dumps([_annotation("p2", "1x1", Dominant_Colors=["#000000"])])[:-1],
 }
 
@@ -126,7 +158,15 @@ def _triples() -> list[tuple]:
         h1 label Ruins en | h2 heritage_status local_heritage | h2 country k1 | h2 label Hut en | h2 coordinates x
         file:dot.png category Zebra | file:dot.png category Ápple | file:dot.png category Zebra | dot.png category No
     """
-    points = ["Point(180 -90)", "POINT (5.0E-4 +1)", "Point(181 0)", "Point(0  1)", "Point(1 2)\n", "Point(1e999 2)", "unknown"]
+    points = [
+        "Point(180 -90)",
+        "POINT (5.0E-4 +1)",
+        "Point(181 0)",
+        "Point(0  1)",
+        "Point(1 2)\n",
+        "Point(1e999 2)",
+        "unknown",
+    ]
     parsed = [tuple(fact.split()) for line in facts.strip().splitlines() for fact in line.split("|")]
     return 2 * [*parsed, *(("h1", "coordinates", point) for point in points)]
 
@@ -147,7 +187,12 @@ WEB_RESPONSES = [
     ("http://h/blank", 200),
     *((f"http://h/hop{no}", 303, f"http://h/hop{no + 1}") for no in range(31)),
     ("http://h/hop31", 200, None, b"far"),
-    (f"{SITE}a.json", 200, None, b"encyclopedia.example encyclopedia.example,\xffencyclopedia.example,encyclopediaXexample"),
+    (
+        f"{SITE}a.json",
+        200,
+        None,
+        b"encyclopedia.example encyclopedia.example,\xffencyclopedia.example,encyclopediaXexample",
+    ),
     (f"{SITE}b.json", 301, f"{SITE}a.json"),
     (f"{SITE}c.json", 404, None, b"encyclopedia.example"),
     (f"{SITE}d.json", 200, None, b""),
@@ -202,31 +247,74 @@ def photos_and_feedback(photos: int = 40, users: int = 25, seed: int = 1) -> dic
 def _scans() -> list[tuple]:
     rng = np.random.default_rng(2)
     scans = [(rng.integers(0, 17, 64).tolist(), int(rng.choice([0, 3, 7]))) for _ in range(20)]
-    flawed = [(None, 1), ([1] * 63, 1), ([None] + [1] * 63, 1), ([17] * 64, 1), ([-1] * 64, 1), ([1] * 64, 10), ([2] * 64, None)]
+    flawed = [
+        (None, 1),
+        ([1] * 63, 1),
+        ([None] + [1] * 63, 1),
+        ([17] * 64, 1),
+        ([-1] * 64, 1),
+        ([1] * 64, 10),
+        ([2] * 64, None),
+    ]
     return [(3 * no - 20, *scan) for no, scan in enumerate([*flawed, *scans, scans[0], ([0] * 64, 9)])]
 
 
 def _wines() -> list[tuple]:
     rng = np.random.default_rng(3)
     samples = [(*rng.normal(no % 3, 1, 8).round(1).tolist(), "aAb"[no % 3]) for no in range(31)]
-    flawed = [(NAN, *[1.0] * 7, "a"), (1.0, INF, *[1.0] * 6, "b"), (*[1.0] * 7, None, "a"), (*[2.0] * 8, None), (*[-INF] * 8, "c")]
+    flawed = [
+        (NAN, *[1.0] * 7, "a"),
+        (1.0, INF, *[1.0] * 6, "b"),
+        (*[1.0] * 7, None, "a"),
+        (*[2.0] * 8, None),
+        (*[-INF] * 8, "c"),
+    ]
     return [(7 * no, *sample) for no, sample in enumerate(flawed + samples)]
 
 
-_TEXTS = [None, "", "\n", "a\r\nb\rc\n\n", "﻿x abba Abba a 𝜆e𝜆 ée \x1f a", "<div><div/><div\n><divider></div><DIV><div", "w " * 25]
-_LABELS = [None, "", " ", "C", "C", 'a,"b",\\', "x\ny\r\nz", "r\r", " QueryLanguage ", "b A a B Language,", "𝜆", "￿", "null", "#x", '""']
+_TEXTS = [
+    None,
+    "",
+    "\n",
+    "a\r\nb\rc\n\n",
+    "﻿x abba Abba a 𝜆e𝜆 ée \x1f a",
+    "<div><div/><div\n><divider></div><DIV><div",
+    "w " * 25,
+]
+_LABELS = [
+    None,
+    "",
+    " ",
+    "C",
+    "C",
+    'a,"b",\\',
+    "x\ny\r\nz",
+    "r\r",
+    " QueryLanguage ",
+    "b A a B Language,",
+    "𝜆",
+    "￿",
+    "null",
+    "#x",
+    '""',
+]
 
 ODD_TABLES = {
     "api_replies": _replies(),
     "data_files": list(DATA_FILES.items()),
     "digit_scans": _scans(),
     "documents": list(enumerate(2 * _TEXTS)),
-    "embeddings": list(enumerate([None, [], [1.0], [3.0, 4.0], [0.1, -2.0, 3e30, 4.0], [NAN, 1.0], [1.0, None], [INF, 1.0]])),
+    "embeddings": list(
+        enumerate([None, [], [1.0], [3.0, 4.0], [0.1, -2.0, 3e30, 4.0], [NAN, 1.0], [1.0, None], [INF, 1.0]])
+    ),
     "graph_triples": _triples(),
     "image_files": [(name, MOMENT, data) for name, data in IMAGE_FILES.items()],
     "language_records": [
         (None, None, None),
-        *((label, [None, "", "p", "P", "a.b `c`"][no % 5], [1952, None, 0, -7, 9, 10, 2000][no % 7]) for no, label in enumerate(3 * _LABELS)),
+        *(
+            (label, [None, "", "p", "P", "a.b `c`"][no % 5], [1952, None, 0, -7, 9, 10, 2000][no % 7])
+            for no, label in enumerate(3 * _LABELS)
+        ),
     ],
     "lineitem": [
         *[(1, no) for no in range(1, 20)],
@@ -241,11 +329,35 @@ ODD_TABLES = {
         *[("copies", 1970, 5)] * 39,
         *[("copies", 1971, 8)] * 3,
         *[("one year", 2020, size) for size in (4, 4, 9)],
-        *[("a", 1970, 0), ("B", 1970, 5), ("a", 2020, 9), ("B", 2020, 2), ("c", 2020, 1), ("x", 1800, -1), ("x", 1801, 0)],
+        *[
+            ("a", 1970, 0),
+            ("B", 1970, 5),
+            ("a", 2020, 9),
+            ("B", 2020, 2),
+            ("c", 2020, 1),
+            ("x", 1800, -1),
+            ("x", 1801, 0),
+        ],
         *[(None, 1700, 2**62), (None, 1700, 2**62), ("n", None, 3), ("n", 1970, None), (None, None, None)],
     ],
     "queue_messages": list(
-        enumerate(['"dot.png"', None, "", '""', '"cut.png"', ' "dot\\u002epng" ', '"never.png"', '["empty.jpg"]', "17", '"empty.jpg', '"empty.jpg" x', json.dumps('a "b" +%é/*~🌄.png'), '"dot.png"'])
+        enumerate(
+            [
+                '"dot.png"',
+                None,
+                "",
+                '""',
+                '"cut.png"',
+                ' "dot\\u002epng" ',
+                '"never.png"',
+                '["empty.jpg"]',
+                "17",
+                '"empty.jpg',
+                '"empty.jpg" x',
+                json.dumps('a "b" +%é/*~🌄.png'),
+                '"dot.png"',
+            ]
+        )
     )
     * 2,
     "web_responses": WEB_RESPONSES,

@@ -25,7 +25,9 @@ def exif(tags: list[tuple], order: str = "<") -> bytes:
         if len(data) > 4:
             data, extra = struct.pack(f"{order}I", 14 + 12 * len(tags) + len(extra)), extra + data
         entries += struct.pack(f"{order}HHI4s", number, kind, count, data)
-    return (b"II" if order == "<" else b"MM") + struct.pack(f"{order}HIH", 42, 8, len(tags)) + entries + bytes(4) + extra
+    return (
+        (b"II" if order == "<" else b"MM") + struct.pack(f"{order}HIH", 42, 8, len(tags)) + entries + bytes(4) + extra
+    )
 
 
 def _packed(samples: np.ndarray, bits: int) -> bytes:

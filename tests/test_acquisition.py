@@ -138,7 +138,9 @@ def test_a_missing_file_is_described_once_it_has_arrived(spark, output_dir):
     for outcome in ("missing", "ok", "ok"):
         store.append("inbox", from_rows(spark, [(1, '"late.png"')], "message_id bigint, message_body string"))
         messages = follow_table(store, "inbox", "message_id bigint, message_body string")
-        finish(extract_metadata(store, messages, lambda: from_rows(spark, files, "file_name string, file_bytes binary")))
+        finish(
+            extract_metadata(store, messages, lambda: from_rows(spark, files, "file_name string, file_bytes binary"))
+        )
         assert_rows(metadata_outcomes(store).select("file_name", "outcome"), [("late.png", outcome)])
         files[:] = [("late.png", RED_DOT)]
 

@@ -28,7 +28,9 @@ MEASURE_COLUMNS = list(MEASURES)
 @pytest.fixture(scope="module")
 def scans(data_dir) -> list[dict]:
     whole = [scan for scan in read_table(data_dir, "digit_scans") if len(scan["pixels"] or []) == 64]
-    return sorted((scan for scan in whole if None not in (scan["digit"], *scan["pixels"])), key=lambda scan: scan["scan_id"])
+    return sorted(
+        (scan for scan in whole if None not in (scan["digit"], *scan["pixels"])), key=lambda scan: scan["scan_id"]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -65,7 +67,9 @@ def test_digit_recognizers(spark, data_dir, output_dir, scans, job, name, allowa
 def test_neither_test_labels_nor_row_order_change_predictions(spark, odd_dir, make_input, output_dir, job):
     first = {scan_id: predicted for scan_id, _, predicted in rows(job(spark, odd_dir, output_dir))}
     assert len(first) == 11 and set(first.values()) <= {0, 3, 7}
-    relabelled = [(no, pixels, 5 if no in first else digit) for no, pixels, digit in reversed(ODD_TABLES["digit_scans"])]
+    relabelled = [
+        (no, pixels, 5 if no in first else digit) for no, pixels, digit in reversed(ODD_TABLES["digit_scans"])
+    ]
     assert rows(job(spark, make_input(digit_scans=relabelled)).drop("digit")) == list(first.items())
 
 
@@ -98,7 +102,9 @@ def test_wine_classifiers(spark, data_dir, output_dir, samples, job, name, allow
 
     train = samples[trains][MEASURE_COLUMNS]
     scaled = (samples[MEASURE_COLUMNS] - train.mean()) / train.std(ddof=0)
-    baseline = centroid_accuracy(scaled[trains], samples["cultivar"][trains], scaled[~trains], samples["cultivar"][~trains])
+    baseline = centroid_accuracy(
+        scaled[trains], samples["cultivar"][trains], scaled[~trains], samples["cultivar"][~trains]
+    )
     assert (found["predicted"] == found["cultivar"])[~trains].mean() >= baseline - allowance
 
     store = Store(spark, output_dir)
@@ -107,7 +113,10 @@ def test_wine_classifiers(spark, data_dir, output_dir, samples, job, name, allow
     assert store.current(f"{name}_rejected").count() + len(found) == len(read_table(data_dir, "wine_samples"))
 
 
-@pytest.mark.parametrize("job", [wines.wine_decision_tree, wines.wine_random_forest, wines.wine_perceptron, wines.wine_mlp, wines.wine_kernel_svm])
+@pytest.mark.parametrize(
+    "job",
+    [wines.wine_decision_tree, wines.wine_random_forest, wines.wine_perceptron, wines.wine_mlp, wines.wine_kernel_svm],
+)
 def test_one_cultivar_with_constant_measures(spark, make_input, job):
     data_dir = make_input(wine_samples=[(no, *[0.1] * 8, "only") for no in range(4)])
     assert Counter(row[2:] for row in rows(job(spark, data_dir))) == {("train", "only"): 3, ("test", "only"): 1}
@@ -144,7 +153,9 @@ def test_tree_nodes_describe_the_rows_that_reach_them(spark, data_dir, samples):
         if node["feature"]:
             left = reaching[node["feature"]] <= node["threshold"]
             children = (visit(path + "L", reaching[left]) + visit(path + "R", reaching[~left])) / len(reaching)
-            assert len(reaching) < 200 or children <= min(best_split_impurity(reaching, name) for name in MEASURES) + 0.01
+            assert (
+                len(reaching) < 200 or children <= min(best_split_impurity(reaching, name) for name in MEASURES) + 0.01
+            )
         return gini(counts) * len(reaching)
 
     visit("root", samples)
@@ -156,19 +167,29 @@ def test_importances_follow_from_the_written_nodes(spark, data_dir, output_dir,
     assert len(found) == 16 and set(found["rows_used"]) == {len(samples)}
     strongest, *_, weakest = sorted(MEASURES, key=lambda name: best_split_impurity(samples, name))
     for model in ("tree", "forest"):
-        nodes = {(node["tree_no"], node["node_path"]): node for node in records(Store(spark, output_dir).current(f"{model}_nodes"))}
+        nodes = {
+            (node["tree_no"], node["node_path"]): node
+            for node in records(Store(spark, output_dir).current(f"{model}_nodes"))
+        }
         mass = {key: node["impurity"] * sum(node["class_counts"]) for key, node in nodes.items()}
         gains = np.zeros((10, len(MEASURES)))
         for (tree, path), node in nodes.items():
             if node["feature"]:
-                gains[tree, MEASURES.index(node["feature"])] += mass[tree, path] - mass[tree, path + "L"] - mass[tree, path + "R"]
+                gains[
+                    tree, MEASURES.index(node["feature"])
+                ] += mass[tree, path] - mass[tree, path + "L"] - mass[tree, path + "R"]
         shares = found["importance"][model]
-        assert np.allclose(shares[MEASURE_COLUMNS], np.mean([tree / tree.sum() for tree in gains if tree.any()], axis=0))
+        assert np.allclose(
+            shares[MEASURE_COLUMNS], np.mean([tree / tree.sum() for tree in gains if tree.any()], axis=0)
+        )
         assert shares[strongest] > shares[weakest]
 
 
 def examples_of(spark, features, labels) -> Examples:
-    table = [(no, list(map(float, point)), int(label)) for no, (point, label) in enumerate(zip(features, labels, strict=True))]
+    table = [
+        (no, list(map(float, point)), int(label))
+        for no, (point, label) in enumerate(zip(features, labels, strict=True))
+    ]
     return Examples.of(from_rows(spark, table, "id bigint, features array<double>, label int"), ["id"], "label")
 
 
@@ -176,14 +197,18 @@ def training_accuracy(model, examples: Examples) -> float:
     return model.predict(examples.rows).where("label = predicted").count() / examples.size
 
 
-@pytest.mark.parametrize("estimator", [Perceptron(), NeuralNetwork((8,)), SupportVectors("linear", cost=10), Trees()], ids=repr)
+@pytest.mark.parametrize(
+    "estimator", [Perceptron(), NeuralNetwork((8,)), SupportVectors("linear", cost=10), Trees()], ids=repr
+)
 def test_the_first_of_four_bits_is_learned_without_error(spark, estimator):
     bits = np.array(list(product([0, 1], repeat=4)))
     examples = examples_of(spark, bits, bits[:, 0])
     assert training_accuracy(estimator.fit(examples), examples) == 1
 
 
-@pytest.mark.parametrize("estimator", [NeuralNetwork((20, 20)), SupportVectors("rbf", cost=10), SupportVectors("poly", degree=2)], ids=repr)
+@pytest.mark.parametrize(
+    "estimator", [NeuralNetwork((20, 20)), SupportVectors("rbf", cost=10), SupportVectors("poly", degree=2)], ids=repr
+)
 def test_a_ring_is_learned_over_many_blocks_and_the_model_survives_storage(spark, output_dir, monkeypatch, estimator):
     monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 100)
     points = np.random.default_rng(0).normal(size=(1200, 2))

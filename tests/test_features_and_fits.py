@@ -60,7 +60,9 @@ def test_gaps_are_filled_from_the_quadratic_trend(spark, tables):
 
 
 def test_trends_through_squares_and_cubes(spark):
-    points = from_rows(spark, [(power, x, x**power) for power in (2, 3) for x in range(6)], "power int, x int, y bigint")
+    points = from_rows(
+        spark, [(power, x, x**power) for power in (2, 3) for x in range(6)], "power int, x int, y bigint"
+    )
     trends = fit_trends(sums_by_x(points, "power", "x", "y"), "power", "x", [1, 3, 6])
     found = trends.select("power", "degree", trend_at(F.lit(0)), trend_at(F.lit(6))).where("power = 2 OR degree = 3")
     assert_rows(found, [(2, 1, -10 / 3, 30 - 10 / 3), (2, 3, 0.0, 36.0), (3, 3, 0.0, 216.0)])
@@ -71,7 +73,10 @@ def test_multiple_regression(spark, tables):
     target, *others = measured[np.isfinite(measured).all(axis=1)].T
     coefficients, (residual,), *_ = np.linalg.lstsq(np.column_stack([np.ones(len(target)), *others]), target)
     explained = 1 - residual / target.var() / len(target)
-    expected = [(term, value, len(target), explained) for term, value in zip(["intercept", *MEASURES[1:]], coefficients, strict=True)]
+    expected = [
+        (term, value, len(target), explained)
+        for term, value in zip(["intercept", *MEASURES[1:]], coefficients, strict=True)
+    ]
     assert_rows(wines.wine_multiple_regression(spark, tables), expected)
 
 
@@ -87,7 +92,9 @@ def test_a_random_split_is_exact_even_and_independent_of_row_order(spark, data_d
     tests = np.array([name == "test" for _, _, name, _ in found])
     assert {tests.sum(), *(size for *_, size in found)} == {-(-len(found) // 5)}
     assert all(abs(quarter.mean() - 0.2) < 4 / len(found) ** 0.5 for quarter in np.array_split(tests, 4))
-    assert rows(wines.random_split_exact(spark, make_input(wine_samples=read_table(data_dir, "wine_samples")[::-1]))) == found
+    assert rows(
+        wines.random_split_exact(spark, make_input(wine_samples=read_table(data_dir, "wine_samples")[::-1]))
+    ) == found
     assert rows(wines.random_split_exact(spark, data_dir, seed=1)) != found
     assert rows(wines.random_split_exact(spark, make_input(wine_samples=[(5,)]))) == [(5, None, "test", 1)]
 
@@ -104,7 +111,9 @@ def test_saved_codes_reject_unknown_values(spark, output_dir):
     store = Store(spark, output_dir)
     CodeBook.fit(from_rows(spark, [("b",), ("B",), (None,), ("d",)], "word string"), ["word"]).published(store, "codes")
     book = CodeBook.from_table(store.current("codes"))
-    assert_rows(book.encode(from_rows(spark, [("d",), (None,)], "word string"), {"word": "no"}), [("d", 2), (None, None)])
+    assert_rows(
+        book.encode(from_rows(spark, [("d",), (None,)], "word string"), {"word": "no"}), [("d", 2), (None, None)]
+    )
     assert [book.locate({"word": word}) for word in "Abc"] == [[-0.5], [1], [1.5]]
     with pytest.raises(Exception, match="the codes of word lack c"):
         book.encode(from_rows(spark, [("c",)], "word string"), {"word": "no"}).collect()
@@ -133,7 +142,11 @@ def test_partial_sums_merge_in_a_tree_in_any_partitioning(spark, monkeypatch):
     for partitions in (1, 7):
         with cached_blocks(spark.range(0, 500, 1, partitions), ["id"], F.array(F.sqrt("id")), weight="id") as cached:
             assert cached.tasks == 13
-            totals.append(np.concatenate(cached.sum([lambda block: block.weights @ block.features, lambda block: block.weights.sum()])))
+            totals.append(
+                np.concatenate(
+                    cached.sum([lambda block: block.weights @ block.features, lambda block: block.weights.sum()])
+                )
+            )
     assert np.array_equal(*totals) and np.allclose(totals[0], [(np.arange(500) ** 1.5).sum(), 124_750])
 
 
@@ -148,7 +161,11 @@ def test_cities_are_clustered_near_the_optimum(spark, data_dir):
 
 def test_only_valid_recent_cities_are_clustered(spark, odd_dir, make_input):
     small = (0, 4902 / 3, 50 / 3)
-    expected = [("a", 1501, 10, 2, *small), ("b", 1900, 30, 1, *small), ("", 1700, 999_999_999, 1, 1, 1700.0, 999_999_999.0)]
+    expected = [
+        ("a", 1501, 10, 2, *small),
+        ("b", 1900, 30, 1, *small),
+        ("", 1700, 999_999_999, 1, 1, 1700.0, 999_999_999.0),
+    ]
     assert_rows(populations.cluster_cities(spark, odd_dir), expected)
     twins = json.dumps([{"cityLabel": label, "year": 1600, "population": 5} for label in "ab"])
     found = populations.cluster_cities(spark, make_input(data_files=[("cities/a.json", twins)]))
@@ -162,7 +179,9 @@ def test_samples_per_group_are_members_and_unbiased(spark, tables):
     for color, theme, pick_no, size, photo in rows(catalog.sample_photos_per_group(spark, tables)):
         assert size == len(groups[color, theme]) and photo in groups[color, theme]
         picks[color, theme][photo] = pick_no
-    assert {key: list(drawn.values()) for key, drawn in picks.items()} == {key: [1, 2, 3][: len(photos)] for key, photos in groups.items()}
+    assert {key: list(drawn.values()) for key, drawn in picks.items()} == {
+        key: [1, 2, 3][: len(photos)] for key, photos in groups.items()
+    }
     sides = [np.sign(photo - np.median(groups[key])) for key, drawn in picks.items() for photo in drawn]
     assert abs(np.mean(sides)) < 3 / len(sides) ** 0.5
 
@@ -171,7 +190,9 @@ def test_start_vectors_are_uniform_independent_and_tied_to_their_photo(spark, da
     found = rows(catalog.seeded_start_vectors(spark, data_dir))
     draws, noise = np.array([vector for *_, vector in found]), len(found) ** -0.5
     assert all(zeros == [0.0] * 8 for _, zeros, _ in found) and 0 <= draws.min() and draws.max() < 1
-    assert np.allclose(draws.mean(axis=0), 0.5, atol=1.5 * noise) and np.allclose((draws < 0.25).mean(axis=0), 0.25, atol=2.5 * noise)
+    assert np.allclose(draws.mean(axis=0), 0.5, atol=1.5 * noise) and np.allclose(
+        (draws < 0.25).mean(axis=0), 0.25, atol=2.5 * noise
+    )
     assert np.allclose(np.corrcoef(draws.T), np.eye(8), atol=5 * noise)
     assert rows(catalog.seeded_start_vectors(spark, make_input(photos=[(found[5][0], "alone")]))) == [found[5]]
 
@@ -182,7 +203,9 @@ def test_approximate_quartiles_lie_near_their_ranks(spark, tables):
         if None not in (year, size):
             years[year].append(size)
     found = rows(populations.approx_population_quartiles(spark, tables))
-    assert [row[:4] for row in found] == [(year, len(sizes), min(sizes), max(sizes)) for year, sizes in sorted(years.items())]
+    assert [row[:4] for row in found] == [
+        (year, len(sizes), min(sizes), max(sizes)) for year, sizes in sorted(years.items())
+    ]
     for year, count, _, _, *quartiles in found:
         for quarter, value in enumerate(quartiles, 1):
             ranks = [rank for rank, size in enumerate(sorted(years[year]), 1) if size == value]
@@ -194,7 +217,9 @@ def test_approximate_distinct_counts_lie_near_the_true_ones(spark, tables):
     for row in read_table(tables, "photo_feedback"):
         month = row["rated_at"].date().replace(day=1)
         sizes[month] += 1
-        for seen, values in zip(months[month], ([row["user_id"]], [row["photo_id"]], row["user_tags"] or []), strict=True):
+        for seen, values in zip(
+            months[month], ([row["user_id"]], [row["photo_id"]], row["user_tags"] or []), strict=True
+        ):
             seen.update(set(values) - {None})
     found = records(feedback.approx_feedback_distincts(spark, tables))
     assert {row["month_start"]: row["row_count"] for row in found} == sizes

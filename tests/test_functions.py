@@ -25,13 +25,23 @@ def batches(values: st.SearchStrategy) -> st.SearchStrategy:
 
 
 def evaluate(spark, values: list, *columns) -> list[tuple]:
-    return [tuple(row) for row in from_rows(spark, [(value,) for value in values], "v string").select(*columns).collect()]
+    return [
+        tuple(row) for row in from_rows(spark, [(value,) for value in values], "v string").select(*columns).collect()
+    ]
 
 
 @few_batches
 @given(batches(TEXTS))
 def test_lines_words_and_tokens(spark, values):
-    found = evaluate(spark, values, text.lines("v"), text.words("v"), text.pieces("v", "."), text.token_count("v", "|"), text.occurrences("v", "é"))
+    found = evaluate(
+        spark,
+        values,
+        text.lines("v"),
+        text.words("v"),
+        text.pieces("v", "."),
+        text.token_count("v", "|"),
+        text.occurrences("v", "é"),
+    )
     assert found == [
         (
             [line.decode() for line in value.encode().splitlines()],
@@ -67,17 +77,24 @@ def test_json_is_parsed_as_strictly_as_by_python(spark, values):
         except json.JSONDecodeError:
             return None
 
-    assert evaluate(spark, values, F.array_size(json_text.parse_json("v", "array<string>"))) == [(length(value),) for value in values]
+    assert evaluate(spark, values, F.array_size(json_text.parse_json("v", "array<string>"))) == [
+        (length(value),) for value in values
+    ]
 
 
 def test_vectors_and_matrices(spark):
     table = from_rows(spark, [([1, 2, 3, 4], [5, 6, 7, 8, 9, 10])], "a array<int>, b array<int>")
     matrix = vectors.Matrix.of("b", 2, 3)
-    found = table.select(vectors.dot("a", "b"), vectors.add("b", "a"), matrix.transposed().rows(), arrays.insert_at("a", 9, 0))
+    found = table.select(
+        vectors.dot("a", "b"), vectors.add("b", "a"), matrix.transposed().rows(), arrays.insert_at("a", 9, 0)
+    )
     assert tuple(found.first()) == (70, [6, 8, 10, 12], [[5, 8], [6, 9], [7, 10]], [1, 2, 3, 4, 0])
 
 
-@pytest.mark.parametrize(("levels", "expected"), [((0.1, 15.0, 254.5), "#010fff"), ((-1.0, 255.0000001, 171.0), "#00ffab"), ((None, 1.0, 1.0), None)])
+@pytest.mark.parametrize(
+    ("levels", "expected"),
+    [((0.1, 15.0, 254.5), "#010fff"), ((-1.0, 255.0000001, 171.0), "#00ffab"), ((None, 1.0, 1.0), None)],
+)
 def test_levels_are_rounded_up_and_clamped(spark, levels, expected):
     table = from_rows(spark, [levels], "r double, g double, b double")
     assert table.select(colors.to_hex(colors.from_levels("r", "g", "b"))).first()[0] == expected

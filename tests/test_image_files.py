@@ -32,7 +32,9 @@ def test_png_round_trip(shape, filters, interlaced):
 @pytest.mark.parametrize("bits", [1, 4, 8])
 def test_palettes_and_shallow_gray_are_resolved(bits):
     samples, palette = noise(7, 11, 1, 2**bits), noise(1, 2**bits)[0]
-    assert np.array_equal(lossless_pixels(png(samples, bits=bits, palette=palette, filters=(4, 1))), palette[samples[..., 0]])
+    assert np.array_equal(
+        lossless_pixels(png(samples, bits=bits, palette=palette, filters=(4, 1))), palette[samples[..., 0]]
+    )
     assert np.array_equal(lossless_pixels(bmp(samples, bits=bits, palette=palette)), palette[samples[..., 0]])
     assert np.array_equal(lossless_pixels(png(samples, bits=bits)), samples[..., [0, 0, 0]] * 255 // (2**bits - 1))
 
@@ -65,7 +67,9 @@ def test_the_end_of_a_thumbnail_is_not_the_end_of_the_file():
 
 @pytest.mark.parametrize("order", "<>")
 def test_exif_keeps_known_texts_and_integers(order):
-    block = exif([(271, b"abc\0"), (272, b"first\0"), (272, b" L\xe4st \0rest"), (274, 8), (296, (1, 2)), (64999, b"x\0")], order)
+    block = exif(
+        [(271, b"abc\0"), (272, b"first\0"), (272, b" L\xe4st \0rest"), (274, 8), (296, (1, 2)), (64999, b"x\0")], order
+    )
     assert read_tags(block) == {"Make": "abc", "Model": " Läst ", "Orientation": "8"}
     # The damage is made up for the test: a wrong byte order mark, a cut directory and a cut text.
     assert read_tags(b"XX" + block[2:]) == read_tags(block[:30]) == read_tags(block[:-10]) == {}
@@ -115,7 +119,9 @@ def test_looking_up_files_reports_absent_names(spark, odd_dir):
 
 def test_pixel_table_of_whole_images_and_of_a_region(spark, odd_dir):
     speckles = [("speckles.v1.jpg", x, y, *noise(5, 3)[y, x].tolist()) for y in range(5) for x in range(3)]
-    assert_rows(images.image_pixel_table(spark, odd_dir), [*speckles, ("", 0, 0, 255, 0, 0), ("dot.png", 0, 0, 255, 0, 0)])
+    assert_rows(
+        images.image_pixel_table(spark, odd_dir), [*speckles, ("", 0, 0, 255, 0, 0), ("dot.png", 0, 0, 255, 0, 0)]
+    )
     inside = [pixel for pixel in speckles if pixel[1] >= 1 and 2 <= pixel[2] < 4]
     assert_rows(images.image_pixel_table(spark, odd_dir, region=[1, 2, 99, 4]), inside)
 
@@ -131,7 +137,9 @@ def test_jpegs_are_decoded_in_waves_and_failures_are_rows(spark, make_input, mon
         "no tables": STRIPES.replace(b"\xff\xdb", b"\xff\xfe"),
         "no stream": RED_DOT[:33] + png_chunk(b"IDAT", b"junk") + png_chunk(b"IEND", b""),
     }
-    table = load_table(spark, make_input(image_files=[(name, MOMENT, data) for name, data in files.items()]), "image_files")
+    table = load_table(
+        spark, make_input(image_files=[(name, MOMENT, data) for name, data in files.items()]), "image_files"
+    )
     corners = decoding.summarize_images(table, lambda pixels: [(pixels[0, 0].tolist(),)], "corner array<int>")
     assert_rows(
         corners,
@@ -168,7 +176,9 @@ def test_histograms_and_top_levels(spark, data_dir, sample_pixels):
     }
     histograms = [(*key, level, counted[level]) for key, counted in counts.items() for level in range(256)]
     assert rows(images.channel_histograms(spark, data_dir)) == sorted(histograms)
-    ranked = {key: sorted(counted.items(), key=lambda item: (-item[1], item[0]))[:20] for key, counted in counts.items()}
+    ranked = {
+        key: sorted(counted.items(), key=lambda item: (-item[1], item[0]))[:20] for key, counted in counts.items()
+    }
     assert_rows(
         images.top_intensities(spark, data_dir),
         [(*key, rank, *level) for key, levels in ranked.items() for rank, level in enumerate(levels, 1)],

@@ -40,7 +40,9 @@ def largest_partition_share(df) -> float:
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, without_broadcasts, how):
-    facts = spark.range(3000).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key", "id", "map(1, id) AS more")
+    facts = (
+        spark.range(3000).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key", "id", "map(1, id) AS more")
+    )
     lookup = spark.range(0, 2000).selectExpr("int(id DIV 2) AS key", "-id AS value")
     assert rows(join_lookup(facts, lookup, "key", how)) == rows(facts.join(lookup, "key", how))
 
@@ -82,8 +84,14 @@ def test_zipping_stops_at_the_shorter_table(spark):
 def test_order_statistics_narrow_down_to_the_sorted_values(spark, monkeypatch, data_type, extremes, sort_rows):
     monkeypatch.setattr(selection, "SORT_ROWS", sort_rows)
     rng = random.Random(0)
-    groups = {"wide": [*extremes, *[3] * 300, *(rng.randint(-10**6, 10**6) for _ in range(600))], None: [1, 2], "one": [9]}
-    table = from_rows(spark, [(key, value) for key, values in groups.items() for value in [*values, None]], f"k string, v {data_type}")
+    groups = {
+        "wide": [*extremes, *[3] * 300, *(rng.randint(-10**6, 10**6) for _ in range(600))],
+        None: [1, 2],
+        "one": [9],
+    }
+    table = from_rows(
+        spark, [(key, value) for key, values in groups.items() for value in [*values, None]], f"k string, v {data_type}"
+    )
     found = selection.order_statistics(table, "v", lambda size: [-1, 1, size - 2, size, *range(0, size, 37)], "k")
     for key, values in groups.items():
         wanted = {1, len(values) - 2, *range(0, len(values), 37)} & set(range(len(values)))
@@ -99,13 +107,25 @@ def test_a_summary_of_a_large_column_equals_that_of_pandas(spark, monkeypatch):
 
 def test_splits_are_exact_disjoint_and_nested(spark, monkeypatch):
     monkeypatch.setattr(selection, "SORT_ROWS", 50)
-    table = spark.range(1001).selectExpr("id", "CASE WHEN id = 0 THEN 'rare' WHEN id % 10 > 0 THEN 'common' END AS kind")
+    table = (
+        spark.range(1001).selectExpr("id", "CASE WHEN id = 0 THEN 'rare' WHEN id % 10 > 0 THEN 'common' END AS kind")
+    )
     split = random_split(table, "id", floor_percent(70), strata="kind")
-    sizes = [(None, "train", 70), (None, "test", 30), ("common", "train", 630), ("common", "test", 270), ("rare", "test", 1)]
+    sizes = [
+        (None, "train", 70),
+        (None, "test", 30),
+        ("common", "train", 630),
+        ("common", "test", 270),
+        ("rare", "test", 1),
+    ]
     assert_rows(split.labelled.groupBy("kind", "split_name").count(), sizes)
     assert (split.train.count(), split.test.count()) == (split.train_rows, split.test_rows) == (700, 301)
     nested = nested_splits(table, "id", [floor_percent(0), ceil_percent(10), ceil_percent(100)])
-    assert [rows(each.train.selectExpr("count(*)", "max(id)")) for each in nested] == [[(0, None)], [(101, 100)], [(1001, 1000)]]
+    assert [rows(each.train.selectExpr("count(*)", "max(id)")) for each in nested] == [
+        [(0, None)],
+        [(101, 100)],
+        [(1001, 1000)],
+    ]
 
 
 def test_the_top_of_a_group_is_cut_before_the_shuffle_and_may_keep_ties(spark):
@@ -117,7 +137,10 @@ def test_the_top_of_a_group_is_cut_before_the_shuffle_and_may_keep_ties(spark):
 
 def test_a_long_range_is_shared_among_tasks(spark):
     expanded = explode_range(from_rows(spark, [(0,), (None,), (1,), (400_000,)], "n int"), "n", "step")
-    assert_rows(expanded.groupBy("n").agg(F.count("*"), F.count_distinct("step"), F.max("step")), [(1, 1, 1, 0), (400_000, 400_000, 400_000, 399_999)])
+    assert_rows(
+        expanded.groupBy("n").agg(F.count("*"), F.count_distinct("step"), F.max("step")),
+        [(1, 1, 1, 0), (400_000, 400_000, 400_000, 399_999)],
+    )
     assert largest_partition_share(expanded) < 0.25
 
 
@@ -163,8 +186,12 @@ def test_a_wide_cross_table_and_its_transpose(spark, monkeypatch):
 def test_matrix_products_with_a_small_and_with_a_large_right_side(spark, monkeypatch, shared_cells):
     monkeypatch.setattr(matrices, "MAX_SHARED_CELLS", shared_cells)
     left, right = np.split(np.random.default_rng(0).normal(size=(9, 4)), [6])
-    tables = (from_rows(spark, enumerate(side), f"{key} int, v array<double>") for key, side in (("i", left), ("j", right)))
-    assert_rows(matrices.multiply_transposed(*tables, "p"), [(*at, value) for at, value in np.ndenumerate(left @ right.T)])
+    tables = (
+        from_rows(spark, enumerate(side), f"{key} int, v array<double>") for key, side in (("i", left), ("j", right))
+    )
+    assert_rows(
+        matrices.multiply_transposed(*tables, "p"), [(*at, value) for at, value in np.ndenumerate(left @ right.T)]
+    )
 
 
 def test_integer_matrix_products_never_wrap_around(spark):
@@ -183,5 +210,7 @@ def test_callers_functions_see_large_integers_and_nulls_unchanged(spark):
     table = from_rows(spark, [(2**62 + 1,), (None,)], "n bigint").coalesce(1)
     table = map_series(table, lambda numbers: numbers + 2, "n", "plus", "bigint")
     table = map_rows(table, lambda n, plus: f"{n} {plus}", ["n", "plus"], "text", "string")
-    doubled = map_batches(table, lambda frames: (part for frame in frames for part in (frame, frame[:0], frame)), table.schema)
+    doubled = map_batches(
+        table, lambda frames: (part for frame in frames for part in (frame, frame[:0], frame)), table.schema
+    )
     assert_rows(doubled, 2 * [(2**62 + 1, 2**62 + 3, f"{2**62 + 1} {2**62 + 3}"), (None, None, "None None")])

@@ -33,7 +33,9 @@ def best_pool_cost(pool: np.ndarray, k: int) -> float:
 
 
 def test_dominant_colors(spark, data_dir, sample_pixels):
-    found = dict(list(images.dominant_colors(spark, data_dir).toPandas().sort_values("color_rank").groupby("file_name")))
+    found = dict(
+        list(images.dominant_colors(spark, data_dir).toPandas().sort_values("color_rank").groupby("file_name"))
+    )
     assert found.keys() == sample_pixels().keys()
     for name, image in sample_pixels().items():
         colors, points = found[name], image.reshape(-1, 3)
@@ -50,12 +52,17 @@ def test_an_image_with_very_many_colors_is_clustered_whole(spark, make_input):
     data_dir = make_input(image_files=[("big", MOMENT, bmp(image))])
     found = images.dominant_colors(spark, data_dir, k=2).toPandas().sort_values("color_rank")
     assert list(found["pixel_count"]) == [165 * 220, 55 * 220]
-    assert np.array_equal(levels(found["hex_color"]), np.ceil([image[55:].mean(axis=(0, 1)), image[:55].mean(axis=(0, 1))]))
+    assert np.array_equal(
+        levels(found["hex_color"]), np.ceil([image[55:].mean(axis=(0, 1)), image[:55].mean(axis=(0, 1))])
+    )
 
 
 def test_annotations_are_written_once_per_image_and_unreadable_files_set_aside(spark, odd_dir, output_dir):
     for _ in range(2):
-        found = {row.pop("file_name"): list(row.values()) for row in records(catalog.annotate_images(spark, odd_dir, output_dir))}
+        found = {
+            row.pop("file_name"): list(row.values())
+            for row in records(catalog.annotate_images(spark, odd_dir, output_dir))
+        }
     assert found["dot.png"] == ["1x1", "square", ["Zebra", "Ápple"], ["#ff0000"]]
     assert found['a "b" +%é/*~🌄.png'] == ["24x8", "landscape", [], ["#c8c8c8", "#0a0a0a"]]
     assert found["speckles.v1.jpg"][:2] == ["3x5", "portrait"] and len(found["speckles.v1.jpg"][3]) == 5
@@ -65,7 +72,10 @@ def test_annotations_are_written_once_per_image_and_unreadable_files_set_aside(s
     written = [json.loads(line) for file in files for line in file.read_text().splitlines()]
     assert sorted(record["Filename"] for record in written) == sorted(found)
     assert list(written[0]) == ["Filename", "Dominant Colors", "Auto Tags", "User Tags", "Image Size", "Orientation"]
-    assert_rows(store.current("palettes_rejected").select("file_name", "reason"), [("cut.png", "cut_off"), ("empty.jpg", "empty")])
+    assert_rows(
+        store.current("palettes_rejected").select("file_name", "reason"),
+        [("cut.png", "cut_off"), ("empty.jpg", "empty")],
+    )
 
 
 def test_quantize_images(spark, data_dir, sample_pixels):
@@ -84,7 +94,9 @@ def test_quantize_images(spark, data_dir, sample_pixels):
 
 
 def test_palette_size_sweep(spark, data_dir, output_dir, pool):
-    found = dict(list(images.palette_size_sweep(spark, data_dir, output_dir).toPandas().sort_values("cluster_no").groupby("k")))
+    found = dict(
+        list(images.palette_size_sweep(spark, data_dir, output_dir).toPandas().sort_values("cluster_no").groupby("k"))
+    )
     assert list(found) == list(range(2, 22))
     for k, clusters in found.items():
         gaps = squared_distances(pool, clusters[["center_r", "center_g", "center_b"]])
@@ -117,7 +129,9 @@ def test_a_single_color_is_its_own_palette(spark, make_input):
 
 
 def test_compare_palettes(spark, data_dir, pool):
-    found = dict(list(images.compare_palettes(spark, data_dir).toPandas().sort_values("cluster_no").groupby("algorithm")))
+    found = dict(
+        list(images.compare_palettes(spark, data_dir).toPandas().sort_values("cluster_no").groupby("algorithm"))
+    )
     centers = {name: np.stack(clusters["center"]) for name, clusters in found.items()}
     for own, other in (("full", "minibatch"), ("minibatch", "full")):
         gaps = squared_distances(centers[own], centers[other])

@@ -12,7 +12,18 @@ JOBS = all_jobs()
 
 @pytest.mark.parametrize(
     "name",
-    ["clean_language_records", "edit_tag_lists", "embedding_vector_math", "flatten_revisions", "image_folder_inventory", "polynomial_features", "reshape_digit_scans", "scale_measures", "random_split_exact", "seeded_start_vectors"],
+    [
+        "clean_language_records",
+        "edit_tag_lists",
+        "embedding_vector_math",
+        "flatten_revisions",
+        "image_folder_inventory",
+        "polynomial_features",
+        "reshape_digit_scans",
+        "scale_measures",
+        "random_split_exact",
+        "seeded_start_vectors",
+    ],
 )
 def test_row_wise_jobs_neither_shuffle_nor_leave_the_jvm(spark, odd_dir, name):
     assert not re.search("Exchange|Python|Arrow", plan_of(JOBS[name](spark, odd_dir)))
@@ -29,7 +40,11 @@ def test_pixels_are_never_shuffled(spark, odd_dir, name):
     [
         ("top_ten_subjects", "EqualTo(topic,articles)", "struct<topic:string,reply_body:string>"),
         ("selected_photos", "EqualTo(verdict,Favorite)", "struct<photo_id:bigint,verdict:string>"),
-        ("name_annotation_colors", "StringStartsWith(file_path,annotations/)", "struct<file_path:string,file_text:string>"),
+        (
+            "name_annotation_colors",
+            "StringStartsWith(file_path,annotations/)",
+            "struct<file_path:string,file_text:string>",
+        ),
         ("language_entity_table", "EqualTo(pred,paradigm)", "struct<subj:string,pred:string,obj:string>"),
     ],
 )

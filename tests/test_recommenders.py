@@ -50,13 +50,17 @@ def test_neighbors_are_exact_however_active_users_are_handled(spark, without_bro
 
 def test_hubs_also_nominate_photos_that_tie_only_after_rounding(spark, monkeypatch):
     monkeypatch.setattr(neighbors, "DECIMALS", 1)
-    likes = {(0, photo) for photo in range(12)} | {(100 * photo + no, photo) for photo in range(12) for no in range(1, 20 - photo)}
+    likes = {(0, photo) for photo in range(12)} | {
+        (100 * photo + no, photo) for photo in range(12) for no in range(1, 20 - photo)
+    }
     table = from_rows(spark, likes, "user_id bigint, photo_id bigint")
     assert_rows(neighbors.nearest_neighbors(table, 2, basket_size=4), brute_force_neighbors(likes, 2, decimals=1))
 
 
 def latest_favorites(users: dict) -> dict[int, int]:
-    return {user: photo for user, verdicts in users.items() for photo, verdict in verdicts.items() if verdict == "Favorite"}
+    return {
+        user: photo for user, verdicts in users.items() for photo, verdict in verdicts.items() if verdict == "Favorite"
+    }
 
 
 def assert_picks(offers: list[dict], users: dict, cluster_of: dict[int, int]) -> None:
@@ -70,7 +74,9 @@ def assert_picks(offers: list[dict], users: dict, cluster_of: dict[int, int]) ->
 
 def test_picks_come_from_the_cluster_of_the_latest_favorite(spark, tables):
     attributes, offers = photo_attributes(tables), records(recommendations.recommend_by_cluster(spark, tables))
-    codes = np.array([[sorted(set(values)).index(value) for value in values] for values in zip(*attributes.values(), strict=True)]).T
+    codes = np.array(
+        [[sorted(set(values)).index(value) for value in values] for values in zip(*attributes.values(), strict=True)]
+    ).T
     centers = sorted({tuple(offer["center"]) for offer in offers})
     cluster_of = dict(zip(attributes, squared_distances(codes, centers).argmin(axis=1), strict=True))
     assert len(centers) == 2 and cost(codes, centers) <= 1.01 * cost(codes, best_centers(codes, 2))
@@ -126,10 +132,16 @@ def recursive_tree(cells: dict, probe: tuple, decreases: list) -> bool:
         return 2 * no * yes / (no + yes)
 
     def sides(feature: int, cut: float) -> list[dict]:
-        return [{key: counts for key, counts in cells.items() if (key[feature] > cut) == side} for side in (False, True)]
+        return [
+            {key: counts for key, counts in cells.items() if (key[feature] > cut) == side} for side in (False, True)
+        ]
 
     values = [sorted(set(column)) for column in zip(*cells, strict=True)]
-    cuts = [(feature, (low + high) / 2) for feature, own in enumerate(values) for low, high in zip(own, own[1:], strict=False)]
+    cuts = [
+        (feature, (low + high) / 2)
+        for feature, own in enumerate(values)
+        for low, high in zip(own, own[1:], strict=False)
+    ]
     if not cuts or not mass(cells):
         return sum(yes - no for no, yes in cells.values()) >= 0
     gains = {cut: round(mass(cells) - sum(map(mass, sides(*cut))), 10) for cut in cuts}
@@ -146,7 +158,9 @@ COUNTS = st.tuples(st.integers(0, 4), st.integers(0, 4)).filter(any)
 @given(st.lists(st.dictionaries(CODES, COUNTS, min_size=1, max_size=12), min_size=1, max_size=4), CODES)
 def test_trees_grown_together_equal_trees_grown_one_by_one(groups, probe):
     tree = np.repeat(np.arange(len(groups)), list(map(len, groups)))
-    features, counts = (np.array([part for cells in groups for part in view(cells)], float) for view in (dict.keys, dict.values))
+    features, counts = (
+        np.array([part for cells in groups for part in view(cells)], float) for view in (dict.keys, dict.values)
+    )
     _, verdicts, shares = grow_trees(tree, features, counts, np.array(probe))
     for no, cells in enumerate(groups):
         decreases = np.zeros(3)
@@ -155,10 +169,19 @@ def test_trees_grown_together_equal_trees_grown_one_by_one(groups, probe):
 
 
 def test_the_forest_scores_every_photo(spark, tables, output_dir):
-    attributes, found = photo_attributes(tables), rows(recommendations.favorite_forest_scores(spark, tables, output_dir))
-    votes = Counter(entry for verdicts in latest_verdicts(tables).values() for entry in verdicts.items() if entry[1] in VERDICTS)
+    attributes, found = (
+        photo_attributes(tables),
+        rows(recommendations.favorite_forest_scores(spark, tables, output_dir)),
+    )
+    votes = Counter(
+        entry for verdicts in latest_verdicts(tables).values() for entry in verdicts.items() if entry[1] in VERDICTS
+    )
     assert [row[:3] for row in found] == [
-        (photo, votes[photo, "Favorite"] + votes[photo, "NotFavorite"], votes[photo, "Favorite"]) for photo in sorted(attributes)
+        (
+            photo,
+            votes[photo, "Favorite"] + votes[photo, "NotFavorite"],
+            votes[photo, "Favorite"],
+        ) for photo in sorted(attributes)
     ]
     assert len({(attributes[photo], chance) for photo, _, _, chance, _ in found}) == len(set(attributes.values()))
     assert all(0 <= chance <= 1 and prediction == VERDICTS[chance < 0.5] for *_, chance, prediction in found)
@@ -181,7 +204,9 @@ def test_the_whole_recommender_resumes_at_the_stage_that_failed(spark, odd_dir,
     assert (photos["new.jpg"]["colors"], photos["new.jpg"]["size_class"]) == (["red"], "thumbnail")
     assert (photos['a "b" +%é/*~🌄.png']["taken_year"], photos["new"]["size_class"]) == (2021, "large")
     users = latest_verdicts(odd_dir)
-    assert found and all(photo not in users[user] and photos[name]["photo_id"] == photo for user, _, photo, name, _ in found)
+    assert found and all(
+        photo not in users[user] and photos[name]["photo_id"] == photo for user, _, photo, name, _ in found
+    )
 
     assert rows(image_recommender_end_to_end(spark, odd_dir, output_dir, stages=["chart"])) == found
     assert store.versions("user_facets") == [1, 2] and store.versions("recommendations") == [1]

@@ -40,7 +40,10 @@ def test_blobs_keep_their_names_bytes_and_times(spark, tmp_path):
     folder = write_folder(tmp_path, stored)
     for name in stored:
         os.utime(tmp_path / name, (0, moment.replace(tzinfo=UTC).timestamp()))
-    assert_rows(files.read_blobs(spark, folder, "*.png"), [(name, moment, data) for name, data in stored.items() if name.endswith(".png")])
+    assert_rows(
+        files.read_blobs(spark, folder, "*.png"),
+        [(name, moment, data) for name, data in stored.items() if name.endswith(".png")],
+    )
 
 
 def test_text_files_by_line_and_whole(spark, tmp_path):
@@ -59,11 +62,16 @@ def test_delimited_files_take_the_callers_names_and_types(spark, tmp_path):
 
 def test_nested_json_becomes_dotted_columns(spark, tmp_path):
     entries = [{"id": 1, "label": {"value": "C", "by": {"xml.lang": "en"}}}, {"id": 2}]
-    write_folder(tmp_path, {"array.json": json.dumps(entries, indent=1), "lines.json": "\n".join(map(json.dumps, entries))})
+    write_folder(
+        tmp_path, {"array.json": json.dumps(entries, indent=1), "lines.json": "\n".join(map(json.dumps, entries))}
+    )
     schema = "id int, label struct<value: string, by: struct<`xml.lang`: string>>"
     for name in ("array.json", "lines.json"):
         found = files.read_json_records(spark, str(tmp_path / name), schema, one_per_line=name == "lines.json")
-        assert (found.columns, rows(found)) == (["id", "label.value", "label.by.xml.lang"], [(1, "C", "en"), (2, None, None)])
+        assert (found.columns, rows(found)) == (
+            ["id", "label.value", "label.by.xml.lang"],
+            [(1, "C", "en"), (2, None, None)],
+        )
 
 
 def test_a_rerun_replaces_a_table_and_a_stop_leaves_the_previous_one(spark, output_dir):
@@ -107,8 +115,16 @@ def test_scratch_space_lies_in_the_shared_folder_and_a_cluster_must_name_one(spa
     ("job", "table", "expected"),
     [
         (languages.languages_per_year, "languages", {"unreadable_file": 4, "missing_label": 4, "invalid_year": 2}),
-        (languages.load_delimited_languages, "delimited_languages", {"malformed_line": 4, "missing_label": 2, "invalid_year": 1}),
-        (catalog.import_annotation_files, "imported_annotations", {"unreadable_file": 1, "missing_name": 1, "invalid_size": 2}),
+        (
+            languages.load_delimited_languages,
+            "delimited_languages",
+            {"malformed_line": 4, "missing_label": 2, "invalid_year": 1},
+        ),
+        (
+            catalog.import_annotation_files,
+            "imported_annotations",
+            {"unreadable_file": 1, "missing_name": 1, "invalid_size": 2},
+        ),
         (revisions.revision_daily_counts, "revisions", {"unreadable_reply": 1, "invalid_timestamp": 5}),
         (replies.latest_country_population, "country_bindings", {"invalid_population": 1}),
     ],
@@ -123,7 +139,9 @@ def test_merging_again_leaves_the_catalog_unchanged(spark, odd_dir, make_input,
     catalog.upsert_photo_catalog(spark, odd_dir, output_dir)
     merged = store.current("catalog").drop("merge_action")
     assert rows(merged.select("photo_id")) == [(no,) for no in range(41)]
-    catalog.upsert_photo_catalog(spark, make_input(photos=records(merged), data_files=ODD_TABLES["data_files"]), output_dir)
+    catalog.upsert_photo_catalog(
+        spark, make_input(photos=records(merged), data_files=ODD_TABLES["data_files"]), output_dir
+    )
     assert rows(store.current("catalog").drop("merge_action")) == rows(merged)
 
 
@@ -134,7 +152,9 @@ def test_the_command_line_runs_a_job_with_options(spark, odd_dir, output_dir, mo
         command_line.main([*arguments, "--input", odd_dir, "--output", output_dir])
         return rows(spark.read.parquet(capsys.readouterr().out.strip()))
 
-    assert run("software_per_year_sql", "--set", "sql=SELECT count(*) n FROM software WHERE release_year = 1999") == [(2,)]
+    assert (
+        run("software_per_year_sql", "--set", "sql=SELECT count(*) n FROM software WHERE release_year = 1999") == [(2,)]
+    )
     assert run("top_distinct_populations", "--set", "n=1") == [(1, 2**62, 2)]
     with pytest.raises(SystemExit):
         run("top_distinct_populations", "--set", "k=1")

@@ -33,7 +33,9 @@ def test_a_stopped_stream_resumes(spark, odd_dir, output_dir, job, table):
 
 def test_only_a_later_verdict_withdraws_a_like(spark, output_dir):
     store = Store(spark, output_dir)
-    photos = from_rows(spark, [(1, ["red"]), (2, ["red", "blue"]), (3, [None, "blue"])], "photo_id bigint, colors array<string>")
+    photos = from_rows(
+        spark, [(1, ["red"]), (2, ["red", "blue"]), (3, [None, "blue"])], "photo_id bigint, colors array<string>"
+    )
 
     def arrive(*verdicts: tuple) -> list[tuple]:
         batch = [(7, photo, day, datetime(2024, 1, day), verdict) for photo, day, verdict in verdicts]

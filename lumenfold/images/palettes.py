@@ -1,6 +1,6 @@
 """Dominant colors: of each image, found in the task that decodes it, and of a whole collection."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
@@ -12,6 +12,7 @@ from lumenfold.functions.draws import SEED
 from lumenfold.images.decoding import summarize_images, summarize_lossless
 from lumenfold.images.pixels import pack, pooled_colors, unpack
 from lumenfold.learning.blocks import Blocks, cached_blocks
+from lumenfold.learning.kmeans import Clustering, kmeans_sweep
 from lumenfold.learning.lloyd import best_of, cluster_sums, converge, nearest
 from lumenfold.operators.validation import accepted
 from lumenfold.sources.folders import materialize_counted
@@ -21,6 +22,9 @@ STARTS = 2
 TOLERANCE = 1e-3
 MAX_PALETTE_ENTRIES = 10_000
 
+# The kinds of k-means, with the number of pixels that one of their steps looks at.
+ALGORITHMS = {"full": None, "minibatch": 4096}
+
 # With more colors than this, the starts compete on cells of eight levels per band, of which there are as many.
 COARSE_COLORS = 32**3
 COARSE_MASK = 0xF8F8F8
@@ -95,6 +99,11 @@ def pooled_pixels(images: DataFrame) -> Iterator[Blocks]:
         yield blocks
 
 
+def pool_palettes(pixels: Blocks, sizes: Iterable[int], algorithm: str = "full") -> dict[int, Clustering]:
+    """A palette of each size for `pooled_pixels`, by one of the `ALGORITHMS`."""
+    return kmeans_sweep(pixels, sizes, STARTS, tolerance=TOLERANCE, batch_size=ALGORITHMS[algorithm])
+
+
 def color_words(spark: SparkSession) -> DataFrame:
     return from_rows(spark, COLOR_WORDS.items(), "color_name string, hex_color string")
 

@@ -24,7 +24,7 @@ from lumenfold.sources.folders import cached
 MAX_BLOCK_ROWS = 16_384
 MIN_BLOCK_ROWS = 1024
 BLOCKS_PER_TASK = 16
-MIN_TASKS = 8
+WANTED_PARTS = 8
 FAN_IN = 32
 
 # Dealing rows into blocks must not correlate with a split that was drawn from the same keys.
@@ -60,6 +60,11 @@ class Learner(Protocol):
     def absorb(self, total: np.ndarray) -> None: ...
 
 
+def part_count(rows: int, smallest: int, largest: int) -> int:
+    """How many parts to deal rows into. It ignores the cluster's size, so that every cluster fits the same model."""
+    return max(math.ceil(rows / largest), min(WANTED_PARTS, rows // smallest), 1)
+
+
 def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """An Arrow column of equally long lists as a matrix."""
     if isinstance(vectors, pa.ChunkedArray):
@@ -157,7 +162,7 @@ def cached_blocks(
     number of rows as `size` if it is known.
     """
     size = df.count() if size is None else size
-    count = max(math.ceil(size / MAX_BLOCK_ROWS), min(MIN_TASKS, size // MIN_BLOCK_ROWS), 1)
+    count = part_count(size, MIN_BLOCK_ROWS, MAX_BLOCK_ROWS)
     tasks = max(math.ceil(count / BLOCKS_PER_TASK), min(FAN_IN, count))
     draw = random_order(*keys, seed=_DEALING_SEED)
     optional = {"label": (label, 0), "weight": (weight, 1), "tier": (tier, 0)}

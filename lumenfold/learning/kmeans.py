@@ -12,17 +12,22 @@ from lumenfold.functions.columns import ColumnOrName, as_column, let, nested_lit
 from lumenfold.functions.draws import SEED
 from lumenfold.functions.vectors import squared_distance
 from lumenfold.learning.blocks import Block, Blocks
-from lumenfold.learning.lloyd import MAX_STEPS, cluster_sums, converge, nearest, seed_centers, squared_gaps
+from lumenfold.learning.lloyd import MAX_STEPS, cluster_sums, nearest, squared_gaps
 from lumenfold.sources.local import from_rows
 
 SEEDING_POINTS = 4096
+SEEDINGS_PER_START = 3
+SEEDING_TOLERANCE = 1e-3
 TOLERANCE = 1e-4
 CLUSTERS_SCHEMA = "cluster_no int, center array<double>, cluster_size bigint, squared_error double"
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """Centers in ascending order, with the weight and squared error of all points nearest to each."""
+    """Centers in ascending order, with the weight and squared error of all points nearest to each.
+
+    `seconds` is the computing time of all starts, summed over the tasks.
+    """
 
     centers: np.ndarray
     sizes: np.ndarray
@@ -59,9 +64,9 @@ NO_CLUSTERS = Clustering(np.empty((0, 0)), np.empty(0), np.empty(0), 0.0)
 class _Run:
     """Lloyd's steps from one start. Its result always describes the centers of its latest pass."""
 
-    def __init__(self, centers: np.ndarray, seconds: float, max_steps: int, tolerance: float = TOLERANCE):
-        self.centers, self.seconds, self.steps_left, self.tolerance = centers, seconds, max_steps, tolerance
-        self.result, self.done = None, False
+    def __init__(self, centers: np.ndarray, seconds: float, tolerance: float):
+        self.centers, self.seconds, self.tolerance = centers, seconds, tolerance
+        self.steps, self.result, self.done = 0, None, False
 
     def summarize(self, block: Block) -> np.ndarray:
         started = time.perf_counter()
@@ -70,33 +75,48 @@ class _Run:
         sums = cluster_sums(labels, len(self.centers), block.weights, gaps, *block.features.T)
         return np.append(sums, time.perf_counter() - started)
 
-    def absorb(self, total: np.ndarray) -> None:
+    def _step(self, total: np.ndarray, inertia: np.ndarray | float = 0.0) -> tuple[np.ndarray, bool]:
+        """Move each center to the mean of its points and of itself, weighted by its `inertia`.
+
+        Returns the weight that each center received, and whether the centers have come to rest.
+        """
         sums = total[:-1].reshape(len(self.centers), -1)
-        sizes, errors = sums[:, 0], sums[:, 1]
-        self.seconds += total[-1]
-        self.steps_left -= 1
-        order = np.lexsort(self.centers.T[::-1])
+        sizes, errors, order = sums[:, 0], sums[:, 1], np.lexsort(self.centers.T[::-1])
+        self.seconds, self.steps = self.seconds + total[-1], self.steps + 1
         self.result = Clustering(self.centers[order], sizes[order], errors[order], self.seconds)
-        means = np.divide(sums[:, 2:], sizes[:, None], out=self.centers.copy(), where=sizes[:, None] > 0)
-        gain = sizes @ squared_gaps(means, self.centers)
-        self.centers, self.done = means, gain <= self.tolerance * errors.sum() or not self.steps_left
+        masses = np.where(sizes > 0, sizes + inertia, 1)
+        moves = (sums[:, 2:] - sizes[:, None] * self.centers) / masses[:, None]
+        self.centers = self.centers + moves
+        return sizes, sizes @ squared_gaps(moves, 0) <= self.tolerance * errors.sum() or self.steps >= MAX_STEPS
 
+    def absorb(self, total: np.ndarray) -> None:
+        _, self.done = self._step(total)
 
-def _best_runs(blocks: Blocks, runs: dict[int, list[_Run]]) -> dict[int, Clustering]:
-    """Finish all runs in shared passes. The best of each k is charged with the time of all its rivals."""
 
-    def best(rivals: list[_Run]) -> Clustering:
-        winner = min((run.result for run in rivals), key=lambda result: result.cost)
-        return replace(winner, seconds=sum(run.seconds for run in rivals))
+class _MiniBatchRun(_Run):
+    """Each pass sees a random share `rate` of the weight. Once the centers rest, a last pass measures all rows."""
 
-    blocks.train([run for rivals in runs.values() for run in rivals])
-    return {k: best(rivals) for k, rivals in runs.items()}
+    def __init__(self, centers: np.ndarray, seconds: float, tolerance: float, rate: float, seed: int):
+        super().__init__(centers, seconds, tolerance)
+        self.rate, self.seed, self.seen, self.resting = rate, seed, 0.0, False
+
+    def summarize(self, block: Block) -> np.ndarray:
+        if not self.resting:
+            draws = np.random.default_rng([self.seed, block.no, self.steps]).poisson(self.rate * block.weights)
+            block = block._replace(weights=draws).where(draws > 0)
+        return super().summarize(block)
+
+    def absorb(self, total: np.ndarray) -> None:
+        self.done = self.resting
+        received, self.resting = self._step(total, self.seen)
+        self.seen += received
 
 
 def _seeding_points(blocks: Blocks, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """About `SEEDING_POINTS` weighted points that stand for all rows, remote ones included.
 
-    This is the lightweight coreset of Bachem, Lucic and Krause (2018). It only chooses the starts.
+    This is the lightweight coreset of Bachem, Lucic and Krause (2018), with a third of the draws spread
+    evenly over the rows in case a few hold nearly all the weight. It only chooses the starts.
     """
 
     def moments(block: Block) -> np.ndarray:
@@ -106,11 +126,13 @@ def _seeding_points(blocks: Blocks, seed: int) -> tuple[np.ndarray, np.ndarray]:
 
     def draw(block: Block) -> np.ndarray:
         remoteness = squared_gaps(block.features, mean) / spread
-        chances = np.minimum(SEEDING_POINTS * block.weights * (1 + remoteness) / (2 * weight), 1)
+        shares = (block.weights * (1 + remoteness) / weight + 1 / size) / 3
+        chances = np.minimum(SEEDING_POINTS * shares, 1)
         taken = np.random.default_rng([seed, block.no]).random(len(chances)) < chances
         return np.column_stack([block.features, block.weights / chances])[taken]
 
-    if blocks.size <= SEEDING_POINTS:
+    size = blocks.size
+    if size <= SEEDING_POINTS:
         points = blocks.gather(lambda block: np.column_stack([block.features, block.weights]))
     else:
         (sums,) = blocks.sum([moments])
@@ -122,63 +144,45 @@ def _seeding_points(blocks: Blocks, seed: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def kmeans_sweep(
-    blocks: Blocks, ks: Iterable[int], starts: int, seed: int = SEED, tolerance: float = TOLERANCE
+    blocks: Blocks,
+    ks: Iterable[int],
+    starts: int,
+    *,
+    seed: int = SEED,
+    tolerance: float = TOLERANCE,
+    batch_size: int | None = None,
 ) -> dict[int, Clustering]:
     """The best of `starts` clusterings for each k. One has fewer centers only if there are fewer distinct points.
 
     Starts are tuned on a small sample. Lloyd's steps then run over all rows, every k and start in the
-    same passes, until moving the centers would lower the cost by less than `tolerance`.
+    same passes, until moving the centers would lower the cost by less than the share `tolerance`.
+    With a `batch_size`, each step looks only at a random batch of about that weight (Sculley, 2010).
     """
     if not blocks.size:
         return dict.fromkeys(ks, NO_CLUSTERS)
-    points, weights = _seeding_points(blocks, seed)
+    rng = np.random.default_rng([seed, batch_size or 0])
+    points, weights = _seeding_points(blocks, rng.integers(2**32))
 
-    def start(k: int, no: int) -> _Run:
+    def start(k: int) -> _Run:
         started = time.perf_counter()
-        seeds = seed_centers(points, weights, k, np.random.default_rng([seed, k, no]))
-        _, centers, _ = converge(points, weights, seeds, tolerance)
-        return _Run(centers, time.perf_counter() - started, MAX_STEPS, tolerance)
-
-    return _best_runs(blocks, {k: [start(k, no) for no in range(starts)] for k in ks})
-
+        centers, _ = best_of(points, weights, k, SEEDINGS_PER_START, rng, SEEDING_TOLERANCE)
+        seconds = time.perf_counter() - started
+        if batch_size is None:
+            return _Run(centers, seconds, tolerance)
+        return _MiniBatchRun(centers, seconds, tolerance, batch_size / weights.sum(), rng.integers(2**32))
 
-def kmeans(blocks: Blocks, k: int, starts: int, seed: int = SEED, tolerance: float = TOLERANCE) -> Clustering:
-    return kmeans_sweep(blocks, [k], starts, seed, tolerance)[k]
-
-
-def minibatch_sweep(
-    blocks: Blocks, ks: Iterable[int], starts: int, batch_size: int = 1024, steps: int = 100, seed: int = SEED
-) -> dict[int, Clustering]:
-    """Like `kmeans_sweep`, but updated from small random batches (Sculley, 2010), in a fixed number of passes.
-
-    One pass draws all batches, each row with a chance in proportion to its weight. A last pass
-    measures every start against all rows.
-    """
-    if not blocks.size:
-        return dict.fromkeys(ks, NO_CLUSTERS)
-    points, weights = _seeding_points(blocks, seed + 1)
-    rate = starts * steps * batch_size / weights.sum()
-
-    def draw(block: Block) -> np.ndarray:
-        return block.features.repeat(np.random.default_rng([seed, block.no, 1]).poisson(rate * block.weights), axis=0)
-
-    def fit(k: int, drawn: np.ndarray) -> _Run:
-        started = time.perf_counter()
-        centers = seed_centers(points, weights, k, rng)
-        seen = np.zeros((len(centers), 1))
-        for batch in np.array_split(drawn, steps):
-            sums = cluster_sums(nearest(batch, centers), len(centers), np.ones(len(batch)), *batch.T)
-            seen += sums[:, :1]
-            centers = centers + (sums[:, 1:] - sums[:, :1] * centers) / np.maximum(seen, 1)
-        return _Run(centers, time.perf_counter() - started, max_steps=1)
+    def best(rivals: list[_Run]) -> Clustering:
+        winner = min((run.result for run in rivals), key=lambda result: result.cost)
+        return replace(winner, seconds=sum(run.seconds for run in rivals))
 
-    rng = np.random.default_rng(seed)
-    drawn_per_start = np.array_split(rng.permutation(blocks.gather(draw)), starts)
-    return _best_runs(blocks, {k: [fit(k, drawn) for drawn in drawn_per_start] for k in ks})
+    runs = {k: [start(k) for _ in range(starts)] for k in ks}
+    blocks.train([run for rivals in runs.values() for run in rivals])
+    return {k: best(rivals) for k, rivals in runs.items()}
 
 
-def minibatch_kmeans(blocks: Blocks, k: int, starts: int, seed: int = SEED) -> Clustering:
-    return minibatch_sweep(blocks, [k], starts, seed=seed)[k]
+def kmeans(blocks: Blocks, k: int, starts: int, **options) -> Clustering:
+    """`kmeans_sweep` for a single k."""
+    return kmeans_sweep(blocks, [k], starts, **options)[k]
 
 
 def match_centers(spark: SparkSession, **clusterings: Clustering) -> DataFrame:

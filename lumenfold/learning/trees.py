@@ -1,6 +1,5 @@
 """Gini decision trees and random forests from MLlib, with their nodes and importances as tables."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenfold.functions.draws import SEED
+from lumenfold.learning.blocks import part_count
 from lumenfold.learning.models import FEATURES, Classes, Examples
 from lumenfold.sources.local import from_rows
 from lumenfold.sources.store import Store
 
 MAX_DEPTH = 30
 THRESHOLDS = 128
-ROWS_PER_TASK = 250_000
+MIN_TASK_ROWS, MAX_TASK_ROWS = 4096, 1_000_000
 
 NODES_SCHEMA = (
     "tree_no int, node_path string, feature string, threshold double, impurity double, "
@@ -103,7 +103,7 @@ class Trees:
         if not examples.size:
             return TreeModel(examples.classes, None)
         # MLlib samples by partition and position. Fixing both makes the model independent of the input's layout.
-        tasks = math.ceil(examples.size / ROWS_PER_TASK)
+        tasks = part_count(examples.size, MIN_TASK_ROWS, MAX_TASK_ROWS)
         rows = examples.rows.repartition(tasks, *examples.keys).sortWithinPartitions(*examples.keys)
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(examples.classes), 2)}}
         rows = rows.select(

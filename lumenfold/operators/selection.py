@@ -19,7 +19,7 @@ from lumenfold.functions.columns import ColumnOrName, as_column
 from lumenfold.sources.local import collect_bounded, from_rows
 
 CELL_BITS = 10
-SORT_ROWS = 500_000
+SORT_ROWS = 100_000
 MAX_GROUPS = 1000
 
 

@@ -10,16 +10,16 @@ from lumenfold.functions.numbers import rescale
 from lumenfold.images.catalog import UNKNOWN, facet_counts, facet_values
 from lumenfold.images.metadata import exif_tags, inspect_images, inventory, orientation, size_class, taken_year
 from lumenfold.images.palettes import (
-    STARTS,
-    TOLERANCE,
+    ALGORITHMS,
     color_words,
     image_palettes,
     name_colors,
+    pool_palettes,
     pooled_pixels,
     quantized_pixels,
 )
 from lumenfold.images.pixels import WHOLE_IMAGE, Region, band_histograms, frequent_levels, pixel_table
-from lumenfold.learning.kmeans import Clustering, kmeans, kmeans_sweep, match_centers, minibatch_kmeans, minibatch_sweep
+from lumenfold.learning.kmeans import Clustering, match_centers
 from lumenfold.operators.rows import with_totals
 from lumenfold.operators.sizes import spread
 from lumenfold.operators.validation import accepted
@@ -121,7 +121,7 @@ def palette_size_sweep(
 ) -> DataFrame:
     """Cluster the collection's pixels for every palette size in a range, and record each size's computing time."""
     with pooled_pixels(_images(spark, data_dir)) as pixels:
-        fitted = kmeans_sweep(pixels, range(smallest, largest + 1), STARTS, tolerance=TOLERANCE)
+        fitted = pool_palettes(pixels, range(smallest, largest + 1))
     palettes = {k: palette for k, palette in fitted.items() if len(palette.centers) == k}
     times = [(k, palette.seconds, palette.cost) for k, palette in palettes.items()]
     Store(spark, output_dir).publish("fit_times", from_rows(spark, times, "k int, seconds double, cost double"))
@@ -133,9 +133,8 @@ def palette_size_sweep(
 def minibatch_palette(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """Find a palette for the whole collection with mini-batch k-means, with marker sizes for a chart."""
     with pooled_pixels(_images(spark, data_dir)) as pixels:
-        palette = (
-            from_rows(spark, _largest_first(minibatch_kmeans(pixels, k, STARTS)), PALETTE_SCHEMA).drop("squared_error")
-        )
+        fitted = pool_palettes(pixels, [k], "minibatch")[k]
+    palette = from_rows(spark, _largest_first(fitted), PALETTE_SCHEMA).drop("squared_error")
     marker_size = rescale("pixel_count", (F.col("fewest"), F.col("most")), MARKER_SIZES)
     bounded = with_totals(palette, fewest=F.min("pixel_count"), most=F.max("pixel_count"))
     return bounded.select(*palette.columns, marker_size.alias("marker_size"))
@@ -145,10 +144,8 @@ def minibatch_palette(spark: SparkSession, data_dir: str, *, k: int = 10) -> Dat
 def compare_palettes(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """Measure how close the centers of mini-batch k-means come to those of full k-means."""
     with pooled_pixels(_images(spark, data_dir)) as pixels:
-        full, minibatch = kmeans(pixels, k, STARTS, tolerance=TOLERANCE), minibatch_kmeans(pixels, k, STARTS)
-    matched = (
-        match_centers(spark, full=full, minibatch=minibatch).withColumn("pixel_total", F.lit(full.size).cast("bigint"))
-    )
+        palettes = {algorithm: pool_palettes(pixels, [k], algorithm)[k] for algorithm in ALGORITHMS}
+    matched = match_centers(spark, **palettes).withColumn("pixel_total", F.lit(palettes["full"].size).cast("bigint"))
     return matched.select("algorithm", "cluster_no", "pixel_total", "center", "nearest_other", "distance")
 
 
@@ -157,10 +154,7 @@ def compare_palette_sweeps(spark: SparkSession, data_dir: str, *, smallest: int
     """Compare the cost and computing time of full and mini-batch k-means for every palette size in a range."""
     sizes = range(smallest, largest + 1)
     with pooled_pixels(_images(spark, data_dir)) as pixels:
-        sweeps = {
-            "full": kmeans_sweep(pixels, sizes, STARTS, tolerance=TOLERANCE),
-            "minibatch": minibatch_sweep(pixels, sizes, STARTS),
-        }
+        sweeps = {algorithm: pool_palettes(pixels, sizes, algorithm) for algorithm in ALGORITHMS}
     rows = [
         (algorithm, k, palette.cost / palette.size, palette.seconds)
         for algorithm, palettes in sweeps.items()

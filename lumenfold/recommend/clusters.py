@@ -18,7 +18,7 @@ def cluster_photos(described: DataFrame, k: int, starts: int, seed: int = SEED)
     """Add each photo's `cluster_no`. Photos with equal features are clustered as one weighted point."""
     points, size = materialize_counted(described.groupBy(FEATURES).count())
     with cached_blocks(points, [FEATURES], FEATURES, weight="count", size=size) as blocks:
-        clustering = kmeans(blocks, k, starts, seed)
+        clustering = kmeans(blocks, k, starts, seed=seed)
     return described.withColumn("cluster_no", clustering.assign(FEATURES)), clustering
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from lumenfold.functions.json_text import decode_json_string, encode_json_string
 from lumenfold.functions.urls import url_file_name
 from lumenfold.operators.joins import join_lookup, only_new
-from lumenfold.operators.ranking import top_per_group
 from lumenfold.operators.rows import evaluate_once
 from lumenfold.operators.validation import check
 from lumenfold.sources.folders import materialize
@@ -38,6 +37,16 @@ def stored_images(store: Store) -> DataFrame:
     return store.appended(IMAGES, IMAGES_SCHEMA)
 
 
+def _store_first_of_each_name(store: Store, answered: DataFrame) -> DataFrame:
+    """The rivals for a name are told apart by their URLs alone, so their bytes are not sorted or shuffled."""
+    named = answered.withColumn("file_name", url_file_name("url"))
+    winners = named.groupBy("file_name").agg(F.min("url").alias("url"))
+    losers = measured(only_new(named.select("url"), winners, "url"))
+    now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+    files = join_lookup(named, losers, "url", "left_anti").withColumn("stored_at", now)
+    return store.append(IMAGES, files.selectExpr("file_name", "stored_at", "content AS file_bytes", "url"))
+
+
 def download_images(store: Store, urls: DataFrame, fetch: Fetcher, known: DataFrame | None = None) -> DataFrame:
     """Store the files behind distinct `url`s, and report `url, file_name, outcome, byte_count`.
 
@@ -51,20 +60,14 @@ def download_images(store: Store, urls: DataFrame, fetch: Fetcher, known: DataFr
     named = join_lookup(named, held.withColumn("outcome", F.lit("known")), "file_name", "left")
     named = materialize(named.withColumn("outcome", F.expr("IF(file_name = '', 'bad_name', outcome)")))
 
-    answered = _fetch_once(store, named.where("outcome IS NULL"), fetch).withColumn("file_name", url_file_name("url"))
-    # The winners are chosen on names alone, so no bytes are sorted.
-    winners = top_per_group(answered.select("file_name", "url"), ["file_name"], ["url"], 1).select("url")
-    now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-    files = answered.join(winners, "url").select(
-        "file_name", now.alias("stored_at"), F.col("content").alias("file_bytes"), "url"
-    )
-    stored = store.append(IMAGES, files).select("url", F.length("file_bytes").cast("bigint").alias("byte_count"))
-
-    fetched = F.when(F.col("byte_count").isNotNull(), "stored").when(F.col("answered"), "duplicate").otherwise("failed")
-    report = (
-        named.join(answered.select("url", F.lit(True).alias("answered")), "url", "left").join(stored, "url", "left")
+    answered = _fetch_once(store, named.where("outcome IS NULL"), fetch)
+    stored = _store_first_of_each_name(store, answered)
+    fetched = F.when(F.isnotnull("byte_count"), "stored").when(F.col("answered"), "duplicate").otherwise("failed")
+    return (
+        named.join(answered.selectExpr("url", "true AS answered"), "url", "left")
+        .join(stored.selectExpr("url", "bigint(length(file_bytes)) AS byte_count"), "url", "left")
+        .select("url", "file_name", F.coalesce("outcome", fetched).alias("outcome"), "byte_count")
     )
-    return report.select("url", "file_name", F.coalesce("outcome", fetched).alias("outcome"), "byte_count")
 
 
 def download_pages(store: Store, urls: DataFrame, fetch: Fetcher, table: str = PAGES) -> DataFrame:

@@ -12,7 +12,7 @@ from lumenfold.functions.columns import ColumnOrName, as_column, let, nested_lit
 from lumenfold.functions.draws import SEED
 from lumenfold.functions.vectors import squared_distance
 from lumenfold.learning.blocks import Block, Blocks
-from lumenfold.learning.lloyd import MAX_STEPS, cluster_sums, nearest, squared_gaps
+from lumenfold.learning.lloyd import MAX_STEPS, best_of, cluster_sums, nearest, squared_gaps
 from lumenfold.sources.local import from_rows
 
 SEEDING_POINTS = 4096

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from lumenfold.sources.folders import materialize
+
 
 def _settings(df: DataFrame):
     return df.sparkSession._jsparkSession.sessionState().conf()
@@ -17,6 +19,11 @@ def fits_broadcast(df: DataFrame, size: int | None = None) -> bool:
     return (estimated_bytes(df) if size is None else size) <= _settings(df).autoBroadcastJoinThreshold()
 
 
+def measured(df: DataFrame) -> DataFrame:
+    """A table that may well be small, written first unless its estimate already shows that it is."""
+    return df if fits_broadcast(df) else materialize(df)
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     return _settings(df).numShufflePartitions()
 

@@ -3,10 +3,12 @@
 URLs are answered from the table `web_responses`, unless a job is given `live=True`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lumenfold.functions.text import matching_tokens, utf8_text
 from lumenfold.images.acquisition import (
@@ -20,7 +22,6 @@ from lumenfold.images.acquisition import (
 )
 from lumenfold.images.metadata import content_summary
 from lumenfold.images.palettes import image_palettes
-from lumenfold.operators.graph import Property
 from lumenfold.operators.rows import with_totals
 from lumenfold.operators.sizes import spread
 from lumenfold.operators.validation import require
@@ -33,7 +34,7 @@ from lumenfold.sources.store import Store
 from lumenfold.sources.tables import load_table
 from lumenfold.sources.web import Fetcher, live_web, recorded_web
 from lumenfold.streaming.images import copy_once, extract_metadata, metadata_outcomes, stored_copies
-from lumenfold.streaming.runner import finish, follow_table, replay_table
+from lumenfold.streaming.runner import finish, follow_table, stream_input
 
 ENTITY_PAGES = "https://kb.example.org/data/"
 ENCYCLOPEDIA = "encyclopedia.example"
@@ -58,9 +59,7 @@ def fetch_image_urls(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, live: bool = False
 ) -> DataFrame:
     """Fetch every image URL of the knowledge graph, following redirects, and report each result or failure."""
-    urls = (
-        Property("image").pairs(load_table(spark, data_dir, "graph_triples"), "entity", "url").select("url").distinct()
-    )
+    urls = load_table(spark, data_dir, "graph_triples").where("pred = 'image'").selectExpr("obj AS url").distinct()
     fetched = Store(spark, output_dir).publish("fetched", _web(spark, data_dir, live)(urls))
     return fetched.withColumn("content_sha256", F.sha2("content", 256)).drop("content")
 
@@ -92,23 +91,21 @@ def collect_images_to_metadata(
     each stored file whose announcement has been consumed.
     """
     store = Store(spark, output_dir)
+    images = partial(stored_images, store)
 
     def find() -> None:
         linked = city_images(load_table(spark, data_dir, "graph_triples"))
         store.publish("picture_urls", linked.select(F.col("image_url").alias("url")).distinct())
 
-    steps = {
-        "find": find,
-        "download": lambda: download_images(
-            store, store.current("picture_urls", "url string"), _web(spark, data_dir, live)
-        ),
-        "announce": lambda: announce(store, stored_images(store)),
-        "extract": lambda: finish(
-            extract_metadata(store, follow_table(store, QUEUE, QUEUE_SCHEMA), lambda: stored_images(store))
-        ),
-    }
+    def download() -> None:
+        download_images(store, store.current("picture_urls", "url string"), _web(spark, data_dir, live))
+
+    def extract() -> None:
+        finish(extract_metadata(store, follow_table(store, QUEUE, QUEUE_SCHEMA), images))
+
+    steps = {"find": find, "download": download, "announce": lambda: announce(store, images()), "extract": extract}
     run_stages(store, "collection", steps, stages)
-    described = metadata_outcomes(store).join(stored_images(store), "file_name")
+    described = metadata_outcomes(store).join(images(), "file_name")
     return described.select("file_name", "url", "file_size", "image_format", "width", "height")
 
 
@@ -145,22 +142,20 @@ def download_entity_pages(
 def publish_new_images(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Announce every image of the folder that no message has named yet."""
     images, earlier = (load_table(spark, data_dir, name) for name in ("image_files", "queue_messages"))
-    return named_files(announce(Store(spark, output_dir), images, earlier)).select(
-        "file_name", "stored_at", "message_body"
-    )
+    published = announce(Store(spark, output_dir), images, earlier)
+    return named_files(published).select("file_name", "stored_at", "message_body")
 
 
-def _replayed_queue(store: Store, data_dir: str) -> DataFrame:
-    return replay_table(store, "incoming_messages", load_table(store.spark, data_dir, "queue_messages"), "message_id")
+def _consume_queue(store: Store, data_dir: str, consumer: Callable[..., StreamingQuery]) -> None:
+    messages = stream_input(store, data_dir, "queue_messages", "message_id")
+    finish(consumer(store, messages, lambda: load_table(store.spark, data_dir, "image_files")))
 
 
 @job
 def stream_image_metadata(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Consume the queue, and keep one metadata record with size, format and EXIF data per announced image."""
     store = Store(spark, output_dir)
-    finish(
-        extract_metadata(store, _replayed_queue(store, data_dir), lambda: load_table(spark, data_dir, "image_files"))
-    )
+    _consume_queue(store, data_dir, extract_metadata)
     return metadata_outcomes(store).selectExpr(
         "file_name",
         "outcome",
@@ -173,5 +168,5 @@ def stream_image_metadata(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_store_once(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Consume the queue, and copy each announced image into the store exactly once."""
     store = Store(spark, output_dir)
-    finish(copy_once(store, _replayed_queue(store, data_dir), lambda: load_table(spark, data_dir, "image_files")))
+    _consume_queue(store, data_dir, copy_once)
     return stored_copies(store).select("file_name", *content_summary("file_bytes"), "message_id")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lumenfold.functions import vectors
 from lumenfold.functions.numbers import is_finite
+from lumenfold.operators.sizes import spread
 from lumenfold.operators.user_code import reduce_with
 from lumenfold.plans.registry import job
 from lumenfold.sources.tables import load_table
@@ -27,7 +28,7 @@ def exact_product(left: Decimal | int | None, right: Decimal | int | None) -> in
 def fold_exact_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold each order's line numbers into their exact product and product of squares; null beyond 38 digits."""
     whole = f"decimal({MAX_DIGITS}, 0)"
-    lines = load_table(spark, data_dir, "lineitem").dropna(subset=["l_linenumber"])
+    lines = spread(load_table(spark, data_dir, "lineitem")).dropna(subset=["l_linenumber"])
     folded = reduce_with(lines, ["l_orderkey"], "l_linenumber", exact_product, whole, "factors")
     product = F.col("l_linenumber")
     # The square of a product has at most 38 digits exactly when the product has at most 19.

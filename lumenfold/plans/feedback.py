@@ -15,7 +15,7 @@ from lumenfold.recommend.profiles import liked_facet_counts, preference_profiles
 from lumenfold.sources.store import Store
 from lumenfold.sources.tables import load_table
 from lumenfold.streaming.preferences import color_table, track_color_likes, track_verdicts, verdict_table
-from lumenfold.streaming.runner import finish, replay_table
+from lumenfold.streaming.runner import finish, stream_input
 
 
 def load_opinions(spark: SparkSession, data_dir: str) -> Opinions:
@@ -112,16 +112,15 @@ def approx_feedback_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _replayed_feedback(store: Store, data_dir: str) -> DataFrame:
-    feedback = load_table(store.spark, data_dir, "photo_feedback").drop("user_tags")
-    return replay_table(store, "incoming_feedback", feedback, "feedback_id")
+def _feedback_stream(store: Store, data_dir: str) -> DataFrame:
+    return stream_input(store, data_dir, "photo_feedback", "feedback_id")
 
 
 @job
 def stream_latest_verdicts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each user's current verdict on each photo up to date from a stream with late and repeated rows."""
     store = Store(spark, output_dir)
-    finish(track_verdicts(store, _replayed_feedback(store, data_dir)))
+    finish(track_verdicts(store, _feedback_stream(store, data_dir)))
     return verdict_table(store).read()
 
 
@@ -129,6 +128,6 @@ def stream_latest_verdicts(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_color_preferences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each user's likes per main color up to date, taking back the likes that are withdrawn."""
     store = Store(spark, output_dir)
-    finish(track_color_likes(store, _replayed_feedback(store, data_dir), load_table(spark, data_dir, "photos")))
+    finish(track_color_likes(store, _feedback_stream(store, data_dir), load_table(spark, data_dir, "photos")))
     most = F.max("likes").over(Window.partitionBy("user_id"))
     return color_table(store).read().withColumn("is_favorite", F.col("likes") == most)

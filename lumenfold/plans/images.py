@@ -5,10 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenfold.functions.colors import keep_bands, to_hex
+from lumenfold.functions.colors import from_levels, keep_bands, to_hex
 from lumenfold.functions.numbers import rescale
 from lumenfold.images.catalog import UNKNOWN, facet_counts, facet_values
-from lumenfold.images.metadata import exif_tags, inspect_images, inventory, orientation, size_class, taken_year
+from lumenfold.images.metadata import (
+    content_summary,
+    exif_tags,
+    inspect_images,
+    inventory,
+    orientation,
+    size_class,
+    taken_year,
+)
 from lumenfold.images.palettes import (
     ALGORITHMS,
     color_words,
@@ -24,6 +32,7 @@ from lumenfold.operators.rows import with_totals
 from lumenfold.operators.sizes import spread
 from lumenfold.operators.validation import accepted
 from lumenfold.plans.registry import job
+from lumenfold.sources.files import read_blobs, safe_file_name, write_blobs
 from lumenfold.sources.folders import materialize
 from lumenfold.sources.local import from_rows
 from lumenfold.sources.store import Store
@@ -52,6 +61,17 @@ def image_folder_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory(load_table(spark, data_dir, "image_files"))
 
 
+@job
+def export_image_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the images as ordinary files, for viewers and web servers, and list them as read back."""
+    images = _images(spark, data_dir)
+    folder = Store(spark, output_dir).publish_with("exported_images", lambda pending: write_blobs(images, pending))
+    found = read_blobs(spark, folder).select(F.col("file_name").alias("exported_name"), *content_summary("file_bytes"))
+    names = load_table(spark, data_dir, "image_files").withColumn("exported_name", safe_file_name("file_name"))
+    # Spark does not list files of no bytes.
+    return names.join(found, "exported_name", "left").select("file_name", *found.columns).fillna(0, ["byte_count"])
+
+
 @job
 def image_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every file's format, size and color mode, and flag the files that are no complete image."""
@@ -150,18 +170,21 @@ def compare_palettes(spark: SparkSession, data_dir: str, *, k: int = 10) -> Data
 
 
 @job
-def compare_palette_sweeps(spark: SparkSession, data_dir: str, *, smallest: int = 1, largest: int = 19) -> DataFrame:
-    """Compare the cost and computing time of full and mini-batch k-means for every palette size in a range."""
-    sizes = range(smallest, largest + 1)
+def compare_palette_sweeps(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, smallest: int = 1, largest: int = 19
+) -> DataFrame:
+    """Compare the palettes and errors of full and mini-batch k-means at every size, and record their times."""
     with pooled_pixels(_images(spark, data_dir)) as pixels:
-        sweeps = {algorithm: pool_palettes(pixels, sizes, algorithm) for algorithm in ALGORITHMS}
-    rows = [
-        (algorithm, k, palette.cost / palette.size, palette.seconds)
-        for algorithm, palettes in sweeps.items()
-        for k, palette in palettes.items()
-        if len(palette.centers) == k
-    ]
-    return from_rows(spark, rows, "algorithm string, k int, mean_squared_error double, seconds double")
+        rows = [
+            (algorithm, k, palette.centers.tolist(), palette.cost / palette.size, palette.seconds)
+            for algorithm in ALGORITHMS
+            for k, palette in pool_palettes(pixels, range(smallest, largest + 1), algorithm).items()
+            if len(palette.centers) == k
+        ]
+    schema = "algorithm string, k int, colors array<array<double>>, mean_squared_error double, seconds double"
+    colors = F.transform("colors", lambda center: to_hex(from_levels(center[0], center[1], center[2])))
+    sweeps = from_rows(spark, rows, schema).withColumn("colors", colors)
+    return Store(spark, output_dir).publish("palette_sweeps", sweeps).drop("seconds")
 
 
 @job

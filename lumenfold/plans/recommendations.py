@@ -1,10 +1,11 @@
 """Jobs that recommend photos, predict verdicts and test the recommenders."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lumenfold.learning.encoding import CodeBook
 from lumenfold.learning.models import FEATURES
 from lumenfold.learning.splits import floor_percent, random_split
 from lumenfold.learning.svm import SupportVectors
@@ -86,9 +87,8 @@ def backtest(feedback: DataFrame, now: Opinions, history_ends: str = HISTORY_END
     """Recommend from the earlier feedback alone, and count how many of the later likes were on the lists."""
     history = feedback.where(rated_before(history_ends))
     then = Opinions.of(history, now.photos)
-    return evaluate(
-        all_lists(then, n), now.likes.join(then.seen, PAIR, "left_anti"), history.select("user_id").distinct(), n
-    )
+    later_likes = now.likes.join(then.seen, PAIR, "left_anti")
+    return evaluate(all_lists(then, n), later_likes, history.select("user_id").distinct(), n)
 
 
 @job
@@ -97,15 +97,25 @@ def evaluate_recommendations(spark: SparkSession, data_dir: str, *, history_ends
     return backtest(load_table(spark, data_dir, "photo_feedback"), load_opinions(spark, data_dir), history_ends)
 
 
+def _opinions_and_codes(
+    spark: SparkSession, data_dir: str, described_by: Mapping[str, Column]
+) -> tuple[Opinions, DataFrame, CodeBook]:
+    """The opinions, each photo's codes as its `FEATURES`, and the book of these codes."""
+
+    def encode() -> tuple[DataFrame, CodeBook]:
+        coded, book = encode_photos(load_table(spark, data_dir, "photos"), described_by)
+        return materialize(coded.select("photo_id", F.col("codes").alias(FEATURES))), book
+
+    opinions, encoded = concurrently(spark, lambda: load_opinions(spark, data_dir), encode)
+    return opinions, *encoded
+
+
 @job
 def recommend_by_cluster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cluster the catalog on its coded attributes, and offer each user photos from their latest favorite's cluster."""
-    store, opinions = Store(spark, output_dir), load_opinions(spark, data_dir)
-    coded, book = encode_photos(opinions.photos, photo_slots())
-    clustered, clustering = cluster_photos(
-        materialize(coded.select("photo_id", F.col("codes").alias(FEATURES))), CLUSTERS, CLUSTER_STARTS
-    )
-    written = store.publish_all(
+    opinions, coded, book = _opinions_and_codes(spark, data_dir, photo_slots())
+    clustered, clustering = cluster_photos(coded, CLUSTERS, CLUSTER_STARTS)
+    written = Store(spark, output_dir).publish_all(
         {
             "attribute_codes": book.table,
             "centers": clustering.table(spark),
@@ -121,10 +131,8 @@ def recommend_by_cluster(spark: SparkSession, data_dir: str, output_dir: str | N
 @job
 def recommend_and_classify(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Draw candidates from clusters of photos, and let a kernel classifier predict the verdict on each."""
-    store, opinions = Store(spark, output_dir), load_opinions(spark, data_dir)
-    described = photo_slots(colors=4, tags=3)
-    coded, book = encode_photos(opinions.photos, described)
-    coded = materialize(coded.select("photo_id", F.col("codes").alias(FEATURES)))
+    store, described = Store(spark, output_dir), photo_slots(colors=4, tags=3)
+    opinions, coded, book = _opinions_and_codes(spark, data_dir, described)
     split = random_split(opinions.examples, "feedback_id", floor_percent(80))
 
     examples = weighted_examples(split.train, coded)
@@ -158,18 +166,17 @@ def favorite_tree_per_user(
     spark: SparkSession, data_dir: str, *, photo: Sequence[str] = ("red", "wildlife", "thumbnail", "portrait")
 ) -> DataFrame:
     """Grow a tree on each user's own verdicts, and ask it about a `photo` given as color, theme, size, orientation."""
-    opinions, described = load_opinions(spark, data_dir), photo_slots()
-    coded, book = encode_photos(opinions.photos, described)
+    described = photo_slots()
+    opinions, coded, book = _opinions_and_codes(spark, data_dir, described)
     probe = book.locate(dict(zip(described, photo, strict=True)))
-    return personal_trees(opinions.examples, materialize(coded.drop("slots")), probe)
+    return personal_trees(opinions.examples, coded, probe)
 
 
 @job
 def favorite_forest_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a small random forest on all users' verdicts, and give every photo its chance of being a favorite."""
-    store, opinions, described = Store(spark, output_dir), load_opinions(spark, data_dir), photo_slots()
-    coded, book = encode_photos(opinions.photos, described)
-    coded = materialize(coded.select("photo_id", F.col("codes").alias(FEATURES)))
+    store, described = Store(spark, output_dir), photo_slots()
+    opinions, coded, book = _opinions_and_codes(spark, data_dir, described)
     examples = weighted_examples(opinions.examples, coded)
     forest = Trees(trees=10, max_depth=2).fit(examples)
     store.publish_all(

@@ -13,7 +13,7 @@ from lumenfold.sources.folders import materialize
 from lumenfold.sources.replies import distinct_revisions, revision_entries, timed_revisions
 from lumenfold.sources.store import Store
 from lumenfold.streaming.revisions import daily_edits_table, track_daily_edits
-from lumenfold.streaming.runner import finish, replay_table
+from lumenfold.streaming.runner import finish, stream_input
 
 TOPIC = "revisions"
 BINS = 20
@@ -66,6 +66,6 @@ def daily_edit_density(spark: SparkSession, data_dir: str, *, bins: int = BINS)
 def stream_page_daily_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each page's edits per day current while overlapping history replies arrive."""
     store = Store(spark, output_dir)
-    replies = replay_table(store, "incoming_replies", replies_on(spark, data_dir, TOPIC), "reply_id")
+    replies = stream_input(store, data_dir, "api_replies", "reply_id").where(F.col("topic") == TOPIC)
     finish(*track_daily_edits(store, replies))
     return daily_edits_table(store).read()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lumenfold.functions.text import html_tag_count, occurrences, token_count, words
 from lumenfold.operators.aggregates import group_count
-from lumenfold.operators.rows import with_totals
+from lumenfold.operators.rows import cast_columns, with_totals
 from lumenfold.operators.sizes import spread
 from lumenfold.operators.text import file_lines, filter_palindromes, line_totals, text_stats, vocabulary
 from lumenfold.plans.registry import job
@@ -58,7 +58,8 @@ def word_frequencies(spark: SparkSession, data_dir: str, output_dir: str | None
     # The word comes last, because readers drop a byte order mark at the start of a file.
     lines = counted.select(F.concat_ws("\t", "occurrences", "document_count", "word").alias("value"))
     fields = Store(spark, output_dir).publish("vocabulary", lines, "text").select(F.split("value", "\t").alias("at"))
-    return fields.selectExpr("at[2] AS word", "bigint(at[0]) AS occurrences", "bigint(at[1]) AS document_count")
+    named = fields.selectExpr("at[2] AS word", "at[0] AS occurrences", "at[1] AS document_count")
+    return cast_columns(named, dict(counted.dtypes))
 
 
 @job

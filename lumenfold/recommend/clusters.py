@@ -33,7 +33,7 @@ def draw_from_clusters(opinions: Opinions, clustered: DataFrame, n: int, seed: i
     seeds = join_lookup(opinions.latest_likes, members.drop("photo"), "photo_id")
     seeds = seeds.withColumnRenamed("photo_id", "seed_photo_id")
     start = F.pmod(random_order("user_id", seed=seed), "shelf_size")
-    requests = materialize(shelves.measure(seeds, n).withColumn("start", start))
+    requests = materialize(shelves.locate(seeds, n).withColumn("start", start))
 
     drawn = sample_per_group(shelves.unseen(requests), ["user_id"], "photo_id", n, seed=seed)
     picks = (

@@ -25,15 +25,13 @@ def _subsets(df: DataFrame) -> DataFrame:
     `shelf` spells the subset as one text. Lengths precede the values, so different subsets never look alike.
     """
     present = " + ".join(f"nvl2({name}, {1 << bit}, 0)" for bit, name in enumerate(ATTRIBUTES))
-    chosen = df.withColumn("bits", F.explode(F.sequence(F.lit(1), F.lit(2 ** len(ATTRIBUTES) - 1))))
+    chosen = {name: F.expr(f"IF(getbit(bits, {bit}) = 1, {name}, NULL)") for bit, name in enumerate(ATTRIBUTES)}
+    spelled = " || ".join(f"nvl(octet_length({name}) || ':' || {name}, '-')" for name in ATTRIBUTES)
     return (
-        chosen.where(f"bits & ({present}) = bits")
-        .withColumns(
-            {name: F.expr(f"IF(getbit(bits, {bit}) = 1, {name}, NULL)") for bit, name in enumerate(ATTRIBUTES)}
-        )
-        .withColumn(
-            "shelf", F.expr(" || ".join(f"nvl(octet_length({name}) || ':' || {name}, '-')" for name in ATTRIBUTES))
-        )
+        df.withColumn("bits", F.explode(F.sequence(F.lit(1), F.lit(2 ** len(ATTRIBUTES) - 1))))
+        .where(f"bits & ({present}) = bits")
+        .withColumns(chosen)
+        .withColumn("shelf", F.expr(spelled))
     )
 
 
@@ -67,7 +65,7 @@ def content_lists(opinions: Opinions, n: int) -> DataFrame:
         lambda: materialize(_tastes(opinions)),
     )
     score = " + ".join(f"nvl2({name}, {name}_weight, 0)" for name in ATTRIBUTES)
-    requests = shelves.measure(_subsets(tastes).selectExpr("user_id", "shelf", f"{score} AS score"), n)
+    requests = shelves.locate(_subsets(tastes).selectExpr("user_id", "shelf", f"{score} AS score"), n)
 
     # A shelf that is sure to fill the list makes all shelves with a lower score needless.
     sure_score = F.max(F.expr("IF(shelf_size >= depth, score, 0)")).over(Window.partitionBy("user_id"))

@@ -11,7 +11,7 @@ from lumenfold.functions.vectors import multiply
 from lumenfold.learning.group_trees import tree_per_group
 from lumenfold.learning.models import FEATURES, Classes, Examples
 from lumenfold.operators.joins import join_lookup
-from lumenfold.recommend.feedback import FAVORITE, NOT_FAVORITE, is_favorite, verdict_name
+from lumenfold.recommend.feedback import FAVORITE, NOT_FAVORITE, PAIR, is_favorite, verdict_name
 from lumenfold.sources.folders import materialize_counted
 
 VERDICTS = Classes((FAVORITE, NOT_FAVORITE), "string")
@@ -54,12 +54,9 @@ def scaled(scales: list[float]) -> Column:
     return multiply(FEATURES, nested_literal(scales, "array<double>"))
 
 
-def personal_trees(verdicts: DataFrame, coded: DataFrame, probe: Sequence[float]) -> DataFrame:
-    """A decision tree on each user's own verdicts, with its `prediction` for the photo whose codes are `probe`."""
-    examples = join_lookup(
-        verdicts.select("user_id", "photo_id", "verdict"), coded.select("photo_id", "codes"), "photo_id"
-    )
-    trees = tree_per_group(examples, "user_id", "codes", is_favorite(), probe)
-    return trees.select(
-        "user_id", "examples", "train_correct", verdict_name(F.col("probe_positive")).alias("prediction"), "importances"
-    )
+def personal_trees(verdicts: DataFrame, described: DataFrame, probe: Sequence[float]) -> DataFrame:
+    """A decision tree on each user's own verdicts, with its `prediction` for the photo whose features are `probe`."""
+    examples = join_lookup(verdicts.select(*PAIR, "verdict"), described.select("photo_id", FEATURES), "photo_id")
+    trees = tree_per_group(examples, "user_id", FEATURES, is_favorite(), probe)
+    prediction = verdict_name(F.col("probe_positive")).alias("prediction")
+    return trees.select("user_id", "examples", "train_correct", prediction, "importances")

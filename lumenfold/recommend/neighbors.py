@@ -79,19 +79,43 @@ def _meetings(tiles: DataFrame) -> DataFrame:
     return tiles.selectExpr("explode(photos) AS a", "others").selectExpr("a", "explode(others) AS b")
 
 
+def _hub_bit(hubs: list[int]) -> Column:
+    """A user's bit, the lowest for the first hub; 0 for a user who is none."""
+    hub_no = F.array_position(nested_literal(hubs, "array<bigint>"), F.col("user_id")).cast("int")
+    return F.get(nested_literal([0, *(1 << no for no in range(len(hubs)))], "array<bigint>"), hub_no)
+
+
+def _ranked(meetings: DataFrame, n: int) -> DataFrame:
+    """The top lists from rows `a, b, fan`, in which `a` has the smaller id and `fan` is 0 for a mere nomination."""
+    sides = meetings.selectExpr(
+        "a.photo_id AS low",
+        "b.photo_id AS high",
+        "sqrt(double(a.fans) * b.fans) AS norm",
+        "bit_count(a.hubs & b.hubs) AS common_hubs",
+        "fan",
+    )
+    common_fans = F.sum("fan") + F.max("common_hubs")
+    rounded = F.floor(common_fans * 10.0**DECIMALS / F.max("norm") + 0.5) / 10**DECIMALS
+    both_ways = (
+        sides.groupBy("low", "high")
+        .agg(common_fans.alias("common_fans"), rounded.alias("similarity"))
+        .selectExpr("stack(2, low, high, high, low) AS (photo_id, neighbor_id)", "common_fans", "similarity")
+    )
+    best = top_per_group(both_ways, ["photo_id"], [F.desc("similarity"), "neighbor_id"], n, "neighbor_rank")
+    return best.select("photo_id", "neighbor_rank", "neighbor_id", "common_fans", "similarity")
+
+
 def nearest_neighbors(likes: DataFrame, n: int, basket_size: int = BASKET_SIZE, max_hubs: int = MAX_HUBS) -> DataFrame:
     """`photo_id, neighbor_rank, neighbor_id, common_fans, similarity` from distinct `user_id, photo_id`.
 
-    Similarities are rounded to `DECIMALS`, and ties go to the smaller neighbor. `likes` is read several times.
+    Similarities are rounded half up to `DECIMALS`, and ties go to the smaller neighbor. `likes` is read
+    several times.
     """
-    oversized, oversized_users = materialize_counted(
-        likes.groupBy("user_id").count().where(F.col("count") > basket_size)
-    )
-    busiest = oversized.orderBy(F.desc("count"), "user_id").take(min(max_hubs, MAX_HUBS)) if oversized_users else []
-    hub_no = F.array_position(nested_literal([user for user, _ in busiest], "array<bigint>"), F.col("user_id"))
-    marked = likes.withColumn("hub_no", hub_no).withColumn(
-        "hub_bit", F.expr("IF(hub_no > 0, shiftleft(1L, int(hub_no) - 1), 0)")
-    )
+    activity = likes.groupBy("user_id").count()
+    oversized, oversized_users = materialize_counted(activity.where(F.col("count") > basket_size))
+    busiest = oversized.orderBy(F.desc("count"), "user_id").limit(min(max_hubs, MAX_HUBS, oversized_users))
+    hubs = [user for user, _ in busiest.collect()]
+    marked = likes.withColumn("hub_bit", _hub_bit(hubs))
     photos = materialize(marked.groupBy("photo_id").agg(F.count("*").alias("fans"), F.bit_or("hub_bit").alias("hubs")))
 
     def described(rows: DataFrame) -> DataFrame:
@@ -99,29 +123,12 @@ def nearest_neighbors(likes: DataFrame, n: int, basket_size: int = BASKET_SIZE,
 
     ordinary = join_lookup(likes, oversized, "user_id", "left_anti") if oversized_users else likes
     tiles = _baskets(described(ordinary), "user_id").selectExpr("photos", "photos AS others")
-    if oversized_users > len(busiest):
+    if oversized_users > len(hubs):
         others = materialize(described(join_lookup(marked.where("hub_bit = 0"), oversized, "user_id", "left_semi")))
         tiles = tiles.union(_tiles(others, others, basket_size).select("photos", "others"))
-    pairs = _meetings(tiles).where("a.photo_id < b.photo_id").selectExpr("a", "b", "1 AS fan")
-    if busiest:
+    meetings = _meetings(tiles).where("a.photo_id < b.photo_id").selectExpr("a", "b", "1 AS fan")
+    if hubs:
         hub_likes = materialize(described(marked.where("hub_bit != 0")))
         nominated = _meetings(_tiles(hub_likes, materialize(_nominees(hub_likes, photos, n)), basket_size))
-        pairs = pairs.union(nominated.where("a != b").selectExpr("least(a, b)", "greatest(a, b)", "0"))
-
-    counted = (
-        pairs.selectExpr(
-            "a.photo_id AS low",
-            "b.photo_id AS high",
-            "sqrt(double(a.fans) * b.fans) AS norm",
-            "bit_count(a.hubs & b.hubs) AS common_hubs",
-            "fan",
-        )
-        .groupBy("low", "high")
-        .agg(F.expr("sum(fan) + max(common_hubs) AS common_fans"), F.max("norm").alias("norm"))
-        .withColumn("similarity", F.floor(F.col("common_fans") * 10.0**DECIMALS / F.col("norm") + 0.5) / 10**DECIMALS)
-    )
-    both_ways = counted.selectExpr(
-        "stack(2, low, high, high, low) AS (photo_id, neighbor_id)", "common_fans", "similarity"
-    )
-    best = top_per_group(both_ways, ["photo_id"], [F.desc("similarity"), "neighbor_id"], n, "neighbor_rank")
-    return best.select("photo_id", "neighbor_rank", "neighbor_id", "common_fans", "similarity")
+        meetings = meetings.union(nominated.where("a != b").selectExpr("least(a, b)", "greatest(a, b)", "0"))
+    return _ranked(meetings, n)

@@ -14,9 +14,8 @@ from lumenfold.functions.columns import ColumnOrName
 from lumenfold.operators.joins import join_lookup
 from lumenfold.operators.ordering import number_rows
 from lumenfold.operators.rows import explode_range
-from lumenfold.operators.sizes import fits_broadcast
+from lumenfold.operators.sizes import measured
 from lumenfold.recommend.feedback import PAIR
-from lumenfold.sources.folders import materialize
 
 
 @dataclass(frozen=True)
@@ -32,16 +31,16 @@ class Shelves:
         """Lay out rows `shelf, photo_id, ...`, in the given order within each shelf."""
         slots = number_rows(members, ["shelf", order], "slot").rows
         extents = slots.groupBy("shelf").agg(F.min("slot").alias("first_slot"), F.count("*").alias("shelf_size"))
-        return cls(slots.drop("shelf"), extents if fits_broadcast(extents) else materialize(extents), seen)
+        return cls(slots.drop("shelf"), measured(extents), seen)
 
-    def measure(self, requests: DataFrame, n: int) -> DataFrame:
+    def locate(self, requests: DataFrame, n: int) -> DataFrame:
         """Give rows `user_id, shelf` their shelf's extent, and the `depth` that is sure to hold `n` unseen photos."""
         depths = self.seen.groupBy("user_id").agg((F.count("*") + n).alias("depth"))
         return join_lookup(requests, self.extents, "shelf").join(depths, "user_id", "left").fillna(n, ["depth"])
 
-    def unseen(self, measured: DataFrame, *kept: str) -> DataFrame:
+    def unseen(self, located: DataFrame, *kept: str) -> DataFrame:
         """The unseen photos in each request's `depth` slots from its `start`, wrapping around the shelf."""
-        spans = measured.select(
+        spans = located.select(
             "user_id", *kept, "first_slot", "shelf_size", "start", F.least("depth", "shelf_size").alias("span")
         )
         wanted = explode_range(spans, "span", "step").selectExpr(

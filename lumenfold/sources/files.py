@@ -1,14 +1,21 @@
-"""Readers for folders of ordinary files."""
+"""Folders of ordinary files."""
 
+import uuid
+from collections.abc import Iterator
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lumenfold.functions.columns import quoted
+from lumenfold.functions.columns import ColumnOrName, as_column, quoted
 from lumenfold.functions.text import utf8_text
 from lumenfold.functions.urls import URL_PATH, percent_decode
+from lumenfold.operators.batches import map_row_stream
 from lumenfold.sources.folders import Folder
 
+MAX_NAME_BYTES = 255
+
 
 def _relative_path(spark: SparkSession, folder: str) -> Column:
     root, file = (
@@ -32,6 +39,35 @@ def read_blobs(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     )
 
 
+def safe_file_name(name: ColumnOrName) -> Column:
+    """The name itself, or its digest if it could leave its folder, hide the file or upset a file system."""
+    name = as_column(name)
+    is_plain = name.rlike(r"\A(?![._~])[^/\\:\p{Cntrl}]+\z") & (F.octet_length(name) <= MAX_NAME_BYTES)
+    return F.when(is_plain, name).otherwise(F.concat(F.lit("~"), F.sha2(name, 256)))
+
+
+def write_blobs(blobs: DataFrame, folder: str) -> None:
+    """Write each row `file_name, file_bytes` as a file under its `safe_file_name`, into a new shared folder.
+
+    A file gets its name only when it is whole, so a task may be run twice.
+    """
+    target = Folder(blobs.sparkSession, folder)
+    if target.exists():
+        raise FileExistsError(folder)
+    uri = target.create().uri()
+
+    def write(rows: Iterator[tuple]) -> Iterator[tuple]:
+        files, root = FileSystem.from_uri(uri)
+        for name, content in rows:
+            unfinished = f"{root}/.{uuid.uuid4().hex}"
+            with files.open_output_stream(unfinished) as file:
+                file.write(content)
+            files.move(unfinished, f"{root}/{name}")
+            yield (name,)
+
+    map_row_stream(blobs.select(safe_file_name("file_name"), "file_bytes"), write, "name string").count()
+
+
 def read_whole_text(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """`file_path, file_text` with one row per matching file."""
     blobs = read_blobs(spark, folder, pattern)

@@ -29,6 +29,10 @@ class Folder:
         files, path = self._resolve()
         return files.exists(path)
 
+    def is_folder(self) -> bool:
+        files, path = self._resolve()
+        return files.getFileStatus(path).isDirectory()
+
     def create(self) -> "Folder":
         files, path = self._resolve()
         files.mkdirs(path)

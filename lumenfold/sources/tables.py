@@ -35,9 +35,13 @@ SCHEMAS = {
 FOLDER_READERS = {"data_files": read_whole_text, "image_files": read_blobs}
 
 
+def table_path(spark: SparkSession, data_dir: str, name: str) -> Folder:
+    return Folder(spark, data_dir) / f"{name}.parquet"
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `data_dir/name.parquet`. The two tables of files may be a plain folder `data_dir/name` instead."""
-    table = Folder(spark, data_dir) / f"{name}.parquet"
+    table = table_path(spark, data_dir, name)
     if name in FOLDER_READERS and not table.exists():
         return FOLDER_READERS[name](spark, f"{data_dir}/{name}")
     return spark.read.schema(SCHEMAS[name]).parquet(table.path)

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from lumenfold.sources.folders import Folder
 from lumenfold.sources.store import Store
+from lumenfold.sources.tables import load_table, table_path
 
 ARRIVALS = 3
+MAX_FILES_PER_BATCH = 10_000
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ON_DISK_STATE = {
@@ -20,12 +23,15 @@ _ON_DISK_STATE = {
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def follow_table(store: Store, name: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
+def follow_folder(folder: Folder, schema: StructType | str, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
+    """The Parquet files that arrive under a folder, as a stream."""
+    reader = folder.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder.path, recursiveFileLookup=True)
+
+
+def follow_table(store: Store, name: str, schema: StructType | str) -> DataFrame:
     """The batches that are appended to a table of the store, as a stream."""
-    reader = store.spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(store.folder(name).create().path)
+    return follow_folder(store.folder(name).create(), schema)
 
 
 def replay_table(store: Store, name: str, table: DataFrame, key: str, arrivals: int = ARRIVALS) -> DataFrame:
@@ -36,7 +42,20 @@ def replay_table(store: Store, name: str, table: DataFrame, key: str, arrivals:
     """
     for no in range(arrivals):
         arrived = store.append(name, table.where(F.pmod(F.xxhash64(key), arrivals) == no), batch=no)
-    return follow_table(store, name, table.schema, files_per_batch=len(arrived.inputFiles()))
+    return follow_folder(store.folder(name), table.schema, len(arrived.inputFiles()))
+
+
+def stream_input(store: Store, data_dir: str, name: str, key: str) -> DataFrame:
+    """An input table as a stream of several batches.
+
+    A folder of files is read where it is, and a later run takes up the files added since. A single
+    file cannot grow or be read in parts, so it is replayed.
+    """
+    table, path = load_table(store.spark, data_dir, name), table_path(store.spark, data_dir, name)
+    if not path.is_folder():
+        return replay_table(store, f"incoming_{name}", table, key)
+    files_per_batch = max(len(table.inputFiles()) // ARRIVALS, 1)
+    return follow_folder(path, table.schema, min(files_per_batch, MAX_FILES_PER_BATCH))
 
 
 def start(

@@ -144,7 +144,9 @@ def test_compare_palettes(spark, data_dir, pool):
 def test_both_sweeps_start_at_the_variance_and_stay_close(spark, data_dir, pool):
     found = images.compare_palette_sweeps(spark, data_dir, largest=6).toPandas()
     errors = found.pivot(index="k", columns="algorithm", values="mean_squared_error")
-    assert list(errors.index) == [1, 2, 3, 4, 5, 6] and (found["seconds"] > 0).all()
+    assert list(errors.index) == [1, 2, 3, 4, 5, 6]
+    for colors, error in zip(found["colors"], found["mean_squared_error"], strict=True):
+        assert cost(pool, levels(colors)) / len(pool) == pytest.approx(error, rel=0.01)
     assert np.allclose(errors.loc[1], pool.var(axis=0).sum(), rtol=0.002)
     assert errors["full"].is_monotonic_decreasing and np.allclose(errors["minibatch"], errors["full"], rtol=0.2)
 

@@ -10,11 +10,11 @@ from types import SimpleNamespace
 import pytest
 
 from lumenfold import __main__ as command_line
-from lumenfold.plans import catalog, languages, replies, revisions, texts
+from lumenfold.plans import catalog, images, languages, replies, revisions, texts
 from lumenfold.sources import files, folders
 from lumenfold.sources.local import from_rows
 from lumenfold.sources.store import Store
-from tests.odd_tables import DATA_FILES, IMAGE_FILES, ODD_TABLES
+from tests.odd_tables import DATA_FILES, IMAGE_FILES, MOMENT, ODD_TABLES
 from tests.support import assert_rows, records, rows, stop_at_write
 
 
@@ -46,6 +46,20 @@ def test_blobs_keep_their_names_bytes_and_times(spark, tmp_path):
     )
 
 
+def test_exported_images_stay_inside_their_folder(spark, make_input, output_dir):
+    plain = ["a b.png", 'é "x" +%*.gz']
+    stored = {
+        name: name.encode() for name in [*plain, "../out", "/root", ".", "_hidden", "~", "a:b", "a\n", "é" * 200, ""]
+    }
+    data_dir = make_input(image_files=[(name, MOMENT, data) for name, data in stored.items()])
+    found = rows(images.export_image_folder(spark, data_dir, output_dir))
+    folder = Path(Store(spark, output_dir).current_path("exported_images"))
+    assert {name: (folder / exported).read_bytes() for name, exported, *_ in found} == stored
+    assert {path.name for path in folder.iterdir()} == {exported for _, exported, *_ in found}
+    assert [name for name, exported, *_ in found if name == exported] == plain
+    assert {name: size for name, _, size, _ in found} == {name: len(data) for name, data in stored.items()}
+
+
 def test_text_files_by_line_and_whole(spark, tmp_path):
     folder = write_folder(tmp_path, {"a.html": "<p>one two\r\n\none", "deep/b.html": "x\n", "c.txt": "skipped"})
     lines = [("a.html", "<p>one two"), ("a.html", ""), ("a.html", "one"), ("deep/b.html", "x")]

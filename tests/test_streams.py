@@ -7,10 +7,11 @@ import pytest
 from lumenfold.plans import digits, feedback, revisions
 from lumenfold.sources.local import from_rows
 from lumenfold.sources.store import Store
+from lumenfold.sources.tables import load_table
 from lumenfold.streaming.keyed import KeyedTable
 from lumenfold.streaming.preferences import VERDICTS_SCHEMA, color_table, track_color_likes
 from lumenfold.streaming.runner import finish, follow_table
-from tests.support import assert_matches_sql, assert_rows, rows, stop_at_write
+from tests.support import assert_matches_sql, assert_rows, rows, run_sql, stop_at_write
 
 
 @pytest.mark.parametrize(
@@ -31,6 +32,15 @@ def test_a_stopped_stream_resumes(spark, odd_dir, output_dir, job, table):
     assert Store(spark, output_dir).batches(table) == [0, 1, 2]
 
 
+def test_a_rerun_takes_up_only_the_files_added_to_an_input_folder(spark, odd_dir, tmp_path, output_dir):
+    job, table = feedback.stream_latest_verdicts, load_table(spark, odd_dir, "photo_feedback")
+    for part in ("feedback_id >= 100", "feedback_id < 120"):
+        table.where(part).write.parquet(str(tmp_path / "photo_feedback.parquet"), mode="append")
+        result = job(spark, str(tmp_path), output_dir)
+    assert_rows(result, (row.values() for row in run_sql(sql_of(job), odd_dir).to_pylist()))
+    assert Store(spark, output_dir).batches("verdicts") == [0, 1]
+
+
 def test_only_a_later_verdict_withdraws_a_like(spark, output_dir):
     store = Store(spark, output_dir)
     photos = from_rows(

@@ -11,7 +11,7 @@ from lumenfold.sources.tables import load_table
 from lumenfold.streaming.keyed import KeyedTable
 from lumenfold.streaming.preferences import VERDICTS_SCHEMA, color_table, track_color_likes
 from lumenfold.streaming.runner import finish, follow_table
-from tests.support import assert_matches_sql, assert_rows, rows, run_sql, stop_at_write
+from tests.support import assert_matches_sql, assert_rows, rows, run_sql, sql_of, stop_at_write
 
 
 @pytest.mark.parametrize(

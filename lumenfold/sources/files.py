@@ -65,7 +65,8 @@ def write_blobs(blobs: DataFrame, folder: str) -> None:
             files.move(unfinished, f"{root}/{name}")
             yield (name,)
 
-    map_row_stream(blobs.select(safe_file_name("file_name"), "file_bytes"), write, "name string").count()
+    named = blobs.select(safe_file_name("file_name").alias("name"), "file_bytes")
+    map_row_stream(named, write, "name string").count()
 
 
 def read_whole_text(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:

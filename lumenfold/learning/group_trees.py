@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumenfold.learning.blocks import matrix
-from lumenfold.operators.sizes import shuffle_partitions
+from lumenfold.operators.sizes import partition_for_work
 
 
 def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,7 +99,7 @@ def tree_per_group(df: DataFrame, group: str, features: str, positive: Column, p
         F.count_if(~positive).alias("negatives"), F.count_if(positive).alias("positives")
     )
     groups = (
-        cells.repartition(shuffle_partitions(df), group)
+        partition_for_work(cells, group)
         .groupBy(group)
         .agg(
             F.expr("sum(negatives + positives) AS examples"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lumenfold.functions.columns import all_of
-from lumenfold.operators.sizes import shuffle_partitions
+from lumenfold.operators.sizes import partition_for_work
 from lumenfold.sources.local import from_rows
 
 RANGE_STEP = 4096
@@ -66,5 +66,5 @@ def explode_range(df: DataFrame, length: str, name: str) -> DataFrame:
     """Repeat each row with `name` running from 0 to `length - 1`. Long ranges are shared among tasks."""
     last = F.col(length).cast("bigint") - 1
     steps = df.where(last >= 0).withColumn(name, F.explode(F.sequence(F.lit(0), last, F.lit(RANGE_STEP))))
-    steps = steps.repartition(shuffle_partitions(df), *steps.columns)
+    steps = partition_for_work(steps, *steps.columns)
     return steps.withColumn(name, F.explode(F.sequence(name, F.least(F.col(name) + (RANGE_STEP - 1), last))))

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 
 from lumenfold.sources.folders import materialize
 
+MIN_TASK_INPUT_BYTES = 2**20
+
 
 def _settings(df: DataFrame):
     return df.sparkSession._jsparkSession.sessionState().conf()
@@ -28,6 +30,18 @@ def shuffle_partitions(df: DataFrame) -> int:
     return _settings(df).numShufflePartitions()
 
 
+def partition_for_work(df: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by keys ahead of work that is large for the bytes shuffled, such as exploding rows.
+
+    Left to itself, Spark would merge such small partitions into a few busy tasks. So their number is
+    fixed: the session's number of shuffle partitions, or for a small input just enough for all cores.
+    """
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    input_bytes = sum(int(leaves.apply(no).stats().sizeInBytes()) for no in range(leaves.size()))
+    enough = max(df.sparkSession.sparkContext.defaultParallelism, input_bytes // MIN_TASK_INPUT_BYTES)
+    return df.repartition(min(shuffle_partitions(df), enough), *keys)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a part of an input that has too few splits, ahead of costly work on each row.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lumenfold.operators.batches import arrow_schema, map_row_stream
-from lumenfold.operators.sizes import shuffle_partitions
+from lumenfold.operators.sizes import partition_for_work
 
 
 def map_rows(df: DataFrame, function: Callable, inputs: Sequence[str], name: str, data_type: str) -> DataFrame:
@@ -73,7 +73,7 @@ def reduce_with(
     if not by:
         return map_row_stream(map_row_stream(rows, fold, schema).repartition(1), fold, schema)
     partial = map_row_stream(rows.sortWithinPartitions(*by), fold, schema)
-    return map_row_stream(partial.repartition(shuffle_partitions(df), *by).sortWithinPartitions(*by), fold, schema)
+    return map_row_stream(partition_for_work(partial, *by).sortWithinPartitions(*by), fold, schema)
 
 
 def sql_query(spark: SparkSession, text: str, **views: DataFrame) -> DataFrame:

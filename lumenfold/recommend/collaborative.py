@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from lumenfold.operators.joins import join_lookup
 from lumenfold.operators.ranking import top_per_group
-from lumenfold.operators.sizes import shuffle_partitions
+from lumenfold.operators.sets import append_rows
+from lumenfold.operators.sizes import partition_for_work
 from lumenfold.recommend.feedback import PAIR, Opinions
 from lumenfold.recommend.neighbors import DECIMALS
 
@@ -29,10 +30,9 @@ def collaborative_lists(opinions: Opinions, neighbors: DataFrame, n: int) -> Dat
 def blend_lists(content: DataFrame, collaborative: DataFrame, n: int, content_weight: float = 0.5) -> DataFrame:
     """Blend two short lists per user. Each score counts as its share of the best score on its own list."""
     parts = {"content_part": content, "collaborative_part": collaborative}
-    first, second = (rows.select(*PAIR, F.col("score").cast("double").alias(name)) for name, rows in parts.items())
+    scored = (rows.select(*PAIR, F.col("score").cast("double").alias(name)) for name, rows in parts.items())
     merged = (
-        first.unionByName(second, allowMissingColumns=True)
-        .repartition(shuffle_partitions(content), "user_id")
+        partition_for_work(append_rows(*scored), "user_id")
         .groupBy(*PAIR)
         .agg(*(F.max(name).alias(name) for name in parts))
     )

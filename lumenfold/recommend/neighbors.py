@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lumenfold.functions.columns import nested_literal
 from lumenfold.operators.joins import join_lookup
 from lumenfold.operators.ranking import top_per_group
-from lumenfold.operators.sizes import shuffle_partitions
+from lumenfold.operators.sizes import partition_for_work
 from lumenfold.sources.folders import materialize, materialize_counted
 
 BASKET_SIZE = 512
@@ -27,12 +27,7 @@ _PHOTO = "struct(photo_id, fans, hubs)"
 
 
 def _baskets(likes: DataFrame, *keys: str) -> DataFrame:
-    # The fixed number of partitions keeps Spark from merging them: baskets are small, their products are not.
-    return (
-        likes.repartition(shuffle_partitions(likes), *keys)
-        .groupBy(*keys)
-        .agg(F.expr(f"collect_list({_PHOTO}) AS photos"))
-    )
+    return partition_for_work(likes, *keys).groupBy(*keys).agg(F.expr(f"collect_list({_PHOTO}) AS photos"))
 
 
 def _tiles(left: DataFrame, right: DataFrame, basket_size: int) -> DataFrame:
@@ -48,7 +43,7 @@ def _tiles(left: DataFrame, right: DataFrame, basket_size: int) -> DataFrame:
 
     shapes = materialize(parts(left, "down").join(parts(right, "across"), "user_id"))
     tile = ["user_id", "down", "across"]
-    rows = side(left, "down", "across").repartition(shuffle_partitions(left), *tile)
+    rows = partition_for_work(side(left, "down", "across"), *tile)
     return rows.join(side(right, "across", "down").withColumnRenamed("photos", "others"), tile)
 
 

@@ -15,7 +15,7 @@ from lumenfold.images.acquisition import named_files
 from lumenfold.images.metadata import RECORD_SCHEMA, inspect_images, look_up_files, metadata_records, metadata_table
 from lumenfold.operators.joins import join_lookup, only_new
 from lumenfold.operators.validation import accepted, rejected
-from lumenfold.sources.folders import cached
+from lumenfold.sources.folders import materialize
 from lumenfold.sources.store import Store
 from lumenfold.streaming.runner import start
 
@@ -45,10 +45,10 @@ def extract_metadata(
         errors = store.appended(METADATA_ERRORS, ERRORS_SCHEMA)
         settled = _records(store).select("file_name").union(errors.where("reason != 'missing'").select("file_name"))
         names = only_new(accepted(batch).select("file_name").distinct(), settled, "file_name")
-        with cached(inspect_images(look_up_files(images(), names))) as inspected:
-            failed = only_new(rejected(inspected), errors, "file_name", "reason").select(*errors.columns)
-            store.append(METADATA, metadata_records(inspected), file_format="json")
-            store.append(METADATA_ERRORS, failed)
+        inspected = materialize(inspect_images(look_up_files(images(), names)))
+        failed = only_new(rejected(inspected), errors, "file_name", "reason").select(*errors.columns)
+        store.append(METADATA, metadata_records(inspected), file_format="json")
+        store.append(METADATA_ERRORS, failed)
         store.append(f"{METADATA}_rejected_messages", rejected(batch), no)
 
     return start(store, METADATA, named_files(messages), handle, every=every)

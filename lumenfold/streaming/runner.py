@@ -1,8 +1,9 @@
 """Reading folders as streams, and running a stream until it has caught up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -58,6 +59,25 @@ def stream_input(store: Store, data_dir: str, name: str, key: str) -> DataFrame:
     return follow_folder(path, table.schema, min(files_per_batch, MAX_FILES_PER_BATCH))
 
 
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for the queries that start within the block, where the session has not made its own choice.
+
+    State may grow with the data, so it lives in RocksDB. One machine needs no more state stores than cores.
+    """
+    defaults = dict(_ON_DISK_STATE)
+    if spark.sparkContext.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def start(
     store: Store, name: str, stream: DataFrame, handle: BatchHandler, mode: str = "append", every: str | None = None
 ) -> StreamingQuery:
@@ -65,19 +85,11 @@ def start(
 
     The query ends when it has caught up, unless `every` names an interval such as `"1 minute"`. After a
     stop Spark repeats the unfinished batch under the same number, so handlers write numbered batches.
-    State may grow with the data, so it lives in RocksDB unless the session has chosen a state store.
     """
-    settings = store.spark.conf
-    unset = [key for key in _ON_DISK_STATE if settings.get(key, None) is None]
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    try:
-        for key in unset:
-            settings.set(key, _ON_DISK_STATE[key])
+    with _state_defaults(store.spark):
         return writer.option("checkpointLocation", (store.root / "_checkpoints" / name).path).start()
-    finally:
-        for key in unset:
-            settings.unset(key)
 
 
 def finish(*queries: StreamingQuery) -> None:

@@ -31,8 +31,8 @@ def from_levels(red: ColumnOrName, green: ColumnOrName, blue: ColumnOrName) -> C
 
 
 def to_hex(color: ColumnOrName) -> Column:
-    digits = F.translate(F.hex(color), "ABCDEF", "abcdef")
-    return F.concat(F.lit("#"), F.lpad(digits, 6, "0"))
+    digits = nested_literal([f"{level:02x}" for level in range(256)], "array<string>")
+    return F.concat(F.lit("#"), *(F.get(digits, band(color, name)) for name in BAND_SHIFTS))
 
 
 def from_hex(text: ColumnOrName) -> Column:

@@ -1,6 +1,7 @@
 """What the classifiers share: class labels, prediction, and parameters that are stored as a table."""
 
 from collections.abc import Callable, Hashable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from typing import Protocol, Self
 
@@ -15,7 +16,6 @@ from lumenfold.sources.local import collect_bounded, from_rows
 
 FEATURES = "features"
 MAX_CLASSES = 1000
-PARAMETERS_SCHEMA = "name string, shape array<int>, numbers array<double>"
 
 # Rows to score at a time, so that wide intermediate matrices stay in the processor's cache.
 PIECE_ROWS = 512
@@ -62,11 +62,15 @@ class Examples:
     def with_features(self, features: Column) -> "Examples":
         return replace(self, rows=self.rows.withColumn(FEATURES, features))
 
-    def blocks(self, tier: Column | None = None):
+    def blocks(self, tier: Column | None = None) -> AbstractContextManager[Blocks]:
         label = self.classes.number(self.label)
         return cached_blocks(self.rows, self.keys, FEATURES, label=label, weight=self.weight, tier=tier, size=self.size)
 
 
+def parameters_schema(classes: Classes) -> str:
+    return f"name string, shape array<int>, numbers array<double>, classes array<{classes.data_type}>"
+
+
 @dataclass(frozen=True)
 class ArrayModel:
     """A classifier whose parameters are a few named arrays. Without any, it has seen no example."""
@@ -92,12 +96,17 @@ class ArrayModel:
         return df.withColumn(name, self.prediction())
 
     def table(self, spark: SparkSession) -> DataFrame:
-        rows = [(name, list(np.shape(array)), np.ravel(array).astype(float)) for name, array in self.parameters.items()]
-        return from_rows(spark, rows, PARAMETERS_SCHEMA)
+        """One row per parameter array, from which `from_table` restores the model."""
+        rows = [
+            (name, np.shape(array), np.ravel(array).astype(float), list(self.classes.values))
+            for name, array in self.parameters.items()
+        ]
+        return from_rows(spark, rows, parameters_schema(self.classes)).coalesce(1)
 
     @classmethod
-    def from_table(cls, table: DataFrame, classes: Classes) -> Self:
-        rows = table.select("name", "shape", "numbers").toArrow().to_pylist()
+    def from_table(cls, table: DataFrame) -> Self:
+        rows, label_type = table.toArrow().to_pylist(), table.schema["classes"].dataType.elementType
+        classes = Classes(rows[0]["classes"] if rows else [], label_type.simpleString())
         return cls(classes, {row["name"]: np.reshape(row["numbers"], row["shape"]) for row in rows})
 
 

@@ -85,10 +85,13 @@ def predict_trends(points: DataFrame, trends: DataFrame, by: str, x: str) -> Dat
 
 def fill_series(sums: DataFrame, trends: DataFrame, by: str, x: str, first: int, last: int) -> DataFrame:
     """Every `x` from `first` to `last` for each trend: `actual`, `predicted`, and `filled` from either."""
-    grid = trends.withColumn(x, F.explode(F.sequence(F.lit(first), F.lit(last))))
-    grid = grid.select(by, x, trend_at(F.col(x)).alias("predicted"))
-    return grid.join(sums, [by, x], "left").select(
-        by, x, "actual", "predicted", F.coalesce("actual", "predicted").alias("filled")
+    known = F.map_from_entries(F.collect_list(F.struct(x, "actual"))).alias("known")
+    # Joining before the grid is made keeps its rows out of the shuffle.
+    series = trends.join(sums.where(F.col(x).between(first, last)).groupBy(by).agg(known), by, "left")
+    return (
+        series.withColumn(x, F.explode(F.sequence(F.lit(first), F.lit(last))))
+        .select(by, x, F.col("known")[F.col(x)].alias("actual"), trend_at(F.col(x)).alias("predicted"))
+        .withColumn("filled", F.coalesce("actual", "predicted"))
     )
 
 

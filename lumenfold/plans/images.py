@@ -57,7 +57,10 @@ def _largest_first(palette: Clustering) -> list[tuple]:
 
 @job
 def image_folder_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every file with its size, digest, fetch path and the name of its metadata record."""
+    """List every file with its size, digest, fetch path and the name of its metadata record.
+
+    `images.metadata.look_up_files` gives the bytes behind such names, and reports the absent ones.
+    """
     return inventory(load_table(spark, data_dir, "image_files"))
 
 

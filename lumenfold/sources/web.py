@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumenfold.functions.arrays import or_empty
-from lumenfold.functions.columns import let
 from lumenfold.operators.batches import map_row_stream
 from lumenfold.operators.joins import join_lookup
 from lumenfold.sources.folders import materialize
@@ -50,18 +49,10 @@ def _is_redirect() -> Column:
 
 def _around_loops(trail: Column) -> Column:
     """A trail that has met a URL twice goes on in circles, so its remainder needs no lookups."""
-    different = F.size(F.array_distinct(trail))
-    entry = F.array_position(trail, F.get(trail, different)) - 1
-
-    def stop(no: Column) -> Column:
-        return F.get(
-            trail, F.when(no < different, no).otherwise(entry + (no - entry) % (different - entry)).cast("int")
-        )
-
-    return (
-        F.when(different < F.size(trail), F.transform(F.sequence(F.lit(0), F.lit(MAX_REDIRECTS - 1)), stop))
-        .otherwise(trail)
-    )
+    stops = F.array_distinct(trail)
+    entry = F.array_position(stops, F.get(trail, F.size(stops))).cast("int")
+    circles = F.flatten(F.array_repeat(F.slice(stops, entry, MAX_REDIRECTS), MAX_REDIRECTS))
+    return F.concat(stops, or_empty(circles))
 
 
 def _redirect_trails(responses: DataFrame) -> DataFrame:
@@ -72,11 +63,10 @@ def _redirect_trails(responses: DataFrame) -> DataFrame:
     """
     trails = responses.where(_is_redirect()).select("url", F.array("redirect_to").alias("trail"))
     for doublings in range(1, MAX_REDIRECTS.bit_length() + 1):
-        joined = join_lookup(
-            trails.withColumn("tip", F.element_at("trail", -1)), trails.toDF("tip", "onward"), "tip", "left"
-        )
-        longer = F.slice(F.concat("trail", or_empty("onward")), 1, MAX_REDIRECTS)
-        trails = materialize(joined.select("url", let(longer, _around_loops).alias("trail")))
+        tips = trails.withColumn("tip", F.element_at("trail", -1))
+        joined = join_lookup(tips, trails.toDF("tip", "onward"), "tip", "left")
+        longer = _around_loops(F.concat("trail", or_empty("onward")))
+        trails = materialize(joined.select("url", F.slice(longer, 1, MAX_REDIRECTS).alias("trail")))
         if trails.where(F.size("trail") == 2**doublings).isEmpty():
             break
     return trails

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lumenfold.learning.models import PARAMETERS_SCHEMA, ArrayModel, Classes, Estimator, Examples
+from lumenfold.learning.models import ArrayModel, Classes, Estimator, Examples, parameters_schema
 from lumenfold.sources.store import Store
 from lumenfold.streaming.runner import start
 
@@ -23,11 +23,10 @@ class OnlineModel:
 
     def latest(self) -> tuple[ArrayModel, int]:
         """The current model, and the number of examples that it has learned from."""
-        saved = self.store.appended(
-            self.name, f"{PARAMETERS_SCHEMA}, trained_rows bigint", self.store.batches(self.name)[-1:]
-        )
+        schema = f"{parameters_schema(self.classes)}, trained_rows bigint"
+        saved = self.store.appended(self.name, schema, self.store.batches(self.name)[-1:])
         counted = saved.select("trained_rows").first()
-        return self.estimator.model_type.from_table(saved, self.classes), counted[0] if counted else 0
+        return self.estimator.model_type.from_table(saved), counted[0] if counted else 0
 
     def learn(self, examples: DataFrame, keys: Sequence[str], label: str, every: str | None = None) -> StreamingQuery:
         """Train on a stream of examples. Those whose label is none of the classes are skipped."""

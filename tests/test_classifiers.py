@@ -214,7 +214,7 @@ def test_a_ring_is_learned_over_many_blocks_and_the_model_survives_storage(spark
     points = np.random.default_rng(0).normal(size=(1200, 2))
     examples = examples_of(spark, points, np.linalg.norm(points, axis=1) > 1.2)
     model = estimator.fit(examples)
-    loaded = type(model).from_table(Store(spark, output_dir).publish("model", model.table(spark)), examples.classes)
+    loaded = type(model).from_table(Store(spark, output_dir).publish("model", model.table(spark)))
     assert training_accuracy(loaded, examples) == training_accuracy(model, examples) > 0.97
 
 

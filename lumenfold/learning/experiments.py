@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumenfold.learning.metrics import classification_report, confusion_counts, confusion_matrix
+from lumenfold.learning.metrics import classification_report, confusion_counts, confusion_matrix, overall_scores
 from lumenfold.learning.models import FEATURES, ArrayModel
 from lumenfold.operators.sizes import spread
 from lumenfold.sources.store import Store
@@ -30,3 +30,12 @@ def publish_scores(
     counts = confusion_counts(predictions, label, by=by)
     tables = {"report": classification_report(counts, by), "confusion": confusion_matrix(counts, by), **others}
     store.publish_all({f"{name}_{part}": table for part, table in tables.items()})
+
+
+def compare_models(
+    store: Store, name: str, models: Mapping[tuple, ArrayModel], by: Sequence[str], test: DataFrame, label: str
+) -> DataFrame:
+    """Publish the test predictions, reports and confusion matrices of several models, and give their overall scores."""
+    predictions = store.publish(f"{name}_predictions", predict_with_all(test, models, by))
+    publish_scores(store, name, predictions, label, by)
+    return overall_scores(confusion_counts(predictions, label, by=by), by)

@@ -1,6 +1,6 @@
 """How good predictions are. Everything follows from one small table of confusion counts.
 
-Columns named in `by` tell several models apart, so they are all judged in one scan.
+Columns named in `by` tell several models apart, so they are all scored in one scan.
 """
 
 from collections.abc import Sequence
@@ -63,9 +63,11 @@ def overall_scores(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def confusion_matrix(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every cell, empty ones included, with its share of the actual and of the predicted class."""
     classes = F.array_union(F.collect_set("actual"), F.collect_set("predicted"))
-    grid = counts.groupBy(*by).agg(classes.alias("classes"))
     grid = (
-        grid.withColumn("actual", F.explode("classes")).select(*by, "actual", F.explode("classes").alias("predicted"))
+        counts.groupBy(*by)
+        .agg(classes.alias("classes"))
+        .withColumn("actual", F.explode("classes"))
+        .select(*by, "actual", F.explode("classes").alias("predicted"))
     )
     cells = grid.join(counts, grid.columns, "left").fillna(0, ["cases"])
     return cells.withColumns(

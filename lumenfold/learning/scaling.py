@@ -21,12 +21,14 @@ class Spread(NamedTuple):
     maximum: float | None
 
     @property
-    def deviation(self) -> float:
-        return self.variance**0.5 if self.variance and self.minimum != self.maximum else 1.0
+    def is_constant(self) -> bool:
+        return self.minimum == self.maximum
 
-    @property
-    def width(self) -> float:
-        return self.maximum - self.minimum if self.minimum != self.maximum else 1.0
+    def standardized(self) -> Column:
+        return (F.col(self.feature) - self.mean) / (1.0 if self.is_constant else self.variance**0.5)
+
+    def along_range(self) -> Column:
+        return (F.col(self.feature) - self.minimum) / (1.0 if self.is_constant else self.maximum - self.minimum)
 
 
 @dataclass(frozen=True)
@@ -37,12 +39,9 @@ class Scaler:
 
     @classmethod
     def fit(cls, train: DataFrame, columns: Sequence[str]) -> "Scaler":
-        summaries = (
-            f"struct(avg({name}), var_pop({name}), double(min({name})), double(max({name})))" for name in columns
-        )
-        return cls(
-            [Spread(name, *found) for name, found in zip(columns, train.selectExpr(*summaries).first(), strict=True)]
-        )
+        statistics = (F.avg, F.var_pop, F.min, F.max)
+        summary = train.select(*(F.array(*(of(name) for of in statistics)) for name in columns)).first()
+        return cls([Spread(name, *found) for name, found in zip(columns, summary, strict=True)])
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "Scaler":
@@ -53,23 +52,15 @@ class Scaler:
         return from_rows(spark, [(no, *spread) for no, spread in enumerate(self.spreads)], schema)
 
     def standardized(self) -> Column:
-        return F.array(*((F.col(each.feature) - each.mean) / each.deviation for each in self.spreads))
+        return F.array(*(each.standardized() for each in self.spreads))
 
     def unit_ranged(self) -> Column:
         """The training range of each column, mapped onto 0 to 1. A constant column is 0 throughout."""
-        varies = [float(each.minimum != each.maximum) for each in self.spreads]
-        return F.array(
-            *(
-                factor * (F.col(each.feature) - each.minimum) / each.width
-                for factor, each in zip(varies, self.spreads, strict=True)
-            )
-        )
+        return F.array(*(F.lit(0.0) if each.is_constant else each.along_range() for each in self.spreads))
 
     def ranged(self, low: float, high: float) -> Column:
         """The training range of each column, mapped onto `low` to `high`."""
-        return F.array(
-            *(low + (high - low) * (F.col(each.feature) - each.minimum) / each.width for each in self.spreads)
-        )
+        return F.array(*(low + (high - low) * each.along_range() for each in self.spreads))
 
 
 def polynomial_terms(columns: Sequence[str], degree: int) -> Column:

@@ -17,9 +17,8 @@ def _salt_counts(df: DataFrame, key_hash: Column) -> Column:
 
     The parts of all keys together number at most `SALTS_PER_PARTITION` per shuffle partition.
     """
-    frequent, rows = (
-        df.select(key_hash.alias("key")).selectExpr(f"approx_top_k(key, {MAX_HOT_KEYS})", "count(*)").first()
-    )
+    hashes = df.select(key_hash.alias("key"))
+    frequent, rows = hashes.selectExpr(f"approx_top_k(key, {MAX_HOT_KEYS})", "count(*)").first()
     budget = SALTS_PER_PARTITION * shuffle_partitions(df)
     hot = {key: parts for key, count in frequent if (parts := budget * count // rows) > 1}
     hot_no = F.array_position(nested_literal(list(hot), "array<bigint>"), key_hash).cast("int")
@@ -50,6 +49,7 @@ def join_lookup(
     key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
     salts = _salt_counts(facts if keys_from is None else keys_from, key_hash)
     # The salt is a function of the row, so a retried task sends each row to the same partition again.
+    # Exact copies share their salt; adaptive execution splits the partition that they fill.
     hashable = [name for name, data_type in facts.dtypes if "map<" not in data_type]
     salted = facts.withColumn("_salt", F.pmod(F.hash(*hashable), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

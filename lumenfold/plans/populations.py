@@ -1,5 +1,7 @@
 """Jobs on head counts: summaries, rankings, trends and clusters of cities."""
 
+from operator import itemgetter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,17 +150,15 @@ def cluster_cities(
         .withColumnsRenamed({"cityLabel": "city_label", "year": "founded_year"})
         .withColumns({"founded_year": year_number("founded_year"), POPULATION: whole_number(POPULATION, 9)})
     )
-    recent = (
-        Store(spark, output_dir).sift("cities", require(records, *city)).where(F.col("founded_year") > FOUNDED_AFTER)
-    )
+    valid = Store(spark, output_dir).sift("cities", require(records, *city))
+    recent = valid.where(F.col("founded_year") > FOUNDED_AFTER)
     cities, size = materialize_counted(group_count(recent, city, name="copies"))
 
-    point = F.array(POPULATION, "founded_year")
+    point = F.array("founded_year", POPULATION)
     with cached_blocks(cities, city, point, weight="copies", size=size) as blocks:
         clustered = cities.withColumn("nearest", kmeans(blocks, k, starts).assign(point))
-    centers = (
-        clustered.groupBy("nearest").agg(*(F.expr(f"sum(double({name}) * copies) / sum(copies)") for name in city[1:]))
-    )
-    numbered = [(no, *center) for no, center in enumerate(sorted(centers.collect(), key=lambda center: center[::-1]))]
+    exact_means = (F.expr(f"sum(double({name}) * copies) / sum(copies) AS {name}") for name in city[1:])
+    found = clustered.groupBy("nearest").agg(*exact_means).collect()
+    numbered = [(no, *center) for no, center in enumerate(sorted(found, key=itemgetter(POPULATION, "founded_year")))]
     centers = from_rows(spark, numbered, "cluster_no int, nearest int, center_year double, center_population double")
     return clustered.join(F.broadcast(centers), "nearest").drop("nearest")

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from lumenfold.functions.columns import all_of
 from lumenfold.functions.draws import SEED
 from lumenfold.functions.numbers import is_finite
-from lumenfold.learning.experiments import predict_with_all, publish_scores
-from lumenfold.learning.metrics import confusion_counts, overall_scores
+from lumenfold.learning.experiments import publish_scores
 from lumenfold.learning.models import FEATURES, Estimator, Examples, fit_together
 from lumenfold.learning.neural import NeuralNetwork
 from lumenfold.learning.perceptron import Perceptron
@@ -36,15 +35,13 @@ def _is_measured() -> Column:
 
 
 def _checked_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return check(
-        load_table(spark, data_dir, "wine_samples"), no_cultivar=F.isnotnull(LABEL), incomplete_measures=_is_measured()
-    )
+    samples = load_table(spark, data_dir, "wine_samples")
+    return check(samples, no_cultivar=F.isnotnull(LABEL), incomplete_measures=_is_measured())
 
 
 def _all_examples(spark: SparkSession, data_dir: str) -> Examples:
-    return Examples.of(
-        accepted(_checked_samples(spark, data_dir)).withColumn(FEATURES, F.array(*MEASURES)), [KEY], LABEL
-    )
+    usable = accepted(_checked_samples(spark, data_dir))
+    return Examples.of(usable.withColumn(FEATURES, F.array(*MEASURES)), [KEY], LABEL)
 
 
 def _classify(
@@ -57,13 +54,12 @@ def _classify(
     features = scaler.standardized()
     model = estimator.fit(Examples.of(split.train.withColumn(FEATURES, features), [KEY], LABEL))
 
-    predictions = (
-        model.predict(split.labelled.withColumn(FEATURES, features)).select(KEY, LABEL, "split_name", "predicted")
-    )
-    predictions = store.publish(f"{name}_predictions", predictions)
-    fitted = {"nodes": model.save(store, f"{name}_model", MEASURES)} if isinstance(model, TreeModel) else {
-        "model": model.table(spark)
-    }
+    predicted = model.predict(split.labelled.withColumn(FEATURES, features))
+    predictions = store.publish(f"{name}_predictions", predicted.select(KEY, LABEL, "split_name", "predicted"))
+    if isinstance(model, TreeModel):
+        fitted = {"nodes": model.save(store, f"{name}_model", MEASURES)}
+    else:
+        fitted = {"model": model.table(spark)}
     tested = predictions.where("split_name = 'test'")
     publish_scores(store, name, tested, LABEL, scaling=scaler.table(spark), rejected=rejected(samples), **fitted)
     return predictions
@@ -104,9 +100,8 @@ def polynomial_features(spark: SparkSession, data_dir: str, *, degree: int = 2)
 @job
 def random_split_exact(spark: SparkSession, data_dir: str, *, train_percent: int = 80, seed: int = SEED) -> DataFrame:
     """Split the samples at random into sets of exact sizes, repeatably."""
-    split = random_split(
-        load_table(spark, data_dir, "wine_samples").select(KEY, LABEL), KEY, floor_percent(train_percent), seed=seed
-    )
+    samples = load_table(spark, data_dir, "wine_samples").select(KEY, LABEL)
+    split = random_split(samples, KEY, floor_percent(train_percent), seed=seed)
     return split.labelled.withColumn("test_rows", F.lit(split.test_rows).cast("bigint"))
 
 
@@ -150,22 +145,17 @@ def wine_kernel_svm(spark: SparkSession, data_dir: str, output_dir: str | None =
 @job
 def compare_svm_kernels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare linear, RBF and polynomial support vector classifiers on one split. All fits share their passes."""
-    store = Store(spark, output_dir)
     split = random_split(accepted(_checked_samples(spark, data_dir)), KEY, floor_percent(67))
     features = Scaler.fit(split.train, MEASURES).unit_ranged()
     train, test = (rows.select(KEY, LABEL, features.alias(FEATURES)) for rows in (split.train, split.test))
-    fitted = fit_together(
-        Examples.of(train, [KEY], LABEL), {kernel: SupportVectors(kernel, gamma=10) for kernel in KERNELS}
-    )
+    estimators = {kernel: SupportVectors(kernel, gamma=10) for kernel in KERNELS}
+    fitted = fit_together(Examples.of(train, [KEY], LABEL), estimators)
 
-    by = ["kernel"]
-    predictions = store.publish(
-        "kernels_predictions", predict_with_all(test, {key[:1]: model for key, model in fitted.items()}, by)
-    )
-    publish_scores(store, "kernels", predictions, LABEL, by)
+    models = {(kernel,): model for (kernel, _), model in fitted.items()}
+    scores = compare_models(Store(spark, output_dir), "kernels", models, ["kernel"], test, LABEL)
     sizes = [(kernel, split.train_rows, split.test_rows) for kernel in KERNELS]
     fits = from_rows(spark, sizes, "kernel string, train_rows bigint, test_rows bigint")
-    return fits.join(overall_scores(confusion_counts(predictions, LABEL, by=by), by), by, "left").fillna(0, ["correct"])
+    return fits.join(scores, "kernel", "left").fillna(0, ["correct"])
 
 
 @job

@@ -11,7 +11,7 @@ from lumenfold.recommend.feedback import PAIR
 def evaluate(lists: Mapping[str, DataFrame], targets: DataFrame, users: DataFrame, n: int) -> DataFrame:
     """Hits, precision, recall and hit rate of each recommender's lists of `n` photos.
 
-    Judged are the distinct `users` with at least one of the distinct `targets`; one without a list has no hits.
+    It covers the distinct `users` with at least one of the distinct `targets`; one without a list has no hits.
     """
     marked = targets
     for no, rows in enumerate(lists.values()):

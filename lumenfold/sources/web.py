@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from lumenfold.functions.arrays import or_empty
 from lumenfold.operators.batches import map_row_stream
 from lumenfold.operators.joins import join_lookup
+from lumenfold.operators.sizes import fits_broadcast
 from lumenfold.sources.folders import materialize
 
 REDIRECT_STATUSES = (301, 302, 303, 307, 308)
@@ -31,7 +32,7 @@ FETCH_SCHEMA = "url string, final_url string, redirects int, final_status int, f
 Fetcher = Callable[[DataFrame], DataFrame]
 
 
-def _judged(outcomes: DataFrame) -> DataFrame:
+def _with_failures(outcomes: DataFrame) -> DataFrame:
     failure = (
         F.when(F.col("still_redirects"), "too_many_redirects")
         .when(F.col("final_status").isNull(), "no_answer")
@@ -86,7 +87,12 @@ def recorded_web(responses: DataFrame) -> Fetcher:
             _is_redirect().alias("still_redirects"),
             F.col("body_bytes").alias("content"),
         )
-        return _judged(join_lookup(targets, answers, "final_url", "left"))
+        if not fits_broadcast(answers):
+            # A short list of URLs must not shuffle the bodies of a whole archive.
+            targets = materialize(targets)
+            if fits_broadcast(targets):
+                answers = answers.join(F.broadcast(targets), "final_url", "left_semi")
+        return _with_failures(join_lookup(targets, answers, "final_url", "left"))
 
     return fetch
 
@@ -145,6 +151,6 @@ def live_web(
                 yield from pool.map(follow, chunk)
 
     def fetch(urls: DataFrame) -> DataFrame:
-        return _judged(map_row_stream(urls.select("url").repartition(tasks, "url"), fetch_partition, _OUTCOME))
+        return _with_failures(map_row_stream(urls.select("url").repartition(tasks, "url"), fetch_partition, _OUTCOME))
 
     return fetch

@@ -29,8 +29,8 @@ COPIES_SCHEMA = "file_name string, message_id bigint, file_bytes binary"
 ImageSource = Callable[[], DataFrame]
 
 
-def _records(store: Store, batches: list[int] | None = None) -> DataFrame:
-    return metadata_table(store.appended(METADATA, RECORD_SCHEMA, batches, "json"))
+def _records(store: Store) -> DataFrame:
+    return metadata_table(store.appended(METADATA, RECORD_SCHEMA, file_format="json"))
 
 
 def extract_metadata(
@@ -56,12 +56,12 @@ def extract_metadata(
 
 def metadata_outcomes(store: Store) -> DataFrame:
     """One row per announced name, with its `outcome`: `ok` and the metadata, `unreadable` or `missing`."""
-    errors = (
-        store.appended(METADATA_ERRORS, ERRORS_SCHEMA).groupBy("file_name").agg(F.max("file_size").alias("file_size"))
-    )
     records = _records(store)
     failed = (
-        only_new(errors, records, "file_name").withColumn("outcome", F.expr("nvl2(file_size, 'unreadable', 'missing')"))
+        only_new(store.appended(METADATA_ERRORS, ERRORS_SCHEMA), records, "file_name")
+        .groupBy("file_name")
+        .agg(F.max("file_size").alias("file_size"))
+        .withColumn("outcome", F.expr("nvl2(file_size, 'unreadable', 'missing')"))
     )
     return records.withColumn("outcome", F.lit("ok")).unionByName(failed, allowMissingColumns=True)
 

@@ -39,6 +39,5 @@ class OnlineModel:
             total = F.lit(trained_rows + size).cast("bigint")
             self.store.append(self.name, model.table(self.store.spark).withColumn("trained_rows", total), no)
 
-        return start(
-            self.store, self.name, examples.where(F.col(label).isin(*self.classes.values)), handle, every=every
-        )
+        known = examples.where(F.col(label).isin(*self.classes.values))
+        return start(self.store, self.name, known, handle, every=every)

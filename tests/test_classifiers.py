@@ -1,4 +1,4 @@
-"""Classifiers, judged on held-out rows against the nearest-mean baseline and on problems with known answers."""
+"""Classifiers, measured on held-out rows against the nearest-mean baseline and on problems with known answers."""
 
 from collections import Counter
 from itertools import product

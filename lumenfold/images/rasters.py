@@ -10,6 +10,10 @@ from lumenfold.images.headers import BmpLayout, Unreadable, png_chunks, read_hea
 PNG_SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 PNG_PALETTE = 3
 
+# The red, green and blue bits of a BMP pixel by its depth, unless the file declares its own bit fields.
+BMP_MASKS = {16: (0x7C00, 0x03E0, 0x001F), 32: (0xFF0000, 0x00FF00, 0x0000FF)}
+BMP_BIT_FIELDS = 3
+
 # First row, first column, row step and column step of each pass over a PNG image, without and with interlacing.
 PNG_PASSES = (
     ((0, 0, 1, 1),),
@@ -68,7 +72,7 @@ def _png_pixels(data: bytes) -> np.ndarray:
             restored = _unfilter(rows.reshape(len(part), -1), max(1, bands * bits // 8))
             part[:] = _samples(restored, bits, count).reshape(part.shape)
     if color_type == PNG_PALETTE:
-        return np.frombuffer(single[b"PLTE"], np.uint8).reshape(-1, 3)[image[..., 0]]
+        return np.frombuffer(bytes(single[b"PLTE"]).ljust(3 * 256, b"\0"), np.uint8).reshape(-1, 3)[image[..., 0]]
     if bands < 3:
         return (image[..., :1] * np.uint8(255 // (2 ** min(bits, 8) - 1))).repeat(3, axis=2)
     return image[..., :3]
@@ -76,15 +80,18 @@ def _png_pixels(data: bytes) -> np.ndarray:
 
 def _bmp_pixels(data: bytes) -> np.ndarray:
     layout = BmpLayout.read(data)
-    if layout.compression or layout.depth == 16:
+    if layout.compression not in (0, BMP_BIT_FIELDS):
         raise Unreadable("unsupported_variant")
     rows = np.frombuffer(data, np.uint8, layout.stride * abs(layout.height), layout.offset).reshape(-1, layout.stride)
+    rows = rows[::-1] if layout.height > 0 else rows
     if layout.depth <= 8:
         palette = np.frombuffer(data[14 + layout.header_size : layout.offset], np.uint8).reshape(-1, 4)
-        stored = palette[_samples(rows, layout.depth, layout.width)]
-    else:
-        stored = rows[:, : layout.width * layout.depth // 8].reshape(len(rows), layout.width, -1)
-    return stored[:: -1 if layout.height > 0 else 1, :, 2::-1]
+        return palette[_samples(rows, layout.depth, layout.width), 2::-1]
+    if layout.depth == 24:
+        return rows[:, : 3 * layout.width].reshape(len(rows), -1, 3)[..., ::-1]
+    masks = np.array(struct.unpack_from("<3I", data, 54) if layout.compression else BMP_MASKS[layout.depth])
+    words = rows.view(f"<u{layout.depth // 8}")[:, : layout.width, None]
+    return ((words & masks) * 255 // np.maximum(masks, 1)).astype(np.uint8)
 
 
 def lossless_pixels(data: bytes) -> np.ndarray:

@@ -58,7 +58,11 @@ def all_images(store: Store, data_dir: str) -> DataFrame:
 def fetch_image_urls(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, live: bool = False
 ) -> DataFrame:
-    """Fetch every image URL of the knowledge graph, following redirects, and report each result or failure."""
+    """Fetch every image URL of the knowledge graph, following redirects, and report each result or failure.
+
+    `failure` is `too_many_redirects` (more than thirty, as in a loop), `no_answer`, `http_error` or null.
+    The results are published with their content.
+    """
     urls = load_table(spark, data_dir, "graph_triples").where("pred = 'image'").selectExpr("obj AS url").distinct()
     fetched = Store(spark, output_dir).publish("fetched", _web(spark, data_dir, live)(urls))
     return fetched.withColumn("content_sha256", F.sha2("content", 256)).drop("content")
@@ -68,7 +72,11 @@ def fetch_image_urls(
 def download_city_images(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, live: bool = False
 ) -> DataFrame:
-    """Download the pictures that query replies name, skipping stored names, and announce them on the queue."""
+    """Download the pictures that query replies name, skipping stored names, and announce them on the queue.
+
+    Each URL's `outcome` is `bad_name` (its path names no file), `known` (the name is stored already),
+    `failed`, `duplicate` (a smaller URL supplied the name) or `stored`.
+    """
     store = Store(spark, output_dir)
     known = load_table(spark, data_dir, "image_files")
     report = download_images(store, _picture_urls(store, data_dir), _web(spark, data_dir, live), known)
@@ -130,7 +138,11 @@ def download_entity_pages(
     link: str = ENCYCLOPEDIA,
     live: bool = False,
 ) -> DataFrame:
-    """Save all entity pages of a site, and count the comma-separated pieces that link to the encyclopedia."""
+    """Save all entity pages of a site, and count the comma-separated pieces that link to the encyclopedia.
+
+    A rerun fetches only the pages that are not saved yet. `link_tokens` is null for a page that could not
+    be saved.
+    """
     urls = load_table(spark, data_dir, "web_responses").select("url").where(F.col("url").startswith(site))
     saved = download_pages(Store(spark, output_dir), urls, _web(spark, data_dir, live))
     links = saved.select("url", matching_tokens(utf8_text("content"), ",", link).alias("link_tokens"))
@@ -153,7 +165,11 @@ def _consume_queue(store: Store, data_dir: str, consumer: Callable[..., Streamin
 
 @job
 def stream_image_metadata(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Consume the queue, and keep one metadata record with size, format and EXIF data per announced image."""
+    """Consume the queue, and keep one metadata record with size, format and EXIF data per announced image.
+
+    A message is a file name as a JSON string. Each name's `outcome` is `ok`, `missing` or `unreadable`; the
+    other columns are null unless it is `ok`.
+    """
     store = Store(spark, output_dir)
     _consume_queue(store, data_dir, extract_metadata)
     return metadata_outcomes(store).selectExpr(

@@ -47,7 +47,10 @@ def annotate_images(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 @job
 def import_annotation_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the JSON annotation files into a typed table, and set invalid files and records aside."""
+    """Load the JSON annotation files into a typed table, and set invalid files and records aside.
+
+    A record needs a non-empty name and a size `WxH` of two positive numbers. A missing list becomes empty.
+    """
     lists = ["dominant_colors", "auto_tags", "user_tags"]
     records = _annotation_records(spark, data_dir).withColumns({name: or_empty(name) for name in lists})
     valid = Store(spark, output_dir).sift("imported_annotations", records)
@@ -56,7 +59,11 @@ def import_annotation_files(spark: SparkSession, data_dir: str, output_dir: str
 
 @job
 def upsert_photo_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the exported annotations into a new version of the catalog, and report what happened to each photo."""
+    """Merge the exported annotations into a new version of the catalog, and report what happened to each photo.
+
+    For each name, the last valid record of the file with the greatest path wins. It sets the size class,
+    the orientation and the automatic tags. The input catalog is not changed.
+    """
     store = Store(spark, output_dir)
     catalog = store.publish(
         "catalog", upsert_photos(load_table(spark, data_dir, "photos"), exported_changes(store, data_dir))
@@ -67,7 +74,11 @@ def upsert_photo_catalog(spark: SparkSession, data_dir: str, output_dir: str | N
 
 @job
 def merge_user_tags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean the tags that users typed, and merge them with each photo's automatic tags."""
+    """Clean the tags that users typed, and merge them with each photo's automatic tags.
+
+    Cleaning removes outer blanks and leading `#`, and lowers the case. Every feedback row counts, whatever
+    its verdict or age.
+    """
     tagged = merge_tags(load_table(spark, data_dir, "photos"), load_table(spark, data_dir, "photo_feedback"))
     return (
         Store(spark, output_dir)

@@ -29,7 +29,11 @@ def feedback_in_time_order(feedback: DataFrame) -> Numbered:
 
 @job
 def user_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build each user's profile: the three favorite colors, tags, sizes and orientations, with weights."""
+    """Build each user's profile: the three favorite colors, tags, sizes and orientations, with weights.
+
+    As everywhere, a user likes a photo if their latest feedback on it says Favorite. A value's `weight` is
+    the share of the user's liked photos that have it.
+    """
     return Store(spark, output_dir).publish("profiles", preference_profiles(load_opinions(spark, data_dir)))
 
 
@@ -49,7 +53,11 @@ def selected_photos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def number_and_slice_feedback(spark: SparkSession, data_dir: str, *, train_percent: int = 80) -> DataFrame:
-    """Number all feedback by time, and cut it into an earlier training slice and a later test slice."""
+    """Number all feedback by time, and cut it into an earlier training slice and a later test slice.
+
+    Repeated rows count once, and late rows take their place by time. `feedback_in_time_order` offers any
+    other slice.
+    """
     numbered = feedback_in_time_order(load_table(spark, data_dir, "photo_feedback"))
     cut = floor_percent(train_percent)(numbered.size)
     train, test = numbered.head(cut), numbered.slice(cut)
@@ -58,7 +66,11 @@ def number_and_slice_feedback(spark: SparkSession, data_dir: str, *, train_perce
 
 @job
 def update_favorite_sets(spark: SparkSession, data_dir: str, *, since: str = "2024-01-01") -> DataFrame:
-    """Update each user's set of favorites with the additions and removals of a later period."""
+    """Update each user's set of favorites with the additions and removals of a later period.
+
+    From `since` on, any Favorite adds a photo and any NotFavorite removes it. Removal wins, whatever the
+    order.
+    """
     feedback, earlier = load_table(spark, data_dir, "photo_feedback"), rated_before(since)
     old, added, removed = (
         earlier & is_favorite(),
@@ -70,7 +82,10 @@ def update_favorite_sets(spark: SparkSession, data_dir: str, *, since: str = "20
 
 @job
 def user_tag_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a dictionary of tag counts per user, edit it, and list it by key and by count."""
+    """Keep a dictionary of tag counts per user, edit it, and list it by key and by count.
+
+    Tags count exactly as typed. The job looks up `harbor`, deletes the empty tag and sets `skyline` to 0.
+    """
 
     def listed(entries: Column) -> Column:
         return F.transform(entries, lambda entry: F.concat_ws("=", entry["key"], entry["value"]))

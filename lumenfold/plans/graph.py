@@ -26,7 +26,10 @@ def city_images(triples: DataFrame) -> DataFrame:
 
 @job
 def article_subject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the articles with an English title per subject and year after 2010."""
+    """Count the articles with an English title per subject and year after 2010.
+
+    An article with several subjects or years counts under each. Subjects that share an English label merge.
+    """
     triples = load_table(spark, data_dir, "graph_triples")
     articles = entity_table(
         subjects(triples, "article", "scientific_article"),
@@ -44,7 +47,10 @@ def article_subject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def heritage_site_markers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the world heritage sites with their country, English label and position, as markers for a map."""
+    """List the world heritage sites with their country, English label and position, as markers for a map.
+
+    A site whose coordinates are malformed or off the globe stays, without a position.
+    """
     triples = load_table(spark, data_dir, "graph_triples")
     sites = entity_table(
         subjects(triples, "site_id", "world_heritage", pred="heritage_status"),

@@ -77,7 +77,10 @@ def export_image_folder(spark: SparkSession, data_dir: str, output_dir: str | No
 
 @job
 def image_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report every file's format, size and color mode, and flag the files that are no complete image."""
+    """Report every file's format, size and color mode, and flag the files that are no complete image.
+
+    A file is recognized by its content, not its name. Sizes are as stored, before any EXIF rotation.
+    """
     return inspect_images(load_table(spark, data_dir, "image_files")).selectExpr(
         "file_name",
         "file_size",
@@ -117,7 +120,11 @@ def top_intensities(spark: SparkSession, data_dir: str, *, n: int = 20) -> DataF
 
 @job
 def dominant_colors(spark: SparkSession, data_dir: str, *, k: int = 4) -> DataFrame:
-    """Find the predominant colors of every image, with their pixel counts and shares, largest first."""
+    """Find the predominant colors of every image, with their pixel counts and shares, largest first.
+
+    The colors are the centers of k-means over the image's pixels. An image with fewer than `k` colors has
+    fewer rows.
+    """
     palettes = accepted(image_palettes(_images(spark, data_dir), k))
     return palettes.select("file_name", "pixel_total", F.posexplode(F.arrays_zip("colors", "pixel_counts"))).selectExpr(
         "file_name",
@@ -142,7 +149,11 @@ def quantize_images(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataF
 def palette_size_sweep(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, smallest: int = 2, largest: int = 21
 ) -> DataFrame:
-    """Cluster the collection's pixels for every palette size in a range, and record each size's computing time."""
+    """Cluster the collection's pixels for every palette size in a range, and record each size's computing time.
+
+    The sum of `squared_error` per `k` shows where a larger palette stops paying off. Only lossless images
+    take part, because JPEG levels vary by decoder.
+    """
     with pooled_pixels(_images(spark, data_dir)) as pixels:
         fitted = pool_palettes(pixels, range(smallest, largest + 1))
     palettes = {k: palette for k, palette in fitted.items() if len(palette.centers) == k}

@@ -31,7 +31,11 @@ CODE_NAMES = {"language_label": "language_code", "paradigm_label": "paradigm_cod
 
 @job
 def languages_per_year(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read the JSON files of languages, type their records and count the releases of each year."""
+    """Read the JSON files of languages, type their records and count the releases of each year.
+
+    A record needs a `languageLabel` and a `year` of one to four digits. A file that is no whole JSON array
+    gives no records. Repeated records count each time; `distinct_labels` does not.
+    """
     store = Store(spark, output_dir)
     files = matching(load_table(spark, data_dir, "data_files"), "languages/*.json")
     records = json_records(files, "languageLabel string, year string").select(
@@ -53,7 +57,11 @@ def languages_per_year(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 @job
 def load_delimited_languages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the comma- and tab-separated files of languages into one typed table, counting repeated lines."""
+    """Load the comma- and tab-separated files of languages into one typed table, counting repeated lines.
+
+    Each file's first line is its header. A valid line has exactly a non-empty name and a year of one to
+    four digits. Nothing is trimmed.
+    """
     files = load_table(spark, data_dir, "data_files")
     fields = ["language_label", "release_year"]
     lines = append_rows(
@@ -71,7 +79,10 @@ def load_delimited_languages(spark: SparkSession, data_dir: str, output_dir: str
 
 @job
 def convert_language_formats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the language table as Parquet, ORC and CSV, and return what each format reads back."""
+    """Write the language table as Parquet, ORC and CSV, and return what each format reads back.
+
+    Every format keeps nulls apart from empty text, and keeps quotes, line breaks and outer white space.
+    """
     store, records = Store(spark, output_dir), load_table(spark, data_dir, "language_records")
     return append_rows(
         *(

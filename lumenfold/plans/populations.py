@@ -94,7 +94,11 @@ def pair_rankings_by_position(spark: SparkSession, data_dir: str, *, then: int =
 def population_linear_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, train_rows: int = 40
 ) -> DataFrame:
-    """Fit a line to each place's first figures from 1960, and measure its error on the later ones."""
+    """Fit a line to each place's first figures from 1960, and measure its error on the later ones.
+
+    Figures are ordered by year, then size, and repeats count. A place needs two different training years.
+    The prediction for each later figure is published.
+    """
     train, test = _earlier_and_later(spark, data_dir, train_rows)
     lines = materialize(fit_trends(sums_by_x(train, PLACE, YEAR, POPULATION), PLACE, YEAR, [1]))
     predictions = predict_trends(test, lines, PLACE, YEAR).select(
@@ -133,7 +137,11 @@ def population_polynomial_forecast(
 def fill_population_gaps(
     spark: SparkSession, data_dir: str, *, first_year: int = 1900, last_year: int = 2030
 ) -> DataFrame:
-    """Estimate each place's missing, past and future years from a quadratic trend, beside its known figures."""
+    """Estimate each place's missing, past and future years from a quadratic trend, beside its known figures.
+
+    A place needs three different years. `actual` is the mean of a year's figures. Predictions are not
+    clipped, so far from the data they may be negative.
+    """
     sums = sums_by_x(_figures(spark, data_dir), PLACE, YEAR, POPULATION)
     return fill_series(sums, fit_trends(sums, PLACE, YEAR, [2]), PLACE, YEAR, first_year, last_year)
 

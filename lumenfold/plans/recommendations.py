@@ -45,13 +45,21 @@ HISTORY_ENDS = "2024-07-01"
 def similar_photos(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n: int = NEIGHBORS
 ) -> DataFrame:
-    """Find for each photo the photos most often liked by the same users, and publish this neighbor table."""
+    """Find for each photo the photos most often liked by the same users, and publish this neighbor table.
+
+    The similarity of two photos is their number of common fans over the root of the product of their
+    numbers of fans.
+    """
     return Store(spark, output_dir).publish("neighbors", nearest_neighbors(load_opinions(spark, data_dir).likes, n))
 
 
 @job
 def recommend_by_content(spark: SparkSession, data_dir: str, *, n: int = LIST_LENGTH) -> DataFrame:
-    """Rank the photos that each user has not seen by how well they match the user's favorite attributes."""
+    """Rank the photos that each user has not seen by how well they match the user's favorite attributes.
+
+    A user's favorite main color, theme, size and orientation are those that most of their liked photos
+    have. A photo scores that number of photos for each favorite it matches.
+    """
     return content_lists(load_opinions(spark, data_dir), n)
 
 
@@ -79,7 +87,10 @@ def all_lists(opinions: Opinions, n: int = LIST_LENGTH) -> dict[str, DataFrame]:
 def recommend_hybrid(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, n: int = LIST_LENGTH
 ) -> DataFrame:
-    """Blend each user's content-based and collaborative lists, and publish the result."""
+    """Blend each user's content-based and collaborative lists, and publish the result.
+
+    Each list's scores are divided by its best one, and a photo's `score` is the mean of its two parts.
+    """
     return Store(spark, output_dir).publish("recommendations", all_lists(load_opinions(spark, data_dir), n)["hybrid"])
 
 
@@ -93,7 +104,11 @@ def backtest(feedback: DataFrame, now: Opinions, history_ends: str = HISTORY_END
 
 @job
 def evaluate_recommendations(spark: SparkSession, data_dir: str, *, history_ends: str = HISTORY_ENDS) -> DataFrame:
-    """Test the three recommenders against later likes: precision, recall and hit rate at ten."""
+    """Test the three recommenders against later likes: precision, recall and hit rate at ten.
+
+    Lists are made from the feedback before `history_ends`. A hit is a listed photo that the user had not
+    seen by then and likes today.
+    """
     return backtest(load_table(spark, data_dir, "photo_feedback"), load_opinions(spark, data_dir), history_ends)
 
 
@@ -130,7 +145,11 @@ def recommend_by_cluster(spark: SparkSession, data_dir: str, output_dir: str | N
 
 @job
 def recommend_and_classify(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Draw candidates from clusters of photos, and let a kernel classifier predict the verdict on each."""
+    """Draw candidates from clusters of photos, and let a kernel classifier predict the verdict on each.
+
+    A random fifth of the verdicts is held out for `test_accuracy`. The classifier is shared by all users,
+    so a prediction depends only on the photo.
+    """
     store, described = Store(spark, output_dir), photo_slots(colors=4, tags=3)
     opinions, coded, book = _opinions_and_codes(spark, data_dir, described)
     split = random_split(opinions.examples, "feedback_id", floor_percent(80))
@@ -165,7 +184,10 @@ def recommend_and_classify(spark: SparkSession, data_dir: str, output_dir: str |
 def favorite_tree_per_user(
     spark: SparkSession, data_dir: str, *, photo: Sequence[str] = ("red", "wildlife", "thumbnail", "portrait")
 ) -> DataFrame:
-    """Grow a tree on each user's own verdicts, and ask it about a `photo` given as color, theme, size, orientation."""
+    """Grow a tree on each user's own verdicts, and ask it about a `photo` given as color, theme, size, orientation.
+
+    `importances` gives these four attributes' shares of the tree's impurity decrease, in the same order.
+    """
     described = photo_slots()
     opinions, coded, book = _opinions_and_codes(spark, data_dir, described)
     probe = book.locate(dict(zip(described, photo, strict=True)))

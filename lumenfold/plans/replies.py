@@ -39,7 +39,10 @@ def flatten_bindings(spark: SparkSession, data_dir: str, output_dir: str | None
 def software_per_year_sql(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, sql: str = PROGRAMS_PER_FIRST_YEAR
 ) -> DataFrame:
-    """Answer SQL over the view `software(software_label, release_year)`; by default, count first releases per year."""
+    """Answer SQL over the view `software(software_label, release_year)`; by default, count first releases per year.
+
+    The view holds the bindings that have a label and a year of one to four digits, repeats included.
+    """
     bindings = binding_table(
         replies_on(spark, data_dir, "software"), software_label="softwareLabel", release_year="year"
     )
@@ -49,7 +52,10 @@ def software_per_year_sql(
 
 @job
 def latest_country_population(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give each country's latest population, and mark the least and the most populous."""
+    """Give each country's latest population, and mark the least and the most populous.
+
+    Among rival figures for a country's latest year the largest wins. All tied countries are marked.
+    """
     store, columns = Store(spark, output_dir), ["country_label", "ref_year", "population"]
     replies = replies_on(spark, data_dir, "country_population")
     bindings = binding_table(replies, country_label="countryLabel", ref_year="year", population="population")
@@ -71,7 +77,11 @@ def _recent_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def top_subject_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the subjects with the most articles in each year after 2010."""
+    """Find the subjects with the most articles in each year after 2010.
+
+    An article is a distinct title, subject and year, however many replies list it. All tied subjects are
+    returned.
+    """
     articles = _recent_articles(spark, data_dir)
     return most_frequent_per_group(articles, "publication_year", "subject_label", "articles", "year_articles")
 

@@ -34,7 +34,10 @@ def flatten_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def revision_daily_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count each day's edits and edited pages, and mark the busiest and the quietest days."""
+    """Count each day's edits and edited pages, and mark the busiest and the quietest days.
+
+    Days are UTC days. A revision that several replies deliver counts once.
+    """
     entries = Store(spark, output_dir).sift("revisions", timed_revisions(replies_on(spark, data_dir, TOPIC)))
     daily = distinct_revisions(entries).groupBy("edit_date").agg(
         F.count("*").alias("edits"), F.count_distinct("page_key").alias("pages_edited")

@@ -20,7 +20,10 @@ from lumenfold.sources.tables import load_table
 def csv_text_totals(
     spark: SparkSession, data_dir: str, *, pattern: str = "**.csv", word: str = "Language"
 ) -> DataFrame:
-    """Count the lines, characters, tokens and mentions of a word in each matching file, and in `ALL` of them."""
+    """Count the lines, characters, tokens and mentions of a word in each matching file, and in `ALL` of them.
+
+    Files are plain lines here: headers and empty lines count, and quotes mean nothing.
+    """
     return line_totals(
         file_lines(matching(load_table(spark, data_dir, "data_files"), pattern)),
         "ALL",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lumenfold.functions.columns import all_of
 from lumenfold.functions.draws import SEED
 from lumenfold.functions.numbers import is_finite
-from lumenfold.learning.experiments import publish_scores
+from lumenfold.learning.experiments import compare_models, publish_scores
 from lumenfold.learning.models import FEATURES, Estimator, Examples, fit_together
 from lumenfold.learning.neural import NeuralNetwork
 from lumenfold.learning.perceptron import Perceptron
@@ -114,7 +114,11 @@ def wine_multiple_regression(spark: SparkSession, data_dir: str, *, target: str
 
 @job
 def wine_decision_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Tell the cultivars apart with a fully grown decision tree."""
+    """Tell the cultivars apart with a fully grown decision tree.
+
+    As in all wine models, a sample is usable with a cultivar and eight finite measures, a random 70% of
+    each cultivar train, and the result has the `predicted` cultivar of every usable sample.
+    """
     return _classify(spark, data_dir, output_dir, "wine_tree", Trees())
 
 

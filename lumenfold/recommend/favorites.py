@@ -47,7 +47,8 @@ def relevance_scales(examples: Examples, width: int) -> list[float]:
         return [1.0] * width
     _, say, variance = np.array(sorted(features.collect())).T
     say = np.sqrt(say.clip(1e-12))
-    return np.sqrt(say / say.sum() / variance).tolist()
+    # Single precision hides the order in which Spark added the sums, so reruns get the same features.
+    return np.sqrt(say / say.sum() / variance).astype(np.float32).tolist()
 
 
 def scaled(scales: list[float]) -> Column:

@@ -1,29 +1,32 @@
 """Rows from the raw JSON replies of a graph query service and of a page-history service.
 
 Each function takes `reply_id, reply_body`, as a table or as a stream. An unreadable reply stays as one
-row with a `reason`; see `operators.validation`.
+row with a `reason`; see `operators.validation`. Replies are decoded level by level, the inner parts
+staying text at first, so that a part of the wrong shape spoils only itself.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lumenfold.functions.columns import quoted
+from lumenfold.functions.columns import all_of, quoted
 from lumenfold.functions.json_text import parse_json
 from lumenfold.functions.times import utc_time
 from lumenfold.operators.rows import evaluate_once
 from lumenfold.operators.validation import check
 
-# The SPARQL 1.1 JSON results format. Bindings stay text at first, so a flawed one spoils only itself.
-QUERY_REPLY = "struct<head: struct<vars: array<string>>, results: struct<bindings: array<string>>>"
+# The SPARQL 1.1 JSON results format.
+HEAD = "head: struct<vars: array<string>>"
+RESULTS = "results: struct<bindings: array<string>>"
 TERM = "struct<value: string, `xml:lang`: string>"
 
-HISTORY_REPLY = "struct<query: struct<pages: map<string, struct<revisions: array<string>>>>>"
+HISTORY_REPLY = "struct<query: struct<pages: map<string, string>>>"
+PAGE = "revisions array<string>"
 REVISION = "revid string, timestamp string, comment string"
 
 
-def _parsed(replies: DataFrame, data_type: str, readable: str) -> DataFrame:
+def _parsed(replies: DataFrame, data_type: str, *needed: str) -> DataFrame:
     parsed = evaluate_once(replies, "reply", parse_json("reply_body", data_type))
-    return check(parsed, unreadable_reply=F.expr(readable))
+    return check(parsed, unreadable_reply=all_of(F.isnotnull(f"reply.{path}") for path in needed))
 
 
 def _entries(parsed: DataFrame, kept: list, entries: Column | str, position: str) -> DataFrame:
@@ -33,30 +36,25 @@ def _entries(parsed: DataFrame, kept: list, entries: Column | str, position: str
 
 def binding_values(replies: DataFrame) -> DataFrame:
     """One row per binding and declared variable, with its `bound_value` and `lang`; both null if unbound."""
-    parsed = _parsed(replies, QUERY_REPLY, "reply.head.vars IS NOT NULL AND reply.results.bindings IS NOT NULL")
+    parsed = _parsed(replies, f"struct<{HEAD}, {RESULTS}>", "head.vars", "results.bindings")
     readable = F.col("reason").isNull()
     names = F.when(readable, F.array_distinct(F.array_compact("reply.head.vars")))
     entries = F.when(readable, F.col("reply.results.bindings"))
     bindings = _entries(parsed.withColumn("names", names), ["reply_id", "names"], entries, "binding_no")
-    terms = evaluate_once(bindings, "terms", F.from_json("raw_text", f"map<string, {TERM}>"))
-    term = F.col("terms")[F.col("variable_name")]
+    terms = evaluate_once(bindings, "terms", F.from_json("raw_text", "map<string, string>"))
+    term = F.from_json(F.col("terms")[F.col("variable_name")], TERM)
     return (
         terms.withColumn("variable_name", F.explode_outer("names"))
         .where("variable_name IS NOT NULL OR reason IS NOT NULL")
-        .select(
-            "reply_id",
-            "binding_no",
-            "variable_name",
-            term["value"].alias("bound_value"),
-            term["xml:lang"].alias("lang"),
-            "reason",
-        )
+        .withColumn("term", term)
+        .select("reply_id", "binding_no", "variable_name", "term.*", "reason")
+        .withColumnsRenamed({"value": "bound_value", "xml:lang": "lang"})
     )
 
 
 def binding_table(replies: DataFrame, **variables: str) -> DataFrame:
     """One row per binding, with a text column for each `column=variable`; null where it is unbound."""
-    parsed = _parsed(replies, QUERY_REPLY, "reply.results.bindings IS NOT NULL")
+    parsed = _parsed(replies, f"struct<{RESULTS}>", "results.bindings")
     bindings = _entries(parsed, ["reply_id"], "reply.results.bindings", "binding_no")
     schema = ", ".join(f"{quoted(variable)} struct<value: string>" for variable in variables.values())
     values = (F.col("terms")[variable]["value"].alias(name) for name, variable in variables.items())
@@ -66,9 +64,9 @@ def binding_table(replies: DataFrame, **variables: str) -> DataFrame:
 
 def revision_entries(replies: DataFrame) -> DataFrame:
     """One row per entry of each page's history. `edited_at` is null if its timestamp is no real UTC time."""
-    parsed = _parsed(replies, HISTORY_REPLY, "reply.query.pages IS NOT NULL")
+    parsed = _parsed(replies, HISTORY_REPLY, "query.pages")
     pages = parsed.select("reply_id", "reason", F.explode_outer("reply.query.pages").alias("page_key", "page"))
-    entries = _entries(pages, ["reply_id", "page_key"], "page.revisions", "revision_no")
+    entries = _entries(pages, ["reply_id", "page_key"], F.from_json("page", PAGE)["revisions"], "revision_no")
     return evaluate_once(entries, "entry", F.from_json("raw_text", REVISION)).select(
         "reply_id",
         "page_key",

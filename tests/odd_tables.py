@@ -53,6 +53,9 @@ def _replies() -> list[tuple]:
         ("software", query_reply(software, ("cut", "1951"), ("off", "1952"))[:-18]),
         ("software", query_reply(software, ("single", "1953")).replace('"', "'")),
         ("software", query_reply(["Year", "year", "year"], ("1", "2"))),
+        ("software", query_reply(software, ("headless", "1954")).replace('{"vars"', '7, "x": {"vars"')),
+        ("software", query_reply(software, ("mixed", 1955)).replace('"bindings": [', '"bindings": [null, 3, [], ')),
+        ("software", query_reply(software, ("noted", "1956")).replace('"year": {', '"note": 1, "year": {')),
         ("software", None),
         ("software", ""),
         ("software", '{"error": {"code": "busy"}}'),
@@ -78,6 +81,8 @@ def _replies() -> list[tuple]:
                 p2=[(5, "2024-03-10T02:30:00Z"), (6, "2024-03-10 02:30:00"), (7, "2024-06-30T23:59:60Z"), (8,)]
             ),
         ),
+        ("revisions", '{"query": {"pages": []}}'),
+        ("revisions", history_reply(p4=[(10, "0900-01-01T00:00:00Z")]).replace('"p4"', '"-1": "gone", "p4"')),
         ("revisions", history_reply(p3=[(9, "2019-01-01T00:00:00Z")])[:-3]),
     ]
     return [(no, topic, MOMENT, body) for no, (topic, body) in enumerate(bodies)]
@@ -125,6 +130,7 @@ DATA_FILES = {
             _annotation("new", "2000x1", Orientation="landscape", User_Tags=None),
             _annotation("", "1x1", Dominant_Colors=["#404040"]),
             _annotation("zero", "0x5"),
+            {"Auto Tags": {"not": ["a list"]}, **_annotation("p3", "1x2")},
         ]
     ),
     "annotations/2.json": json.dumps(

@@ -1,6 +1,9 @@
 """Headers, tags and pixels, against files whose content is known and against Spark's own decoder."""
 
+import struct
 from collections import Counter
+from contextlib import suppress
+from itertools import product
 
 import numpy as np
 import pytest
@@ -18,6 +21,9 @@ from tests.pictures import bmp, exif, gray_jpeg, noise, png, png_chunk
 from tests.support import assert_rows, read_table, records, rows
 
 AWKWARD_NAME = 'a "b" +%é/*~🌄.png'
+TAGGED_PNG = png(noise(5, 4), filters=(4,), tags=exif([(271, b"maker\0")]))
+
+each_format = pytest.mark.parametrize("data", [TAGGED_PNG, STRIPES, SPECKLES], ids=["png", "jpeg", "bmp"])
 
 
 @pytest.mark.parametrize("interlaced", [False, True])
@@ -50,7 +56,24 @@ def test_bmp_round_trip(shape, top_down):
     assert np.array_equal(lossless_pixels(bmp(noise(*shape), top_down=top_down)), noise(*shape)[..., :3])
 
 
-@pytest.mark.parametrize("data", [RED_DOT, STRIPES, SPECKLES], ids=["png", "jpeg", "bmp"])
+def test_bmp_with_its_own_bit_fields():
+    info = struct.pack("<IiiHHI20x3I", 40, 3, 1, 1, 16, 3, 0xF800, 0x07E0, 0x001F)
+    data = struct.pack("<2sI4xI", b"BM", 74, 66) + info + struct.pack("<4H", 0xF800, 0x07FF, 0x0010, 0)
+    assert lossless_pixels(data).tolist() == [[[255, 0, 0], [0, 255, 255], [0, 0, 131]]]
+
+
+@each_format
+def test_a_damaged_byte_never_fails_a_task(data):
+    # The damage is made up for the test: each byte in turn is replaced.
+    for position, value in product(range(len(data)), (0, 1, 3, 16, 127, 255)):
+        damaged = data[:position] + bytes([value]) + data[position + 1 :]
+        with suppress(Unreadable):
+            header = read_header(damaged)
+            assert max(header.width, header.height) < 2**31 and isinstance(read_tags(header.exif), dict)
+            assert header.image_format == "JPEG" or lossless_pixels(damaged).shape == (header.height, header.width, 3)
+
+
+@each_format
 def test_a_file_cut_anywhere_is_unreadable(data):
     assert read_header(data + b"trailing") == read_header(data)
     for length in range(len(data)):

@@ -53,9 +53,11 @@ def test_filters_and_columns_reach_the_scan(spark, odd_dir, name, pushed, read):
     assert pushed in plan and f"ReadSchema: {read}" in plan
 
 
-@pytest.mark.parametrize("name", ["top_ten_subjects", "flatten_revisions", "name_annotation_colors"])
-def test_a_document_and_each_of_its_entries_are_parsed_once(spark, odd_dir, name):
-    assert plan_of(JOBS[name](spark, odd_dir)).count("from_json(") == 2
+@pytest.mark.parametrize(
+    ("name", "levels"), [("top_ten_subjects", 2), ("name_annotation_colors", 2), ("flatten_revisions", 3)]
+)
+def test_each_level_of_a_document_is_parsed_once(spark, odd_dir, name, levels):
+    assert plan_of(JOBS[name](spark, odd_dir)).count("from_json(") == levels
 
 
 @pytest.mark.parametrize("name", ["csv_text_totals", "collection_facets", "image_folder_facets", "digit_class_balance"])

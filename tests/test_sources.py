@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
@@ -11,6 +12,7 @@ import pytest
 
 from lumenfold import __main__ as command_line
 from lumenfold.plans import catalog, images, languages, replies, revisions, texts
+from lumenfold.plans.registry import all_jobs
 from lumenfold.sources import files, folders
 from lumenfold.sources.local import from_rows
 from lumenfold.sources.store import Store
@@ -139,7 +141,7 @@ def test_scratch_space_lies_in_the_shared_folder_and_a_cluster_must_name_one(spa
             "imported_annotations",
             {"unreadable_file": 1, "missing_name": 1, "invalid_size": 2},
         ),
-        (revisions.revision_daily_counts, "revisions", {"unreadable_reply": 1, "invalid_timestamp": 5}),
+        (revisions.revision_daily_counts, "revisions", {"unreadable_reply": 2, "invalid_timestamp": 5}),
         (replies.latest_country_population, "country_bindings", {"invalid_population": 1}),
     ],
 )
@@ -173,3 +175,9 @@ def test_the_command_line_runs_a_job_with_options(spark, odd_dir, output_dir, mo
     with pytest.raises(SystemExit):
         run("top_distinct_populations", "--set", "k=1")
     assert "has no option 'k'" in capsys.readouterr().err
+
+
+def test_the_list_of_jobs_is_up_to_date():
+    listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    purposes = {name: job.__doc__.splitlines()[0] for name, job in all_jobs().items()}
+    assert dict(re.findall(r"^- \*\*(\w+)\*\*: (.*)$", listed, re.MULTILINE)) == purposes

@@ -146,8 +146,10 @@ class _UpToTier:
     def done(self) -> bool:
         return self.learner.done
 
-    def summarize(self, block: Block) -> np.ndarray:
-        return self.learner.summarize(block.where(block.tiers <= self.tier))
+    @property
+    def summarize(self) -> Callable[[Block], np.ndarray]:
+        summarize, tier = self.learner.summarize, self.tier
+        return lambda block: summarize(block.where(block.tiers <= tier))
 
     def absorb(self, total: np.ndarray) -> None:
         self.learner.absorb(total)

@@ -6,6 +6,7 @@ over all rows, by L-BFGS. The first pass measures the features' Gram matrix, whi
 search so well that about ten more passes suffice.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -95,7 +96,7 @@ class _Learner:
         self.settings, self.passes_left, self.search, self.done = settings, settings.max_passes, None, False
 
     @property
-    def summarize(self):
+    def summarize(self) -> Callable[[Block], np.ndarray]:
         """Carries only what a task needs, not the state of the search."""
         kernel, weights = self.kernel, self.basis @ self.trial
         basis = self.basis if self.search is None else None

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumenfold.functions.columns import ColumnOrName, nested_literal
+from lumenfold.operators.concurrency import concurrently
 from lumenfold.sources.folders import materialize
 
 # `monotonically_increasing_id` counts the rows of a partition in this many low bits.
@@ -59,5 +60,9 @@ def zip_rows(
     start: int = 0,
 ) -> DataFrame:
     """Pair the rows of two ordered tables by position, and stop at the shorter table."""
-    lefts, rights = number_rows(left, left_order, position, start), number_rows(right, right_order, position, start)
+    lefts, rights = concurrently(
+        left.sparkSession,
+        lambda: number_rows(left, left_order, position, start),
+        lambda: number_rows(right, right_order, position, start),
+    )
     return lefts.head(rights.size).join(rights.head(lefts.size), position)

@@ -1,6 +1,7 @@
 """Jobs on programming languages: loading their files, cleaning, profiling and encoding them."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from lumenfold.functions.text import char_at, pieces, words
 from lumenfold.learning.encoding import CodeBook
 from lumenfold.operators.aggregates import group_count
 from lumenfold.operators.charts import crosstab_long, crosstab_wide
+from lumenfold.operators.concurrency import concurrently
 from lumenfold.operators.describe import describe_categorical
 from lumenfold.operators.rows import filter_truthy
 from lumenfold.operators.sets import append_rows
@@ -84,12 +86,12 @@ def convert_language_formats(spark: SparkSession, data_dir: str, output_dir: str
     Every format keeps nulls apart from empty text, and keeps quotes, line breaks and outer white space.
     """
     store, records = Store(spark, output_dir), load_table(spark, data_dir, "language_records")
-    return append_rows(
-        *(
-            store.publish(f"languages_{name}", records, name).select(F.lit(name).alias("file_format"), "*")
-            for name in FILE_FORMATS
-        )
-    )
+
+    def round_trip(file_format: str) -> DataFrame:
+        read_back = store.publish(f"languages_{file_format}", records, file_format)
+        return read_back.select(F.lit(file_format).alias("file_format"), "*")
+
+    return append_rows(*concurrently(spark, *(partial(round_trip, name) for name in FILE_FORMATS)))
 
 
 @job
@@ -112,15 +114,14 @@ def paradigm_year_crosstab(spark: SparkSession, data_dir: str, output_dir: str |
 def clean_language_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop records without a name or a year, and derive the decade, its parity and a class of name."""
     label, year = F.col("language_label"), F.col("release_year")
+    name_kind = case_when([(label.contains("Query"), "query"), (label.contains("Language"), "language")], "other")
     return filter_truthy(load_table(spark, data_dir, "language_records"), "language_label", "release_year").select(
         label.alias("language_name"),
         F.coalesce("paradigm_label", F.lit("unknown")).alias("paradigm"),
         year,
         (year - F.pmod(year, 10)).alias("decade"),
         (year % 2 == 0).alias("is_even"),
-        case_when(
-            [(label.contains("Query"), "query"), (label.contains("Language"), "language")], "other"
-        ).alias("name_kind"),
+        name_kind.alias("name_kind"),
     )
 
 

@@ -31,8 +31,11 @@ RECOMMENDATIONS_SCHEMA = "user_id bigint, rec_rank int, photo_id bigint, file_na
 
 @dataclass(frozen=True)
 class Recommender:
+    """One method per stage. With `live`, pictures come from the network instead of the recorded answers."""
+
     store: Store
     data_dir: str
+    live: bool = False
 
     def _input(self, name: str) -> DataFrame:
         return load_table(self.store.spark, self.data_dir, name)
@@ -45,7 +48,7 @@ class Recommender:
 
     def collect(self) -> None:
         """Download new pictures, announce all stored ones, and extract their metadata from the queue."""
-        download_city_images(self.store.spark, self.data_dir, self.store.root.path)
+        download_city_images(self.store.spark, self.data_dir, self.store.root.path, live=self.live)
         announce(self.store, self._images())
         finish(extract_metadata(self.store, follow_table(self.store, QUEUE, QUEUE_SCHEMA), self._images))
 
@@ -66,15 +69,13 @@ class Recommender:
         )
         own = catalog_changes(annotated, colors=F.array_distinct(colors)).join(cameras, "file_name", "left")
         changes = overlay(own, exported_changes(self.store, self.data_dir), "full").drop("changed")
-        self.store.publish(
-            "catalog", merge_tags(upsert_photos(self._input("photos"), changes), self._input("photo_feedback"))
-        )
+        photos = upsert_photos(self._input("photos"), changes)
+        self.store.publish("catalog", merge_tags(photos, self._input("photo_feedback")))
 
     def profile(self) -> None:
         """Settle what each user thinks of each photo, and what the liked photos have in common."""
-        self.store.publish(
-            "latest_verdicts", known_verdicts(self._input("photo_feedback"), self.store.current("catalog"))
-        )
+        verdicts = known_verdicts(self._input("photo_feedback"), self.store.current("catalog"))
+        self.store.publish("latest_verdicts", verdicts)
         self.store.publish("profiles", preference_profiles(self._opinions()))
 
     def chart(self) -> None:
@@ -100,14 +101,19 @@ class Recommender:
 
 @job
 def image_recommender_end_to_end(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, stages: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    stages: Sequence[str] | None = None,
+    live: bool = False,
 ) -> DataFrame:
     """Collect and annotate images, update the catalog, profile the users, and make and test recommendations.
 
     `stages` runs only some of `STAGES`. The result is the current recommendations, if there are any.
     """
     store = Store(spark, output_dir)
-    system = Recommender(store, data_dir)
+    system = Recommender(store, data_dir, live)
     run_stages(store, "recommender", {name: getattr(system, name) for name in STAGES}, stages)
     if not store.versions("recommendations"):
         return from_rows(spark, [], RECOMMENDATIONS_SCHEMA)

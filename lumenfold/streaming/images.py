@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lumenfold.images.acquisition import named_files
 from lumenfold.images.metadata import RECORD_SCHEMA, inspect_images, look_up_files, metadata_records, metadata_table
+from lumenfold.operators.concurrency import concurrently
 from lumenfold.operators.joins import join_lookup, only_new
 from lumenfold.operators.validation import accepted, rejected
 from lumenfold.sources.folders import materialize
@@ -47,9 +48,12 @@ def extract_metadata(
         names = only_new(accepted(batch).select("file_name").distinct(), settled, "file_name")
         inspected = materialize(inspect_images(look_up_files(images(), names)))
         failed = only_new(rejected(inspected), errors, "file_name", "reason").select(*errors.columns)
-        store.append(METADATA, metadata_records(inspected), file_format="json")
-        store.append(METADATA_ERRORS, failed)
-        store.append(f"{METADATA}_rejected_messages", rejected(batch), no)
+        concurrently(
+            store.spark,
+            lambda: store.append(METADATA, metadata_records(inspected), file_format="json"),
+            lambda: store.append(METADATA_ERRORS, failed),
+            lambda: store.append(f"{METADATA}_rejected_messages", rejected(batch), no),
+        )
 
     return start(store, METADATA, named_files(messages), handle, every=every)
 
@@ -76,8 +80,12 @@ def copy_once(store: Store, messages: DataFrame, images: ImageSource, every: str
     def handle(batch: DataFrame, no: int) -> None:
         available = images().where("file_name != ''").select("file_name", "file_bytes")
         firsts = accepted(batch).groupBy("file_name").agg(F.min("message_id").alias("message_id"))
-        store.append(COPIES, only_new(firsts, stored_copies(store), "file_name").join(available, "file_name"))
+        copies = only_new(firsts, stored_copies(store), "file_name").join(available, "file_name")
         unserved = join_lookup(batch, available.select("file_name"), "file_name", "left_anti")
-        store.append(f"{COPIES}_rejected_messages", unserved.fillna("missing", ["reason"]), no)
+        concurrently(
+            store.spark,
+            lambda: store.append(COPIES, copies),
+            lambda: store.append(f"{COPIES}_rejected_messages", unserved.fillna("missing", ["reason"]), no),
+        )
 
     return start(store, COPIES, named_files(messages), handle, every=every)

@@ -1,5 +1,6 @@
 """Streams give the batch result, whatever the arrival order and wherever they are stopped."""
 
+import time
 from datetime import datetime
 
 import pytest
@@ -9,7 +10,13 @@ from lumenfold.sources.local import from_rows
 from lumenfold.sources.store import Store
 from lumenfold.sources.tables import load_table
 from lumenfold.streaming.keyed import KeyedTable
-from lumenfold.streaming.preferences import VERDICTS_SCHEMA, color_table, track_color_likes
+from lumenfold.streaming.preferences import (
+    VERDICTS_SCHEMA,
+    color_table,
+    track_color_likes,
+    track_verdicts,
+    verdict_table,
+)
 from lumenfold.streaming.runner import finish, follow_table
 from tests.support import assert_matches_sql, assert_rows, rows, run_sql, sql_of, stop_at_write
 
@@ -59,6 +66,21 @@ def test_only_a_later_verdict_withdraws_a_like(spark, output_dir):
     assert arrive((2, 13, "Favorite")) == [(7, "red", 1)]
 
 
+def test_a_running_consumer_sees_new_batches_and_leaves_the_session_as_it_was(spark, output_dir):
+    store, settings = Store(spark, output_dir), spark.conf.getAll
+    query = track_verdicts(store, follow_table(store, "inbox", VERDICTS_SCHEMA), every="100 milliseconds")
+    try:
+        verdict = (7, 1, 1, datetime(2024, 1, 1), "Favorite")
+        store.append("inbox", from_rows(spark, [verdict], VERDICTS_SCHEMA))
+        deadline = time.monotonic() + 120
+        while not store.batches("verdicts") and time.monotonic() < deadline:
+            query.processAllAvailable()
+        assert query.isActive and rows(verdict_table(store).read()) == [verdict]
+    finally:
+        query.stop()
+    assert spark.conf.getAll == settings
+
+
 def test_a_keyed_table_reads_the_same_through_its_snapshots(spark, output_dir):
     table = KeyedTable(Store(spark, output_dir), "t", "k int, v int", ["k"], alive="v > 0", compact_every=2)
     state, history = {}, []

@@ -90,7 +90,9 @@ class _Run:
         return sizes, sizes @ squared_gaps(moves, 0) <= self.tolerance * errors.sum() or self.steps >= MAX_STEPS
 
     def absorb(self, total: np.ndarray) -> None:
-        _, self.done = self._step(total)
+        earlier_cost = self.result.cost if self.result else np.inf
+        _, resting = self._step(total)
+        self.done = resting or self.result.cost >= earlier_cost
 
 
 class _MiniBatchRun(_Run):
@@ -120,9 +122,8 @@ def _seeding_points(blocks: Blocks, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """
 
     def moments(block: Block) -> np.ndarray:
-        return block.weights @ np.column_stack(
-            [np.ones(len(block.weights)), (block.features**2).sum(axis=1), block.features]
-        )
+        squares = (block.features**2).sum(axis=1)
+        return block.weights @ np.column_stack([np.ones_like(squares), squares, block.features])
 
     def draw(block: Block) -> np.ndarray:
         remoteness = squared_gaps(block.features, mean) / spread
@@ -188,12 +189,10 @@ def kmeans(blocks: Blocks, k: int, starts: int, **options) -> Clustering:
 def match_centers(spark: SparkSession, **clusterings: Clustering) -> DataFrame:
     """Each center of two named clusterings, numbered from 1, with the other's nearest center and its distance."""
     first, second = clusterings.items()
-    rows = [
-        (name, no, center.tolist(), int(gaps.argmin()) + 1, float(np.sqrt(gaps.min())))
-        for (name, own), (_, other) in ((first, second), (second, first))
-        for no, center in enumerate(own.centers, 1)
-        for gaps in [squared_gaps(other.centers, center)]
-    ]
-    return from_rows(
-        spark, rows, "algorithm string, cluster_no int, center array<double>, nearest_other int, distance double"
-    )
+    rows = []
+    for (name, own), (_, other) in ((first, second), (second, first)):
+        for no, center in enumerate(own.centers, 1):
+            gaps = squared_gaps(other.centers, center)
+            rows.append((name, no, center.tolist(), int(gaps.argmin()) + 1, float(np.sqrt(gaps.min()))))
+    schema = "algorithm string, cluster_no int, center array<double>, nearest_other int, distance double"
+    return from_rows(spark, rows, schema)

@@ -8,15 +8,15 @@ ranges hold at most `SORT_ROWS` values each, these few are sorted.
 
 import bisect
 from collections.abc import Callable, Hashable, Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from itertools import accumulate, groupby
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from lumenfold.functions.columns import ColumnOrName, as_column
-from lumenfold.sources.local import collect_bounded, from_rows
+from lumenfold.functions.columns import ColumnOrName, as_column, nested_literal
+from lumenfold.sources.local import collect_bounded
 
 CELL_BITS = 10
 SORT_ROWS = 100_000
@@ -53,12 +53,14 @@ class _Span:
 def _within(values: DataFrame, spans: list[_Span]) -> DataFrame:
     """The values inside the spans, each with its span's number and columns."""
     group_type, value_type = (data_type for _, data_type in values.dtypes)
-    bounds = from_rows(
-        values.sparkSession,
-        [(no, span.group, span.low, span.high, span.before, span.wanted) for no, span in enumerate(spans)],
-        f"span int, span_group {group_type}, low {value_type}, high {value_type}, before bigint, wanted array<bigint>",
-    )
-    return values.join(F.broadcast(bounds), F.expr("value_group <=> span_group AND value BETWEEN low AND high"))
+    fields = f"span: int, low: {value_type}, high: {value_type}, before: bigint, wanted: array<bigint>"
+    of_group = {None: []}
+    for no, span in enumerate(spans):
+        of_group.setdefault(span.group, []).append({"span": no, **asdict(span)})
+    groups = nested_literal(list(of_group), f"array<{group_type}>")
+    group_no = F.coalesce(F.array_position(groups, F.col("value_group")) - 1, F.lit(0)).cast("int")
+    own_spans = F.get(nested_literal(list(of_group.values()), f"array<array<struct<{fields}>>>"), group_no)
+    return values.select("*", F.inline(own_spans)).where("value BETWEEN low AND high")
 
 
 def _narrowed(values: DataFrame, spans: list[_Span]) -> list[_Span]:
@@ -86,8 +88,8 @@ def order_statistics(
 ) -> dict[Hashable, Ranked]:
     """Each group's values at the `positions(size)` of its ascending order, counted from 0.
 
-    Values are integers or finite reals; nulls and positions past either end are skipped. Without `by`
-    there is one group, `None`.
+    Values are integers or finite reals; nulls and positions past either end are skipped. Groups are
+    texts or numbers; without `by` there is one group, `None`.
     """
     group = F.col(by) if by else F.lit(None).cast("int")
     values = df.select(group.alias("value_group"), as_column(value).alias("value")).where("value IS NOT NULL")

@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.crossJoin.enabled": "false",
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

@@ -1,10 +1,13 @@
 """Least squares: one polynomial trend per group, and one linear model over a whole table."""
 
+import math
 from collections.abc import Iterator, Sequence
+from decimal import Decimal
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from lumenfold.operators.batches import map_row_stream
 from lumenfold.operators.joins import join_lookup
@@ -27,11 +30,10 @@ def split_series(df: DataFrame, by: str, x: str, y: str, train_rows: int) -> tup
 
 
 def sums_by_x(points: DataFrame, by: str, x: str, y: str) -> DataFrame:
-    """The `copies`, exact `total` and mean, as `actual`, of each group's integer values at each `x`."""
-    copies = "copies" if "copies" in points.columns else "1L"
-    sums = points.groupBy(by, x).agg(
-        F.expr(f"sum({copies}) AS copies"), F.expr(f"sum(CAST({y} AS decimal(19, 0)) * {copies}) AS total")
-    )
+    """The `copies`, `total` and mean, as `actual`, of each group's values at each whole `x`. Integers add exactly."""
+    copies = F.col("copies") if "copies" in points.columns else F.lit(1)
+    value = F.col(y).cast("decimal(19, 0)" if isinstance(points.schema[y].dataType, IntegralType) else "double")
+    sums = points.groupBy(by, x).agg(F.sum(copies).alias("copies"), F.sum(value * copies).alias("total"))
     return sums.withColumn("actual", F.expr("double(total) / copies"))
 
 
@@ -48,6 +50,12 @@ def _solve(rows: list[list[int]]) -> list[float]:
     return [row[-1] / previous for row in rows]
 
 
+def _over_one_denominator(numbers: list[str]) -> tuple[np.ndarray, int]:
+    ratios = [Decimal(number).as_integer_ratio() for number in numbers]
+    common = math.lcm(*(denominator for _, denominator in ratios))
+    return np.array([numerator * common // denominator for numerator, denominator in ratios], object), common
+
+
 def fit_trends(sums: DataFrame, by: str, x: str, degrees: Sequence[int]) -> DataFrame:
     """A least-squares polynomial per group and `degree`, from `sums_by_x`, where the group has enough different `x`.
 
@@ -59,7 +67,8 @@ def fit_trends(sums: DataFrame, by: str, x: str, degrees: Sequence[int]) -> Data
         for key, xs, copies, totals in groups:
             origin = (min(xs) + max(xs)) // 2
             powers = np.vander(np.array(xs, object) - origin, 2 * max(degrees) + 1, increasing=True)
-            moments, targets = np.array(copies, object) @ powers, np.array(list(map(int, totals)), object) @ powers
+            numerators, denominator = _over_one_denominator(totals)
+            moments, targets = denominator * (np.array(copies, object) @ powers), numerators @ powers
             for degree in degrees:
                 if len(xs) > degree:
                     equations = [[*moments[no : no + degree + 1], targets[no]] for no in range(degree + 1)]

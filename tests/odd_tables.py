@@ -227,7 +227,7 @@ def photos_and_feedback(photos: int = 40, users: int = 25, seed: int = 1) -> dic
             no,
             f"p{no}",
             some(["red", "Red", "blue", "unknown", "None", None]),
-            some(["wildlife", "skyline", " #Dunes ", "é", "𝜆", "￿", "", None]),
+            some(["wildlife", "skyline", " #Dunes ", "é", "𝜆", "\uffff", "", None]),
             rng.choice(["thumbnail", "large", None]),
             rng.choice(["portrait", "square", None]),
             rng.choice([2020, -1, None]),
@@ -283,7 +283,7 @@ _TEXTS = [
     "",
     "\n",
     "a\r\nb\rc\n\n",
-    "﻿x abba Abba a 𝜆e𝜆 ée \x1f a",
+    "\ufeffx abba Abba\u00a0a\u2003𝜆e𝜆 e\u0301e \x1f a",
     "<div><div/><div\n><divider></div><DIV><div",
     "w " * 25,
 ]
@@ -299,7 +299,7 @@ _LABELS = [
     " QueryLanguage ",
     "b A a B Language,",
     "𝜆",
-    "￿",
+    "\uffff",
     "null",
     "#x",
     '""',

@@ -1,9 +1,11 @@
 """Downloads, the queue and its consumers: results against plain Python, and stops at every write."""
 
 import hashlib
+import io
 import json
 from collections import Counter
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -177,5 +179,22 @@ def test_passing_trouble_is_retried_a_bounded_number_of_times(spark):
     assert_rows(fetched.select("url", "failure", "content"), [("2", None, b"ok"), ("3", "http_error", None)])
 
 
+@pytest.mark.parametrize(
+    ("response", "expected"),
+    [
+        (b"HTTP/1.1 200 OK\r\nContent-Length: 2\r\n\r\nhi", Answer(200, None, b"hi")),
+        (b"HTTP/1.1 302 Found\r\nLocation: ../b.png\r\n\r\n", Answer(302, "http://host.example/b.png", b"")),
+        (b"HTTP/1.1 404 Not Found\r\n\r\ngone", Answer(404, None, b"gone")),
+        (b"HTTP/1.1 200 OK\r\nContent-Length: 9\r\n\r\ncut", Answer(None)),
+    ],
+)
+def test_one_request_over_a_stand_in_socket(response, expected):
+    # The responses are made up for the test; no connection is opened.
+    with mock.patch("socket.create_connection") as connect:
+        connect.return_value.makefile.return_value = io.BytesIO(response)
+        assert http_get("http://host.example/a/é b%20.png") == expected
+    assert b"/a/%C3%A9%20b%20.png HTTP/1.1" in connect.return_value.sendall.call_args.args[0]
+
+
 def test_urls_from_data_cannot_read_local_files():
     assert http_get(Path(__file__).as_uri()) == http_get("no url") == Answer(None)

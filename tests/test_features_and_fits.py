@@ -68,6 +68,12 @@ def test_trends_through_squares_and_cubes(spark):
     assert_rows(found, [(2, 1, -10 / 3, 30 - 10 / 3), (2, 3, 0.0, 36.0), (3, 3, 0.0, 216.0)])
 
 
+def test_a_trend_through_real_values(spark):
+    points = from_rows(spark, [("a", x, 0.25 + 1e-5 * x * x) for x in (-3, 0, 0, 1, 7)], "key string, x int, y double")
+    trends = fit_trends(sums_by_x(points, "key", "x", "y"), "key", "x", [2])
+    assert_rows(trends.select("train_rows", trend_at(F.lit(100))), [(5, 0.35)])
+
+
 def test_multiple_regression(spark, tables):
     measured = pd.DataFrame(read_table(tables, "wine_samples"))[list(MEASURES)].to_numpy(float)
     target, *others = measured[np.isfinite(measured).all(axis=1)].T

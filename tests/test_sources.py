@@ -113,7 +113,7 @@ def test_a_numbered_batch_is_appended_once(spark, output_dir):
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "orc"])
 def test_awkward_text_survives_each_format(spark, output_dir, file_format):
-    values = [None, "", " ", '"', "\\", '\\"', "\r\n", "\n\n", "﻿x", "\0", "#", "a", "\\N", "x" * 100_000]
+    values = [None, "", " ", '"', "\\", '\\"', "\r\n", "\n\n", "\ufeffx", "\0", "#", "a", "\\N", "x" * 100_000]
     table = from_rows(spark, [(first, second) for first in values for second in values[:4]], "a string, b string")
     assert rows(Store(spark, output_dir).publish("t", table, file_format)) == rows(table)
 

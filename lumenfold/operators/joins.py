@@ -10,6 +10,7 @@ from lumenfold.operators.sizes import fits_broadcast, shuffle_partitions
 
 MAX_HOT_KEYS = 200
 SALTS_PER_PARTITION = 16
+FILTER_WORDS = 2**20
 
 
 def _salt_counts(df: DataFrame, key_hash: Column) -> Column:
@@ -57,6 +58,25 @@ def join_lookup(
     return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def might_match(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of `df` whose key is among the `wanted` ones, and a few more, without shuffling `df`.
+
+    The test is a Bloom filter with three bits per key in one word. It is broadcast as a table of at most
+    `FILTER_WORDS` rows, however many keys are wanted; beyond some ten million it lets ever more rows pass.
+    """
+    hashed = F.xxhash64(F.col(key).cast(dict(df.dtypes)[key]))
+    word = hashed.bitwiseAND(FILTER_WORDS - 1)
+    one = F.lit(1).cast("bigint")
+    low, middle, high = (
+        F.call_function("shiftleft", one, F.shiftright(hashed, shift).bitwiseAND(63).cast("int"))
+        for shift in (40, 46, 52)
+    )
+    bits = low.bitwiseOR(middle).bitwiseOR(high)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return df.join(F.broadcast(words), is_set, "left_semi")
+
+
 def only_new(incoming: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
     """The incoming rows whose key is not stored yet. Only the stored keys are read."""
     return incoming.join(stored.select(*keys), list(keys), "left_anti")

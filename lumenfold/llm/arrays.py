@@ -73,6 +73,14 @@ def stable_order(keys: np.ndarray) -> np.ndarray:
     return (packed & np.uint64(2**32 - 1)).view(np.int64)
 
 
+def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The place of each of `keys` in `sorted_keys`, or -1."""
+    if not len(sorted_keys):
+        return np.full(len(keys), -1)
+    places = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
+    return np.where(sorted_keys[places] == keys, places, -1)
+
+
 def slices(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Consecutive row ranges of at most `limit` values. A longer row is a range of its own."""
     first = 0

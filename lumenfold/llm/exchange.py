@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from lumenfold.llm.arrays import bucket_of, from_binary, ranges, row_sums, run_offsets, stable_order, to_binary
+from lumenfold.llm.arrays import bucket_of, changes, from_binary, ranges, row_sums, run_offsets, stable_order, to_binary
 from lumenfold.llm.corpus import Columns
 from lumenfold.sources.folders import Folder, scratch_folder
 
@@ -63,6 +63,24 @@ def by_bucket(df: DataFrame, buckets: int) -> DataFrame:
     return df.repartitionById(buckets, "bucket")
 
 
+def whole_runs(batches: Iterator[pa.RecordBatch], key: str, limit: int) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by `key` into tables of about `limit` bytes, without splitting a key."""
+    held, held_bytes = [], 0
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        starts = np.flatnonzero(changes(keys))
+        if held and held[-1][key][-1].as_py() == keys[0]:
+            starts = starts[1:]
+        row_bytes, first = batch.nbytes / len(batch), 0
+        while (no := np.searchsorted(starts, first + (limit - held_bytes) / row_bytes)) < len(starts):
+            yield pa.Table.from_batches([*held, batch[first : starts[no]]])
+            held, held_bytes, first = [], 0, starts[no]
+        held.append(batch[first:])
+        held_bytes += held[-1].nbytes
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def to_blocks(records: np.ndarray, buckets: np.ndarray) -> Columns:
     """One row of `BLOCKS` for each bucket that has records. The records keep their order."""
     order = stable_order(buckets)
@@ -76,23 +94,24 @@ def from_blocks(batches: Iterator[pa.RecordBatch], record_type: np.dtype) -> np.
 
 
 def deal_by_key(records: np.ndarray, buckets: int) -> Columns:
-    """First half of the search for repeated keys: blocks of `records`, which have a `key` and a spare `weight`.
+    """First half of the search for repeated keys: blocks of `records` with a `key`, an `id` and a `weight`.
 
-    Of the records that share a key here, only one goes to the key's bucket, with their number as its
-    weight. The others are already known to repeat, and are dealt out evenly with weight 0. A key that
+    Of the records that share a key here, only one goes to the key's bucket, with the sum of their
+    weights. The others are already known to repeat, and are dealt out evenly with weight 0. A key that
     is in a third of all records thus adds just one record per chunk to its bucket.
     """
     keys = np.ascontiguousarray(records["key"])
     order = np.argsort(keys)
     offsets = run_offsets(keys[order])
+    totals = row_sums(records["weight"][order], offsets)
     records["weight"] = 0
-    records["weight"][order[offsets[:-1]]] = np.diff(offsets)
+    records["weight"][order[offsets[:-1]]] = totals
     scattered = keys + records["id"].astype(np.uint64) * (records["weight"] == 0)
     return to_blocks(records, bucket_of(scattered, buckets))
 
 
 def repeated_keys(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Second half: a bucket's records whose key is not unique, and its own repeated keys with their totals."""
+    """Second half: a bucket's records whose key weighs over 1 in all, and its own such keys with their totals."""
     is_repeated = records["weight"] == 0
     counted = np.flatnonzero(~is_repeated)
     counted = counted[np.argsort(records["key"][counted])]

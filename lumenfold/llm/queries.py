@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenfold.llm.corpus import in_fold
+from lumenfold.llm.decontamination import flag_contaminated
+from lumenfold.llm.embedding_dedup import embedding_classes
 from lumenfold.llm.language_id import fit_language_model, identify_languages
+from lumenfold.llm.line_dedup import remove_repeated_lines
+from lumenfold.llm.lm_scoring import fit_suffix_tree, score_documents
+from lumenfold.llm.near_duplicates import near_duplicate_classes
+from lumenfold.llm.packing import pack_documents
+from lumenfold.llm.substring_dedup import remove_repeated_substrings
 from lumenfold.llm.token_files import read_token_files, write_token_files
 from lumenfold.llm.tokens import TextEncoder, tokenizer_path
 from lumenfold.llm.url_filter import judge_urls, rule_table
@@ -27,11 +34,59 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(spark, data_dir, name).path)
 
 
+def packing_encoder() -> TextEncoder:
+    return TextEncoder.from_file(tokenizer_path(VOCABULARY), end_id=0)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of each label that are linked by a cosine of 0.93, and keep one of each group."""
+    return embedding_classes(read_table(spark, data_dir, "embeddings"), threshold=0.93)
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report, for every document, what is cut when 100-byte strings may occur only once in the corpus."""
+    return remove_repeated_substrings(read_table(spark, data_dir, "documents"), min_bytes=100).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a suffix tree. A seventh is `held_out` of training, to judge the model on."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold("doc_id", 7, 2)
+    scores = score_documents(docs, fit_suffix_tree(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every piece of every document its place in a sequence of 2,048 tokens."""
+    return pack_documents(read_table(spark, data_dir, "documents"), packing_encoder(), capacity=2048, keep_ids=False)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the URL of every page by `URL_RULES`. Pages that no rule fits are allowed."""
     return judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that an earlier line of the corpus repeats, exactly or nearly."""
+    remaining = remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    return remaining.withColumn("n_removed", F.size("removed_lines").cast("bigint"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by a similarity of 0.8 on word pairs, and keep one of each group."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"), shingle_words=2, threshold=0.8)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every document which benchmark items it holds, as they are or with other numbers, names and units."""
+    return flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document. A quarter is `held_out` of training, to measure accuracy on."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold("doc_id", 4, 2)

@@ -4,9 +4,13 @@ import math
 import re
 import string
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import combinations
 
 import numpy as np
+from tokenizers import Tokenizer
+
+from lumenfold.llm.tokens import tokenizer_path
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -124,3 +128,12 @@ def suffix_tree_scores(training, texts: dict, is_retained, depth: int, discount:
         known = sum(token in unigrams for token in tokens(text))
         result.append((doc_id, len(tokens(text)), known, totals[()], base, score))
     return result
+
+
+@cache
+def _tokenizer(name: str) -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_path(name))
+
+
+def token_bytes(text: str | None, end_id: int, name: str) -> bytes:
+    return np.array([*_tokenizer(name).encode(text or "", add_special_tokens=False).ids, end_id], "<u4").tobytes()

@@ -24,7 +24,10 @@ def _item_windows(benchmark: DataFrame, window: int, min_tokens: int, min_item_t
     Each item is read twice, with and without names, because a copy in all small or capital letters shows none.
     """
     items = benchmark.select("item_id", F.col("text").cast("string")).dropna()
-    readings = [templates(items.withColumn("reading", F.xxhash64("text", F.lit(names))), names) for names in (True, False)]
+    readings = [
+        templates(items.withColumn("reading", F.xxhash64("text", F.lit(with_names))), with_names)
+        for with_names in (True, False)
+    ]
     long_enough = readings[0].union(readings[1]).where(F.size("codes") >= min_item_tokens)
     covered = F.count("*").over(Window.partitionBy("item_id", "reading")) + F.size("item_words") - 1
     return (

@@ -88,7 +88,8 @@ def _search_tile(rows: pa.Table, quantizer: ProductQuantizer, threshold: float)
     """For the vectors of a tile that have links there: how many, and the smallest id that they connect."""
     ids, numbers = np.unique(rows["id"].to_numpy(), return_inverse=True)
     is_member, copies, errors = (rows[name].to_numpy() for name in ("is_member", "copies", "error"))
-    units, lists, codes = unit_vectors(_matrix(rows["embedding"])), _matrix(rows["lists"]), matrix_from_binary(rows["codes"])
+    units = unit_vectors(_matrix(rows["embedding"]))
+    lists, codes = _matrix(rows["lists"]), matrix_from_binary(rows["codes"])
     # By the triangle inequality, no true neighbor's code is further away than this.
     reach = (np.sqrt(2 - 2 * threshold) + errors + _SLACK) ** 2
     forest, links = Forest(len(ids)), np.zeros(len(ids), np.int64)

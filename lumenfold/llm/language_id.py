@@ -32,7 +32,8 @@ _SUM_ROWS = 2**15
 def _subwords(vocabulary: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashed byte n-grams of each word's letters, in lower case between `<` and `>`, and their offsets."""
     letters = pc.replace_substring_regex(pc.utf8_lower(vocabulary.cast(pa.string())), r"[^\p{L}\p{M}]+", "")
-    data, offsets = from_binary(pc.if_else(pc.equal(letters, ""), "", pc.binary_join_element_wise("<", letters, ">", "")))
+    marked = pc.binary_join_element_wise("<", letters, ">", "")
+    data, offsets = from_binary(pc.if_else(pc.equal(letters, ""), "", marked))
     lengths = np.diff(offsets)
     remaining = np.repeat(offsets[1:], lengths) - np.arange(len(data))
     padded = np.pad(data, (0, max(SUBWORD_BYTES)))
@@ -50,7 +51,8 @@ def _sum_vectors(table: np.ndarray, picks: np.ndarray, offsets: np.ndarray) -> n
     for start in range(0, len(picks), _SUM_ROWS):
         stop = min(start + _SUM_ROWS, len(picks))
         first, end = np.searchsorted(offsets, start, "right") - 1, np.searchsorted(offsets, stop)
-        sums[first:end] += row_sums(table.take(picks[start:stop], 0), offsets[first : end + 1].clip(start, stop) - start)
+        own_offsets = offsets[first : end + 1].clip(start, stop) - start
+        sums[first:end] += row_sums(table.take(picks[start:stop], axis=0), own_offsets)
     return sums
 
 
@@ -154,7 +156,8 @@ def _descend(model: LanguageModel, texts: pa.Array, labels: np.ndarray, steps: i
         codes = words.codes[ranges(words.offsets[batch], word_counts[batch])]
         used, columns = np.unique(grams[ranges(word_offsets[codes], gram_counts[codes])], return_inverse=True)
         rows = np.repeat(row_numbers(offsets_of(word_counts[batch])), gram_counts[codes])
-        counts = np.bincount(rows * len(used) + columns, minlength=len(batch) * len(used)).reshape(len(batch), len(used))
+        counts = np.zeros((len(batch), len(used)))
+        np.add.at(counts.ravel(), rows * len(used) + columns, 1.0)
         shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
         means = shares @ model.embeddings[used]
         errors = _softmax(means @ model.weights)

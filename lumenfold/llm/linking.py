@@ -100,7 +100,10 @@ class Linker:
         every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
         own_blocks = F.when(F.col("id") == F.col("hub"), every_block).otherwise(F.array(_block("blocks")))
         seats = grouped.withColumn("block", F.explode(own_blocks)).select(
-            "id", F.col("id").alias("component"), F.xxhash64("group", "block").alias("tile"), F.lit(_PROBE).alias("role")
+            "id",
+            F.col("id").alias("component"),
+            F.xxhash64("group", "block").alias("tile"),
+            F.lit(_PROBE).alias("role"),
         )
         found = connected_components(self._links(seats, total_bytes or 0))
         if (most_blocks or 0) <= 1:
@@ -154,5 +157,6 @@ class Linker:
 
         tasks = task_count(seats.sparkSession, total_bytes, _TASK_BYTES)
         filled = seats.select("id", "component", "tile", "role").join(self.items, "id")
-        tiles = filled.repartitionById(tasks, F.pmod("tile", tasks).cast("int")).sortWithinPartitions("tile", "role", "id")
+        dealt = filled.repartitionById(tasks, F.pmod("tile", tasks).cast("int"))
+        tiles = dealt.sortWithinPartitions("tile", "role", "id")
         return map_columns(tiles, over_partition, LINKS)

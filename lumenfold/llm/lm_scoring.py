@@ -35,7 +35,9 @@ class SuffixTreeModel:
     lexicon: DataFrame
 
 
-def _candidate_tree(texts: DataFrame, max_depth: int, min_probability: float, discount: float) -> tuple[SuffixTree, int]:
+def _candidate_tree(
+    texts: DataFrame, max_depth: int, min_probability: float, discount: float
+) -> tuple[SuffixTree, int]:
     """A tree that has every context of at least `min_probability`, and the number of tokens.
 
     Each chunk reports the contexts that have half that share in it. What goes unreported is then less than
@@ -52,16 +54,19 @@ def _candidate_tree(texts: DataFrame, max_depth: int, min_probability: float, di
             codes, parents = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
             counts, parents[codes] = np.bincount(codes), contexts[reaches].view(np.int64)
             frequent = counts >= min_probability / 2 * len(tokens.codes)
-            yield np.full(frequent.sum(), depth), encoded.dictionary.filter(frequent), parents[frequent], counts[frequent]
+            depths = np.full(frequent.sum(), depth)
+            yield depths, encoded.dictionary.filter(frequent), parents[frequent], counts[frequent]
             places, contexts = places[reaches][frequent[codes]], longer[frequent[codes]]
 
     with temporary_folder(texts.sparkSession) as scratch:
         reports = map_chunks(texts, report, "depth int, context bigint, parent bigint, count bigint")
-        reports = settle(reports.groupBy("depth", "context", "parent").agg(F.sum("count").alias("count")), scratch / "reports")
+        summed = reports.groupBy("depth", "context", "parent").agg(F.sum("count").alias("count"))
+        reports = settle(summed, scratch / "reports")
         tokens = reports.where("depth = 0").agg(F.sum("count")).first()[0] or 0
         found = reports.where((F.col("depth") > 0) & (F.col("count") >= min_probability / 2 * tokens)).toArrow()
     found = found.sort_by([("depth", "ascending"), ("context", "ascending")])
-    contexts, parents = (np.append(EMPTY_CONTEXT, found[name].to_numpy().view(np.uint64)) for name in ("context", "parent"))
+    contexts = np.append(EMPTY_CONTEXT, found["context"].to_numpy().view(np.uint64))
+    parents = np.append(EMPTY_CONTEXT, found["parent"].to_numpy().view(np.uint64))
     by_hash = np.argsort(contexts)
     parents = by_hash[np.searchsorted(contexts[by_hash], parents)]
     return SuffixTree(contexts, parents, np.append(0, found["depth"].to_numpy()), discount), tokens
@@ -100,7 +105,8 @@ def _count_successors(texts: DataFrame, tree: SuffixTree, buckets: int) -> DataF
         keys.sort()
         offsets = run_offsets(keys)
         keys, records = keys[offsets[:-1]], np.zeros(len(offsets) - 1, _COUNT)
-        records["symbol"], records["state"], records["count"] = tokens.alphabet[keys >> 32], keys % 2**32, np.diff(offsets)
+        records["symbol"], records["state"] = tokens.alphabet[keys >> 32], keys % 2**32
+        records["count"] = np.diff(offsets)
         yield to_blocks(records, bucket_of(tokens.alphabet, buckets)[keys >> 32])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -148,7 +154,8 @@ def fit_suffix_tree(
         return np.stack([np.bincount(part.states, weights, size) for weights in (part.counts, None)])
 
     with temporary_folder(spark) as scratch:
-        counted = settle(_count_successors(texts, tree, task_count(spark, tokens, 2 * BUCKET_RECORDS)), scratch / "counts")
+        buckets = task_count(spark, tokens, 2 * BUCKET_RECORDS)
+        counted = settle(_count_successors(texts, tree, buckets), scratch / "counts")
         totals, types = _sum_by_state(counted, (2, size), totals_and_types).astype(np.int64)
         frequent = (totals >= max(min_probability * tokens, 2)) | (tree.depths == 0)
         tested, numbers = replace(tree, totals=totals, types=types).restricted(frequent)
@@ -176,7 +183,8 @@ def _tallies(doc_ids: np.ndarray, *columns: np.ndarray) -> np.ndarray:
 
 
 def _score(requests: np.ndarray, rows: np.ndarray, tree: SuffixTree, lexicon: Lexicon) -> np.ndarray:
-    scores = (np.rint(np.log10(chance) / _SCORE_UNIT) for chance in tree.probabilities(lexicon, rows, requests["state"]))
+    chances = tree.probabilities(lexicon, rows, requests["state"])
+    scores = (np.rint(np.log10(chance) / _SCORE_UNIT) for chance in chances)
     return _tallies(requests["doc_id"], np.ones(len(rows), bool), rows >= 0, *scores)
 
 
@@ -209,7 +217,8 @@ def score_documents(
     spark, texts = docs.sparkSession, document_texts(docs)
     is_shared = F.col("count") > _largest_unshared_count(model, shared_bytes)
     head, tail = model.lexicon.where(is_shared).toArrow(), model.lexicon.where(~is_shared)
-    shared_head, shared_tree = share(spark, Lexicon.from_columns(head["symbol"], head["entries"])), share(spark, model.tree)
+    shared_head = share(spark, Lexicon.from_columns(head["symbol"], head["entries"]))
+    shared_tree = share(spark, model.tree)
     parts = task_count(spark, tail.agg(F.sum(F.length("entries"))).first()[0] or 0, BUCKET_RECORDS * ENTRY.itemsize)
     copies = ceil(task_count(spark, text_bytes(texts), task_text_bytes) / parts)
     buckets = parts * copies
@@ -244,7 +253,8 @@ def score_documents(
         yield [tallies[name].copy() for name in _TALLY.names]
 
     own_part = F.pmod("symbol", parts).cast("int")
-    dealt_words = tail.select(F.explode(F.sequence(own_part, F.lit(buckets - 1), F.lit(parts))).alias("bucket"), "symbol", "entries")
+    own_buckets = F.sequence(own_part, F.lit(buckets - 1), F.lit(parts))
+    dealt_words = tail.select(F.explode(own_buckets).alias("bucket"), "symbol", "entries")
     asked = map_chunks(texts, ask, "bucket int, requests binary, tallies binary")
     met = by_bucket(dealt_words.unionByName(asked, allowMissingColumns=True), buckets)
     answers = map_columns(met.sortWithinPartitions(F.isnull("symbol")), answer, BLOCKS)

@@ -90,7 +90,8 @@ class Shingles:
         ends = self.offsets[np.stack([left, right], axis=1) + 1]
         sizes, shared = ends - starts, np.zeros(len(left), np.int64)
         possible = np.flatnonzero(denominator * sizes.min(axis=1) >= numerator * sizes.max(axis=1))
-        for pair, (a, b), (a_end, b_end) in zip(possible, starts[possible].tolist(), ends[possible].tolist(), strict=True):
+        bounds = np.hstack([starts, ends])[possible].tolist()
+        for pair, (a, b, a_end, b_end) in zip(possible, bounds, strict=True):
             both = np.concatenate((self.hashes[a:a_end], self.hashes[b:b_end]))
             both.sort()
             shared[pair] = np.count_nonzero(both[1:] == both[:-1])

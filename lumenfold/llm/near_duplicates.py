@@ -52,7 +52,7 @@ class MultiIndex:
     def recall(self, similarity: float) -> float:
         """The chance that a pair of this Jaccard similarity lies within the radius."""
         differs, n = (1 - similarity) * 255 / 256, self.symbols
-        return sum(comb(n, errors) * differs**errors * (1 - differs) ** (n - errors) for errors in range(self.radius + 1))
+        return sum(comb(n, k) * differs**k * (1 - differs) ** (n - k) for k in range(self.radius + 1))
 
     def signatures(self, shingles: Shingles) -> np.ndarray:
         return mix(shingles.signatures(self.symbols) + np.arange(self.symbols, dtype=np.uint64)).astype(np.uint8)

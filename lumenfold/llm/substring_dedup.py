@@ -59,7 +59,7 @@ _SPLIT_WINDOWS = 2**16
 
 _SEGMENT = np.dtype([("key", "<u8"), ("windows", "<u4"), ("start", "<u4"), ("weight", "<u4"), ("id", "<i8")])
 _MARK = np.dtype([("start", "<u4"), ("end", "<u4")])
-_RESULT = "doc_id bigint, n_bytes bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
+_RESULT = "doc_id bigint, n_bytes bigint, n_removed bigint, spans array<struct<start bigint, end bigint>>, kept binary"
 
 
 def _gram_bytes(min_bytes: int) -> int:

@@ -71,7 +71,8 @@ class Lexicon:
         order = np.argsort(symbols)
         sizes = np.diff(offsets)[order]
         entries = entries.take(ranges(offsets[order], sizes))
-        return cls(symbols[order], np.repeat(np.arange(len(order)), sizes), entries["state"].copy(), entries["count"].copy())
+        rows = np.repeat(np.arange(len(order)), sizes)
+        return cls(symbols[order], rows, entries["state"].copy(), entries["count"].copy())
 
     def to_columns(self) -> Columns:
         """Rows of `LEXICON`."""
@@ -148,7 +149,8 @@ class SuffixTree:
                 ancestors = np.where(self.depths[ancestors] > depth, self.parents[ancestors], ancestors)
             deep = np.flatnonzero(own_depths >= depth)
             at = ancestors[states[deep]]
-            in_state[deep] = self._smoothed(lexicon.count(rows[deep], at), self.totals[at], self.types[at], in_state[deep])
+            counts = lexicon.count(rows[deep], at)
+            in_state[deep] = self._smoothed(counts, self.totals[at], self.types[at], in_state[deep])
         return at_root, in_state
 
     def gains(self, lexicon: Lexicon) -> np.ndarray:
@@ -162,7 +164,8 @@ class SuffixTree:
         for depth in range(1, self.depths.max() + 1):
             deep = np.flatnonzero(self.depths[states] == depth)
             others, at = counts[deep] - 1, states[deep]
-            left_out[deep] = self._smoothed(others, self.totals[at] - 1, self.types[at] - (others == 0), left_out[shorter[deep]])
+            other_types = self.types[at] - (others == 0)
+            left_out[deep] = self._smoothed(others, self.totals[at] - 1, other_types, left_out[shorter[deep]])
         return np.bincount(states, counts * np.log(left_out / left_out[shorter]), len(self.contexts))
 
     def divergent(self, gains: np.ndarray, min_divergence: float) -> np.ndarray:

@@ -109,7 +109,9 @@ def write_token_files(docs: DataFrame, path: str, encoder: TextEncoder, *, frame
     frames.withColumn("start", start).write.parquet((root / "index").path)
 
 
-def read_token_files(spark: SparkSession, path: str, *, first_id: int = -(2**63), last_id: int = 2**63 - 1) -> DataFrame:
+def read_token_files(
+    spark: SparkSession, path: str, *, first_id: int = -(2**63), last_id: int = 2**63 - 1
+) -> DataFrame:
     """The documents of a corpus: `doc_id`, `start` (the ids of all documents before it), `n_tokens` and `ids`.
 
     With `first_id` or `last_id`, only the frames of that range are read, and only its blocks are decoded.
@@ -133,4 +135,5 @@ def read_token_files(spark: SparkSession, path: str, *, first_id: int = -(2**63)
             yield frame.doc_ids[first:end], starts, np.diff(offsets), to_binary(ids, offsets - offsets[0])
 
     tasks = task_count(spark, wanted.agg(F.sum("bytes")).first()[0] or 0, READ_TASK_BYTES)
-    return map_columns(wanted.repartition(tasks), read_frames, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    schema = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
+    return map_columns(wanted.repartition(tasks), read_frames, schema)

@@ -48,7 +48,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("fixture", ["spark", "without_broadcasts"])
-def test_copies_and_consistent_rewrites_are_found_and_nothing_else(request, make_docs, make_table, monkeypatch, fixture):
+def test_only_copies_and_consistent_rewrites_are_found(request, make_docs, make_table, monkeypatch, fixture):
     request.getfixturevalue(fixture)
     plans = []
     monkeypatch.setattr(decontamination, "settle", lambda df: plans.append(plan_of(df)) or settle(df))

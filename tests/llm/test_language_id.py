@@ -45,7 +45,8 @@ def test_scores_are_calibrated_and_rejection_raises_accuracy(make_table, model):
 
 def test_odd_and_long_texts(make_docs, model):
     mostly_later = f"{prose(300, 1, ALPHABETS['aa'])} {prose(50_000, 2, ALPHABETS['cc'])}"
-    texts = {1: None, 2: "", 3: " 12 %\n🙂", 4: mostly_later, 5: prose(80, 3, ALPHABETS["bb"]).upper(), 6: prose(80, 4, "жщюяфы")}
+    texts = {1: None, 2: "", 3: " 12 %\n🙂", 4: mostly_later}
+    texts |= {5: prose(80, 3, ALPHABETS["bb"]).upper(), 6: prose(80, 4, "жщюяфы")}
     found = {row.pop("doc_id"): tuple(row.values()) for row in records(identify_languages(make_docs(texts), model))}
     assert len(found) == 6 and found[1] == found[2] == found[3] == ("und", 0.0, True)
     assert (found[4][::2], found[5][::2]) == (("cc", False), ("bb", False))
@@ -61,6 +62,7 @@ def test_empty_tables(make_docs, make_table, model):
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
     truth = {row["doc_id"]: row["lang"] for row in read_table(data_dir, "documents")}
     found = records(document_languages(spark, data_dir))
-    assert {row["doc_id"]: row["held_out"] for row in found} == {no: zlib.crc32(str(no).encode()) % 4 == 2 for no in truth}
+    assert sorted(row["doc_id"] for row in found) == sorted(truth)
+    assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2) for row in found)
     assert np.mean([row["lang_pred"] == truth[row["doc_id"]] for row in found if row["held_out"]]) >= 0.99
     assert np.mean([row["rejected"] for row in found]) <= 0.005 and all(0 <= row["score"] <= 1 for row in found)

@@ -15,7 +15,8 @@ from tests.support import assert_rows
 
 def test_components_of_chains_and_stars_over_many_tasks(spark):
     path = np.random.default_rng(1).permutation(60).tolist()
-    links = [*zip(path, path[1:], strict=False), *((500, leaf) for leaf in range(400, 440)), (7, 7), (900, 901), (901, 900)]
+    links = [*zip(path, path[1:], strict=False), *((500, leaf) for leaf in range(400, 440))]
+    links += [(7, 7), (900, 901), (901, 900)]
     expected = brute_force.components({end for link in links for end in link}, links)
     found = connected_components(from_rows(spark, links, "a bigint, b bigint"), task_links=40)
     assert_rows(found, [(one, root) for one, root in expected.items() if one != root])

@@ -56,7 +56,8 @@ def test_the_index_of_sums_follows_the_lengths_that_run_out(histogram):
 
 def test_exact_complements_beat_best_fit_on_its_worst_case():
     histogram = {51: 6, 27: 6, 26: 6, 23: 12}
-    assert (sequences(plan_patterns(histogram, 100)), sequences(best_fit_patterns(counts_of(histogram, 100)))) == (9, 11)
+    assert sequences(plan_patterns(histogram, 100)) == 9
+    assert sequences(best_fit_patterns(counts_of(histogram, 100))) == 11
 
 
 def test_the_plan_does_not_grow_with_the_counts():

@@ -18,7 +18,7 @@ from tests.llm.brute_force import token_bytes
 from tests.llm.prose import ODD_TEXTS, prose
 from tests.support import assert_rows
 
-AWKWARD = ["<|endoftext|>", "'s", "ΟΔΟΣ", "\u0301", "e", "\xa0", "\u2003", "\x85", "\x1c", "İ", "7", "!", " ", "\n", "\x0b"]
+AWKWARD = ["<|endoftext|>", "'s", "ΟΔΟΣ", *"́e\xa0 \x85\x1cİ7! \n\x0b"]
 awkward_texts = st.lists(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3), max_size=12).map("".join), max_size=5)
 id_runs = st.lists(st.tuples(st.integers(0, 32), st.integers(0, 700), st.integers(0, 99)), max_size=8)
 
@@ -37,7 +37,8 @@ def test_the_encoder_gives_the_tokenizers_own_ids(name, monkeypatch):
     @settings(deadline=None)
     def compare(texts):
         ids, offsets = own.encode(pa.array(texts, pa.string()))
-        assert [part.tobytes() for part in np.split(ids, offsets)[1:-1]] == [token_bytes(text, 5, name) for text in texts]
+        expected = [token_bytes(text, 5, name) for text in texts]
+        assert [part.tobytes() for part in np.split(ids, offsets)[1:-1]] == expected
 
     compare()
 
@@ -71,7 +72,8 @@ def test_odd_rows_survive_the_files_and_damage_is_noticed(spark, make_docs, enco
     texts = ODD_TEXTS | {no * 37 % 101: prose(no, no) for no in range(100)} | {500: prose(40_000, 0)}
     write_token_files(make_docs(texts), output_dir, encoder, frame_bytes=1_000)
     assert_rows(read_token_files(spark, output_dir), stored_rows(texts))
-    assert_rows(read_token_files(spark, output_dir, first_id=7, last_id=40), [row for row in stored_rows(texts) if 7 <= row[0] <= 40])
+    in_range = [row for row in stored_rows(texts) if 7 <= row[0] <= 40]
+    assert_rows(read_token_files(spark, output_dir, first_id=7, last_id=40), in_range)
     with pytest.raises(FileExistsError):
         write_token_files(make_docs(texts), output_dir, encoder)
 
@@ -88,4 +90,5 @@ def test_an_empty_table(spark, make_docs, encoder, output_dir):
 
 
 def test_digests_of_the_sample_corpus(spark, small_dir, small_texts):
-    assert_rows(token_file_digests(spark, small_dir), [(*row[:3], zlib.crc32(row[3])) for row in stored_rows(small_texts)])
+    expected = [(*row[:3], zlib.crc32(row[3])) for row in stored_rows(small_texts)]
+    assert_rows(token_file_digests(spark, small_dir), expected)

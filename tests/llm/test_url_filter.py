@@ -7,7 +7,7 @@ from lumenfold.llm.url_filter import judge_urls, rule_table
 from tests.support import assert_rows, plan_of
 
 SCHEMA = "page_id bigint, url string"
-LONG_PATH = "/es/" + "x/" * 50_000
+LONG_HOST, LONG_PATH = "a." * 5_000 + "example.org", "/es/" + "x/" * 50_000
 # Made up for the test: a URL, and its host, path, rule and verdict.
 CASES = [
     ("https://WWW.Example.ORG/es/1?x=/en/1#top", "www.example.org", "/es/1", "example.org/es/", "block"),
@@ -20,7 +20,7 @@ CASES = [
     ("http://example.org:80/es/", "example.org:80", "/es/", None, "allow"),
     ("://com/de/http://a.org/", "com", "/de/http://a.org/", "com/de/", "block"),
     ("x\n://Ä.com/fr/\né", "Ä.com", "/fr/\né", "com/fr/", "allow"),
-    (f"http://{'a.' * 5_000}example.org{LONG_PATH}", f"{'a.' * 5_000}example.org", LONG_PATH, "example.org/es/", "block"),
+    (f"http://{LONG_HOST}{LONG_PATH}", LONG_HOST, LONG_PATH, "example.org/es/", "block"),
     ("example.org/es/", "", "", None, "allow"),
     ("", "", "", None, "allow"),
     (None, "", "", None, "allow"),

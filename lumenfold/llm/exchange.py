@@ -20,22 +20,26 @@ from lumenfold.sources.folders import Folder, scratch_folder
 
 BLOCKS = "bucket int, records binary"
 BUCKET_RECORDS = 2**20
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SMALLEST_TASK_SHARE = 16
+_PHASE_SETTINGS = {
+    # Shuffle files go when the table is written, so a job needs the disk of its largest phase, not of all.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Each batch for Python is held several times outside the heap, so it should be no larger than a chunk.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+}
 
 
 def settle(df: DataFrame, folder: Folder | None = None) -> DataFrame:
-    """Write `df` to a scratch table that outlives any executor, and let Spark drop the shuffle files behind it.
-
-    A job of several phases then needs the disk of its largest phase, not of all together.
-    """
+    """End a phase: under `_PHASE_SETTINGS`, write `df` to a scratch table that outlives any executor."""
     spark = df.sparkSession
-    path, cleanup = (folder or scratch_folder(spark)).path, spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    path, earlier = (folder or scratch_folder(spark)).path, {key: spark.conf.get(key) for key in _PHASE_SETTINGS}
     try:
+        for key, value in _PHASE_SETTINGS.items():
+            spark.conf.set(key, value)
         df.write.parquet(path)
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
     return spark.read.schema(df.schema).parquet(path)
 
 

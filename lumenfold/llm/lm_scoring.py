@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumenfold.llm.arrays import bucket_of, find, from_binary, row_sums, run_offsets
-from lumenfold.llm.corpus import Columns, byte_slices, document_texts, map_chunks, map_columns, text_bytes
+from lumenfold.llm.corpus import CHUNK_BYTES, Columns, byte_slices, document_texts, map_chunks, map_columns, text_bytes
 from lumenfold.llm.exchange import BLOCKS, BUCKET_RECORDS, by_bucket, settle, share, task_count, to_blocks
 from lumenfold.llm.suffix_tree import EMPTY_CONTEXT, ENTRY, LEXICON, ROOT, Lexicon, SuffixTree, Tokens
 from lumenfold.sources.folders import temporary_folder
@@ -255,11 +255,11 @@ def score_documents(
     own_part = F.pmod("symbol", parts).cast("int")
     own_buckets = F.sequence(own_part, F.lit(buckets - 1), F.lit(parts))
     dealt_words = tail.select(F.explode(own_buckets).alias("bucket"), "symbol", "entries")
-    asked = map_chunks(texts, ask, "bucket int, requests binary, tallies binary")
+    asked = map_chunks(texts, ask, "bucket int, requests binary, tallies binary", CHUNK_BYTES // 2)
     met = by_bucket(dealt_words.unionByName(asked, allowMissingColumns=True), buckets)
     answers = map_columns(met.sortWithinPartitions(F.isnull("symbol")), answer, BLOCKS)
     sums = map_columns(by_bucket(answers, buckets), add_up, ", ".join(f"{name} bigint" for name in _TALLY.names))
-    return sums.select(
+    return settle(sums).select(
         "doc_id",
         "n_tokens",
         "n_known",

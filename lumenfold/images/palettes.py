@@ -13,7 +13,7 @@ from lumenfold.images.decoding import summarize_images, summarize_lossless
 from lumenfold.images.pixels import pack, pooled_colors, unpack
 from lumenfold.learning.blocks import Blocks, cached_blocks
 from lumenfold.learning.kmeans import Clustering, kmeans_sweep
-from lumenfold.learning.lloyd import best_of, cluster_sums, converge, nearest
+from lumenfold.learning.lloyd import best_of, nearest
 from lumenfold.operators.validation import accepted
 from lumenfold.sources.folders import materialize_counted
 from lumenfold.sources.local import collect_bounded, from_rows
@@ -25,10 +25,6 @@ MAX_PALETTE_ENTRIES = 10_000
 # The kinds of k-means, with the number of pixels that one of their steps looks at.
 ALGORITHMS = {"full": None, "minibatch": 4096}
 
-# With more colors than this, the starts compete on cells of eight levels per band, of which there are as many.
-COARSE_COLORS = 32**3
-COARSE_MASK = 0xF8F8F8
-
 # The color words of the catalog.
 COLOR_WORDS = {
     "black": "#000000",
@@ -45,14 +41,8 @@ COLOR_WORDS = {
 
 def _cluster_colors(colors: np.ndarray, counts: np.ndarray, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Centers and pixel counts of k-means over an image's distinct colors, weighted by their counts."""
-    points, weights, rng = unpack(colors).astype(float), counts.astype(float), np.random.default_rng(seed)
-    if len(colors) > COARSE_COLORS:
-        cells, cell_of = np.unique(colors & COARSE_MASK, return_inverse=True)
-        if len(cells) >= k:
-            sums = cluster_sums(cell_of, len(cells), weights, *points.T)
-            rough, _ = best_of(sums[:, 1:] / sums[:, :1], sums[:, 0], k, STARTS, rng, TOLERANCE)
-            return converge(points, weights, rough, TOLERANCE)[1:]
-    return best_of(points, weights, k, STARTS, rng, TOLERANCE)
+    points, weights = unpack(colors).astype(float), counts.astype(float)
+    return best_of(points, weights, k, STARTS, np.random.default_rng(seed), TOLERANCE)
 
 
 def image_palettes(images: DataFrame, k: int, key: str = "file_name", seed: int = SEED) -> DataFrame:
@@ -108,15 +98,15 @@ def color_words(spark: SparkSession) -> DataFrame:
     return from_rows(spark, COLOR_WORDS.items(), "color_name string, hex_color string")
 
 
-def palette_entries(palette: DataFrame) -> dict[str, int]:
-    """A small table `color_name, hex_color` as a mapping for `nearest_color`."""
-    entries = dict(collect_bounded(palette.select("color_name", from_hex("hex_color")), MAX_PALETTE_ENTRIES, "colors"))
+def palette_entries(palette: DataFrame, max_entries: int = MAX_PALETTE_ENTRIES) -> dict[str, int]:
+    """A table `color_name, hex_color` as a mapping for `nearest_color`. More than `max_entries` are an error."""
+    entries = dict(collect_bounded(palette.select("color_name", from_hex("hex_color")), max_entries, "colors"))
     if not entries or None in entries or None in entries.values():
         raise ValueError("a palette needs at least one entry, each with a name and a color #rrggbb")
     return entries
 
 
-def name_colors(df: DataFrame, hex_color: str, palette: DataFrame) -> DataFrame:
+def name_colors(df: DataFrame, hex_color: str, palette: DataFrame, max_entries: int = MAX_PALETTE_ENTRIES) -> DataFrame:
     """Add the `color_name` of the nearest palette entry and the `squared_distance` to it."""
-    match = nearest_color(from_hex(hex_color), palette_entries(palette))
+    match = nearest_color(from_hex(hex_color), palette_entries(palette, max_entries))
     return df.withColumn("_match", match).select(*df.columns, "_match.color_name", "_match.squared_distance")

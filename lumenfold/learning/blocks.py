@@ -138,6 +138,19 @@ class Blocks:
         drawn = self.table.mapInArrow(draw_partition, self.table.schema).toArrow().sort_by("no").to_pylist()
         return np.concatenate([np.frombuffer(row["payload"]).reshape(row["size"], -1) for row in drawn])
 
+    def smallest(self, priority: Callable[[Block], np.ndarray], count: int) -> np.ndarray:
+        """The features of the `count` rows of smallest finite priority. Each block offers only its own best."""
+
+        def offer_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _unpack(batches):
+                priorities = priority(block)
+                best = np.argsort(priorities)[: min(count, np.isfinite(priorities).sum())]
+                if len(best):
+                    yield pa.record_batch({"priority": priorities[best], "features": list(block.features[best])})
+
+        offers = self.table.mapInArrow(offer_partition, "priority double, features array<double>")
+        return np.array([features for _, features in offers.orderBy("priority", "features").limit(count).collect()])
+
     def train(self, learners: Sequence[Learner]) -> None:
         """Advance all learners together, one pass at a time, until each is done."""
         while active := [learner for learner in learners if not learner.done]:

@@ -12,12 +12,12 @@ from lumenfold.functions.columns import ColumnOrName, as_column, let, nested_lit
 from lumenfold.functions.draws import SEED
 from lumenfold.functions.vectors import squared_distance
 from lumenfold.learning.blocks import Block, Blocks
-from lumenfold.learning.lloyd import MAX_STEPS, best_of, cluster_sums, nearest, squared_gaps
+from lumenfold.learning.lloyd import MAX_STEPS, cluster_sums, nearest, seed_centers, squared_gaps
 from lumenfold.sources.local import from_rows
 
-SEEDING_POINTS = 4096
-SEEDINGS_PER_START = 3
-SEEDING_TOLERANCE = 1e-3
+SEEDING_ROUNDS = 3
+OVERSAMPLING = 4
+MIN_DRAWS = 32
 TOLERANCE = 1e-4
 CLUSTERS_SCHEMA = "cluster_no int, center array<double>, cluster_size bigint, squared_error double"
 
@@ -57,6 +57,14 @@ class Clustering:
     def table(self, spark: SparkSession) -> DataFrame:
         return from_rows(spark, self.rows(), CLUSTERS_SCHEMA)
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "Clustering":
+        rows = sorted(table.collect())
+        return cls(*(np.array([row[no] for row in rows]) for no in (1, 2, 3)), seconds=0.0)
+
+    def center(self, cluster_no: Column) -> Column:
+        return F.get(nested_literal(self.centers.tolist(), "array<array<double>>"), cluster_no)
+
 
 NO_CLUSTERS = Clustering(np.empty((0, 0)), np.empty(0), np.empty(0), 0.0)
 
@@ -64,9 +72,9 @@ NO_CLUSTERS = Clustering(np.empty((0, 0)), np.empty(0), np.empty(0), 0.0)
 class _Run:
     """Lloyd's steps from one start. Its result always describes the centers of its latest pass."""
 
-    def __init__(self, centers: np.ndarray, seconds: float, tolerance: float):
-        self.centers, self.seconds, self.tolerance = centers, seconds, tolerance
-        self.steps, self.result, self.done = 0, None, False
+    def __init__(self, centers: np.ndarray, candidates: np.ndarray, tolerance: float):
+        self.centers, self.candidates, self.tolerance = centers, candidates, tolerance
+        self.seconds, self.steps, self.result, self.done = 0.0, 0, None, False
 
     def summarize(self, block: Block) -> np.ndarray:
         started = time.perf_counter()
@@ -91,15 +99,19 @@ class _Run:
 
     def absorb(self, total: np.ndarray) -> None:
         earlier_cost = self.result.cost if self.result else np.inf
-        _, resting = self._step(total)
+        sizes, resting = self._step(total)
         self.done = resting or self.result.cost >= earlier_cost
+        if not sizes.all() and self.steps < MAX_STEPS:
+            # A center without points moves to the worst-served candidate, which is a point of the table.
+            gaps = squared_gaps(self.candidates, self.centers[nearest(self.candidates, self.centers)])
+            self.centers[sizes.argmin()], self.done = self.candidates[gaps.argmax()], False
 
 
 class _MiniBatchRun(_Run):
     """Each pass sees a random share `rate` of the weight. Once the centers rest, a last pass measures all rows."""
 
-    def __init__(self, centers: np.ndarray, seconds: float, tolerance: float, rate: float, seed: int):
-        super().__init__(centers, seconds, tolerance)
+    def __init__(self, centers: np.ndarray, candidates: np.ndarray, tolerance: float, rate: float, seed: int):
+        super().__init__(centers, candidates, tolerance)
         self.rate, self.seed, self.seen, self.resting = rate, seed, 0.0, False
 
     def summarize(self, block: Block) -> np.ndarray:
@@ -114,34 +126,27 @@ class _MiniBatchRun(_Run):
         self.seen += received
 
 
-def _seeding_points(blocks: Blocks, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """About `SEEDING_POINTS` weighted points that stand for all rows, remote ones included.
+def _candidates(blocks: Blocks, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct points from which starts of up to `k` centers are chosen, each with the weight nearest to it.
 
-    This is the lightweight coreset of Bachem, Lucic and Krause (2018), with a third of the draws spread
-    evenly over the rows in case a few hold nearly all the weight. It only chooses the starts.
+    This is the oversampling of k-means‖ (Bahmani et al., 2012): each round draws from all rows, by their
+    weight times their squared distance from the points drawn so far.
     """
 
-    def moments(block: Block) -> np.ndarray:
-        squares = (block.features**2).sum(axis=1)
-        return block.weights @ np.column_stack([np.ones_like(squares), squares, block.features])
-
-    def draw(block: Block) -> np.ndarray:
-        remoteness = squared_gaps(block.features, mean) / spread
-        shares = (block.weights * (1 + remoteness) / weight + 1 / size) / 3
-        chances = np.minimum(SEEDING_POINTS * shares, 1)
-        taken = np.random.default_rng([seed, block.no]).random(len(chances)) < chances
-        return np.column_stack([block.features, block.weights / chances])[taken]
-
-    size = blocks.size
-    if size <= SEEDING_POINTS:
-        points = blocks.gather(lambda block: np.column_stack([block.features, block.weights]))
-    else:
-        (sums,) = blocks.sum([moments])
-        weight, mean_square, mean = sums[0], sums[1] / sums[0], sums[2:] / sums[0]
-        # The floor keeps the sample bounded when rounding hides a tiny variance.
-        spread = max(mean_square - mean @ mean, mean_square * 1e-12, np.finfo(float).tiny)
-        points = blocks.gather(draw)
-    return np.ascontiguousarray(points[:, :-1]), points[:, -1].copy()
+    def priority(block: Block) -> np.ndarray:
+        gaps = 1 if points is None else squared_gaps(block.features, points[nearest(block.features, points)])
+        waits = np.random.default_rng([seed, rounds, block.no]).exponential(size=len(block.weights))
+        with np.errstate(divide="ignore"):
+            return waits / (block.weights * gaps)
+
+    points, rounds = None, 0
+    while rounds < SEEDING_ROUNDS or (len(points) < k and rounds < SEEDING_ROUNDS + k):
+        drawn = blocks.smallest(priority, max(OVERSAMPLING * k, MIN_DRAWS))
+        if not len(drawn):
+            break
+        points, rounds = np.unique(drawn if points is None else np.vstack([points, drawn]), axis=0), rounds + 1
+    (weights,) = blocks.sum([lambda block: np.bincount(nearest(block.features, points), block.weights, len(points))])
+    return points[weights > 0], weights[weights > 0]
 
 
 def kmeans_sweep(
@@ -155,22 +160,21 @@ def kmeans_sweep(
 ) -> dict[int, Clustering]:
     """The best of `starts` clusterings for each k. One has fewer centers only if there are fewer distinct points.
 
-    Starts are tuned on a small sample. Lloyd's steps then run over all rows, every k and start in the
-    same passes, until moving the centers would lower the cost by less than the share `tolerance`.
+    A start is k points of the table, chosen by k-means‖. All of Lloyd's steps run on the executors, every k
+    and start in the same passes, until moving the centers would lower the cost by less than the share `tolerance`.
     With a `batch_size`, each step looks only at a random batch of about that weight (Sculley, 2010).
     """
+    ks = list(ks)
     if not blocks.size:
         return dict.fromkeys(ks, NO_CLUSTERS)
     rng = np.random.default_rng([seed, batch_size or 0])
-    points, weights = _seeding_points(blocks, rng.integers(2**32))
+    points, weights = _candidates(blocks, max(ks, default=1), rng.integers(2**32))
 
     def start(k: int) -> _Run:
-        started = time.perf_counter()
-        centers, _ = best_of(points, weights, k, SEEDINGS_PER_START, rng, SEEDING_TOLERANCE)
-        seconds = time.perf_counter() - started
+        centers = seed_centers(points, weights, k, rng)
         if batch_size is None:
-            return _Run(centers, seconds, tolerance)
-        return _MiniBatchRun(centers, seconds, tolerance, batch_size / weights.sum(), rng.integers(2**32))
+            return _Run(centers, points, tolerance)
+        return _MiniBatchRun(centers, points, tolerance, batch_size / weights.sum(), rng.integers(2**32))
 
     def best(rivals: list[_Run]) -> Clustering:
         winner = min((run.result for run in rivals), key=lambda result: result.cost)
@@ -186,6 +190,19 @@ def kmeans(blocks: Blocks, k: int, starts: int, **options) -> Clustering:
     return kmeans_sweep(blocks, [k], starts, **options)[k]
 
 
+def cluster_means(blocks: Blocks, clustering: Clustering) -> np.ndarray:
+    """The exact mean of the points nearest to each center, from which the center differs within the tolerance."""
+    centers = clustering.centers
+    if not len(centers):
+        return centers
+
+    def totals(block: Block) -> np.ndarray:
+        return cluster_sums(nearest(block.features, centers), len(centers), block.weights, *block.features.T)
+
+    sums = blocks.sum([totals])[0].reshape(len(centers), -1)
+    return sums[:, 1:] / sums[:, :1]
+
+
 def match_centers(spark: SparkSession, **clusterings: Clustering) -> DataFrame:
     """Each center of two named clusterings, numbered from 1, with the other's nearest center and its distance."""
     first, second = clusterings.items()

@@ -1,4 +1,4 @@
-"""The steps of weighted k-means on points that fit in one task: an image's colors, a block or a sample."""
+"""The steps of weighted k-means on points that fit in one task: an image's colors or a block of rows."""
 
 import numpy as np
 

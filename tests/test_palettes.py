@@ -6,8 +6,11 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from lumenfold.images.palettes import ALGORITHMS, pool_palettes, pooled_pixels
+from lumenfold.learning import kmeans
 from lumenfold.plans import catalog, images
 from lumenfold.sources.store import Store
+from lumenfold.sources.tables import load_table
 from tests.brute_force import best_centers, cost, levels, squared_distances
 from tests.odd_tables import MOMENT
 from tests.pictures import bmp, noise
@@ -57,6 +60,14 @@ def test_an_image_with_very_many_colors_is_clustered_whole(spark, make_input):
     )
 
 
+@pytest.mark.parametrize("k", [4, 10])
+def test_the_error_bound_holds_for_more_colors_than_a_coarse_grid_has_cells(spark, make_input, k):
+    image = noise(220, 220)
+    assert len(np.unique(image.reshape(-1, 3), axis=0)) > 32**3
+    found = images.dominant_colors(spark, make_input(image_files=[("big", MOMENT, bmp(image))]), k=k).toPandas()
+    assert_near_best({"big": levels(found["hex_color"])}, {"big": image}, k)
+
+
 def test_annotations_are_written_once_per_image_and_unreadable_files_set_aside(spark, odd_dir, output_dir):
     for _ in range(2):
         found = {
@@ -123,6 +134,16 @@ def test_minibatch_palette(spark, data_dir, pool):
     assert len(found) == 10 and cost(pool, centers) <= 1.2 * best_pool_cost(pool, 10)
 
 
+@pytest.mark.parametrize("algorithm", ALGORITHMS)
+def test_the_steps_on_the_executors_do_the_fitting(spark, data_dir, pool, monkeypatch, algorithm):
+    with pooled_pixels(load_table(spark, data_dir, "image_files")) as pixels:
+        starts, seed_centers = [], kmeans.seed_centers
+        monkeypatch.setattr(kmeans, "seed_centers", lambda *given: starts.append(seed_centers(*given)) or starts[-1])
+        fitted = pool_palettes(pixels, [10], algorithm)[10]
+    assert all(cost(start, np.unique(pool, axis=0)) == 0 for start in starts)
+    assert fitted.cost < 0.9 * min(cost(pool, start) for start in starts)
+
+
 def test_a_single_color_is_its_own_palette(spark, make_input):
     data_dir = make_input(image_files=[("flat", MOMENT, bmp(np.full((2, 3, 3), 7)))])
     assert_rows(images.minibatch_palette(spark, data_dir), [(1, 6, 7.0, 7.0, 7.0, 6, 50.0)])

@@ -13,13 +13,15 @@ from lumenfold.learning.blocks import Block
 
 
 class MixingLearner:
-    """Stops after `max_epochs` visits to each row, or when a pass lowers the loss by no more than `tolerance`."""
+    """A pass visits each row `epochs_per_pass` times, whatever the size of the table.
+
+    Training stops after `max_epochs` visits, or when a pass lowers the loss by no more than `tolerance`.
+    """
 
     batch_rows: int
-    min_steps: int
 
-    def __init__(self, max_epochs: int, tolerance: float, seed: int):
-        self.epochs_left, self.tolerance, self.seed = max_epochs, tolerance, seed
+    def __init__(self, max_epochs: int, epochs_per_pass: int, tolerance: float, seed: int):
+        self.epochs_left, self.epochs_per_pass, self.tolerance, self.seed = max_epochs, epochs_per_pass, tolerance, seed
         self.state: np.ndarray | None = None
         self.width, self.passes, self.loss, self.done = 0, 0, math.inf, False
 
@@ -35,16 +37,15 @@ class MixingLearner:
         rows, width = block.features.shape
         state = self.initial_state(width) if self.state is None else self.state.copy()
         if not rows:
-            return np.zeros(len(state) + 4)
-        steps = math.ceil(rows / self.batch_rows)
-        epochs = min(math.ceil(self.min_steps / steps), self.epochs_left)
+            return np.zeros(len(state) + 3)
+        epochs = min(self.epochs_per_pass, self.epochs_left)
         rng = np.random.default_rng([self.seed, block.no, self.passes])
         batches = (batch for _ in range(epochs) for batch in block.where(rng.permutation(rows)).pieces(self.batch_rows))
         loss = self.descend(state, width, batches)
-        return block.weights.sum() * np.concatenate([[1, loss, epochs, width], state])
+        return block.weights.sum() * np.concatenate([[1, loss, width], state])
 
     def absorb(self, total: np.ndarray) -> None:
-        (_, loss, epochs, width), self.state = np.split(total / total[0], [4])
-        self.epochs_left -= math.ceil(round(epochs, 6))
+        (_, loss, width), self.state = np.split(total / total[0], [3])
+        self.epochs_left -= self.epochs_per_pass
         self.done = self.epochs_left <= 0 or loss == 0 or self.loss - loss <= self.tolerance
         self.width, self.passes, self.loss = round(width), self.passes + 1, loss

@@ -53,10 +53,12 @@ class Examples:
     weight: str | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], label: str, weight: str | None = None) -> "Examples":
-        """Find the classes and the size in one pass. Rows without a label are no examples."""
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], label: str, weight: str | None = None, max_classes: int = MAX_CLASSES
+    ) -> "Examples":
+        """Find the classes, at most `max_classes`, and the size in one pass. Rows without a label are no examples."""
         rows = rows.where(F.col(label).isNotNull())
-        sizes = dict(collect_bounded(rows.groupBy(label).count(), MAX_CLASSES, "classes"))
+        sizes = dict(collect_bounded(rows.groupBy(label).count(), max_classes, "classes"))
         return cls(rows, keys, label, Classes(sorted(sizes), dict(rows.dtypes)[label]), sum(sizes.values()), weight)
 
     def with_features(self, features: Column) -> "Examples":

@@ -57,10 +57,9 @@ class NeuralModel(ArrayModel):
 
 class _Learner(MixingLearner):
     batch_rows = 200
-    min_steps = 200
 
     def __init__(self, settings: "NeuralNetwork", task: Task):
-        super().__init__(settings.max_epochs, settings.tolerance, settings.seed)
+        super().__init__(settings.max_epochs, settings.epochs_per_pass, settings.tolerance, settings.seed)
         self.settings, self.classes, self.start = settings, task.classes, task.start
 
     def _shapes(self, width: int) -> list[tuple[int, int]]:
@@ -101,6 +100,7 @@ class NeuralNetwork(Estimator):
     penalty: float = 1e-4
     rate: float = 0.002
     max_epochs: int = 1000
+    epochs_per_pass: int = 30
     tolerance: float = 0.01
     seed: int = SEED
 

@@ -20,10 +20,9 @@ class _Learner(MixingLearner):
     """Each block returns the average of its weights over its steps, which steadies them against wrong labels."""
 
     batch_rows = 16
-    min_steps = 1000
 
     def __init__(self, settings: "Perceptron", task: Task):
-        super().__init__(settings.max_epochs, settings.tolerance, settings.seed)
+        super().__init__(settings.max_epochs, settings.epochs_per_pass, settings.tolerance, settings.seed)
         self.rate, self.classes, self.start = settings.rate, task.classes, task.start
 
     def initial_state(self, width: int) -> np.ndarray:
@@ -52,6 +51,7 @@ class Perceptron(Estimator):
 
     rate: float = 1.0
     max_epochs: int = 1000
+    epochs_per_pass: int = 15
     tolerance: float = 0.001
     seed: int = SEED
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lumenfold.functions.columns import ColumnOrName, as_column, case_when
 from lumenfold.functions.draws import SEED, random_order
-from lumenfold.operators.selection import order_statistics
+from lumenfold.operators.selection import MAX_GROUPS, order_statistics
 
 TrainSize = Callable[[int], int]
 
@@ -46,9 +46,11 @@ def ceil_percent(percent: int) -> TrainSize:
     return lambda size: -(-size * percent // 100)
 
 
-def ordered_split(df: DataFrame, order: ColumnOrName, train_size: TrainSize, strata: str | None = None) -> Split:
-    """The first `train_size(n)` of the `n` rows train. With `strata`, that holds within each class."""
-    ranked = order_statistics(df, order, lambda size: [train_size(size) - 1], strata)
+def ordered_split(
+    df: DataFrame, order: ColumnOrName, train_size: TrainSize, strata: str | None = None, max_strata: int = MAX_GROUPS
+) -> Split:
+    """The first `train_size(n)` of the `n` rows train. With `strata`, that holds within each of up to `max_strata`."""
+    ranked = order_statistics(df, order, lambda size: [train_size(size) - 1], strata, max_strata)
     branches = [
         (F.col(strata).eqNullSafe(stratum) if strata else F.lit(True), as_column(order) <= last)
         for stratum, found in ranked.items()
@@ -59,9 +61,16 @@ def ordered_split(df: DataFrame, order: ColumnOrName, train_size: TrainSize, str
     return Split(df, case_when(branches, False) if branches else F.lit(False), train_rows, test_rows)
 
 
-def random_split(df: DataFrame, key: str, train_size: TrainSize, strata: str | None = None, seed: int = SEED) -> Split:
+def random_split(
+    df: DataFrame,
+    key: str,
+    train_size: TrainSize,
+    strata: str | None = None,
+    seed: int = SEED,
+    max_strata: int = MAX_GROUPS,
+) -> Split:
     """A split that depends only on the seed and the set of keys. With `strata`, it keeps the class shares."""
-    return ordered_split(df, random_order(key, seed=seed), train_size, strata)
+    return ordered_split(df, random_order(key, seed=seed), train_size, strata, max_strata)
 
 
 def nested_splits(df: DataFrame, order: ColumnOrName, train_sizes: Sequence[TrainSize]) -> list[Split]:

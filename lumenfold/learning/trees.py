@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
@@ -14,9 +13,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenfold.functions.draws import SEED
+from lumenfold.functions.draws import SEED, uniform
 from lumenfold.learning.blocks import part_count
 from lumenfold.learning.models import FEATURES, Classes, Examples
+from lumenfold.operators.joins import join_lookup
+from lumenfold.sources.folders import materialize
 from lumenfold.sources.local import from_rows
 from lumenfold.sources.store import Store
 
@@ -30,13 +31,18 @@ NODES_SCHEMA = (
 )
 
 
-def _with_paths(tree: pa.Table) -> pa.Table:
-    """MLlib numbers a tree's nodes in preorder, so a parent comes before its children."""
-    tree = tree.sort_by("id")
-    paths = {0: "root"}
-    for node, left, right in zip(*tree.select(["id", "leftChild", "rightChild"]).to_pydict().values(), strict=True):
-        paths[left], paths[right] = paths[node] + "L", paths[node] + "R"
-    return tree.append_column("node_path", pa.array([paths[node] for node in tree["id"].to_pylist()]))
+def _node_paths(nodes: DataFrame, depth: int) -> DataFrame:
+    """`tree_no, id, steps` for all nodes but the roots. Each join doubles how far up a node has traced its path."""
+    paths = nodes.where("leftChild >= 0").selectExpr(
+        "tree_no", "id AS ancestor", "stack(2, leftChild, 'L', rightChild, 'R') AS (id, steps)"
+    )
+    for _ in range(max(depth - 1, 0).bit_length()):
+        onward = paths.toDF("tree_no", "further", "ancestor", "earlier")
+        joined = join_lookup(paths, onward, ["tree_no", "ancestor"], "left").fillna("", ["earlier"])
+        paths = materialize(
+            joined.selectExpr("tree_no", "nvl(further, ancestor) AS ancestor", "id", "earlier || steps AS steps")
+        )
+    return paths.drop("ancestor")
 
 
 @dataclass(frozen=True)
@@ -72,8 +78,10 @@ class TreeModel:
         saved = f"{store.publish_with(name, self.fitted.save)}/data"
         if isinstance(self.fitted, RandomForestClassificationModel):
             nodes = store.spark.read.parquet(saved).selectExpr("treeID AS tree_no", "nodeData.*")
+            depth = max(tree.depth for tree in self.fitted.trees)
         else:
             nodes = store.spark.read.parquet(saved).selectExpr("0 AS tree_no", "*")
+            depth = self.fitted.depth
         inner = F.col("leftChild") >= 0
         counts = F.slice("impurityStats", 1, len(self.classes))
         nodes = nodes.select(
@@ -87,24 +95,37 @@ class TreeModel:
             counts.cast("array<bigint>").alias("class_counts"),
             self.classes.label(F.array_position(counts, F.array_max(counts)) - 1).cast("string").alias("class_name"),
         )
-        nodes = nodes.groupBy("tree_no").applyInArrow(_with_paths, f"{nodes.schema.toDDL()}, node_path string")
-        return nodes.select("tree_no", "node_path", "feature", "threshold", "impurity", "class_counts", "class_name")
+        nodes = nodes.join(_node_paths(nodes, depth), ["tree_no", "id"], "left")
+        path = F.concat_ws("", F.lit("root"), "steps").alias("node_path")
+        return nodes.select("tree_no", path, "feature", "threshold", "impurity", "class_counts", "class_name")
 
 
 @dataclass(frozen=True)
 class Trees:
-    """A single tree on all features, or a forest of several on bootstrap samples and random features."""
+    """A single tree on all features, or a forest of several on bootstrap samples and random features.
+
+    MLlib keeps the growing tree in the application, and with noisy labels a deep tree has about one node per
+    ten rows. `max_rows` bounds that by training on a random sample of about so many; by default all rows train.
+    """
 
     trees: int = 1
     max_depth: int = MAX_DEPTH
     seed: int = SEED
+    max_rows: int | None = None
+
+    def load(self, store: Store, name: str, classes: Classes) -> TreeModel:
+        """The model that `TreeModel.save` published. Without classes there was no example, and so no model."""
+        kind = DecisionTreeClassificationModel if self.trees == 1 else RandomForestClassificationModel
+        return TreeModel(classes, kind.load(store.current_path(name)) if len(classes) else None)
 
     def fit(self, examples: Examples) -> TreeModel:
         if not examples.size:
             return TreeModel(examples.classes, None)
+        size = min(examples.size, self.max_rows or examples.size)
+        drawn = examples.rows.where(uniform(*examples.keys, F.lit("tree"), seed=self.seed) < size / examples.size)
         # MLlib samples by partition and position. Fixing both makes the model independent of the input's layout.
-        tasks = part_count(examples.size, MIN_TASK_ROWS, MAX_TASK_ROWS)
-        rows = examples.rows.repartition(tasks, *examples.keys).sortWithinPartitions(*examples.keys)
+        tasks = part_count(size, MIN_TASK_ROWS, MAX_TASK_ROWS)
+        rows = drawn.repartition(tasks, *examples.keys).sortWithinPartitions(*examples.keys)
         nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(examples.classes), 2)}}
         rows = rows.select(
             array_to_vector(FEATURES).alias("_vector"),
@@ -119,6 +140,7 @@ class Trees:
             "predictionCol": "_class_no",
             "maxDepth": self.max_depth,
             "maxBins": THRESHOLDS,
+            "cacheNodeIds": True,
             "seed": self.seed,
         }
         if self.trees == 1:

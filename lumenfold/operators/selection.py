@@ -84,18 +84,22 @@ def _sorted_out(values: DataFrame, spans: list[_Span]) -> list[tuple]:
 
 
 def order_statistics(
-    df: DataFrame, value: ColumnOrName, positions: Callable[[int], Iterable[int]], by: str | None = None
+    df: DataFrame,
+    value: ColumnOrName,
+    positions: Callable[[int], Iterable[int]],
+    by: str | None = None,
+    max_groups: int = MAX_GROUPS,
 ) -> dict[Hashable, Ranked]:
     """Each group's values at the `positions(size)` of its ascending order, counted from 0.
 
     Values are integers or finite reals; nulls and positions past either end are skipped. Groups are
-    texts or numbers; without `by` there is one group, `None`.
+    texts or numbers; without `by` there is one group, `None`. More than `max_groups` are an error.
     """
     group = F.col(by) if by else F.lit(None).cast("int")
     values = df.select(group.alias("value_group"), as_column(value).alias("value")).where("value IS NOT NULL")
     ranges = values.groupBy("value_group").agg(F.min("value"), F.max("value"), F.count("*"))
     found, spans = {}, []
-    for key, low, high, size in collect_bounded(ranges, MAX_GROUPS, "groups to rank"):
+    for key, low, high, size in collect_bounded(ranges, max_groups, "groups to rank"):
         found[key] = Ranked(size)
         if wanted := sorted({position for position in positions(size) if 0 <= position < size}):
             spans.append(_Span(key, low, high, size, 0, tuple(wanted)))

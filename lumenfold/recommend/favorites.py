@@ -20,7 +20,8 @@ VERDICTS = Classes((FAVORITE, NOT_FAVORITE), "string")
 def weighted_examples(verdicts: DataFrame, described: DataFrame) -> Examples:
     """All verdicts as one example per photo and verdict, weighted by its `votes`.
 
-    The features depend only on the photo, so this loses nothing, and a photo that everybody rated is two rows.
+    The features depend only on the photo, so a photo that everybody rated is two rows. Losses and impurities
+    are those of the single verdicts. A forest's bootstrap, however, draws these rows, each with all its votes.
     """
     votes = verdicts.groupBy("photo_id", "verdict").agg(F.count("*").alias("votes"))
     rows, size = materialize_counted(votes.join(described.select("photo_id", FEATURES), "photo_id"))

@@ -9,7 +9,7 @@ import pytest
 
 from lumenfold.learning import blocks
 from lumenfold.learning.blocks import Block
-from lumenfold.learning.models import Examples
+from lumenfold.learning.models import Examples, Task
 from lumenfold.learning.neural import NeuralNetwork, loss_and_gradient
 from lumenfold.learning.perceptron import Perceptron
 from lumenfold.learning.svm import SupportVectors
@@ -228,3 +228,17 @@ def test_the_gradient_of_the_network_matches_finite_differences():
 
     slopes = [(at(flat + step)[0] - at(flat - step)[0]) / 2e-6 for step in 1e-6 * np.eye(len(flat))]
     assert np.allclose(at(flat)[1], slopes, atol=1e-6)
+
+
+def test_a_pass_has_the_same_epochs_for_blocks_of_any_size():
+    for size in (16, 4_000):
+        learner, visits = Perceptron(epochs_per_pass=3).learner(Task(2, None)), []
+        learner.descend = lambda state, width, batches: visits.extend(len(batch.labels) for batch in batches) or 1.0
+        learner.summarize(Block(0, np.ones((size, 1)), np.zeros(size, int), np.ones(size), np.zeros(size)))
+        assert sum(visits) == 3 * size
+
+
+def test_a_bound_on_the_rows_bounds_a_tree_on_noise(spark):
+    rng = np.random.default_rng(0)
+    examples = examples_of(spark, rng.normal(size=(2_000, 2)), rng.integers(2, size=2_000))
+    assert 10 < Trees(max_rows=100).fit(examples).fitted.numNodes < 200

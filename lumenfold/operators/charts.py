@@ -8,32 +8,22 @@ from pyspark.sql import functions as F
 from lumenfold.functions.columns import ColumnOrName, as_column, nested_literal
 from lumenfold.functions.times import calendar_week
 from lumenfold.operators.rows import with_totals
-from lumenfold.sources.local import collect_bounded
+from lumenfold.operators.sizes import shuffle_partitions
+from lumenfold.sources.local import collect_bounded, evenly_spaced
 
-MAX_CATEGORIES = 10_000
+MAX_COLUMNS = 10_000
 SECONDS_PER_DAY = 86_400
 
 
-def categories(df: DataFrame, column: str) -> list:
-    """The sorted values of a column that is to be an axis of a cross table."""
-    return sorted(
-        row[0] for row in collect_bounded(df.select(column).distinct(), MAX_CATEGORIES, f"values of {column}")
-    )
-
-
-def crosstab_rows(counts: DataFrame, row: str, column: str, value: str, across: list) -> DataFrame:
-    """For each `row`, the list `cells` of its counts under the categories `across`, with zeros for gaps."""
-    found = counts.groupBy(row).agg(F.map_from_entries(F.collect_list(F.struct(column, value))).alias("cells"))
-    axis = nested_literal(across, f"array<{dict(counts.dtypes)[column]}>")
-    cells = F.transform(
-        axis, lambda key: F.struct(key.alias(column), F.coalesce(F.col("cells")[key], F.lit(0)).alias(value))
-    )
-    return found.select(row, cells.alias("cells"))
-
-
 def crosstab_long(counts: DataFrame, row: str, column: str, value: str) -> DataFrame:
-    """Counts by two keys, with a zero for every combination that does not occur."""
-    return crosstab_rows(counts, row, column, value, categories(counts, column)).select(row, F.inline("cells"))
+    """Counts by two keys, with a zero for every combination that does not occur. Either axis may be long.
+
+    The rows are dealt into stripes, and each stripe is joined with its own copy of the columns.
+    """
+    stripes = shuffle_partitions(counts)
+    down = counts.select(row).distinct().withColumn("_stripe", F.pmod(F.hash(row), stripes))
+    across = counts.select(column).distinct().withColumn("_stripe", F.explode(F.sequence(F.lit(0), F.lit(stripes - 1))))
+    return down.join(across, "_stripe").drop("_stripe").join(counts, [row, column], "left").fillna(0, [value])
 
 
 def _column_names(first: str, labels: list) -> list[str]:
@@ -48,11 +38,17 @@ def _column_names(first: str, labels: list) -> list[str]:
     return names
 
 
-def crosstab_wide(counts: DataFrame, row: str, column: str, value: str) -> DataFrame:
-    """Counts by two keys, with one column per value of the second. Swapping the keys transposes it."""
-    across = categories(counts, column)
-    cells = [f"cells[{no}].{value}" for no in range(len(across))]
-    return crosstab_rows(counts, row, column, value, across).selectExpr(row, *cells).toDF(*_column_names(row, across))
+def crosstab_wide(counts: DataFrame, row: str, column: str, value: str, max_columns: int = MAX_COLUMNS) -> DataFrame:
+    """Counts by two keys, with one column per value of the second. Swapping the keys transposes it.
+
+    The values become a schema, so more than `max_columns` of them are an error.
+    """
+    keys = collect_bounded(counts.select(column).distinct(), max_columns, f"values of {column}")
+    across = sorted(key for (key,) in keys)
+    found = counts.groupBy(row).agg(F.map_from_entries(F.collect_list(F.struct(column, value))).alias("found"))
+    axis = nested_literal(across, f"array<{dict(counts.dtypes)[column]}>")
+    filled = found.withColumn("cells", F.transform(axis, lambda key: F.coalesce(F.col("found")[key], F.lit(0))))
+    return filled.selectExpr(row, *(f"cells[{no}]" for no in range(len(across)))).toDF(*_column_names(row, across))
 
 
 def calendar_grid(daily: DataFrame, day: str, value: str, year: str = "year") -> DataFrame:
@@ -72,30 +68,27 @@ def calendar_grid(daily: DataFrame, day: str, value: str, year: str = "year") ->
 def histogram(df: DataFrame, value: ColumnOrName, bins: int, weight: ColumnOrName | None = None) -> DataFrame:
     """The `weight` and `density` in equal bins between the extremes of a value, empty bins included.
 
-    The last bin includes its upper end, and a constant value spans one unit. `df` is read several times.
+    The last bin includes its upper end, and a constant value spans one unit. `df` is read twice.
     """
     points = df.select(
         as_column(value).cast("double").alias("value"),
         (F.lit(1) if weight is None else as_column(weight)).alias("weight"),
     ).where("value IS NOT NULL")
-    extent = {
-        "low": F.min("value"),
-        "span": F.when(F.max("value") > F.min("value"), F.max("value") - F.min("value")).otherwise(1.0),
-        "total": F.sum("weight"),
-    }
-    bin_no = F.least(F.floor(bins * (F.col("value") - F.col("low")) / F.col("span")), F.lit(bins - 1)).cast("int")
-    filled = with_totals(points, **extent).groupBy(bin_no.alias("bin_no")).agg(F.sum("weight").alias("weight"))
-    frame = points.agg(*(column.alias(name) for name, column in extent.items())).where("low IS NOT NULL")
-    every_bin = frame.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+    low, high, total = points.agg(F.min("value"), F.max("value"), F.sum("weight")).first()
+    start, span = low or 0.0, high - low if low != high else 1.0
+    bin_no = F.least(F.floor(bins * (F.col("value") - start) / span), F.lit(bins - 1)).cast("int")
+    filled = points.groupBy(bin_no.alias("bin_no")).agg(F.sum("weight").alias("weight"))
+    edges = evenly_spaced(df.sparkSession, start, start + span, bins + 1, "bin_low", position="bin_no")
     return (
-        every_bin.join(filled, "bin_no", "left")
+        edges.where(F.col("bin_no") < (0 if low is None else bins))
+        .join(filled, "bin_no", "left")
         .fillna(0, ["weight"])
-        .selectExpr(
+        .select(
             "bin_no",
-            f"low + bin_no * span / {bins} AS bin_low",
-            f"low + (bin_no + 1) * span / {bins} AS bin_high",
+            "bin_low",
+            (start + (F.col("bin_no") + 1) * span / bins).alias("bin_high"),
             "weight",
-            f"try_divide(weight, total * span / {bins}) AS density",
+            F.try_divide("weight", F.lit(total) * span / bins).alias("density"),
         )
     )
 

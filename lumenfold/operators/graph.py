@@ -48,10 +48,15 @@ def entity_table(entities: DataFrame, triples: DataFrame, **properties: Property
     return entities
 
 
-def follow(rows: DataFrame, triples: DataFrame, link: str, **properties: Property) -> DataFrame:
-    """Chain join: add properties of the entity in column `link`, to which very many rows may point."""
+def follow(rows: DataFrame, triples: DataFrame, link: str, via: str, **properties: Property) -> DataFrame:
+    """Chain join: add properties of the entity in column `link`, which the rows got from the predicate `via`.
+
+    Very many rows may point to one entity. Such entities are found from that predicate alone, so `rows`
+    is computed only once.
+    """
+    targets = triples.where(F.col("pred") == via).select(F.col("obj").alias(link))
     for name, wanted in properties.items():
-        rows = join_lookup(rows, wanted.pairs(triples, link, name), link)
+        rows = join_lookup(rows, wanted.pairs(triples, link, name), link, keys_from=targets)
     return rows
 
 

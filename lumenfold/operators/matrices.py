@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lumenfold.functions.columns import nested_literal
 from lumenfold.operators.joins import join_lookup
+from lumenfold.operators.rows import cast_columns
 from lumenfold.sources.folders import materialize
 
 MAX_SHARED_CELLS = 1_000_000
@@ -33,13 +34,14 @@ def sum_vectors(df: DataFrame, vector: str, by: Sequence[str] = ()) -> DataFrame
 
 def _times_shared(vectors: str, shared: np.ndarray, data_type: str) -> Column:
     """Each vector's list of products with the rows of a small matrix."""
-    largest_sum = np.abs(shared).sum(axis=1, dtype=float).max()
+    largest_sum = np.abs(shared, dtype=float).sum(axis=1).max()
 
     def multiply(batch: pa.Array) -> pa.Array:
         values = batch.flatten().to_numpy().reshape(len(batch), -1).astype(shared.dtype)
-        if shared.dtype.kind == "i" and np.abs(values).max() * largest_sum >= np.iinfo(shared.dtype).max:
-            raise OverflowError(f"a product may not fit the type {data_type}")
         products = (values @ shared.T).ravel()
+        may_wrap = shared.dtype.kind == "i" and np.abs(values, dtype=float).max() * largest_sum >= 2**62
+        if may_wrap and (products != (values.astype(object) @ shared.T.astype(object)).ravel()).any():
+            raise OverflowError(f"a product is no {data_type}")
         return pa.ListArray.from_arrays(np.arange(0, len(products) + 1, len(shared)), products)
 
     return F.arrow_udf(multiply, f"array<{data_type}>")(vectors)
@@ -49,7 +51,8 @@ def multiply_transposed(left: DataFrame, right: DataFrame, product: str, data_ty
     """`left` times the transpose of `right`, one row per cell. Each input is a unique key and a vector.
 
     `data_type` is `double` or `bigint`. A right side of up to `MAX_SHARED_CELLS` goes to every task, and the
-    left side is never shuffled. A larger one is joined cell by cell on the shared position.
+    left side is never shuffled. A larger one is joined cell by cell on the shared position. Either way,
+    whole numbers are exact, and only a cell whose value does not fit the type is an error.
     """
     (left_key, left_vector), (right_key, right_vector) = left.columns, right.columns
     right = materialize(right.select(right_key, F.col(right_vector).cast(f"array<{data_type}>").alias("_right")))
@@ -62,4 +65,6 @@ def multiply_transposed(left: DataFrame, right: DataFrame, product: str, data_ty
     lefts = left.select(left_key, F.posexplode(left_vector).alias("_position", "_left"))
     rights = right.select(right_key, F.posexplode("_right").alias("_position", "_right"))
     terms = join_lookup(lefts, rights, "_position")
-    return terms.groupBy(left_key, right_key).agg(F.sum(F.col("_left") * F.col("_right")).alias(product))
+    widened = F.col("_left").cast("decimal(19, 0)" if data_type == "bigint" else data_type)
+    sums = terms.groupBy(left_key, right_key).agg(F.sum(widened * F.col("_right")).alias(product))
+    return cast_columns(sums, {product: data_type})

@@ -1,5 +1,6 @@
 """Jobs of plain arithmetic: exact folds over groups, and vector operations within rows."""
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +26,15 @@ def exact_product(left: Decimal | int | None, right: Decimal | int | None) -> in
 
 
 @job
-def fold_exact_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold each order's line numbers into their exact product and product of squares; null beyond 38 digits."""
+def fold_exact_products(spark: SparkSession, data_dir: str, *, function: Callable = exact_product) -> DataFrame:
+    """Fold each order's line numbers into their exact product and product of squares; null beyond 38 digits.
+
+    Any associative, commutative `function` of two whole numbers can take the place of the product. The two
+    columns are then its result and that result's square.
+    """
     whole = f"decimal({MAX_DIGITS}, 0)"
     lines = spread(load_table(spark, data_dir, "lineitem")).dropna(subset=["l_linenumber"])
-    folded = reduce_with(lines, ["l_orderkey"], "l_linenumber", exact_product, whole, "factors")
+    folded = reduce_with(lines, ["l_orderkey"], "l_linenumber", function, whole, "factors")
     product = F.col("l_linenumber")
     # The square of a product has at most 38 digits exactly when the product has at most 19.
     root = product.try_cast(f"decimal({MAX_DIGITS // 2}, 0)")

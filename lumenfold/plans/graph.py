@@ -10,6 +10,7 @@ from lumenfold.operators.graph import LABEL, Property, attach_labels, entity_tab
 from lumenfold.operators.ordering import number_rows
 from lumenfold.plans.registry import job
 from lumenfold.plans.replies import RECENT_AFTER
+from lumenfold.sources.folders import materialize
 from lumenfold.sources.tables import load_table
 
 ENGLISH_LABEL = Property(LABEL, "en")
@@ -39,7 +40,7 @@ def article_subject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         subject=Property("main_subject"),
     )
     return (
-        follow(articles, triples, "subject", subject_label=ENGLISH_LABEL)
+        follow(articles, triples, "subject", "main_subject", subject_label=ENGLISH_LABEL)
         .groupBy("publication_year", "subject_label")
         .agg(F.count_distinct("article").alias("articles"))
     )
@@ -73,7 +74,7 @@ def language_entity_table(spark: SparkSession, data_dir: str) -> DataFrame:
         inception_year=Property("inception", parse=leading_year),
         paradigm=Property("paradigm"),
     )
-    labelled = follow(languages, triples, "paradigm", paradigm_label=ENGLISH_LABEL)
+    labelled = follow(languages, triples, "paradigm", "paradigm", paradigm_label=ENGLISH_LABEL)
     return labelled.select("entity_id", "language_label", "paradigm_label", "inception_year").distinct()
 
 
@@ -81,7 +82,8 @@ def language_entity_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_image_catalog(spark: SparkSession, data_dir: str, *, lang: str = "fr") -> DataFrame:
     """List the big cities with their country and picture, named in one language or else by id."""
     triples = load_table(spark, data_dir, "graph_triples")
-    return attach_labels(city_images(triples), triples, lang, city_label="city_id", country_label="country_id")
+    cities = materialize(city_images(triples))
+    return attach_labels(cities, triples, lang, city_label="city_id", country_label="country_id")
 
 
 @job
@@ -98,6 +100,7 @@ def country_population_statements(spark: SparkSession, data_dir: str) -> DataFra
         countries,
         triples,
         "statement",
+        "population_statement",
         ref_year=Property("point_in_time", parse=leading_year),
         population=Property("population_value", parse=lambda value: whole_number(value, 18)),
     )

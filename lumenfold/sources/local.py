@@ -22,10 +22,12 @@ def integer_series(spark: SparkSession, start: int, stop: int, name: str, step:
     return spark.range(start, stop, step).select(F.col("id").cast("int").alias(name))
 
 
-def evenly_spaced(spark: SparkSession, start: float, stop: float, count: int, name: str) -> DataFrame:
-    """`count` numbers at equal distances, both ends included."""
-    along = F.col("id") / max(count - 1, 1)
-    return spark.range(count).select((start * (1 - along) + stop * along).alias(name))
+def evenly_spaced(
+    spark: SparkSession, start: float, stop: float, count: int, name: str, position: str | None = None
+) -> DataFrame:
+    """`count` numbers at equal distances, both ends included, optionally with their `position` from 0."""
+    value = (start + F.col("id") * float(stop - start) / max(count - 1, 1)).alias(name)
+    return spark.range(count).select(*([F.col("id").cast("int").alias(position)] if position else []), value)
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:

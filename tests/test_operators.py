@@ -14,7 +14,7 @@ from lumenfold.learning.splits import ceil_percent, floor_percent, nested_splits
 from lumenfold.operators import charts, matrices, selection
 from lumenfold.operators.aggregates import group_count, means
 from lumenfold.operators.describe import describe_numeric
-from lumenfold.operators.joins import join_lookup
+from lumenfold.operators.joins import join_lookup, might_match
 from lumenfold.operators.ordering import number_rows, zip_rows
 from lumenfold.operators.ranking import top_per_group
 from lumenfold.operators.rows import cast_columns, explode_range, filter_truthy
@@ -172,14 +172,19 @@ def test_the_three_means_of_the_first_hundred_numbers(spark):
     assert integer_series(spark, 10, 0, "x").isEmpty()
 
 
-def test_a_wide_cross_table_and_its_transpose(spark, monkeypatch):
+def test_a_wide_cross_table_and_its_transpose(spark):
     counts = from_rows(spark, [(1, "a.b", 5), (2, "A.B", 7), (2, "", 1)], "year int, kind string, n bigint")
     wide, turned = charts.crosstab_wide(counts, "year", "kind", "n"), charts.crosstab_wide(counts, "kind", "year", "n")
     assert (wide.columns, rows(wide)) == (["year", "_", "A.B", "a.b_"], [(1, 0, 0, 5), (2, 1, 7, 0)])
     assert (turned.columns, rows(turned)) == (["kind", "1", "2"], [("", 0, 1), ("A.B", 0, 7), ("a.b", 5, 0)])
-    monkeypatch.setattr(charts, "MAX_CATEGORIES", 2)
     with pytest.raises(ValueError, match="more than 2 values of kind"):
-        charts.crosstab_wide(counts, "year", "kind", "n")
+        charts.crosstab_wide(counts, "year", "kind", "n", max_columns=2)
+
+
+def test_a_long_cross_table_has_no_limit_on_its_axes(spark):
+    counts = spark.range(charts.MAX_COLUMNS + 2).selectExpr("id % 3 AS year", "id AS kind", "5L AS n")
+    cells = charts.crosstab_long(counts, "year", "kind", "n")
+    assert_rows(cells.groupBy("n").count(), [(0, 2 * (charts.MAX_COLUMNS + 2)), (5, charts.MAX_COLUMNS + 2)])
 
 
 @pytest.mark.parametrize("shared_cells", [1000, 0])
@@ -194,9 +199,13 @@ def test_matrix_products_with_a_small_and_with_a_large_right_side(spark, monkeyp
     )
 
 
-def test_integer_matrix_products_never_wrap_around(spark):
+@pytest.mark.parametrize("shared_cells", [1000, 0])
+def test_integer_matrix_products_fail_only_if_the_result_does_not_fit(spark, monkeypatch, shared_cells):
+    monkeypatch.setattr(matrices, "MAX_SHARED_CELLS", shared_cells)
     left = from_rows(spark, [(0, [2**40, 2**40])], "i int, v array<bigint>")
-    with pytest.raises(Exception, match="may not fit"):
+    cancelling = from_rows(spark, [(0, [2**40, 1 - 2**40])], "j int, v array<bigint>")
+    assert_rows(matrices.multiply_transposed(left, cancelling, "p", "bigint"), [(0, 0, 2**40)])
+    with pytest.raises(Exception, match="is no bigint"):
         matrices.multiply_transposed(left, left.toDF("j", "v"), "p", "bigint").collect()
 
 
@@ -214,3 +223,9 @@ def test_callers_functions_see_large_integers_and_nulls_unchanged(spark):
         table, lambda frames: (part for frame in frames for part in (frame, frame[:0], frame)), table.schema
     )
     assert_rows(doubled, 2 * [(2**62 + 1, 2**62 + 3, f"{2**62 + 1} {2**62 + 3}"), (None, None, "None None")])
+
+
+def test_a_bloom_filter_keeps_all_wanted_rows_and_few_others(spark, without_broadcasts):
+    wanted = spark.range(0, 200_000, 10).selectExpr("int(id) AS id")
+    kept = might_match(spark.range(200_000), wanted, "id")
+    assert kept.where("id % 10 = 0").count() == 20_000 and kept.count() < 20_010

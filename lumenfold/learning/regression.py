@@ -1,17 +1,16 @@
 """Least squares: one polynomial trend per group, and one linear model over a whole table."""
 
-import math
-from collections.abc import Iterator, Sequence
-from decimal import Decimal
+from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from lumenfold.operators.batches import map_row_stream
 from lumenfold.operators.joins import join_lookup
 from lumenfold.operators.ranking import top_per_group
+from lumenfold.operators.sets import append_rows
 from lumenfold.sources.folders import materialize
 from lumenfold.sources.local import from_rows
 
@@ -37,48 +36,88 @@ def sums_by_x(points: DataFrame, by: str, x: str, y: str) -> DataFrame:
     return sums.withColumn("actual", F.expr("double(total) / copies"))
 
 
-def _solve(rows: list[list[int]]) -> list[float]:
-    """Solve positive definite integer equations exactly, by fraction-free elimination (Bareiss, 1968)."""
-    previous = 1
-    for no in range(len(rows)):
-        pivot = rows[no]
-        rows = [
-            row if row is pivot else [(own * pivot[no] - row[no] * other) // previous for own, other in zip(row, pivot)]
-            for row in rows
-        ]
-        previous = pivot[no]
-    return [row[-1] / previous for row in rows]
+def _fit_lines(sums: DataFrame, by: str, x: str) -> DataFrame:
+    """Weighted sums around a whole `x` and a whole value of each group, so that integer figures add exactly."""
+    group = Window.partitionBy(by)
+    origin, base = F.min(x).over(group).cast("bigint"), F.rint(F.min("actual").over(group))
+    moments = (
+        sums.withColumns({"origin": origin, "base": base})
+        .selectExpr("*", f"double({x} - origin) AS dx", "double(total) - copies * base AS dy")
+        .groupBy(by, "origin", "base")
+        .agg(
+            F.expr("count(*) AS points"),
+            F.expr("sum(copies) AS n"),
+            F.expr("sum(copies * dx) AS sx"),
+            F.expr("sum(copies * dx * dx) AS sxx"),
+            F.expr("sum(dy) AS sy"),
+            F.expr("sum(dx * dy) AS sxy"),
+        )
+    )
+    sloped = moments.where("points > 1").withColumn("slope", F.expr("(n * sxy - sx * sy) / (n * sxx - sx * sx)"))
+    return sloped.selectExpr(
+        by, "1 AS degree", "n AS train_rows", "origin", "array(base + (sy - slope * sx) / n, slope) AS coefficients"
+    )
 
 
-def _over_one_denominator(numbers: list[str]) -> tuple[np.ndarray, int]:
-    ratios = [Decimal(number).as_integer_ratio() for number in numbers]
-    common = math.lcm(*(denominator for _, denominator in ratios))
-    return np.array([numerator * common // denominator for numerator, denominator in ratios], object), common
+def _least_squares(xs: pa.Array, copies: pa.Array, means: pa.Array, degree: int) -> pa.Array:
+    """For every series of a batch, the coefficients of its fits of degree 0 to `degree`, in one padded list.
+
+    Powers of years are nearly collinear, so each series is projected on its own orthogonal polynomials
+    (Forsythe, 1957), in extended precision. A degree that a series has too few points for adds nothing.
+    """
+    sizes, series = xs.value_lengths().to_numpy(), xs.value_parent_indices().to_numpy()
+    x, weights, residuals = (column.flatten().to_numpy().astype(np.longdouble) for column in (xs, copies, means))
+
+    def inner(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(weights * left * right, sizes.cumsum() - sizes)
+
+    fits = np.zeros((len(sizes), degree + 1, degree + 1), np.longdouble)
+    values, terms, basis = np.ones_like(x), np.eye(1, degree + 1, dtype=np.longdouble).repeat(len(sizes), axis=0), []
+    for power in range(degree + 1):
+        for earlier_values, earlier_terms, norm in basis:
+            overlap = inner(values, earlier_values) / norm
+            values, terms = values - overlap[series] * earlier_values, terms - overlap[:, None] * earlier_terms
+        norm = np.where(sizes > power, inner(values, values), np.inf)
+        share = inner(residuals, values) / norm
+        residuals = residuals - share[series] * values
+        fits[:, power:] += (share[:, None] * terms)[:, None]
+        basis.append((values, terms, norm))
+        values, terms = values * x, np.roll(terms, 1, axis=1)
+    return pa.ListArray.from_arrays(np.arange(len(sizes) + 1) * (degree + 1) ** 2, fits.astype(float).ravel())
+
+
+def _fit_curves(sums: DataFrame, by: str, x: str, degrees: Sequence[int]) -> DataFrame:
+    """The columns of `fit_trends`, and each group's `points`."""
+    highest = max(degrees)
+
+    @F.arrow_udf("array<double>")
+    def solve(xs: pa.Array, copies: pa.Array, means: pa.Array) -> pa.Array:
+        return _least_squares(xs, copies, means, highest)
+
+    series = sums.groupBy(by).agg(
+        F.sum("copies").alias("train_rows"),
+        F.expr(f"(bigint(min({x})) + max({x})) DIV 2").alias("origin"),
+        F.sort_array(F.collect_list(F.struct(x, "copies", "actual"))).alias("points"),
+    )
+    offsets = F.transform(f"points.{x}", lambda at: at - F.col("origin"))
+    coefficients = F.slice("fits", F.col("degree") * (highest + 1) + 1, F.col("degree") + 1).alias("coefficients")
+    return (
+        series.withColumn("fits", solve(offsets, "points.copies", "points.actual"))
+        .withColumn("degree", F.explode(F.lit(list(degrees))))
+        .where("size(points) > degree")
+        .select(by, "degree", "train_rows", "origin", coefficients, "points")
+    )
 
 
 def fit_trends(sums: DataFrame, by: str, x: str, degrees: Sequence[int]) -> DataFrame:
     """A least-squares polynomial per group and `degree`, from `sums_by_x`, where the group has enough different `x`.
 
-    `coefficients` rise in powers of `x - origin`. Powers of raw years are nearly collinear, so the
-    normal equations are solved in exact integers. A group arrives as one sum per year, not as its rows.
+    `coefficients` rise in powers of `x - origin`. Lines are plain aggregates. For curves a group arrives as
+    one mean per year, not as its rows, and all groups of a batch are solved at once.
     """
-
-    def solve(groups: Iterator[tuple]) -> Iterator[tuple]:
-        for key, xs, copies, totals in groups:
-            origin = (min(xs) + max(xs)) // 2
-            powers = np.vander(np.array(xs, object) - origin, 2 * max(degrees) + 1, increasing=True)
-            numerators, denominator = _over_one_denominator(totals)
-            moments, targets = denominator * (np.array(copies, object) @ powers), numerators @ powers
-            for degree in degrees:
-                if len(xs) > degree:
-                    equations = [[*moments[no : no + degree + 1], targets[no]] for no in range(degree + 1)]
-                    yield key, degree, sum(copies), origin, _solve(equations)
-
-    series = sums.groupBy(by).agg(
-        F.collect_list(F.struct(x, "copies", F.col("total").cast("string").alias("total"))).alias("at")
-    )
-    schema = f"{by} {dict(sums.dtypes)[by]}, degree int, train_rows bigint, origin bigint, coefficients array<double>"
-    return map_row_stream(series.select(by, f"at.{x}", "at.copies", "at.total"), solve, schema)
+    curves = [degree for degree in degrees if degree != 1]
+    lines = [_fit_lines(sums, by, x)] if 1 in degrees else []
+    return append_rows(*lines, *([_fit_curves(sums, by, x, curves).drop("points")] if curves else []))
 
 
 def trend_at(x: Column) -> Column:
@@ -92,11 +131,9 @@ def predict_trends(points: DataFrame, trends: DataFrame, by: str, x: str) -> Dat
     return join_lookup(points, trends, by).withColumn("predicted", trend_at(F.col(x)))
 
 
-def fill_series(sums: DataFrame, trends: DataFrame, by: str, x: str, first: int, last: int) -> DataFrame:
-    """Every `x` from `first` to `last` for each trend: `actual`, `predicted`, and `filled` from either."""
-    known = F.map_from_entries(F.collect_list(F.struct(x, "actual"))).alias("known")
-    # Joining before the grid is made keeps its rows out of the shuffle.
-    series = trends.join(sums.where(F.col(x).between(first, last)).groupBy(by).agg(known), by, "left")
+def fill_series(sums: DataFrame, by: str, x: str, degree: int, first: int, last: int) -> DataFrame:
+    """Every `x` from `first` to `last` for each group with a trend: `actual`, `predicted`, and `filled` from either."""
+    series = _fit_curves(sums, by, x, [degree]).withColumn("known", F.map_from_arrays(f"points.{x}", "points.actual"))
     return (
         series.withColumn(x, F.explode(F.sequence(F.lit(first), F.lit(last))))
         .select(by, x, F.col("known")[F.col(x)].alias("actual"), trend_at(F.col(x)).alias("predicted"))

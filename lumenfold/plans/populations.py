@@ -143,7 +143,7 @@ def fill_population_gaps(
     clipped, so far from the data they may be negative.
     """
     sums = sums_by_x(_figures(spark, data_dir), PLACE, YEAR, POPULATION)
-    return fill_series(sums, fit_trends(sums, PLACE, YEAR, [2]), PLACE, YEAR, first_year, last_year)
+    return fill_series(sums, PLACE, YEAR, 2, first_year, last_year)
 
 
 @job

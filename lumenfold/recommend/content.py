@@ -69,8 +69,8 @@ def content_lists(opinions: Opinions, n: int) -> DataFrame:
 
     # A shelf that is sure to fill the list makes all shelves with a lower score needless.
     sure_score = F.max(F.expr("IF(shelf_size >= depth, score, 0)")).over(Window.partitionBy("user_id"))
-    requests = requests.withColumns({"sure_score": sure_score, "start": F.lit(0)}).where("score >= sure_score")
+    requests = materialize(requests.withColumn("sure_score", sure_score).where("score >= sure_score"))
 
-    candidates = shelves.unseen(materialize(requests), "score").groupBy(*PAIR).agg(F.max("score").alias("score"))
+    candidates = shelves.first_unseen(requests, n, "score").groupBy(*PAIR).agg(F.max("score").alias("score"))
     best = top_per_group(candidates, ["user_id"], [F.desc("score"), "photo_id"], n, "rec_rank")
     return best.select("user_id", "rec_rank", "photo_id", "score")

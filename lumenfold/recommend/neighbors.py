@@ -6,28 +6,36 @@ The result is exact and every like counts, yet a very active user costs no squar
 * The most active users, the hubs, each become one bit in a mask on their photos. Their part of any
   count is the number of shared bits, so their photos need not meet. A hub only nominates the few photos
   that could enter a top list through hubs alone.
-* Should there be more oversized users than bits, the least active of them are cut into baskets that
+* Should there be more oversized users than `max_hubs`, the least active of them are cut into baskets that
   meet in tiles, spread over all tasks.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lumenfold.functions.columns import nested_literal
 from lumenfold.operators.joins import join_lookup
 from lumenfold.operators.ranking import top_per_group
 from lumenfold.operators.sizes import partition_for_work
 from lumenfold.sources.folders import materialize, materialize_counted
+from lumenfold.sources.local import from_rows
 
 BASKET_SIZE = 512
-MAX_HUBS = 63
+MAX_HUBS = 2048
 DECIMALS = 9
 
-_PHOTO = "struct(photo_id, fans, hubs)"
+_BASKET = "sort_array(collect_list(struct(photo_id, fans, hubs))) AS photos"
+
+# Word {0} of a photo's mask of hubs, and that word with only the hubs that are more active than a row's own.
+_ALL_HUBS = "bit_or(IF(hub_no DIV 64 = {0}, shiftleft(1L, hub_no % 64), 0L))"
+_BUSIER_HUBS = "hubs.w{0} & IF(hub_no DIV 64 = {0}, ~shiftleft(-1L, hub_no % 64), IF(hub_no DIV 64 > {0}, -1L, 0L))"
+
+
+def _mask(word: str, words: range) -> str:
+    return f"struct({', '.join(f'{word.format(no)} AS w{no}' for no in words)})"
 
 
 def _baskets(likes: DataFrame, *keys: str) -> DataFrame:
-    return partition_for_work(likes, *keys).groupBy(*keys).agg(F.expr(f"collect_list({_PHOTO}) AS photos"))
+    return partition_for_work(likes, *keys).groupBy(*keys).agg(F.expr(_BASKET))
 
 
 def _tiles(left: DataFrame, right: DataFrame, basket_size: int) -> DataFrame:
@@ -47,7 +55,7 @@ def _tiles(left: DataFrame, right: DataFrame, basket_size: int) -> DataFrame:
     return rows.join(side(right, "across", "down").withColumnRenamed("photos", "others"), tile)
 
 
-def _nominees(hub_likes: DataFrame, photos: DataFrame, n: int) -> DataFrame:
+def _nominees(hub_likes: DataFrame, photos: DataFrame, n: int, words: range) -> DataFrame:
     """The likes through which a photo can become a neighbor when all its common fans are hubs.
 
     Let the least active of those common hubs answer for the pair. Among that hub's photos, those with
@@ -56,7 +64,7 @@ def _nominees(hub_likes: DataFrame, photos: DataFrame, n: int) -> DataFrame:
     could tie with the last of them.
     """
     alike = ["user_id", "busier_hubs"]
-    classed = hub_likes.withColumn("busier_hubs", F.expr("hubs & (hub_bit - 1)"))
+    classed = hub_likes.withColumn("busier_hubs", F.expr(_mask(_BUSIER_HUBS, words)))
     firsts = top_per_group(classed, [*alike, "fans"], ["photo_id"], n + 1)
     whole_class = (
         Window.partitionBy(*alike).orderBy("fans").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -70,23 +78,27 @@ def _nominees(hub_likes: DataFrame, photos: DataFrame, n: int) -> DataFrame:
     )
 
 
-def _meetings(tiles: DataFrame) -> DataFrame:
-    return tiles.selectExpr("explode(photos) AS a", "others").selectExpr("a", "explode(others) AS b")
+def _pairs_within(baskets: DataFrame) -> DataFrame:
+    """Each pair `a, b` of a basket's photos once, the smaller id first."""
+    firsts = baskets.selectExpr("photos", "posexplode(photos) AS (place, a)").where("place + 1 < size(photos)")
+    seconds = firsts.selectExpr("photos", "a", "explode(sequence(place + 1, size(photos) - 1)) AS place")
+    return seconds.selectExpr("a", "photos[place] AS b")
 
 
-def _hub_bit(hubs: list[int]) -> Column:
-    """A user's bit, the lowest for the first hub; 0 for a user who is none."""
-    hub_no = F.array_position(nested_literal(hubs, "array<bigint>"), F.col("user_id")).cast("int")
-    return F.get(nested_literal([0, *(1 << no for no in range(len(hubs)))], "array<bigint>"), hub_no)
+def _pairs_across(tiles: DataFrame) -> DataFrame:
+    """Each pair `a, b` of different photos from a tile's two baskets, the smaller id first."""
+    pairs = tiles.selectExpr("explode(photos) AS one", "others").selectExpr("one", "explode(others) AS other")
+    different = pairs.where("one.photo_id != other.photo_id")
+    return different.selectExpr("least(one, other) AS a", "greatest(one, other) AS b")
 
 
-def _ranked(meetings: DataFrame, n: int) -> DataFrame:
+def _ranked(meetings: DataFrame, n: int, words: range) -> DataFrame:
     """The top lists from rows `a, b, fan`, in which `a` has the smaller id and `fan` is 0 for a mere nomination."""
     sides = meetings.selectExpr(
         "a.photo_id AS low",
         "b.photo_id AS high",
         "sqrt(double(a.fans) * b.fans) AS norm",
-        "bit_count(a.hubs & b.hubs) AS common_hubs",
+        " + ".join(f"bit_count(a.hubs.w{no} & b.hubs.w{no})" for no in words) + " AS common_hubs",
         "fan",
     )
     common_fans = F.sum("fan") + F.max("common_hubs")
@@ -108,22 +120,26 @@ def nearest_neighbors(likes: DataFrame, n: int, basket_size: int = BASKET_SIZE,
     """
     activity = likes.groupBy("user_id").count()
     oversized, oversized_users = materialize_counted(activity.where(F.col("count") > basket_size))
-    busiest = oversized.orderBy(F.desc("count"), "user_id").limit(min(max_hubs, MAX_HUBS, oversized_users))
-    hubs = [user for user, _ in busiest.collect()]
-    marked = likes.withColumn("hub_bit", _hub_bit(hubs))
-    photos = materialize(marked.groupBy("photo_id").agg(F.count("*").alias("fans"), F.bit_or("hub_bit").alias("hubs")))
+    busiest = oversized.orderBy(F.desc("count"), "user_id").limit(min(max_hubs, oversized_users)).collect()
+    hubs = from_rows(likes.sparkSession, enumerate(user for user, _ in busiest), "hub_no int, user_id bigint")
+    marked, words = likes.join(F.broadcast(hubs), "user_id", "left"), range(max(len(busiest) - 1, 0) // 64 + 1)
+    photos = materialize(
+        marked.groupBy("photo_id").agg(F.count("*").alias("fans"), F.expr(_mask(_ALL_HUBS, words)).alias("hubs"))
+    )
 
     def described(rows: DataFrame) -> DataFrame:
         return join_lookup(rows, photos, "photo_id", keys_from=likes)
 
     ordinary = join_lookup(likes, oversized, "user_id", "left_anti") if oversized_users else likes
-    tiles = _baskets(described(ordinary), "user_id").selectExpr("photos", "photos AS others")
-    if oversized_users > len(hubs):
-        others = materialize(described(join_lookup(marked.where("hub_bit = 0"), oversized, "user_id", "left_semi")))
-        tiles = tiles.union(_tiles(others, others, basket_size).select("photos", "others"))
-    meetings = _meetings(tiles).where("a.photo_id < b.photo_id").selectExpr("a", "b", "1 AS fan")
-    if hubs:
-        hub_likes = materialize(described(marked.where("hub_bit != 0")))
-        nominated = _meetings(_tiles(hub_likes, materialize(_nominees(hub_likes, photos, n)), basket_size))
-        meetings = meetings.union(nominated.where("a != b").selectExpr("least(a, b)", "greatest(a, b)", "0"))
-    return _ranked(meetings, n)
+    pairs = _pairs_within(_baskets(described(ordinary), "user_id"))
+    if oversized_users > len(busiest):
+        others = materialize(described(join_lookup(marked.where("hub_no IS NULL"), oversized, "user_id", "left_semi")))
+        tiles = _tiles(others, others, basket_size)
+        pairs = pairs.union(_pairs_within(tiles.where("down = across")))
+        pairs = pairs.union(_pairs_across(tiles.where("down < across")))
+    meetings = pairs.withColumn("fan", F.lit(1))
+    if busiest:
+        hub_likes = materialize(described(marked.where("hub_no IS NOT NULL")))
+        nominated = _pairs_across(_tiles(hub_likes, materialize(_nominees(hub_likes, photos, n, words)), basket_size))
+        meetings = meetings.union(nominated.withColumn("fan", F.lit(0)))
+    return _ranked(meetings, n, words)

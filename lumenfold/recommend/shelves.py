@@ -2,7 +2,8 @@
 
 All groups are laid out one after another as shelves of numbered slots. A user who has seen `s` photos
 finds `n` unseen ones in any `s + n` slots of a shelf, and asks for just those slot numbers. The work is
-therefore linear in the feedback, however large a shelf is, and the answer is exact.
+therefore linear in the feedback, however large a shelf is, and the answer is exact. Where all users start
+at the front, a shelf's short head serves nearly all of them, and the work is linear in the users.
 """
 
 from dataclasses import dataclass
@@ -14,8 +15,9 @@ from lumenfold.functions.columns import ColumnOrName
 from lumenfold.operators.joins import join_lookup
 from lumenfold.operators.ordering import number_rows
 from lumenfold.operators.rows import explode_range
-from lumenfold.operators.sizes import measured
+from lumenfold.operators.sizes import fits_broadcast, measured, partition_for_work
 from lumenfold.recommend.feedback import PAIR
+from lumenfold.sources.folders import materialize
 
 
 @dataclass(frozen=True)
@@ -46,5 +48,29 @@ class Shelves:
         wanted = explode_range(spans, "span", "step").selectExpr(
             "user_id", *kept, "first_slot + (start + step) % shelf_size AS slot"
         )
-        photos = join_lookup(wanted, self.slots, "slot").drop("slot")
-        return photos.join(self.seen, PAIR, "left_anti")
+        if not fits_broadcast(self.slots):
+            wanted = materialize(wanted)
+        return join_lookup(wanted, self.slots, "slot").drop("slot").join(self.seen, PAIR, "left_anti")
+
+    def first_unseen(self, located: DataFrame, n: int, *kept: str) -> DataFrame:
+        """Rows that include the first `n` unseen photos of each request's shelf, some of them twice.
+
+        Every request reads a head of `2 * n` photos. Only one that has seen most of these goes to its full `depth`.
+        """
+        head_slots = F.sequence("first_slot", F.col("first_slot") + F.least("shelf_size", F.lit(2 * n)) - 1)
+        heads = (
+            self.extents.select("first_slot", F.explode(head_slots).alias("slot"))
+            .join(self.slots, "slot")
+            .groupBy("first_slot")
+            .agg(F.sort_array(F.collect_list(F.struct("slot", "photo_id")))["photo_id"].alias("head"))
+        )
+        request = ["user_id", *kept, "first_slot", "shelf_size", "depth"]
+        offered = join_lookup(located.select(*request), measured(heads), "first_slot")
+        offered = partition_for_work(offered, "user_id")
+        offered = offered.select(*request, F.posexplode("head").alias("place", "photo_id"))
+        marked = offered.join(self.seen.withColumn("is_seen", F.lit(True)), PAIR, "left")
+        found = F.sort_array(F.collect_list(F.when(F.isnull("is_seen"), F.struct("place", "photo_id"))))["photo_id"]
+        answered = materialize(marked.groupBy(*request).agg(F.slice(found, 1, n).alias("found")))
+        near = answered.select("user_id", *kept, F.explode("found").alias("photo_id"))
+        short = answered.where((F.size("found") < n) & (F.col("shelf_size") > 2 * n))
+        return near if short.isEmpty() else near.unionByName(self.unseen(short.withColumn("start", F.lit(0)), *kept))

@@ -48,6 +48,14 @@ def test_neighbors_are_exact_however_active_users_are_handled(spark, without_bro
     assert_rows(neighbors.nearest_neighbors(table, 4, basket_size, max_hubs), brute_force_neighbors(likes, 4))
 
 
+def test_neighbors_are_exact_with_hundreds_of_very_active_users(spark, without_broadcasts):
+    rng = random.Random(5)
+    sizes = [*(rng.randint(9, 40) for _ in range(200)), *(rng.randint(1, 8) for _ in range(50))]
+    likes = {(user, photo) for user, size in enumerate(sizes) for photo in rng.sample(range(1500), size)}
+    table = from_rows(spark, likes, "user_id bigint, photo_id bigint")
+    assert_rows(neighbors.nearest_neighbors(table, 2, basket_size=8), brute_force_neighbors(likes, 2))
+
+
 def test_hubs_also_nominate_photos_that_tie_only_after_rounding(spark, monkeypatch):
     monkeypatch.setattr(neighbors, "DECIMALS", 1)
     likes = {(0, photo) for photo in range(12)} | {
@@ -87,7 +95,7 @@ def test_picks_come_from_the_cluster_of_the_latest_favorite(spark, tables):
         assert (tuple(offer["center"]), offer["cluster_size"]) == (centers[no], sizes[no])
 
 
-def test_candidates_are_classified_by_a_model_that_beats_the_majority(spark, tables, output_dir):
+def test_candidates_are_classified_by_a_model_that_beats_the_majority(spark, tables, data_dir, output_dir):
     offers, users = records(recommendations.recommend_and_classify(spark, tables, output_dir)), latest_verdicts(tables)
     store = Store(spark, output_dir)
     photos, held_out = (records(store.current(name)) for name in ("classified_photos", "held_out_predictions"))
@@ -97,7 +105,8 @@ def test_candidates_are_classified_by_a_model_that_beats_the_majority(spark, tab
     truths = [users[row["user_id"]][row["photo_id"]] for row in held_out]
     accuracy = np.mean([truth == predicted[row["photo_id"]] for truth, row in zip(truths, held_out, strict=True)])
     assert len(truths) == math.ceil(sum(verdict in VERDICTS for own in users.values() for verdict in own.values()) / 5)
-    assert len(truths) < 2000 or accuracy >= max(Counter(truths).values()) / len(truths) + 0.05
+    if tables == data_dir:
+        assert len(truths) >= 2000 and accuracy >= max(Counter(truths).values()) / len(truths) + 0.05
     for offer in offers:
         assert offer["predictions"] == [predicted[photo] for photo in offer["picks"]]
         assert (offer["test_rows"], offer["test_accuracy"]) == (len(truths), pytest.approx(accuracy))
@@ -168,7 +177,7 @@ def test_trees_grown_together_equal_trees_grown_one_by_one(groups, probe):
         assert np.allclose(shares[no], decreases / (decreases.sum() or 1))
 
 
-def test_the_forest_scores_every_photo(spark, tables, output_dir):
+def test_the_forest_scores_every_photo(spark, tables, data_dir, output_dir):
     attributes, found = (
         photo_attributes(tables),
         rows(recommendations.favorite_forest_scores(spark, tables, output_dir)),
@@ -186,7 +195,9 @@ def test_the_forest_scores_every_photo(spark, tables, output_dir):
     assert len({(attributes[photo], chance) for photo, _, _, chance, _ in found}) == len(set(attributes.values()))
     assert all(0 <= chance <= 1 and prediction == VERDICTS[chance < 0.5] for *_, chance, prediction in found)
     majority = max(sum(count for (_, own), count in votes.items() if own == verdict) for verdict in VERDICTS)
-    assert votes.total() < 10_000 or sum(votes[row[0], row[-1]] for row in found) >= majority + 0.04 * votes.total()
+    if tables == data_dir:
+        assert votes.total() >= 10_000
+        assert sum(votes[row[0], row[-1]] for row in found) >= majority + 0.04 * votes.total()
     assert sum(share for _, share in rows(Store(spark, output_dir).current("importances"))) == pytest.approx(1)
 
 

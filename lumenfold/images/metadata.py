@@ -10,6 +10,7 @@ from lumenfold.functions.urls import storage_names
 from lumenfold.images.exif import TAGS, read_tags
 from lumenfold.images.headers import BANDS, Unreadable, read_header
 from lumenfold.operators.batches import map_row_stream
+from lumenfold.operators.joins import might_match
 from lumenfold.operators.validation import accepted
 
 NO_ORIENTATION = "Undefined"
@@ -44,6 +45,12 @@ def inspect_images(images: DataFrame) -> DataFrame:
     return map_row_stream(images.select("file_name", "file_bytes"), inspect, INSPECTED)
 
 
+def inspect_named(images: DataFrame, names: DataFrame) -> DataFrame:
+    """`inspect_images` for a table of distinct `file_name`s. Files are read where they lie; no bytes are shuffled."""
+    inspected = names.join(inspect_images(might_match(images, names, "file_name")), "file_name", "left")
+    return inspected.withColumn("reason", F.when(F.isnull("file_size"), "missing").otherwise(F.col("reason")))
+
+
 def exif_tags(inspected: DataFrame) -> DataFrame:
     return accepted(inspected).select("file_name", F.explode("exif").alias("tag_name", "tag_value"))
 
@@ -87,7 +94,7 @@ def look_up_files(images: DataFrame, names: DataFrame) -> DataFrame:
     """Add `file_bytes` and `found` to a table of distinct `file_name`s."""
     # An outer join could only be built from the large side; this way the bytes of other files stay put.
     wanted = images.join(names.select("file_name"), "file_name", "left_semi").select("file_name", "file_bytes")
-    return names.join(wanted, "file_name", "left").withColumn("found", F.col("file_bytes").isNotNull())
+    return names.join(wanted.hint("merge"), "file_name", "left").withColumn("found", F.col("file_bytes").isNotNull())
 
 
 def orientation(width: ColumnOrName, height: ColumnOrName) -> Column:

@@ -12,17 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lumenfold.images.acquisition import named_files
-from lumenfold.images.metadata import RECORD_SCHEMA, inspect_images, look_up_files, metadata_records, metadata_table
+from lumenfold.images.metadata import INSPECTED, inspect_named, metadata_records, metadata_table
 from lumenfold.operators.concurrency import concurrently
-from lumenfold.operators.joins import join_lookup, only_new
+from lumenfold.operators.joins import join_lookup, might_match, only_new
 from lumenfold.operators.validation import accepted, rejected
 from lumenfold.sources.folders import materialize
 from lumenfold.sources.store import Store
+from lumenfold.streaming.keyed import KeyIndex
 from lumenfold.streaming.runner import start
 
+INSPECTED_FILES = "inspected_files"
 METADATA = "metadata"
 METADATA_ERRORS = "metadata_errors"
-ERRORS_SCHEMA = "file_name string, file_size bigint, reason string"
 COPIES = "copies"
 COPIES_SCHEMA = "file_name string, message_id bigint, file_bytes binary"
 
@@ -30,8 +31,14 @@ COPIES_SCHEMA = "file_name string, message_id bigint, file_bytes binary"
 ImageSource = Callable[[], DataFrame]
 
 
-def _records(store: Store) -> DataFrame:
-    return metadata_table(store.appended(METADATA, RECORD_SCHEMA, file_format="json"))
+def _export(store: Store) -> None:
+    """Write the JSON records and the errors of each batch of inspected files that lacks them."""
+    for name, file_format, rows_of in (
+        (METADATA, "json", metadata_records),
+        (METADATA_ERRORS, "parquet", lambda files: rejected(files).select("file_name", "file_size", "reason")),
+    ):
+        for no in sorted(set(store.batches(INSPECTED_FILES)) - set(store.batches(name))):
+            store.append(name, rows_of(store.appended(INSPECTED_FILES, INSPECTED, [no])), no, file_format)
 
 
 def extract_metadata(
@@ -41,17 +48,19 @@ def extract_metadata(
 
     A file that was missing is looked for again when it is next announced.
     """
+    index = KeyIndex(store, INSPECTED_FILES, "file_name string, reason string", "file_name")
+
+    def inspect_new_names(batch: DataFrame) -> None:
+        announced = accepted(batch).select("file_name").distinct()
+        earlier, is_missing = index.near(announced), F.col("reason").eqNullSafe("missing")
+        inspected = inspect_named(images(), materialize(only_new(announced, earlier.where(~is_missing), "file_name")))
+        store.append(INSPECTED_FILES, only_new(inspected, earlier.where(is_missing), "file_name", "reason"))
+        _export(store)
 
     def handle(batch: DataFrame, no: int) -> None:
-        errors = store.appended(METADATA_ERRORS, ERRORS_SCHEMA)
-        settled = _records(store).select("file_name").union(errors.where("reason != 'missing'").select("file_name"))
-        names = only_new(accepted(batch).select("file_name").distinct(), settled, "file_name")
-        inspected = materialize(inspect_images(look_up_files(images(), names)))
-        failed = only_new(rejected(inspected), errors, "file_name", "reason").select(*errors.columns)
         concurrently(
             store.spark,
-            lambda: store.append(METADATA, metadata_records(inspected), file_format="json"),
-            lambda: store.append(METADATA_ERRORS, failed),
+            lambda: inspect_new_names(batch),
             lambda: store.append(f"{METADATA}_rejected_messages", rejected(batch), no),
         )
 
@@ -60,9 +69,10 @@ def extract_metadata(
 
 def metadata_outcomes(store: Store) -> DataFrame:
     """One row per announced name, with its `outcome`: `ok` and the metadata, `unreadable` or `missing`."""
-    records = _records(store)
+    inspected = store.appended(INSPECTED_FILES, INSPECTED)
+    records = metadata_table(metadata_records(inspected))
     failed = (
-        only_new(store.appended(METADATA_ERRORS, ERRORS_SCHEMA), records, "file_name")
+        only_new(rejected(inspected), records, "file_name")
         .groupBy("file_name")
         .agg(F.max("file_size").alias("file_size"))
         .withColumn("outcome", F.expr("nvl2(file_size, 'unreadable', 'missing')"))
@@ -76,11 +86,13 @@ def stored_copies(store: Store) -> DataFrame:
 
 def copy_once(store: Store, messages: DataFrame, images: ImageSource, every: str | None = None) -> StreamingQuery:
     """Copy each announced file into the store. The first write wins; messages that name no file are set aside."""
+    index = KeyIndex(store, COPIES, "file_name string", "file_name")
 
     def handle(batch: DataFrame, no: int) -> None:
         available = images().where("file_name != ''").select("file_name", "file_bytes")
         firsts = accepted(batch).groupBy("file_name").agg(F.min("message_id").alias("message_id"))
-        copies = only_new(firsts, stored_copies(store), "file_name").join(available, "file_name")
+        fresh = only_new(firsts, index.near(firsts), "file_name")
+        copies = fresh.join(might_match(available, fresh, "file_name").hint("merge"), "file_name")
         unserved = join_lookup(batch, available.select("file_name"), "file_name", "left_anti")
         concurrently(
             store.spark,

@@ -1,15 +1,66 @@
-"""A stored table that a stream updates by key."""
+"""Stored tables in which a stream looks up and updates rows by key.
+
+Both kinds keep a snapshot that is sorted by a hash bucket of the key. A batch reads the few batches since
+then, and of the snapshot only the Parquet pages that hold its own buckets.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lumenfold.operators.ranking import latest_per_key
 from lumenfold.sources.store import Store
 
+KEY_BUCKETS = 4096
+
+
+def _bucket(keys: Sequence[str]) -> Column:
+    return F.pmod(F.hash(*(F.col(key).cast("string") for key in keys)), KEY_BUCKETS)
+
+
+def _write_snapshot(store: Store, name: str, rows: DataFrame, keys: Sequence[str], batch: int) -> None:
+    store.append(name, rows.withColumn("key_bucket", _bucket(keys)).orderBy("key_bucket", *keys), batch)
+
+
+def _read_snapshot(
+    store: Store, name: str, schema: str, batches: list[int], wanted_keys: DataFrame | None
+) -> DataFrame:
+    rows = store.appended(name, f"{schema}, key_bucket int", batches)
+    if batches and wanted_keys is not None:
+        buckets = [no for (no,) in wanted_keys.select(_bucket(wanted_keys.columns)).distinct().collect()]
+        # A snapshot that was written without buckets is read whole.
+        rows = rows.where(f"key_bucket IS NULL OR key_bucket IN ({', '.join(map(str, buckets or [-1]))})")
+    return rows.drop("key_bucket")
+
+
+@dataclass(frozen=True)
+class KeyIndex:
+    """The narrow columns `schema` of a table that is only appended to, compacted every `compact_every` batches."""
+
+    store: Store
+    table: str
+    schema: str
+    key: str
+    compact_every: int = 16
+
+    def near(self, wanted: DataFrame) -> DataFrame:
+        """All stored rows that have one of the `wanted` keys, among others."""
+        name = f"{self.table}_index"
+        base = self.store.batches(name)[-1:]
+        later = [no for no in self.store.batches(self.table) if no > max(base, default=-1)]
+
+        def rows(keys: DataFrame | None) -> DataFrame:
+            compacted = _read_snapshot(self.store, name, self.schema, base, keys)
+            return compacted.union(self.store.appended(self.table, self.schema, later))
+
+        if len(later) >= self.compact_every:
+            _write_snapshot(self.store, name, rows(None), [self.key], later[-1])
+            base, later = later[-1:], []
+        return rows(wanted.select(self.key))
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -35,9 +86,11 @@ class KeyedTable:
         base = [no for no in self.store.batches(self._snapshots) if no < before][-1:]
         later = [no for no in self.store.batches(self.name) if max(base, default=-1) < no < before]
         stored = f"{self.schema}, batch_no bigint"
-        rows = self.store.appended(self._snapshots, stored, base).union(self.store.appended(self.name, stored, later))
-        if only is not None:
-            rows = rows.join(only.select(*self.keys), list(self.keys), "left_semi")
+        keys = None if only is None else only.select(*self.keys)
+        rows = _read_snapshot(self.store, self._snapshots, stored, base, keys)
+        rows = rows.union(self.store.appended(self.name, stored, later))
+        if keys is not None:
+            rows = rows.join(keys, list(self.keys), "left_semi")
         if len(base) + len(later) > 1:
             rows = latest_per_key(rows, self.keys, ["batch_no"])
         return rows.where(self.alive).select(*StructType.fromDDL(self.schema).names)
@@ -53,5 +106,5 @@ class KeyedTable:
             changes.write.format("noop").mode("append").save()
         written = self.store.append(self.name, stamped(changes), batch)
         if (batch + 1) % self.compact_every == 0:
-            self.store.append(self._snapshots, stamped(self.read(before=batch + 1)), batch)
+            _write_snapshot(self.store, self._snapshots, stamped(self.read(before=batch + 1)), self.keys, batch)
         return written.drop("batch_no")

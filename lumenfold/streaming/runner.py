@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from lumenfold.sources.folders import Folder
+from lumenfold.operators.joins import only_new
+from lumenfold.sources.folders import Folder, materialize
 from lumenfold.sources.store import Store
 from lumenfold.sources.tables import load_table, table_path
 
@@ -38,19 +39,24 @@ def follow_table(store: Store, name: str, schema: StructType | str) -> DataFrame
 def replay_table(store: Store, name: str, table: DataFrame, key: str, arrivals: int = ARRIVALS) -> DataFrame:
     """Backfill: deliver a stored table as a stream of `arrivals` batches, dealt by a hash of a key.
 
-    Each arrival is copied to the store's table `name` only once, so a restarted job goes on where it
-    stopped. They are written one after another, because a stream takes files in the order of their age.
+    Only rows whose key the store's table `name` lacks are copied there. So a restarted job goes on where it
+    stopped, and a later run delivers what the table has gained. Arrivals are written one after another,
+    because a stream takes files in the order of their age.
     """
-    for no in range(arrivals):
-        arrived = store.append(name, table.where(F.pmod(F.xxhash64(key), arrivals) == no), batch=no)
-    return follow_folder(store.folder(name), table.schema, len(arrived.inputFiles()))
+    if delivered := store.batches(name):
+        table = materialize(only_new(table, store.appended(name, table.schema), key).select(*table.columns))
+    if not delivered or not table.isEmpty():
+        for no in range(arrivals):
+            store.append(name, table.where(F.pmod(F.xxhash64(key), arrivals) == no))
+    latest = store.appended(name, table.schema, store.batches(name)[-1:])
+    return follow_folder(store.folder(name), table.schema, len(latest.inputFiles()))
 
 
 def stream_input(store: Store, data_dir: str, name: str, key: str) -> DataFrame:
     """An input table as a stream of several batches.
 
     A folder of files is read where it is, and a later run takes up the files added since. A single
-    file cannot grow or be read in parts, so it is replayed.
+    file cannot be read in parts, so it is replayed, and a later run takes up its new keys.
     """
     table, path = load_table(store.spark, data_dir, name), table_path(store.spark, data_dir, name)
     if not path.is_folder():

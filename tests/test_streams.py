@@ -5,11 +5,11 @@ from datetime import datetime
 
 import pytest
 
-from lumenfold.plans import digits, feedback, revisions
+from lumenfold.plans import acquisition, digits, feedback, revisions
 from lumenfold.sources.local import from_rows
 from lumenfold.sources.store import Store
 from lumenfold.sources.tables import load_table
-from lumenfold.streaming.keyed import KeyedTable
+from lumenfold.streaming.keyed import KeyedTable, KeyIndex
 from lumenfold.streaming.preferences import (
     VERDICTS_SCHEMA,
     color_table,
@@ -18,6 +18,7 @@ from lumenfold.streaming.preferences import (
     verdict_table,
 )
 from lumenfold.streaming.runner import finish, follow_table
+from tests.odd_tables import ODD_TABLES
 from tests.support import assert_matches_sql, assert_rows, rows, run_sql, sql_of, stop_at_write
 
 
@@ -103,3 +104,40 @@ def test_online_learning_uses_each_scan_once_across_a_stop(spark, odd_dir, outpu
     assert len(resumed) == 11 and {trained_rows for _, _, trained_rows, _ in resumed} == {11}
     assert Store(spark, output_dir).batches(f"{job.__name__}_weights") == [0, 1, 2, 3]
     assert rows(job(spark, odd_dir, output_dir)) == resumed == rows(job(spark, odd_dir))
+
+
+@pytest.mark.parametrize("job", [digits.online_perceptron, digits.online_mlp])
+def test_online_learning_takes_up_the_scans_that_join_the_first_half(spark, make_input, output_dir, job):
+    scans = [(no, [no % 2 * 16] * 32 + [3] * 32, no % 2) for no in range(61)]
+    for size in (20, 61):
+        found = rows(job(spark, make_input(digit_scans=scans[:size]), output_dir))
+        assert [row[::2] for row in found] == [(no, size // 2) for no in range(size // 2, size)]
+    assert_rows(Store(spark, output_dir).appended("incoming_scans", "scan_id bigint"), [(no,) for no in range(30)])
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (feedback.stream_latest_verdicts, "photo_feedback"),
+        (feedback.stream_color_preferences, "photo_feedback"),
+        (revisions.stream_page_daily_edits, "api_replies"),
+        (acquisition.stream_image_metadata, "queue_messages"),
+        (acquisition.stream_store_once, "queue_messages"),
+    ],
+)
+def test_a_rerun_takes_up_the_rows_added_to_a_single_file(spark, odd_dir, make_input, output_dir, job, table):
+    smaller = make_input(**ODD_TABLES | {table: ODD_TABLES[table][::3]})
+    earlier = rows(job(spark, smaller, output_dir).drop("message_id"))
+    grown = rows(job(spark, odd_dir, output_dir).drop("message_id"))
+    assert earlier != grown == rows(job(spark, odd_dir).drop("message_id"))
+
+
+def test_a_key_index_is_compacted_and_reads_only_the_wanted_buckets(spark, output_dir):
+    store = Store(spark, output_dir)
+    index = KeyIndex(store, "t", "id bigint", "id", compact_every=2)
+    for no in range(5):
+        store.append("t", spark.range(100 * no, 100 * no + 100).selectExpr("id", "'wide' AS payload"))
+        near = index.near(spark.range(0, 500, 50))
+        assert set(range(0, 100 * no + 100, 50)) <= {key for (key,) in rows(near)}
+    assert store.batches("t_index") == [1, 3] and near.count() < 120
+    assert not any(f"/t/batch={no}" in path for no in range(4) for path in near.inputFiles())

@@ -54,6 +54,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("job", choices=jobs, metavar="JOB")
     parser.add_argument("--input", required=True, help="the folder of input tables")
     parser.add_argument("--output", required=True, help="the folder that receives the job's tables")
+    parser.add_argument("--scratch", help="a shared folder for intermediate tables (default: spark.checkpoint.dir)")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="an option of the job")
     given = parser.parse_args(arguments)
     try:
@@ -61,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except ValueError as problem:
         parser.error(str(problem))
 
-    spark = build_session()
+    spark = build_session(settings={"spark.checkpoint.dir": given.scratch} if given.scratch else None)
     try:
         print(run_job(spark, jobs[given.job], given.input, given.output, options))
     finally:

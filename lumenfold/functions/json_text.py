@@ -1,22 +1,43 @@
 """Strict JSON decoding and encoding."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lumenfold.functions.columns import ColumnOrName, as_column, let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
+_OPENING, _CLOSING = uuid.uuid4().hex, uuid.uuid4().hex
 
 
 def parse_json(text: ColumnOrName, data_type: str) -> Column:
     """The value of a text that is exactly one well-formed JSON value of this type, else null.
 
     `from_json` alone ignores whatever follows the first value, reads an object as a one-element array
-    and keeps the start of a damaged text. Inside an envelope each of these shows as an error.
+    and keeps the start of a damaged text. Inside an envelope each of these shows as an error. The envelope's
+    two keys are random, so a text that breaks out of it cannot make it look whole again.
+    """
+    envelope = F.concat(F.lit(f'{{"parts":{{"{_OPENING}":['), text, F.lit(f'],"{_CLOSING}":[]}}}}'))
+    parsed = F.from_json(envelope, f"parts map<string, array<{data_type}>>, flaw string", _STRICT)
+
+    def content(found: Column) -> Column:
+        is_whole = found.flaw.isNull() & (F.map_keys(found.parts) == F.lit([_OPENING, _CLOSING]))
+        return F.when(is_whole & (F.size(found.parts[_OPENING]) == 1), F.get(found.parts[_OPENING], 0))
+
+    return let(parsed, content)
+
+
+def array_elements(text: ColumnOrName) -> Column:
+    """The elements of a JSON array as `raw_text`, each with `is_quoted` if it is a string that may hold JSON.
+
+    As text, such a string looks like the object that it spells. It needs escaped quotes, so only texts that
+    have some are parsed a second time, with all their strings emptied.
     """
-    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"items array<{data_type}>, closed boolean, flaw string", _STRICT)
-    return let(parsed, lambda p: F.when(p.closed & p.flaw.isNull() & (F.size(p["items"]) == 1), F.get(p["items"], 0)))
+    emptied = F.from_json(F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"', '""'), "array<string>")
+    is_quoted = F.when(as_column(text).rlike(r'\\(?:"|u0022)'), F.transform(emptied, lambda element: element == ""))
+    elements = F.arrays_zip(parse_json(text, "array<string>"), F.coalesce(is_quoted, F.array()))
+    return elements.cast("array<struct<raw_text: string, is_quoted: boolean>>")
 
 
 def decode_json_string(text: ColumnOrName) -> Column:

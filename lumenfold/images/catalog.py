@@ -49,16 +49,20 @@ def overlay(photos: DataFrame, changes: DataFrame, how: str = "left") -> DataFra
     return revised.select(*photos.columns, F.isnotnull("change").alias("changed"))
 
 
-def upsert_photos(photos: DataFrame, changes: DataFrame) -> DataFrame:
+def upsert_photos(photos: DataFrame, changes: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Merge one row of changes per `file_name` into the catalog, and say in `merge_action` what happened.
 
-    A null in a change keeps the photo's own value. New photos get the ids after the greatest one.
+    A null in a change keeps the photo's own value. Photos that the `earlier` result of this merge inserted stay
+    and keep their ids, unless `photos` has given that id away since. New ones get ids after the greatest so far.
     """
-    changes = materialize(changes)
+    changes, earlier = materialize(changes), (photos.limit(0) if earlier is None else earlier.select(*photos.columns))
     revised = overlay(photos, changes).withColumn("merge_action", F.expr("IF(changed, 'updated', 'kept')"))
-    next_id = (photos.agg(F.max("photo_id")).first()[0] or 0) + 1
-    inserted = number_rows(only_new(changes, photos, "file_name"), ["file_name"], "photo_id", next_id).rows
-    return append_rows(revised.drop("changed"), inserted.withColumn("merge_action", F.lit("inserted")))
+    inserted = overlay(only_new(earlier, photos, "file_name"), only_new(changes, photos, "file_name"), "full")
+    inserted = materialize(inserted.withColumn("merge_action", F.lit("inserted")))
+    settled = only_new(inserted.where("photo_id IS NOT NULL"), photos, "photo_id")
+    next_id = (photos.union(earlier).agg(F.max("photo_id")).first()[0] or 0) + 1
+    numbered = number_rows(only_new(inserted, settled, "file_name"), ["file_name"], "photo_id", next_id).rows
+    return append_rows(revised, settled, numbered).drop("changed")
 
 
 def merge_tags(photos: DataFrame, feedback: DataFrame) -> DataFrame:

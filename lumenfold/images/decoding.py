@@ -24,6 +24,9 @@ from lumenfold.sources.folders import Folder, materialize, materialize_counted,
 FILES_PER_FOLDER = 10_000
 FILES_PER_WAVE = 500_000
 
+# Spark decodes only Huffman-coded JPEGs, in which even a flat block of 64 pixels takes one bit.
+HUFFMAN_PIXELS_PER_BYTE = 8 * 64
+
 Summary = Callable[[np.ndarray], Iterable[tuple]]
 
 
@@ -47,6 +50,13 @@ def _summarize(rows: DataFrame, pixels_of: Callable[..., np.ndarray], summary: S
     return map_row_stream(rows, summaries, f"{rows.columns[0]} string, {schema}, reason string")
 
 
+def _check_decodable(jpeg: bytes) -> None:
+    """The decoder would reserve memory for all claimed pixels before it fails on a file too short for them."""
+    header = read_header(jpeg)
+    if header.width * header.height > HUFFMAN_PIXELS_PER_BYTE * len(jpeg):
+        raise Unreadable("undecodable")
+
+
 def _stage(jpegs: DataFrame, folder: Folder) -> DataFrame:
     """Write the complete files under `folder`, and say for each key where its file is or why it has none.
 
@@ -60,7 +70,7 @@ def _stage(jpegs: DataFrame, folder: Folder) -> DataFrame:
         subfolder, written = None, set()
         for key, data in images:
             try:
-                read_header(data)
+                _check_decodable(data)
             except Unreadable as problem:
                 yield key, None, str(problem)
                 continue

@@ -16,9 +16,6 @@ JPEG_FRAMES = frozenset(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}
 JPEG_END, JPEG_SCAN, JPEG_APP1 = 0xD9, 0xDA, 0xE1
 EXIF_PREFIX = b"Exif\0\0"
 
-# Even a flat block of 64 pixels takes one bit. A file that claims more would only exhaust the decoder's memory.
-JPEG_PIXELS_PER_BYTE = 8 * 64
-
 
 class Unreadable(Exception):
     """The bytes are no usable image. The message is a short reason."""
@@ -60,8 +57,6 @@ def _jpeg_header(data: bytes) -> Header:
             if not (frame and has_scan):
                 raise Unreadable("damaged")
             bits, height, width, bands = frame
-            if width * height > JPEG_PIXELS_PER_BYTE * len(data):
-                raise Unreadable("damaged")
             return Header("JPEG", width, height, JPEG_MODES.get(bands, "other"), bits, exif)
         start, position = found.end() + 2, found.end() + struct.unpack_from(">H", data, found.end())[0]
         has_scan |= marker == JPEG_SCAN

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumenfold.functions.colors import BAND_SHIFTS, band
-from lumenfold.images.decoding import summarize_lossless
+from lumenfold.images.decoding import summarize_images, summarize_lossless
 from lumenfold.operators.validation import accepted
 
 LEVELS = 256
@@ -58,6 +58,15 @@ def pixel_table(images: DataFrame, region: Region = WHOLE_IMAGE) -> DataFrame:
     )
 
 
+def mean_colors(images: DataFrame) -> DataFrame:
+    """Every file's `pixel_total` and `mean_color`, JPEGs included, or the `reason` why it has no pixels."""
+
+    def average(pixels: np.ndarray) -> Iterator[tuple]:
+        yield pixels.shape[0] * pixels.shape[1], pixels.mean(axis=(0, 1))
+
+    return summarize_images(images, average, "pixel_total bigint, mean_color array<double>")
+
+
 def _level_counts(images: DataFrame) -> DataFrame:
     def count(pixels: np.ndarray) -> Iterator[tuple]:
         return ((name, np.bincount(pixels[..., no].ravel(), minlength=LEVELS)) for no, name in enumerate(BAND_SHIFTS))

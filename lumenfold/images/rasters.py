@@ -13,6 +13,8 @@ PNG_PALETTE = 3
 # The red, green and blue bits of a BMP pixel by its depth, unless the file declares its own bit fields.
 BMP_MASKS = {16: (0x7C00, 0x03E0, 0x001F), 32: (0xFF0000, 0x00FF00, 0x0000FF)}
 BMP_BIT_FIELDS = 3
+# The pairs of compression and depth that mean run-length coding.
+BMP_RUN_LENGTHS = ((1, 8), (2, 4))
 
 # First row, first column, row step and column step of each pass over a PNG image, without and with interlacing.
 PNG_PASSES = (
@@ -78,15 +80,41 @@ def _png_pixels(data: bytes) -> np.ndarray:
     return image[..., :3]
 
 
+def _run_length_indexes(data: bytes, layout: BmpLayout) -> np.ndarray:
+    """Palette indexes in the order of storage. Pixels that the file skips have index 0."""
+    if layout.width * abs(layout.height) > 255 * len(data):
+        raise Unreadable("damaged")
+    indexes = np.zeros((abs(layout.height), layout.width), np.uint8)
+    at, x, y = layout.offset, 0, 0
+    while (command := struct.unpack_from("BB", data, at)) != (0, 1):
+        (count, value), at = command, at + 2
+        if count or value > 2:
+            size = 0 if count else (value * layout.depth + 15) // 16 * 2
+            stored = np.frombuffer(data, np.uint8, size, at) if size else np.full(count, value, np.uint8)
+            target = indexes[y, x : x + (count or value)]
+            target[:] = _samples(stored[None], layout.depth, len(target))[0]
+            at, x = at + size, x + len(target)
+        elif value == 2:
+            at, x, y = at + 2, x + data[at], y + data[at + 1]
+        else:
+            x, y = 0, y + 1
+    return indexes
+
+
+def _bmp_palette(data: bytes, layout: BmpLayout) -> np.ndarray:
+    return np.frombuffer(data[14 + layout.header_size : layout.offset], np.uint8).reshape(-1, 4)[:, 2::-1]
+
+
 def _bmp_pixels(data: bytes) -> np.ndarray:
     layout = BmpLayout.read(data)
+    if (layout.compression, layout.depth) in BMP_RUN_LENGTHS:
+        return _bmp_palette(data, layout)[_run_length_indexes(data, layout)[:: -1 if layout.height > 0 else 1]]
     if layout.compression not in (0, BMP_BIT_FIELDS):
         raise Unreadable("unsupported_variant")
     rows = np.frombuffer(data, np.uint8, layout.stride * abs(layout.height), layout.offset).reshape(-1, layout.stride)
     rows = rows[::-1] if layout.height > 0 else rows
     if layout.depth <= 8:
-        palette = np.frombuffer(data[14 + layout.header_size : layout.offset], np.uint8).reshape(-1, 4)
-        return palette[_samples(rows, layout.depth, layout.width), 2::-1]
+        return _bmp_palette(data, layout)[_samples(rows, layout.depth, layout.width)]
     if layout.depth == 24:
         return rows[:, : 3 * layout.width].reshape(len(rows), -1, 3)[..., ::-1]
     masks = np.array(struct.unpack_from("<3I", data, 54) if layout.compression else BMP_MASKS[layout.depth])

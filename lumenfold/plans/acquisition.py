@@ -1,9 +1,10 @@
 """Jobs that download pictures and pages, announce them on a queue and consume that queue.
 
-URLs are answered from the table `web_responses`, unless a job is given `live=True`.
+URLs are answered from the table `web_responses`, unless a job is given `live=True`, or settings for
+`sources.web.live_web` such as `live={"tasks": 200, "headers": {"User-Agent": "..."}}`.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +40,12 @@ from lumenfold.streaming.runner import finish, follow_table, stream_input
 ENTITY_PAGES = "https://kb.example.org/data/"
 ENCYCLOPEDIA = "encyclopedia.example"
 
+Live = bool | Mapping[str, object]
 
-def _web(spark: SparkSession, data_dir: str, live: bool) -> Fetcher:
+
+def _web(spark: SparkSession, data_dir: str, live: Live) -> Fetcher:
+    if isinstance(live, Mapping):
+        return live_web(**live)
     return live_web() if live else recorded_web(load_table(spark, data_dir, "web_responses"))
 
 
@@ -56,7 +61,7 @@ def all_images(store: Store, data_dir: str) -> DataFrame:
 
 @job
 def fetch_image_urls(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, live: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, live: Live = False
 ) -> DataFrame:
     """Fetch every image URL of the knowledge graph, following redirects, and report each result or failure.
 
@@ -70,7 +75,7 @@ def fetch_image_urls(
 
 @job
 def download_city_images(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, live: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, live: Live = False
 ) -> DataFrame:
     """Download the pictures that query replies name, skipping stored names, and announce them on the queue.
 
@@ -91,7 +96,7 @@ def collect_images_to_metadata(
     output_dir: str | None = None,
     *,
     stages: Sequence[str] | None = None,
-    live: bool = False,
+    live: Live = False,
 ) -> DataFrame:
     """Find the big cities' pictures in the graph, download and announce them, and extract their metadata.
 
@@ -119,7 +124,7 @@ def collect_images_to_metadata(
 
 @job
 def city_image_two_colors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, live: bool = False
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, live: Live = False
 ) -> DataFrame:
     """Download every picture that query replies name, and find its two predominant colors."""
     store = Store(spark, output_dir)
@@ -136,7 +141,7 @@ def download_entity_pages(
     *,
     site: str = ENTITY_PAGES,
     link: str = ENCYCLOPEDIA,
-    live: bool = False,
+    live: Live = False,
 ) -> DataFrame:
     """Save all entity pages of a site, and count the comma-separated pieces that link to the encyclopedia.
 

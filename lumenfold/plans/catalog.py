@@ -31,6 +31,12 @@ def exported_changes(store: Store, data_dir: str) -> DataFrame:
     return catalog_changes(latest_per_key(valid, ["file_name"], ["file_path", "record_no"]))
 
 
+def merged_catalog(store: Store, data_dir: str, changes: DataFrame) -> DataFrame:
+    """The input's photos with changes merged in, under the ids of the catalog that the store last published."""
+    published = store.current("catalog") if store.versions("catalog") else None
+    return upsert_photos(load_table(store.spark, data_dir, "photos"), changes, published)
+
+
 def annotate_into(store: Store, images: DataFrame, triples: DataFrame) -> DataFrame:
     """Publish the palettes and the JSON annotation records of images, and set the unreadable files aside."""
     annotations = annotate(store.sift("palettes", image_palettes(spread(images), ANNOTATION_COLORS)), triples)
@@ -62,12 +68,11 @@ def upsert_photo_catalog(spark: SparkSession, data_dir: str, output_dir: str | N
     """Merge the exported annotations into a new version of the catalog, and report what happened to each photo.
 
     For each name, the last valid record of the file with the greatest path wins. It sets the size class,
-    the orientation and the automatic tags. The input catalog is not changed.
+    the orientation and the automatic tags. The input catalog is not changed. An inserted photo keeps its id
+    in all later runs with the same output folder.
     """
     store = Store(spark, output_dir)
-    catalog = store.publish(
-        "catalog", upsert_photos(load_table(spark, data_dir, "photos"), exported_changes(store, data_dir))
-    )
+    catalog = store.publish("catalog", merged_catalog(store, data_dir, exported_changes(store, data_dir)))
     old_id = F.when(F.col("merge_action") != "inserted", F.col("photo_id")).alias("old_photo_id")
     return catalog.select("file_name", "merge_action", old_id, "size_class", "orientation", "auto_tags", "camera_model")
 

@@ -1,6 +1,7 @@
 """Jobs on the image folder: properties, pixels, histograms and palettes."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,18 +27,21 @@ from lumenfold.images.palettes import (
     pooled_pixels,
     quantized_pixels,
 )
-from lumenfold.images.pixels import WHOLE_IMAGE, Region, band_histograms, frequent_levels, pixel_table
+from lumenfold.images.pixels import WHOLE_IMAGE, Region, band_histograms, frequent_levels, mean_colors, pixel_table
 from lumenfold.learning.kmeans import Clustering, match_centers
+from lumenfold.operators.concurrency import concurrently
 from lumenfold.operators.rows import with_totals
+from lumenfold.operators.sets import append_rows
 from lumenfold.operators.sizes import spread
-from lumenfold.operators.validation import accepted
+from lumenfold.operators.validation import accepted, rejected
 from lumenfold.plans.registry import job
-from lumenfold.sources.files import read_blobs, safe_file_name, write_blobs
-from lumenfold.sources.folders import materialize
+from lumenfold.sources.files import file_content, safe_file_name, write_blobs
+from lumenfold.sources.folders import Folder, materialize
 from lumenfold.sources.local import from_rows
 from lumenfold.sources.store import Store
 from lumenfold.sources.tables import load_table
 
+IMAGE_TABLES = ("image_files", "camera_files")
 MARKER_SIZES = (50.0, 2000.0)
 PALETTE_SCHEMA = (
     "cluster_no int, pixel_total bigint, center_r double, center_g double, center_b double, "
@@ -69,10 +73,28 @@ def export_image_folder(spark: SparkSession, data_dir: str, output_dir: str | No
     """Write the images as ordinary files, for viewers and web servers, and list them as read back."""
     images = _images(spark, data_dir)
     folder = Store(spark, output_dir).publish_with("exported_images", lambda pending: write_blobs(images, pending))
-    found = read_blobs(spark, folder).select(F.col("file_name").alias("exported_name"), *content_summary("file_bytes"))
-    names = load_table(spark, data_dir, "image_files").withColumn("exported_name", safe_file_name("file_name"))
-    # Spark does not list files of no bytes.
-    return names.join(found, "exported_name", "left").select("file_name", *found.columns).fillna(0, ["byte_count"])
+    names = images.select("file_name", safe_file_name("file_name").alias("exported_name"))
+    found = names.withColumn("content", file_content(Folder(spark, folder), "exported_name"))
+    return found.select(*names.columns, *content_summary("content"))
+
+
+@job
+def image_decode_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, tables: Sequence[str] = IMAGE_TABLES
+) -> DataFrame:
+    """Decode every stored file, and publish the failures, so that no image drops out of the color jobs unnoticed.
+
+    `outcome` is `empty`, `not_image` (no PNG, JPEG or BMP signature), `damaged` or `decoded`. Only decoded files
+    have a `pixel_total` and a `mean_color`. The table `decode_failures` gives each failure's exact reason.
+    """
+
+    def decode(table: str) -> DataFrame:
+        return mean_colors(spread(load_table(spark, data_dir, table))).withColumn("source_table", F.lit(table))
+
+    decoded = materialize(append_rows(*concurrently(spark, *(partial(decode, table) for table in tables))))
+    Store(spark, output_dir).publish("decode_failures", rejected(decoded).select("source_table", "file_name", "reason"))
+    outcome = F.expr("decode(reason, NULL, 'decoded', 'empty', 'empty', 'unknown_format', 'not_image', 'damaged')")
+    return decoded.select("source_table", "file_name", outcome.alias("outcome"), "pixel_total", "mean_color")
 
 
 @job

@@ -1,6 +1,6 @@
 """Jobs on programming languages: loading their files, cleaning, profiling and encoding them."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 
 import pandas as pd
@@ -9,24 +9,28 @@ from pyspark.sql import functions as F
 
 from lumenfold.functions.arrays import sort_by_key
 from lumenfold.functions.columns import case_when
+from lumenfold.functions.json_text import parse_json
 from lumenfold.functions.numbers import year_number
 from lumenfold.functions.text import char_at, pieces, words
 from lumenfold.learning.encoding import CodeBook
 from lumenfold.operators.aggregates import group_count
-from lumenfold.operators.charts import crosstab_long, crosstab_wide
+from lumenfold.operators.charts import MAX_COLUMNS, crosstab_long, crosstab_wide
 from lumenfold.operators.concurrency import concurrently
 from lumenfold.operators.describe import describe_categorical
-from lumenfold.operators.rows import filter_truthy
+from lumenfold.operators.rows import evaluate_once, filter_truthy
 from lumenfold.operators.sets import append_rows
 from lumenfold.operators.user_code import map_batches, map_rows, map_series
 from lumenfold.operators.validation import check
 from lumenfold.plans.registry import job
-from lumenfold.sources.folders import materialize
-from lumenfold.sources.records import delimited_records, json_records, matching
+from lumenfold.sources.files import read_large_files
+from lumenfold.sources.folders import Folder, materialize
+from lumenfold.sources.records import delimited_fields, delimited_records, json_records, matching
 from lumenfold.sources.store import Store
 from lumenfold.sources.tables import load_table
 
-SEPARATORS = {"languages/*.csv": ",", "languages/*.tsv": "\t"}
+FIELDS = ("language_label", "release_year")
+SEPARATORS = {"csv": ",", "tsv": "\t"}
+LINE_FORMATS = (*SEPARATORS, "jsonl")
 FILE_FORMATS = ("parquet", "orc", "csv")
 CODE_NAMES = {"language_label": "language_code", "paradigm_label": "paradigm_code"}
 
@@ -57,6 +61,11 @@ def languages_per_year(spark: SparkSession, data_dir: str, output_dir: str | Non
     return store.publish("yearly_counts", counts)
 
 
+def _checked_lines(fields: DataFrame) -> DataFrame:
+    typed = fields.withColumn("release_year", year_number("release_year"))
+    return check(typed, missing_label=F.col("language_label") != "", invalid_year=F.isnotnull("release_year"))
+
+
 @job
 def load_delimited_languages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the comma- and tab-separated files of languages into one typed table, counting repeated lines.
@@ -65,17 +74,53 @@ def load_delimited_languages(spark: SparkSession, data_dir: str, output_dir: str
     four digits. Nothing is trimmed.
     """
     files = load_table(spark, data_dir, "data_files")
-    fields = ["language_label", "release_year"]
-    lines = append_rows(
-        *(delimited_records(matching(files, pattern), fields, gap) for pattern, gap in SEPARATORS.items())
-    )
-    checked = check(
-        lines.withColumn("release_year", year_number("release_year")),
-        missing_label=F.col("language_label") != "",
-        invalid_year=F.col("release_year").isNotNull(),
-    )
-    return group_count(
-        Store(spark, output_dir).sift("delimited_languages", checked), ["file_path", *fields], name="copies"
+    parts = (delimited_records(matching(files, f"languages/*.{kind}"), FIELDS, gap) for kind, gap in SEPARATORS.items())
+    valid = Store(spark, output_dir).sift("delimited_languages", _checked_lines(append_rows(*parts)))
+    return group_count(valid, ["file_path", *FIELDS], name="copies")
+
+
+def _line_fields(lines: DataFrame, file_format: str) -> DataFrame:
+    if file_format in SEPARATORS:
+        return delimited_fields(lines, FIELDS, SEPARATORS[file_format])
+    parsed = evaluate_once(lines, "record", parse_json("line", "struct<language_label: string, release_year: string>"))
+    checked = check(parsed, malformed_line=F.isnotnull("record"))
+    return checked.selectExpr("file_path", "record.*", "line AS raw_text", "reason")
+
+
+@job
+def load_language_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    files: Mapping[str, Sequence[str]] | None = None,
+) -> DataFrame:
+    """Load CSV, TSV and JSON Lines files of any size into one typed table, and count their lines per year.
+
+    `files` maps `csv`, `tsv` or `jsonl` to paths; by default they are the input folder's files with these endings.
+    Each file is read in parallel parts. Empty lines are skipped. Invalid ones, headers among them, are set
+    aside and counted under a null year. `label_chars` sums the lengths of the labels.
+    """
+    if files is None:
+        names = Folder(spark, data_dir).names()
+        files = {kind: [f"{data_dir}/{name}" for name in names if name.endswith(f".{kind}")] for kind in LINE_FORMATS}
+    if unknown := set(files) - set(LINE_FORMATS):
+        raise ValueError(f"unknown formats {sorted(unknown)}; choose from {LINE_FORMATS}")
+
+    def records(kind: str) -> DataFrame:
+        lines = read_large_files(spark, files.get(kind, [])).where("line != ''")
+        return _line_fields(lines, kind).withColumn("file_format", F.lit(kind))
+
+    store = Store(spark, output_dir)
+    valid = store.sift("loaded_languages", _checked_lines(append_rows(*map(records, LINE_FORMATS))))
+    return (
+        append_rows(valid, store.current("loaded_languages_rejected").select("file_format"))
+        .groupBy("file_format", "release_year")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_distinct("language_label").alias("distinct_labels"),
+            F.coalesce(F.sum(F.length("language_label")), F.lit(0)).alias("label_chars"),
+        )
     )
 
 
@@ -95,7 +140,9 @@ def convert_language_formats(spark: SparkSession, data_dir: str, output_dir: str
 
 
 @job
-def paradigm_year_crosstab(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def paradigm_year_crosstab(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_columns: int = MAX_COLUMNS
+) -> DataFrame:
     """Count the languages of every paradigm in every year, and write the cross table in both orientations."""
     keys = ["release_year", "paradigm_label"]
     counts = materialize(
@@ -103,8 +150,8 @@ def paradigm_year_crosstab(spark: SparkSession, data_dir: str, output_dir: str |
     )
     Store(spark, output_dir).publish_all(
         {
-            "years_by_paradigm": crosstab_wide(counts, *keys, "languages"),
-            "paradigms_by_year": crosstab_wide(counts, *reversed(keys), "languages"),
+            "years_by_paradigm": crosstab_wide(counts, *keys, "languages", max_columns),
+            "paradigms_by_year": crosstab_wide(counts, *reversed(keys), "languages", max_columns),
         }
     )
     return crosstab_long(counts, *keys, "languages").select("paradigm_label", "release_year", "languages")

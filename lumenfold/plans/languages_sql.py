@@ -10,12 +10,12 @@ LANGUAGES_PER_YEAR = f"""
     GROUP BY ALL
 """
 
-_NAME_AND_YEAR = '^(?:"((?:[^"]|"")+)"|([^"@][^@]*))@(?:([0-9]{1,4})|"([0-9]{1,4})")$'
+NAME_AND_YEAR = '^(?:"((?:[^"]|"")+)"|([^"@][^@]*))@(?:([0-9]{1,4})|"([0-9]{1,4})")$'
 
 
 def _delimited(ending: str, separator: str) -> str:
     return f"""
-        SELECT file_path, regexp_extract(line, '{_NAME_AND_YEAR.replace("@", separator)}',
+        SELECT file_path, regexp_extract(line, '{NAME_AND_YEAR.replace("@", separator)}',
                                          ['wrapped', 'plain', 'year', 'wrapped_year']) AS parts
         FROM ({body_lines(f"languages/[^/]*[.]{ending}")})
     """

@@ -8,20 +8,19 @@ from pyspark.sql import functions as F
 
 from lumenfold.functions.colors import from_hex, nearest_color
 from lumenfold.images.acquisition import QUEUE, QUEUE_SCHEMA, announce
-from lumenfold.images.catalog import catalog_changes, chart_facets, facet_counts, merge_tags, overlay, upsert_photos
+from lumenfold.images.catalog import catalog_changes, chart_facets, facet_counts, merge_tags, overlay
 from lumenfold.images.metadata import taken_year
 from lumenfold.images.palettes import color_words, palette_entries
 from lumenfold.operators.joins import join_lookup
-from lumenfold.plans.acquisition import all_images, download_city_images
-from lumenfold.plans.catalog import annotate_into, exported_changes
+from lumenfold.plans.acquisition import Live, all_images, download_city_images
+from lumenfold.plans.catalog import annotate_into, exported_changes, merged_catalog
 from lumenfold.plans.recommendations import all_lists, backtest
 from lumenfold.plans.registry import job, run_stages
 from lumenfold.recommend.feedback import Opinions, known_verdicts
 from lumenfold.recommend.profiles import liked_facet_counts, preference_profiles
 from lumenfold.sources.annotations import RECORD_SCHEMA, typed_annotations
-from lumenfold.sources.local import from_rows
 from lumenfold.sources.store import Store
-from lumenfold.sources.tables import load_table
+from lumenfold.sources.tables import load_table, table_path
 from lumenfold.streaming.images import extract_metadata, metadata_outcomes
 from lumenfold.streaming.runner import finish, follow_table
 
@@ -35,7 +34,7 @@ class Recommender:
 
     store: Store
     data_dir: str
-    live: bool = False
+    live: Live = False
 
     def _input(self, name: str) -> DataFrame:
         return load_table(self.store.spark, self.data_dir, name)
@@ -43,6 +42,14 @@ class Recommender:
     def _images(self) -> DataFrame:
         return all_images(self.store, self.data_dir)
 
+    def _feedback(self, photos: DataFrame) -> DataFrame:
+        """The feedback on photos and, where the input has that table, on downloaded images under their catalog ids."""
+        feedback = self._input("photo_feedback")
+        if not table_path(self.store.spark, self.data_dir, "image_feedback").exists():
+            return feedback
+        on_images = join_lookup(self._input("image_feedback"), photos.select("file_name", "photo_id"), "file_name")
+        return feedback.unionByName(on_images.drop("file_name"))
+
     def _opinions(self) -> Opinions:
         return Opinions(self.store.current("catalog"), self.store.current("latest_verdicts"))
 
@@ -69,13 +76,13 @@ class Recommender:
         )
         own = catalog_changes(annotated, colors=F.array_distinct(colors)).join(cameras, "file_name", "left")
         changes = overlay(own, exported_changes(self.store, self.data_dir), "full").drop("changed")
-        photos = upsert_photos(self._input("photos"), changes)
-        self.store.publish("catalog", merge_tags(photos, self._input("photo_feedback")))
+        photos = merged_catalog(self.store, self.data_dir, changes)
+        self.store.publish("catalog", merge_tags(photos, self._feedback(photos)))
 
     def profile(self) -> None:
         """Settle what each user thinks of each photo, and what the liked photos have in common."""
-        verdicts = known_verdicts(self._input("photo_feedback"), self.store.current("catalog"))
-        self.store.publish("latest_verdicts", verdicts)
+        photos = self.store.current("catalog")
+        self.store.publish("latest_verdicts", known_verdicts(self._feedback(photos), photos))
         self.store.publish("profiles", preference_profiles(self._opinions()))
 
     def chart(self) -> None:
@@ -96,7 +103,8 @@ class Recommender:
 
     def test(self) -> None:
         """Measure the recommenders against later likes."""
-        self.store.publish("evaluation", backtest(self._input("photo_feedback"), self._opinions()))
+        opinions = self._opinions()
+        self.store.publish("evaluation", backtest(self._feedback(opinions.photos), opinions))
 
 
 @job
@@ -106,7 +114,7 @@ def image_recommender_end_to_end(
     output_dir: str | None = None,
     *,
     stages: Sequence[str] | None = None,
-    live: bool = False,
+    live: Live = False,
 ) -> DataFrame:
     """Collect and annotate images, update the catalog, profile the users, and make and test recommendations.
 
@@ -115,6 +123,4 @@ def image_recommender_end_to_end(
     store = Store(spark, output_dir)
     system = Recommender(store, data_dir, live)
     run_stages(store, "recommender", {name: getattr(system, name) for name in STAGES}, stages)
-    if not store.versions("recommendations"):
-        return from_rows(spark, [], RECOMMENDATIONS_SCHEMA)
-    return store.current("recommendations", RECOMMENDATIONS_SCHEMA)
+    return store.current_or_empty("recommendations", RECOMMENDATIONS_SCHEMA)

@@ -20,7 +20,8 @@ def job[Job: Callable[..., DataFrame]](function: Job) -> Job:
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        importlib.import_module(module.name)
+        if not module.name.endswith("_sql"):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))
 
 

@@ -1,9 +1,13 @@
 """Folders of ordinary files."""
 
+import posixpath
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from fnmatch import fnmatchcase
 
-from pyarrow.fs import FileSystem
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,9 +16,13 @@ from lumenfold.functions.columns import ColumnOrName, as_column, quoted
 from lumenfold.functions.text import utf8_text
 from lumenfold.functions.urls import URL_PATH, percent_decode
 from lumenfold.operators.batches import map_row_stream
-from lumenfold.sources.folders import Folder
+from lumenfold.operators.sets import append_rows
+from lumenfold.sources.folders import Folder, materialize
+from lumenfold.sources.local import from_rows
 
 MAX_NAME_BYTES = 255
+TASK_BYTES = 64 * 2**20
+_LISTING = "file_name string, stored_at timestamp_ntz, file_size bigint, is_folder boolean"
 
 
 def _relative_path(spark: SparkSession, folder: str) -> Column:
@@ -25,18 +33,56 @@ def _relative_path(spark: SparkSession, folder: str) -> Column:
     return F.substr(file, F.length(root) + 2)
 
 
-def read_blobs(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """`file_name, stored_at, file_bytes` of the files under a folder whose names match a glob.
+def list_files(folder: Folder, pattern: str = "*") -> DataFrame:
+    """`file_name, stored_at, file_size` of the files under a folder whose names match a glob.
 
-    `file_name` is the path below the folder. Spark's file sources skip files of no bytes.
+    `file_name` is the path below the folder. The executors list one level of subfolders at a time. Unlike
+    Spark's file sources, they keep empty files and names that start with `_` or `.`.
     """
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
-    since_epoch = F.unix_micros("modificationTime") * F.expr("INTERVAL 1 MICROSECOND")
-    return files.select(
-        _relative_path(spark, folder).alias("file_name"),
-        (F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_epoch).alias("stored_at"),
-        F.col("content").alias("file_bytes"),
-    )
+    spark, uri = folder.spark, folder.uri()
+
+    def list_level(subfolders: Iterator[tuple]) -> Iterator[tuple]:
+        files, root = FileSystem.from_uri(uri)
+        for (subfolder,) in subfolders:
+            for entry in files.get_file_info(FileSelector(posixpath.join(root, subfolder))):
+                is_folder = entry.type == FileType.Directory
+                if is_folder or (entry.is_file and fnmatchcase(entry.base_name, pattern)):
+                    yield posixpath.join(subfolder, entry.base_name), entry.mtime, entry.size, is_folder
+
+    levels, subfolders = [], from_rows(spark, [("",)], "file_name string")
+    while not subfolders.isEmpty():
+        entries = map_row_stream(subfolders, list_level, _LISTING)
+        entries = materialize(entries.repartition(spark.sparkContext.defaultParallelism, "file_name"))
+        levels.append(entries.where("NOT is_folder").drop("is_folder"))
+        subfolders = entries.where("is_folder").select("file_name")
+    return append_rows(*levels)
+
+
+def file_content(folder: Folder, name: ColumnOrName) -> Column:
+    """The bytes of the file of that name in a folder. A file that is absent is an error."""
+    uri = folder.uri()
+
+    @F.arrow_udf("binary")
+    def read(names: pa.Array) -> pa.Array:
+        files, root = FileSystem.from_uri(uri)
+
+        def content(file_name: str) -> bytes:
+            with files.open_input_stream(f"{root}/{file_name}", compression=None) as file:
+                return file.read()
+
+        return pa.array(map(content, names.to_pylist()), pa.binary())
+
+    return read(name)
+
+
+def read_blobs(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """`file_name, stored_at, file_bytes` of `list_files`. Files that a filter on the name drops are not read."""
+    root = Folder(spark, folder)
+    listed = list_files(root, pattern)
+    total_bytes = listed.agg(F.sum("file_size")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // TASK_BYTES)
+    dealt = listed.repartition(tasks, "file_name")
+    return dealt.select("file_name", "stored_at", file_content(root, "file_name").alias("file_bytes"))
 
 
 def safe_file_name(name: ColumnOrName) -> Column:
@@ -81,6 +127,14 @@ def read_text_lines(spark: SparkSession, folder: str, pattern: str = "*") -> Dat
     return text.select(_relative_path(spark, folder).alias("file_path"), F.col("value").alias("line"))
 
 
+def read_large_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """`file_path, line` for files of any size, each read in parallel parts. LF, CRLF or CR ends a line."""
+    if hidden := [path for path in paths if posixpath.basename(path).startswith(("_", "."))]:
+        raise ValueError(f"Spark would skip {hidden}, because of their first character")
+    text = spark.read.text([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths])
+    return text.select(percent_decode(F.col("_metadata.file_path")).alias("file_path"), F.col("value").alias("line"))
+
+
 def read_delimited(spark: SparkSession, path: str, schema: str, separator: str = ",") -> DataFrame:
     """CSV or TSV files with a header, under the caller's names and types.
 

@@ -55,15 +55,16 @@ class Folder:
 
 
 @cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="lumenfold-")
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """For a local session that names no shared folder. It is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="lumenfold-", ignore_cleanup_errors=True)
 
 
 def _run_folder(spark: SparkSession) -> Folder:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared and not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return Folder(spark, shared or _local_folder()) / _RUN_FOLDER
+    return Folder(spark, shared or _local_folder().name) / _RUN_FOLDER
 
 
 def scratch_folder(spark: SparkSession) -> Folder:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumenfold.functions.json_text import parse_json
+from lumenfold.functions.json_text import array_elements
 from lumenfold.operators.rows import evaluate_once
 from lumenfold.operators.text import file_lines
 from lumenfold.operators.validation import check
@@ -32,18 +32,24 @@ def json_records(files: DataFrame, schema: str) -> DataFrame:
     A damaged file gives no records, not even its first ones. Elements are decoded one by one, so an
     element of the wrong shape does not spoil its neighbors.
     """
-    parsed = evaluate_once(files, "records", parse_json("file_text", "array<string>"))
+    parsed = evaluate_once(files, "records", array_elements("file_text"))
     elements = (
         check(parsed, unreadable_file=F.col("records").isNotNull())
-        .select("file_path", "reason", F.posexplode_outer("records").alias("record_no", "raw_text"))
+        .select("file_path", "reason", F.posexplode_outer("records").alias("record_no", "element"))
         .where("record_no IS NOT NULL OR reason IS NOT NULL")
     )
-    decoded = evaluate_once(elements, "record", F.from_json("raw_text", schema))
-    return decoded.select("file_path", "record_no", "record.*", "raw_text", "reason")
+    unquoted = F.expr("IF(element.is_quoted, NULL, element.raw_text)")
+    decoded = evaluate_once(elements, "record", F.from_json(unquoted, schema))
+    return decoded.select("file_path", "record_no", "record.*", "element.raw_text", "reason")
 
 
 def delimited_records(files: DataFrame, names: Sequence[str], separator: str, *, quotes: bool = True) -> DataFrame:
-    """One row per non-empty line after each file's header, with its `line_no` and a text column per name.
+    """One row per non-empty line after each file's header, with its `line_no`; see `delimited_fields`."""
+    return delimited_fields(file_lines(files).where("line_no > 0 AND line != ''"), names, separator, quotes=quotes)
+
+
+def delimited_fields(lines: DataFrame, names: Sequence[str], separator: str, *, quotes: bool = True) -> DataFrame:
+    """Replace the column `line` by a text column per name.
 
     With `quotes`, a field may be wrapped in double quotes, inner ones doubled; no field spans lines.
     `from_csv` would accept an unclosed quote, so each line is matched against the whole format.
@@ -51,10 +57,8 @@ def delimited_records(files: DataFrame, names: Sequence[str], separator: str, *,
     gap = re.escape(separator)
     field = rf'("[^"]*+(?:""[^"]*+)*+"|(?!")[^{gap}]*+)' if quotes else rf"([^{gap}]*+)"
     layout = rf"\A{gap.join([field] * len(names))}\z"
-    rows = file_lines(files).where("line_no > 0 AND line != ''")
-    rows = check(rows, malformed_line=F.col("line").rlike(layout)).select(
-        "file_path",
-        "line_no",
+    rows = check(lines, malformed_line=F.col("line").rlike(layout)).select(
+        *lines.drop("line").columns,
         *(F.regexp_extract("line", layout, group).alias(name) for group, name in enumerate(names, 1)),
         F.col("line").alias("raw_text"),
         "reason",

@@ -75,6 +75,10 @@ class Store:
         """The newest version of a published table."""
         return read_files(self.spark, self.current_path(name), schema, file_format)
 
+    def current_or_empty(self, name: str, schema: str) -> DataFrame:
+        """The newest version of a table, or no rows if there is none yet."""
+        return self.current(name, schema) if self.versions(name) else from_rows(self.spark, [], schema)
+
     def batches(self, name: str) -> list[int]:
         return self._numbers(name, "batch")
 

@@ -9,11 +9,16 @@ MEASURES = ("alcohol", "acidity", "sugar", "minerals", "tannin", "tint", "densit
 
 SCHEMAS = {
     "api_replies": "reply_id bigint, topic string, fetched_at timestamp_ntz, reply_body string",
+    "camera_files": "file_name string, stored_at timestamp_ntz, file_bytes binary",
     "data_files": "file_path string, file_text string",
     "digit_scans": "scan_id bigint, pixels array<int>, digit int",
     "documents": "doc_id bigint, text string",
     "embeddings": "vec_id bigint, embedding array<float>",
     "graph_triples": "subj string, pred string, obj string, lang string",
+    "image_feedback": (
+        "feedback_id bigint, user_id bigint, file_name string, verdict string, user_tags array<string>, "
+        "rated_at timestamp_ntz"
+    ),
     "image_files": "file_name string, stored_at timestamp_ntz, file_bytes binary",
     "language_records": "language_label string, paradigm_label string, release_year int",
     "lineitem": "l_orderkey bigint, l_linenumber int",
@@ -32,7 +37,7 @@ SCHEMAS = {
     "wine_samples": f"sample_id bigint, {', '.join(f'{name} double' for name in MEASURES)}, cultivar string",
 }
 
-FOLDER_READERS = {"data_files": read_whole_text, "image_files": read_blobs}
+FOLDER_READERS = {"data_files": read_whole_text, "image_files": read_blobs, "camera_files": read_blobs}
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> Folder:
@@ -40,7 +45,7 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> Folder:
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `data_dir/name.parquet`. The two tables of files may be a plain folder `data_dir/name` instead."""
+    """Read `data_dir/name.parquet`. A table of files may be a plain folder `data_dir/name` instead."""
     table = table_path(spark, data_dir, name)
     if name in FOLDER_READERS and not table.exists():
         return FOLDER_READERS[name](spark, f"{data_dir}/{name}")

@@ -5,8 +5,9 @@ Spark may run a task twice, so write the result before using it.
 """
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from http.client import HTTPException
 from itertools import batched
 from typing import NamedTuple
@@ -18,13 +19,14 @@ from pyspark.sql import functions as F
 
 from lumenfold.functions.arrays import or_empty
 from lumenfold.operators.batches import map_row_stream
-from lumenfold.operators.joins import join_lookup
+from lumenfold.operators.joins import join_lookup, might_match
 from lumenfold.operators.sizes import fits_broadcast
 from lumenfold.sources.folders import materialize
 
 REDIRECT_STATUSES = (301, 302, 303, 307, 308)
 RETRY_STATUSES = (None, 429, 500, 502, 503, 504)
 MAX_REDIRECTS = 30
+USER_AGENT = "lumenfold"
 
 _OUTCOME = "url string, final_url string, redirects int, final_status int, still_redirects boolean, content binary"
 FETCH_SCHEMA = "url string, final_url string, redirects int, final_status int, failure string, content binary"
@@ -88,10 +90,9 @@ def recorded_web(responses: DataFrame) -> Fetcher:
             F.col("body_bytes").alias("content"),
         )
         if not fits_broadcast(answers):
-            # A short list of URLs must not shuffle the bodies of a whole archive.
+            # Only the wanted bodies are shuffled, not those of the whole archive.
             targets = materialize(targets)
-            if fits_broadcast(targets):
-                answers = answers.join(F.broadcast(targets), "final_url", "left_semi")
+            answers = might_match(answers, targets, "final_url")
         return _with_failures(join_lookup(targets, answers, "final_url", "left"))
 
     return fetch
@@ -105,9 +106,10 @@ class Answer(NamedTuple):
     body: bytes | None = None
 
 
-def http_get(url: str, timeout: float = 30.0) -> Answer:
+def http_get(url: str, timeout: float = 30.0, headers: Mapping[str, str] | None = None) -> Answer:
     """Make one request, without following redirects. Only HTTP and HTTPS are spoken: URLs come from data."""
-    opener = OpenerDirector()
+    opener, chosen = OpenerDirector(), {name.title(): value for name, value in (headers or {}).items()}
+    opener.addheaders = list({"User-Agent": USER_AGENT, **chosen}.items())
     for handler in (ProxyHandler(), HTTPHandler(), HTTPSHandler(), UnknownHandler()):
         opener.add_handler(handler)
     try:
@@ -119,12 +121,21 @@ def http_get(url: str, timeout: float = 30.0) -> Answer:
 
 
 def live_web(
-    get: Callable[[str], Answer] = http_get, *, tasks: int = 8, threads: int = 4, retries: int = 2, pause: float = 1.0
+    get: Callable[[str], Answer] | None = None,
+    *,
+    headers: Mapping[str, str] | None = None,
+    timeout: float = 30.0,
+    tasks: int | None = None,
+    threads: int = 4,
+    retries: int = 2,
+    pause: float = 1.0,
 ) -> Fetcher:
-    """Fetch from the network, with at most `tasks * threads` requests at a time.
+    """Fetch from the network, with at most `tasks * threads` requests at a time; by default one task per core.
 
-    Passing trouble is retried after a `pause` in seconds that doubles each time.
+    Requests are made by `get`, by default `http_get` with `headers`, which go to every host, also after a
+    redirect. Passing trouble is retried after a `pause` in seconds that doubles each time.
     """
+    get = get or partial(http_get, timeout=timeout, headers=headers)
 
     def ask(url: str) -> Answer:
         answer = get(url)
@@ -151,6 +162,7 @@ def live_web(
                 yield from pool.map(follow, chunk)
 
     def fetch(urls: DataFrame) -> DataFrame:
-        return _with_failures(map_row_stream(urls.select("url").repartition(tasks, "url"), fetch_partition, _OUTCOME))
+        dealt = urls.select("url").repartition(tasks or urls.sparkSession.sparkContext.defaultParallelism, "url")
+        return _with_failures(map_row_stream(dealt, fetch_partition, _OUTCOME))
 
     return fetch

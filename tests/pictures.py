@@ -81,6 +81,13 @@ def bmp(samples: np.ndarray, *, top_down=False, palette=None, bits=8) -> bytes:
     return struct.pack("<2sI4xI", b"BM", 54 + len(table + body), 54 + len(table)) + info + table + body
 
 
+def run_length_bmp(width: int, height: int, bits: int, commands: bytes) -> bytes:
+    """A file of the given commands, in which palette index `n` is the red level `10 * n`."""
+    table = b"".join(bytes([0, 0, 10 * no, 0]) for no in range(4))
+    info = struct.pack("<IiiHHI20x", 40, width, height, 1, bits, 8 // bits)
+    return struct.pack("<2sI4xI", b"BM", 54 + len(table + commands), 54 + len(table)) + info + table + commands
+
+
 def gray_jpeg(blocks: list[int], *, tags: bytes | None = None) -> bytes:
     """A row of flat 8 by 8 blocks with the given levels, which every decoder restores exactly."""
 

@@ -196,5 +196,20 @@ def test_one_request_over_a_stand_in_socket(response, expected):
     assert b"/a/%C3%A9%20b%20.png HTTP/1.1" in connect.return_value.sendall.call_args.args[0]
 
 
+def test_requests_carry_the_callers_headers():
+    with mock.patch("socket.create_connection") as connect:
+        connect.return_value.makefile.return_value = io.BytesIO(b"HTTP/1.1 200 OK\r\n\r\n")
+        http_get("http://host.example/", headers={"user-agent": "collector/2", "Accept": "image/*"})
+    sent = connect.return_value.sendall.call_args.args[0].split(b"\r\n")
+    assert {b"User-Agent: collector/2", b"Accept: image/*"} <= set(sent)
+
+
+def test_jobs_pass_their_settings_to_the_live_fetcher(spark, odd_dir):
+    recorded = recorded_web(load_table(spark, odd_dir, "web_responses"))
+    with mock.patch.object(acquisition, "live_web", return_value=recorded) as made:
+        acquisition.fetch_image_urls(spark, odd_dir, live={"tasks": 3, "headers": {"Accept": "image/*"}})
+    made.assert_called_once_with(tasks=3, headers={"Accept": "image/*"})
+
+
 def test_urls_from_data_cannot_read_local_files():
     assert http_get(Path(__file__).as_uri()) == http_get("no url") == Answer(None)

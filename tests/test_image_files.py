@@ -15,15 +15,20 @@ from lumenfold.images.metadata import look_up_files
 from lumenfold.images.rasters import lossless_pixels
 from lumenfold.plans import images
 from lumenfold.sources.local import from_rows
+from lumenfold.sources.store import Store
 from lumenfold.sources.tables import load_table
 from tests.odd_tables import IMAGE_FILES, MOMENT, RED_DOT, SPECKLES, STRIPES
-from tests.pictures import bmp, exif, gray_jpeg, noise, png, png_chunk
+from tests.pictures import bmp, exif, gray_jpeg, noise, png, png_chunk, run_length_bmp
 from tests.support import assert_rows, read_table, records, rows
 
 AWKWARD_NAME = 'a "b" +%é/*~🌄.png'
 TAGGED_PNG = png(noise(5, 4), filters=(4,), tags=exif([(271, b"maker\0")]))
+# Bottom row first: a run and three literal pixels, then a jump over three pixels and another run.
+RUN_LENGTH_BMP = run_length_bmp(5, 2, 8, bytes([2, 1, 0, 3, 2, 3, 1, 0, 0, 0, 0, 2, 3, 0, 2, 3, 0, 1]))
 
-each_format = pytest.mark.parametrize("data", [TAGGED_PNG, STRIPES, SPECKLES], ids=["png", "jpeg", "bmp"])
+each_format = pytest.mark.parametrize(
+    "data", [TAGGED_PNG, STRIPES, SPECKLES, RUN_LENGTH_BMP], ids=["png", "jpeg", "bmp", "run lengths"]
+)
 
 
 @pytest.mark.parametrize("interlaced", [False, True])
@@ -62,6 +67,50 @@ def test_bmp_with_its_own_bit_fields():
     assert lossless_pixels(data).tolist() == [[[255, 0, 0], [0, 255, 255], [0, 0, 131]]]
 
 
+def test_run_length_coded_bmp():
+    assert lossless_pixels(RUN_LENGTH_BMP)[..., 0].tolist() == [[0, 0, 0, 30, 30], [10, 10, 20, 30, 10]]
+    nibbles = run_length_bmp(6, 1, 4, bytes([3, 0x12, 0, 3, 0x32, 0x10, 0, 1]))
+    assert lossless_pixels(nibbles)[..., 0].tolist() == [[10, 20, 10, 30, 20, 10]]
+
+
+def test_every_file_is_decoded_or_recorded_as_a_failure(spark, make_input, output_dir):
+    # Made up for the test: a small JPEG whose header claims 60,000 by 60,000 pixels.
+    boastful = gray_jpeg([9]).replace(struct.pack(">BHH", 8, 8, 8), struct.pack(">BHH", 8, 60_000, 60_000))
+    assert read_header(boastful).width == 60_000
+    stored = {
+        "image_files": [RED_DOT, b"", b"<html>", STRIPES[:-1]],
+        "camera_files": [RUN_LENGTH_BMP, gray_jpeg([10, 30]), boastful],
+    }
+    tables = {table: [(str(no), MOMENT, data) for no, data in enumerate(own)] for table, own in stored.items()}
+    data_dir = make_input(**tables)
+    for _ in range(2):
+        report = images.image_decode_report(spark, data_dir, output_dir)
+    expected = [
+        ("image_files", "0", "decoded", 1, [255.0, 0.0, 0.0]),
+        ("image_files", "1", "empty", None, None),
+        ("image_files", "2", "not_image", None, None),
+        ("image_files", "3", "damaged", None, None),
+        ("camera_files", "0", "decoded", 10, [14.0, 0.0, 0.0]),
+        ("camera_files", "1", "decoded", 128, [20.0, 20.0, 20.0]),
+        ("camera_files", "2", "damaged", None, None),
+    ]
+    assert_rows(report, expected)
+    failures = Store(spark, output_dir).current("decode_failures").drop("reason")
+    assert_rows(failures, [row[:2] for row in expected if row[2] != "decoded"])
+
+
+def test_camera_files_decode_as_sparks_own_decoder_does(spark, data_dir, tmp_path):
+    report = images.image_decode_report(spark, data_dir, tables=["camera_files"])
+    found = {row["file_name"]: row for row in records(report)}
+    files = [file for file in read_table(data_dir, "camera_files") if found[file["file_name"]]["outcome"] == "decoded"]
+    assert len(files) > 0.8 * len(found) and any(file["file_bytes"].startswith(b"BM") for file in files)
+    for no, file in enumerate(files):
+        (tmp_path / str(no)).write_bytes(file["file_bytes"])
+    for (image,) in spark.read.format("image").load(str(tmp_path)).collect():
+        means = np.frombuffer(image.data, np.uint8).reshape(-1, image.nChannels).mean(axis=0)[2::-1]
+        assert np.allclose(found[files[int(image.origin.rpartition("/")[2])]["file_name"]]["mean_color"], means)
+
+
 @each_format
 def test_a_damaged_byte_never_fails_a_task(data):
     # The damage is made up for the test: each byte in turn is replaced.

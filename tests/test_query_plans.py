@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from lumenfold.images.metadata import inspect_named
+from lumenfold.learning.regression import fit_trends, sums_by_x
 from lumenfold.plans.registry import all_jobs
+from lumenfold.sources.local import from_rows
+from lumenfold.sources.tables import load_table
 from tests.support import plan_of
 
 JOBS = all_jobs()
@@ -57,7 +61,27 @@ def test_filters_and_columns_reach_the_scan(spark, odd_dir, name, pushed, read):
     ("name", "levels"), [("top_ten_subjects", 2), ("name_annotation_colors", 2), ("flatten_revisions", 3)]
 )
 def test_each_level_of_a_document_is_parsed_once(spark, odd_dir, name, levels):
-    assert plan_of(JOBS[name](spark, odd_dir)).count("from_json(") == levels
+    plan = plan_of(JOBS[name](spark, odd_dir))
+    # Only a file with escaped quotes is parsed once more, to tell its strings from its objects.
+    assert plan.count("from_json(") - plan.count("u0022)) THEN transform(from_json(") == levels
+
+
+def test_gap_filling_scans_once_and_joins_nothing(spark, odd_dir):
+    plan = plan_of(JOBS["fill_population_gaps"](spark, odd_dir))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_lines_are_fitted_without_python(spark, odd_dir):
+    sums = sums_by_x(load_table(spark, odd_dir, "populations"), "place_label", "ref_year", "population")
+    assert not re.search("Python|Arrow", plan_of(fit_trends(sums, "place_label", "ref_year", [1])))
+
+
+def test_announced_files_are_inspected_before_any_shuffle(spark, odd_dir, without_broadcasts):
+    names = from_rows(spark, [("dot.png",)], "file_name string")
+    plan = inspect_named(load_table(spark, odd_dir, "image_files"), names)._jdf.queryExecution()
+    described = spark._jvm.PythonSQLUtils.explainString(plan, "formatted")
+    exchanged = re.findall(r"\(\d+\) \w*Exchange\nInput.*", described)
+    assert exchanged and not any("file_bytes" in columns for columns in exchanged)
 
 
 @pytest.mark.parametrize("name", ["csv_text_totals", "collection_facets", "image_folder_facets", "digit_class_balance"])

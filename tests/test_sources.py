@@ -1,22 +1,26 @@
 """Reading folders of files, and what jobs leave in their output folder."""
 
+import hashlib
 import json
 import os
 import re
 from collections import Counter
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from lumenfold import __main__ as command_line
-from lumenfold.plans import catalog, images, languages, replies, revisions, texts
+from lumenfold.plans import catalog, images, languages, populations, replies, revisions, texts
+from lumenfold.plans.recommender import image_recommender_end_to_end
 from lumenfold.plans.registry import all_jobs
 from lumenfold.sources import files, folders
 from lumenfold.sources.local import from_rows
 from lumenfold.sources.store import Store
-from tests.odd_tables import DATA_FILES, IMAGE_FILES, MOMENT, ODD_TABLES
+from lumenfold.sources.tables import SCHEMAS
+from tests.odd_tables import DATA_FILES, IMAGE_FILES, MOMENT, ODD_TABLES, RED_DOT, SPECKLES, STRIPES
 from tests.support import assert_rows, records, rows, stop_at_write
 
 
@@ -33,10 +37,57 @@ def reasons(store: Store, table: str) -> Counter:
 
 def test_a_plain_folder_serves_as_the_table_of_files(spark, odd_dir, tmp_path):
     write_folder(tmp_path / "in put é" / "data_files", DATA_FILES)
-    for job in (languages.languages_per_year, languages.load_delimited_languages):
+    loaders = (languages.languages_per_year, languages.load_delimited_languages)
+    for job in (*loaders, texts.csv_text_totals, populations.population_file_extremes):
         assert rows(job(spark, str(tmp_path / "in put é"))) == rows(job(spark, odd_dir))
 
 
+def test_a_folder_keeps_its_empty_and_hidden_files(spark, make_input, tmp_path):
+    stored = {"a.bmp": SPECKLES, "_DSC0001.jpg": STRIPES, "empty.jpg": b"", ".thumbs/_2024/b.png": RED_DOT}
+    write_folder(tmp_path / "image_files", stored)
+    table_dir = make_input(image_files=[(name, MOMENT, data) for name, data in stored.items()])
+    for job in (images.image_folder_inventory, images.image_properties, images.dominant_colors):
+        assert rows(job(spark, str(tmp_path))) == rows(job(spark, table_dir))
+    assert [name for name, *_ in rows(images.image_properties(spark, str(tmp_path)))] == sorted(stored)
+
+
+def test_a_file_that_is_absent_is_an_error(spark, tmp_path):
+    content = files.file_content(folders.Folder(spark, str(tmp_path)), "name")
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        from_rows(spark, [("gone.png",)], "name string").select(content).collect()
+
+
+def test_large_files_are_read_in_parts_wherever_they_are_divided(spark, tmp_path, output_dir):
+    csv = 'name,year\r\n"é, ""x""",1999\r\n\r\nC,1972\rC,1972\n"a"b,1\n' * 40
+    jsonl = '{"language_label":"Ada","release_year":1980}\n{"language_label":"","release_year":1}\n[1]\n{"cut\n'
+    folder = write_folder(tmp_path / "in", {"big [1].csv": csv, "b.tsv": "Go\t2009", "c.jsonl": jsonl, "d.txt": "x"})
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 101)
+    try:
+        assert files.read_large_files(spark, [f"{folder}/big [1].csv"]).rdd.getNumPartitions() > 20
+        found = rows(languages.load_language_files(spark, folder, output_dir))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found == [
+        ("csv", None, 80, 0, 0),
+        ("csv", 1972, 80, 1, 80),
+        ("csv", 1999, 40, 1, 240),
+        ("jsonl", None, 3, 0, 0),
+        ("jsonl", 1980, 1, 1, 3),
+        ("tsv", 2009, 1, 1, 2),
+    ]
+    set_aside = reasons(Store(spark, output_dir), "loaded_languages")
+    assert set_aside == {"invalid_year": 40, "malformed_line": 42, "missing_label": 1}
+
+
+def test_only_objects_in_one_whole_array_are_records(spark, make_input):
+    # All but the last of these files are damaged on purpose, to break out of the array that they are read in.
+    record = '{"languageLabel": "say \\"C\\"", "year": 1972}'
+    tails = ['],"x":[1', '],"items":[[' + record + "]", ']},"parts":{"x":[[]', '],"x":[]},"y":{"z":[1', ",[]", "]}} "]
+    contents = [*(f"[{record}]{tail}" for tail in tails), f"[{json.dumps(record)}, [{record}], {record}, 7]"]
+    data_dir = make_input(data_files=[(f"languages/{no}.json", text) for no, text in enumerate(contents)])
+    assert_rows(languages.languages_per_year(spark, data_dir), [(1972, 1, 1)])
+
+
 def test_blobs_keep_their_names_bytes_and_times(spark, tmp_path):
     stored, moment = {name: data for name, data in IMAGE_FILES.items() if name and data}, datetime(2024, 11, 3, 9, 30)
     folder = write_folder(tmp_path, stored)
@@ -60,6 +111,7 @@ def test_exported_images_stay_inside_their_folder(spark, make_input, output_dir)
     assert {path.name for path in folder.iterdir()} == {exported for _, exported, *_ in found}
     assert [name for name, exported, *_ in found if name == exported] == plain
     assert {name: size for name, _, size, _ in found} == {name: len(data) for name, data in stored.items()}
+    assert all(digest == hashlib.sha256(stored[name]).hexdigest() for name, *_, digest in found)
 
 
 def test_text_files_by_line_and_whole(spark, tmp_path):
@@ -161,8 +213,23 @@ def test_merging_again_leaves_the_catalog_unchanged(spark, odd_dir, make_input,
     assert rows(store.current("catalog").drop("merge_action")) == rows(merged)
 
 
+@pytest.mark.parametrize(
+    "merge", [catalog.upsert_photo_catalog, partial(image_recommender_end_to_end, stages=["annotate", "catalog"])]
+)
+def test_a_new_name_that_sorts_first_changes_no_earlier_id(spark, make_input, output_dir, merge):
+    def ids_after(photos: list[tuple], *names: str) -> list[tuple]:
+        exported = json.dumps([{"Filename": name, "Image Size": "1x1"} for name in names])
+        tables = dict.fromkeys(SCHEMAS, ()) | {"photos": photos, "data_files": [("annotations/a.json", exported)]}
+        merge(spark, make_input(**tables), output_dir)
+        return rows(Store(spark, output_dir).current("catalog").select("photo_id", "file_name"))
+
+    assert ids_after([(1, "old")], "m") == [(1, "old"), (2, "m")]
+    assert ids_after([(1, "old")], "a", "m") == [(1, "old"), (2, "m"), (3, "a")]
+    assert ids_after([(1, "old"), (2, "rival")]) == [(1, "old"), (2, "rival"), (3, "a"), (4, "m")]
+
+
 def test_the_command_line_runs_a_job_with_options(spark, odd_dir, output_dir, monkeypatch, capsys):
-    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    monkeypatch.setattr(command_line, "build_session", lambda settings: spark)
 
     def run(*arguments: str) -> list[tuple]:
         command_line.main([*arguments, "--input", odd_dir, "--output", output_dir])

@@ -42,7 +42,9 @@ class CodeBook:
         """Save the codes for later data; `from_table` loads them again."""
         return CodeBook(store.publish(name, self.table), self.sizes)
 
-    def _translate(self, df: DataFrame, known: str, wanted: str, steps: list[tuple[str, str, str]]) -> DataFrame:
+    def _translate(
+        self, df: DataFrame, known: str, wanted: str, steps: list[tuple[str, str, str]], strict: bool = True
+    ) -> DataFrame:
         result = df
         for column, source, target in steps:
             entries = self.table.where(F.col("column_name") == column).selectExpr(
@@ -54,20 +56,22 @@ class CodeBook:
             f"raise_error('the codes of {column} lack ' || {source}), {target}) AS {target}"
             for column, source, target in steps
         )
-        return result.selectExpr(*df.columns, *checked)
+        return result.selectExpr(*df.columns, *(checked if strict else (target for *_, target in steps)))
 
-    def encode(self, df: DataFrame, code_names: Mapping[str, str]) -> DataFrame:
-        """Add a code column for each coded column. Null stays null, and an unknown value raises."""
-        return self._translate(df, "value", "code", [(name, name, code) for name, code in code_names.items()])
+    def encode(self, df: DataFrame, code_names: Mapping[str, str], *, strict: bool = True) -> DataFrame:
+        """Add a code column for each coded column. Null stays null; an unknown value raises if `strict`."""
+        return self._translate(df, "value", "code", [(name, name, code) for name, code in code_names.items()], strict)
 
     def decode(self, df: DataFrame, code_names: Mapping[str, str]) -> DataFrame:
         """Add each coded column back from its code column. An unknown code raises."""
         return self._translate(df, "code", "value", [(name, code, name) for name, code in code_names.items()])
 
-    def encode_list(self, df: DataFrame, columns: Sequence[str], name: str = "codes") -> DataFrame:
+    def encode_list(
+        self, df: DataFrame, columns: Sequence[str], name: str = "codes", *, strict: bool = True
+    ) -> DataFrame:
         """Add the codes of several columns as one list."""
         code_names = {column: f"{column}_code" for column in columns}
-        return self.encode(df, code_names).select(
+        return self.encode(df, code_names, strict=strict).select(
             *df.columns, F.array(*code_names.values()).cast("array<int>").alias(name)
         )
 

@@ -1,4 +1,4 @@
-"""One small two-class decision tree per group, for millions of groups.
+"""Fully grown two-class decision trees on coded features: one for a table, or one for each of millions of groups.
 
 Spark first counts each group's examples per distinct feature combination, so a group's size is bounded
 by the features' vocabularies and not by its rows. All trees of an Arrow batch then grow together, a
@@ -6,6 +6,7 @@ level at a time.
 """
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumenfold.learning.blocks import matrix
+from lumenfold.learning.models import FEATURES, ArrayModel, Examples
 from lumenfold.operators.sizes import partition_for_work
+from lumenfold.sources.local import collect_bounded
 
 
 def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -43,10 +46,36 @@ def _best_cuts(node: np.ndarray, values: np.ndarray, counts: np.ndarray) -> tupl
     return gains[best], (values[best] + following[best]) / 2
 
 
+class _Level(NamedTuple):
+    """The nodes of one depth. Node `i` of the next depth is on the `side[i]` of node `parent[i]` of this one."""
+
+    totals: np.ndarray
+    inner: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    gain: np.ndarray
+    parent: np.ndarray
+    side: np.ndarray
+
+
+def _levels(node: np.ndarray, features: np.ndarray, counts: np.ndarray) -> Iterator[_Level]:
+    """Split from the roots down, until each leaf has one class or one combination."""
+    while len(node):
+        totals = np.column_stack([np.bincount(node, column) for column in counts.T])
+        gains, thresholds = np.stack([_best_cuts(node, values, counts) for values in features.T], axis=2)
+        feature = gains.argmax(axis=1)
+        gain, threshold = (each[np.arange(len(feature)), feature] for each in (gains, thresholds))
+        inner = (gain >= 0) & totals.all(axis=1)
+        node, features, counts = (each[inner[node]] for each in (node, features, counts))
+        goes_right = features[np.arange(len(node)), feature[node]] > threshold[node]
+        children, node = np.unique(2 * node + goes_right, return_inverse=True)
+        yield _Level(totals, inner, feature, threshold, gain, *np.divmod(children, 2))
+
+
 def grow_trees(
     tree: np.ndarray, features: np.ndarray, counts: np.ndarray, probe: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Grow every tree until each leaf has one class or one combination.
+    """Grow every tree in full, and keep only what it says.
 
     Row `i` is a distinct combination of `features` in tree `tree[i]`, with `counts` of negative and
     positive examples. Returns per tree the examples it gets right, whether it calls the `probe`
@@ -54,28 +83,49 @@ def grow_trees(
     """
     trees = tree.max() + 1
     correct, verdicts, decreases = np.zeros(trees), np.zeros(trees, bool), np.zeros((trees, features.shape[1]))
-    node, owner, holds_probe = tree, np.arange(trees), np.ones(trees, bool)
-    while len(node):
-        totals = np.column_stack([np.bincount(node, column) for column in counts.T])
-        gains, thresholds = np.stack([_best_cuts(node, values, counts) for values in features.T], axis=2)
-        feature = gains.argmax(axis=1)
-        gain, threshold = (each[np.arange(len(feature)), feature] for each in (gains, thresholds))
-        inner = (gain >= 0) & totals.all(axis=1)
-
+    owner, holds_probe = np.arange(trees), np.ones(trees, bool)
+    for totals, inner, feature, threshold, gain, parent, side in _levels(tree, features, counts):
         np.add.at(correct, owner[~inner], totals[~inner].max(axis=1))
         np.add.at(decreases, (owner[inner], feature[inner]), gain[inner])
         answered = holds_probe & ~inner
         verdicts[owner[answered]] = totals[answered, 1] >= totals[answered, 0]
-
-        node, features, counts = (each[inner[node]] for each in (node, features, counts))
-        goes_right = features[np.arange(len(node)), feature[node]] > threshold[node]
-        children, node = np.unique(2 * node + goes_right, return_inverse=True)
-        parent, side = np.divmod(children, 2)
         owner, holds_probe = owner[parent], holds_probe[parent] & ((probe[feature] > threshold)[parent] == side)
     overall = decreases.sum(axis=1, keepdims=True)
     return correct.astype(np.int64), verdicts, decreases / np.where(overall > 0, overall, 1)
 
 
+class FullTree(ArrayModel):
+    """A two-class Gini tree without a limit on its depth or thresholds, for features of few distinct values.
+
+    MLlib's tree stops at depth 30 and where no split gains, so it may overrule the majority of a combination.
+    """
+
+    @classmethod
+    def fit(cls, examples: Examples, max_combinations: int = 1_000_000) -> "FullTree":
+        """Spark counts all examples per combination of features. More than `max_combinations` are an error."""
+        weight = F.col(examples.weight) if examples.weight else F.lit(1)
+        of_class = (F.when(examples.classes.number(examples.label) == no, weight).otherwise(0) for no in (0, 1))
+        counted = examples.rows.groupBy(FEATURES).agg(*map(F.sum, of_class))
+        combinations = collect_bounded(counted, max_combinations, "combinations")
+        cells = np.array([[*point, *counts] for point, *counts in combinations], float)
+        if not len(cells):
+            return cls(examples.classes, {})
+        levels = _levels(np.zeros(len(cells), int), cells[:, :-2], cells[:, -2:])
+        nodes = _Level(*map(np.concatenate, zip(*levels, strict=True)))
+        # Nodes are numbered level by level, so the children of the n-th inner node are 2n - 1 and 2n.
+        left = (2 * nodes.inner.cumsum() - 1) * nodes.inner
+        parameters = {"left": left, "feature": nodes.feature, "threshold": nodes.threshold, "totals": nodes.totals}
+        return cls(examples.classes, parameters)
+
+    def scores(self, features: np.ndarray) -> np.ndarray:
+        left, feature = (self.parameters[name].astype(int) for name in ("left", "feature"))
+        node = np.zeros(len(features), int)
+        while len(moving := np.flatnonzero(left[node])):
+            at = node[moving]
+            node[moving] = left[at] + (features[moving, feature[at]] > self.parameters["threshold"][at])
+        return self.parameters["totals"][node]
+
+
 def tree_per_group(df: DataFrame, group: str, features: str, positive: Column, probe: Sequence[float]) -> DataFrame:
     """Each group's `examples`, `train_correct`, `probe_positive` and feature `importances`."""
 

@@ -12,6 +12,7 @@ from lumenfold.operators.sets import update_set
 from lumenfold.plans.registry import job
 from lumenfold.recommend.feedback import NOT_FAVORITE, PAIR, RECENCY, Opinions, is_favorite, rated_before
 from lumenfold.recommend.profiles import liked_facet_counts, preference_profiles
+from lumenfold.recommend.segments import taste_segments, user_tastes
 from lumenfold.sources.store import Store
 from lumenfold.sources.tables import load_table
 from lumenfold.streaming.preferences import color_table, track_color_likes, track_verdicts, verdict_table
@@ -37,6 +38,16 @@ def user_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return Store(spark, output_dir).publish("profiles", preference_profiles(load_opinions(spark, data_dir)))
 
 
+@job
+def cluster_users_by_taste(spark: SparkSession, data_dir: str, *, k: int = 10, starts: int = 10) -> DataFrame:
+    """Group the users into segments by the colors, sizes and orientations of their favorite photos.
+
+    A user's `taste` lists the shares of their liked photos that have each main color word, each size class
+    and each orientation. The segments are k-means clusters of these, in which every user counts once.
+    """
+    return taste_segments(user_tastes(load_opinions(spark, data_dir)), k, starts)
+
+
 @job
 def user_favorite_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each user's favorite photos by year, size, orientation, camera and color."""

@@ -13,7 +13,7 @@ from lumenfold.learning.trees import Trees
 from lumenfold.operators.concurrency import concurrently
 from lumenfold.operators.joins import join_lookup
 from lumenfold.plans.feedback import load_opinions
-from lumenfold.plans.registry import job
+from lumenfold.plans.registry import job, run_stages
 from lumenfold.recommend.clusters import cluster_photos, draw_from_clusters
 from lumenfold.recommend.collaborative import blend_lists, collaborative_lists
 from lumenfold.recommend.content import content_lists
@@ -29,6 +29,7 @@ from lumenfold.recommend.feedback import (
     verdict_name,
 )
 from lumenfold.recommend.neighbors import nearest_neighbors
+from lumenfold.recommend.scoring import PhotoScorer
 from lumenfold.sources.folders import materialize
 from lumenfold.sources.local import from_rows
 from lumenfold.sources.store import Store
@@ -39,6 +40,7 @@ NEIGHBORS = 20
 PICKS = 3
 CLUSTERS, CLUSTER_STARTS = 2, 10
 HISTORY_ENDS = "2024-07-01"
+SCORED_PHOTOS = "photo_id bigint, codes array<int>, center array<double>, prediction string"
 
 
 @job
@@ -224,3 +226,33 @@ def favorite_forest_scores(spark: SparkSession, data_dir: str, output_dir: str |
         )
         .fillna(0, ["examples", "favorites"])
     )
+
+
+@job
+def score_new_photos(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    stages: Sequence[str] | None = None,
+    known_before: int = 2021,
+) -> DataFrame:
+    """Train codes, clusters and a verdict tree on the known photos, and apply them as saved to the new ones.
+
+    A photo is known if it was taken before the year `known_before`. The stage `train` saves the models. The
+    stage `score` fits nothing, and can run alone in a later session on another input folder. Photos with a
+    value that training never saw get no center or prediction, and are listed in `unscored_photos`.
+    """
+    store, photos = Store(spark, output_dir), load_table(spark, data_dir, "photos")
+    is_known = F.coalesce(F.col("taken_year") < known_before, F.lit(False))
+
+    def train() -> None:
+        opinions = Opinions.of(load_table(spark, data_dir, "photo_feedback"), photos.where(is_known))
+        PhotoScorer.fit(opinions, CLUSTERS, CLUSTER_STARTS).save(store, "photo_models")
+
+    def score() -> None:
+        scored = store.publish("scored_photos", PhotoScorer.load(store, "photo_models").score(photos.where(~is_known)))
+        store.publish("unscored_photos", scored.where("size(unseen_values) > 0").select("photo_id", "unseen_values"))
+
+    run_stages(store, "photo_scoring", {"train": train, "score": score}, stages)
+    return store.current_or_empty("scored_photos", SCORED_PHOTOS)

@@ -1,5 +1,7 @@
 """Jobs on laboratory measures of wines: statistics, features, regression and classifiers."""
 
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +13,7 @@ from lumenfold.functions.numbers import is_finite
 from lumenfold.learning.experiments import compare_models, publish_scores
 from lumenfold.learning.models import FEATURES, Estimator, Examples, fit_together
 from lumenfold.learning.neural import NeuralNetwork
+from lumenfold.learning.panel import Panel
 from lumenfold.learning.perceptron import Perceptron
 from lumenfold.learning.regression import linear_regression
 from lumenfold.learning.scaling import Scaler, polynomial_terms
@@ -22,12 +25,20 @@ from lumenfold.operators.concurrency import concurrently
 from lumenfold.operators.describe import describe_numeric
 from lumenfold.operators.sets import append_rows
 from lumenfold.operators.validation import accepted, check, rejected
-from lumenfold.plans.registry import job
+from lumenfold.plans.registry import job, run_stages
 from lumenfold.sources.local import from_rows
 from lumenfold.sources.store import Store
 from lumenfold.sources.tables import MEASURES, load_table
 
 KEY, LABEL = "sample_id", "cultivar"
+CLASSIFIERS = {
+    "decision_tree": Trees(),
+    "random_forest": Trees(trees=10, max_depth=2),
+    "perceptron": Perceptron(rate=0.1, max_epochs=100),
+    "mlp": NeuralNetwork(),
+    "kernel_svm": SupportVectors("rbf", gamma=1 / len(MEASURES)),
+}
+SCORED_SAMPLES = f"{KEY} bigint, model_name string, standardized array<double>, predicted string"
 
 
 def _is_measured() -> Column:
@@ -113,37 +124,64 @@ def wine_multiple_regression(spark: SparkSession, data_dir: str, *, target: str
 
 
 @job
-def wine_decision_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def wine_decision_tree(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_rows: int | None = None
+) -> DataFrame:
     """Tell the cultivars apart with a fully grown decision tree.
 
     As in all wine models, a sample is usable with a cultivar and eight finite measures, a random 70% of
-    each cultivar train, and the result has the `predicted` cultivar of every usable sample.
+    each cultivar train, and the result has the `predicted` cultivar of every usable sample. `max_rows` bounds
+    the training rows, and with them the size of the tree.
     """
-    return _classify(spark, data_dir, output_dir, "wine_tree", Trees())
+    return _classify(spark, data_dir, output_dir, "wine_tree", replace(CLASSIFIERS["decision_tree"], max_rows=max_rows))
 
 
 @job
 def wine_random_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tell the cultivars apart with ten shallow trees."""
-    return _classify(spark, data_dir, output_dir, "wine_forest", Trees(trees=10, max_depth=2))
+    return _classify(spark, data_dir, output_dir, "wine_forest", CLASSIFIERS["random_forest"])
 
 
 @job
 def wine_perceptron(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tell the cultivars apart with a perceptron."""
-    return _classify(spark, data_dir, output_dir, "wine_perceptron", Perceptron(rate=0.1, max_epochs=100))
+    return _classify(spark, data_dir, output_dir, "wine_perceptron", CLASSIFIERS["perceptron"])
 
 
 @job
 def wine_mlp(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tell the cultivars apart with a neural network."""
-    return _classify(spark, data_dir, output_dir, "wine_mlp", NeuralNetwork())
+    return _classify(spark, data_dir, output_dir, "wine_mlp", CLASSIFIERS["mlp"])
 
 
 @job
 def wine_kernel_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tell the cultivars apart with an RBF support vector classifier."""
-    return _classify(spark, data_dir, output_dir, "wine_svm", SupportVectors("rbf", gamma=1 / len(MEASURES)))
+    return _classify(spark, data_dir, output_dir, "wine_svm", CLASSIFIERS["kernel_svm"])
+
+
+@job
+def score_unlabelled_wines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, stages: Sequence[str] | None = None
+) -> DataFrame:
+    """Train five classifiers on the labelled samples, and apply them as saved to the samples without a cultivar.
+
+    The stage `train` saves the scaling, the class names and the models. The stage `score` fits nothing, and
+    can run alone in a later session on another input folder. A sample whose measures are not all finite
+    gets null for `standardized` and `predicted`.
+    """
+    store = Store(spark, output_dir)
+
+    def train() -> None:
+        labelled = accepted(_checked_samples(spark, data_dir))
+        Panel.fit(labelled, KEY, MEASURES, LABEL, CLASSIFIERS).save(store, "wine_models")
+
+    def score() -> None:
+        unlabelled = load_table(spark, data_dir, "wine_samples").where(F.isnull(LABEL))
+        store.publish("scored_wines", Panel.load(store, "wine_models", CLASSIFIERS).predict(unlabelled, KEY))
+
+    run_stages(store, "wine_scoring", {"train": train, "score": score}, stages)
+    return store.current_or_empty("scored_wines", SCORED_SAMPLES)
 
 
 @job
@@ -172,8 +210,13 @@ def decision_tree_nodes(
 
 
 @job
-def feature_importance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rank the measures by their share of the impurity decrease, in a tree and in a forest."""
+def feature_importance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_rows: int | None = None
+) -> DataFrame:
+    """Rank the measures by their share of the impurity decrease, in a tree and in a forest.
+
+    With `max_rows`, both learn from a random sample of about so many of the `rows_used`.
+    """
     store, examples = Store(spark, output_dir), _all_examples(spark, data_dir)
 
     def importances(name: str, estimator: Trees) -> DataFrame:
@@ -186,5 +229,5 @@ def feature_importance(spark: SparkSession, data_dir: str, output_dir: str | Non
             "importance",
         )
 
-    models = {"tree": Trees(), "forest": Trees(trees=10, max_depth=3)}
+    models = {"tree": Trees(max_rows=max_rows), "forest": Trees(trees=10, max_depth=3, max_rows=max_rows)}
     return append_rows(*concurrently(spark, *(partial(importances, *model) for model in models.items())))

@@ -78,9 +78,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_matches_sql(spark, job, data_dir: str, *arguments) -> int:
+def assert_matches_sql(spark, job, data_dir: str, *arguments, sql: str | None = None) -> int:
     """Run a job and its SQL, compare names, types and rows, and return the number of rows."""
-    result, expected = job(spark, data_dir, *arguments), run_sql(sql_of(job), data_dir)
+    result, expected = job(spark, data_dir, *arguments), run_sql(sql or sql_of(job), data_dir)
     assert result.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
     assert_rows(result, (record.values() for record in expected.to_pylist()))
     return len(expected)

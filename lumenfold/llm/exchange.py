@@ -103,6 +103,9 @@ def deal_by_key(records: np.ndarray, buckets: int) -> Columns:
     Of the records that share a key here, only one goes to the key's bucket, with the sum of their
     weights. The others are already known to repeat, and are dealt out evenly with weight 0. A key that
     is in a third of all records thus adds just one record per chunk to its bucket.
+
+    Where a record goes depends on its chunk. So that a repeated task deals alike, its input must come in a
+    fixed order: from a table, or sorted.
     """
     keys = np.ascontiguousarray(records["key"])
     order = np.argsort(keys)

@@ -68,7 +68,7 @@ def _candidate_tree(
     contexts = np.append(EMPTY_CONTEXT, found["context"].to_numpy().view(np.uint64))
     parents = np.append(EMPTY_CONTEXT, found["parent"].to_numpy().view(np.uint64))
     by_hash = np.argsort(contexts)
-    parents = by_hash[np.searchsorted(contexts[by_hash], parents)]
+    parents = by_hash[find(contexts[by_hash], parents)]
     return SuffixTree(contexts, parents, np.append(0, found["depth"].to_numpy()), discount), tokens
 
 

@@ -1,6 +1,5 @@
 """Near-duplicate embeddings, by a product-quantised index whose lists are spread over the cluster."""
 
-from collections.abc import Iterator
 from math import ceil, isqrt
 
 import numpy as np

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumenfold.llm.arrays import ranges, to_binary
-from lumenfold.llm.corpus import CHUNK_BYTES, Columns, document_texts, map_chunks
+from lumenfold.llm.corpus import Columns, document_texts, map_chunks
 from lumenfold.llm.exchange import settle, share
 from lumenfold.llm.packing_plan import Pattern, plan_patterns
 from lumenfold.llm.tokens import TextEncoder
@@ -33,7 +33,7 @@ def cut_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int) -> DataFram
         yield doc_ids, piece, piece * capacity, np.diff(bounds), to_binary(ids, bounds)
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return map_chunks(document_texts(docs), cut, schema, CHUNK_BYTES // 2)
+    return map_chunks(document_texts(docs), cut, schema)
 
 
 def _slots(patterns: list[Pattern], histogram: dict[int, int]) -> Iterator[tuple[int, ...]]:

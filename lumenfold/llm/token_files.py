@@ -72,7 +72,7 @@ class Frame:
         return cls(doc_ids, id_offsets, simple8b.Coded(word_offsets, escape_offsets, words, escapes))
 
 
-def write_token_files(docs: DataFrame, path: str, encoder: TextEncoder, *, frame_bytes: int = CHUNK_BYTES // 2) -> None:
+def write_token_files(docs: DataFrame, path: str, encoder: TextEncoder, *, frame_bytes: int = CHUNK_BYTES) -> None:
     """Encode `docs` (doc_id, text) into a new folder, which PyArrow must be able to open on the executors.
 
     Each shuffle partition takes a range of ids and streams it into one shard, `frame_bytes` of text at a time.

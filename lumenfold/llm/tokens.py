@@ -10,13 +10,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from lumenfold.llm.arrays import from_list, offsets_of, to_list
+from lumenfold.llm.arrays import from_binary, from_list, offsets_of, to_binary, to_list
 from lumenfold.llm.corpus import Words
 
 ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 2_000
-_SPACING_PROBE = " It's  42,\tor\x0bso.\r\n\nÉté\x0c(end) "
+_WORDS_PER_CALL = 500
+_PUNCTUATED = "[a-zß-öø-ÿ][.,]$"
+_SPACING_PROBE = " It's  42,\tor\x0bso.\r\n\nÉté,\x0c(end) "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -28,9 +29,9 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class TextEncoder:
     """A tokenizer of the `tokenizers` library that closes every text with `end_id`.
 
-    It carries the content of the vocabulary file, so executors need no copy of it. If the tokenizer drops
-    white space, each distinct word is encoded only once: a worker that receives the encoder as a broadcast
-    remembers up to `REMEMBERED_WORDS` words from task to task.
+    It carries the content of the vocabulary file, so executors need no copy of it. If a probe shows that
+    the tokenizer drops white space and splits off punctuation, each distinct word is encoded only once: a
+    worker that receives the encoder as a broadcast remembers up to `REMEMBERED_WORDS` words from task to task.
     """
 
     definition: str = field(repr=False)
@@ -50,23 +51,40 @@ class TextEncoder:
         return tokenizer
 
     @cached_property
-    def _drops_white_space(self) -> bool:
-        whole = self._encode_whole([_SPACING_PROBE])
-        return whole.flatten().equals(self._encode_words(_SPACING_PROBE.split()).flatten())
+    def _works_by_word(self) -> bool:
+        probe = pa.array([_SPACING_PROBE])
+        return np.array_equal(self._encode_whole(probe)[0], self._encode_by_word(probe)[0])
 
-    def _encode_whole(self, texts: list[str]) -> pa.Array:
-        ids = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
-        return pa.array([np.array(row, np.uint32) for row in ids], pa.list_(pa.uint32()))
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        """By id, whether the token has the model's mark for the end of a word."""
+        mark, vocabulary = getattr(self._tokenizer.model, "end_of_word_suffix", None), self._tokenizer.get_vocab()
+        ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends_word[[no for token, no in vocabulary.items() if mark and token.endswith(mark)]] = True
+        return ends_word
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
+        return from_list(pa.array([np.array(row, np.uint32) for row in ids], pa.list_(pa.uint32())))
 
     def _encode_words(self, words: list[str]) -> pa.Array:
+        """Words of letters are encoded as one text, at half the cost, if their end marks then tell them apart."""
+        if all(map(str.isalpha, words)) and self._ends_word.any():
+            (joined,) = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+            ids = np.array(joined.ids, np.uint32)
+            if len(ends := np.flatnonzero(self._ends_word[ids])) == len(words):
+                return to_list(ids, np.append(0, ends + 1))
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
         return to_list(np.array(encoding.ids, np.uint32), offsets_of(lengths))
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words."""
-        places = pc.index_in(words, value_set=self._words).fill_null(-1).to_numpy().copy()
+        """The ids of distinct words. The hash table is built of these, since the remembered words are far more."""
+        asked = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
+        known, places = np.flatnonzero(asked >= 0), np.full(len(words), -1)
+        places[asked[known]] = known
         unknown = np.flatnonzero(places < 0)
+        unknown = unknown[pc.sort_indices(pc.utf8_is_alpha(words.take(unknown)))]
         places[unknown] = len(self._words) + np.arange(len(unknown))
         new_words = words.take(unknown)
         calls = (new_words[at : at + _WORDS_PER_CALL] for at in range(0, len(new_words), _WORDS_PER_CALL))
@@ -75,12 +93,18 @@ class TextEncoder:
         self._word_ids = word_ids[:REMEMBERED_WORDS]
         return word_ids.take(places)
 
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A full stop or comma after a small letter is looked up apart, which leaves far fewer distinct words."""
+        words = Words.of(texts)
+        data, offsets = from_binary(words.vocabulary)
+        cuts = np.repeat(offsets, 2)[1:]
+        cuts[1::2] -= pc.match_substring_regex(words.vocabulary, _PUNCTUATED).to_numpy(zero_copy_only=False)
+        halves = to_binary(data, cuts).cast(pa.string()).dictionary_encode()
+        ids, half_offsets = from_list(self._look_up(halves.dictionary).take(halves.indices))
+        ids, word_offsets = from_list(to_list(ids, half_offsets[::2]).take(words.codes))
+        return ids, word_offsets[words.offsets]
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets at which each text's ids begin."""
-        if self._drops_white_space:
-            words = Words.of(texts)
-            ids, word_offsets = from_list(self._look_up(words.vocabulary.cast(pa.string())).take(words.codes))
-            offsets = word_offsets[words.offsets]
-        else:
-            ids, offsets = from_list(self._encode_whole(texts.to_pylist()))
+        ids, offsets = (self._encode_by_word if self._works_by_word else self._encode_whole)(texts)
         return np.insert(ids.astype(ID_TYPE, copy=False), offsets[1:], self.end_id), offsets + np.arange(len(offsets))

@@ -18,7 +18,7 @@ from tests.llm.brute_force import token_bytes
 from tests.llm.prose import ODD_TEXTS, prose
 from tests.support import assert_rows
 
-AWKWARD = ["<|endoftext|>", "'s", "ΟΔΟΣ", *"́e\xa0 \x85\x1cİ7! \n\x0b"]
+AWKWARD = ["<|endoftext|>", "'s", "ΟΔΟΣ", *"́e\xa0 \x85\x1cİ7!.,é \n\x0b"]
 awkward_texts = st.lists(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3), max_size=12).map("".join), max_size=5)
 id_runs = st.lists(st.tuples(st.integers(0, 32), st.integers(0, 700), st.integers(0, 99)), max_size=8)
 

@@ -6,6 +6,7 @@ the work to find it depend on the capacity, not on the number of pieces.
 
 from bisect import bisect_left, insort
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,7 @@ class Pattern:
 class SumIndex:
     """Which sums one, two or three of the available lengths can make.
 
-    `ways[n][total]` counts the ordered choices of `n` distinct-or-equal lengths with that total. A length that
+    `ways[n][total]` counts the ordered choices of `n` available lengths with that total. A length that
     runs out is taken out of these tables in linear time. The tables ignore how many pieces a length has
     left, so `complement` checks that.
     """
@@ -64,22 +65,32 @@ class SumIndex:
         return None
 
 
-def _exact_patterns(counts: np.ndarray) -> list[Pattern]:
-    """From the longest length down, fill its gap exactly with as few pieces as possible. Uses up `counts`."""
-    capacity, index, patterns = len(counts) - 1, SumIndex(counts), []
-    for length in range(capacity, 0, -1):
-        # Short pieces open a sequence several at a time, so that three more of at most their length can fill it.
-        for openers in range(capacity // length, max(capacity // length - 3, 0), -1):
-            for parts in range(4):
-                while counts[length] >= openers and (
-                    lengths := index.complement((length,) * openers, capacity - openers * length, parts)
-                ):
-                    needs = Counter(lengths)
-                    sequences = int(min(counts[part] // times for part, times in needs.items()))
-                    for part, times in needs.items():
-                        index.take(part, times * sequences)
-                    patterns.append(Pattern(lengths, sequences))
-    return patterns
+def _consume(index: SumIndex, opening: tuple[int, ...], gap: int) -> Iterator[Pattern]:
+    """Fill the gap after some equal pieces exactly, with as few pieces as possible, for as long as the counts last."""
+    for parts in range(4):
+        while index.counts[opening[0]] >= len(opening) and (lengths := index.complement(opening, gap, parts)):
+            needs = Counter(lengths)
+            sequences = int(min(index.counts[length] // times for length, times in needs.items()))
+            for length, times in needs.items():
+                index.take(length, times * sequences)
+            yield Pattern(lengths, sequences)
+
+
+def _exact_patterns(index: SumIndex, length: int) -> Iterator[Pattern]:
+    """The full sequences whose longest piece has this length."""
+    capacity = len(index.counts) - 1
+    # Short pieces open a sequence several at a time, so that three more of at most their length can fill it.
+    for openers in range(capacity // length, max(capacity // length - 3, 0), -1):
+        yield from _consume(index, (length,) * openers, capacity - openers * length)
+
+
+def _set_aside(index: SumIndex, gap: int, pieces: int, reserved: np.ndarray) -> None:
+    """Move the longest `pieces` that fit a gap from the index to the `reserved` counts."""
+    while pieces and len(fitting := np.flatnonzero(index.counts[: gap + 1])):
+        taken = min(pieces, index.counts[fitting[-1]])
+        index.take(fitting[-1], taken)
+        reserved[fitting[-1]] += taken
+        pieces -= taken
 
 
 def best_fit_patterns(counts: np.ndarray) -> list[Pattern]:
@@ -105,5 +116,10 @@ def plan_patterns(histogram: dict[int, int], capacity: int) -> list[Pattern]:
         raise ValueError(f"every piece must have from 1 to {capacity} tokens")
     counts = np.zeros(capacity + 1, np.int64)
     counts[list(histogram)] = list(histogram.values())
-    exact = _exact_patterns(counts)
-    return exact + best_fit_patterns(counts)
+    index, partners, exact = SumIndex(counts), np.zeros_like(counts), []
+    for length in range(capacity, 0, -1):
+        exact += _exact_patterns(index, length)
+        if 2 * length > capacity:
+            # What is left of this length needs its own sequences anyway, so its partners must not open new ones.
+            _set_aside(index, capacity - length, index.counts[length], partners)
+    return exact + best_fit_patterns(index.counts + partners)

@@ -60,6 +60,10 @@ def test_exact_complements_beat_best_fit_on_its_worst_case():
     assert sequences(best_fit_patterns(counts_of(histogram, 100))) == 11
 
 
+def test_long_pieces_without_an_exact_complement_keep_their_partners():
+    assert sequences(plan_patterns({58: 4, 40: 2, 30: 4}, 100)) == 5
+
+
 def test_the_plan_does_not_grow_with_the_counts():
     histogram = {length: 10**12 // length for length in range(1, 513)}
     patterns = plan_patterns(histogram, 512)

@@ -47,6 +47,7 @@ from lumenfold.llm.exchange import (
     settle,
     share,
     task_count,
+    to_blocks,
 )
 from lumenfold.llm.suffix_sort import later_occurrences
 from lumenfold.sources.folders import temporary_folder
@@ -58,7 +59,7 @@ _TILE_WINDOWS = 2**15
 _SPLIT_WINDOWS = 2**16
 
 _SEGMENT = np.dtype([("key", "<u8"), ("windows", "<u4"), ("start", "<u4"), ("weight", "<u4"), ("id", "<i8")])
-_MARK = np.dtype([("start", "<u4"), ("end", "<u4")])
+_MARK = np.dtype([("start", "<u4"), ("end", "<u4"), ("id", "<i8")])
 _RESULT = "doc_id bigint, n_bytes bigint, n_removed bigint, spans array<struct<start bigint, end bigint>>, kept binary"
 
 
@@ -113,29 +114,33 @@ def _segments(chunk: pa.RecordBatch, min_bytes: int) -> np.ndarray:
     return segments
 
 
-def _by_document(doc_ids: np.ndarray, records: np.ndarray) -> Columns:
-    order = np.argsort(doc_ids)
-    offsets = run_offsets(doc_ids[order])
-    return doc_ids[order[offsets[:-1]]], to_binary(records.take(order), offsets)
+def _gather_by_document(blocks: DataFrame, buckets: int, record_type: np.dtype, name: str) -> DataFrame:
+    """One row per document with all its records, from blocks that were dealt by the records' `id`."""
 
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        records = from_blocks(batches, record_type)
+        records = records.take(np.argsort(records["id"]))
+        offsets = run_offsets(records["id"])
+        yield records["id"][offsets[:-1]], to_binary(records, offsets)
 
-def _count_anchors(texts: DataFrame, min_bytes: int, hot_segments: int) -> DataFrame:
-    """Rows (doc_id, segments) for the segments whose anchor repeats, and (anchor, total) for frequent anchors."""
-    expected = 2 * text_bytes(texts) // (min_bytes - _gram_bytes(min_bytes) + 2)
-    buckets = task_count(texts.sparkSession, expected, BUCKET_RECORDS)
+    return map_columns(by_bucket(blocks, buckets), gather, f"doc_id bigint, {name} binary")
+
+
+def _count_anchors(texts: DataFrame, buckets: int, min_bytes: int, hot_segments: int) -> DataFrame:
+    """Blocks of the segments whose anchor repeats, dealt by document, and rows (anchor, total) for hot anchors."""
 
     def deal(chunk: pa.RecordBatch) -> Iterator[Columns]:
         yield deal_by_key(_segments(chunk, min_bytes), buckets)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         segments, anchors, totals = repeated_keys(from_blocks(batches, _SEGMENT))
-        doc_ids, blocks = _by_document(segments["id"].copy(), segments)
-        yield doc_ids, blocks, pa.nulls(len(blocks)), pa.nulls(len(blocks))
+        bucket, blocks = to_blocks(segments, bucket_of(segments["id"], buckets))
+        yield bucket, blocks, pa.nulls(len(blocks)), pa.nulls(len(blocks))
         hot = np.flatnonzero(totals >= hot_segments)
         yield pa.nulls(len(hot)), pa.nulls(len(hot)), anchors[hot].view(np.int64), totals[hot]
 
-    dealt = by_bucket(map_chunks(texts, deal, BLOCKS), buckets)
-    return map_columns(dealt, count, "doc_id bigint, segments binary, anchor bigint, total bigint")
+    dealt = by_bucket(map_chunks(texts.sortWithinPartitions("doc_id"), deal, BLOCKS), buckets)
+    return map_columns(dealt, count, f"{BLOCKS}, anchor bigint, total bigint")
 
 
 def _shipment(segments: np.ndarray, contents: list[bytes], shards: int) -> Columns:
@@ -150,7 +155,7 @@ def _shipment(segments: np.ndarray, contents: list[bytes], shards: int) -> Colum
 def _ship_segments(chunk: pa.RecordBatch, min_bytes: int, hot_anchors: np.ndarray, shards: int) -> Iterator[Columns]:
     """Send segments to the shard of their anchor. Under a hot anchor, each window goes by its own hash."""
     data, offsets = from_binary(chunk["text"])
-    segments = from_binary(chunk["segments"].flatten(), _SEGMENT)[0]
+    segments = from_binary(chunk["segments"], _SEGMENT)[0]
     segments = segments.take(np.lexsort((segments["start"], segments["id"])))
     doc_ids, text = chunk["doc_id"].to_numpy(), data.tobytes()
     by_id = np.argsort(doc_ids)
@@ -172,14 +177,14 @@ def _ship_segments(chunk: pa.RecordBatch, min_bytes: int, hot_anchors: np.ndarra
         yield _shipment(windows, own, shards)
 
 
-def _marks(doc_ids: np.ndarray, starts: np.ndarray, windows: np.ndarray, min_bytes: int) -> Columns:
+def _marks(doc_ids: np.ndarray, starts: np.ndarray, windows: np.ndarray, min_bytes: int) -> np.ndarray:
     marks = np.zeros(len(starts), _MARK)
-    marks["start"], marks["end"] = starts, starts + windows + min_bytes - 1
-    return _by_document(doc_ids, marks)
+    marks["id"], marks["start"], marks["end"] = doc_ids, starts, starts + windows + min_bytes - 1
+    return marks
 
 
-def _mark_shard(rows: pa.Table, min_bytes: int) -> Iterator[Columns]:
-    """The byte ranges that a shard's repeated windows cover, by document."""
+def _mark_shard(rows: pa.Table, min_bytes: int) -> Iterator[np.ndarray]:
+    """The byte ranges that a shard's repeated windows cover."""
     place = ("doc_id", "start", "windows")
     copies = rows.filter(rows["content"].is_null())
     yield _marks(*(copies[name].to_numpy() for name in place), min_bytes)
@@ -194,9 +199,10 @@ def _mark_shard(rows: pa.Table, min_bytes: int) -> Iterator[Columns]:
     yield _marks(doc_ids[row], starts[row] + firsts - offsets[row], np.diff(runs), min_bytes)
 
 
-def _mark_repeats(texts: DataFrame, counted: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
+def _mark_repeats(texts: DataFrame, counted: DataFrame, buckets: int, min_bytes: int, shard_bytes: int) -> DataFrame:
+    """The `marks` of each document that has repeated windows."""
     spark = texts.sparkSession
-    segment_count = (counted.agg(F.sum(F.length("segments"))).first()[0] or 0) // _SEGMENT.itemsize
+    segment_count = (counted.agg(F.sum(F.length("records"))).first()[0] or 0) // _SEGMENT.itemsize
     shards = task_count(spark, segment_count * (3 * min_bytes - _gram_bytes(min_bytes)) // 2, shard_bytes)
     # The totals add up to at most twice the segments, which bounds the anchors that pass this test.
     hottest = counted.where(F.col("total") > 2 * segment_count // _MAX_HOT_ANCHORS).select("anchor")
@@ -207,18 +213,19 @@ def _mark_repeats(texts: DataFrame, counted: DataFrame, min_bytes: int, shard_by
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         if shard := list(batches):
-            yield from _mark_shard(pa.Table.from_batches(shard), min_bytes)
+            marks = np.concatenate(list(_mark_shard(pa.Table.from_batches(shard), min_bytes)))
+            yield to_blocks(marks, bucket_of(marks["id"], buckets))
 
-    suspects = counted.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.collect_list("segments").alias("segments"))
+    suspects = _gather_by_document(counted.select("bucket", "records").dropna(), buckets, _SEGMENT, "segments")
     schema = "bucket int, doc_id bigint, start bigint, windows bigint, content binary"
     shipped = map_chunks(texts.join(suspects, "doc_id"), ship, schema, CHUNK_BYTES // 2)
-    return map_columns(by_bucket(shipped, shards), mark, "doc_id bigint, marks binary")
+    return _gather_by_document(map_columns(by_bucket(shipped, shards), mark, BLOCKS), buckets, _MARK, "marks")
 
 
 def _cut(chunk: pa.RecordBatch) -> Iterator[Columns]:
     data, offsets = from_binary(chunk["text"])
-    marks, block_offsets = from_binary(chunk["marks"].flatten(), _MARK)
-    docs = row_numbers(block_offsets[offsets_of(chunk["marks"].value_lengths().fill_null(0).to_numpy())])
+    marks, mark_offsets = from_binary(chunk["marks"].fill_null(b""), _MARK)
+    docs = row_numbers(mark_offsets)
     order = np.argsort(offsets[docs] + marks["start"])
     starts = offsets[docs] + marks["start"][order]
     reach = np.maximum.accumulate(offsets[docs] + marks["end"][order])
@@ -250,8 +257,9 @@ def remove_repeated_substrings(
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
     texts = document_texts(docs)
+    expected_segments = 2 * text_bytes(texts) // (min_bytes - _gram_bytes(min_bytes) + 2)
+    buckets = task_count(docs.sparkSession, expected_segments, BUCKET_RECORDS)
     with temporary_folder(docs.sparkSession) as scratch:
-        counted = settle(_count_anchors(texts, min_bytes, hot_segments), scratch / "anchors")
-        marks = _mark_repeats(texts, counted, min_bytes, shard_bytes)
-        marks = settle(marks.groupBy("doc_id").agg(F.collect_list("marks").alias("marks")))
+        counted = settle(_count_anchors(texts, buckets, min_bytes, hot_segments), scratch / "anchors")
+        marks = settle(_mark_repeats(texts, counted, buckets, min_bytes, shard_bytes))
     return map_chunks(texts.join(marks, "doc_id", "left"), _cut, _RESULT)

@@ -15,6 +15,7 @@ from lumenfold.llm.corpus import Columns, byte_slices, document_texts, map_chunk
 from lumenfold.llm.exchange import BLOCKS, BUCKET_RECORDS, settle, task_count
 from lumenfold.llm.linking import BLOCK_BYTES, Linker, key_blocks, shared_keys
 from lumenfold.llm.minhash import Shingles
+from lumenfold.operators.rows import evaluate_once
 from lumenfold.sources.folders import temporary_folder
 
 _BLANKS = " \t\x0b\x0c\r"
@@ -114,14 +115,11 @@ def remove_repeated_lines(
     compared = F.transform("lines", lambda line, no: F.when(F.substring(_trimmed(line), min_chars, 1) != "", no))
     removed = F.array_except(F.array_compact(compared), F.coalesce("staying", F.array()))
     remaining = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
-    return (
-        texts.join(staying, "doc_id", "left")
-        .withColumn("lines", F.split("text", "\n"))
-        .withColumn("removed_lines", removed)
-        .select(
-            "doc_id",
-            F.array_join(F.transform(remaining, lambda no: F.get("lines", no)), "\n").alias("text"),
-            F.size("lines").cast("bigint").alias("n_lines"),
-            "removed_lines",
-        )
+    # A filter on the result would otherwise make Spark split the whole text again for each of its lines.
+    split = evaluate_once(texts.join(staying, "doc_id", "left"), "lines", F.split("text", "\n"))
+    return evaluate_once(split, "removed_lines", removed).select(
+        "doc_id",
+        F.array_join(F.transform(remaining, lambda no: F.get("lines", no)), "\n").alias("text"),
+        F.size("lines").cast("bigint").alias("n_lines"),
+        "removed_lines",
     )

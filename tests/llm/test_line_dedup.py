@@ -4,7 +4,7 @@ from lumenfold.llm.line_dedup import Banding, remove_repeated_lines
 from lumenfold.llm.queries import deduplicated_lines
 from tests.llm import brute_force
 from tests.llm.prose import ODD_TEXTS, edited, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 def planted_corpus() -> dict:
@@ -32,6 +32,12 @@ def test_short_lines_can_be_spared(make_docs):
     assert_rows(found, [(1, "}\nreturn\n  }", 4, [3])])
 
 
+def test_a_text_of_very_many_lines_is_split_once_also_under_a_filter(make_docs):
+    found = remove_repeated_lines(make_docs({1: "again\n\n" * 100_000})).where("length(text) > 0")
+    assert plan_of(found).count("split(") == 1
+    assert_rows(found.select("text", "n_lines"), [("again" + "\n" * 100_001, 200_001)])
+
+
 def test_a_threshold_beyond_the_bands_is_refused(make_docs):
     assert Banding().recall(0.8) > 0.996
     with pytest.raises(ValueError, match="misses too many"):

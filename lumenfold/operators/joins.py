@@ -8,22 +8,35 @@ from pyspark.sql import functions as F
 from lumenfold.functions.columns import nested_literal
 from lumenfold.operators.sizes import fits_broadcast, shuffle_partitions
 
-MAX_HOT_KEYS = 200
 SALTS_PER_PARTITION = 16
 FILTER_WORDS = 2**20
+# The default and the greatest size of Spark's sketch of frequent items.
+_SKETCH_ITEMS = (10_000, 1_000_000)
 
 
 def _salt_counts(df: DataFrame, key_hash: Column) -> Column:
     """Into how many parts to split a row's key: one, or for a hot key so many that each part is small.
 
-    The parts of all keys together number at most `SALTS_PER_PARTITION` per shuffle partition.
+    The parts of all hot keys together number at most `SALTS_PER_PARTITION` per shuffle partition. So at most
+    half as many keys can be hot, and the sketch reports that many.
     """
-    hashes = df.select(key_hash.alias("key"))
-    frequent, rows = hashes.selectExpr(f"approx_top_k(key, {MAX_HOT_KEYS})", "count(*)").first()
     budget = SALTS_PER_PARTITION * shuffle_partitions(df)
+    tracked = min(max(4 * budget, _SKETCH_ITEMS[0]), _SKETCH_ITEMS[1])
+    sketch = f"approx_top_k(key, {min(budget // 2, tracked)}, {tracked})"
+    frequent, rows = df.select(key_hash.alias("key")).selectExpr(sketch, "count(*)").first()
     hot = {key: parts for key, count in frequent if (parts := budget * count // rows) > 1}
-    hot_no = F.array_position(nested_literal(list(hot), "array<bigint>"), key_hash).cast("int")
-    return F.get(nested_literal([1, *hot.values()], "array<int>"), hot_no)
+    return F.coalesce(_look_up(hot, key_hash), F.lit(1))
+
+
+def _look_up(values: dict[int, int], key_hash: Column) -> Column:
+    """The value under a hash, or null. Spark searches a map entry by entry, so this uses many tiny ones."""
+    slots = [{} for _ in range(len(values) + 1)]
+    for key, value in values.items():
+        slots[key % len(slots)][key] = value
+    slot = F.pmod(key_hash, len(slots)).cast("int")
+    own_keys = F.get(nested_literal([list(entries) for entries in slots], "array<array<bigint>>"), slot)
+    own_values = F.get(nested_literal([list(entries.values()) for entries in slots], "array<array<int>>"), slot)
+    return F.get(own_values, F.array_position(own_keys, key_hash).cast("int") - 1)
 
 
 def join_lookup(
@@ -49,10 +62,10 @@ def join_lookup(
 
     key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
     salts = _salt_counts(facts if keys_from is None else keys_from, key_hash)
-    # The salt is a function of the row, so a retried task sends each row to the same partition again.
-    # Exact copies share their salt; adaptive execution splits the partition that they fill.
+    # The salt follows from the row and its partition, but not from its place there. So a retried task salts
+    # each row as before, while exact copies from different partitions part ways.
     hashable = [name for name, data_type in facts.dtypes if "map<" not in data_type]
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*hashable), salts))
+    salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     # Without the hint Spark might broadcast the facts, whose size it underrates after an `explode`.
     return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lumenfold.learning.splits import ceil_percent, floor_percent, nested_splits, random_split
-from lumenfold.operators import charts, matrices, selection
+from lumenfold.operators import charts, joins, matrices, selection
 from lumenfold.operators.aggregates import group_count, means
 from lumenfold.operators.describe import describe_numeric
 from lumenfold.operators.joins import join_lookup, might_match
@@ -54,6 +54,19 @@ def test_a_hot_key_is_spread_over_all_partitions(spark, without_broadcasts, with
     assert largest_partition_share(join_lookup(facts, lookup, "key")) < 0.16
 
 
+def test_exact_copies_of_a_row_are_spread_too(spark, without_broadcasts, without_coalescing):
+    facts = spark.range(0, 8000, 1, 40).selectExpr("IF(id % 2 = 0, 7, id) AS key")
+    joined = join_lookup(facts, spark.range(8000).toDF("key"), "key")
+    assert joined.count() == 8000 and largest_partition_share(joined) < 0.25
+
+
+def test_more_partitions_salt_more_keys(spark, monkeypatch):
+    monkeypatch.setattr(joins, "shuffle_partitions", lambda df: 500)
+    facts = spark.range(20_000).selectExpr("IF(id < 15000, id % 1000, id) AS key")
+    parts = facts.select("key", joins._salt_counts(facts, F.xxhash64("key")).alias("parts"))
+    assert_rows(parts.selectExpr("key < 1000", "parts").distinct(), [(False, 1), (True, 6)])
+
+
 def test_only_a_lookup_within_the_limit_is_broadcast(spark):
     facts = spark.range(10)
     assert "Broadcast" in plan_of(join_lookup(facts, spark.range(100), "id"))

@@ -7,8 +7,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
-    """Run the steps in threads that keep the caller's job group, and return their results in order."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+def concurrently(spark: SparkSession, *steps: Callable[[], object], at_once: int | None = None) -> list:
+    """Run the steps, all or so many `at_once`, in threads that keep the caller's job group. Results are in order."""
+    with ThreadPoolExecutor(at_once or len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -39,7 +39,7 @@ from lumenfold.sources.files import file_content, safe_file_name, write_blobs
 from lumenfold.sources.folders import Folder, materialize
 from lumenfold.sources.local import from_rows
 from lumenfold.sources.store import Store
-from lumenfold.sources.tables import load_table
+from lumenfold.sources.tables import load_images, load_table
 
 IMAGE_TABLES = ("image_files", "camera_files")
 MARKER_SIZES = (50.0, 2000.0)
@@ -50,7 +50,7 @@ PALETTE_SCHEMA = (
 
 
 def _images(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(load_table(spark, data_dir, "image_files"))
+    return spread(load_images(spark, data_dir))
 
 
 def _largest_first(palette: Clustering) -> list[tuple]:
@@ -89,7 +89,7 @@ def image_decode_report(
     """
 
     def decode(table: str) -> DataFrame:
-        return mean_colors(spread(load_table(spark, data_dir, table))).withColumn("source_table", F.lit(table))
+        return mean_colors(spread(load_images(spark, data_dir, table))).withColumn("source_table", F.lit(table))
 
     decoded = materialize(append_rows(*concurrently(spark, *(partial(decode, table) for table in tables))))
     Store(spark, output_dir).publish("decode_failures", rejected(decoded).select("source_table", "file_name", "reason"))

@@ -75,14 +75,19 @@ def file_content(folder: Folder, name: ColumnOrName) -> Column:
     return read(name)
 
 
-def read_blobs(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """`file_name, stored_at, file_bytes` of `list_files`. Files that a filter on the name drops are not read."""
+def read_blobs(spark: SparkSession, folder: str, pattern: str = "*", *, with_paths: bool = False) -> DataFrame:
+    """`file_name, stored_at, file_bytes` of `list_files`, and on request each one's `full_path`.
+
+    Files that a filter on the name drops are not read.
+    """
     root = Folder(spark, folder)
     listed = list_files(root, pattern)
     total_bytes = listed.agg(F.sum("file_size")).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, total_bytes // TASK_BYTES)
     dealt = listed.repartition(tasks, "file_name")
-    return dealt.select("file_name", "stored_at", file_content(root, "file_name").alias("file_bytes"))
+    blobs = dealt.select("file_name", "stored_at", file_content(root, "file_name").alias("file_bytes"))
+    full_path = F.concat(F.lit(f"{root.full_path()}/"), "file_name")
+    return blobs.withColumn("full_path", full_path) if with_paths else blobs
 
 
 def safe_file_name(name: ColumnOrName) -> Column:

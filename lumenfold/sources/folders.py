@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +44,10 @@ class Folder:
         files, path = self._resolve()
         return files.makeQualified(path).toUri().toASCIIString()
 
+    def full_path(self) -> str:
+        """Like `uri`, but without escapes, as Spark's readers take it."""
+        return unquote(self.uri())
+
     def names(self) -> list[str]:
         files, path = self._resolve()
         return [entry.getPath().getName() for entry in files.listStatus(path)] if files.exists(path) else []

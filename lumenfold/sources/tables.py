@@ -50,3 +50,10 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in FOLDER_READERS and not table.exists():
         return FOLDER_READERS[name](spark, f"{data_dir}/{name}")
     return spark.read.schema(SCHEMAS[name]).parquet(table.path)
+
+
+def load_images(spark: SparkSession, data_dir: str, name: str = "image_files") -> DataFrame:
+    """Like `load_table`, but the files of a plain folder have their `full_path`, to be decoded where they lie."""
+    if table_path(spark, data_dir, name).exists():
+        return load_table(spark, data_dir, name)
+    return read_blobs(spark, f"{data_dir}/{name}", with_paths=True)

@@ -14,9 +14,10 @@ from lumenfold.images.headers import Unreadable, read_header
 from lumenfold.images.metadata import look_up_files
 from lumenfold.images.rasters import lossless_pixels
 from lumenfold.plans import images
+from lumenfold.sources.folders import Folder
 from lumenfold.sources.local import from_rows
 from lumenfold.sources.store import Store
-from lumenfold.sources.tables import load_table
+from lumenfold.sources.tables import load_images, load_table
 from tests.odd_tables import IMAGE_FILES, MOMENT, RED_DOT, SPECKLES, STRIPES
 from tests.pictures import bmp, exif, gray_jpeg, noise, png, png_chunk, run_length_bmp
 from tests.support import assert_rows, read_table, records, rows
@@ -225,6 +226,22 @@ def test_jpegs_are_decoded_in_waves_and_failures_are_rows(spark, make_input, mon
     )
 
 
+def test_jpegs_in_a_folder_are_copied_only_if_spark_cannot_open_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(decoding, "FILES_PER_WAVE", 7)
+    plain = ["a.jpg", "a b+c%20#é,'.jpg", "e\u0301\u2000\n ", "no ending", "year=2024/b.jpg", "_raw/c.jpg", "1:2/d.gz"]
+    awkward = ["_DSC0001.jpg", ".hidden", "12:30.jpg", "[1].jpg", "a*.jpg", "back\\slash", "e._COPYING_"]
+    data_dir = tmp_path / "100% photos"
+    for level, name in enumerate(plain + awkward):
+        file = data_dir / "image_files" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(gray_jpeg([level, 255]))
+    table = load_images(spark, str(data_dir))
+    corners = decoding.summarize_images(table, lambda pixels: [(int(pixels[0, 0, 0]),)], "level int")
+    assert_rows(corners, [(name, level, None) for level, name in enumerate(plain + awkward)])
+    located = decoding._locate(table.drop("stored_at"), Folder(spark, tmp_path / "copies").create())
+    assert_rows(located.where("path LIKE '%/copies/%'").select("file_name"), [(name,) for name in awkward])
+
+
 def test_sample_pixels_equal_those_of_sparks_decoder(spark, data_dir, sample_pixels):
     found = images.image_pixel_table(spark, data_dir).toPandas().sort_values(["y", "x"])
     expected = sample_pixels(lossless=True)

@@ -60,7 +60,7 @@ def join_lookup(
     if fits_broadcast(lookup, lookup_bytes):
         return facts.join(F.broadcast(lookup), keys, how)
 
-    key_hash = F.xxhash64(*(F.col(key).cast(facts.schema[key].dataType) for key in keys))
+    key_hash = F.xxhash64(*(F.col(key).cast(facts.schema.toNullable()[key].dataType) for key in keys))
     salts = _salt_counts(facts if keys_from is None else keys_from, key_hash)
     # The salt follows from the row and its partition, but not from its place there. So a retried task salts
     # each row as before, while exact copies from different partitions part ways.

@@ -45,11 +45,11 @@ def run_job(
     return store.current_path(function.__name__)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
+def run_command(program: str, jobs: Mapping[str, Callable[..., DataFrame]], arguments: Sequence[str] | None) -> None:
+    """Run the one of `jobs` that the arguments name, and print where its result is."""
     listing = "\n".join(f"  {name:32}{inspect.getdoc(function).splitlines()[0]}" for name, function in jobs.items())
     parser = argparse.ArgumentParser(
-        "lumenfold", epilog=f"jobs:\n{listing}".replace("%", "%%"), formatter_class=argparse.RawDescriptionHelpFormatter
+        program, epilog=f"jobs:\n{listing}".replace("%", "%%"), formatter_class=argparse.RawDescriptionHelpFormatter
     )
     parser.add_argument("job", choices=jobs, metavar="JOB")
     parser.add_argument("--input", required=True, help="the folder of input tables")
@@ -69,5 +69,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         clear_scratch(spark)
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    run_command("lumenfold", all_jobs(), arguments)
+
+
 if __name__ == "__main__":
     main()

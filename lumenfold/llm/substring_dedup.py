@@ -218,7 +218,9 @@ def _mark_repeats(texts: DataFrame, counted: DataFrame, buckets: int, min_bytes:
 
     suspects = _gather_by_document(counted.select("bucket", "records").dropna(), buckets, _SEGMENT, "segments")
     schema = "bucket int, doc_id bigint, start bigint, windows bigint, content binary"
-    shipped = map_chunks(texts.join(suspects, "doc_id"), ship, schema, CHUNK_BYTES // 2)
+    # Where a segment goes depends on the copies in its chunk, so a repeated task must form the same chunks.
+    ordered = texts.join(suspects, "doc_id").sortWithinPartitions("doc_id")
+    shipped = map_chunks(ordered, ship, schema, CHUNK_BYTES // 2)
     return _gather_by_document(map_columns(by_bucket(shipped, shards), mark, BLOCKS), buckets, _MARK, "marks")
 
 

@@ -158,8 +158,9 @@ def embedding_classes(
         found = found.union(settle(tiles.applyInArrow(search, "id bigint, links bigint, component bigint")))
     components = connected_components(found.where("id != component").select("id", "component"))
     classes = with_components(found.groupBy("id").agg(F.sum("links").alias("links")), components)
+    linked = settle(distinct.join(classes.where("links > 0"), "id").select("label", "embedding", "links", "component"))
     return (
-        rows.join(distinct.join(classes, "id").where("links > 0"), ["label", "embedding"], "left")
+        join_lookup(rows, linked, ["label", "embedding"], "left")
         .select(
             "vec_id",
             F.coalesce("links", F.lit(0)).alias("n_links"),

@@ -17,6 +17,8 @@ from lumenfold.llm.arrays import changes, row_numbers, row_sums, run_offsets
 from lumenfold.llm.components import LINKS, Forest, connected_components, with_components
 from lumenfold.llm.corpus import Columns, map_columns
 from lumenfold.llm.exchange import by_bucket, deal_by_key, from_blocks, repeated_keys, settle, task_count, whole_runs
+from lumenfold.operators.joins import join_lookup
+from lumenfold.operators.sizes import measured
 from lumenfold.sources.folders import temporary_folder
 
 BLOCK_BYTES = 2 * 2**20
@@ -93,10 +95,10 @@ class Linker:
         well; that connects most of a group of near copies. Whatever is then left outside a split group's
         largest component is compared with all of the group, block against block.
         """
-        sized = members.join(self.sizes.withColumn("bytes", F.col("bytes") + _ROW_BYTES), "id")
-        groups = settle(self._distinct_groups(sized))
+        sizes = self.sizes.withColumn("bytes", F.col("bytes") + _ROW_BYTES)
+        groups = settle(self._distinct_groups(members.join(sizes, "id")))
         total_bytes, most_blocks = groups.agg(F.sum("group_bytes"), F.max("blocks")).first()
-        grouped = members.join(groups, "group")
+        grouped = join_lookup(members, groups, "group")
         every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
         own_blocks = F.when(F.col("id") == F.col("hub"), every_block).otherwise(F.array(_block("blocks")))
         seats = grouped.withColumn("block", F.explode(own_blocks)).select(
@@ -108,7 +110,8 @@ class Linker:
         found = connected_components(self._links(seats, total_bytes or 0))
         if (most_blocks or 0) <= 1:
             return found
-        split = with_components(sized.join(groups.where("blocks > 1"), "group"), found)
+        in_split_groups = join_lookup(members, measured(groups.where("blocks > 1")), "group")
+        split = with_components(in_split_groups.join(sizes, "id"), found)
         with temporary_folder(members.sparkSession) as scratch:
             seats = settle(self._stray_seats(settle(split, scratch / "split")), scratch / "seats")
             total_bytes = seats.agg(F.sum("bytes")).first()[0]
@@ -145,7 +148,8 @@ class Linker:
         as_target = seats("stray_blocks", lambda no: (no, _block("blocks")), _TARGET)
         as_probe = seats("blocks", lambda no: (_block("stray_blocks"), no), _PROBE)
         taken = F.when(F.col("component") == F.col("largest"), as_target).otherwise(F.concat(as_target, as_probe))
-        return split.join(strays.where("stray_blocks > 0"), "group").select("id", "component", "bytes", F.inline(taken))
+        unfinished = join_lookup(split, measured(strays.where("stray_blocks > 0")), "group")
+        return unfinished.select("id", "component", "bytes", F.inline(taken))
 
     def _links(self, seats: DataFrame, total_bytes: int) -> DataFrame:
         """Bring each seat's payload to its tile, and link a bounded run of whole tiles at a time."""

@@ -23,6 +23,7 @@ from lumenfold.llm.corpus import CHUNK_BYTES, Columns, document_texts, map_chunk
 from lumenfold.llm.exchange import BLOCKS, BUCKET_RECORDS, settle, task_count
 from lumenfold.llm.linking import BLOCK_BYTES, Linker, key_blocks, shared_keys
 from lumenfold.llm.minhash import Shingles
+from lumenfold.operators.joins import join_lookup
 
 
 @dataclass(frozen=True)
@@ -124,7 +125,7 @@ def near_duplicate_classes(
     distinct = settle(
         sketches.where("n_shingles > 0")
         .groupBy("digest", "signature")
-        .agg(F.min("doc_id").alias("id"), F.max("bytes").alias("bytes"))
+        .agg(F.min("doc_id").alias("id"), F.max("bytes").alias("bytes"), F.count("*").alias("copies"))
     )
     close = hamming_components(distinct.select("id", F.col("signature").alias("payload")), index, block_bytes)
     neighborhoods = close.selectExpr("component AS group", "explode(array(id, component)) AS id").distinct()
@@ -141,9 +142,10 @@ def near_duplicate_classes(
         return is_similar
 
     linker = Linker(texts.toDF("id", "payload"), distinct.select("id", "bytes"), matcher, block_bytes)
-    classes = with_components(distinct.select("digest", "id"), linker.components(settle(neighborhoods)))
+    classes = with_components(distinct, linker.components(settle(neighborhoods)))
+    repeated = settle(classes.where("copies > 1 OR component != id").select("digest", "component"))
     return (
-        sketches.join(classes, "digest", "left")
+        join_lookup(sketches.select("doc_id", "n_shingles", "digest"), repeated, "digest", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenfold.functions.columns import nested_literal
+from lumenfold.functions.columns import let, nested_literal
 from lumenfold.llm.corpus import one_per_id
 from lumenfold.operators.joins import join_lookup
 from lumenfold.operators.sizes import measured
@@ -25,6 +25,11 @@ def _ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def _shape(host: Column, path: Column) -> Column:
+    """The number of labels in a host, and the length of a path."""
+    return F.array(F.size(F.split(host, r"\.")), F.length(path))
+
+
 def _digest(host: Column, path: Column) -> Column:
     return F.unhex(F.sha2(F.concat(host, path), 256))
 
@@ -37,7 +42,7 @@ def _indexed_rules(rules: DataFrame) -> DataFrame:
         rules.where((host != "") & verdict.isin(*VERDICTS))
         .select(
             _digest(host, path).alias("rule_digest"),
-            F.array(F.size(F.split(host, r"\.")), F.length(path)).alias("shape"),
+            _shape(host, path).alias("shape"),
             F.struct(F.length(rule).alias("length"), verdict, rule.alias("rule")).alias("ruling"),
         )
         .distinct()
@@ -45,14 +50,17 @@ def _indexed_rules(rules: DataFrame) -> DataFrame:
 
 
 def _expression_digests(shapes: list[list[int]]) -> Column:
-    """The digest of host suffix plus path prefix, for each (host labels, path length) that some rule has."""
+    """The digest of host suffix plus path prefix, for each of the rules' `shapes` that fits into the URL."""
     host, path = F.col("host"), F.col("path")
-    fitting = F.filter(nested_literal(shapes, "array<array<int>>"), lambda shape: shape[1] <= F.length(path))
+
+    def fitting(own: Column) -> Column:
+        known = nested_literal(shapes, "array<array<int>>")
+        return F.filter(known, lambda shape: (shape[0] <= own[0]) & (shape[1] <= own[1]))
 
     def digest(shape: Column) -> Column:
         return _digest(F.call_function("substring_index", host, F.lit("."), -shape[0]), F.left(path, shape[1]))
 
-    return F.array_distinct(F.transform(fitting, digest))
+    return F.transform(let(_shape(host, path), fitting), digest)
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow", prefix_bytes: int = 4) -> DataFrame:

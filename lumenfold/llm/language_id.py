@@ -4,7 +4,7 @@ The model is that of Joulin et al. (2017). It is fitted by stochastic gradient d
 and then applied to whole texts on the executors without a shuffle.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 from itertools import product
 
 import numpy as np
@@ -17,6 +17,7 @@ from lumenfold.llm.arrays import chain, from_binary, offsets_of, ranges, row_num
 from lumenfold.llm.corpus import CHUNK_BYTES, Words, byte_slices, document_texts
 from lumenfold.llm.exchange import share
 from lumenfold.sources.local import collect_bounded, from_rows
+from lumenfold.sources.store import Store
 
 UNDETERMINED = "und"
 SUBWORD_BYTES = (2, 3, 4, 5)
@@ -27,6 +28,7 @@ _LETTER = r"\p{L}"
 _CALIBRATION_SHARE = 5
 _BATCH_EXAMPLES = 16
 _SUM_ROWS = 2**15
+_SAVED = "languages array<string>, embeddings array<double>, weights array<array<double>>, calibration array<double>"
 
 
 def _subwords(vocabulary: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -198,6 +200,18 @@ def fit_language_model(
     return replace(model, calibration=Calibration.fit(*model.logits(texts.filter(held_out)), labels[held_out]))
 
 
+def save_language_model(model: LanguageModel, store: Store, name: str = "language_model") -> None:
+    """Publish a model as a table of one row."""
+    row = (model.languages, model.embeddings.ravel(), model.weights.tolist(), astuple(model.calibration))
+    store.publish(name, from_rows(store.spark, [row], _SAVED))
+
+
+def load_language_model(store: Store, name: str = "language_model") -> LanguageModel:
+    languages, embeddings, weights, calibration = store.current(name, _SAVED).first()
+    embeddings = np.reshape(embeddings, (-1, len(weights)))
+    return LanguageModel(tuple(languages), embeddings, np.array(weights), Calibration(*calibration))
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, *, min_score: float = 0.6) -> DataFrame:
     """Give each of `docs` (doc_id, text) its `lang_pred`, the calibrated probability `score`, and `rejected`.
 

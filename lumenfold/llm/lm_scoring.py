@@ -14,6 +14,8 @@ from lumenfold.llm.corpus import CHUNK_BYTES, Columns, byte_slices, document_tex
 from lumenfold.llm.exchange import BLOCKS, BUCKET_RECORDS, by_bucket, settle, share, task_count, to_blocks
 from lumenfold.llm.suffix_tree import EMPTY_CONTEXT, ENTRY, LEXICON, ROOT, Lexicon, SuffixTree, Tokens
 from lumenfold.sources.folders import temporary_folder
+from lumenfold.sources.local import from_rows
+from lumenfold.sources.store import Store
 
 SHARED_LEXICON_BYTES = 16 * 2**20
 TASK_TEXT_BYTES = 128 * 2**20
@@ -25,6 +27,10 @@ _SCORE_UNIT = 2.0**-36
 _COUNT = np.dtype([("state", "<u4"), ("count", "<i8"), ("symbol", "<u8")])
 _REQUEST = np.dtype([("symbol", "<u8"), ("state", "<u4"), ("doc_id", "<i8")])
 _TALLY = np.dtype([(name, "<i8") for name in ("doc_id", "n_tokens", "n_known", "base_score", "score")])
+_SAVED_TREE = (
+    "contexts array<bigint>, parents array<bigint>, depths array<bigint>, totals array<bigint>, "
+    "types array<bigint>, discount double"
+)
 
 
 @dataclass(frozen=True)
@@ -170,6 +176,27 @@ def fit_suffix_tree(
         return SuffixTreeModel(retained, settle(map_columns(counted, prune, LEXICON)))
 
 
+def save_suffix_tree(model: SuffixTreeModel, store: Store, name: str = "suffix_tree") -> None:
+    """Publish the tree and its lexicon as one version, so that a reader never mixes two trainings."""
+    tree = model.tree
+    row = (tree.contexts.view(np.int64), tree.parents, tree.depths, tree.totals, tree.types, float(tree.discount))
+
+    def write(pending: str) -> None:
+        from_rows(store.spark, [row], _SAVED_TREE).write.parquet(f"{pending}/tree")
+        model.lexicon.write.parquet(f"{pending}/lexicon")
+
+    store.publish_with(name, write)
+
+
+def load_suffix_tree(store: Store, name: str = "suffix_tree") -> SuffixTreeModel:
+    """Only the tree is read into the application. The lexicon stays a table."""
+    spark, path = store.spark, store.current_path(name)
+    *columns, discount = spark.read.schema(_SAVED_TREE).parquet(f"{path}/tree").first()
+    contexts, parents, depths, totals, types = np.array(columns, np.int64)
+    tree = SuffixTree(contexts.view(np.uint64), parents, depths, discount, totals, types)
+    return SuffixTreeModel(tree, spark.read.schema(LEXICON).parquet(f"{path}/lexicon"))
+
+
 def _merge_tallies(records: np.ndarray) -> np.ndarray:
     records = records.take(np.argsort(records["doc_id"]))
     return _tallies(records["doc_id"], *(records[name] for name in _TALLY.names[1:]))

@@ -1,4 +1,9 @@
-"""Each operator applied to a whole input table with production settings, as a function of (spark, data_dir)."""
+"""Each operator applied to a whole input table, as a function of (spark, data_dir).
+
+The defaults are the production settings. Keyword arguments are the options of the command line.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,16 +11,16 @@ from pyspark.sql import functions as F
 from lumenfold.llm.corpus import in_fold
 from lumenfold.llm.decontamination import flag_contaminated
 from lumenfold.llm.embedding_dedup import embedding_classes
-from lumenfold.llm.language_id import fit_language_model, identify_languages
+from lumenfold.llm.language_id import fit_language_model, identify_languages, load_language_model, save_language_model
 from lumenfold.llm.line_dedup import remove_repeated_lines
-from lumenfold.llm.lm_scoring import fit_suffix_tree, score_documents
+from lumenfold.llm.lm_scoring import fit_suffix_tree, load_suffix_tree, save_suffix_tree, score_documents
 from lumenfold.llm.near_duplicates import near_duplicate_classes
 from lumenfold.llm.packing import pack_documents
 from lumenfold.llm.substring_dedup import remove_repeated_substrings
 from lumenfold.llm.token_files import read_token_files, write_token_files
 from lumenfold.llm.tokens import TextEncoder, tokenizer_path
 from lumenfold.llm.url_filter import judge_urls, rule_table
-from lumenfold.sources.folders import scratch_folder
+from lumenfold.sources.store import Store
 from lumenfold.sources.tables import table_path
 
 VOCABULARY = "word_bpe_49k.json"
@@ -38,48 +43,72 @@ def packing_encoder() -> TextEncoder:
     return TextEncoder.from_file(tokenizer_path(VOCABULARY), end_id=0)
 
 
-def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the embeddings of each label that are linked by a cosine of 0.93, and keep one of each group."""
-    return embedding_classes(read_table(spark, data_dir, "embeddings"), threshold=0.93)
+def embedding_duplicates(spark: SparkSession, data_dir: str, *, threshold: float = 0.93) -> DataFrame:
+    """Group the embeddings of each label that are linked by a high cosine, and keep one of each group."""
+    return embedding_classes(read_table(spark, data_dir, "embeddings"), threshold=threshold)
+
 
+def repeated_substrings(
+    spark: SparkSession, data_dir: str, *, min_bytes: int = 100, keep_bytes: bool = False
+) -> DataFrame:
+    """Report, for every document, what is cut when long strings may occur only once in the corpus.
 
-def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report, for every document, what is cut when 100-byte strings may occur only once in the corpus."""
-    return remove_repeated_substrings(read_table(spark, data_dir, "documents"), min_bytes=100).select(
+    `keep_bytes` adds the removed `spans` and the `kept` bytes themselves.
+    """
+    return remove_repeated_substrings(read_table(spark, data_dir, "documents"), min_bytes=min_bytes).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        *(["spans", "kept"] if keep_bytes else []),
     )
 
 
-def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document with a suffix tree. A seventh is `held_out` of training, to judge the model on."""
+def language_model_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_from: str = ""
+) -> DataFrame:
+    """Score every document with a suffix tree. A seventh is `held_out` of training, to judge the model on.
+
+    A new model is saved in `output_dir`. With `model_from`, the output folder of an earlier run, that run's
+    model is applied and nothing is learned.
+    """
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold("doc_id", 7, 2)
-    scores = score_documents(docs, fit_suffix_tree(docs.where(~held_out)))
+    model = load_suffix_tree(Store(spark, model_from)) if model_from else fit_suffix_tree(docs.where(~held_out))
+    if output_dir and not model_from:
+        save_suffix_tree(model, Store(spark, output_dir))
+    scores = score_documents(docs, model)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
-def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2,048 tokens."""
-    return pack_documents(read_table(spark, data_dir, "documents"), packing_encoder(), capacity=2048, keep_ids=False)
+def packed_sequences(spark: SparkSession, data_dir: str, *, capacity: int = 2048, keep_ids: bool = False) -> DataFrame:
+    """Give every piece of every document its place in a training sequence, and with `keep_ids` its token ids."""
+    docs = read_table(spark, data_dir, "documents")
+    return pack_documents(docs, packing_encoder(), capacity=capacity, keep_ids=keep_ids)
+
 
+def url_verdicts(spark: SparkSession, data_dir: str, *, rules: str = "", default: str = "allow") -> DataFrame:
+    """Judge the URL of every page by an allow and block list.
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the URL of every page by `URL_RULES`. Pages that no rule fits are allowed."""
-    return judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
+    The list is `URL_RULES`, or the input table (verdict, host, path) that `rules` names. Pages that no rule
+    fits get the `default`.
+    """
+    listed = read_table(spark, data_dir, rules) if rules else rule_table(spark, URL_RULES)
+    return judge_urls(read_table(spark, data_dir, "pages"), listed, default=default)
 
 
-def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicated_lines(spark: SparkSession, data_dir: str, *, threshold: float = 0.8, min_chars: int = 1) -> DataFrame:
     """Every document's text without the lines that an earlier line of the corpus repeats, exactly or nearly."""
-    remaining = remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    remaining = remove_repeated_lines(read_table(spark, data_dir, "documents"), threshold=threshold, min_chars=min_chars)
     return remaining.withColumn("n_removed", F.size("removed_lines").cast("bigint"))
 
 
-def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that are linked by a similarity of 0.8 on word pairs, and keep one of each group."""
-    return near_duplicate_classes(read_table(spark, data_dir, "documents"), shingle_words=2, threshold=0.8)
+def near_duplicate_documents(
+    spark: SparkSession, data_dir: str, *, shingle_words: int = 2, threshold: float = 0.8
+) -> DataFrame:
+    """Group the documents that are linked by similar sets of word shingles, and keep one of each group."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicate_classes(docs, shingle_words=shingle_words, threshold=threshold)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,16 +116,25 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
-def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the language of every document. A quarter is `held_out` of training, to measure accuracy on."""
+def document_languages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_from: str = "", min_score: float = 0.6
+) -> DataFrame:
+    """Predict the language of every document. A quarter is `held_out` of training, to measure accuracy on.
+
+    A new model is saved in `output_dir`. With `model_from`, the output folder of an earlier run, that run's
+    model is applied, and the documents need no column `lang`.
+    """
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold("doc_id", 4, 2)
-    predicted = identify_languages(docs, fit_language_model(docs.where(~held_out)))
+    model = load_language_model(Store(spark, model_from)) if model_from else fit_language_model(docs.where(~held_out))
+    if output_dir and not model_from:
+        save_language_model(model, Store(spark, output_dir))
+    predicted = identify_languages(docs, model, min_score=min_score)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
 def token_file_digests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all documents as token files, and list each one's place and checksum as read back from them."""
-    path = output_dir or scratch_folder(spark).path
+    docs = read_table(spark, data_dir, "documents")
     encoder = TextEncoder.from_file(tokenizer_path(VOCABULARY), end_id=1)
-    write_token_files(read_table(spark, data_dir, "documents"), path, encoder)
+    path = Store(spark, output_dir).publish_with("token_files", partial(write_token_files, docs, encoder=encoder))
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

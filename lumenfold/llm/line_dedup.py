@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lumenfold.functions.columns import all_of
 from lumenfold.llm.arrays import mix
 from lumenfold.llm.components import with_components
 from lumenfold.llm.corpus import Columns, byte_slices, document_texts, map_chunks
@@ -19,7 +20,7 @@ from lumenfold.operators.rows import evaluate_once
 from lumenfold.sources.folders import temporary_folder
 
 _BLANKS = " \t\x0b\x0c\r"
-# Signatures are computed for this much text at a time, so that the hashes stay in the processor's cache.
+# Shingles are made for this much text at a time, so that the hashes stay in the processor's cache.
 _CACHED_BYTES = 2**17
 
 
@@ -40,7 +41,14 @@ class Banding:
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(_BLANKS))
+    """`btrim` walks through all of a line, so it gets only those that need it."""
+    is_bare = all_of(~line.startswith(blank) & ~line.endswith(blank) for blank in _BLANKS)
+    return F.when(is_bare, line).otherwise(F.btrim(line, F.lit(_BLANKS)))
+
+
+def _has_chars(line: Column, count: int) -> Column:
+    """A character has at most four bytes, so those of most lines need not be counted."""
+    return (F.octet_length(line) >= 4 * count) | (F.length(line) >= count)
 
 
 def _distinct_lines(texts: DataFrame, min_chars: int) -> DataFrame:
@@ -48,7 +56,7 @@ def _distinct_lines(texts: DataFrame, min_chars: int) -> DataFrame:
     return (
         texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .withColumn("text", _trimmed(F.col("line")))
-        .where(F.substring("text", min_chars, 1) != "")
+        .where(_has_chars(F.col("text"), min_chars))
         .groupBy("text")
         .agg(F.min(F.struct("doc_id", "line_no")).alias("place"))
         .withColumn("id", F.monotonically_increasing_id())
@@ -60,16 +68,16 @@ def _line_components(
 ) -> DataFrame:
     buckets = task_count(lines.sparkSession, lines.count() * banding.bands, BUCKET_RECORDS)
 
-    def shingles(texts: pa.Array) -> Shingles:
-        return Shingles.of_characters(pc.utf8_lower(texts), shingle_chars)
+    def shingles(texts: pa.Array) -> Iterator[Shingles]:
+        for first, end in byte_slices(texts, _CACHED_BYTES):
+            yield Shingles.of_characters(pc.utf8_lower(texts[first:end]), shingle_chars)
 
     def deal(chunk: pa.RecordBatch) -> Iterator[Columns]:
-        texts = chunk["text"]
-        keys = [banding.keys(shingles(texts[first:end])) for first, end in byte_slices(texts, _CACHED_BYTES)]
+        keys = [banding.keys(part) for part in shingles(chunk["text"])]
         yield key_blocks(chunk["id"].to_numpy(), np.concatenate(keys), buckets)
 
     def matcher(payloads: pa.Array):
-        sets = shingles(payloads).as_sets()
+        sets = Shingles.joined([part.as_sets() for part in shingles(payloads)])
         return lambda left, right: sets.similar(left, right, threshold)
 
     members = shared_keys(map_chunks(lines.select("id", "text"), deal, BLOCKS), buckets)
@@ -112,7 +120,7 @@ def remove_repeated_lines(
             .groupBy("place.doc_id")
             .agg(F.collect_list("place.line_no").alias("staying"))
         )
-    compared = F.transform("lines", lambda line, no: F.when(F.substring(_trimmed(line), min_chars, 1) != "", no))
+    compared = F.transform("lines", lambda line, no: F.when(_has_chars(_trimmed(line), min_chars), no))
     removed = F.array_except(F.array_compact(compared), F.coalesce("staying", F.array()))
     remaining = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
     # A filter on the result would otherwise make Spark split the whole text again for each of its lines.

@@ -4,18 +4,29 @@ A shingle is known by a 64-bit hash. Signatures come from one-permutation hashin
 densification (Shrivastava, 2017): one hash per shingle, however many minima are wanted.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lumenfold.llm.arrays import GOLDEN, changes, mix, offsets_of, ranges, row_numbers
+from lumenfold.llm.arrays import GOLDEN, changes, mix, offsets_of, ranges
 from lumenfold.llm.corpus import Words
 
 _NO_MINIMUM = np.uint64(2**64 - 1)
+# A plain dictionary travels to the executors with the code, which a `functools.cache` would not.
+_LENDERS: dict[int, np.ndarray] = {}
+
+
+def _lenders(size: int) -> np.ndarray:
+    """Each bin has its own fixed random order of all bins. Row `n` holds every bin's distance to its `n`-th."""
+    if size not in _LENDERS:
+        _LENDERS[size] = np.argsort(mix(np.arange(1, size * size + 1)).reshape(size, size), axis=0) - np.arange(size)
+    return _LENDERS[size]
 
 
 @dataclass(frozen=True)
@@ -55,6 +66,11 @@ class Shingles:
         code_points = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4").astype(np.uint64) + np.uint64(1)
         return cls.of_symbols(code_points, offsets_of(np.fromiter(map(len, lines), np.int64, len(lines))), width)
 
+    @classmethod
+    def joined(cls, parts: Sequence["Shingles"]) -> "Shingles":
+        sizes = np.concatenate([np.diff(part.offsets) for part in parts])
+        return cls(np.concatenate([part.hashes for part in parts]), offsets_of(sizes))
+
     def as_sets(self) -> "Shingles":
         """Each text's distinct shingles, in ascending order."""
         hashes = self.hashes.copy()
@@ -68,13 +84,13 @@ class Shingles:
         """`size` minima per text. Two texts agree in each with a probability equal to their Jaccard similarity."""
         bins = ((self.hashes >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)).view(np.int64)
         minima = np.full((len(self.offsets) - 1) * size, _NO_MINIMUM)
-        np.minimum.at(minima, row_numbers(self.offsets) * size + bins, self.hashes)
-        # An empty bin borrows from the first filled one in its own fixed random order of all bins.
-        lenders = np.argsort(mix(np.arange(1, size * size + 1)).reshape(size, size), axis=0)
+        bins += np.repeat(np.arange(0, len(minima), size), np.diff(self.offsets))
+        np.minimum.at(minima, bins, self.hashes)
+        # An empty bin borrows from the first of its lenders that is filled.
         filled = minima != _NO_MINIMUM
         empty = np.flatnonzero(~filled & np.repeat(np.diff(self.offsets) > 0, size))
         own_bin = empty % size
-        for lender in lenders - np.arange(size):
+        for lender in _lenders(size):
             if not len(empty):
                 break
             source = empty + lender[own_bin]
@@ -83,16 +99,30 @@ class Shingles:
             empty, own_bin = empty[waiting], own_bin[waiting]
         return minima.reshape(-1, size)
 
+    @cached_property
+    def _parities(self) -> np.ndarray:
+        """512 bits per set, of which each shingle flips one. Two sets differ in at least as many shingles as bits."""
+        words = (self.hashes >> np.uint64(61)).astype(np.uint8)
+        is_first = changes(words)
+        is_first[self.offsets[self.offsets < len(words)]] = True
+        starts, parities = np.flatnonzero(is_first), np.zeros((len(self.offsets) - 1, 8), np.uint64)
+        flipped = np.bitwise_xor.reduceat(np.uint64(1) << (self.hashes.astype(np.uint8) & 63), starts)
+        parities[np.searchsorted(self.offsets, starts, "right") - 1, words[starts]] = flipped
+        return parities
+
     def similar(self, left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
         """Whether pairs of texts have a Jaccard similarity of at least `threshold`. Call it on `as_sets`."""
         numerator, denominator = Fraction(threshold).limit_denominator(10_000).as_integer_ratio()
         starts = self.offsets[np.stack([left, right], axis=1)]
         ends = self.offsets[np.stack([left, right], axis=1) + 1]
         sizes, shared = ends - starts, np.zeros(len(left), np.int64)
-        possible = np.flatnonzero(denominator * sizes.min(axis=1) >= numerator * sizes.max(axis=1))
+        unequal_bits = np.bitwise_count(self._parities[left] ^ self._parities[right]).sum(axis=1, dtype=np.int64)
+        most_shared = np.minimum(sizes.min(axis=1), (sizes.sum(axis=1) - unequal_bits) // 2)
+        possible = np.flatnonzero(denominator * most_shared >= numerator * (sizes.sum(axis=1) - most_shared))
         bounds = np.hstack([starts, ends])[possible].tolist()
         for pair, (a, b, a_end, b_end) in zip(possible, bounds, strict=True):
             both = np.concatenate((self.hashes[a:a_end], self.hashes[b:b_end]))
-            both.sort()
+            # The stable sort sees the two ascending runs and only merges them.
+            both.sort(kind="stable")
             shared[pair] = np.count_nonzero(both[1:] == both[:-1])
         return (shared > 0) & (denominator * shared >= numerator * (sizes.sum(axis=1) - shared))

@@ -1,8 +1,8 @@
 """A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), as one task sees it.
 
-The tree's nodes are contexts: the last few words before a token. The tree itself is small enough for every
-task. How often each word follows each context grows with the corpus, so that is a `Lexicon`, of which a task
-holds only a part. `lm_scoring` fits both and scores texts with them.
+The tree's nodes are contexts: the last few words before a token. The frequent ones are few enough for every
+task; the others are in `rare_contexts`. How often each word follows each context grows with the corpus, so that is
+a `Lexicon`, of which a task holds only a part. `lm_scoring` fits them all and scores texts with them.
 """
 
 from collections.abc import Iterator
@@ -136,12 +136,17 @@ class SuffixTree:
             longest[places] = states
         return longest
 
-    def _smoothed(self, counts: np.ndarray, totals: np.ndarray, types: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    def smoothed(self, counts: np.ndarray, totals: np.ndarray, types: np.ndarray, shorter: np.ndarray) -> np.ndarray:
         return (np.maximum(counts - self.discount, 0) + self.discount * types * shorter) / totals
 
-    def probabilities(self, lexicon: Lexicon, rows: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of each word, a row of `lexicon` or -1, at the root and in its state."""
-        at_root = (lexicon.word_counts[rows] + 1) / (self.totals[ROOT] + self.types[ROOT] + 1)
+    def probabilities(
+        self, lexicon: Lexicon, rows: np.ndarray, states: np.ndarray, left_out: bool = False
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of each word, a row of `lexicon` or -1, at the root and in its state.
+
+        With `left_out`, the words are training tokens, and each is taken out of the counts that predict it.
+        """
+        at_root = (lexicon.word_counts[rows] + 1 - left_out) / (self.totals[ROOT] + self.types[ROOT] + 1 - left_out)
         in_state, own_depths = at_root.copy(), self.depths[states]
         for depth in range(1, self.depths.max() + 1):
             ancestors = np.arange(len(self.parents))
@@ -149,8 +154,9 @@ class SuffixTree:
                 ancestors = np.where(self.depths[ancestors] > depth, self.parents[ancestors], ancestors)
             deep = np.flatnonzero(own_depths >= depth)
             at = ancestors[states[deep]]
-            counts = lexicon.count(rows[deep], at)
-            in_state[deep] = self._smoothed(counts, self.totals[at], self.types[at], in_state[deep])
+            counts = lexicon.count(rows[deep], at) - left_out
+            types = self.types[at] - (left_out & (counts == 0))
+            in_state[deep] = self.smoothed(counts, self.totals[at] - left_out, types, in_state[deep])
         return at_root, in_state
 
     def gains(self, lexicon: Lexicon) -> np.ndarray:
@@ -165,15 +171,19 @@ class SuffixTree:
             deep = np.flatnonzero(self.depths[states] == depth)
             others, at = counts[deep] - 1, states[deep]
             other_types = self.types[at] - (others == 0)
-            left_out[deep] = self._smoothed(others, self.totals[at] - 1, other_types, left_out[shorter[deep]])
+            left_out[deep] = self.smoothed(others, self.totals[at] - 1, other_types, left_out[shorter[deep]])
         return np.bincount(states, counts * np.log(left_out / left_out[shorter]), len(self.contexts))
 
+    def price(self, totals: np.ndarray, min_divergence: float) -> np.ndarray:
+        """What contexts with these totals must gain to be retained."""
+        return min_divergence * totals + np.log1p(self.totals[ROOT]) / 2
+
     def divergent(self, gains: np.ndarray, min_divergence: float) -> np.ndarray:
         """The states that, with their retained descendants, gain more than `min_divergence` nats per token.
 
         Each state must also pay for itself, by the Bayesian information criterion.
         """
-        worth = gains - min_divergence * self.totals - np.log1p(self.totals[ROOT]) / 2
+        worth = gains - self.price(self.totals, min_divergence)
         levels = [np.flatnonzero(self.depths == depth) for depth in range(1, self.depths.max() + 1)]
         for level in reversed(levels):
             np.add.at(worth, self.parents[level], np.maximum(worth[level], 0))

@@ -108,6 +108,36 @@ def histories(text: str | None, depth: int):
         yield padded[at], [tuple(reversed(padded[at - size : at])) for size in range(min(depth, at) + 1)]
 
 
+def divergent_contexts(training, depth: int, min_divergence: float, discount: float) -> set[tuple]:
+    following, children = defaultdict(Counter), defaultdict(set)
+    for text in training:
+        for token, contexts in histories(text, depth):
+            for context in contexts:
+                following[context][token] += 1
+            for parent, child in zip(contexts, contexts[1:], strict=False):
+                children[parent].add(child)
+    size = following[()].total()
+
+    def below(parent: tuple, shorter: dict) -> tuple[float, set]:
+        gained, retained = 0.0, {parent}
+        for context in children[parent]:
+            seen, total = following[context], following[context].total()
+            if total > 1:
+                left_out = {
+                    token: (max(n - 1 - discount, 0) + discount * (len(seen) - (n == 1)) * shorter[token]) / (total - 1)
+                    for token, n in seen.items()
+                }
+                worth, subtree = below(context, left_out)
+                worth += sum(n * math.log(left_out[token] / shorter[token]) for token, n in seen.items())
+                worth -= min_divergence * total + math.log1p(size) / 2
+                if worth > 0:
+                    gained += worth
+                    retained |= subtree
+        return gained, retained
+
+    return below((), {token: n / (size + len(following[()])) for token, n in following[()].items()})[1]
+
+
 def suffix_tree_scores(training, texts: dict, is_retained, depth: int, discount: float) -> list[tuple]:
     following = defaultdict(Counter)
     for text in training:

@@ -75,6 +75,24 @@ def test_the_tree_does_not_depend_on_partitioning(make_docs, training, model, mo
     assert rows(score_documents(docs, other, shared_bytes=0)) == rows(score_documents(docs, model))
 
 
+def test_a_telling_context_is_retained_however_small_its_share(make_docs):
+    training = {no: patterned_text(2_000, no) for no in range(30)} | {100 + no: "hum salt pepper" for no in range(3)}
+    (scored,) = records(score_documents(make_docs({1: "salt pepper " * 50}), fit_suffix_tree(make_docs(training))))
+    assert 3 / scored["train_tokens"] < 1e-4 and scored["score"] - scored["base_score"] > 3 * 50
+
+
+@pytest.mark.parametrize(("shared_probability", "shared_bytes"), [(0.03, 300), (1.0, 0)])
+def test_contexts_in_the_table_equal_brute_force(make_docs, training, monkeypatch, shared_probability, shared_bytes):
+    monkeypatch.setattr("lumenfold.llm.lm_scoring._WAVE_TOKENS", 10_000)
+    training = training | {100 + no: f"{patterned_text(3, no)} {prose(12, no % 7)}" for no in range(20)}
+    texts = training | {200: "RED and white", 201: prose(40, 99), 202: f"{prose(6, 1)} {patterned_text(200, 77)}"}
+    model = fit_suffix_tree(make_docs(training), shared_probability=shared_probability, shared_bytes=shared_bytes)
+    retained = brute_force.divergent_contexts(training.values(), 4, 0.02, 0.9)
+    assert 0 < model.rare.count() == len(retained) - len(model.tree.contexts)
+    expected = brute_force.suffix_tree_scores(training.values(), texts, retained.__contains__, 4, 0.9)
+    assert_rows(score_documents(make_docs(texts), model, shared_bytes=shared_bytes, task_text_bytes=300_000), expected)
+
+
 def test_empty_tables(make_docs, model):
     assert_rows(score_documents(make_docs({}), model), [])
     assert_rows(score_documents(make_docs({1: "a b"}), fit_suffix_tree(make_docs({}))), [(1, 3, 0, 0, 0.0, 0.0)])

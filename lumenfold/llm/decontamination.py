@@ -8,14 +8,42 @@ from pyspark.sql import functions as F
 
 from lumenfold.llm.corpus import document_texts
 from lumenfold.llm.exchange import settle
-from lumenfold.llm.templates import NAME, is_slot, templates, windows
+from lumenfold.llm.templates import NAME, is_slot, spans, templates, windows, within_span
 from lumenfold.operators.joins import join_lookup, might_match
 
 
-def _join_key() -> Column:
-    """The hash of a window's template. A window that is mostly slots says too little, so its words count too."""
-    is_vague = 2 * F.size(F.filter("codes", is_slot)) > F.size("codes")
-    return F.xxhash64("codes", F.when(is_vague, F.col("words")))
+def _is_vague(codes: Column) -> Column:
+    return 2 * F.size(F.filter(codes, is_slot)) > F.size(codes)
+
+
+def _join_key(window: int) -> Column:
+    """The hash of a window's template. One that is mostly slots and not widened says too little: its words count."""
+    says_too_little = _is_vague(F.col("codes")) & (F.size("codes") <= window)
+    return F.xxhash64("codes", F.when(says_too_little, F.col("words")))
+
+
+def _widened_spans(items: DataFrame, window: int, min_tokens: int) -> DataFrame:
+    """Each window that is mostly slots, widened by whole runs of slots until it has half a window of literal words.
+
+    An item that has fewer is one span, if it has any literal word and `min_tokens` in all.
+    """
+    size, literals, enough = F.size("codes"), F.col("literals"), (window + 1) // 2
+    positions = F.sequence(F.lit(0), size - 1)
+
+    def widen(position: Column) -> Column:
+        before = F.size(F.filter(literals, lambda literal: literal < position))
+        first = F.least(before, F.size(literals) - enough)
+        start = F.coalesce(F.get(literals, first - 1) + 1, F.lit(0))
+        end = F.coalesce(F.get(literals, before + enough - 1) + 1, size)
+        return F.struct(start.alias("position"), (end - start).alias("width"))
+
+    vague = F.filter(positions, lambda at: (at + window <= size) & _is_vague(F.slice("codes", at + 1, window)))
+    return (
+        items.withColumn("literals", F.filter(positions, lambda at: ~is_slot(F.get("codes", at))))
+        .where(F.size(literals) >= F.when(size >= min_tokens, 1).otherwise(enough))
+        .select(*items.columns, F.inline_outer(F.array_distinct(F.transform(vague, widen))))
+        .where(F.col("width") > window)
+    )
 
 
 def _item_windows(benchmark: DataFrame, window: int, min_tokens: int, min_item_tokens: int) -> DataFrame:
@@ -29,17 +57,38 @@ def _item_windows(benchmark: DataFrame, window: int, min_tokens: int, min_item_t
         for with_names in (True, False)
     ]
     long_enough = readings[0].union(readings[1]).where(F.size("codes") >= min_item_tokens)
-    covered = F.count("*").over(Window.partitionBy("item_id", "reading")) + F.size("item_words") - 1
+    plain = spans(long_enough, F.array(F.least(F.size("codes"), F.lit(window))))
+    plain_width = F.when(F.size("codes") <= window, F.size("codes"))
+    reading = Window.partitionBy("item_id", "reading")
+    covered = F.count(plain_width).over(reading) + F.max(plain_width).over(reading) - 1
     return (
-        windows(long_enough, F.array(F.least(F.size("codes"), F.lit(window))))
+        windows(plain)
+        .unionByName(windows(_widened_spans(long_enough, window, min_tokens)))
         .groupBy("item_id", "reading", "codes", "words")
         .agg(F.min("position").alias("item_position"))
-        .withColumn("key", _join_key())
+        .withColumn("key", _join_key(window))
         .withColumnRenamed("words", "item_words")
         .withColumn("needed", F.least(covered, F.lit(min_tokens)))
     )
 
 
+def _suspect_windows(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """The windows of `docs` that may be among those of `items`. Wider ones are only cut where their opening may be."""
+    widths = sorted(width for (width,) in items.select(F.size("codes")).distinct().collect())
+    plain, full = [width for width in widths if width <= window], [width for width in widths if width >= window]
+    found = spans(templates(document_texts(docs)), F.lit(plain).cast("array<int>"))
+    if plain != widths:
+        openings = items.select(F.slice("codes", 1, window).alias("opening"))
+        own_widths = F.when(F.col("width") == window, F.lit(full)).otherwise(F.array("width"))
+        found = (
+            might_match(found.withColumn("opening", within_span("codes")), openings, "opening")
+            .drop("opening")
+            .withColumn("width", F.explode_outer(own_widths))
+            .where(F.col("position") + F.col("width") <= F.size("codes"))
+        )
+    return might_match(windows(found), items, "codes")
+
+
 def _alignments(matches: DataFrame, max_conflicts: int) -> DataFrame:
     """For each offset at which a document lines up with an item, the item's tokens that it `covers`.
 
@@ -85,6 +134,7 @@ def benchmark_matches(
     Both sides become `templates`, whose windows of `window` tokens are joined by hash. A document has an item
     if windows with consistent slots, up to `max_conflicts`, cover `min_tokens` of its tokens, or all of a
     shorter item. The result has `matched_tokens`, and `reparameterised` if some slot has another value.
+    A window that is mostly slots matches other values only once it is widened to hold enough literal words.
 
     A Bloom filter of bounded size drops nearly all windows in the task that makes them, so the benchmark
     may have any size, and the rest are salted where many documents share a window.
@@ -93,9 +143,7 @@ def benchmark_matches(
     match nothing, long ones are searched in full, and repeated rows on either side count once.
     """
     items = settle(_item_windows(benchmark, window, min_tokens, max(min_item_tokens, 1)))
-    widths = sorted(width for (width,) in items.select(F.size("codes")).distinct().collect())
-    all_windows = windows(templates(document_texts(docs)), F.lit(widths).cast("array<int>"))
-    suspects = settle(might_match(all_windows, items, "codes")).withColumn("key", _join_key())
+    suspects = settle(_suspect_windows(docs, items, window)).withColumn("key", _join_key(window))
     return (
         _alignments(join_lookup(suspects, items.drop("codes"), "key"), max_conflicts)
         .withColumn("token", F.explode("covers"))

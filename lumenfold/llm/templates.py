@@ -63,14 +63,21 @@ def templates(texts: DataFrame, with_names: bool = True) -> DataFrame:
     )
 
 
-def windows(templated: DataFrame, widths: Column) -> DataFrame:
-    """One row for each `position` and each of `widths`, with just that window's `words` and `codes`."""
-    position, width = F.col("position"), F.col("width")
+def spans(templated: DataFrame, widths: Column) -> DataFrame:
+    """One row for each `position` and each `width` of `widths` that fits there, still with the whole text."""
     # For a plain `explode`, Spark would add a test for empty lists that computes the templates a second time.
     return (
         templated.withColumn("width", F.explode_outer(widths))
         .select("*", F.posexplode_outer("codes").alias("position", "code"))
-        .where(position + width <= F.size("codes"))
-        .withColumns({name: F.slice(name, position + 1, width) for name in ("words", "codes")})
-        .drop("code", "width")
+        .where(F.col("position") + F.col("width") <= F.size("codes"))
+        .drop("code")
     )
+
+
+def within_span(name: str) -> Column:
+    return F.slice(name, F.col("position") + 1, F.col("width"))
+
+
+def windows(spanned: DataFrame) -> DataFrame:
+    """Cut the `words` and `codes` of each row down to its span."""
+    return spanned.withColumns({name: within_span(name) for name in ("words", "codes")}).drop("width")

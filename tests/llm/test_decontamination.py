@@ -59,6 +59,25 @@ def test_only_copies_and_consistent_rewrites_are_found(request, make_docs, make_
     assert not re.search("Python|Arrow|Pandas|NestedLoop", " ".join([*plans, plan_of(flagged)]))
 
 
+def test_rewrites_of_questions_that_are_mostly_slots_are_found(make_docs, make_table):
+    # The questions are made up for the test.
+    race = "{} runs {} miles in {} minutes. {} runs {} miles in {} minutes. Who is faster?"
+    items = {1: race.format("Tom", 5, 30, "Ann", 3, 20), 2: f"What is the mean of {NUMBERS}?", 3: f"sort {NUMBERS}"}
+    other_numbers = " ".join(map(str, range(500, 520)))
+    cases = [
+        (race.format("Max", 7, 45, "Eva", 2, 15), [1], 17, True),
+        (items[1], [1], 17, False),
+        (race.format("Max", 7, 45, "Max", 2, 15), [], 0, False),
+        (race.format("Max", 7, 45, "Eva", 2, 15).replace("runs", "swims"), [], 0, False),
+        (f"What is the mean of {other_numbers}?", [2], 25, True),
+        (f"{prose(30_000, 3)} sort {other_numbers}", [3], 21, True),
+        (other_numbers, [], 0, False),
+    ]
+    texts = {no: f"{prose(10, 50 + no)} {text} {prose(10, 90 + no)}" for no, (text, *_) in enumerate(cases)}
+    flagged = flag_contaminated(make_docs(texts), make_table(items.items(), SCHEMA))
+    assert_rows(flagged, [(no, bool(found), found, *rest) for no, (_, found, *rest) in enumerate(cases)])
+
+
 def test_empty_tables(make_docs, make_table):
     assert_rows(flag_contaminated(make_docs({}), make_table([(1, QUESTION)], SCHEMA)), [])
     assert_rows(flag_contaminated(make_docs({1: QUESTION}), make_table([], SCHEMA)), [(1, False, [], 0, False)])

@@ -74,8 +74,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 2,048 tokens. A null text is empty."""
-    return pack_documents(docs, packing_encoder(), keep_ids=False)
+    """Every piece of every document, with its ids and its place in a sequence of 2,048. A null text is empty."""
+    return pack_documents(docs, packing_encoder(), keep_ids=True)
 
 
 STAGES = [

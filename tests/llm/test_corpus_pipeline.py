@@ -2,8 +2,11 @@ import pytest
 
 import corpus_pipeline
 from lumenfold.llm.corpus import one_per_id
+from lumenfold.llm.packing import assemble_sequences
+from lumenfold.llm.queries import VOCABULARY
 from lumenfold.sources.local import from_rows
 from lumenfold.sources.store import Store
+from tests.llm import brute_force
 from tests.llm.conftest import CLASHING
 from tests.llm.prose import prose
 from tests.support import assert_rows, read_table, records, rows, stop_at_write
@@ -52,6 +55,16 @@ def test_every_stage_alone_copes_with_null_texts_and_empty_tables(spark, make_ta
     assert_rows(stage(spark, make_table([], SCHEMA), small_dir), [])
 
 
+def test_the_last_stage_holds_the_tokens_of_the_sequences(spark, make_docs, small_dir):
+    texts = {1: prose(3_000, 1), 2: prose(20, 2), 3: None}
+    packed = corpus_pipeline.pack_sequences(spark, make_docs(texts), small_dir)
+    pieces = packed.orderBy("piece").collect()
+    expected = {no: brute_force.token_bytes(text, 0, VOCABULARY) for no, text in texts.items()}
+    assert {no: b"".join(piece.ids for piece in pieces if piece.doc_id == no) for no in texts} == expected
+    sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
+    assert all(sequences[piece.sequence_id].startswith(piece.ids, 4 * piece.offset) for piece in pieces)
+
+
 def test_a_stopped_run_continues_at_the_stage_that_failed(spark, small_dir, output_dir):
     with stop_at_write("near_dedup"):
         corpus_pipeline.run(spark, small_dir, output_dir)

@@ -15,6 +15,8 @@ BMP_MASKS = {16: (0x7C00, 0x03E0, 0x001F), 32: (0xFF0000, 0x00FF00, 0x0000FF)}
 BMP_BIT_FIELDS = 3
 # The pairs of compression and depth that mean run-length coding.
 BMP_RUN_LENGTHS = ((1, 8), (2, 4))
+# A few bytes can skip any number of pixels. Spark's image source holds no picture of this many bytes either.
+MAX_SKIPPED_BYTES = 10**9
 
 # First row, first column, row step and column step of each pass over a PNG image, without and with interlacing.
 PNG_PASSES = (
@@ -82,8 +84,8 @@ def _png_pixels(data: bytes) -> np.ndarray:
 
 def _run_length_indexes(data: bytes, layout: BmpLayout) -> np.ndarray:
     """Palette indexes in the order of storage. Pixels that the file skips have index 0."""
-    if layout.width * abs(layout.height) > 255 * len(data):
-        raise Unreadable("damaged")
+    if 3 * (layout.width * abs(layout.height) - 255 * len(data)) >= MAX_SKIPPED_BYTES:
+        raise Unreadable("too_large")
     indexes = np.zeros((abs(layout.height), layout.width), np.uint8)
     at, x, y = layout.offset, 0, 0
     while (command := struct.unpack_from("BB", data, at)) != (0, 1):

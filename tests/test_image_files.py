@@ -74,6 +74,18 @@ def test_run_length_coded_bmp():
     assert lossless_pixels(nibbles)[..., 0].tolist() == [[10, 20, 10, 30, 20, 10]]
 
 
+def test_a_run_length_coded_bmp_may_skip_most_of_its_pixels(spark, make_input):
+    # Two pixels, a jump 200 to the right and 100 up, one more pixel, and the end of the bitmap.
+    commands = bytes([2, 1, 0, 2, 200, 100, 1, 3, 0, 1])
+    sparse, expected = run_length_bmp(1000, 1000, 8, commands), np.zeros((1000, 1000, 3))
+    expected[999, :2, 0], expected[899, 202, 0] = 10, 30
+    assert np.array_equal(lossless_pixels(sparse), expected)
+    report = images.image_decode_report(spark, make_input(camera_files=[("a", MOMENT, sparse)]), tables=["camera_files"])
+    assert [row[:4] for row in rows(report)] == [("camera_files", "a", "decoded", 10**6)]
+    with pytest.raises(Unreadable, match="too_large"):
+        lossless_pixels(run_length_bmp(60_000, 60_000, 8, commands))
+
+
 def test_every_file_is_decoded_or_recorded_as_a_failure(spark, make_input, output_dir):
     # Made up for the test: a small JPEG whose header claims 60,000 by 60,000 pixels.
     boastful = gray_jpeg([9]).replace(struct.pack(">BHH", 8, 8, 8), struct.pack(">BHH", 8, 60_000, 60_000))

@@ -1,0 +1,23 @@
+"""The fully grown tree is the same whether Spark or a single task splits its nodes."""
+
+from itertools import product
+
+import numpy as np
+
+from lumenfold.learning.group_trees import FullTree
+from lumenfold.learning.models import Examples
+from lumenfold.sources.local import from_rows
+
+
+def test_more_combinations_than_a_task_holds_give_the_same_tree(spark):
+    points = list(product(range(4), repeat=3))
+    votes = np.random.default_rng(0).integers(1, 4, (len(points), 2))
+    votes[:16, 1] = 0
+    table = [(no, list(point), label, int(votes[no, label])) for no, point in enumerate(points) for label in (0, 1)]
+    rows = from_rows(spark, table, "id bigint, features array<int>, label int, votes bigint")
+    examples = Examples.of(rows, ["id", "label"], "label", "votes")
+    spread, single = FullTree.fit(examples, 12), FullTree.fit(examples)
+    assert np.array_equal(spread.scores(np.array(points))[16:], votes[16:])
+    probes = np.random.default_rng(1).uniform(-1, 4, (2_000, 3))
+    assert np.array_equal(spread.scores(probes), single.scores(probes))
+    assert sorted(spread.parameters["totals"].tolist()) == sorted(single.parameters["totals"].tolist())

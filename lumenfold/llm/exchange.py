@@ -5,7 +5,9 @@ bucket into one binary value, and Spark shuffles these blocks.
 """
 
 import pickle
+import threading
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from math import ceil
 
@@ -27,19 +29,29 @@ _PHASE_SETTINGS = {
     # Each batch for Python is held several times outside the heap, so it should be no larger than a chunk.
     "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
 }
+_ONE_PHASE_AT_A_TIME = threading.RLock()
+
+
+@contextmanager
+def phase_settings(spark: SparkSession) -> Iterator[None]:
+    """Run a block under `_PHASE_SETTINGS`. Other threads wait their turn, so each restores the session's own values."""
+    with _ONE_PHASE_AT_A_TIME:
+        earlier = {key: spark.conf.get(key) for key in _PHASE_SETTINGS}
+        try:
+            for key, value in _PHASE_SETTINGS.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in earlier.items():
+                spark.conf.set(key, value)
 
 
 def settle(df: DataFrame, folder: Folder | None = None) -> DataFrame:
-    """End a phase: under `_PHASE_SETTINGS`, write `df` to a scratch table that outlives any executor."""
+    """End a phase: under its settings, write `df` to a scratch table that outlives any executor."""
     spark = df.sparkSession
-    path, earlier = (folder or scratch_folder(spark)).path, {key: spark.conf.get(key) for key in _PHASE_SETTINGS}
-    try:
-        for key, value in _PHASE_SETTINGS.items():
-            spark.conf.set(key, value)
+    path = (folder or scratch_folder(spark)).path
+    with phase_settings(spark):
         df.write.parquet(path)
-    finally:
-        for key, value in earlier.items():
-            spark.conf.set(key, value)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -16,6 +16,9 @@ JOBS = (
     queries.language_model_scores,
     queries.packed_sequences,
     queries.token_file_digests,
+    queries.piece_round_trips,
+    queries.compressed_embeddings,
+    queries.source_divergences,
 )
 
 

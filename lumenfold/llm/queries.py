@@ -14,16 +14,21 @@ from lumenfold.llm.embedding_dedup import embedding_classes
 from lumenfold.llm.language_id import fit_language_model, identify_languages, load_language_model, save_language_model
 from lumenfold.llm.line_dedup import remove_repeated_lines
 from lumenfold.llm.lm_scoring import fit_suffix_tree, load_suffix_tree, save_suffix_tree, score_documents
+from lumenfold.llm.merge_agenda import PieceModel
 from lumenfold.llm.near_duplicates import near_duplicate_classes
 from lumenfold.llm.packing import pack_documents
+from lumenfold.llm.sentence_pieces import decode_documents, encode_documents
+from lumenfold.llm.source_divergence import audit_sources
 from lumenfold.llm.substring_dedup import remove_repeated_substrings
 from lumenfold.llm.token_files import read_token_files, write_token_files
-from lumenfold.llm.tokens import TextEncoder, tokenizer_path
+from lumenfold.llm.tokens import ID_TYPE, TextEncoder, tokenizer_path
 from lumenfold.llm.url_filter import judge_urls, rule_table
+from lumenfold.llm.vector_codes import encode_vectors, fit_codebooks, load_codebooks, save_codebooks, with_label_errors
 from lumenfold.sources.store import Store
 from lumenfold.sources.tables import table_path
 
 VOCABULARY = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 # The allow and block list: verdict, host and start of the path.
 URL_RULES = (
     ("allow", "org", "/"),
@@ -138,3 +143,52 @@ def token_file_digests(spark: SparkSession, data_dir: str, output_dir: str | Non
     encoder = TextEncoder.from_file(tokenizer_path(VOCABULARY), end_id=1)
     path = Store(spark, output_dir).publish_with("token_files", partial(write_token_files, docs, encoder=encoder))
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def source_divergences(spark: SparkSession, data_dir: str, *, min_documents: int = 10, top_terms: int = 10) -> DataFrame:
+    """Rank, for every source, the other sources of its language by how their terms differ, and its most telling terms."""
+    return audit_sources(read_table(spark, data_dir, "documents"), min_documents=min_documents, top_terms=top_terms)
+
+
+def compressed_embeddings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_from: str = "",
+    parts: int = 4,
+    rounds: int = 4,
+) -> DataFrame:
+    """Compress every embedding to a byte per part, and report the error of each vector and of its label.
+
+    New codebooks are saved in `output_dir`. With `model_from`, the output folder of an earlier run, that run's
+    codebooks are applied and nothing is learned.
+    """
+    vectors = read_table(spark, data_dir, "embeddings")
+    books = load_codebooks(Store(spark, model_from)) if model_from else fit_codebooks(vectors, parts=parts, rounds=rounds)
+    if output_dir and not model_from:
+        save_codebooks(books, Store(spark, output_dir))
+    return with_label_errors(encode_vectors(vectors, books)).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(books.digest()).alias("codebooks_sha256"),
+    )
+
+
+def piece_round_trips(
+    spark: SparkSession, data_dir: str, *, vocabulary: str = PIECE_VOCABULARY, keep_ids: bool = False
+) -> DataFrame:
+    """Encode every document with a SentencePiece vocabulary, decode it again, and list the digests of both.
+
+    `keep_ids` adds the `ids` and the decoded `text` themselves.
+    """
+    model = PieceModel.from_file(tokenizer_path(vocabulary))
+    return decode_documents(encode_documents(read_table(spark, data_dir, "documents"), model), model).select(
+        "doc_id",
+        F.expr(f"length(ids) DIV {ID_TYPE.itemsize} AS n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+        *(["ids", "text"] if keep_ids else []),
+    )

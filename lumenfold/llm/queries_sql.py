@@ -61,3 +61,34 @@ URL_VERDICTS = f"""
     FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
     QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule_host || rule_path) DESC) = 1
 """
+
+SOURCE_DIVERGENCES = rf"""
+    WITH docs AS (
+        SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+               regexp_extract_all({_ascii_lower("coalesce(text, '')")}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+        FROM documents
+    ),
+    uses AS (SELECT doc_id, lang, source, unnest(terms) AS term FROM docs),
+    kept AS (SELECT lang, term, count(*) AS n FROM uses GROUP BY ALL HAVING count(DISTINCT doc_id) >= 10),
+    sources AS (SELECT DISTINCT lang, source FROM docs),
+    weights AS (
+        SELECT lang, source, term, own,
+               1 + 1000000000::HUGEINT * (own + 2) // sum(own + 2) OVER (PARTITION BY lang, source) AS p,
+               1 + 1000000000::HUGEINT * (n + 2) // sum(n + 2) OVER (PARTITION BY lang, source) AS q
+        FROM (
+            SELECT lang, source, term, n, coalesce(times, 0) AS own FROM sources JOIN kept USING (lang)
+            LEFT JOIN (SELECT lang, source, term, count(*) AS times FROM uses GROUP BY ALL) USING (lang, source, term)
+        )
+    ),
+    items AS (
+        SELECT lang, source, 'pair' AS part, item, sum(value) AS value FROM (
+            SELECT lang, a.source, b.source AS item, (a.p - b.p) * (a.p - b.p) // (a.p + b.p) AS value
+            FROM weights a JOIN weights b USING (lang, term)
+            UNION ALL SELECT lang, a.source, b.source, 0 FROM sources a JOIN sources b USING (lang)
+        ) WHERE source != item GROUP BY ALL
+        UNION ALL SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q) FROM weights WHERE own > 0 AND p > q
+    )
+    SELECT lang, source, part, item, value::BIGINT AS value,
+           (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INTEGER AS rank
+    FROM items QUALIFY part = 'pair' OR rank <= 10
+"""

@@ -5,7 +5,7 @@ import re
 import string
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -167,3 +167,66 @@ def _tokenizer(name: str) -> Tokenizer:
 
 def token_bytes(text: str | None, end_id: int, name: str) -> bytes:
     return np.array([*_tokenizer(name).encode(text or "", add_special_tokens=False).ids, end_id], "<u4").tobytes()
+
+
+def merged_symbols(text: str, scores: dict) -> list[str]:
+    """Look at all adjacent pairs before each merge."""
+    symbols = list(text)
+    while pairs := [(-scores[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in scores]:
+        _, at = min(pairs)
+        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+    return symbols
+
+
+def nearest_entry(point: list[int], entries: list[list[int]]) -> tuple[int, int]:
+    """The least squared distance, and the lowest index that has it."""
+    return min((sum((a - b) ** 2 for a, b in zip(point, entry, strict=True)), no) for no, entry in enumerate(entries))
+
+
+def vector_codes(vectors: dict, parts: int, size: int, rounds: int) -> tuple[list, dict]:
+    """The codebooks, and each id's code and error. The vectors have equal lengths, which `parts` divides."""
+    levels = {vec_id: [math.floor(1024 * x) for x in vectors[vec_id]] for vec_id in sorted(vectors)}
+    books, nearest = [], []
+    for part in range(parts):
+        points = [own[part * len(own) // parts : (part + 1) * len(own) // parts] for own in levels.values()]
+        entries = points[:size]
+        for _ in range(rounds):
+            members = defaultdict(list)
+            for point in points:
+                members[nearest_entry(point, entries)[1]].append(point)
+            for no, own in members.items():
+                entries[no] = [sum(column) // len(own) for column in zip(*own, strict=True)]
+        books.append(entries)
+        nearest.append([nearest_entry(point, entries) for point in points])
+    found = zip(levels, zip(*nearest, strict=True), strict=True)
+    return books, {vec_id: (bytes(no for _, no in own), sum(error for error, _ in own)) for vec_id, own in found}
+
+
+def source_audit(docs: list[tuple], min_documents: int, top_terms: int) -> list[tuple]:
+    """For rows of text, language and source, with a dense weight for every term of the vocabulary."""
+    by_language, result = defaultdict(lambda: defaultdict(list)), []
+    for text, lang, source in docs:
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", (text or "").translate(_LOWER))
+        by_language[lang or ""][source or ""].append(terms)
+
+    def weights(texts: list[list[str]], kept: list[str]) -> tuple[Counter, dict]:
+        counts = Counter(term for terms in texts for term in terms)
+        total = sum(counts[term] + 2 for term in kept)
+        return counts, {term: 1 + 10**9 * (counts[term] + 2) // total for term in kept}
+
+    def differences(p: dict, q: dict) -> dict:
+        return {term: (p[term] - q[term]) ** 2 // (p[term] + q[term]) for term in p}
+
+    for lang, sources in by_language.items():
+        everything = [terms for texts in sources.values() for terms in texts]
+        in_documents = Counter(term for terms in everything for term in set(terms))
+        kept = [term for term, count in in_documents.items() if count >= min_documents]
+        _, usual = weights(everything, kept)
+        weighted = {source: weights(texts, kept) for source, texts in sources.items()}
+        for source, (counts, p) in weighted.items():
+            pairs = {other: sum(differences(p, q).values()) for other, (_, q) in weighted.items() if other != source}
+            terms = {term: f for term, f in differences(p, usual).items() if counts[term] and p[term] > usual[term]}
+            for part, values, limit in (("pair", pairs, None), ("term", terms, top_terms)):
+                ranked = sorted(values.items(), key=lambda entry: (-entry[1], entry[0].encode()))[:limit]
+                result += [(lang, source, part, *entry, rank) for rank, entry in enumerate(ranked, 1)]
+    return result

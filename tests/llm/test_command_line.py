@@ -13,7 +13,7 @@ def test_the_help_lists_every_operator(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
     listing = capsys.readouterr().out
-    assert len(JOBS) == 10 and all(job.__name__ in listing for job in JOBS)
+    assert len(JOBS) == 13 and all(job.__name__ in listing for job in JOBS)
 
 
 @pytest.mark.parametrize("job", [queries.document_languages, queries.language_model_scores])

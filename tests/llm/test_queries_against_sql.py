@@ -5,7 +5,8 @@ from tests.support import assert_matches_sql
 
 
 @pytest.mark.parametrize(
-    "query", [queries.embedding_duplicates, queries.url_verdicts, queries.near_duplicate_documents]
+    "query",
+    [queries.embedding_duplicates, queries.url_verdicts, queries.near_duplicate_documents, queries.source_divergences],
 )
 def test_on_the_sample_tables(spark, data_dir, query):
     assert assert_matches_sql(spark, query, data_dir) > 0

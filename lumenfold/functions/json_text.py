@@ -9,6 +9,8 @@ from lumenfold.functions.columns import ColumnOrName, as_column, let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 _OPENING, _CLOSING = uuid.uuid4().hex, uuid.uuid4().hex
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NUMBER_VALUE = r"(?<![0-9])-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=[ \t\r\n]*+[,\]}])"
 
 
 def parse_json(text: ColumnOrName, data_type: str) -> Column:
@@ -34,12 +36,71 @@ def array_elements(text: ColumnOrName) -> Column:
     As text, such a string looks like the object that it spells. It needs escaped quotes, so only texts that
     have some are parsed a second time, with all their strings emptied.
     """
-    emptied = F.from_json(F.regexp_replace(text, r'"(?:[^"\\]++|\\.)*+"', '""'), "array<string>")
+    emptied = F.from_json(F.regexp_replace(text, f'"{_STRING_BODY}"', '""'), "array<string>")
     is_quoted = F.when(as_column(text).rlike(r'\\(?:"|u0022)'), F.transform(emptied, lambda element: element == ""))
     elements = F.arrays_zip(parse_json(text, "array<string>"), F.coalesce(is_quoted, F.array()))
     return elements.cast("array<struct<raw_text: string, is_quoted: boolean>>")
 
 
+def _entered(nodes: Column) -> Column:
+    """A list of `name, value`, in which each object has given way to its members."""
+
+    def members(node: Column) -> Column:
+        return F.transform(
+            F.map_entries(F.from_json(node.value, "map<string, string>")),
+            lambda member: F.struct(
+                F.concat_ws(".", node["name"], F.substr(member.key, F.lit(2))).alias("name"),
+                member.value.alias("value"),
+            ),
+        )
+
+    return F.flatten(
+        F.transform(nodes, lambda node: F.when(node.value.startswith("{"), members(node)).otherwise(F.array(node)))
+    )
+
+
+def _unmarked(value: Column) -> Column:
+    in_list = F.regexp_replace(value, rf'(") ({_STRING_BODY}")|"([^" ]++) "|[ \t\r\n]++', "$1$2$3")
+    return F.when(
+        value.startswith(" "), F.substr(value, F.lit(2))
+    ).when(value.startswith("["), in_list).otherwise(F.rtrim(value))
+
+
+def _last_of_each_name(nodes: Column) -> Column:
+    def lasts(ordered: Column) -> Column:
+        kept = F.filter(ordered, lambda node, place: ~F.get(ordered, place + 1)["name"].eqNullSafe(node["name"]))
+        return F.transform(
+            kept, lambda node: F.struct(node["name"].alias("name"), _unmarked(node.value).alias("value"))
+        )
+
+    placed = F.transform(
+        nodes, lambda node, place: F.struct(node["name"].alias("name"), place, node.value.alias("value"))
+    )
+    return let(F.sort_array(placed), lasts)
+
+
+def json_leaves(text: ColumnOrName, nesting: int) -> Column:
+    """For one well-formed JSON value, else null: a struct with its `leaves`, which are null unless it is an object.
+
+    A leaf is a value that is no object, up to `nesting` levels deep; lists are not entered. Its `name` joins the keys
+    that lead to it with dots, and of leaves that share a name the last counts. Its `value` is a string's text, null
+    for null, and otherwise compact JSON, with numbers as they were written.
+
+    `from_json` gives a string and an object alike as text, and rounds long numbers. So beforehand every string is
+    marked with a leading space, and every number becomes a string with a trailing one.
+    """
+    listed = F.concat(F.lit("["), text, F.lit("]"))
+    marked = F.regexp_replace(listed, f'(?s)"({_STRING_BODY})"|({_NUMBER_VALUE})', '"$2 $1"')
+
+    def flattened(values: Column) -> Column:
+        root = F.array(F.struct(F.lit(None).cast("string").alias("name"), F.get(values, 0).alias("value")))
+        nodes = F.aggregate(F.array_repeat(F.lit(0), nesting), root, lambda nodes, _: _entered(nodes))
+        leaves = F.when(F.get(values, 0).startswith("{"), _last_of_each_name(nodes))
+        return F.when(F.size(values) == 1, F.struct(leaves.alias("leaves")))
+
+    return let(parse_json(marked, "array<string>"), flattened)
+
+
 def decode_json_string(text: ColumnOrName) -> Column:
     """The content of a JSON string, or null for any other text."""
     return F.when(as_column(text).rlike(r'\A[ \t\r\n]*"'), parse_json(text, "string"))

@@ -90,6 +90,16 @@ def might_match(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return df.join(F.broadcast(words), is_set, "left_semi")
 
 
+def rows_with_keys(scan: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """`might_match` for a scan of wide rows. A pass over the keys alone finds the files worth reading in full."""
+    if len(scan.inputFiles()) > 1:
+        path = F.col("_metadata.file_path")
+        candidates = might_match(scan.select(key, path), wanted, key)
+        holding = candidates.join(wanted.select(key), key, "left_semi").select("file_path").distinct()
+        scan = scan.where(path.isin(holding.toArrow()["file_path"].to_pylist()))
+    return might_match(scan, wanted, key)
+
+
 def only_new(incoming: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
     """The incoming rows whose key is not stored yet. Only the stored keys are read."""
     return incoming.join(stored.select(*keys), list(keys), "left_anti")

@@ -12,8 +12,8 @@ FIRST_WORDS = 20
 
 
 def file_lines(files: DataFrame) -> DataFrame:
-    """`file_path, line_no, line` for a table of whole files. An empty file keeps one row without a line."""
-    return files.select("file_path", F.posexplode_outer(lines("file_text")).alias("line_no", "line"))
+    """Replace `file_text` by each `line` with its `line_no` in that text. An empty one keeps a row without a line."""
+    return files.select("*", F.posexplode_outer(lines("file_text")).alias("line_no", "line")).drop("file_text")
 
 
 def line_totals(text_lines: DataFrame, total_label: str, **per_line: Column) -> DataFrame:

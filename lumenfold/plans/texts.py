@@ -13,7 +13,7 @@ from lumenfold.sources.files import read_whole_text
 from lumenfold.sources.folders import materialize
 from lumenfold.sources.records import matching
 from lumenfold.sources.store import Store
-from lumenfold.sources.tables import load_table
+from lumenfold.sources.tables import load_table, load_text_parts
 
 
 @job
@@ -22,10 +22,11 @@ def csv_text_totals(
 ) -> DataFrame:
     """Count the lines, characters, tokens and mentions of a word in each matching file, and in `ALL` of them.
 
-    Files are plain lines here: headers and empty lines count, and quotes mean nothing.
+    Files are plain lines here: headers and empty lines count, and quotes mean nothing. Those of a plain
+    folder are read in parallel parts.
     """
     return line_totals(
-        file_lines(matching(load_table(spark, data_dir, "data_files"), pattern)),
+        file_lines(matching(load_text_parts(spark, data_dir), pattern)),
         "ALL",
         char_count=F.length("line"),
         comma_tokens=token_count("line", ","),

@@ -10,9 +10,8 @@ import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from lumenfold.functions.columns import ColumnOrName, as_column, quoted
+from lumenfold.functions.columns import ColumnOrName, as_column
 from lumenfold.functions.text import utf8_text
 from lumenfold.functions.urls import URL_PATH, percent_decode
 from lumenfold.operators.batches import map_row_stream
@@ -22,13 +21,19 @@ from lumenfold.sources.local import from_rows
 
 MAX_NAME_BYTES = 255
 TASK_BYTES = 64 * 2**20
+PART_BYTES = 16 * 2**20
+# The ending by which Hadoop and Spark know a file that is still being written.
+UNFINISHED = "._COPYING_"
+_NAME_GOES_ON = "~/~"
+_LINE_END = re.compile(rb"\r\n|\r|\n")
 _LISTING = "file_name string, stored_at timestamp_ntz, file_size bigint, is_folder boolean"
 
 
-def _relative_path(spark: SparkSession, folder: str) -> Column:
+def relative_path(folder: Folder) -> Column:
+    """For a scan of the files under a folder, the path of each row's file below it."""
     root, file = (
         percent_decode(F.regexp_extract(uri, URL_PATH, 1))
-        for uri in (F.lit(Folder(spark, folder).uri()), F.col("_metadata.file_path"))
+        for uri in (F.lit(folder.uri()), F.col("_metadata.file_path"))
     )
     return F.substr(file, F.length(root) + 2)
 
@@ -58,21 +63,41 @@ def list_files(folder: Folder, pattern: str = "*") -> DataFrame:
     return append_rows(*levels)
 
 
-def file_content(folder: Folder, name: ColumnOrName) -> Column:
-    """The bytes of the file of that name in a folder. A file that is absent is an error."""
+def file_content(folder: Folder, name: ColumnOrName, *, missing_ok: bool = False) -> Column:
+    """The bytes of the file of that name in a folder. A file that is absent is an error, or null if `missing_ok`."""
     uri = folder.uri()
 
     @F.arrow_udf("binary")
     def read(names: pa.Array) -> pa.Array:
         files, root = FileSystem.from_uri(uri)
 
-        def content(file_name: str) -> bytes:
+        def content(file_name: str) -> bytes | None:
+            if missing_ok and not files.get_file_info(f"{root}/{file_name}").is_file:
+                return None
             with files.open_input_stream(f"{root}/{file_name}", compression=None) as file:
                 return file.read()
 
         return pa.array(map(content, names.to_pylist()), pa.binary())
 
-    return read(name)
+    # A deterministic function would be copied into a later test for null, and read each file twice.
+    return (read.asNondeterministic() if missing_ok else read)(name)
+
+
+def read_named_blobs(folder: Folder, names: DataFrame) -> DataFrame:
+    """`file_name, file_bytes` for those of the distinct `names` that are files below a folder, which is not listed.
+
+    Names come from data, so one that would leave the folder names no file.
+    """
+    steps = F.split("file_name", "/")
+    is_path = F.forall(steps, lambda step: ~step.isin("", ".", "..") & (F.octet_length(step) <= MAX_NAME_BYTES))
+    paths = names.select("file_name").where(is_path & ~F.col("file_name").contains("\0"))
+    dealt = paths.repartition(folder.spark.sparkContext.defaultParallelism, "file_name")
+    return dealt.withColumn("file_bytes", file_content(folder, "file_name", missing_ok=True)).dropna()
+
+
+def _reading_tasks(listed: DataFrame) -> int:
+    total_bytes = listed.agg(F.sum("file_size")).first()[0] or 0
+    return max(listed.sparkSession.sparkContext.defaultParallelism, total_bytes // TASK_BYTES)
 
 
 def read_blobs(spark: SparkSession, folder: str, pattern: str = "*", *, with_paths: bool = False) -> DataFrame:
@@ -82,9 +107,7 @@ def read_blobs(spark: SparkSession, folder: str, pattern: str = "*", *, with_pat
     """
     root = Folder(spark, folder)
     listed = list_files(root, pattern)
-    total_bytes = listed.agg(F.sum("file_size")).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // TASK_BYTES)
-    dealt = listed.repartition(tasks, "file_name")
+    dealt = listed.repartition(_reading_tasks(listed), "file_name")
     blobs = dealt.select("file_name", "stored_at", file_content(root, "file_name").alias("file_bytes"))
     full_path = F.concat(F.lit(f"{root.full_path()}/"), "file_name")
     return blobs.withColumn("full_path", full_path) if with_paths else blobs
@@ -97,27 +120,57 @@ def safe_file_name(name: ColumnOrName) -> Column:
     return F.when(is_plain, name).otherwise(F.concat(F.lit("~"), F.sha2(name, 256)))
 
 
-def write_blobs(blobs: DataFrame, folder: str) -> None:
-    """Write each row `file_name, file_bytes` as a file under its `safe_file_name`, into a new shared folder.
-
-    A file gets its name only when it is whole, so a task may be run twice.
-    """
-    target = Folder(blobs.sparkSession, folder)
-    if target.exists():
-        raise FileExistsError(folder)
-    uri = target.create().uri()
+def _write_files(files_by_path: DataFrame, folder: Folder) -> int:
+    """Write rows of a path and bytes, and count them. A file gets its name when it is whole, so tasks may repeat."""
+    uri = folder.create().uri()
 
     def write(rows: Iterator[tuple]) -> Iterator[tuple]:
         files, root = FileSystem.from_uri(uri)
-        for name, content in rows:
-            unfinished = f"{root}/.{uuid.uuid4().hex}"
+        for path, content in rows:
+            unfinished = f"{root}/{uuid.uuid4().hex}{UNFINISHED}"
             with files.open_output_stream(unfinished) as file:
                 file.write(content)
-            files.move(unfinished, f"{root}/{name}")
-            yield (name,)
+            if "/" in path:
+                files.create_dir(f"{root}/{posixpath.dirname(path)}")
+            files.move(unfinished, f"{root}/{path}")
+            yield (path,)
+
+    return map_row_stream(files_by_path.toDF("path", "content"), write, "path string").count()
+
+
+def write_blobs(blobs: DataFrame, folder: str) -> None:
+    """Write each row `file_name, file_bytes` as a file under its `safe_file_name`, into a new shared folder."""
+    target = Folder(blobs.sparkSession, folder)
+    if target.exists():
+        raise FileExistsError(folder)
+    _write_files(blobs.select(safe_file_name("file_name"), "file_bytes"), target)
+
+
+def _escaped(name: str) -> Column:
+    """Any text as a visible path: a tilde and its URL encoding, which goes on in a subfolder where it is too long."""
+    return F.concat(
+        F.lit("~"),
+        F.regexp_replace(
+            F.replace(F.url_encode(name), F.lit("._"), F.lit(".%5F")), ".{200}(?=.)", f"$0{_NAME_GOES_ON}"
+        ),
+    )
 
-    named = blobs.select(safe_file_name("file_name").alias("name"), "file_bytes")
-    map_row_stream(named, write, "name string").count()
+
+def deliver_files(blobs: DataFrame, inbox: Folder) -> int:
+    """Add each row `folder, file_name, file_bytes` to a folder that may be watched, and return their number.
+
+    Both names may be any text. They are escaped on disk, and `unescaped_path` gives them back.
+    """
+    return _write_files(blobs.select(F.concat_ws("/", _escaped("folder"), _escaped("file_name")), "file_bytes"), inbox)
+
+
+def unescaped_path(path: ColumnOrName) -> tuple[Column, Column]:
+    """The folder and the name that `deliver_files` was given for a path. Steps that it did not write stay."""
+    steps = F.transform(
+        F.split(F.replace(path, F.lit(_NAME_GOES_ON)), "/"),
+        lambda step: F.coalesce(F.when(step.startswith("~"), F.try_url_decode(F.substr(step, F.lit(2)))), step),
+    )
+    return F.array_join(F.slice(steps, 1, F.size(steps) - 1), "/"), F.element_at(steps, -1)
 
 
 def read_whole_text(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -126,41 +179,44 @@ def read_whole_text(spark: SparkSession, folder: str, pattern: str = "*") -> Dat
     return blobs.select(F.col("file_name").alias("file_path"), utf8_text("file_bytes").alias("file_text"))
 
 
-def read_text_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """`file_path, line` with one row per line. Large files are split among tasks."""
-    text = spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
-    return text.select(_relative_path(spark, folder).alias("file_path"), F.col("value").alias("line"))
+def _next_line_start(file: pa.NativeFile, position: int, step: int = 2**14) -> int:
+    """The position after the first line end from this position on, or the end of the file."""
+    while position < file.size():
+        # One more byte is read, so that a CRLF is never taken for a CR.
+        if (found := _LINE_END.search(file.read_at(step + 1, position))) and found.start() < step:
+            return position + found.end()
+        position += step
+    return file.size()
 
 
-def read_large_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """`file_path, line` for files of any size, each read in parallel parts. LF, CRLF or CR ends a line."""
-    if hidden := [path for path in paths if posixpath.basename(path).startswith(("_", "."))]:
-        raise ValueError(f"Spark would skip {hidden}, because of their first character")
-    text = spark.read.text([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths])
-    return text.select(percent_decode(F.col("_metadata.file_path")).alias("file_path"), F.col("value").alias("line"))
+def read_text_parts(spark: SparkSession, folder: str, pattern: str = "*", part_bytes: int = PART_BYTES) -> DataFrame:
+    """`file_path, part_no, file_text`: each matching file as consecutive parts of whole lines, from part 0.
 
+    Parts have about `part_bytes` and are spread over all tasks, so a file may have any size. Files that a filter on
+    the path drops are not read.
+    """
+    root = Folder(spark, folder)
+    listed, uri = list_files(root, pattern), root.uri()
 
-def read_delimited(spark: SparkSession, path: str, schema: str, separator: str = ",") -> DataFrame:
-    """CSV or TSV files with a header, under the caller's names and types.
+    @F.arrow_udf("binary")
+    def read(paths: pa.Array, numbers: pa.Array) -> pa.Array:
+        files, base = FileSystem.from_uri(uri)
 
-    A line that does not fit the schema stays, with its text in `raw_text` and a `reason`.
-    """
-    rows = spark.read.csv(
-        path, f"{schema}, raw_text string", separator, header=True, escape='"', columnNameOfCorruptRecord="raw_text"
-    )
-    return rows.withColumn("reason", F.when(F.col("raw_text").isNotNull(), "malformed_line"))
+        def part(path: str, no: int) -> bytes:
+            with files.open_input_file(f"{base}/{path}") as file:
+                start, end = (edge and _next_line_start(file, edge * part_bytes) for edge in (no, no + 1))
+                return file.read_at(end - start, start)
 
+        return pa.array(map(part, paths.to_pylist(), numbers.to_pylist()), pa.binary())
 
-def read_json_records(spark: SparkSession, path: str, schema: str, *, one_per_line: bool = False) -> DataFrame:
-    """Files that hold an array of records, or JSON Lines. Nested objects become dotted column names."""
-    records = spark.read.json(path, schema, multiLine=not one_per_line, mode="FAILFAST")
+    parts = listed.selectExpr("file_name AS file_path", f"explode(sequence(0, file_size DIV {part_bytes})) AS part_no")
+    dealt = parts.repartition(_reading_tasks(listed), "file_path", "part_no")
+    return dealt.withColumn("file_text", utf8_text(read("file_path", "part_no")))
 
-    def leaves(fields: StructType, parents: tuple[str, ...]):
-        for field in fields:
-            names = (*parents, field.name)
-            if isinstance(field.dataType, StructType):
-                yield from leaves(field.dataType, names)
-            else:
-                yield F.col(".".join(map(quoted, names))).alias(".".join(names))
 
-    return records.select(*leaves(records.schema, ()))
+def read_large_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """`file_path, line` for files of any size, each read in parallel parts. LF, CRLF or CR ends a line."""
+    if hidden := [path for path in paths if posixpath.basename(path).startswith(("_", "."))]:
+        raise ValueError(f"Spark would skip {hidden}, because of their first character")
+    text = spark.read.text([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths])
+    return text.select(percent_decode(F.col("_metadata.file_path")).alias("file_path"), F.col("value").alias("line"))

@@ -44,8 +44,12 @@ def json_records(files: DataFrame, schema: str) -> DataFrame:
 
 
 def delimited_records(files: DataFrame, names: Sequence[str], separator: str, *, quotes: bool = True) -> DataFrame:
-    """One row per non-empty line after each file's header, with its `line_no`; see `delimited_fields`."""
-    return delimited_fields(file_lines(files).where("line_no > 0 AND line != ''"), names, separator, quotes=quotes)
+    """One row per non-empty line after each file's header, with its `line_no`; see `delimited_fields`.
+
+    The files may also come in parts, as from `files.read_text_parts`.
+    """
+    after_header = "line_no > 0 OR part_no > 0" if "part_no" in files.columns else "line_no > 0"
+    return delimited_fields(file_lines(files).where(after_header).where("line != ''"), names, separator, quotes=quotes)
 
 
 def delimited_fields(lines: DataFrame, names: Sequence[str], separator: str, *, quotes: bool = True) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lumenfold.sources.files import read_blobs, read_whole_text
+from lumenfold.operators.joins import rows_with_keys
+from lumenfold.sources.files import read_blobs, read_named_blobs, read_text_parts, read_whole_text
 from lumenfold.sources.folders import Folder
 
 MEASURES = ("alcohol", "acidity", "sugar", "minerals", "tannin", "tint", "density", "amino_acids")
@@ -57,3 +58,21 @@ def load_images(spark: SparkSession, data_dir: str, name: str = "image_files") -
     if table_path(spark, data_dir, name).exists():
         return load_table(spark, data_dir, name)
     return read_blobs(spark, f"{data_dir}/{name}", with_paths=True)
+
+
+def load_named_images(spark: SparkSession, data_dir: str, names: DataFrame) -> DataFrame:
+    """The `image_files` that have one of the distinct `names`, and maybe a few more. No others are opened."""
+    if table_path(spark, data_dir, "image_files").exists():
+        return rows_with_keys(load_table(spark, data_dir, "image_files"), names, "file_name").drop("stored_at")
+    return read_named_blobs(Folder(spark, data_dir) / "image_files", names)
+
+
+def load_text_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `data_files`, for jobs that work by the line: plain files come in parts, so they may have any size.
+
+    An input that has neither a table nor a folder of that name is itself the folder of files.
+    """
+    if table_path(spark, data_dir, "data_files").exists():
+        return load_table(spark, data_dir, "data_files")
+    folder = Folder(spark, data_dir) / "data_files"
+    return read_text_parts(spark, folder.path if folder.exists() else data_dir)

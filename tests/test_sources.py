@@ -13,6 +13,7 @@ from types import SimpleNamespace
 import pytest
 
 from lumenfold import __main__ as command_line
+from lumenfold.operators.text import file_lines
 from lumenfold.plans import catalog, images, languages, populations, replies, revisions, texts
 from lumenfold.plans.recommender import image_recommender_end_to_end
 from lumenfold.plans.registry import all_jobs
@@ -21,14 +22,7 @@ from lumenfold.sources.local import from_rows
 from lumenfold.sources.store import Store
 from lumenfold.sources.tables import SCHEMAS
 from tests.odd_tables import DATA_FILES, IMAGE_FILES, MOMENT, ODD_TABLES, RED_DOT, SPECKLES, STRIPES
-from tests.support import assert_rows, records, rows, stop_at_write
-
-
-def write_folder(folder: Path, contents: dict[str, str | bytes]) -> str:
-    for name, content in contents.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
-    return str(folder)
+from tests.support import assert_rows, records, rows, stop_at_write, write_folder
 
 
 def reasons(store: Store, table: str) -> Counter:
@@ -117,31 +111,11 @@ def test_exported_images_stay_inside_their_folder(spark, make_input, output_dir)
 def test_text_files_by_line_and_whole(spark, tmp_path):
     folder = write_folder(tmp_path, {"a.html": "<p>one two\r\n\none", "deep/b.html": "x\n", "c.txt": "skipped"})
     lines = [("a.html", "<p>one two"), ("a.html", ""), ("a.html", "one"), ("deep/b.html", "x")]
-    assert_rows(files.read_text_lines(spark, folder, "*.html"), lines)
+    assert_rows(file_lines(files.read_text_parts(spark, folder, "*.html")).select("file_path", "line"), lines)
     stats = [("a.html", 16, 3, 3, 3, ["<p>one", "two", "one"]), ("deep/b.html", 2, 1, 1, 1, ["x"])]
     assert_rows(texts.html_file_stats(spark, folder, pattern="*.html"), stats)
 
 
-def test_delimited_files_take_the_callers_names_and_types(spark, tmp_path):
-    folder = write_folder(tmp_path, {"a.tsv": 'x\ty\n"a\t""b"""\t1\nc\tsoon\n'})
-    expected = [('a\t"b"', 1, None, None), ("c", None, "c\tsoon", "malformed_line")]
-    assert_rows(files.read_delimited(spark, folder, "name string, year int", "\t"), expected)
-
-
-def test_nested_json_becomes_dotted_columns(spark, tmp_path):
-    entries = [{"id": 1, "label": {"value": "C", "by": {"xml.lang": "en"}}}, {"id": 2}]
-    write_folder(
-        tmp_path, {"array.json": json.dumps(entries, indent=1), "lines.json": "\n".join(map(json.dumps, entries))}
-    )
-    schema = "id int, label struct<value: string, by: struct<`xml.lang`: string>>"
-    for name in ("array.json", "lines.json"):
-        found = files.read_json_records(spark, str(tmp_path / name), schema, one_per_line=name == "lines.json")
-        assert (found.columns, rows(found)) == (
-            ["id", "label.value", "label.by.xml.lang"],
-            [(1, "C", "en"), (2, None, None)],
-        )
-
-
 def test_a_rerun_replaces_a_table_and_a_stop_leaves_the_previous_one(spark, output_dir):
     store = Store(spark, output_dir)
     with pytest.raises(FileNotFoundError):

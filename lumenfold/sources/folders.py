@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
+from itertools import count
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,16 +98,30 @@ def clear_scratch(spark: SparkSession) -> None:
     _remove(_run_folder(spark))
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Compute `df` once into a scratch table.
 
     The table outlives any executor, cuts the lineage, and tells later joins its true size.
     """
-    path = scratch_folder(df.sparkSession).path
+    path = (folder or scratch_folder(df.sparkSession)).path
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def generations(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` for the steps of a loop, which removes the table that it wrote the step before."""
+    numbers = count()
+
+    def advance(df: DataFrame) -> DataFrame:
+        table = materialize(df, parent / str(no := next(numbers)))
+        _remove(parent / str(no - 1))
+        return table
+
+    with temporary_folder(spark) as parent:
+        yield advance
+
+
 def materialize_counted(df: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
     """`materialize`, and the number of rows that meet a condition."""
     table = materialize(df)

@@ -82,13 +82,21 @@ class Store:
     def batches(self, name: str) -> list[int]:
         return self._numbers(name, "batch")
 
-    def append(self, name: str, df: DataFrame, batch: int | None = None, file_format: str = "parquet") -> DataFrame:
-        """Add a batch, and return it as read from its files. A numbered batch is written only once."""
+    def batch_folder(self, name: str, batch: int) -> Folder:
+        return self.folder(name) / f"batch={batch}"
+
+    def append_with(self, name: str, write: Callable[[str], None], batch: int | None = None) -> int:
+        """Let `write` fill the folder of a new batch, and return its number. A numbered batch is written only once."""
         written = self.batches(name)
         if batch is None:
             batch = max(written, default=-1) + 1
         if batch not in written:
-            self._commit(name, f"batch={batch}", lambda pending: write_files(df, pending, file_format))
+            self._commit(name, f"batch={batch}", write)
+        return batch
+
+    def append(self, name: str, df: DataFrame, batch: int | None = None, file_format: str = "parquet") -> DataFrame:
+        """Add a table's rows as a batch, and return them as read from its files; see `append_with`."""
+        batch = self.append_with(name, lambda pending: write_files(df, pending, file_format), batch)
         return self.appended(name, df.schema, [batch], file_format)
 
     def appended(
@@ -96,5 +104,5 @@ class Store:
     ) -> DataFrame:
         """The given batches of a table, by default all that it has now. It may have none."""
         numbers = self.batches(name) if batches is None else batches
-        paths = [(self.folder(name) / f"batch={number}").path for number in numbers]
+        paths = [self.batch_folder(name, number).path for number in numbers]
         return read_files(self.spark, paths, schema, file_format) if paths else from_rows(self.spark, [], schema)

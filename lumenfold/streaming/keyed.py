@@ -1,73 +1,44 @@
-"""Stored tables in which a stream looks up and updates rows by key.
-
-Both kinds keep a snapshot that is sorted by a hash bucket of the key. A batch reads the few batches since
-then, and of the snapshot only the Parquet pages that hold its own buckets.
-"""
+"""Stored tables in which a stream looks up and updates rows by key. Both kinds are read through their `Runs`."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import inf
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lumenfold.operators.ranking import latest_per_key
 from lumenfold.sources.store import Store
+from lumenfold.streaming.runner import append_stateful
+from lumenfold.streaming.runs import Runs
 
-KEY_BUCKETS = 4096
-
-
-def _bucket(keys: Sequence[str]) -> Column:
-    return F.pmod(F.hash(*(F.col(key).cast("string") for key in keys)), KEY_BUCKETS)
-
-
-def _write_snapshot(store: Store, name: str, rows: DataFrame, keys: Sequence[str], batch: int) -> None:
-    store.append(name, rows.withColumn("key_bucket", _bucket(keys)).orderBy("key_bucket", *keys), batch)
-
-
-def _read_snapshot(
-    store: Store, name: str, schema: str, batches: list[int], wanted_keys: DataFrame | None
-) -> DataFrame:
-    rows = store.appended(name, f"{schema}, key_bucket int", batches)
-    if batches and wanted_keys is not None:
-        buckets = [no for (no,) in wanted_keys.select(_bucket(wanted_keys.columns)).distinct().collect()]
-        # A snapshot that was written without buckets is read whole.
-        rows = rows.where(f"key_bucket IS NULL OR key_bucket IN ({', '.join(map(str, buckets or [-1]))})")
-    return rows.drop("key_bucket")
+COMPACT_EVERY = 16
 
 
 @dataclass(frozen=True)
 class KeyIndex:
-    """The narrow columns `schema` of a table that is only appended to, compacted every `compact_every` batches."""
+    """The columns `schema` of a table that is only appended to, compacted every `compact_every` batches."""
 
     store: Store
     table: str
     schema: str
     key: str
-    compact_every: int = 16
+    compact_every: int = COMPACT_EVERY
 
     def near(self, wanted: DataFrame) -> DataFrame:
-        """All stored rows that have one of the `wanted` keys, among others."""
-        name = f"{self.table}_index"
-        base = self.store.batches(name)[-1:]
-        later = [no for no in self.store.batches(self.table) if no > max(base, default=-1)]
-
-        def rows(keys: DataFrame | None) -> DataFrame:
-            compacted = _read_snapshot(self.store, name, self.schema, base, keys)
-            return compacted.union(self.store.appended(self.table, self.schema, later))
-
-        if len(later) >= self.compact_every:
-            _write_snapshot(self.store, name, rows(None), [self.key], later[-1])
-            base, later = later[-1:], []
-        return rows(wanted.select(self.key))
+        """The stored rows that have one of the `wanted` keys."""
+        runs = Runs(self.store, self.table, self.schema, [self.key], self.compact_every)
+        runs.compact()
+        return runs.read(wanted=wanted)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Each batch appends only the rows that it changed, and a reader takes each key's newest row.
 
-    Every `compact_every` batches the whole table is written once, so that readers never merge more
-    batches than that. A key whose newest row is not `alive` has been removed.
+    A key whose newest row is not `alive` has been removed. Rows are looked up by `located_by`, which are some of
+    the `keys`, by default all.
     """
 
     store: Store
@@ -75,36 +46,25 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     alive: str = "true"
-    compact_every: int = 16
+    compact_every: int = COMPACT_EVERY
+    located_by: Sequence[str] = ()
 
     @property
-    def _snapshots(self) -> str:
-        return f"{self.name}_snapshots"
-
-    def read(self, before: float = float("inf"), only: DataFrame | None = None) -> DataFrame:
-        """The table as it was `before` a batch, by default as it is now; with `only`, just these keys."""
-        base = [no for no in self.store.batches(self._snapshots) if no < before][-1:]
-        later = [no for no in self.store.batches(self.name) if max(base, default=-1) < no < before]
+    def _runs(self) -> Runs:
         stored = f"{self.schema}, batch_no bigint"
-        keys = None if only is None else only.select(*self.keys)
-        rows = _read_snapshot(self.store, self._snapshots, stored, base, keys)
-        rows = rows.union(self.store.appended(self.name, stored, later))
-        if keys is not None:
-            rows = rows.join(keys, list(self.keys), "left_semi")
-        if len(base) + len(later) > 1:
-            rows = latest_per_key(rows, self.keys, ["batch_no"])
+        return Runs(self.store, self.name, stored, self.located_by or self.keys, self.compact_every)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, ["batch_no"])
+
+    def read(self, before: float = inf, only: DataFrame | None = None) -> DataFrame:
+        """The table as it was `before` a batch, by default as it is now; with `only`, just the rows it locates."""
+        rows = self._newest(self._runs.read(before, only))
         return rows.where(self.alive).select(*StructType.fromDDL(self.schema).names)
 
     def upsert(self, changes: DataFrame, batch: int) -> DataFrame:
         """Replace or add one row per key, and return these rows as written. Repeating a batch changes nothing."""
-
-        def stamped(rows: DataFrame) -> DataFrame:
-            return rows.select(*StructType.fromDDL(self.schema).names, F.lit(batch).cast("bigint").alias("batch_no"))
-
-        if batch in self.store.batches(self.name):
-            # A stateful stream commits its state only while its output is computed.
-            changes.write.format("noop").mode("append").save()
-        written = self.store.append(self.name, stamped(changes), batch)
-        if (batch + 1) % self.compact_every == 0:
-            _write_snapshot(self.store, self._snapshots, stamped(self.read(before=batch + 1)), self.keys, batch)
+        stamped = changes.select(*StructType.fromDDL(self.schema).names, F.lit(batch).cast("bigint").alias("batch_no"))
+        written = append_stateful(self.store, self.name, stamped, batch)
+        self._runs.compact(self._newest)
         return written.drop("batch_no")

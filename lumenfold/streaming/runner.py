@@ -52,6 +52,13 @@ def replay_table(store: Store, name: str, table: DataFrame, key: str, arrivals:
     return follow_folder(store.folder(name), table.schema, len(latest.inputFiles()))
 
 
+def rising_lots(table: DataFrame, key: str, lots: int = ARRIVALS) -> list[DataFrame]:
+    """A table in about equal parts by a numeric key that is never null, the smallest keys first."""
+    cuts = table.agg(F.percentile_approx(key, [no / lots for no in range(1, lots)])).first()[0] or []
+    lot = sum(((F.col(key) > cut).cast("int") for cut in cuts), F.lit(0))
+    return [table.where(lot == no) for no in range(len(cuts) + 1)]
+
+
 def stream_input(store: Store, data_dir: str, name: str, key: str) -> DataFrame:
     """An input table as a stream of several batches.
 
@@ -98,6 +105,13 @@ def start(
         return writer.option("checkpointLocation", (store.root / "_checkpoints" / name).path).start()
 
 
+def append_stateful(store: Store, name: str, rows: DataFrame, batch: int) -> DataFrame:
+    """`Store.append` for the rows of a stateful stream, which commits its state only while they are computed."""
+    if batch in store.batches(name):
+        rows.write.format("noop").mode("append").save()
+    return store.append(name, rows, batch)
+
+
 def finish(*queries: StreamingQuery) -> None:
     """Wait for queries to end. If one fails, the others are stopped."""
     try:

@@ -1,12 +1,29 @@
 """Times in text. Results carry no zone, so the session's time zone never changes them."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lumenfold.functions.columns import ColumnOrName
+from lumenfold.functions.columns import ColumnOrName, as_column
 
 UTC_TIME = r"\A((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2})Z\z"
 
+_BEFORE_ALL_TIMES = "TIMESTAMP_NTZ '0000-01-01 00:00:00'"
+
+
+def ticks(time: ColumnOrName) -> Column:
+    """A `timestamp_ntz` as the microseconds since the year 0. Spark's own conversions go through a time zone."""
+    return ((as_column(time) - F.expr(_BEFORE_ALL_TIMES)).cast("decimal(19, 6)") * 10**6).cast("bigint")
+
+
+def from_ticks(count: ColumnOrName) -> Column:
+    return F.expr(_BEFORE_ALL_TIMES) + as_column(count) * F.lit(timedelta(microseconds=1))
+
+
+def tick_count(duration: timedelta) -> int:
+    return duration // timedelta(microseconds=1)
+
 
 def utc_time(text: ColumnOrName) -> Column:
     """The time written exactly as `YYYY-MM-DDThh:mm:ssZ`; null for other texts and impossible times."""

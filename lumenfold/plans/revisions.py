@@ -1,11 +1,15 @@
-"""Jobs on page histories: edits per day, and the tables behind their charts."""
+"""Jobs on page histories: edits per day, the pace of editing, and the tables behind their charts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from lumenfold.operators.aggregates import group_count
 from lumenfold.operators.charts import calendar_grid, histogram, time_histogram
 from lumenfold.operators.ranking import mark_extremes
+from lumenfold.operators.temporal import trailing_sums
+from lumenfold.operators.timelines import over_recent_rows
 from lumenfold.operators.validation import accepted
 from lumenfold.plans.registry import job
 from lumenfold.plans.replies import replies_on
@@ -19,9 +23,12 @@ TOPIC = "revisions"
 BINS = 20
 
 
+def _revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distinct_revisions(accepted(timed_revisions(replies_on(spark, data_dir, TOPIC))))
+
+
 def _daily_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    revisions = distinct_revisions(accepted(timed_revisions(replies_on(spark, data_dir, TOPIC))))
-    return materialize(group_count(revisions, ["edit_date"], name="edits"))
+    return materialize(group_count(_revisions(spark, data_dir), ["edit_date"], name="edits"))
 
 
 @job
@@ -65,6 +72,24 @@ def daily_edit_density(spark: SparkSession, data_dir: str, *, bins: int = BINS)
     return histogram(_daily_edits(spark, data_dir), "edits", bins).withColumnRenamed("weight", "day_count")
 
 
+@job
+def revision_moving_activity(spark: SparkSession, data_dir: str, *, revisions: int = 10, days: int = 7) -> DataFrame:
+    """Trace each page's pace of editing: the time since its previous revision, and two moving means.
+
+    A page's revisions are ordered by time and then by id, a null id first. `mean_gap_seconds` averages the gaps of the
+    last so many `revisions`. `edits_per_day` counts those of the last so many `days`, all of the own instant included.
+    """
+
+    def with_gaps(rows: DataFrame, page: WindowSpec) -> DataFrame:
+        gaps = rows.withColumn("gap_seconds", (F.col("edited_at") - F.lag("edited_at").over(page)).cast("bigint"))
+        return gaps.withColumn("mean_gap_seconds", F.avg("gap_seconds").over(page.rowsBetween(1 - revisions, 0)))
+
+    history = materialize(_revisions(spark, data_dir).drop("edit_date"))
+    paced = materialize(over_recent_rows(history, ["page_key"], ["edited_at", "revid"], revisions, with_gaps))
+    counted = trailing_sums(paced, ["page_key"], "edited_at", timedelta(days), edits_per_day=F.lit(1))
+    return counted.withColumn("edits_per_day", F.col("edits_per_day") / days)
+
+
 @job
 def stream_page_daily_edits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each page's edits per day current while overlapping history replies arrive."""

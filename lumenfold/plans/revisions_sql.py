@@ -65,3 +65,16 @@ DAILY_EDIT_DENSITY = f"""
 STREAM_PAGE_DAILY_EDITS = f"""
     SELECT page_key, edit_date, count(*) AS edits, max(edited_at) AS last_edited_at FROM ({_REVISIONS}) GROUP BY ALL
 """
+
+REVISION_MOVING_ACTIVITY = f"""
+    SELECT *, avg(gap_seconds) OVER (PARTITION BY page_key ORDER BY edited_at, revid NULLS FIRST ROWS 9 PRECEDING)
+                  AS mean_gap_seconds,
+           count(*) OVER (PARTITION BY page_key ORDER BY epoch_us(edited_at) RANGE 604799999999 PRECEDING) / 7
+               AS edits_per_day
+    FROM (
+        SELECT page_key, revid, edited_at,
+               date_diff('second', lag(edited_at) OVER (PARTITION BY page_key ORDER BY edited_at, revid NULLS FIRST),
+                         edited_at) AS gap_seconds
+        FROM ({_REVISIONS})
+    )
+"""

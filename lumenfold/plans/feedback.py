@@ -1,4 +1,6 @@
-"""Jobs on what users said about photos: profiles, sets, slices and their streaming forms."""
+"""Jobs on what users said about photos: profiles, sets, slices, histories and their streaming forms."""
+
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -7,16 +9,24 @@ from lumenfold.functions.maps import entries_by_count, entries_by_key, with_entr
 from lumenfold.images.catalog import chart_facets
 from lumenfold.learning.splits import floor_percent
 from lumenfold.operators.describe import approx_distinct
+from lumenfold.operators.joins import only_new
 from lumenfold.operators.ordering import Numbered, number_rows
+from lumenfold.operators.sessions import session_bounds
 from lumenfold.operators.sets import update_set
 from lumenfold.plans.registry import job
 from lumenfold.recommend.feedback import NOT_FAVORITE, PAIR, RECENCY, Opinions, is_favorite, rated_before
+from lumenfold.recommend.history import RATING, summarize_sessions, with_standing
 from lumenfold.recommend.profiles import liked_facet_counts, preference_profiles
 from lumenfold.recommend.segments import taste_segments, user_tastes
+from lumenfold.sources.folders import materialize
 from lumenfold.sources.store import Store
-from lumenfold.sources.tables import load_table
+from lumenfold.sources.tables import SCHEMAS, load_table, table_path
+from lumenfold.streaming.log import OnceOnlyLog
 from lumenfold.streaming.preferences import color_table, track_color_likes, track_verdicts, verdict_table
-from lumenfold.streaming.runner import finish, stream_input
+from lumenfold.streaming.runner import finish, follow_folder, follow_table, rising_lots, stream_input
+from lumenfold.streaming.sessions import session_table, track_sessions
+
+SESSION_GAP_MINUTES = 30
 
 
 def load_opinions(spark: SparkSession, data_dir: str) -> Opinions:
@@ -138,6 +148,30 @@ def approx_feedback_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(load_table(spark, data_dir, "photo_feedback").select(*RATING).distinct())
+
+
+@job
+def feedback_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every rating the user's verdict and the photo's number of fans as they stood just before it.
+
+    These are training features that cannot see the future: ratings of the same instant do not see each other either.
+    A fan is a user whose latest earlier verdict on the photo is Favorite, so any other verdict ends a like.
+    """
+    return with_standing(_ratings(spark, data_dir))
+
+
+@job
+def rating_sessions(spark: SparkSession, data_dir: str, *, gap_minutes: float = SESSION_GAP_MINUTES) -> DataFrame:
+    """Cut each user's ratings into sessions, and count each session's ratings, favorites and different photos.
+
+    A session ends when the next rating comes more than `gap_minutes` after the one before it.
+    """
+    ratings, gap = _ratings(spark, data_dir), timedelta(minutes=gap_minutes)
+    return summarize_sessions(ratings, session_bounds(ratings, ["user_id"], "rated_at", gap), gap)
+
+
 def _feedback_stream(store: Store, data_dir: str) -> DataFrame:
     return stream_input(store, data_dir, "photo_feedback", "feedback_id")
 
@@ -157,3 +191,42 @@ def stream_color_preferences(spark: SparkSession, data_dir: str, output_dir: str
     finish(track_color_likes(store, _feedback_stream(store, data_dir), load_table(spark, data_dir, "photos")))
     most = F.max("likes").over(Window.partitionBy("user_id"))
     return color_table(store).read().withColumn("is_favorite", F.col("likes") == most)
+
+
+@job
+def stream_rating_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, gap_minutes: float = SESSION_GAP_MINUTES
+) -> DataFrame:
+    """Keep the result of `rating_sessions` current as feedback arrives. A late rating may join two sessions."""
+    store = Store(spark, output_dir)
+    finish(track_sessions(store, _feedback_stream(store, data_dir), timedelta(minutes=gap_minutes)))
+    return session_table(store).read()
+
+
+def feedback_log(store: Store, days: float = 7) -> OnceOnlyLog:
+    return OnceOnlyLog(store, "feedback_log", SCHEMAS["photo_feedback"], "feedback_id", "rated_at", timedelta(days))
+
+
+@job
+def log_feedback_once(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, days: float = 7
+) -> DataFrame:
+    """Append arriving feedback to a log only once, remembering just some `days` of ids, and account for every row.
+
+    A row that is older than that, counted from the newest row of the earlier batches, goes to a late table instead.
+    The result has each feedback once, with its number of `log_copies`. A folder of files is followed where it is. Of a
+    single file, the new rows are delivered in lots of rising ids, which is the order in which they once arrived.
+    """
+    store, table = Store(spark, output_dir), load_table(spark, data_dir, "photo_feedback")
+    log, path = feedback_log(store, days), table_path(spark, data_dir, "photo_feedback")
+    if path.is_folder():
+        finish(log.follow(follow_folder(path, table.schema)))
+        return log.accounts()
+
+    inbox = "incoming_feedback"
+    if store.batches(inbox):
+        table = materialize(only_new(table, store.appended(inbox, table.schema), "feedback_id"))
+    for lot in rising_lots(table, "feedback_id"):
+        store.append(inbox, lot)
+        finish(log.follow(follow_table(store, inbox, table.schema)))
+    return log.accounts()

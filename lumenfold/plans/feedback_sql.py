@@ -60,3 +60,30 @@ STREAM_COLOR_PREFERENCES = f"""
     FROM (SELECT user_id, colors[1] AS main_color, count(*) AS likes
           FROM ({likes()}) JOIN photos USING (photo_id) WHERE main_color IS NOT NULL GROUP BY ALL)
 """
+
+_RATINGS = "SELECT DISTINCT feedback_id, user_id, photo_id, rated_at, verdict FROM photo_feedback"
+
+FEEDBACK_AS_OF = f"""
+    WITH ratings AS ({_RATINGS}), standing AS (
+        SELECT *, coalesce(lead(rated_at) OVER (PARTITION BY user_id, photo_id ORDER BY rated_at, feedback_id),
+                           'infinity') AS replaced_at
+        FROM ratings
+    )
+    SELECT own.*, any_value(held.verdict) FILTER (held.user_id = own.user_id) AS prior_verdict,
+           any_value(held.rated_at) FILTER (held.user_id = own.user_id) AS prior_rated_at,
+           count(*) FILTER (held.verdict = 'Favorite') AS fans_before
+    FROM ratings own LEFT JOIN standing held
+        ON held.photo_id = own.photo_id AND held.rated_at < own.rated_at AND own.rated_at <= held.replaced_at
+    GROUP BY ALL
+"""
+
+RATING_SESSIONS = STREAM_RATING_SESSIONS = f"""
+    SELECT user_id, min(rated_at) AS session_start, max(rated_at) AS session_end, count(*) AS ratings,
+           count(*) FILTER (verdict = 'Favorite') AS favorites, count(DISTINCT photo_id) AS photos_rated
+    FROM (
+        SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTE) OVER (PARTITION BY user_id ORDER BY rated_at) AS run
+        FROM (SELECT *, rated_at - lag(rated_at) OVER (PARTITION BY user_id ORDER BY rated_at) AS pause
+              FROM ({_RATINGS}))
+    )
+    GROUP BY user_id, run
+"""

@@ -1,6 +1,7 @@
 """The scalar tags in the first directory of an EXIF block."""
 
 import struct
+from collections.abc import Mapping
 
 # Tag numbers and names from the TIFF 6.0 specification.
 TAGS = {
@@ -18,8 +19,12 @@ TEXT_TYPE = 2
 INTEGER_TYPES = {1: "B", 3: "H", 4: "I", 6: "b", 8: "h", 9: "i"}
 
 
-def read_tags(block: bytes) -> dict[str, str]:
-    """Texts and single integers by tag name. A damaged block has no tags."""
+def read_tags(block: bytes, names: Mapping[int, str] = TAGS, *, skip_cut_texts: bool = False) -> dict[str, str]:
+    """The texts and single integers of the tags that `names` lists by number.
+
+    A damaged block has no tags. A text that runs past the block's end counts as such damage, unless it is to be
+    skipped.
+    """
     order = BYTE_ORDERS.get(block[:4])
     if order is None:
         return {}
@@ -32,11 +37,12 @@ def read_tags(block: bytes) -> dict[str, str]:
         directory = number("I", 4)
         for entry in range(directory + 2, directory + 2 + 12 * number("H", directory), 12):
             tag, kind, count, offset = struct.unpack_from(order + "HHII", block, entry)
-            if tag in TAGS and kind == TEXT_TYPE:
-                (text,) = struct.unpack_from(f"{count}s", block, offset if count > 4 else entry + 8)
-                tags[TAGS[tag]] = text.partition(b"\0")[0].decode("latin-1")
-            elif tag in TAGS and kind in INTEGER_TYPES and count == 1:
-                tags[TAGS[tag]] = str(number(INTEGER_TYPES[kind], entry + 8))
+            start = offset if count > 4 else entry + 8
+            if tag in names and kind == TEXT_TYPE and not (skip_cut_texts and start + count > len(block)):
+                (text,) = struct.unpack_from(f"{count}s", block, start)
+                tags[names[tag]] = text.partition(b"\0")[0].decode("latin-1")
+            elif tag in names and kind in INTEGER_TYPES and count == 1:
+                tags[names[tag]] = str(number(INTEGER_TYPES[kind], start))
     except struct.error:
         return {}
     return tags

@@ -1,6 +1,6 @@
 """Format, size and EXIF data of every file in a table `file_name, file_bytes`."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +10,9 @@ from lumenfold.functions.urls import storage_names
 from lumenfold.images.exif import TAGS, read_tags
 from lumenfold.images.headers import BANDS, Unreadable, read_header
 from lumenfold.operators.batches import map_row_stream
-from lumenfold.operators.joins import might_match
 from lumenfold.operators.validation import accepted
 
-NO_ORIENTATION = "Undefined"
+ORIENTATION_TAG, NO_ORIENTATION = 274, "Undefined"
 THUMBNAIL_BELOW, MEDIUM_BELOW = 500, 2000
 
 INSPECTED = (
@@ -26,8 +25,13 @@ RECORD_SCHEMA = (
 )
 
 
-def inspect_images(images: DataFrame) -> DataFrame:
-    """One row of `INSPECTED` per file, with a `reason` if it is missing or no complete image."""
+def inspect_images(images: DataFrame, tags: Mapping[int, str] = TAGS, *, skip_cut_texts: bool = False) -> DataFrame:
+    """One row of `INSPECTED` per file, with a `reason` if it is missing or no complete image.
+
+    `exif` holds those of the `tags` that the image has, by rising number; see `read_tags`.
+    """
+    in_order = [tags[number] for number in sorted(tags)]
+    defaults = {tags[ORIENTATION_TAG]: NO_ORIENTATION} if ORIENTATION_TAG in tags else {}
 
     def inspect(files: Iterator[tuple]) -> Iterator[tuple]:
         for name, data in files:
@@ -39,15 +43,16 @@ def inspect_images(images: DataFrame) -> DataFrame:
             except Unreadable as problem:
                 yield name, len(data), *(None,) * 7, str(problem)
             else:
-                tags = {"Orientation": NO_ORIENTATION, **read_tags(exif)}
-                yield name, len(data), image_format, width, height, mode, BANDS.get(mode), bits, tags, None
+                found = defaults | read_tags(exif, tags, skip_cut_texts=skip_cut_texts)
+                found = {tag: found[tag] for tag in in_order if tag in found}
+                yield name, len(data), image_format, width, height, mode, BANDS.get(mode), bits, found, None
 
     return map_row_stream(images.select("file_name", "file_bytes"), inspect, INSPECTED)
 
 
 def inspect_named(images: DataFrame, names: DataFrame) -> DataFrame:
-    """`inspect_images` for a table of distinct `file_name`s. Files are read where they lie; no bytes are shuffled."""
-    inspected = names.join(inspect_images(might_match(images, names, "file_name")), "file_name", "left")
+    """`inspect_images` for distinct `file_name`s and the `images` found for them. No bytes are shuffled."""
+    inspected = names.join(inspect_images(images), "file_name", "left")
     return inspected.withColumn("reason", F.when(F.isnull("file_size"), "missing").otherwise(F.col("reason")))
 
 

@@ -1,7 +1,7 @@
 """Jobs that download pictures and pages, announce them on a queue and consume that queue.
 
 URLs are answered from the table `web_responses`, unless a job is given `live=True`, or settings for
-`sources.web.live_web` such as `live={"tasks": 200, "headers": {"User-Agent": "..."}}`.
+`sources.live_web.LiveWeb` such as `live={"requests_per_second": 5, "headers": {"User-Agent": "..."}}`.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -21,21 +21,26 @@ from lumenfold.images.acquisition import (
     named_files,
     stored_images,
 )
+from lumenfold.images.exif import TAGS
 from lumenfold.images.metadata import content_summary
 from lumenfold.images.palettes import image_palettes
+from lumenfold.operators.joins import rows_with_keys
 from lumenfold.operators.rows import with_totals
 from lumenfold.operators.sizes import spread
 from lumenfold.operators.validation import require
 from lumenfold.plans.graph import city_images
 from lumenfold.plans.registry import job, run_stages
 from lumenfold.plans.replies import replies_on
-from lumenfold.sources.folders import materialize
+from lumenfold.sources.folders import Folder, materialize
+from lumenfold.sources.live_web import LiveWeb
 from lumenfold.sources.replies import binding_table
 from lumenfold.sources.store import Store
-from lumenfold.sources.tables import load_table
-from lumenfold.sources.web import Fetcher, live_web, recorded_web
+from lumenfold.sources.tables import load_named_images, load_table
+from lumenfold.sources.web import Fetcher, recorded_web
+from lumenfold.streaming.arrivals import arrived_images, describe_arrivals
+from lumenfold.streaming.folders import WatchedFolder
 from lumenfold.streaming.images import copy_once, extract_metadata, metadata_outcomes, stored_copies
-from lumenfold.streaming.runner import finish, follow_table, stream_input
+from lumenfold.streaming.runner import MAX_FILES_PER_BATCH, finish, follow_table, stream_input
 
 ENTITY_PAGES = "https://kb.example.org/data/"
 ENCYCLOPEDIA = "encyclopedia.example"
@@ -45,8 +50,8 @@ Live = bool | Mapping[str, object]
 
 def _web(spark: SparkSession, data_dir: str, live: Live) -> Fetcher:
     if isinstance(live, Mapping):
-        return live_web(**live)
-    return live_web() if live else recorded_web(load_table(spark, data_dir, "web_responses"))
+        return LiveWeb(**live)
+    return LiveWeb() if live else recorded_web(load_table(spark, data_dir, "web_responses"))
 
 
 def _picture_urls(store: Store, data_dir: str) -> DataFrame:
@@ -59,6 +64,15 @@ def all_images(store: Store, data_dir: str) -> DataFrame:
     return load_table(store.spark, data_dir, "image_files").unionByName(stored_images(store).drop("url"))
 
 
+def _named_downloads(store: Store, names: DataFrame) -> DataFrame:
+    return rows_with_keys(stored_images(store), names, "file_name").select("file_name", "file_bytes")
+
+
+def named_images(store: Store, data_dir: str, names: DataFrame) -> DataFrame:
+    """Those of `all_images` that have one of the distinct `names`, and maybe a few more."""
+    return load_named_images(store.spark, data_dir, names).unionByName(_named_downloads(store, names))
+
+
 @job
 def fetch_image_urls(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, live: Live = False
@@ -114,7 +128,7 @@ def collect_images_to_metadata(
         download_images(store, store.current("picture_urls", "url string"), _web(spark, data_dir, live))
 
     def extract() -> None:
-        finish(extract_metadata(store, follow_table(store, QUEUE, QUEUE_SCHEMA), images))
+        finish(extract_metadata(store, follow_table(store, QUEUE, QUEUE_SCHEMA), partial(_named_downloads, store)))
 
     steps = {"find": find, "download": download, "announce": lambda: announce(store, images()), "extract": extract}
     run_stages(store, "collection", steps, stages)
@@ -165,7 +179,7 @@ def publish_new_images(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def _consume_queue(store: Store, data_dir: str, consumer: Callable[..., StreamingQuery]) -> None:
     messages = stream_input(store, data_dir, "queue_messages", "message_id")
-    finish(consumer(store, messages, lambda: load_table(store.spark, data_dir, "image_files")))
+    finish(consumer(store, messages, partial(load_named_images, store.spark, data_dir)))
 
 
 @job
@@ -191,3 +205,24 @@ def stream_store_once(spark: SparkSession, data_dir: str, output_dir: str | None
     store = Store(spark, output_dir)
     _consume_queue(store, data_dir, copy_once)
     return stored_copies(store).select("file_name", *content_summary("file_bytes"), "message_id")
+
+
+@job
+def watch_image_folder(
+    spark: SparkSession,
+    folder: str,
+    output_dir: str | None = None,
+    *,
+    tags: Mapping[int | str, str] = TAGS,
+    escaped: bool = False,
+    files_per_batch: int = MAX_FILES_PER_BATCH,
+) -> DataFrame:
+    """Store a metadata record for each image that has arrived under a folder, reading only the new files.
+
+    The input is the folder itself. `tags` maps the numbers of the wanted EXIF tags to their names, and `exif_tags`
+    lists `name=value` for those that an image has. Files that are no complete PNG, JPEG or BMP are recorded apart.
+    `escaped` restores the names of files that `sources.files.deliver_files` wrote.
+    """
+    store, numbered = Store(spark, output_dir), {int(number): name for number, name in tags.items()}
+    finish(describe_arrivals(WatchedFolder(store, Folder(spark, folder), files_per_batch), numbered, escaped=escaped))
+    return arrived_images(store)

@@ -1,40 +1,28 @@
-"""Fetching URLs, from the network or from a table of recorded answers.
+"""What it means to fetch URLs, and fetching them from a table of recorded answers; see also `live_web`.
 
-Both ways turn a table of distinct `url`s into `FETCH_SCHEMA`. A failure is a row, never an exception.
-Spark may run a task twice, so write the result before using it.
+A `Fetcher` turns a table of distinct `url`s into `FETCH_SCHEMA`. A failure is a row, never an exception.
 """
 
-import time
-from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
-from http.client import HTTPException
-from itertools import batched
-from typing import NamedTuple
-from urllib.parse import quote, urljoin
-from urllib.request import HTTPHandler, HTTPSHandler, OpenerDirector, ProxyHandler, UnknownHandler
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumenfold.functions.arrays import or_empty
-from lumenfold.operators.batches import map_row_stream
 from lumenfold.operators.joins import join_lookup, might_match
 from lumenfold.operators.sizes import fits_broadcast
 from lumenfold.sources.folders import materialize
 
 REDIRECT_STATUSES = (301, 302, 303, 307, 308)
-RETRY_STATUSES = (None, 429, 500, 502, 503, 504)
 MAX_REDIRECTS = 30
-USER_AGENT = "lumenfold"
 
-_OUTCOME = "url string, final_url string, redirects int, final_status int, still_redirects boolean, content binary"
 FETCH_SCHEMA = "url string, final_url string, redirects int, final_status int, failure string, content binary"
 
 Fetcher = Callable[[DataFrame], DataFrame]
 
 
-def _with_failures(outcomes: DataFrame) -> DataFrame:
+def with_failures(outcomes: DataFrame) -> DataFrame:
+    """Rows of `FETCH_SCHEMA` from last answers, which say whether the URL `still_redirects`."""
     failure = (
         F.when(F.col("still_redirects"), "too_many_redirects")
         .when(F.col("final_status").isNull(), "no_answer")
@@ -93,76 +81,6 @@ def recorded_web(responses: DataFrame) -> Fetcher:
             # Only the wanted bodies are shuffled, not those of the whole archive.
             targets = materialize(targets)
             answers = might_match(answers, targets, "final_url")
-        return _with_failures(join_lookup(targets, answers, "final_url", "left"))
-
-    return fetch
-
-
-class Answer(NamedTuple):
-    """What one request returned. The status is `None` if nothing answered."""
-
-    status: int | None
-    location: str | None = None
-    body: bytes | None = None
-
-
-def http_get(url: str, timeout: float = 30.0, headers: Mapping[str, str] | None = None) -> Answer:
-    """Make one request, without following redirects. Only HTTP and HTTPS are spoken: URLs come from data."""
-    opener, chosen = OpenerDirector(), {name.title(): value for name, value in (headers or {}).items()}
-    opener.addheaders = list({"User-Agent": USER_AGENT, **chosen}.items())
-    for handler in (ProxyHandler(), HTTPHandler(), HTTPSHandler(), UnknownHandler()):
-        opener.add_handler(handler)
-    try:
-        with opener.open(quote(url, safe="%/:?#[]@!$&'()*+,;="), timeout=timeout) as response:
-            location = response.headers.get("Location")
-            return Answer(response.status, location and urljoin(url, location), response.read())
-    except (OSError, ValueError, HTTPException):
-        return Answer(None)
-
-
-def live_web(
-    get: Callable[[str], Answer] | None = None,
-    *,
-    headers: Mapping[str, str] | None = None,
-    timeout: float = 30.0,
-    tasks: int | None = None,
-    threads: int = 4,
-    retries: int = 2,
-    pause: float = 1.0,
-) -> Fetcher:
-    """Fetch from the network, with at most `tasks * threads` requests at a time; by default one task per core.
-
-    Requests are made by `get`, by default `http_get` with `headers`, which go to every host, also after a
-    redirect. Passing trouble is retried after a `pause` in seconds that doubles each time.
-    """
-    get = get or partial(http_get, timeout=timeout, headers=headers)
-
-    def ask(url: str) -> Answer:
-        answer = get(url)
-        for attempt in range(retries):
-            if answer.status not in RETRY_STATUSES:
-                break
-            time.sleep(pause * 2**attempt)
-            answer = get(url)
-        return answer
-
-    def follow(url: str) -> tuple:
-        current = url
-        for redirects in range(MAX_REDIRECTS + 1):
-            answer = ask(current)
-            moved = answer.status in REDIRECT_STATUSES and answer.location is not None
-            if not moved or redirects == MAX_REDIRECTS:
-                break
-            current = answer.location
-        return url, current, redirects, answer.status, moved, answer.body
-
-    def fetch_partition(rows: Iterator[tuple]) -> Iterator[tuple]:
-        with ThreadPoolExecutor(threads) as pool:
-            for chunk in batched((url for (url,) in rows), 4 * threads):
-                yield from pool.map(follow, chunk)
-
-    def fetch(urls: DataFrame) -> DataFrame:
-        dealt = urls.select("url").repartition(tasks or urls.sparkSession.sparkContext.defaultParallelism, "url")
-        return _with_failures(map_row_stream(dealt, fetch_partition, _OUTCOME))
+        return with_failures(join_lookup(targets, answers, "final_url", "left"))
 
     return fetch

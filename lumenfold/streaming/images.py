@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lumenfold.images.acquisition import named_files
 from lumenfold.images.metadata import INSPECTED, inspect_named, metadata_records, metadata_table
 from lumenfold.operators.concurrency import concurrently
-from lumenfold.operators.joins import join_lookup, might_match, only_new
+from lumenfold.operators.joins import join_lookup, only_new
 from lumenfold.operators.validation import accepted, rejected
 from lumenfold.sources.folders import materialize
 from lumenfold.sources.store import Store
@@ -27,8 +27,8 @@ METADATA_ERRORS = "metadata_errors"
 COPIES = "copies"
 COPIES_SCHEMA = "file_name string, message_id bigint, file_bytes binary"
 
-# Gives the table `file_name, file_bytes` as it is now, since files keep arriving while a stream runs.
-ImageSource = Callable[[], DataFrame]
+# Gives `file_name, file_bytes` for a table of distinct names, as the files are now. It may give others too.
+ImageSource = Callable[[DataFrame], DataFrame]
 
 
 def _export(store: Store) -> None:
@@ -53,7 +53,8 @@ def extract_metadata(
     def inspect_new_names(batch: DataFrame) -> None:
         announced = accepted(batch).select("file_name").distinct()
         earlier, is_missing = index.near(announced), F.col("reason").eqNullSafe("missing")
-        inspected = inspect_named(images(), materialize(only_new(announced, earlier.where(~is_missing), "file_name")))
+        fresh = materialize(only_new(announced, earlier.where(~is_missing), "file_name"))
+        inspected = inspect_named(images(fresh), fresh)
         store.append(INSPECTED_FILES, only_new(inspected, earlier.where(is_missing), "file_name", "reason"))
         _export(store)
 
@@ -89,15 +90,12 @@ def copy_once(store: Store, messages: DataFrame, images: ImageSource, every: str
     index = KeyIndex(store, COPIES, "file_name string", "file_name")
 
     def handle(batch: DataFrame, no: int) -> None:
-        available = images().where("file_name != ''").select("file_name", "file_bytes")
         firsts = accepted(batch).groupBy("file_name").agg(F.min("message_id").alias("message_id"))
-        fresh = only_new(firsts, index.near(firsts), "file_name")
-        copies = fresh.join(might_match(available, fresh, "file_name").hint("merge"), "file_name")
-        unserved = join_lookup(batch, available.select("file_name"), "file_name", "left_anti")
-        concurrently(
-            store.spark,
-            lambda: store.append(COPIES, copies),
-            lambda: store.append(f"{COPIES}_rejected_messages", unserved.fillna("missing", ["reason"]), no),
-        )
+        fresh = materialize(only_new(firsts, index.near(firsts), "file_name"))
+        found = images(fresh.select("file_name")).select("file_name", "file_bytes")
+        copies = store.append(COPIES, fresh.join(found.hint("merge"), "file_name"))
+        missing = only_new(fresh, copies, "file_name").select("file_name", F.lit("missing").alias("reason"))
+        unserved = rejected(batch).unionByName(join_lookup(accepted(batch), missing, "file_name"))
+        store.append(f"{COPIES}_rejected_messages", unserved, no)
 
     return start(store, COPIES, named_files(messages), handle, every=every)

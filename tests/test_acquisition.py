@@ -1,11 +1,9 @@
 """Downloads, the queue and its consumers: results against plain Python, and stops at every write."""
 
 import hashlib
-import io
 import json
 from collections import Counter
 from pathlib import Path
-from unittest import mock
 
 import pytest
 
@@ -14,13 +12,12 @@ from lumenfold.plans import acquisition
 from lumenfold.plans.shared_sql import bindings
 from lumenfold.sources.local import from_rows
 from lumenfold.sources.store import Store
-from lumenfold.sources.tables import load_table
-from lumenfold.sources.web import Answer, http_get, live_web, recorded_web
+from lumenfold.sources.tables import SCHEMAS, load_named_images
 from lumenfold.streaming.images import extract_metadata, metadata_outcomes
 from lumenfold.streaming.runner import finish, follow_table
 from tests.brute_force import fetcher, file_name
 from tests.odd_tables import IMAGE_FILES, MOMENT, RED_DOT, SPECKLES, STRIPES, WEB_RESPONSES
-from tests.support import assert_rows, read_table, records, rows, run_sql, stop_at_write
+from tests.support import assert_rows, read_table, records, rows, run_sql, stop_at_write, write_folder
 
 AWKWARD_NAME = 'a "b" +%é/*~🌄.png'
 COLLECTED = [
@@ -141,7 +138,7 @@ def test_a_missing_file_is_described_once_it_has_arrived(spark, output_dir):
         store.append("inbox", from_rows(spark, [(1, '"late.png"')], "message_id bigint, message_body string"))
         messages = follow_table(store, "inbox", "message_id bigint, message_body string")
         finish(
-            extract_metadata(store, messages, lambda: from_rows(spark, files, "file_name string, file_bytes binary"))
+            extract_metadata(store, messages, lambda _: from_rows(spark, files, "file_name string, file_bytes binary"))
         )
         assert_rows(metadata_outcomes(store).select("file_name", "outcome"), [("late.png", outcome)])
         files[:] = [("late.png", RED_DOT)]
@@ -161,55 +158,23 @@ def test_each_file_is_copied_once_across_a_stop(spark, odd_dir, output_dir, tabl
     assert Counter(reason for (reason,) in rows(quarantined)) == {"no_json_string": 12, "empty_name": 2, "missing": 2}
 
 
-def test_live_and_recorded_fetching_agree(spark, odd_dir):
-    answers = {url: Answer(*answer) for url, *answer in WEB_RESPONSES}
-    urls = from_rows(spark, [(url,) for url in [*answers, "http://unlisted/"]], "url string")
-    live = live_web(lambda url: answers.get(url, Answer(None)), pause=0)(urls)
-    assert rows(live) == rows(recorded_web(load_table(spark, odd_dir, "web_responses"))(urls))
-
-
-def test_passing_trouble_is_retried_a_bounded_number_of_times(spark):
-    attempts = Counter()
-
-    def flaky(url: str) -> Answer:
-        attempts[url] += 1
-        return Answer(200, None, b"ok") if attempts[url] > int(url) else Answer(503)
-
-    fetched = live_web(flaky, retries=2, pause=0)(from_rows(spark, [("2",), ("3",)], "url string"))
-    assert_rows(fetched.select("url", "failure", "content"), [("2", None, b"ok"), ("3", "http_error", None)])
-
-
-@pytest.mark.parametrize(
-    ("response", "expected"),
-    [
-        (b"HTTP/1.1 200 OK\r\nContent-Length: 2\r\n\r\nhi", Answer(200, None, b"hi")),
-        (b"HTTP/1.1 302 Found\r\nLocation: ../b.png\r\n\r\n", Answer(302, "http://host.example/b.png", b"")),
-        (b"HTTP/1.1 404 Not Found\r\n\r\ngone", Answer(404, None, b"gone")),
-        (b"HTTP/1.1 200 OK\r\nContent-Length: 9\r\n\r\ncut", Answer(None)),
-    ],
-)
-def test_one_request_over_a_stand_in_socket(response, expected):
-    # The responses are made up for the test; no connection is opened.
-    with mock.patch("socket.create_connection") as connect:
-        connect.return_value.makefile.return_value = io.BytesIO(response)
-        assert http_get("http://host.example/a/é b%20.png") == expected
-    assert b"/a/%C3%A9%20b%20.png HTTP/1.1" in connect.return_value.sendall.call_args.args[0]
-
-
-def test_requests_carry_the_callers_headers():
-    with mock.patch("socket.create_connection") as connect:
-        connect.return_value.makefile.return_value = io.BytesIO(b"HTTP/1.1 200 OK\r\n\r\n")
-        http_get("http://host.example/", headers={"user-agent": "collector/2", "Accept": "image/*"})
-    sent = connect.return_value.sendall.call_args.args[0].split(b"\r\n")
-    assert {b"User-Agent: collector/2", b"Accept: image/*"} <= set(sent)
-
-
-def test_jobs_pass_their_settings_to_the_live_fetcher(spark, odd_dir):
-    recorded = recorded_web(load_table(spark, odd_dir, "web_responses"))
-    with mock.patch.object(acquisition, "live_web", return_value=recorded) as made:
-        acquisition.fetch_image_urls(spark, odd_dir, live={"tasks": 3, "headers": {"Accept": "image/*"}})
-    made.assert_called_once_with(tasks=3, headers={"Accept": "image/*"})
-
-
-def test_urls_from_data_cannot_read_local_files():
-    assert http_get(Path(__file__).as_uri()) == http_get("no url") == Answer(None)
+def test_a_batch_opens_only_the_table_files_that_hold_its_names(spark, tmp_path):
+    for no in range(4):
+        part = from_rows(spark, [(f"{no} é.png", MOMENT, bytes([no]) * 9)], SCHEMAS["image_files"])
+        part.write.parquet(str(tmp_path / "in put" / "image_files.parquet"), mode="append")
+    found = load_named_images(
+        spark, str(tmp_path / "in put"), from_rows(spark, [("2 é.png",), ("x",)], "file_name string")
+    )
+    assert found.collect() == [("2 é.png", bytes([2]) * 9)]
+    scan = found._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 1
+
+
+def test_names_from_the_queue_are_looked_up_within_a_plain_folder(spark, make_input):
+    # The names that try to leave the folder are made up for the test.
+    names = ["a.png", "_deep/b.png", "_deep", "never.png", "../secret", "/a.png", "a.png/x", "\0", "x" * 300]
+    data_dir = make_input(queue_messages=list(enumerate(map(json.dumps, names))))
+    write_folder(Path(data_dir), dict.fromkeys(["image_files/a.png", "image_files/_deep/b.png", "secret"], RED_DOT))
+    found = acquisition.stream_image_metadata(spark, data_dir).select("file_name", "outcome")
+    assert_rows(found, [(name, "ok" if name in names[:2] else "missing") for name in names])
+    assert_rows(acquisition.stream_store_once(spark, data_dir).select("file_name"), [(name,) for name in names[:2]])

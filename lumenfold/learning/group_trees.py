@@ -1,4 +1,4 @@
-"""Fully grown two-class decision trees on coded features: one for a table, or one for each of millions of groups.
+"""A fully grown two-class decision tree on coded features for each of millions of groups.
 
 Spark first counts each group's examples per distinct feature combination, so a group's size is bounded
 by the features' vocabularies and not by its rows. All trees of an Arrow batch then grow together, a
@@ -6,76 +6,15 @@ level at a time.
 """
 
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumenfold.learning.blocks import matrix
-from lumenfold.learning.models import FEATURES, ArrayModel, Examples
-from lumenfold.operators.sets import append_rows
+from lumenfold.learning.growing import grow_levels
 from lumenfold.operators.sizes import partition_for_work
-from lumenfold.sources.folders import materialize
-from lumenfold.sources.local import from_rows
-
-_COUNTS = ("negatives", "positives")
-_SPLITS = "node bigint, left bigint, feature bigint, threshold double"
-_SUBTREES = f"{_SPLITS}, negatives double, positives double, no bigint"
-
-
-def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each run of equal values starts, and the run of each value."""
-    opens = np.diff(ordered, prepend=-1) != 0
-    return np.flatnonzero(opens), opens.cumsum() - 1
-
-
-def _best_cuts(node: np.ndarray, values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's greatest Gini decrease on one feature, or -1 if it is constant there, and its threshold."""
-    order = np.lexsort((values, node))
-    values, counts = values[order], counts[order]
-    starts, node = _runs(node[order])
-    running = counts.cumsum(axis=0)
-    left = running - (running - counts)[starts][node]
-    right = np.add.reduceat(counts, starts)[node] - left
-    following = np.roll(values, -1)
-    left_size, right_size = left.sum(axis=1), right.sum(axis=1)
-    imbalance = left[:, 0] * right[:, 1] - left[:, 1] * right[:, 0]
-    gains = np.divide(
-        2 * imbalance**2,
-        left_size * right_size * (left_size + right_size),
-        out=np.full(len(values), -1.0),
-        where=(right_size > 0) & (following > values),
-    )
-    best = np.lexsort((-gains, node))[starts]
-    return gains[best], (values[best] + following[best]) / 2
-
-
-class _Level(NamedTuple):
-    """The nodes of one depth. Node `i` of the next depth is on the `side[i]` of node `parent[i]` of this one."""
-
-    totals: np.ndarray
-    inner: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    gain: np.ndarray
-    parent: np.ndarray
-    side: np.ndarray
-
-
-def _levels(node: np.ndarray, features: np.ndarray, counts: np.ndarray) -> Iterator[_Level]:
-    """Split from the roots down, until each leaf has one class or one combination."""
-    while len(node):
-        totals = np.column_stack([np.bincount(node, column) for column in counts.T])
-        gains, thresholds = np.stack([_best_cuts(node, values, counts) for values in features.T], axis=2)
-        feature = gains.argmax(axis=1)
-        gain, threshold = (each[np.arange(len(feature)), feature] for each in (gains, thresholds))
-        inner = (gain >= 0) & totals.all(axis=1)
-        node, features, counts = (each[inner[node]] for each in (node, features, counts))
-        goes_right = features[np.arange(len(node)), feature[node]] > threshold[node]
-        children, node = np.unique(2 * node + goes_right, return_inverse=True)
-        yield _Level(totals, inner, feature, threshold, gain, *np.divmod(children, 2))
 
 
 def grow_trees(
@@ -90,7 +29,7 @@ def grow_trees(
     trees = tree.max() + 1
     correct, verdicts, decreases = np.zeros(trees), np.zeros(trees, bool), np.zeros((trees, features.shape[1]))
     owner, holds_probe = np.arange(trees), np.ones(trees, bool)
-    for totals, inner, feature, threshold, gain, parent, side in _levels(tree, features, counts):
+    for totals, inner, feature, threshold, gain, parent, side in grow_levels(tree, features, counts):
         np.add.at(correct, owner[~inner], totals[~inner].max(axis=1))
         np.add.at(decreases, (owner[inner], feature[inner]), gain[inner])
         answered = holds_probe & ~inner
@@ -100,113 +39,6 @@ def grow_trees(
     return correct.astype(np.int64), verdicts, decreases / np.where(overall > 0, overall, 1)
 
 
-def _table_cuts(cells: DataFrame) -> DataFrame:
-    """The feature and threshold that `_levels` would choose, for each node that has any, found by Spark."""
-    by_value = (
-        cells.select("node", F.posexplode(FEATURES).alias("feature", "value"), *_COUNTS)
-        .groupBy("node", "feature", "value")
-        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
-    )
-    feature = Window.partitionBy("node", "feature")
-    ascending = feature.orderBy("value")
-    left = [F.sum(name).over(ascending) for name in _COUNTS]
-    right = [F.sum(name).over(feature) - part for name, part in zip(_COUNTS, left, strict=True)]
-    left_size, right_size = left[0] + left[1], right[0] + right[1]
-    imbalance = left[0] * right[1] - left[1] * right[0]
-    gain = F.try_divide(2 * imbalance * imbalance, left_size * right_size * (left_size + right_size))
-    threshold = (F.col("value") + F.lead("value").over(ascending)) / 2
-    return (
-        by_value.withColumns({"loss": -gain, "threshold": threshold})
-        .dropna(subset=["loss", "threshold"])
-        .groupBy("node")
-        .agg(F.min(F.struct("loss", "feature", "threshold")).alias("best"))
-        .select("node", "best.feature", "best.threshold")
-    )
-
-
-def _grow_subtree(cells: pa.Table) -> pa.Table:
-    """Rows of `_SUBTREES` from all combinations of one `node`, which is `no` 0 of its subtree."""
-    features, counts = matrix(cells[FEATURES].combine_chunks()), np.column_stack([cells[name] for name in _COUNTS])
-    nodes = _Level(*map(np.concatenate, zip(*_levels(np.zeros(len(cells), int), features, counts), strict=True)))
-    return pa.table(
-        {
-            "node": np.full(len(nodes.inner), cells["node"][0].as_py()),
-            # Nodes are numbered level by level, so the children of the n-th inner node are 2n - 1 and 2n.
-            "left": (2 * nodes.inner.cumsum() - 1) * nodes.inner,
-            "feature": nodes.feature,
-            "threshold": nodes.threshold,
-            **dict(zip(_COUNTS, nodes.totals.T, strict=True)),
-            "no": np.arange(len(nodes.inner)),
-        }
-    )
-
-
-def _split_large_nodes(cells: DataFrame, task_combinations: int) -> tuple[np.ndarray, DataFrame]:
-    """The top of the tree as `[node, (left, feature, threshold, *counts)]`, and the cells of its unfinished leaves."""
-    top, unfinished = {}, []
-    while True:
-        cells = materialize(cells)
-        level = cells.groupBy("node").agg(F.count("*"), *map(F.sum, _COUNTS)).collect()
-        top |= {node: [0, 0, 0, *totals] for node, _, *totals in level}
-        small = [node for node, size, *_ in level if size <= task_combinations]
-        large = [node for node, size, *totals in level if size > task_combinations and all(totals)]
-        unfinished.append(cells.where(F.col("node").isin(small)))
-        cuts = sorted(_table_cuts(cells.where(F.col("node").isin(large))).collect()) if large else []
-        if not cuts:
-            return np.array([top[node] for node in range(len(top))], float), append_rows(*unfinished)
-        splits = [(node, len(top) + 2 * no, *cut) for no, (node, *cut) in enumerate(cuts)]
-        for node, *split in splits:
-            top[node][:3] = split
-        goes_right = F.get(FEATURES, F.col("feature").cast("int")) > F.col("threshold")
-        divided = cells.join(F.broadcast(from_rows(cells.sparkSession, splits, _SPLITS)), "node")
-        cells = divided.select((F.col("left") + goes_right.cast("int")).alias("node"), FEATURES, *_COUNTS)
-
-
-def _grafted(top: np.ndarray, subtrees: pa.Table) -> np.ndarray:
-    """The nodes of `top`, in which the root of each subtree takes its leaf's place, followed by all the others."""
-    subtrees = subtrees.sort_by([("node", "ascending"), ("no", "ascending")])
-    leaf, *columns, no = (column.to_numpy() for column in subtrees.columns)
-    nodes = np.column_stack(columns)
-    nodes[:, 0] += (len(top) - 1 + np.cumsum(no > 0) - no) * (nodes[:, 0] > 0)
-    whole = np.concatenate([top, nodes[no > 0]])
-    whole[leaf[no == 0]] = nodes[no == 0]
-    return whole
-
-
-class FullTree(ArrayModel):
-    """A two-class Gini tree without a limit on its depth or thresholds, for features of few distinct values.
-
-    MLlib's tree stops at depth 30 and where no split gains, so it may overrule the majority of a combination.
-    """
-
-    @classmethod
-    def fit(cls, examples: Examples, task_combinations: int = 1_000_000) -> "FullTree":
-        """Spark counts all examples per combination of features, and only the finished nodes are collected.
-
-        Nodes of more than `task_combinations` are split by Spark, a level at a time. Each smaller one grows to
-        its leaves in one task. The setting does not change the splits.
-        """
-        weight = F.col(examples.weight) if examples.weight else F.lit(1)
-        of_class = (F.when(examples.classes.number(examples.label) == no, weight).otherwise(0) for no in (0, 1))
-        sums = (F.sum(own).cast("double").alias(name) for own, name in zip(of_class, _COUNTS, strict=True))
-        counted = examples.rows.groupBy(F.col(FEATURES).cast("array<double>").alias(FEATURES)).agg(*sums)
-        cells = counted.select(F.lit(0).cast("bigint").alias("node"), "*")
-        top, unfinished = _split_large_nodes(cells, task_combinations)
-        if not len(top):
-            return cls(examples.classes, {})
-        nodes = _grafted(top, unfinished.groupBy("node").applyInArrow(_grow_subtree, _SUBTREES).toArrow())
-        parameters = {"left": nodes[:, 0], "feature": nodes[:, 1], "threshold": nodes[:, 2], "totals": nodes[:, 3:]}
-        return cls(examples.classes, parameters)
-
-    def scores(self, features: np.ndarray) -> np.ndarray:
-        left, feature = (self.parameters[name].astype(int) for name in ("left", "feature"))
-        node = np.zeros(len(features), int)
-        while len(moving := np.flatnonzero(left[node])):
-            at = node[moving]
-            node[moving] = left[at] + (features[moving, feature[at]] > self.parameters["threshold"][at])
-        return self.parameters["totals"][node]
-
-
 def tree_per_group(df: DataFrame, group: str, features: str, positive: Column, probe: Sequence[float]) -> DataFrame:
     """Each group's `examples`, `train_correct`, `probe_positive` and feature `importances`."""
 

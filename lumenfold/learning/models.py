@@ -40,6 +40,13 @@ class Classes:
     def label(self, number: ColumnOrName) -> Column:
         return F.get(self._listed(), as_column(number).cast("int"))
 
+    def table(self, spark: SparkSession) -> DataFrame:
+        return from_rows(spark, enumerate(self.values), f"class_no int, label {self.data_type}")
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Self:
+        return cls([label for _, label in sorted(table.collect())], dict(table.dtypes)["label"])
+
 
 @dataclass(frozen=True)
 class Examples:

@@ -9,28 +9,39 @@ from pyspark.sql import functions as F
 
 from lumenfold.functions.columns import all_of
 from lumenfold.functions.numbers import is_finite
-from lumenfold.learning.models import FEATURES, ArrayModel, Classes, Estimator, Examples, fit_together
+from lumenfold.learning.models import FEATURES, MAX_CLASSES, ArrayModel, Classes, Estimator, Examples, fit_together
 from lumenfold.learning.scaling import Scaler
+from lumenfold.learning.table_trees import DeepTree, TableTree
 from lumenfold.learning.trees import TreeModel, Trees
 from lumenfold.operators.concurrency import concurrently
-from lumenfold.sources.local import from_rows
 from lumenfold.sources.store import Store
 
-Estimators = Mapping[str, Estimator | Trees]
+AnyEstimator = Estimator | Trees | DeepTree
+AnyModel = ArrayModel | TreeModel | TableTree
+Estimators = Mapping[str, AnyEstimator]
 
 
 @dataclass(frozen=True)
 class Panel:
     scaler: Scaler
     classes: Classes
-    models: Mapping[str, ArrayModel | TreeModel]
+    models: Mapping[str, AnyModel]
 
     @classmethod
-    def fit(cls, rows: DataFrame, key: str, measures: Sequence[str], label: str, estimators: Estimators) -> "Panel":
+    def fit(
+        cls,
+        rows: DataFrame,
+        key: str,
+        measures: Sequence[str],
+        label: str,
+        estimators: Estimators,
+        max_classes: int = MAX_CLASSES,
+    ) -> "Panel":
         """Standardize the measures and fit all models. Those that are no trees share their passes."""
         scaler = Scaler.fit(rows, measures)
-        examples = Examples.of(rows.select(key, label, scaler.standardized().alias(FEATURES)), [key], label)
-        trees = {name: estimator for name, estimator in estimators.items() if isinstance(estimator, Trees)}
+        scaled = rows.select(key, label, scaler.standardized().alias(FEATURES))
+        examples = Examples.of(scaled, [key], label, max_classes=max_classes)
+        trees = {name: estimator for name, estimator in estimators.items() if not isinstance(estimator, Estimator)}
         others = {name: estimator for name, estimator in estimators.items() if name not in trees}
         together, *grown = concurrently(
             rows.sparkSession,
@@ -50,11 +61,12 @@ class Panel:
 
         def write(pending: str) -> None:
             parts = Store(spark, pending)
-            classes = from_rows(spark, enumerate(self.classes.values), f"class_no int, label {self.classes.data_type}")
-            tables = {"scaling": self.scaler.table(spark), "classes": classes}
+            tables = {"scaling": self.scaler.table(spark), "classes": self.classes.table(spark)}
             for part, model in self.models.items():
                 if isinstance(model, ArrayModel):
                     tables[f"{part}_model"] = model.table(spark)
+                elif isinstance(model, TableTree):
+                    model.save(parts, f"{part}_model", self._measures)
                 elif model.fitted is not None:
                     parts.publish_with(f"{part}_model", model.fitted.save)
             parts.publish_all(tables)
@@ -64,10 +76,11 @@ class Panel:
     @classmethod
     def load(cls, store: Store, name: str, estimators: Estimators) -> "Panel":
         parts = Store(store.spark, store.current_path(name))
-        labels = parts.current("classes")
-        classes = Classes([label for _, label in sorted(labels.collect())], dict(labels.dtypes)["label"])
+        classes = Classes.from_table(parts.current("classes"))
 
-        def restore(part: str, estimator: Estimator | Trees) -> ArrayModel | TreeModel:
+        def restore(part: str, estimator: AnyEstimator) -> AnyModel:
+            if isinstance(estimator, DeepTree):
+                return TableTree.load(parts, part)
             if isinstance(estimator, Trees):
                 return estimator.load(parts, part, classes)
             return estimator.model_type.from_table(parts.current(part))

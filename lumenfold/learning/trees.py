@@ -105,7 +105,8 @@ class Trees:
     """A single tree on all features, or a forest of several on bootstrap samples and random features.
 
     MLlib keeps the growing tree in the application, and with noisy labels a deep tree has about one node per
-    ten rows. `max_rows` bounds that by training on a random sample of about so many; by default all rows train.
+    ten rows. So keep these shallow, and use `table_trees.DeepTree` for a deep one. For a deep forest, `max_rows` trains
+    on a random sample of about so many; by default all rows train.
     """
 
     trees: int = 1

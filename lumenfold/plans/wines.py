@@ -1,7 +1,9 @@
-"""Jobs on laboratory measures of wines: statistics, features, regression and classifiers."""
+"""Jobs on laboratory measures of wines: statistics, features, regression and classifiers.
+
+The classifiers keep the cultivars in the application, so more than `max_classes` of them are an error.
+"""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +13,7 @@ from lumenfold.functions.columns import all_of
 from lumenfold.functions.draws import SEED
 from lumenfold.functions.numbers import is_finite
 from lumenfold.learning.experiments import compare_models, publish_scores
-from lumenfold.learning.models import FEATURES, Estimator, Examples, fit_together
+from lumenfold.learning.models import FEATURES, MAX_CLASSES, ArrayModel, Examples, fit_together
 from lumenfold.learning.neural import NeuralNetwork
 from lumenfold.learning.panel import Panel
 from lumenfold.learning.perceptron import Perceptron
@@ -19,7 +21,8 @@ from lumenfold.learning.regression import linear_regression
 from lumenfold.learning.scaling import Scaler, polynomial_terms
 from lumenfold.learning.splits import ceil_percent, floor_percent, ordered_split, random_split
 from lumenfold.learning.svm import KERNELS, SupportVectors
-from lumenfold.learning.trees import TreeModel, Trees
+from lumenfold.learning.table_trees import DeepTree
+from lumenfold.learning.trees import Trees
 from lumenfold.operators.charts import scatter_grid
 from lumenfold.operators.concurrency import concurrently
 from lumenfold.operators.describe import describe_numeric
@@ -32,7 +35,7 @@ from lumenfold.sources.tables import MEASURES, load_table
 
 KEY, LABEL = "sample_id", "cultivar"
 CLASSIFIERS = {
-    "decision_tree": Trees(),
+    "decision_tree": DeepTree(max_depth=30),
     "random_forest": Trees(trees=10, max_depth=2),
     "perceptron": Perceptron(rate=0.1, max_epochs=100),
     "mlp": NeuralNetwork(),
@@ -50,27 +53,28 @@ def _checked_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return check(samples, no_cultivar=F.isnotnull(LABEL), incomplete_measures=_is_measured())
 
 
-def _all_examples(spark: SparkSession, data_dir: str) -> Examples:
+def _all_examples(spark: SparkSession, data_dir: str, max_classes: int) -> Examples:
     usable = accepted(_checked_samples(spark, data_dir))
-    return Examples.of(usable.withColumn(FEATURES, F.array(*MEASURES)), [KEY], LABEL)
+    return Examples.of(usable.withColumn(FEATURES, F.array(*MEASURES)), [KEY], LABEL, max_classes=max_classes)
 
 
 def _classify(
-    spark: SparkSession, data_dir: str, output_dir: str | None, name: str, estimator: Estimator | Trees
+    spark: SparkSession, data_dir: str, output_dir: str | None, name: str, classifier: str, max_classes: int
 ) -> DataFrame:
     """Split each cultivar 70 to 30, standardize, fit, predict every usable sample, and publish the test results."""
     store, samples = Store(spark, output_dir), _checked_samples(spark, data_dir)
-    split = random_split(accepted(samples), KEY, ceil_percent(70), strata=LABEL)
+    split = random_split(accepted(samples), KEY, ceil_percent(70), strata=LABEL, max_strata=max_classes)
     scaler = Scaler.fit(split.train, MEASURES)
     features = scaler.standardized()
-    model = estimator.fit(Examples.of(split.train.withColumn(FEATURES, features), [KEY], LABEL))
+    examples = Examples.of(split.train.withColumn(FEATURES, features), [KEY], LABEL, max_classes=max_classes)
+    model = CLASSIFIERS[classifier].fit(examples)
 
-    predicted = model.predict(split.labelled.withColumn(FEATURES, features))
-    predictions = store.publish(f"{name}_predictions", predicted.select(KEY, LABEL, "split_name", "predicted"))
-    if isinstance(model, TreeModel):
-        fitted = {"nodes": model.save(store, f"{name}_model", MEASURES)}
-    else:
+    predicted = model.predict(split.labelled.select(KEY, LABEL, "split_name", features.alias(FEATURES)))
+    predictions = store.publish(f"{name}_predictions", predicted.drop(FEATURES))
+    if isinstance(model, ArrayModel):
         fitted = {"model": model.table(spark)}
+    else:
+        fitted = {"nodes": model.save(store, f"{name}_model", MEASURES)}
     tested = predictions.where("split_name = 'test'")
     publish_scores(store, name, tested, LABEL, scaling=scaler.table(spark), rejected=rejected(samples), **fitted)
     return predictions
@@ -125,44 +129,57 @@ def wine_multiple_regression(spark: SparkSession, data_dir: str, *, target: str
 
 @job
 def wine_decision_tree(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_rows: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_classes: int = MAX_CLASSES
 ) -> DataFrame:
     """Tell the cultivars apart with a fully grown decision tree.
 
     As in all wine models, a sample is usable with a cultivar and eight finite measures, a random 70% of
-    each cultivar train, and the result has the `predicted` cultivar of every usable sample. `max_rows` bounds
-    the training rows, and with them the size of the tree.
+    each cultivar train, and the result has the `predicted` cultivar of every usable sample. The tree stays a table,
+    so it may have any size.
     """
-    return _classify(spark, data_dir, output_dir, "wine_tree", replace(CLASSIFIERS["decision_tree"], max_rows=max_rows))
+    return _classify(spark, data_dir, output_dir, "wine_tree", "decision_tree", max_classes)
 
 
 @job
-def wine_random_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def wine_random_forest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_classes: int = MAX_CLASSES
+) -> DataFrame:
     """Tell the cultivars apart with ten shallow trees."""
-    return _classify(spark, data_dir, output_dir, "wine_forest", CLASSIFIERS["random_forest"])
+    return _classify(spark, data_dir, output_dir, "wine_forest", "random_forest", max_classes)
 
 
 @job
-def wine_perceptron(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def wine_perceptron(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_classes: int = MAX_CLASSES
+) -> DataFrame:
     """Tell the cultivars apart with a perceptron."""
-    return _classify(spark, data_dir, output_dir, "wine_perceptron", CLASSIFIERS["perceptron"])
+    return _classify(spark, data_dir, output_dir, "wine_perceptron", "perceptron", max_classes)
 
 
 @job
-def wine_mlp(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def wine_mlp(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_classes: int = MAX_CLASSES
+) -> DataFrame:
     """Tell the cultivars apart with a neural network."""
-    return _classify(spark, data_dir, output_dir, "wine_mlp", CLASSIFIERS["mlp"])
+    return _classify(spark, data_dir, output_dir, "wine_mlp", "mlp", max_classes)
 
 
 @job
-def wine_kernel_svm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def wine_kernel_svm(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_classes: int = MAX_CLASSES
+) -> DataFrame:
     """Tell the cultivars apart with an RBF support vector classifier."""
-    return _classify(spark, data_dir, output_dir, "wine_svm", CLASSIFIERS["kernel_svm"])
+    return _classify(spark, data_dir, output_dir, "wine_svm", "kernel_svm", max_classes)
 
 
 @job
 def score_unlabelled_wines(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, stages: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    stages: Sequence[str] | None = None,
+    max_classes: int = MAX_CLASSES,
 ) -> DataFrame:
     """Train five classifiers on the labelled samples, and apply them as saved to the samples without a cultivar.
 
@@ -174,7 +191,7 @@ def score_unlabelled_wines(
 
     def train() -> None:
         labelled = accepted(_checked_samples(spark, data_dir))
-        Panel.fit(labelled, KEY, MEASURES, LABEL, CLASSIFIERS).save(store, "wine_models")
+        Panel.fit(labelled, KEY, MEASURES, LABEL, CLASSIFIERS, max_classes).save(store, "wine_models")
 
     def score() -> None:
         unlabelled = load_table(spark, data_dir, "wine_samples").where(F.isnull(LABEL))
@@ -185,13 +202,15 @@ def score_unlabelled_wines(
 
 
 @job
-def compare_svm_kernels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def compare_svm_kernels(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_classes: int = MAX_CLASSES
+) -> DataFrame:
     """Compare linear, RBF and polynomial support vector classifiers on one split. All fits share their passes."""
     split = random_split(accepted(_checked_samples(spark, data_dir)), KEY, floor_percent(67))
     features = Scaler.fit(split.train, MEASURES).unit_ranged()
     train, test = (rows.select(KEY, LABEL, features.alias(FEATURES)) for rows in (split.train, split.test))
     estimators = {kernel: SupportVectors(kernel, gamma=10) for kernel in KERNELS}
-    fitted = fit_together(Examples.of(train, [KEY], LABEL), estimators)
+    fitted = fit_together(Examples.of(train, [KEY], LABEL, max_classes=max_classes), estimators)
 
     models = {(kernel,): model for (kernel, _), model in fitted.items()}
     scores = compare_models(Store(spark, output_dir), "kernels", models, ["kernel"], test, LABEL)
@@ -202,24 +221,26 @@ def compare_svm_kernels(spark: SparkSession, data_dir: str, output_dir: str | No
 
 @job
 def decision_tree_nodes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_depth: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    max_depth: int = 3,
+    max_classes: int = MAX_CLASSES,
 ) -> DataFrame:
     """Fit a small tree to all usable samples and list its nodes, in place of a drawing."""
-    tree = Trees(max_depth=max_depth).fit(_all_examples(spark, data_dir))
+    tree = Trees(max_depth=max_depth).fit(_all_examples(spark, data_dir, max_classes))
     return tree.save(Store(spark, output_dir), "small_tree_model", MEASURES).drop("tree_no")
 
 
 @job
 def feature_importance(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_rows: int | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_classes: int = MAX_CLASSES
 ) -> DataFrame:
-    """Rank the measures by their share of the impurity decrease, in a tree and in a forest.
-
-    With `max_rows`, both learn from a random sample of about so many of the `rows_used`.
-    """
-    store, examples = Store(spark, output_dir), _all_examples(spark, data_dir)
+    """Rank the measures by their share of the impurity decrease, in a tree and in a forest."""
+    store, examples = Store(spark, output_dir), _all_examples(spark, data_dir, max_classes)
 
-    def importances(name: str, estimator: Trees) -> DataFrame:
+    def importances(name: str, estimator: DeepTree | Trees) -> DataFrame:
         model = estimator.fit(examples)
         store.publish(f"{name}_nodes", model.save(store, f"{name}_model", MEASURES))
         return model.importances(spark, MEASURES).select(
@@ -229,5 +250,5 @@ def feature_importance(
             "importance",
         )
 
-    models = {"tree": Trees(max_rows=max_rows), "forest": Trees(trees=10, max_depth=3, max_rows=max_rows)}
+    models = {"tree": CLASSIFIERS["decision_tree"], "forest": Trees(trees=10, max_depth=3)}
     return append_rows(*concurrently(spark, *(partial(importances, *model) for model in models.items())))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumenfold.learning.encoding import CodeBook
-from lumenfold.learning.group_trees import FullTree
 from lumenfold.learning.kmeans import Clustering
 from lumenfold.learning.models import FEATURES
+from lumenfold.learning.table_trees import DeepTree, TableTree
 from lumenfold.operators.concurrency import concurrently
 from lumenfold.recommend.clusters import cluster_photos
 from lumenfold.recommend.favorites import weighted_examples
@@ -25,7 +25,7 @@ class PhotoScorer:
 
     book: CodeBook
     clustering: Clustering
-    tree: FullTree
+    tree: TableTree
 
     @classmethod
     def fit(cls, opinions: Opinions, k: int, starts: int) -> "PhotoScorer":
@@ -34,18 +34,19 @@ class PhotoScorer:
         (_, clustering), tree = concurrently(
             coded.sparkSession,
             lambda: cluster_photos(coded, k, starts),
-            lambda: FullTree.fit(weighted_examples(opinions.examples, coded)),
+            lambda: DeepTree().fit(weighted_examples(opinions.examples, coded)),
         )
         return cls(book, clustering, tree)
 
     def save(self, store: Store, name: str) -> None:
         """Publish the three parts as one version, so that a reader never mixes two trainings."""
-        tables = {
-            _CODES: self.book.table,
-            _CENTERS: self.clustering.table(store.spark),
-            _TREE: self.tree.table(store.spark),
-        }
-        store.publish_with(name, lambda pending: Store(store.spark, pending).publish_all(tables))
+
+        def write(pending: str) -> None:
+            parts = Store(store.spark, pending)
+            parts.publish_all({_CODES: self.book.table, _CENTERS: self.clustering.table(store.spark)})
+            self.tree.save(parts, _TREE, list(photo_slots()))
+
+        store.publish_with(name, write)
 
     @classmethod
     def load(cls, store: Store, name: str) -> "PhotoScorer":
@@ -53,7 +54,7 @@ class PhotoScorer:
         return cls(
             CodeBook.from_table(saved.current(_CODES)),
             Clustering.from_table(saved.current(_CENTERS)),
-            FullTree.from_table(saved.current(_TREE)),
+            TableTree.load(saved, _TREE),
         )
 
     def score(self, photos: DataFrame) -> DataFrame:
@@ -65,14 +66,13 @@ class PhotoScorer:
         texts = photos.select("photo_id", *(value.alias(name) for name, value in slots.items()))
         unseen = F.filter(F.array(*slots), lambda _, position: F.get("codes", position).isNull())
         is_known = F.size("unseen_values") == 0
-        return (
-            self.book.encode_list(texts, list(slots), strict=False)
-            .withColumns({"unseen_values": unseen, FEATURES: F.transform("codes", F.zeroifnull)})
-            .select(
-                "photo_id",
-                "codes",
-                F.when(is_known, self.clustering.center(self.clustering.assign(FEATURES))).alias("center"),
-                F.when(is_known, self.tree.prediction()).alias("prediction"),
-                "unseen_values",
-            )
+        coded = self.book.encode_list(texts, list(slots), strict=False).withColumns(
+            {"unseen_values": unseen, FEATURES: F.transform("codes", F.zeroifnull)}
+        )
+        return self.tree.predict(coded.drop(*slots), "prediction").select(
+            "photo_id",
+            "codes",
+            F.when(is_known, self.clustering.center(self.clustering.assign(FEATURES))).alias("center"),
+            F.when(is_known, F.col("prediction")).alias("prediction"),
+            "unseen_values",
         )

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from lumenfold.learning.blocks import Blocks
+from lumenfold.learning.table_trees import DeepTree
 from lumenfold.learning.trees import Trees
 from lumenfold.plans.feedback import cluster_users_by_taste
 from lumenfold.plans.recommendations import score_new_photos
@@ -70,9 +71,13 @@ def test_saved_wine_models_agree_with_the_nearest_mean_on_later_samples(spark, d
     assert [row[:2] for row in first] == sorted((no, name) for no in unlabelled for name in CLASSIFIERS)
 
     later = make_input(wine_samples=[row | {"cultivar": None} for row in read_table(data_dir, "wine_samples")])
-    with mock.patch.object(Blocks, "train") as passes, mock.patch.object(Trees, "fit") as trees:
+    with (
+        mock.patch.object(Blocks, "train") as passes,
+        mock.patch.object(Trees, "fit") as trees,
+        mock.patch.object(DeepTree, "fit") as deep_trees,
+    ):
         scored = score_unlabelled_wines(spark, later, output_dir, stages=["score"])
-    assert not passes.called and not trees.called
+    assert not passes.called and not trees.called and not deep_trees.called
     assert [row for row in rows(scored) if pd.isna(samples["cultivar"][row[0]])] == first
 
     train = samples.dropna()

@@ -1,31 +1,43 @@
-"""The whole image recommender, as stages that talk to each other only through published tables."""
+"""The whole image recommender, as stages that talk to each other only through published tables.
+
+Photos come from the catalog, from exported annotations and from downloads, so these tables know them by `file_name`.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenfold.functions.colors import from_hex, nearest_color
 from lumenfold.images.acquisition import QUEUE, QUEUE_SCHEMA, announce
-from lumenfold.images.catalog import catalog_changes, chart_facets, facet_counts, merge_tags, overlay
+from lumenfold.images.catalog import catalog_changes, chart_facets, facet_counts, merge_tags
 from lumenfold.images.metadata import taken_year
 from lumenfold.images.palettes import color_words, palette_entries
-from lumenfold.operators.joins import join_lookup
-from lumenfold.plans.acquisition import Live, all_images, download_city_images
+from lumenfold.operators.joins import join_lookup, only_new
+from lumenfold.operators.ordering import number_rows
+from lumenfold.operators.ranking import latest_per_key
+from lumenfold.operators.sets import append_rows
+from lumenfold.plans.acquisition import Live, all_images, download_city_images, named_images
 from lumenfold.plans.catalog import annotate_into, exported_changes, merged_catalog
 from lumenfold.plans.recommendations import all_lists, backtest
 from lumenfold.plans.registry import job, run_stages
-from lumenfold.recommend.feedback import Opinions, known_verdicts
+from lumenfold.recommend.feedback import RECENCY, Opinions, is_favorite
 from lumenfold.recommend.profiles import liked_facet_counts, preference_profiles
 from lumenfold.sources.annotations import RECORD_SCHEMA, typed_annotations
+from lumenfold.sources.folders import materialize
+from lumenfold.sources.local import from_rows
 from lumenfold.sources.store import Store
 from lumenfold.sources.tables import load_table, table_path
 from lumenfold.streaming.images import extract_metadata, metadata_outcomes
 from lumenfold.streaming.runner import finish, follow_table
 
 STAGES = ("collect", "annotate", "catalog", "profile", "chart", "recommend", "test")
-RECOMMENDATIONS_SCHEMA = "user_id bigint, rec_rank int, photo_id bigint, file_name string, score double"
+REPORT_SCHEMA = (
+    "file_name string, origin string, size_class string, orientation string, main_color string, likes bigint, "
+    "collaborative_offers bigint, hybrid_offers bigint, hybrid_score double"
+)
 
 
 @dataclass(frozen=True)
@@ -39,34 +51,40 @@ class Recommender:
     def _input(self, name: str) -> DataFrame:
         return load_table(self.store.spark, self.data_dir, name)
 
-    def _images(self) -> DataFrame:
-        return all_images(self.store, self.data_dir)
+    def _named_feedback(self) -> DataFrame:
+        """The feedback on photos under their names and, where the input has that table, that on downloaded images."""
+        names = self._input("photos").select("photo_id", "file_name")
+        sources = [join_lookup(self._input("photo_feedback"), names, "photo_id", "left").drop("photo_id")]
+        if table_path(self.store.spark, self.data_dir, "image_feedback").exists():
+            sources.append(self._input("image_feedback"))
+        return append_rows(*(rows.withColumn("precedence", F.lit(no)) for no, rows in enumerate(sources)))
+
+    def _photos(self) -> DataFrame:
+        """The recommenders break ties by `photo_id`. Here that is the rank of the name, so ties follow the names."""
+        return self.store.current("catalog").withColumn("photo_id", F.col("name_rank"))
 
-    def _feedback(self, photos: DataFrame) -> DataFrame:
-        """The feedback on photos and, where the input has that table, on downloaded images under their catalog ids."""
-        feedback = self._input("photo_feedback")
-        if not table_path(self.store.spark, self.data_dir, "image_feedback").exists():
-            return feedback
-        on_images = join_lookup(self._input("image_feedback"), photos.select("file_name", "photo_id"), "file_name")
-        return feedback.unionByName(on_images.drop("file_name"))
+    def _numbered(self, table: str, how: str = "inner") -> DataFrame:
+        return join_lookup(self.store.current(table), self._photos().select("file_name", "photo_id"), "file_name", how)
 
     def _opinions(self) -> Opinions:
-        return Opinions(self.store.current("catalog"), self.store.current("latest_verdicts"))
+        return Opinions(self._photos(), materialize(self._numbered("latest_verdicts").drop("file_name")))
 
     def collect(self) -> None:
         """Download new pictures, announce all stored ones, and extract their metadata from the queue."""
         download_city_images(self.store.spark, self.data_dir, self.store.root.path, live=self.live)
-        announce(self.store, self._images())
-        finish(extract_metadata(self.store, follow_table(self.store, QUEUE, QUEUE_SCHEMA), self._images))
+        announce(self.store, all_images(self.store, self.data_dir))
+        queue = follow_table(self.store, QUEUE, QUEUE_SCHEMA)
+        finish(extract_metadata(self.store, queue, partial(named_images, self.store, self.data_dir)))
 
     def annotate(self) -> None:
-        """Find each image's colors and tags."""
-        annotate_into(self.store, self._images(), self._input("graph_triples"))
+        """Find each image's colors and tags, and read the exported annotations."""
+        annotate_into(self.store, all_images(self.store, self.data_dir), self._input("graph_triples"))
+        self.store.publish("exported_changes", exported_changes(self.store, self.data_dir))
 
     def catalog(self) -> None:
-        """Merge the annotated images, the exported annotations and the users' tags into the catalog.
+        """Merge the exported annotations into the catalog, and add the annotated images that it then still lacks.
 
-        Where an export and our own annotation describe the same file, the export has the last word.
+        A photo's `origin` is `kept`, `updated`, `inserted` or `annotated`. The users' tags are merged in too.
         """
         words = palette_entries(color_words(self.store.spark))
         colors = F.transform("dominant_colors", lambda color: nearest_color(from_hex(color), words)["color_name"])
@@ -74,15 +92,26 @@ class Recommender:
         cameras = metadata_outcomes(self.store).select(
             "file_name", "camera_model", taken_year("taken_text").alias("taken_year")
         )
-        own = catalog_changes(annotated, colors=F.array_distinct(colors)).join(cameras, "file_name", "left")
-        changes = overlay(own, exported_changes(self.store, self.data_dir), "full").drop("changed")
-        photos = merged_catalog(self.store, self.data_dir, changes)
-        self.store.publish("catalog", merge_tags(photos, self._feedback(photos)))
+        exported = self.store.current("exported_changes")
+        known = exported.select("file_name").union(self._input("photos").select("file_name"))
+        own = catalog_changes(only_new(annotated, known, "file_name"), colors=colors)
+        own = materialize(own.join(cameras, "file_name", "left"))
+
+        photos = (
+            merged_catalog(self.store, self.data_dir, append_rows(exported, own))
+            .join(own.select("file_name", F.lit("annotated").alias("origin")), "file_name", "left")
+            .withColumn("origin", F.coalesce("origin", "merge_action"))
+        )
+        photos = number_rows(materialize(photos), ["file_name"], "name_rank").rows
+        typed = join_lookup(self._named_feedback(), photos.select("file_name", "photo_id"), "file_name")
+        self.store.publish("catalog", merge_tags(photos, typed))
 
     def profile(self) -> None:
-        """Settle what each user thinks of each photo, and what the liked photos have in common."""
-        photos = self.store.current("catalog")
-        self.store.publish("latest_verdicts", known_verdicts(self._feedback(photos), photos))
+        """Pool the feedback, settle what each user thinks of each photo, and find what the liked ones share."""
+        pair = ["user_id", "file_name"]
+        pooled = latest_per_key(self._named_feedback(), [*pair, *RECENCY], ["precedence"]).drop("precedence")
+        pooled = self.store.publish("pooled_feedback", pooled)
+        self.store.publish("latest_verdicts", latest_per_key(pooled.drop("user_tags"), pair, RECENCY))
         self.store.publish("profiles", preference_profiles(self._opinions()))
 
     def chart(self) -> None:
@@ -96,15 +125,37 @@ class Recommender:
         )
 
     def recommend(self) -> None:
-        """Give each user a hybrid list of named photos."""
-        opinions = self._opinions()
-        named = join_lookup(all_lists(opinions)["hybrid"], opinions.photos.select("photo_id", "file_name"), "photo_id")
-        self.store.publish("recommendations", named)
+        """Give each user a content-based and a collaborative list, and their blend as the `recommendations`."""
+        names = self._photos().select("photo_id", "file_name")
+        lists = {
+            f"{kind}_lists": join_lookup(rows, names, "photo_id").drop("photo_id")
+            for kind, rows in all_lists(self._opinions()).items()
+        }
+        blended = lists.pop("hybrid_lists")
+        self.store.publish_all(lists)
+        self.store.publish("recommendations", blended)
 
     def test(self) -> None:
         """Measure the recommenders against later likes."""
-        opinions = self._opinions()
-        self.store.publish("evaluation", backtest(self._feedback(opinions.photos), opinions))
+        self.store.publish("evaluation", backtest(self._numbered("pooled_feedback", "left"), self._opinions()))
+
+    def report(self) -> DataFrame:
+        """Each photo of the catalog with its likes and its places on the lists; no rows until there are lists."""
+        if not self.store.versions("recommendations"):
+            return from_rows(self.store.spark, [], REPORT_SCHEMA)
+        mentions = append_rows(
+            self.store.current("latest_verdicts").where(is_favorite()).selectExpr("file_name", "1 AS likes"),
+            self.store.current("collaborative_lists").selectExpr("file_name", "1 AS collaborative_offers"),
+            self.store.current("recommendations").selectExpr(
+                "file_name", "1 AS hybrid_offers", "score AS hybrid_score"
+            ),
+        )
+        measures = mentions.columns[1:]
+        sums = mentions.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in measures))
+        photos = self.store.current("catalog").select(
+            "file_name", "origin", "size_class", "orientation", F.get("colors", 0).alias("main_color")
+        )
+        return photos.join(sums, "file_name", "left").fillna(0, measures)
 
 
 @job
@@ -118,9 +169,10 @@ def image_recommender_end_to_end(
 ) -> DataFrame:
     """Collect and annotate images, update the catalog, profile the users, and make and test recommendations.
 
-    `stages` runs only some of `STAGES`. The result is the current recommendations, if there are any.
+    `stages` runs only some of `STAGES`. The result says for each photo of the catalog where it came from, how many
+    users like it, and how many of their collaborative and hybrid lists offer it, with its summed `hybrid_score`.
     """
     store = Store(spark, output_dir)
     system = Recommender(store, data_dir, live)
     run_stages(store, "recommender", {name: getattr(system, name) for name in STAGES}, stages)
-    return store.current_or_empty("recommendations", RECOMMENDATIONS_SCHEMA)
+    return system.report()

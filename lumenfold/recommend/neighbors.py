@@ -6,8 +6,8 @@ The result is exact and every like counts, yet a very active user costs no squar
 * The most active users, the hubs, each become one bit in a mask on their photos. Their part of any
   count is the number of shared bits, so their photos need not meet. A hub only nominates the few photos
   that could enter a top list through hubs alone.
-* Should there be more oversized users than `max_hubs`, the least active of them are cut into baskets that
-  meet in tiles, spread over all tasks.
+* Should there be more oversized users than `max_hubs`, the photos of the less active ones meet only where an upper
+  bound shows that the pair could enter a list; see `heavy_users`.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lumenfold.operators.joins import join_lookup
 from lumenfold.operators.ranking import top_per_group
 from lumenfold.operators.sizes import partition_for_work
+from lumenfold.recommend.heavy_users import Ranking, with_heavy_users
 from lumenfold.sources.folders import materialize, materialize_counted
 from lumenfold.sources.local import from_rows
 
@@ -92,24 +93,20 @@ def _pairs_across(tiles: DataFrame) -> DataFrame:
     return different.selectExpr("least(one, other) AS a", "greatest(one, other) AS b")
 
 
-def _ranked(meetings: DataFrame, n: int, words: range) -> DataFrame:
-    """The top lists from rows `a, b, fan`, in which `a` has the smaller id and `fan` is 0 for a mere nomination."""
-    sides = meetings.selectExpr(
-        "a.photo_id AS low",
-        "b.photo_id AS high",
-        "sqrt(double(a.fans) * b.fans) AS norm",
-        " + ".join(f"bit_count(a.hubs.w{no} & b.hubs.w{no})" for no in words) + " AS common_hubs",
+def _counted(meetings: DataFrame, ranking: Ranking) -> DataFrame:
+    """Each pair in both directions, from rows `a, b, fan`: `a` has the smaller id, and `fan` is 0 for a nomination."""
+    sides = meetings.select(
+        F.col("a.photo_id").alias("low"),
+        F.col("b.photo_id").alias("high"),
+        F.expr("sqrt(double(a.fans) * b.fans) AS norm"),
+        ranking.common_hubs.alias("common_hubs"),
         "fan",
     )
-    common_fans = F.sum("fan") + F.max("common_hubs")
-    rounded = F.floor(common_fans * 10.0**DECIMALS / F.max("norm") + 0.5) / 10**DECIMALS
-    both_ways = (
+    return (
         sides.groupBy("low", "high")
-        .agg(common_fans.alias("common_fans"), rounded.alias("similarity"))
-        .selectExpr("stack(2, low, high, high, low) AS (photo_id, neighbor_id)", "common_fans", "similarity")
+        .agg((F.sum("fan") + F.max("common_hubs")).alias("common_fans"), F.max("norm").alias("norm"))
+        .selectExpr("stack(2, low, high, high, low) AS (photo_id, neighbor_id)", "common_fans", "norm")
     )
-    best = top_per_group(both_ways, ["photo_id"], [F.desc("similarity"), "neighbor_id"], n, "neighbor_rank")
-    return best.select("photo_id", "neighbor_rank", "neighbor_id", "common_fans", "similarity")
 
 
 def nearest_neighbors(likes: DataFrame, n: int, basket_size: int = BASKET_SIZE, max_hubs: int = MAX_HUBS) -> DataFrame:
@@ -131,15 +128,15 @@ def nearest_neighbors(likes: DataFrame, n: int, basket_size: int = BASKET_SIZE,
         return join_lookup(rows, photos, "photo_id", keys_from=likes)
 
     ordinary = join_lookup(likes, oversized, "user_id", "left_anti") if oversized_users else likes
-    pairs = _pairs_within(_baskets(described(ordinary), "user_id"))
-    if oversized_users > len(busiest):
-        others = materialize(described(join_lookup(marked.where("hub_no IS NULL"), oversized, "user_id", "left_semi")))
-        tiles = _tiles(others, others, basket_size)
-        pairs = pairs.union(_pairs_within(tiles.where("down = across")))
-        pairs = pairs.union(_pairs_across(tiles.where("down < across")))
-    meetings = pairs.withColumn("fan", F.lit(1))
+    meetings = _pairs_within(_baskets(described(ordinary), "user_id")).withColumn("fan", F.lit(1))
     if busiest:
         hub_likes = materialize(described(marked.where("hub_no IS NOT NULL")))
         nominated = _pairs_across(_tiles(hub_likes, materialize(_nominees(hub_likes, photos, n, words)), basket_size))
         meetings = meetings.union(nominated.withColumn("fan", F.lit(0)))
-    return _ranked(meetings, n, words)
+
+    ranking = Ranking(n, DECIMALS, words)
+    pairs = _counted(meetings, ranking)
+    if oversized_users > len(busiest):
+        heavy_likes = join_lookup(marked.where("hub_no IS NULL").drop("hub_no"), oversized, "user_id", "left_semi")
+        pairs = with_heavy_users(pairs, materialize(heavy_likes), photos, ranking, basket_size)
+    return ranking.lists(pairs)

@@ -10,13 +10,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lumenfold.learning.group_trees import grow_trees
-from lumenfold.plans import recommendations
+from lumenfold.plans import recommendations, recommendations_sql, shared_sql
+from lumenfold.plans.catalog import upsert_photo_catalog
 from lumenfold.plans.recommender import image_recommender_end_to_end
-from lumenfold.recommend import neighbors
+from lumenfold.recommend import heavy_users, neighbors
 from lumenfold.sources.local import from_rows
 from lumenfold.sources.store import Store
 from tests.brute_force import best_centers, cost, latest_verdicts, photo_attributes, squared_distances
-from tests.support import assert_rows, records, rows, stop_at_write
+from tests.support import assert_rows, read_table, records, rows, run_sql, stop_at_write
 
 VERDICTS = ("Favorite", "NotFavorite")
 
@@ -56,6 +57,28 @@ def test_neighbors_are_exact_with_hundreds_of_very_active_users(spark, without_b
     assert_rows(neighbors.nearest_neighbors(table, 2, basket_size=8), brute_force_neighbors(likes, 2))
 
 
+@pytest.mark.parametrize("decimals", [9, 1])
+def test_neighbors_are_exact_with_far_more_heavy_users_than_hubs(spark, monkeypatch, decimals):
+    monkeypatch.setattr(neighbors, "DECIMALS", decimals)
+    rng = random.Random(decimals)
+    sizes = [*(rng.randint(12, 60) for _ in range(90)), *(rng.randint(1, 8) for _ in range(600))]
+    likes = {(user, int(900 * rng.random() ** 2)) for user, size in enumerate(sizes) for _ in range(size)}
+    table = from_rows(spark, likes, "user_id bigint, photo_id bigint")
+    assert_rows(neighbors.nearest_neighbors(table, 3, 8, max_hubs=3), brute_force_neighbors(likes, 3, decimals))
+
+
+def test_heavy_users_beyond_the_hubs_do_not_cost_their_square(spark, monkeypatch):
+    counted, meetings = heavy_users._meetings, []
+    monkeypatch.setattr(heavy_users, "_meetings", lambda *given: meetings.append(met := counted(*given)) or met)
+    # Three accounts that like the same photos, three that overlap in a chain, and ordinary users among them.
+    likes = {(user, photo) for user in range(3) for photo in range(600)}
+    likes |= {(user, 580 * (user - 1) + step) for user in range(3, 6) for step in range(600)}
+    likes |= {(user, photo) for user in range(6, 200) for photo in random.Random(user).sample(range(2_900), 4)}
+    table = from_rows(spark, likes, "user_id bigint, photo_id bigint")
+    assert_rows(neighbors.nearest_neighbors(table, 3, 64, max_hubs=0), brute_force_neighbors(likes, 3))
+    assert sum(met.count() for met in meetings) < 0.1 * 6 * 600**2
+
+
 def test_hubs_also_nominate_photos_that_tie_only_after_rounding(spark, monkeypatch):
     monkeypatch.setattr(neighbors, "DECIMALS", 1)
     likes = {(0, photo) for photo in range(12)} | {
@@ -214,10 +237,40 @@ def test_the_whole_recommender_resumes_at_the_stage_that_failed(spark, odd_dir,
     assert len({photo["photo_id"] for photo in photos.values()}) == store.current("catalog").count()
     assert (photos["new.jpg"]["colors"], photos["new.jpg"]["size_class"]) == (["red"], "thumbnail")
     assert (photos['a "b" +%é/*~🌄.png']["taken_year"], photos["new"]["size_class"]) == (2021, "large")
-    users = latest_verdicts(odd_dir)
-    assert found and all(
-        photo not in users[user] and photos[name]["photo_id"] == photo for user, _, photo, name, _ in found
-    )
+    users, offers = latest_verdicts(odd_dir), records(store.current("recommendations"))
+    assert offers and all(photos[offer["file_name"]]["photo_id"] not in users[offer["user_id"]] for offer in offers)
+    assert [row[0] for row in found] == sorted(photos) and sum(row[7] for row in found) == len(offers)
 
-    assert rows(image_recommender_end_to_end(spark, odd_dir, output_dir, stages=["chart"])) == found
+    assert_rows(image_recommender_end_to_end(spark, odd_dir, output_dir, stages=["chart"]), found)
     assert store.versions("user_facets") == [1, 2] and store.versions("recommendations") == [1]
+
+
+def test_the_whole_recommender_pools_its_feedback_and_breaks_ties_by_name(spark, data_dir, make_input, output_dir):
+    small_dir, store = data_dir.replace("sf0.01", "sf0.001"), Store(spark, output_dir)
+    report = image_recommender_end_to_end(spark, small_dir, output_dir)
+    photos = sorted(records(store.current("catalog")), key=lambda photo: photo["file_name"])
+    ranks = {photo["file_name"]: no for no, photo in enumerate(photos)}
+    names = {photo["photo_id"]: photo["file_name"] for photo in read_table(small_dir, "photos")}
+    named = [row | {"file_name": names.get(row["photo_id"])} for row in read_table(small_dir, "photo_feedback")]
+    pooled = make_input(
+        photos=[photo | {"photo_id": no} for no, photo in enumerate(photos)],
+        photo_feedback=[
+            row | {"photo_id": ranks.get(row["file_name"], -1)}
+            for row in named + read_table(small_dir, "image_feedback")
+        ],
+    )
+
+    def sums(sql: str, value: str = "1") -> Counter:
+        table = run_sql(f"SELECT photo_id, sum({value})::DOUBLE FROM ({sql}) GROUP BY ALL", pooled)
+        return Counter(dict(zip(*table.to_pydict().values(), strict=True)))
+
+    merged = dict(upsert_photo_catalog(spark, small_dir).select("file_name", "merge_action").collect())
+    hybrid = recommendations_sql.RECOMMEND_HYBRID
+    totals = sums(shared_sql.likes()), sums(
+        recommendations_sql.RECOMMEND_COLLABORATIVE
+    ), sums(hybrid), sums(hybrid, "score")
+    expected = [(name, merged.get(name, "annotated"), *(own[no] for own in totals)) for name, no in ranks.items()]
+    assert_rows(report.drop("size_class", "orientation", "main_color"), expected)
+    assert merged.keys() < ranks.keys() and not report.where("origin = 'annotated' AND likes > 0").isEmpty()
+    evaluation = run_sql(recommendations_sql.EVALUATE_RECOMMENDATIONS, pooled).to_pylist()
+    assert_rows(store.current("evaluation"), (row.values() for row in evaluation))

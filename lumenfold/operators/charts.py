@@ -1,17 +1,19 @@
 """The small tables behind charts. Spark reduces the rows; any plotting tool can draw the result."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumenfold.functions.columns import ColumnOrName, as_column, nested_literal
 from lumenfold.functions.times import calendar_week
+from lumenfold.operators.ordering import number_rows
 from lumenfold.operators.rows import with_totals
 from lumenfold.operators.sizes import shuffle_partitions
 from lumenfold.sources.local import collect_bounded, evenly_spaced
 
 MAX_COLUMNS = 10_000
+BLOCK_COLUMNS = 1000
 SECONDS_PER_DAY = 86_400
 
 
@@ -38,17 +40,38 @@ def _column_names(first: str, labels: list) -> list[str]:
     return names
 
 
+def _wide(counts: DataFrame, row: str, column: str, value: str, across: list) -> DataFrame:
+    """All rows, with the columns for a sorted stretch of the second key's values."""
+    entry = F.when(F.col(column).between(min(across, default=None), max(across, default=None)), F.struct(column, value))
+    found = counts.groupBy(row).agg(F.map_from_entries(F.collect_list(entry)).alias("found"))
+    axis = nested_literal(across, f"array<{dict(counts.dtypes)[column]}>")
+    filled = found.withColumn("cells", F.transform(axis, lambda key: F.coalesce(F.col("found")[key], F.lit(0))))
+    return filled.selectExpr(row, *(f"cells[{no}]" for no in range(len(across)))).toDF(*_column_names(row, across))
+
+
 def crosstab_wide(counts: DataFrame, row: str, column: str, value: str, max_columns: int = MAX_COLUMNS) -> DataFrame:
     """Counts by two keys, with one column per value of the second. Swapping the keys transposes it.
 
-    The values become a schema, so more than `max_columns` of them are an error.
+    The values become a schema, so more than `max_columns` of them are an error; see `crosstab_blocks`.
     """
     keys = collect_bounded(counts.select(column).distinct(), max_columns, f"values of {column}")
-    across = sorted(key for (key,) in keys)
-    found = counts.groupBy(row).agg(F.map_from_entries(F.collect_list(F.struct(column, value))).alias("found"))
-    axis = nested_literal(across, f"array<{dict(counts.dtypes)[column]}>")
-    filled = found.withColumn("cells", F.transform(axis, lambda key: F.coalesce(F.col("found")[key], F.lit(0))))
-    return filled.selectExpr(row, *(f"cells[{no}]" for no in range(len(across)))).toDF(*_column_names(row, across))
+    return _wide(counts, row, column, value, sorted(key for (key,) in keys))
+
+
+def crosstab_blocks(counts: DataFrame, row: str, column: str, value: str, width: int) -> Iterator[DataFrame]:
+    """A `crosstab_wide` of any width, from left to right, as tables that each have all rows and `width` columns."""
+    keys = number_rows(counts.select(column).distinct(), [column])
+    for first in range(0, keys.size, width):
+        yield _wide(counts, row, column, value, sorted(key for key, _ in keys.slice(first, first + width).collect()))
+
+
+def write_crosstab(counts: DataFrame, row: str, column: str, value: str, width: int, path: str) -> None:
+    """Write a `crosstab_wide`. One of more than `width` columns is written in blocks, from `columns-0` on."""
+    if counts.select(column).distinct().count() <= width:
+        crosstab_wide(counts, row, column, value, width).write.parquet(path)
+    else:
+        for no, block in enumerate(crosstab_blocks(counts, row, column, value, width)):
+            block.write.parquet(f"{path}/columns-{no}")
 
 
 def calendar_grid(daily: DataFrame, day: str, value: str, year: str = "year") -> DataFrame:

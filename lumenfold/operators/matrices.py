@@ -1,6 +1,7 @@
 """Matrices that are too tall for one machine: tables with a vector in each row."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -8,11 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumenfold.functions.columns import nested_literal
-from lumenfold.operators.joins import join_lookup
-from lumenfold.operators.rows import cast_columns
+from lumenfold.operators.batches import arrow_schema
+from lumenfold.operators.ranking import top_per_group
+from lumenfold.operators.sizes import shuffle_partitions
 from lumenfold.sources.folders import materialize
 
 MAX_SHARED_CELLS = 1_000_000
+# A block has about so many rows, or fewer if that many would hold more than so many cells.
+BLOCK_ROWS, BLOCK_CELLS = 2048, 4_000_000
 
 
 def position_stats(df: DataFrame, vector: str, by: Sequence[str] = ()) -> DataFrame:
@@ -32,39 +36,97 @@ def sum_vectors(df: DataFrame, vector: str, by: Sequence[str] = ()) -> DataFrame
     return position_stats(df, vector, by).groupBy(*by).agg(in_order["total"].alias(vector))
 
 
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pa.chunked_array(vectors).combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """`left @ right.T`. Whole numbers go through the fast routines for doubles wherever these are exact."""
+    if left.dtype.kind == "f":
+        return left @ right.T
+    largest = np.abs(left, dtype=float).max(initial=0) * np.abs(right, dtype=float).sum(axis=1).max()
+    if largest < 2**52:
+        return (left.astype(float) @ right.T.astype(float)).astype(np.int64)
+    products = left @ right.T
+    if largest >= 2**62 and (products != left.astype(object) @ right.T.astype(object)).any():
+        raise OverflowError("a product is no bigint")
+    return products
+
+
 def _times_shared(vectors: str, shared: np.ndarray, data_type: str) -> Column:
     """Each vector's list of products with the rows of a small matrix."""
-    largest_sum = np.abs(shared, dtype=float).sum(axis=1).max()
 
     def multiply(batch: pa.Array) -> pa.Array:
-        values = batch.flatten().to_numpy().reshape(len(batch), -1).astype(shared.dtype)
-        products = (values @ shared.T).ravel()
-        may_wrap = shared.dtype.kind == "i" and np.abs(values, dtype=float).max() * largest_sum >= 2**62
-        if may_wrap and (products != (values.astype(object) @ shared.T.astype(object)).ravel()).any():
-            raise OverflowError(f"a product is no {data_type}")
+        products = _product(_matrix(batch), shared).ravel()
         return pa.ListArray.from_arrays(np.arange(0, len(products) + 1, len(shared)), products)
 
-    return F.arrow_udf(multiply, f"array<{data_type}>")(vectors)
+    return F.arrow_udf(multiply, f"array<{data_type}>")(F.col(vectors).cast(f"array<{data_type}>"))
+
+
+def _tiled_products(
+    left: DataFrame, right: DataFrame, product: str, data_type: str, choose: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
+    """Deal both sides into blocks of rows, and multiply every two blocks in one step.
+
+    A vector is thus shuffled once per block of the other side, not once per row. `choose` marks the cells of a tile
+    that become rows; its columns are in the order of the right keys.
+    """
+    (left_key, left_type), (right_key, right_type) = left.dtypes[0], right.dtypes[0]
+    schema = f"{left_key} {left_type}, {right_key} {right_type}, {product} {data_type}"
+    sides = [
+        side.toDF("key", "vector").select("key", F.col("vector").cast(f"array<{data_type}>")) for side in (left, right)
+    ]
+    sizes = (side.agg(F.count("*"), F.zeroifnull(F.sum(F.size("vector")))).first() for side in sides)
+    down, across = (max(ceil(rows / BLOCK_ROWS), ceil(cells / BLOCK_CELLS), 1) for rows, cells in sizes)
+    blocks, fields = {"down": down, "across": across}, arrow_schema(schema)
+
+    def dealt(side: DataFrame, own: str, other: str):
+        return (
+            side.withColumn(own, F.pmod(F.hash("key"), blocks[own]))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+            .repartition(min(down * across, shuffle_partitions(side)), *blocks)
+            .groupBy(*blocks)
+        )
+
+    def multiply(lefts: pa.Table, rights: pa.Table) -> pa.Table:
+        if not len(lefts) or not len(rights):
+            return fields.empty_table()
+        rights = rights.sort_by("key")
+        products = _product(_matrix(lefts["vector"]), _matrix(rights["vector"]))
+        rows, columns = choose(products).nonzero()
+        return pa.table([lefts["key"].take(rows), rights["key"].take(columns), products[rows, columns]], schema=fields)
+
+    return dealt(sides[0], "down", "across").cogroup(dealt(sides[1], "across", "down")).applyInArrow(multiply, schema)
 
 
 def multiply_transposed(left: DataFrame, right: DataFrame, product: str, data_type: str = "double") -> DataFrame:
     """`left` times the transpose of `right`, one row per cell. Each input is a unique key and a vector.
 
     `data_type` is `double` or `bigint`. A right side of up to `MAX_SHARED_CELLS` goes to every task, and the
-    left side is never shuffled. A larger one is joined cell by cell on the shared position. Either way,
-    whole numbers are exact, and only a cell whose value does not fit the type is an error.
+    left side is never shuffled. A larger one is multiplied in tiles. Either way, whole numbers are exact, and only a
+    cell whose value does not fit the type is an error.
     """
     (left_key, left_vector), (right_key, right_vector) = left.columns, right.columns
     right = materialize(right.select(right_key, F.col(right_vector).cast(f"array<{data_type}>").alias("_right")))
-    if 0 < (right.agg(F.sum(F.size("_right"))).first()[0] or 0) <= MAX_SHARED_CELLS:
-        keys, vectors = zip(*right.collect(), strict=True)
-        products = F.posexplode(_times_shared(left_vector, np.array(vectors), data_type)).alias("_position", product)
-        key = F.get(nested_literal(list(keys), f"array<{dict(right.dtypes)[right_key]}>"), "_position")
-        return left.select(left_key, products).select(left_key, key.alias(right_key), product)
-
-    lefts = left.select(left_key, F.posexplode(left_vector).alias("_position", "_left"))
-    rights = right.select(right_key, F.posexplode("_right").alias("_position", "_right"))
-    terms = join_lookup(lefts, rights, "_position")
-    widened = F.col("_left").cast("decimal(19, 0)" if data_type == "bigint" else data_type)
-    sums = terms.groupBy(left_key, right_key).agg(F.sum(widened * F.col("_right")).alias(product))
-    return cast_columns(sums, {product: data_type})
+    if not 0 < (right.agg(F.sum(F.size("_right"))).first()[0] or 0) <= MAX_SHARED_CELLS:
+        return _tiled_products(left, right, product, data_type, lambda products: np.ones(products.shape, bool))
+
+    keys, vectors = zip(*right.collect(), strict=True)
+    products = F.posexplode(_times_shared(left_vector, np.array(vectors), data_type)).alias("_position", product)
+    key = F.get(nested_literal(list(keys), f"array<{dict(right.dtypes)[right_key]}>"), "_position")
+    return left.select(left_key, products).select(left_key, key.alias(right_key), product)
+
+
+def largest_products(left: DataFrame, right: DataFrame, n: int, product: str, data_type: str = "double") -> DataFrame:
+    """The `n` greatest cells in each row of `multiply_transposed`, with a `rank` from 1, ties to the smaller right key.
+
+    A tile gives out only its own `n` best of each row, so the whole product never becomes a table.
+    """
+
+    def best_of_tile(products: np.ndarray) -> np.ndarray:
+        last = np.sort(products, axis=1)[:, -min(n, products.shape[1]), None]
+        is_above, ties = products > last, products == last
+        return is_above | ties & (ties.cumsum(axis=1) + is_above.sum(axis=1, keepdims=True) <= n)
+
+    candidates = _tiled_products(left, right, product, data_type, best_of_tile)
+    return top_per_group(candidates, left.columns[:1], [F.desc(product), right.columns[0]], n)

@@ -14,7 +14,7 @@ from lumenfold.functions.numbers import year_number
 from lumenfold.functions.text import char_at, pieces, words
 from lumenfold.learning.encoding import CodeBook
 from lumenfold.operators.aggregates import group_count
-from lumenfold.operators.charts import MAX_COLUMNS, crosstab_long, crosstab_wide
+from lumenfold.operators.charts import BLOCK_COLUMNS, crosstab_long, write_crosstab
 from lumenfold.operators.concurrency import concurrently
 from lumenfold.operators.describe import describe_categorical
 from lumenfold.operators.rows import evaluate_once, filter_truthy
@@ -26,7 +26,7 @@ from lumenfold.sources.files import read_large_files
 from lumenfold.sources.folders import Folder, materialize
 from lumenfold.sources.records import delimited_fields, delimited_records, json_records, matching
 from lumenfold.sources.store import Store
-from lumenfold.sources.tables import load_table
+from lumenfold.sources.tables import load_table, load_text_parts
 
 FIELDS = ("language_label", "release_year")
 SEPARATORS = {"csv": ",", "tsv": "\t"}
@@ -73,7 +73,7 @@ def load_delimited_languages(spark: SparkSession, data_dir: str, output_dir: str
     Each file's first line is its header. A valid line has exactly a non-empty name and a year of one to
     four digits. Nothing is trimmed.
     """
-    files = load_table(spark, data_dir, "data_files")
+    files = load_text_parts(spark, data_dir)
     parts = (delimited_records(matching(files, f"languages/*.{kind}"), FIELDS, gap) for kind, gap in SEPARATORS.items())
     valid = Store(spark, output_dir).sift("delimited_languages", _checked_lines(append_rows(*parts)))
     return group_count(valid, ["file_path", *FIELDS], name="copies")
@@ -141,18 +141,22 @@ def convert_language_formats(spark: SparkSession, data_dir: str, output_dir: str
 
 @job
 def paradigm_year_crosstab(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_columns: int = MAX_COLUMNS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, block_columns: int = BLOCK_COLUMNS
 ) -> DataFrame:
-    """Count the languages of every paradigm in every year, and write the cross table in both orientations."""
-    keys = ["release_year", "paradigm_label"]
+    """Count the languages of every paradigm in every year, and write the cross table in both orientations.
+
+    A table with more than `block_columns` is written as several, side by side.
+    """
+    store, keys = Store(spark, output_dir), ["release_year", "paradigm_label"]
     counts = materialize(
         group_count(load_table(spark, data_dir, "language_records"), keys, "language_label", "languages")
     )
-    Store(spark, output_dir).publish_all(
-        {
-            "years_by_paradigm": crosstab_wide(counts, *keys, "languages", max_columns),
-            "paradigms_by_year": crosstab_wide(counts, *reversed(keys), "languages", max_columns),
-        }
+
+    def publish(name: str, row: str, column: str) -> None:
+        store.publish_with(name, partial(write_crosstab, counts, row, column, "languages", block_columns))
+
+    concurrently(
+        spark, partial(publish, "years_by_paradigm", *keys), partial(publish, "paradigms_by_year", *keys[::-1])
     )
     return crosstab_long(counts, *keys, "languages").select("paradigm_label", "release_year", "languages")
 

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,7 +22,9 @@ from lumenfold.operators.rows import cast_columns, explode_range, filter_truthy
 from lumenfold.operators.text import filter_palindromes
 from lumenfold.operators.user_code import map_batches, map_rows, map_series, reduce_with
 from lumenfold.plans.arithmetic import exact_product
+from lumenfold.plans.languages import paradigm_year_crosstab
 from lumenfold.sources.local import evenly_spaced, from_rows, integer_series
+from lumenfold.sources.store import Store
 from tests.support import assert_rows, plan_of, rows
 
 
@@ -200,6 +203,32 @@ def test_a_long_cross_table_has_no_limit_on_its_axes(spark):
     assert_rows(cells.groupBy("n").count(), [(0, 2 * (charts.MAX_COLUMNS + 2)), (5, charts.MAX_COLUMNS + 2)])
 
 
+def test_a_cross_table_of_any_width_is_written_in_blocks(spark, make_input, output_dir):
+    paradigms = [f"p{no:05}" for no in range(charts.MAX_COLUMNS + 1)]
+    data_dir = make_input(language_records=[("x", name, 2000 + no // 9_000) for no, name in enumerate(paradigms)])
+    assert paradigm_year_crosstab(spark, data_dir, output_dir).count() == 2 * len(paradigms)
+    folder = Store(spark, output_dir).current_path("years_by_paradigm")
+    blocks = [pq.read_table(f"{folder}/columns-{no}").sort_by("release_year").to_pydict() for no in range(11)]
+    assert all(block.pop("release_year") == [2000, 2001] for block in blocks)
+    expected = [(name, [int(no < 9_000), int(no >= 9_000)]) for no, name in enumerate(paradigms)]
+    assert [column for block in blocks for column in block.items()] == expected
+
+
+def test_two_large_matrices_are_multiplied_in_tiles(spark, monkeypatch):
+    monkeypatch.setattr(matrices, "MAX_SHARED_CELLS", 0)
+    monkeypatch.setattr(matrices, "BLOCK_ROWS", 12)
+    left, right = np.split(np.random.default_rng(0).integers(-2, 3, (110, 5)), [60])
+    tables = [
+        from_rows(spark, enumerate(side), f"{key} int, v array<bigint>") for key, side in (("i", left), ("j", right))
+    ]
+    products, expected = matrices.multiply_transposed(*tables, "p", "bigint"), left @ right.T
+    assert "Join" not in plan_of(products) and "Aggregate" not in plan_of(products)
+    assert_rows(products, [(*at, value) for at, value in np.ndenumerate(expected)])
+    best = np.argsort(-expected, axis=1, kind="stable")[:, :4]
+    ranked = [(i, j, expected[i, j], place + 1) for (i, place), j in np.ndenumerate(best)]
+    assert_rows(matrices.largest_products(*tables, 4, "p", "bigint"), ranked)
+
+
 @pytest.mark.parametrize("shared_cells", [1000, 0])
 def test_matrix_products_with_a_small_and_with_a_large_right_side(spark, monkeypatch, shared_cells):
     monkeypatch.setattr(matrices, "MAX_SHARED_CELLS", shared_cells)

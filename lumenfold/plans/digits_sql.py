@@ -75,3 +75,15 @@ CONFUSION_MATRIX = f"""
            if(scans = 0, 0, scans / sum(scans) OVER (PARTITION BY predicted_digit)) AS share_of_predicted
     FROM counted
 """
+
+NEAREST_SCANS = f"""
+    SELECT scan_id, digit,
+           (row_number() OVER (PARTITION BY scan_id ORDER BY squared_distance, neighbor_id))::INTEGER AS neighbor_rank,
+           neighbor_id, neighbor_digit, squared_distance
+    FROM (
+        SELECT a.scan_id, a.digit, b.scan_id AS neighbor_id, b.digit AS neighbor_digit,
+               list_sum([(pair[1] - pair[2]) ** 2 FOR pair IN list_zip(a.pixels, b.pixels)])::BIGINT AS squared_distance
+        FROM ({_USABLE}) a JOIN ({_USABLE}) b ON a.scan_id != b.scan_id WHERE a.scan_id % 50 = 0
+    )
+    QUALIFY neighbor_rank <= 5
+"""

@@ -9,6 +9,7 @@ from lumenfold.plans import acquisition, digits, feedback, revisions
 from lumenfold.sources.local import from_rows
 from lumenfold.sources.store import Store
 from lumenfold.sources.tables import load_table
+from lumenfold.streaming import runs
 from lumenfold.streaming.keyed import KeyedTable, KeyIndex
 from lumenfold.streaming.preferences import (
     VERDICTS_SCHEMA,
@@ -28,6 +29,8 @@ from tests.support import assert_matches_sql, assert_rows, rows, run_sql, sql_of
         (feedback.stream_latest_verdicts, "verdicts"),
         (feedback.stream_color_preferences, "color_verdicts"),
         (feedback.stream_color_preferences, "color_likes"),
+        (feedback.stream_rating_sessions, "session_ratings"),
+        (feedback.stream_rating_sessions, "sessions"),
         (revisions.stream_page_daily_edits, "daily_edits"),
     ],
 )
@@ -115,6 +118,16 @@ def test_online_learning_takes_up_the_scans_that_join_the_first_half(spark, make
     assert_rows(Store(spark, output_dir).appended("incoming_scans", "scan_id bigint"), [(no,) for no in range(30)])
 
 
+@pytest.mark.parametrize("job", [digits.online_perceptron, digits.online_mlp])
+def test_no_tested_scan_has_trained_the_model_after_smaller_ids_arrive(spark, make_input, output_dir, job):
+    scans = [(no, [no % 2 * 16] * 32 + [3] * 32, no % 2 + 2 * (no >= 30)) for no in range(60)]
+    job(spark, make_input(digit_scans=scans[20:]), output_dir)
+    whole = make_input(digit_scans=scans)
+    for _ in range(2):
+        assert_rows(job(spark, whole, output_dir), [(no, 2 + no % 2, 30, no % 2) for no in range(30, 60)])
+    assert not Store(spark, output_dir).batches("incoming_scans_3")
+
+
 @pytest.mark.parametrize(
     ("job", "table"),
     [
@@ -139,5 +152,19 @@ def test_a_key_index_is_compacted_and_reads_only_the_wanted_buckets(spark, outpu
         store.append("t", spark.range(100 * no, 100 * no + 100).selectExpr("id", "'wide' AS payload"))
         near = index.near(spark.range(0, 500, 50))
         assert set(range(0, 100 * no + 100, 50)) <= {key for (key,) in rows(near)}
-    assert store.batches("t_index") == [1, 3] and near.count() < 120
+    assert store.batches("t_runs") == [1, 3] and near.count() < 120
     assert not any(f"/t/batch={no}" in path for no in range(4) for path in near.inputFiles())
+
+
+def test_compaction_merges_runs_of_one_size_and_a_lookup_opens_one_bucket_of_each(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(runs, "BUCKET_ROWS", 50)
+    store = Store(spark, output_dir)
+    table = runs.Runs(store, "t", "id bigint", ["id"], fanout=2)
+    for no in range(10):
+        store.append("t", spark.range(100 * no, 100 * no + 100, numPartitions=1))
+        table.compact()
+    folders = (store.batch_folder("t_runs", no).path for no in store.batches("t_runs"))
+    assert [spark.read.parquet(path, recursiveFileLookup=True).count() for path in folders] == [200, 400, 200, 800, 200]
+    assert_rows(table.read(before=7), [(no,) for no in range(700)])
+    found = table.read(wanted=spark.range(333, 334))
+    assert rows(found) == [(333,)] and spark.read.parquet(*found.inputFiles()).count() < 150

@@ -8,7 +8,7 @@ and partial sums are added in a fixed order, so a fit does not depend on partiti
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -26,6 +26,7 @@ MIN_BLOCK_ROWS = 1024
 BLOCKS_PER_TASK = 16
 WANTED_PARTS = 8
 FAN_IN = 32
+BATCHES_PER_DRAW = 32
 
 # Dealing rows into blocks must not correlate with a split that was drawn from the same keys.
 _DEALING_SEED = -1
@@ -95,6 +96,7 @@ def _add_rows(rows: pa.Table) -> list[np.ndarray]:
     return [sum(np.frombuffer(part) for part in parts) for parts in zip(*ordered, strict=True)]
 
 
+_BLOCKS = "no bigint, size bigint, payload binary"
 _SUMS = "slot bigint, sums array<binary>"
 
 
@@ -151,11 +153,47 @@ class Blocks:
         offers = self.table.mapInArrow(offer_partition, "priority double, features array<double>")
         return np.array([features for _, features in offers.orderBy("priority", "features").limit(count).collect()])
 
+    def advance(self, learners: Sequence[Learner]) -> None:
+        """Give the learners one pass together, if there is any row."""
+        if learners and (totals := self.sum([learner.summarize for learner in learners])):
+            for learner, total in zip(learners, totals, strict=True):
+                learner.absorb(total)
+
     def train(self, learners: Sequence[Learner]) -> None:
         """Advance all learners together, one pass at a time, until each is done."""
-        while active := [learner for learner in learners if not learner.done]:
-            for learner, total in zip(active, self.sum([learner.summarize for learner in active]), strict=True):
-                learner.absorb(total)
+        while self.size and (active := [learner for learner in learners if not learner.done]):
+            self.advance(active)
+
+    def _random_batches(self, rate: float, seed: Sequence[int]) -> DataFrame:
+        """The blocks of `BATCHES_PER_DRAW` batches, in each of which a row is drawn about `rate` times its weight."""
+
+        def draw_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in _unpack(batches):
+                rng, ends = np.random.default_rng([*seed, block.no]), block.weights.cumsum()
+                for batch, draws in enumerate(rng.poisson(rate * ends[-1], BATCHES_PER_DRAW)):
+                    rows, times = np.unique(ends.searchsorted(rng.uniform(0, ends[-1], draws)), return_counts=True)
+                    payload = np.column_stack([block.features[rows], block.labels[rows], times, block.tiers[rows]])
+                    if draws:
+                        yield pa.record_batch(
+                            {"no": [block.no], "size": [len(rows)], "payload": [payload.tobytes()], "batch": [batch]}
+                        )
+
+        drawn = self.table.mapInArrow(draw_partition, f"{_BLOCKS}, batch bigint")
+        return drawn.repartition(self.tasks, "batch").sortWithinPartitions("batch", "no")
+
+    def train_on_batches(self, learners: Sequence[Learner], rate: float, seed: int) -> None:
+        """Like `train`, but each step sees a random share `rate` of the weight, which should suit one task.
+
+        One pass draws the batches of many steps, so a step does not read the table.
+        """
+        draws = 0
+        while not all(learner.done for learner in learners):
+            with cached(self._random_batches(rate, [seed, draws := draws + 1])) as drawn:
+                for no in range(BATCHES_PER_DRAW):
+                    if active := [learner for learner in learners if not learner.done]:
+                        replace(
+                            self, table=drawn.where(f"batch = {no}").drop("batch").coalesce(1), tasks=1
+                        ).advance(active)
 
 
 @contextmanager
@@ -189,5 +227,5 @@ def cached_blocks(
         ),
     ).withColumn("task", (F.col("no") % tasks).cast("int"))
     dealt = rows.repartitionById(tasks, "task").groupBy("task", "no")
-    with cached(dealt.applyInArrow(_pack, "no bigint, size bigint, payload binary")) as table:
+    with cached(dealt.applyInArrow(_pack, _BLOCKS)) as table:
         yield Blocks(table, size, tasks)

@@ -108,22 +108,13 @@ class _Run:
 
 
 class _MiniBatchRun(_Run):
-    """Each pass sees a random share `rate` of the weight. Once the centers rest, a last pass measures all rows."""
+    """Steps on random batches, in which a center moves the less the more weight it has `seen`."""
 
-    def __init__(self, centers: np.ndarray, candidates: np.ndarray, tolerance: float, rate: float, seed: int):
-        super().__init__(centers, candidates, tolerance)
-        self.rate, self.seed, self.seen, self.resting = rate, seed, 0.0, False
-
-    def summarize(self, block: Block) -> np.ndarray:
-        if not self.resting:
-            draws = np.random.default_rng([self.seed, block.no, self.steps]).poisson(self.rate * block.weights)
-            block = block._replace(weights=draws).where(draws > 0)
-        return super().summarize(block)
+    seen: np.ndarray | float = 0.0
 
     def absorb(self, total: np.ndarray) -> None:
-        self.done = self.resting
-        received, self.resting = self._step(total, self.seen)
-        self.seen += received
+        received, self.done = self._step(total, self.seen)
+        self.seen = self.seen + received
 
 
 def _candidates(blocks: Blocks, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -162,7 +153,8 @@ def kmeans_sweep(
 
     A start is k points of the table, chosen by k-means‖. All of Lloyd's steps run on the executors, every k
     and start in the same passes, until moving the centers would lower the cost by less than the share `tolerance`.
-    With a `batch_size`, each step looks only at a random batch of about that weight (Sculley, 2010).
+    With a `batch_size`, each step looks only at a random batch of about that weight (Sculley, 2010), and a
+    last pass measures the centers on all rows.
     """
     ks = list(ks)
     if not blocks.size:
@@ -170,18 +162,18 @@ def kmeans_sweep(
     rng = np.random.default_rng([seed, batch_size or 0])
     points, weights = _candidates(blocks, max(ks, default=1), rng.integers(2**32))
 
-    def start(k: int) -> _Run:
-        centers = seed_centers(points, weights, k, rng)
-        if batch_size is None:
-            return _Run(centers, points, tolerance)
-        return _MiniBatchRun(centers, points, tolerance, batch_size / weights.sum(), rng.integers(2**32))
-
     def best(rivals: list[_Run]) -> Clustering:
         winner = min((run.result for run in rivals), key=lambda result: result.cost)
         return replace(winner, seconds=sum(run.seconds for run in rivals))
 
-    runs = {k: [start(k) for _ in range(starts)] for k in ks}
-    blocks.train([run for rivals in runs.values() for run in rivals])
+    kind = _Run if batch_size is None else _MiniBatchRun
+    runs = {k: [kind(seed_centers(points, weights, k, rng), points, tolerance) for _ in range(starts)] for k in ks}
+    all_runs = [run for rivals in runs.values() for run in rivals]
+    if batch_size is None:
+        blocks.train(all_runs)
+    else:
+        blocks.train_on_batches(all_runs, batch_size / weights.sum(), rng.integers(2**32))
+        blocks.advance(all_runs)
     return {k: best(rivals) for k, rivals in runs.items()}
 
 

@@ -2,12 +2,14 @@
 
 import json
 from pathlib import Path
+from types import SimpleNamespace
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from lumenfold.images.palettes import ALGORITHMS, pool_palettes, pooled_pixels
-from lumenfold.learning import kmeans
+from lumenfold.learning import blocks, kmeans
 from lumenfold.plans import catalog, images
 from lumenfold.sources.store import Store
 from lumenfold.sources.tables import load_table
@@ -176,3 +178,21 @@ def test_color_words_cover_all_pixels(spark, make_input):
     flag, sky = np.array([[[250, 0, 0], [240, 9, 9], [0, 0, 200]]]), np.array([[[0, 0, 255]]])
     data_dir = make_input(image_files=[("flag", MOMENT, bmp(flag)), ("sky", MOMENT, bmp(sky)), ("empty", MOMENT, b"")])
     assert_rows(images.collection_color_shares(spark, data_dir), [("red", 1, 2, 0.5), ("blue", 2, 2, 0.5)])
+
+
+def test_a_minibatch_step_reads_only_its_batch(spark):
+    def summarize(block):
+        return np.array([len(block.weights), block.weights.sum(), block.weights @ block.features[:, 0]])
+
+    def absorb(total):
+        counter.steps.append(total)
+        counter.done = len(counter.steps) == 5
+
+    counter = SimpleNamespace(done=False, steps=[], summarize=summarize, absorb=absorb)
+    points = spark.range(40_000).selectExpr("id", "array(id % 2) AS x", "1 + 2 * (id % 2) AS w")
+    with mock.patch.object(blocks, "BATCHES_PER_DRAW", 3), blocks.cached_blocks(
+        points, ["id"], "x", weight="w"
+    ) as all_rows:
+        all_rows.train_on_batches([counter], 1_000 / 80_000, seed=0)
+    assert len({tuple(step) for step in counter.steps}) == 5
+    assert all(850 < size <= weight < 1_150 and 0.68 < odd / weight < 0.82 for size, weight, odd in counter.steps)

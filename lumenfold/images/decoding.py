@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lumenfold.functions.urls import percent_decode
 from lumenfold.images.headers import SIGNATURES, Unreadable, read_header
+from lumenfold.images.pictures import Picture
 from lumenfold.images.rasters import lossless_pixels
 from lumenfold.operators.batches import arrow_schema, map_row_stream
 from lumenfold.operators.concurrency import concurrently
@@ -36,14 +37,14 @@ _FILE_SYSTEM = r"\A[\w+.-]+:(//[^/]*)?"
 # Spark decodes only Huffman-coded JPEGs, in which even a flat block of 64 pixels takes one bit.
 HUFFMAN_PIXELS_PER_BYTE = 8 * 64
 
-Summary = Callable[[np.ndarray], Iterable[tuple]]
+Summary = Callable[[Picture], Iterable[tuple]]
 
 
 def _is_jpeg() -> Column:
     return F.startswith("file_bytes", F.lit(SIGNATURES["JPEG"]))
 
 
-def _summarize(rows: DataFrame, pixels_of: Callable[..., np.ndarray], summary: Summary, schema: str) -> DataFrame:
+def _summarize(rows: DataFrame, pixels_of: Callable[..., Picture], summary: Summary, schema: str) -> DataFrame:
     """`rows` has a text key, followed by the arguments of `pixels_of`."""
     nothing = (None,) * len(arrow_schema(schema))
 
@@ -135,7 +136,7 @@ def summarize_lossless(images: DataFrame, summary: Summary, schema: str, key: st
 
 
 def summarize_images(images: DataFrame, summary: Summary, schema: str, key: str = "file_name") -> DataFrame:
-    """The rows of `schema` that `summary` makes of each image's RGB levels `[y, x, band]`, beside its key.
+    """The rows of `schema` that `summary` makes of each image's `Picture`, beside its key.
 
     Alpha is ignored, gray gives three equal bands and palettes are resolved. A file that cannot be
     decoded gives one row with a `reason`. An optional column `full_path` names a file with the same bytes,

@@ -15,6 +15,8 @@ JPEG_MARKER = re.compile(rb"\xff([^\x00\x01\xd0-\xd8\xff])")
 JPEG_FRAMES = frozenset(range(0xC0, 0xD0)) - {0xC4, 0xC8, 0xCC}
 JPEG_END, JPEG_SCAN, JPEG_APP1 = 0xD9, 0xDA, 0xE1
 EXIF_PREFIX = b"Exif\0\0"
+# The size of the oldest BMP header, which has 16-bit sides, no compression and three bytes per palette entry.
+BMP_CORE_HEADER = 12
 
 
 class Unreadable(Exception):
@@ -80,7 +82,8 @@ class BmpLayout(NamedTuple):
 
     @classmethod
     def read(cls, data: bytes) -> "BmpLayout":
-        return cls(*struct.unpack_from("<2xI4xIIii2xHI", data))
+        core = cls(*struct.unpack_from("<2xI4xIIHH2xH", data), compression=0)
+        return core if core.header_size == BMP_CORE_HEADER else cls(*struct.unpack_from("<2xI4xIIii2xHI", data))
 
     @property
     def stride(self) -> int:
@@ -89,7 +92,7 @@ class BmpLayout(NamedTuple):
 
 def _bmp_header(data: bytes) -> Header:
     layout = BmpLayout.read(data)
-    if not 40 <= layout.header_size <= 124 or layout.depth not in (1, 4, 8, 16, 24, 32):
+    if layout.header_size not in (BMP_CORE_HEADER, *range(40, 125)) or layout.depth not in (1, 4, 8, 16, 24, 32):
         raise Unreadable("damaged")
     raster_size = 0 if layout.compression else layout.stride * abs(layout.height)
     if len(data) < max(layout.file_size, layout.offset + raster_size):

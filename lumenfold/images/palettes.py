@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from lumenfold.functions.colors import BAND_SHIFTS, band, from_hex, nearest_color, to_hex
 from lumenfold.functions.draws import SEED
 from lumenfold.images.decoding import summarize_images, summarize_lossless
-from lumenfold.images.pixels import pack, pooled_colors, unpack
+from lumenfold.images.pictures import Picture, color_counts, line_pieces, pack, unpack
+from lumenfold.images.pixels import pooled_colors
 from lumenfold.learning.blocks import Blocks, cached_blocks
 from lumenfold.learning.kmeans import Clustering, kmeans_sweep
 from lumenfold.learning.lloyd import best_of, nearest
@@ -51,8 +52,8 @@ def image_palettes(images: DataFrame, k: int, key: str = "file_name", seed: int
     A color is a cluster's mean with its bands rounded up. Unreadable files stay, with a `reason`.
     """
 
-    def palette(pixels: np.ndarray) -> Iterator[tuple]:
-        centers, sizes = _cluster_colors(*np.unique(pack(pixels), return_counts=True), k, seed)
+    def palette(pixels: Picture) -> Iterator[tuple]:
+        centers, sizes = _cluster_colors(*color_counts(pixels), k, seed)
         colors = pack(np.ceil(centers))
         order = np.lexsort((colors, -sizes))
         yield pixels.shape[1], pixels.shape[0], colors[order], sizes[order].astype(np.int64)
@@ -68,16 +69,15 @@ def image_palettes(images: DataFrame, k: int, key: str = "file_name", seed: int
 def quantized_pixels(images: DataFrame, k: int, seed: int = SEED) -> DataFrame:
     """Every pixel of the lossless images, with its `source_color` and its `new_color` from the image's own palette."""
 
-    def recolor(pixels: np.ndarray) -> Iterator[tuple]:
-        packed = pack(pixels)
-        colors, counts = np.unique(packed, return_counts=True)
+    def recolor(pixels: Picture) -> Iterator[tuple]:
+        colors, counts = color_counts(pixels)
         centers, _ = _cluster_colors(colors, counts, k, seed)
         replacements = pack(np.ceil(centers))[nearest(unpack(colors).astype(float), centers)]
-        return ((y, line, replacements[colors.searchsorted(line)]) for y, line in enumerate(packed))
+        return ((y, x, line, replacements[colors.searchsorted(line)]) for y, x, line in line_pieces(pixels))
 
-    rows = accepted(summarize_lossless(images, recolor, "y int, source_color array<int>, new_color array<int>"))
-    pixels = rows.select("file_name", "y", F.posexplode(F.arrays_zip("source_color", "new_color")).alias("x", "pixel"))
-    return pixels.select("file_name", "x", "y", "pixel.*")
+    rows = accepted(summarize_lossless(images, recolor, "y int, x int, source_color array<int>, new_color array<int>"))
+    pixels = rows.select("*", F.posexplode(F.arrays_zip("source_color", "new_color")).alias("step", "pixel"))
+    return pixels.selectExpr("file_name", "x + step AS x", "y", "pixel.*")
 
 
 @contextmanager

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from lumenfold.functions.colors import BAND_SHIFTS, band
 from lumenfold.images.decoding import summarize_images, summarize_lossless
+from lumenfold.images.pictures import LEVELS, Picture, color_counts, level_counts, line_pieces
 from lumenfold.operators.validation import accepted
 
-LEVELS = 256
 COLORS_PER_ROW = 65_536
 
 
@@ -30,29 +30,18 @@ class Region(NamedTuple):
 WHOLE_IMAGE = Region()
 
 
-def pack(levels: np.ndarray) -> np.ndarray:
-    """Colors `0xRRGGBB` from levels along the last axis."""
-    levels = levels.astype(np.int32)
-    return levels[..., 0] << 16 | levels[..., 1] << 8 | levels[..., 2]
-
-
-def unpack(colors: np.ndarray) -> np.ndarray:
-    return np.stack([colors >> shift & 255 for shift in BAND_SHIFTS.values()], axis=-1)
-
-
 def pixel_table(images: DataFrame, region: Region = WHOLE_IMAGE) -> DataFrame:
     """`file_name, x, y, r, g, b` for every pixel in a region, counted from the image's top left corner."""
     if any(edge is not None and edge < 0 for edge in region):
         raise ValueError("the edges of a region cannot be negative")
 
-    def scan_lines(pixels: np.ndarray) -> Iterator[tuple]:
-        inside = pixels[region.top : region.bottom, region.left : region.right]
-        return ((y, pack(line)) for y, line in enumerate(inside, region.top))
+    def scan_lines(pixels: Picture) -> Iterator[tuple]:
+        return line_pieces(pixels, slice(region.top, region.bottom), slice(region.left, region.right))
 
-    rows = accepted(summarize_lossless(images, scan_lines, "y int, colors array<int>"))
-    return rows.select("file_name", "y", F.posexplode("colors").alias("x", "color")).select(
+    rows = accepted(summarize_lossless(images, scan_lines, "y int, x int, colors array<int>"))
+    return rows.select("file_name", "x", "y", F.posexplode("colors").alias("step", "color")).select(
         "file_name",
-        (F.col("x") + region.left).alias("x"),
+        F.expr("x + step AS x"),
         "y",
         *(band("color", name).alias(name) for name in BAND_SHIFTS),
     )
@@ -61,15 +50,16 @@ def pixel_table(images: DataFrame, region: Region = WHOLE_IMAGE) -> DataFrame:
 def mean_colors(images: DataFrame) -> DataFrame:
     """Every file's `pixel_total` and `mean_color`, JPEGs included, or the `reason` why it has no pixels."""
 
-    def average(pixels: np.ndarray) -> Iterator[tuple]:
-        yield pixels.shape[0] * pixels.shape[1], pixels.mean(axis=(0, 1))
+    def average(pixels: Picture) -> Iterator[tuple]:
+        total = pixels.shape[0] * pixels.shape[1]
+        yield total, level_counts(pixels) @ np.arange(LEVELS, dtype=float) / total
 
     return summarize_images(images, average, "pixel_total bigint, mean_color array<double>")
 
 
 def _level_counts(images: DataFrame) -> DataFrame:
-    def count(pixels: np.ndarray) -> Iterator[tuple]:
-        return ((name, np.bincount(pixels[..., no].ravel(), minlength=LEVELS)) for no, name in enumerate(BAND_SHIFTS))
+    def count(pixels: Picture) -> Iterator[tuple]:
+        return zip(BAND_SHIFTS, level_counts(pixels), strict=True)
 
     return accepted(summarize_lossless(images, count, "band string, counts array<bigint>"))
 
@@ -93,8 +83,8 @@ def frequent_levels(images: DataFrame, n: int) -> DataFrame:
 def pooled_colors(images: DataFrame) -> DataFrame:
     """Each `color` of the whole collection with its number of `pixels`: at most 2**24 rows for any input."""
 
-    def count(pixels: np.ndarray) -> Iterator[tuple]:
-        colors, counts = np.unique(pack(pixels), return_counts=True)
+    def count(pixels: Picture) -> Iterator[tuple]:
+        colors, counts = color_counts(pixels)
         cuts = range(COLORS_PER_ROW, len(colors), COLORS_PER_ROW)
         return zip(np.split(colors, cuts), np.split(counts, cuts), strict=True)
 

@@ -5,7 +5,8 @@ import zlib
 
 import numpy as np
 
-from lumenfold.images.headers import BmpLayout, Unreadable, png_chunks, read_header
+from lumenfold.images.headers import BMP_CORE_HEADER, BmpLayout, Unreadable, png_chunks, read_header
+from lumenfold.images.pictures import Picture, SparsePicture
 
 PNG_SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 PNG_PALETTE = 3
@@ -15,8 +16,8 @@ BMP_MASKS = {16: (0x7C00, 0x03E0, 0x001F), 32: (0xFF0000, 0x00FF00, 0x0000FF)}
 BMP_BIT_FIELDS = 3
 # The pairs of compression and depth that mean run-length coding.
 BMP_RUN_LENGTHS = ((1, 8), (2, 4))
-# A few bytes can skip any number of pixels. Spark's image source holds no picture of this many bytes either.
-MAX_SKIPPED_BYTES = 10**9
+# A few bytes can skip any number of pixels. A picture that skips more than these is not made an array.
+MAX_FILLED_PIXELS = 2**24
 
 # First row, first column, row step and column step of each pass over a PNG image, without and with interlacing.
 PNG_PASSES = (
@@ -82,35 +83,41 @@ def _png_pixels(data: bytes) -> np.ndarray:
     return image[..., :3]
 
 
-def _run_length_indexes(data: bytes, layout: BmpLayout) -> np.ndarray:
-    """Palette indexes in the order of storage. Pixels that the file skips have index 0."""
-    if 3 * (layout.width * abs(layout.height) - 255 * len(data)) >= MAX_SKIPPED_BYTES:
-        raise Unreadable("too_large")
-    indexes = np.zeros((abs(layout.height), layout.width), np.uint8)
-    at, x, y = layout.offset, 0, 0
+def _run_length_pixels(data: bytes, layout: BmpLayout) -> Picture:
+    """Pixels that the file skips have the first color of its palette."""
+    palette, rows = _bmp_palette(data, layout), range(abs(layout.height))[:: -1 if layout.height > 0 else 1]
+    at, x, y, strokes = layout.offset, 0, 0, {}
     while (command := struct.unpack_from("BB", data, at)) != (0, 1):
         (count, value), at = command, at + 2
         if count or value > 2:
             size = 0 if count else (value * layout.depth + 15) // 16 * 2
             stored = np.frombuffer(data, np.uint8, size, at) if size else np.full(count, value, np.uint8)
-            target = indexes[y, x : x + (count or value)]
-            target[:] = _samples(stored[None], layout.depth, len(target))[0]
-            at, x = at + size, x + len(target)
+            indexes = _samples(stored[None], layout.depth, max(min(count or value, layout.width - x), 0)).tobytes()
+            own = strokes.setdefault(rows[y], [])
+            if not own or own[-1][0] + len(own[-1][1]) != x:
+                own.append((x, bytearray()))
+            own[-1][1].extend(indexes)
+            at, x = at + size, x + len(indexes)
         elif value == 2:
             at, x, y = at + 2, x + data[at], y + data[at + 1]
         else:
             x, y = 0, y + 1
-    return indexes
+    picture = SparsePicture((len(rows), layout.width, 3), palette, strokes)
+    if picture.painted.max(initial=0) >= len(palette):
+        raise Unreadable("damaged")
+    is_sparse = len(rows) * layout.width - len(picture.painted) > MAX_FILLED_PIXELS
+    return picture if is_sparse else picture.filled(range(len(rows)), range(layout.width))
 
 
 def _bmp_palette(data: bytes, layout: BmpLayout) -> np.ndarray:
-    return np.frombuffer(data[14 + layout.header_size : layout.offset], np.uint8).reshape(-1, 4)[:, 2::-1]
+    entry_bytes = 3 if layout.header_size == BMP_CORE_HEADER else 4
+    return np.frombuffer(data[14 + layout.header_size : layout.offset], np.uint8).reshape(-1, entry_bytes)[:, 2::-1]
 
 
-def _bmp_pixels(data: bytes) -> np.ndarray:
+def _bmp_pixels(data: bytes) -> Picture:
     layout = BmpLayout.read(data)
     if (layout.compression, layout.depth) in BMP_RUN_LENGTHS:
-        return _bmp_palette(data, layout)[_run_length_indexes(data, layout)[:: -1 if layout.height > 0 else 1]]
+        return _run_length_pixels(data, layout)
     if layout.compression not in (0, BMP_BIT_FIELDS):
         raise Unreadable("unsupported_variant")
     rows = np.frombuffer(data, np.uint8, layout.stride * abs(layout.height), layout.offset).reshape(-1, layout.stride)
@@ -124,8 +131,8 @@ def _bmp_pixels(data: bytes) -> np.ndarray:
     return ((words & masks) * 255 // np.maximum(masks, 1)).astype(np.uint8)
 
 
-def lossless_pixels(data: bytes) -> np.ndarray:
-    """The RGB levels of a PNG or BMP file as `[y, x, band]`, top row first, or raise `Unreadable`."""
+def lossless_pixels(data: bytes) -> Picture:
+    """The pixels of a PNG or BMP file, or raise `Unreadable`."""
     unpack = {"PNG": _png_pixels, "BMP": _bmp_pixels}[read_header(data).image_format]
     try:
         return unpack(data)

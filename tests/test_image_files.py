@@ -12,6 +12,8 @@ from lumenfold.images import decoding
 from lumenfold.images.exif import read_tags
 from lumenfold.images.headers import Unreadable, read_header
 from lumenfold.images.metadata import look_up_files
+from lumenfold.images.palettes import image_palettes
+from lumenfold.images.pixels import Region, pixel_table
 from lumenfold.images.rasters import lossless_pixels
 from lumenfold.plans import images
 from lumenfold.sources.folders import Folder
@@ -80,10 +82,37 @@ def test_a_run_length_coded_bmp_may_skip_most_of_its_pixels(spark, make_input):
     sparse, expected = run_length_bmp(1000, 1000, 8, commands), np.zeros((1000, 1000, 3))
     expected[999, :2, 0], expected[899, 202, 0] = 10, 30
     assert np.array_equal(lossless_pixels(sparse), expected)
-    report = images.image_decode_report(spark, make_input(camera_files=[("a", MOMENT, sparse)]), tables=["camera_files"])
+    report = images.image_decode_report(
+        spark, make_input(camera_files=[("a", MOMENT, sparse)]), tables=["camera_files"]
+    )
     assert [row[:4] for row in rows(report)] == [("camera_files", "a", "decoded", 10**6)]
-    with pytest.raises(Unreadable, match="too_large"):
-        lossless_pixels(run_length_bmp(60_000, 60_000, 8, commands))
+
+
+def test_a_sparse_bmp_may_be_larger_than_any_memory(spark, make_input):
+    side, commands = 600_000, bytes([2, 1, 0, 2, 200, 100, 1, 3, 0, 1])
+    data_dir = make_input(image_files=[("a", MOMENT, run_length_bmp(side, side, 8, commands))])
+    assert rows(images.image_decode_report(spark, data_dir, tables=["image_files"]))[0][2:4] == ("decoded", side**2)
+    reds = images.channel_histograms(spark, data_dir).where("band = 'r' AND pixel_count > 0")
+    assert_rows(reds.select("intensity", "pixel_count"), [(0, side**2 - 3), (10, 2), (30, 1)])
+    files = load_table(spark, data_dir, "image_files")
+    assert_rows(image_palettes(files, 4).select("pixel_counts"), [([side**2 - 3, 2, 1],)])
+    line = pixel_table(files, Region(left=1, top=side - 101, bottom=side - 100))
+    assert_rows(
+        line.selectExpr("count(DISTINCT x)", "max(x)", "max_by(x, r)", "sum(r)"), [(side - 1, side - 1, 202, 30)]
+    )
+
+
+def test_a_bmp_with_the_oldest_header():
+    def core_bmp(depth: int, palette: bytes, body: bytes) -> bytes:
+        start = 26 + len(palette)
+        return struct.pack(
+            "<2sI4xIIHHHH", b"BM", start + len(body), start, 12, 1, len(body) // 4, 1, depth
+        ) + palette + body
+
+    assert read_header(core_bmp(24, b"", bytes([1, 2, 3, 0])))[:4] == ("BMP", 1, 1, "RGB")
+    assert lossless_pixels(core_bmp(24, b"", bytes([1, 2, 3, 0]))).tolist() == [[[3, 2, 1]]]
+    two_rows = core_bmp(1, bytes([1, 2, 3, 4, 5, 6]), bytes([128, 0, 0, 0, 0, 0, 0, 0]))
+    assert lossless_pixels(two_rows).tolist() == [[[3, 2, 1]], [[6, 5, 4]]]
 
 
 def test_every_file_is_decoded_or_recorded_as_a_failure(spark, make_input, output_dir):

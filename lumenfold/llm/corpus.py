@@ -1,6 +1,8 @@
 """How the operators see a corpus: one text per id, in chunks of bounded size, split into words."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +18,7 @@ from lumenfold.operators.batches import arrow_schema
 from lumenfold.operators.sizes import spread
 
 CHUNK_BYTES = 8 * 2**20
+_LEAN_WORKERS = ContextVar("lean_workers", default=False)
 
 Columns = Sequence[np.ndarray | pa.Array]
 
@@ -54,15 +57,48 @@ def byte_slices(column: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
     return slices(offsets_of(pc.binary_length(column).fill_null(0).to_numpy()), limit)
 
 
+def gathered(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Join batches until they have `limit` bytes."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (size := size + batch.nbytes) >= limit:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def release_memory() -> None:
+    """Hand the memory that a worker has freed back to the system."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+@contextmanager
+def lean_workers() -> Iterator[None]:
+    """The Python steps that are planned within this block `release_memory` after each task, which costs some time.
+
+    An idle worker keeps its peak otherwise. Where one operator follows another, these peaks add up on an executor.
+    """
+    earlier = _LEAN_WORKERS.set(True)
+    try:
+        yield
+    finally:
+        _LEAN_WORKERS.reset(earlier)
+
+
 def map_columns(
     df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """`mapInArrow` for a function that yields lists of columns, which are cast to `schema`."""
-    fields = arrow_schema(schema)
+    fields, is_lean = arrow_schema(schema), _LEAN_WORKERS.get()
 
     def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batch for batch in batches if len(batch)):
             yield from pa.table(list(columns), names=fields.names).cast(fields).to_batches()
+        if is_lean:
+            release_memory()
 
     return df.mapInArrow(over_partition, schema)
 

@@ -30,8 +30,10 @@ _PAIR_SUMS = "lang string, source string, item string, value bigint"
 
 
 def _weight(count: str, total: str) -> Column:
-    scaled = f"CAST({count} + {PRIOR_COUNT} AS decimal(20, 0)) * {WEIGHT_SCALE}"
-    return F.expr(f"1 + {scaled} DIV greatest({total} + {PRIOR_COUNT} * vocabulary, 1)")
+    """Decimals are slow, so they take over only where the product outgrows 64 bits."""
+    smoothed, whole = f"bigint({count} + {PRIOR_COUNT})", f"greatest({total} + {PRIOR_COUNT} * vocabulary, 1)"
+    narrow, wide = f"try_multiply({smoothed}, {WEIGHT_SCALE})", f"CAST({smoothed} AS decimal(20, 0)) * {WEIGHT_SCALE}"
+    return F.expr(f"1 + coalesce({narrow} DIV {whole}, {wide} DIV {whole})")
 
 
 def _difference(p: np.ndarray, q: np.ndarray) -> np.ndarray:
@@ -125,8 +127,7 @@ def _pair_values(groups: DataFrame, weighted: DataFrame, tile_sources: int, tile
 def _overused_terms(weighted: DataFrame) -> DataFrame:
     """The terms that a source has and weighs higher than its language does, with the difference."""
     return (
-        weighted.withColumn("lang_count", F.sum("count").over(Window.partitionBy("lang", "term")))
-        .withColumn("usual", _weight("lang_count", "lang_total"))
+        weighted.withColumn("usual", _weight("lang_count", "lang_total"))
         .where("weight > usual")
         .selectExpr(*_GROUP, "term AS item", "(weight - usual) * (weight - usual) DIV (weight + usual) AS value")
     )

@@ -14,11 +14,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lumenfold.llm.arrays import from_binary, row_numbers, run_offsets, to_binary, to_list
-from lumenfold.llm.corpus import Columns, Words, map_chunks
+from lumenfold.llm.arrays import from_binary, from_list, mix, row_numbers, run_offsets, to_binary, to_list
+from lumenfold.llm.corpus import Columns, gathered, map_chunks, map_columns
 from lumenfold.llm.exchange import phase_settings, settle
 from lumenfold.operators.concurrency import concurrently
 from lumenfold.operators.joins import join_lookup
@@ -28,86 +28,118 @@ from lumenfold.sources.folders import Folder, scratch_folder, temporary_folder
 MAX_VOCABULARY_SIZE = 2**31 - 1
 SHARD_BYTES = 32 * 2**20
 SHARDS_AT_ONCE = 4
-TERM_COUNTS = "lang string, source string, term string, count bigint"
+TERM_COUNTS = "lang string, source string, term string, count bigint, lang_count bigint"
 
 # Every ASCII character but the letters separates terms. This table turns those into spaces, and A-Z into a-z.
-_FOLDED_BYTES = np.frombuffer(re.sub(rb"[\x00-\x40\x5B-\x60\x7B-\x7F]", b" ", bytes(range(256))).lower(), np.uint8)
+_FOLDED_BYTES = re.sub(rb"[\x00-\x40\x5B-\x60\x7B-\x7F]", b" ", bytes(range(256))).lower()
+_BYTE_HASHES = mix(np.arange(256)).astype(np.uint32)
 # What a term costs in a vectorizer besides its own bytes, and the share of the terms that is measured.
 _TERM_OVERHEAD = 100
 _MEASURED_ONE_IN = 16
+_CHUNK_BYTES = 2**20
+_SUM_BYTES = 32 * 2**20
+_SLICES = 256
 
 
-def _terms_of(texts: pa.Array) -> Words:
-    data, offsets = from_binary(texts)
-    return Words.of(to_binary(_FOLDED_BYTES[data], offsets).view(pa.string()))
+def _terms_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All terms of some texts, each followed by one space; the row that each comes from; and a hash of its bytes."""
+    data, offsets = from_binary(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
+    data = np.frombuffer(data.tobytes().translate(_FOLDED_BYTES), np.uint8)
+    in_term = data != ord(" ")
+    follows_term = np.roll(in_term, 1)
+    rows = row_numbers(np.searchsorted(np.flatnonzero(in_term & ~follows_term), offsets))
+    data = data[in_term | follows_term]
+    bounds = np.append(0, np.flatnonzero(data == ord(" ")) + 1)
+    return to_binary(data, bounds), rows, np.add.reduceat(_BYTE_HASHES.take(data), bounds[:-1], dtype=np.uint32)
 
 
 def _vocabulary_bytes(docs: DataFrame, min_documents: int) -> DataFrame:
     """For each `lang`, about how many `bytes` its terms need that occur often enough to be in so many documents."""
 
     def count(chunk: pa.RecordBatch) -> Iterator[Columns]:
-        terms, langs = _terms_of(chunk["text"]), chunk["lang"].dictionary_encode()
-        hashes = terms.vocabulary_hashes()
-        keys = np.repeat(langs.indices.to_numpy().astype(np.int64), np.diff(terms.offsets)) << 32 | terms.codes
-        keys, counts = np.unique(keys[(hashes % _MEASURED_ONE_IN == 0)[terms.codes]], return_counts=True)
-        lang_codes, codes = np.divmod(keys, 2**32)
-        sizes = pc.binary_length(terms.vocabulary).take(codes)
-        yield langs.dictionary.take(lang_codes), hashes[codes].view(np.int64), sizes, counts
+        terms, rows, hashes = _terms_of(chunk["text"])
+        measured = np.flatnonzero(hashes < 2**32 // _MEASURED_ONE_IN)
+        uses = pa.table({"lang": chunk["lang"].take(rows[measured]), "term": terms.take(measured)})
+        yield uses.group_by(uses.column_names, use_threads=False).aggregate([([], "count_all")]).columns
 
     return (
-        map_chunks(docs.select("lang", "text"), count, "lang string, term bigint, size bigint, count bigint")
-        .groupBy("lang", "term", "size")
+        map_chunks(docs.select("lang", "text"), count, "lang string, term binary, count bigint", _CHUNK_BYTES)
+        .groupBy("lang", "term")
         .agg(F.sum("count").alias("count"))
         .where(F.col("count") >= min_documents)
         .groupBy("lang")
-        .agg((F.sum(F.col("size") + _TERM_OVERHEAD) * _MEASURED_ONE_IN).alias("bytes"))
+        .agg((F.sum(F.length("term") + _TERM_OVERHEAD) * _MEASURED_ONE_IN).alias("bytes"))
     )
 
 
 def _deal_terms(chunk: pa.RecordBatch) -> Iterator[Columns]:
-    """A row for each document and shard, with the document's terms of that shard joined by spaces."""
-    terms, shards = _terms_of(chunk["text"]), chunk["shards"].to_numpy()
-    owners = row_numbers(terms.offsets)
-    keys = owners << 32 | terms.vocabulary_hashes().view(np.int64)[terms.codes] % shards[owners]
+    """A row for each document and shard, with the document's terms of that shard."""
+    terms, rows, hashes = _terms_of(chunk["text"])
+    keys = rows << 32 | hashes % chunk["shards"].to_numpy().astype(np.uint32)[rows]
     order = np.argsort(keys, kind="stable")
     offsets = run_offsets(keys[order])
-    owners, own_shards = np.divmod(keys[order[offsets[:-1]]], 2**32)
-    joined = pc.binary_join(to_list(terms.vocabulary.take(terms.codes[order]), offsets), " ")
-    yield chunk["shard"].to_numpy()[owners] + own_shards, chunk["lang"].take(owners), chunk["source"].take(owners), joined
+    (rows, shards), (data, bounds) = np.divmod(keys[order[offsets[:-1]]], 2**32), from_binary(terms.take(order))
+    shards += chunk["shard"].to_numpy()[rows]
+    yield shards, chunk["lang"].take(rows), chunk["source"].take(rows), to_binary(data, bounds[offsets])
 
 
-def _count_shard(dealt: Folder, counted: Folder, min_documents: int) -> None:
-    """Write the `TERM_COUNTS` of one shard.
+def _sum_vectors(vectors: DataFrame, size: int) -> DataFrame:
+    """`source, index, count, lang_count` from sparse vectors (source, indices, values) of one language.
 
-    `Summarizer.sum` would keep dense doubles for every source in every task. Here only the entries that occur
-    are summed, as integers, and before the shuffle, so a source with a third of all documents is no burden.
+    This is `Summarizer.sum` by source, which however keeps dense doubles for every source in every task. Here a
+    task adds up only the entries that occur, as integers, and sends them on in slices of the indexes. So a source
+    with a third of all documents is no burden.
     """
+    span = size // _SLICES + 1
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for held in gathered(batches, _SUM_BYTES):
+            sources, (indexes, offsets) = held["source"].dictionary_encode(), from_list(held["indices"])
+            cells = np.repeat(sources.indices.to_numpy().astype(np.int64), np.diff(offsets)) * _SLICES
+            keys = (cells + indexes % _SLICES) * span + indexes // _SLICES
+            keys, counts = np.unique(np.repeat(keys, from_list(held["values"])[0].astype(int)), return_counts=True)
+            cells, steps = np.divmod(keys, span)
+            offsets = run_offsets(cells)
+            owners, slices = np.divmod(cells[offsets[:-1]], _SLICES)
+            indexes = steps * _SLICES + cells % _SLICES
+            yield sources.dictionary.take(owners), slices, to_list(indexes, offsets), to_list(counts, offsets)
+
+    return (
+        map_columns(vectors, add_up, "source string, slice int, index array<int>, count array<bigint>")
+        .repartition("slice")
+        .select("source", "slice", F.inline(F.arrays_zip("index", "count")))
+        .groupBy("index", "slice", "source")
+        .agg(F.sum("count").alias("count"))
+        .select(
+            "source", "index", "count", F.sum("count").over(Window.partitionBy("index", "slice")).alias("lang_count")
+        )
+    )
+
+
+def _count_shard(dealt: Folder, counted: Folder, min_documents: int) -> None:
+    """Write the `TERM_COUNTS` of one shard, if it has any."""
     if not dealt.exists():
         return
     spark = dealt.spark
-    docs = spark.read.parquet(dealt.path).withColumn("terms", F.split("terms", " "))
+    docs = spark.read.parquet(dealt.path).withColumn("terms", F.split(F.rtrim("terms"), " "))
     vectorizer = CountVectorizer(
         inputCol="terms", outputCol="vector", minDF=min_documents, vocabSize=MAX_VOCABULARY_SIZE
     ).fit(docs)
     if not (terms := vectorizer.vocabulary):
         return
-    sums = (
-        vectorizer.transform(docs)
-        .select("lang", "source", F.unwrap_udt("vector").alias("vector"))
-        .select("lang", "source", F.inline(F.arrays_zip("vector.indices", "vector.values")).alias("index", "times"))
-        .groupBy("lang", "source", "index")
-        .agg(F.sum(F.col("times").cast("bigint")).alias("count"))
-    )
+    vectors = vectorizer.transform(docs).select("source", F.unwrap_udt("vector").alias("vector"))
+    sums = _sum_vectors(vectors.select("source", "vector.indices", "vector.values"), len(terms))
     vocabulary = spark.createDataFrame(pa.table({"index": np.arange(len(terms), dtype=np.int32), "term": terms}))
-    sums.join(F.broadcast(vocabulary), "index").drop("index").write.parquet(counted.path)
+    named = sums.join(F.broadcast(vocabulary), "index").drop("index")
+    named.withColumn("lang", F.lit(docs.select("lang").first().lang)).write.parquet(counted.path)
 
 
 def count_terms(docs: DataFrame, min_documents: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """The `TERM_COUNTS` above zero, of the terms that are in `min_documents` of their language's documents.
 
     `docs` has `lang`, `source` and `text`, none of them null. A term is a run of letters A-Z, in lower case, and of
-    characters outside ASCII, as they are. No vectorizer holds much more than `shard_bytes` of terms, and that
-    setting does not change the result.
+    characters outside ASCII, as they are. `lang_count` is its count over all sources. No vectorizer holds much more
+    than `shard_bytes` of terms, and that setting does not change the result.
     """
     if min_documents < 1:
         raise ValueError("a term must be required in at least one document")
@@ -121,7 +153,7 @@ def count_terms(docs: DataFrame, min_documents: int, shard_bytes: int = SHARD_BY
     )
     shards = number_rows(languages.selectExpr("*", "explode(sequence(1, shards)) AS no"), ["lang", "no"], "shard")
     sharded = join_lookup(docs, shards.rows.where("no = 1").drop("no"), "lang")
-    terms = map_chunks(sharded, _deal_terms, "shard bigint, lang string, source string, terms string")
+    terms = map_chunks(sharded, _deal_terms, "shard bigint, lang string, source string, terms string", _CHUNK_BYTES)
 
     counted, names = scratch_folder(spark).create(), [f"shard={no}" for no in range(shards.size)]
     with temporary_folder(spark) as scratch, phase_settings(spark):

@@ -31,7 +31,9 @@ def table_of(make_table, docs: list[tuple]):
 
 
 def test_the_audit_equals_brute_force(make_table):
-    assert_rows(audit_sources(table_of(make_table, corpus()), min_documents=3), brute_force.source_audit(corpus(), 3, 10))
+    assert_rows(
+        audit_sources(table_of(make_table, corpus()), min_documents=3), brute_force.source_audit(corpus(), 3, 10)
+    )
 
 
 def test_shards_and_tiles_bound_the_vocabularies_and_change_nothing(make_table, without_broadcasts, monkeypatch):
@@ -49,7 +51,8 @@ def test_shards_and_tiles_bound_the_vocabularies_and_change_nothing(make_table,
 
 
 def test_counts_beyond_the_reach_of_64_bit_products_stay_exact(spark, make_table, monkeypatch):
-    counts = [("en", "a", "x", 3 * 10**15 - 2), ("en", "a", "y", 10**15 - 2), ("en", "b", "y", 6)]
+    x, y = 3 * 10**15 - 2, 10**15 - 2
+    counts = [("en", "a", "x", x, x), ("en", "a", "y", y, y + 6), ("en", "b", "y", 6, y + 6)]
     monkeypatch.setattr(source_divergence, "count_terms", lambda *_: from_rows(spark, counts, TERM_COUNTS))
     found = audit_sources(table_of(make_table, [("", "en", "a"), ("", "en", "b")])).where("part = 'pair'")
     value = 550_000_000**2 // 950_000_002 + 550_000_000**2 // 1_050_000_002

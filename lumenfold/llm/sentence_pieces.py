@@ -18,7 +18,7 @@ from lumenfold.llm.exchange import share
 from lumenfold.llm.merge_agenda import PieceModel
 from lumenfold.llm.tokens import ID_TYPE
 
-BATCH_BYTES = 2 * 2**20
+BATCH_BYTES = 2**19
 
 
 def _require_agreement(doc_ids: pa.Array, agrees: Iterable[bool], work: str) -> None:

@@ -49,14 +49,16 @@ def test_any_ids_are_decoded_as_by_the_library(rows):
 
 
 def test_odd_and_long_texts_make_the_round_trip(make_docs):
-    texts = ODD_TEXTS | {1: "<s> <unk> <0x41>", 2: " " * 1_001, 3: "a" * 100_000, 4: prose(BATCH_BYTES // 5, 1)}
+    texts = ODD_TEXTS | {1: "<s> <unk> <0x41>", 2: " " * 1_001, 3: "a" * 100_000, 4: prose(BATCH_BYTES // 2, 1)}
     encoded = encode_documents(make_docs(texts), MODEL, check=False)
     expected = [(doc_id, packed(library_ids(text)), text or "") for doc_id, text in texts.items()]
     assert_rows(decode_documents(encoded, MODEL, check=False), expected)
 
 
 def test_ids_that_no_text_gives_are_decoded(spark):
-    encoded = from_rows(spark, [(1, None), (2, packed([2**32 - 1])), (3, packed([229, 148, 264]))], "doc_id int, ids binary")
+    encoded = from_rows(
+        spark, [(1, None), (2, packed([2**32 - 1])), (3, packed([229, 148, 264]))], "doc_id int, ids binary"
+    )
     assert_rows(decode_documents(encoded, MODEL).drop("ids"), [(1, ""), (2, " ⁇ "), (3, "�� a")])
 
 
@@ -73,7 +75,9 @@ def test_an_empty_table(make_docs):
 
 def test_the_sample_corpus(spark, small_dir, small_texts):
     def digests(ids: list[int]) -> tuple:
-        return len(ids), *(hashlib.sha256(data).hexdigest() for data in (packed(ids), MODEL.library.decode(ids).encode()))
+        return len(ids), *(
+            hashlib.sha256(data).hexdigest() for data in (packed(ids), MODEL.library.decode(ids).encode())
+        )
 
     result = piece_round_trips(spark, small_dir)
     assert "hashpartitioning" not in plan_of(result)

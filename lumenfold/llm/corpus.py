@@ -57,18 +57,6 @@ def byte_slices(column: pa.Array, limit: int) -> Iterator[tuple[int, int]]:
     return slices(offsets_of(pc.binary_length(column).fill_null(0).to_numpy()), limit)
 
 
-def gathered(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """Join batches until they have `limit` bytes."""
-    held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        if (size := size + batch.nbytes) >= limit:
-            yield pa.concat_batches(held)
-            held, size = [], 0
-    if held:
-        yield pa.concat_batches(held)
-
-
 def release_memory() -> None:
     """Hand the memory that a worker has freed back to the system."""
     pa.default_memory_pool().release_unused()

@@ -1,25 +1,27 @@
 """How often each source uses each term of its language's vocabulary.
 
 MLlib's `CountVectorizer` finds a language's vocabulary, without a limit on its size, and turns the documents into
-exact sparse vectors, which are summed per source. It holds that vocabulary in the application and broadcasts it. So
-the vocabularies are measured first, and one that is too large is dealt into shards by a hash of the term, each with
-a vectorizer of its own. The terms are written once by language and shard, so a vectorizer reads only its own.
+exact sparse vectors, which are summed per source. The terms are written once by language, so that each vectorizer
+reads only its own. A vectorizer holds its vocabulary in the application and broadcasts it. So the vocabularies are
+measured first, and one that is too large is dealt into shards by a hash of the term, each with a vectorizer of its own.
 """
 
 import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumenfold.llm.arrays import from_binary, from_list, mix, row_numbers, run_offsets, to_binary, to_list
-from lumenfold.llm.corpus import Columns, gathered, map_chunks, map_columns
-from lumenfold.llm.exchange import phase_settings, settle
+from lumenfold.llm.corpus import Columns, map_chunks, map_columns
+from lumenfold.llm.exchange import phase_settings
 from lumenfold.operators.concurrency import concurrently
 from lumenfold.operators.joins import join_lookup
 from lumenfold.operators.ordering import number_rows
@@ -35,10 +37,10 @@ _FOLDED_BYTES = re.sub(rb"[\x00-\x40\x5B-\x60\x7B-\x7F]", b" ", bytes(range(256)
 _BYTE_HASHES = mix(np.arange(256)).astype(np.uint32)
 # What a term costs in a vectorizer besides its own bytes, and the share of the terms that is measured.
 _TERM_OVERHEAD = 100
-_MEASURED_ONE_IN = 16
-_CHUNK_BYTES = 2**20
-_SUM_BYTES = 32 * 2**20
+_MEASURED_ONE_IN = 32
+_CHUNK_BYTES = 2**18
 _SLICES = 256
+_NUMBERED = "no bigint, lang string, source string, text string"
 
 
 def _terms_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -53,56 +55,78 @@ def _terms_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return to_binary(data, bounds), rows, np.add.reduceat(_BYTE_HASHES.take(data), bounds[:-1], dtype=np.uint32)
 
 
-def _vocabulary_bytes(docs: DataFrame, min_documents: int) -> DataFrame:
-    """For each `lang`, about how many `bytes` its terms need that occur often enough to be in so many documents."""
+def _joined(terms: pa.Array, offsets: np.ndarray) -> pa.Array:
+    data, bounds = from_binary(terms)
+    return to_binary(data, bounds[offsets])
 
-    def count(chunk: pa.RecordBatch) -> Iterator[Columns]:
-        terms, rows, hashes = _terms_of(chunk["text"])
-        measured = np.flatnonzero(hashes < 2**32 // _MEASURED_ONE_IN)
-        uses = pa.table({"lang": chunk["lang"].take(rows[measured]), "term": terms.take(measured)})
-        yield uses.group_by(uses.column_names, use_threads=False).aggregate([([], "count_all")]).columns
 
-    return (
-        map_chunks(docs.select("lang", "text"), count, "lang string, term binary, count bigint", _CHUNK_BYTES)
-        .groupBy("lang", "term")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= min_documents)
-        .groupBy("lang")
-        .agg((F.sum(F.length("term") + _TERM_OVERHEAD) * _MEASURED_ONE_IN).alias("bytes"))
-    )
+def _listed(terms: str) -> Column:
+    return F.split(F.rtrim(terms), " ")
 
 
-def _deal_terms(chunk: pa.RecordBatch) -> Iterator[Columns]:
-    """A row for each document and shard, with the document's terms of that shard."""
+def _normalize(chunk: pa.RecordBatch) -> Iterator[Columns]:
+    """Replace each text by its terms, and add those of them that are in the measured share of all terms."""
     terms, rows, hashes = _terms_of(chunk["text"])
-    keys = rows << 32 | hashes % chunk["shards"].to_numpy().astype(np.uint32)[rows]
-    order = np.argsort(keys, kind="stable")
-    offsets = run_offsets(keys[order])
-    (rows, shards), (data, bounds) = np.divmod(keys[order[offsets[:-1]]], 2**32), from_binary(terms.take(order))
-    shards += chunk["shard"].to_numpy()[rows]
-    yield shards, chunk["lang"].take(rows), chunk["source"].take(rows), to_binary(data, bounds[offsets])
+    measured, every_row = np.flatnonzero(hashes < 2**32 // _MEASURED_ONE_IN), np.arange(len(chunk) + 1)
+    yield (
+        *chunk.select(["no", "lang", "source"]).columns,
+        _joined(terms, rows.searchsorted(every_row)),
+        _joined(terms.take(measured), rows[measured].searchsorted(every_row)),
+    )
+
+
+def _shard_counts(normalized: DataFrame, min_documents: int, shard_bytes: int) -> dict[int, int]:
+    """The languages that need several shards for the terms that occur often enough to be in so many documents."""
+    size = F.sum(F.octet_length("term") + _TERM_OVERHEAD) * _MEASURED_ONE_IN
+    counts = normalized.select("no", F.explode(_listed("measured")).alias("term")).groupBy("no", "term").count()
+    shards = counts.where(F.col("count") >= min_documents).groupBy("no").agg(F.ceil(size / shard_bytes).alias("shards"))
+    return dict(shards.where("shards > 1").collect())
+
+
+def _write_numbered(rows: DataFrame, folder: Folder, count: int) -> list[Folder]:
+    """Write rows into a folder for each `no`, with those of a source together. A number without rows has none."""
+    rows.sortWithinPartitions("no", "source").write.parquet(folder.path, partitionBy="no")
+    return [folder / f"no={no}" for no in range(count)]
+
+
+def _sharded(language: Folder, shards: int, folder: Folder) -> list[Folder]:
+    """Write a row for each document and shard, with the document's terms of that shard."""
+
+    def deal(chunk: pa.RecordBatch) -> Iterator[Columns]:
+        terms, rows, hashes = _terms_of(chunk["text"])
+        keys = rows * shards + hashes % shards
+        order = np.argsort(keys, kind="stable")
+        offsets = run_offsets(keys[order])
+        rows, numbers = np.divmod(keys[order[offsets[:-1]]], shards)
+        yield numbers, chunk["lang"].take(rows), chunk["source"].take(rows), _joined(terms.take(order), offsets)
+
+    docs = language.spark.read.parquet(language.path).drop("measured")
+    return _write_numbered(map_chunks(docs, deal, _NUMBERED, _CHUNK_BYTES), folder, shards)
+
+
+def _runs_of_sources(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    for batch in batches:
+        for first, end in pairwise(run_offsets(batch["source"].dictionary_encode().indices.to_numpy())):
+            yield batch["source"][first].as_py(), batch[first:end]
 
 
 def _sum_vectors(vectors: DataFrame, size: int) -> DataFrame:
     """`source, index, count, lang_count` from sparse vectors (source, indices, values) of one language.
 
-    This is `Summarizer.sum` by source, which however keeps dense doubles for every source in every task. Here a
-    task adds up only the entries that occur, as integers, and sends them on in slices of the indexes. So a source
-    with a third of all documents is no burden.
+    This is `Summarizer.sum` by source, which however shuffles dense doubles for every source and task. Here a task
+    sums one source at a time, as integers, and sends on only the entries that occur, in slices of the indexes. So a
+    source with a third of all documents is no burden.
     """
-    span = size // _SLICES + 1
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for held in gathered(batches, _SUM_BYTES):
-            sources, (indexes, offsets) = held["source"].dictionary_encode(), from_list(held["indices"])
-            cells = np.repeat(sources.indices.to_numpy().astype(np.int64), np.diff(offsets)) * _SLICES
-            keys = (cells + indexes % _SLICES) * span + indexes // _SLICES
-            keys, counts = np.unique(np.repeat(keys, from_list(held["values"])[0].astype(int)), return_counts=True)
-            cells, steps = np.divmod(keys, span)
-            offsets = run_offsets(cells)
-            owners, slices = np.divmod(cells[offsets[:-1]], _SLICES)
-            indexes = steps * _SLICES + cells % _SLICES
-            yield sources.dictionary.take(owners), slices, to_list(indexes, offsets), to_list(counts, offsets)
+        for source, runs in groupby(_runs_of_sources(batches), itemgetter(0)):
+            sums = np.zeros((size // _SLICES + 1, _SLICES), np.int64)
+            for _, run in runs:
+                np.add.at(sums.ravel(), from_list(run["indices"])[0], from_list(run["values"])[0].astype(np.int64))
+            slices, steps = sums.T.nonzero()
+            offsets = run_offsets(slices)
+            entries = to_list(steps * _SLICES + slices, offsets), to_list(sums[steps, slices], offsets)
+            yield pa.repeat(source, len(offsets) - 1), slices[offsets[:-1]], *entries
 
     return (
         map_columns(vectors, add_up, "source string, slice int, index array<int>, count array<bigint>")
@@ -121,7 +145,7 @@ def _count_shard(dealt: Folder, counted: Folder, min_documents: int) -> None:
     if not dealt.exists():
         return
     spark = dealt.spark
-    docs = spark.read.parquet(dealt.path).withColumn("terms", F.split(F.rtrim("terms"), " "))
+    docs = spark.read.parquet(dealt.path).withColumn("terms", _listed("text"))
     vectorizer = CountVectorizer(
         inputCol="terms", outputCol="vector", minDF=min_documents, vocabSize=MAX_VOCABULARY_SIZE
     ).fit(docs)
@@ -143,21 +167,16 @@ def count_terms(docs: DataFrame, min_documents: int, shard_bytes: int = SHARD_BY
     """
     if min_documents < 1:
         raise ValueError("a term must be required in at least one document")
-    spark = docs.sparkSession
-    languages = settle(
-        docs.groupBy("lang")
-        .count()
-        .where(F.col("count") >= min_documents)
-        .join(_vocabulary_bytes(docs, min_documents), "lang", "left")
-        .select("lang", F.greatest(F.ceil(F.col("bytes") / shard_bytes), F.lit(1)).alias("shards"))
-    )
-    shards = number_rows(languages.selectExpr("*", "explode(sequence(1, shards)) AS no"), ["lang", "no"], "shard")
-    sharded = join_lookup(docs, shards.rows.where("no = 1").drop("no"), "lang")
-    terms = map_chunks(sharded, _deal_terms, "shard bigint, lang string, source string, terms string", _CHUNK_BYTES)
-
-    counted, names = scratch_folder(spark).create(), [f"shard={no}" for no in range(shards.size)]
+    spark, frequent = docs.sparkSession, docs.groupBy("lang").count().where(F.col("count") >= min_documents)
+    languages, counted = number_rows(frequent.drop("count"), ["lang"], "no"), scratch_folder(spark).create()
+    numbered = join_lookup(docs, languages.rows, "lang")
+    normalized = map_chunks(numbered, _normalize, f"{_NUMBERED}, measured string", _CHUNK_BYTES).where("text != ''")
     with temporary_folder(spark) as scratch, phase_settings(spark):
-        terms.write.parquet((scratch / "terms").path, partitionBy="shard")
-        steps = (partial(_count_shard, scratch / "terms" / name, counted / name, min_documents) for name in names)
+        by_language = _write_numbered(normalized, scratch / "languages", languages.size)
+        written = spark.read.schema(normalized.schema).parquet((scratch / "languages").path)
+        counts, shards = _shard_counts(written, min_documents, shard_bytes), []
+        for no, language in enumerate(by_language):
+            shards += _sharded(language, counts[no], scratch / f"shards-{no}") if no in counts else [language]
+        steps = (partial(_count_shard, shard, counted / str(no), min_documents) for no, shard in enumerate(shards))
         concurrently(spark, *steps, at_once=SHARDS_AT_ONCE)
     return spark.read.schema(TERM_COUNTS).parquet(counted.path, recursiveFileLookup=True)

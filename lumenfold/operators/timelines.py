@@ -22,9 +22,9 @@ SAMPLES_PER_SPAN = 16
 _KEY, _SPAN, _GOES_ON = "_timeline", "_span", "_goes_on"
 
 
-def _key(keys: Sequence[str]) -> Column:
-    """The keys as one value, under which nulls are equal."""
-    return F.struct(F.lit(0), *keys)
+def _key(keys: Sequence[str], order: Sequence[str]) -> Column:
+    """The keys as one value, under which nulls are equal. Without keys it is 0, in a form that Spark joins by hash."""
+    return F.struct(*keys) if keys else F.hash(*order) % 1
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ class _Spans:
         samples, moment = max(SAMPLES_PER_SPAN, min_rows), F.struct(*order)
         cuts = materialize(
             df.where(F.xxhash64(*keys, *order) % max(span_rows // samples, 1) == 0)
-            .select(_key(keys).alias(_KEY), moment.alias("cut"))
+            .select(_key(keys, order).alias(_KEY), moment.alias("cut"))
             .distinct()
             .withColumn("no", F.row_number().over(Window.partitionBy(_KEY).orderBy("cut")))
             .where(F.col("no") % samples == 0)
@@ -55,7 +55,7 @@ class _Spans:
         if not (most_cuts := cuts.agg(F.max(F.size("_cuts"))).first()[0]):
             return cls(df, Window.partitionBy(*keys).orderBy(*order), False)
 
-        rows = df.withColumns({_KEY: _key(keys), _SPAN: F.lit(0)}).join(F.broadcast(cuts), _KEY, "left")
+        rows = df.withColumns({_KEY: _key(keys, order), _SPAN: F.lit(0)}).join(F.broadcast(cuts), _KEY, "left")
         # A binary search, written out step by step so that it stays in generated code.
         for bit in reversed(range(most_cuts.bit_length())):
             is_past = F.get("_cuts", F.col(_SPAN) + (2**bit - 1)) <= moment

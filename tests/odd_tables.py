@@ -262,7 +262,7 @@ def _scans() -> list[tuple]:
         ([1] * 64, 10),
         ([2] * 64, None),
     ]
-    return [(3 * no - 20, *scan) for no, scan in enumerate([*flawed, *scans, scans[0], ([0] * 64, 9)])]
+    return [(3 * no - 20, *scan) for no, scan in enumerate([*flawed, *scans, scans[0]])] + [(100, [0] * 64, 9)]
 
 
 def _wines() -> list[tuple]:

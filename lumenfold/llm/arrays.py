@@ -29,6 +29,14 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return (mix(keys) % np.uint64(buckets)).astype(np.int32)
 
 
+def records_of(record_type: np.dtype, *fields: np.ndarray | int) -> np.ndarray:
+    """Records from a column for each field. All but the first may be a single value."""
+    records = np.empty(len(fields[0]), record_type)
+    for name, values in zip(record_type.names, fields, strict=True):
+        records[name] = values
+    return records
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 

@@ -1,284 +1,46 @@
 """Fitting a probabilistic suffix tree to all tokens of a corpus, and scoring texts with it."""
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
-from math import ceil
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumenfold.llm.arrays import bucket_of, find, from_binary, row_sums, run_offsets
-from lumenfold.llm.corpus import CHUNK_BYTES, Columns, byte_slices, document_texts, map_chunks, map_columns, text_bytes
-from lumenfold.llm.exchange import BLOCKS, BUCKET_RECORDS, by_bucket, from_blocks, settle, share, task_count, to_blocks
-from lumenfold.llm.rare_contexts import (
-    GROWN_CONTEXTS,
-    RARE_CONTEXTS,
-    SUCCESSOR,
-    Branches,
-    branches_of,
-    grow_branches,
-    visit_type,
-    visits_of,
-)
-from lumenfold.llm.suffix_tree import EMPTY_CONTEXT, ENTRY, LEXICON, ROOT, Lexicon, SuffixTree, Tokens
+from lumenfold.llm.arrays import from_list, mix, offsets_of, row_sums
+from lumenfold.llm.corpus import Columns
+from lumenfold.llm.exchange import settle, share
+from lumenfold.llm.lm_training import BRANCH_TOKENS, retained_entries, wave_count
+from lumenfold.llm.record_tables import RECORDS, Question, look_up, map_each_row, record_count, unpacked
+from lumenfold.llm.suffix_tree import ENTRY, DivergenceTest, Smoothing, successor_key
+from lumenfold.llm.word_ids import NO_WORD, Tokens, Vocabulary, WordCounts, split_words
 from lumenfold.operators.sets import append_rows
 from lumenfold.sources.folders import temporary_folder
 from lumenfold.sources.local import from_rows
 from lumenfold.sources.store import Store
 
-SHARED_LEXICON_BYTES = 16 * 2**20
-TASK_TEXT_BYTES = 128 * 2**20
-_MAX_SHARED_WORDS = 100_000
-_MERGE_BYTES = 16 * 2**20
-# Visits are several times larger than their text, so a large corpus shuffles them in waves, one on disk at a time.
-_WAVE_TOKENS = 2**22
-_MAX_WAVES = 4
-# The high bits of a branch choose its wave, so that the branches of a wave still spread over all parts.
-_WAVE_SHIFT = 40
+FILTER_WORDS = 2**20
+_SCORING_WAVES = 2
 # Scores are summed as whole multiples of this, so they do not depend on how the corpus is partitioned.
-_SCORE_UNIT = 2.0**-36
+_SCORE_UNIT = 2.0**-34
 
-_COUNT = np.dtype([("state", "<u4"), ("count", "<i8"), ("symbol", "<u8")])
-_REQUEST = np.dtype([("symbol", "<u8"), ("state", "<u4"), ("doc_id", "<i8")])
-_TALLY = np.dtype([(name, "<i8") for name in ("doc_id", "n_tokens", "n_known", "base_score", "score")])
-_SAVED_TREE = (
-    "contexts array<bigint>, parents array<bigint>, depths array<bigint>, totals array<bigint>, "
-    "types array<bigint>, discount double, max_depth int, pruned array<bigint>"
-)
+_SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+_SETTINGS = "counts array<bigint>, words array<bigint>, discount double, max_depth int"
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """The `tree` of frequent retained contexts, and its `lexicon`, a table with one row per distinct token.
+    """The vocabulary and the `entries` are tables that grow with the corpus.
 
-    All other retained contexts, of up to `max_depth` words, are rows of the table `rare`. `pruned` lists the
-    frequent contexts that were not retained, so that their many tokens need not look for them there.
+    A model that was just fitted also has its `training` documents as chunks of word ids.
     """
 
-    tree: SuffixTree
-    lexicon: DataFrame
-    rare: DataFrame
+    vocabulary: Vocabulary
+    entries: DataFrame
+    discount: float
     max_depth: int
-    pruned: np.ndarray
-
-
-def _candidate_tree(
-    texts: DataFrame, max_depth: int, min_probability: float, discount: float
-) -> tuple[SuffixTree, int]:
-    """A tree that has every context of at least `min_probability`, and the number of tokens.
-
-    Each chunk reports the contexts that have half that share in it. What goes unreported is then less than
-    half, so a frequent context's reports reach the other half. At most `2 / min_probability` per depth do.
-    """
-
-    def report(chunk: pa.RecordBatch) -> Iterator[Columns]:
-        tokens = Tokens.of(chunk["text"])
-        places, contexts = tokens.without_context()
-        yield [0], [int(EMPTY_CONTEXT)], [int(EMPTY_CONTEXT)], [len(places)]
-        for depth in range(1, max_depth + 1):
-            reaches, longer = tokens.deepen(places, contexts, depth)
-            encoded = pa.array(longer.view(np.int64)).dictionary_encode()
-            codes, parents = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
-            counts, parents[codes] = np.bincount(codes), contexts[reaches].view(np.int64)
-            frequent = counts >= min_probability / 2 * len(tokens.codes)
-            depths = np.full(frequent.sum(), depth)
-            yield depths, encoded.dictionary.filter(frequent), parents[frequent], counts[frequent]
-            places, contexts = places[reaches][frequent[codes]], longer[frequent[codes]]
-
-    with temporary_folder(texts.sparkSession) as scratch:
-        reports = map_chunks(texts, report, "depth int, context bigint, parent bigint, count bigint")
-        summed = reports.groupBy("depth", "context", "parent").agg(F.sum("count").alias("count"))
-        reports = settle(summed, scratch / "reports")
-        tokens = reports.where("depth = 0").agg(F.sum("count")).first()[0] or 0
-        found = reports.where((F.col("depth") > 0) & (F.col("count") >= min_probability / 2 * tokens)).toArrow()
-    found = found.sort_by([("depth", "ascending"), ("context", "ascending")])
-    contexts = np.append(EMPTY_CONTEXT, found["context"].to_numpy().view(np.uint64))
-    parents = np.append(EMPTY_CONTEXT, found["parent"].to_numpy().view(np.uint64))
-    by_hash = np.argsort(contexts)
-    parents = by_hash[find(contexts[by_hash], parents)]
-    return SuffixTree(contexts, parents, np.append(0, found["depth"].to_numpy()), discount), tokens
-
-
-def _fold_blocks(batches: Iterator[pa.RecordBatch], record_type: np.dtype, merge: Callable) -> np.ndarray:
-    """Merge a bucket's blocks as they arrive, so memory follows its distinct keys and not its records."""
-    held = [np.empty(0, record_type)]
-    for batch in batches:
-        for first, end in byte_slices(batch["records"], _MERGE_BYTES):
-            held.append(from_binary(batch["records"][first:end], record_type)[0])
-            if sum(part.nbytes for part in held[1:]) > max(held[0].nbytes, _MERGE_BYTES):
-                held = [merge(np.concatenate(held))]
-    return merge(np.concatenate(held))
-
-
-def _merge_counts(records: np.ndarray) -> np.ndarray:
-    """One record per symbol and state, with the states of a symbol together and ascending."""
-    codes = pa.array(np.ascontiguousarray(records["symbol"])).dictionary_encode().indices.to_numpy()
-    keys = codes.astype(np.int64) << 32 | records["state"]
-    order = np.argsort(keys)
-    offsets = run_offsets(keys[order])
-    merged = records.take(order[offsets[:-1]])
-    merged["count"] = row_sums(records["count"][order], offsets)
-    return merged
-
-
-def _count_successors(texts: DataFrame, tree: SuffixTree, buckets: int) -> DataFrame:
-    """The lexicon of a tree. Chunks count their own tokens first, so a frequent word sends few records."""
-    shared_tree = share(texts.sparkSession, tree)
-
-    def count(chunk: pa.RecordBatch) -> Iterator[Columns]:
-        tokens = Tokens.of(chunk["text"])
-        codes = tokens.codes.astype(np.int64) << 32
-        keys = np.concatenate([codes[places] | states for places, states in shared_tree.value.visits(tokens)])
-        keys.sort()
-        offsets = run_offsets(keys)
-        keys, records = keys[offsets[:-1]], np.zeros(len(offsets) - 1, _COUNT)
-        records["symbol"], records["state"] = tokens.alphabet[keys >> 32], keys % 2**32
-        records["count"] = np.diff(offsets)
-        yield to_blocks(records, bucket_of(tokens.alphabet, buckets)[keys >> 32])
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        merged = _fold_blocks(batches, _COUNT, _merge_counts)
-        is_root = merged["state"] == ROOT
-        yield Lexicon(merged["symbol"][is_root], np.cumsum(is_root) - 1, merged["state"], merged["count"]).to_columns()
-
-    return map_columns(by_bucket(map_chunks(texts, count, BLOCKS), buckets), merge, LEXICON)
-
-
-def _sum_by_state(lexicon: DataFrame, shape: tuple[int, ...], measure: Callable[[Lexicon], np.ndarray]) -> np.ndarray:
-    """The sum of an array-valued `measure` over all parts of a lexicon."""
-
-    def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        parts = (measure(Lexicon.from_columns(batch["symbol"], batch["entries"])) for batch in batches)
-        sums = sum(parts, np.zeros(shape)).ravel()
-        yield np.flatnonzero(sums), sums[sums != 0]
-
-    cells = map_columns(lexicon, over_partition, "cell bigint, value double").groupBy("cell").sum("value").toArrow()
-    return np.bincount(cells[0].to_numpy(), cells[1].to_numpy(), np.prod(shape)).reshape(shape)
-
-
-def _restricted(lexicon: DataFrame, new_states: np.ndarray) -> DataFrame:
-    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            yield Lexicon.from_columns(batch["symbol"], batch["entries"]).restricted(new_states).to_columns()
-
-    return map_columns(lexicon, prune, LEXICON)
-
-
-def _split_lexicon(tree: SuffixTree, lexicon: DataFrame, shared_bytes: int) -> tuple[Broadcast, DataFrame]:
-    """A broadcast of the most frequent words, with at most `shared_bytes` of entries, and a table of the others."""
-    floor = int(tree.totals[ROOT]) // _MAX_SHARED_WORDS
-    frequent = lexicon.where(F.col("count") > floor).select("count", F.length("entries")).toArrow()
-    counts, sizes = (column.to_numpy() for column in frequent.sort_by([("count", "descending")]).columns)
-    is_shared = F.col("count") > int(counts[np.cumsum(sizes) > shared_bytes].max(initial=floor))
-    head = lexicon.where(is_shared).toArrow()
-    return share(lexicon.sparkSession, Lexicon.from_columns(head["symbol"], head["entries"])), lexicon.where(~is_shared)
-
-
-def _part_count(table: DataFrame, column: str, part_bytes: int) -> int:
-    return task_count(table.sparkSession, table.agg(F.sum(F.length(column))).first()[0] or 0, part_bytes)
-
-
-def _wave_count(tokens: int) -> int:
-    return min(tokens // _WAVE_TOKENS + 1, _MAX_WAVES)
-
-
-def _look_up(
-    asked: DataFrame, table: DataFrame, parts: int, copies: int, load: Callable, answer: Callable
-) -> DataFrame:
-    """The blocks that `answer` makes of the blocks `asked`, each beside its part of `table`, as `load` reads it.
-
-    The first column of `table`, modulo `parts`, is a row's part. Bucket `copy * parts + part` gets a copy of it.
-    """
-    key, *columns = table.columns
-
-    def over_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        held, part = [], None
-        for batch in batches:
-            held += [] if part else [batch.select(columns).drop_null()]
-            blocks = batch["records"].drop_null()
-            for first, end in byte_slices(blocks, _MERGE_BYTES // 2):
-                part = part or load(*pa.Table.from_batches(held).columns)
-                yield answer(part, blocks[first:end])
-
-    own_buckets = F.sequence(F.pmod(key, parts).cast("int"), F.lit(parts * copies - 1), F.lit(parts))
-    dealt = table.select(F.explode(own_buckets).alias("bucket"), *columns)
-    met = by_bucket(dealt.unionByName(asked, allowMissingColumns=True), parts * copies)
-    return map_columns(met.sortWithinPartitions(F.isnotnull("records")), over_bucket, BLOCKS)
-
-
-def _visits(
-    texts: DataFrame,
-    model: SuffixTreeModel,
-    words: tuple[Broadcast, DataFrame],
-    tasks: int,
-    deal: Callable[[np.ndarray], np.ndarray],
-    wave: int,
-    waves: int,
-    left_out: bool = False,
-) -> DataFrame:
-    """Blocks of the visits to the branches of one `wave`, in the buckets that `deal` gives them.
-
-    Of the split lexicon `words`, the broadcast ones get their `chance` where the text is, the others on the way.
-    """
-    (shared_head, tail), max_depth = words, model.max_depth
-    shared = share(texts.sparkSession, (model.tree, model.pruned))
-    parts = _part_count(tail, "entries", BUCKET_RECORDS * ENTRY.itemsize)
-    copies = ceil(tasks / parts)
-
-    def set_out(chunk: pa.RecordBatch, near: bool) -> tuple[np.ndarray, np.ndarray]:
-        (tree, pruned), tokens = shared.value, Tokens.of(chunk["text"])
-        rows = find(shared_head.value.symbols, tokens.alphabet)[tokens.codes]
-        *_, branches = found = branches_of(tree, tokens, max_depth, (rows >= 0) == near)
-        going = np.flatnonzero((branches >> _WAVE_SHIFT) % waves == wave)
-        going = going[~pc.is_in(branches[going], pa.array(pruned)).to_numpy(zero_copy_only=False)]
-        places, *columns = (column[going] for column in found)
-        visits = visits_of(tree, tokens, max_depth, places, *columns)
-        if "doc_id" in chunk.schema.names:
-            visits["doc_id"] = np.repeat(chunk["doc_id"].to_numpy(), np.diff(tokens.offsets))[places]
-        return visits, rows[places]
-
-    def send_on(lexicon: Lexicon, visits: np.ndarray, rows: np.ndarray) -> Columns:
-        _, visits["chance"] = shared.value[0].probabilities(lexicon, rows, visits["state"], left_out)
-        return to_blocks(visits, deal(visits))
-
-    def send(chunk: pa.RecordBatch) -> Iterator[Columns]:
-        yield send_on(shared_head.value, *set_out(chunk, near=True))
-
-    def ask(chunk: pa.RecordBatch) -> Iterator[Columns]:
-        far, _ = set_out(chunk, near=False)
-        copy = bucket_of(far["branch"] + far["doc_id"].view(np.uint64), copies)
-        yield to_blocks(far, copy * parts + far["symbol"].view(np.int64) % parts)
-
-    def answer(lexicon: Lexicon, blocks: pa.Array) -> Columns:
-        far = from_binary(blocks, visit_type(max_depth))[0].copy()
-        return send_on(lexicon, far, find(lexicon.symbols, far["symbol"]))
-
-    sent, asked = (map_chunks(texts, step, BLOCKS, CHUNK_BYTES // 2) for step in (send, ask))
-    keyed = tail.select(F.col("symbol").alias("key"), "symbol", "entries")
-    return sent.union(_look_up(asked, keyed, parts, copies, Lexicon.from_columns, answer))
-
-
-def _grow_rare_contexts(
-    texts: DataFrame, frequent: SuffixTreeModel, min_count: float, min_divergence: float, shared_bytes: int
-) -> DataFrame:
-    """Rows of `GROWN_CONTEXTS` for all that lies beyond the `frequent` contexts. A branch grows in one task."""
-    spark, tokens, record_type = texts.sparkSession, int(frequent.tree.totals[ROOT]), visit_type(frequent.max_depth)
-    shared_tree, waves = share(spark, frequent.tree), _wave_count(tokens)
-    words = _split_lexicon(frequent.tree, frequent.lexicon, shared_bytes)
-    buckets, tasks = (task_count(spark, tokens // waves, limit) for limit in (BUCKET_RECORDS // 2, 8 * BUCKET_RECORDS))
-
-    def deal(visits: np.ndarray) -> np.ndarray:
-        return bucket_of(visits["branch"], buckets)
-
-    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        return grow_branches(shared_tree.value, from_blocks(batches, record_type), min_count, min_divergence)
-
-    visits = (_visits(texts, frequent, words, tasks, deal, wave, waves, left_out=True) for wave in range(waves))
-    return append_rows(*(settle(map_columns(by_bucket(blocks, buckets), grow, GROWN_CONTEXTS)) for blocks in visits))
+    training: DataFrame | None = None
 
 
 def fit_suffix_tree(
@@ -288,8 +50,7 @@ def fit_suffix_tree(
     min_probability: float = 0.0,
     min_divergence: float = 0.02,
     discount: float = 0.9,
-    shared_probability: float = 1e-4,
-    shared_bytes: int = SHARED_LEXICON_BYTES,
+    branch_tokens: int = BRANCH_TOKENS,
 ) -> SuffixTreeModel:
     """Learn from every token of `docs` (doc_id, text).
 
@@ -298,197 +59,114 @@ def fit_suffix_tree(
     required to stand before `min_probability` of all tokens. Every word that follows a retained context is
     counted, however rare. Repeated rows count once; without any rows, the model gives every token probability 1.
 
-    Contexts before `shared_probability` of all tokens are broadcast, as are `shared_bytes` of their lexicon.
-    The others stay in a table. Neither setting changes the scores.
+    The tokens of a context meet in one task only if they are fewer than about `branch_tokens`. That setting does
+    not change the model.
     """
-    if not 0 < discount <= 1:
-        raise ValueError("the discount must be above 0 and at most 1")
-    spark, texts = docs.sparkSession, document_texts(docs).select("text")
-    tree, tokens = _candidate_tree(texts, max_depth, shared_probability, discount)
-    size, min_count = len(tree.contexts), max(min_probability * tokens, 2)
-
-    def totals_and_types(part: Lexicon) -> np.ndarray:
-        return np.stack([np.bincount(part.states, weights, size) for weights in (part.counts, None)])
-
-    with temporary_folder(spark) as scratch:
-        buckets = task_count(spark, tokens, 2 * BUCKET_RECORDS)
-        counted = settle(_count_successors(texts, tree, buckets), scratch / "counts")
-        totals, types = _sum_by_state(counted, (2, size), totals_and_types).astype(np.int64)
-        frequent = totals >= shared_probability * tokens
-        admitted = frequent & (totals >= min_count) | (tree.depths == 0)
-        tested, numbers = replace(tree, totals=totals, types=types).restricted(admitted)
-        lexicon = settle(_restricted(counted, numbers), scratch / "tested")
-        no_contexts = from_rows(spark, [], RARE_CONTEXTS)
-        head = SuffixTreeModel(tested, lexicon, no_contexts, max_depth, tree.contexts[frequent & ~admitted])
-        grown = _grow_rare_contexts(texts, head, min_count, min_divergence, shared_bytes)
-
-        gains = _sum_by_state(lexicon, tested.totals.shape, tested.gains)
-        states, worth = grown.groupBy("state").sum("worth").toArrow().columns
-        gains = gains + np.bincount(states.to_numpy(), worth.to_numpy(), len(gains))
-        divergent = tested.divergent(gains, min_divergence)
-        retained, final_numbers = tested.restricted(divergent)
-        stems = from_rows(spark, [(state,) for state in np.flatnonzero(divergent).tolist()], "state bigint")
-        rare = grown.join(F.broadcast(stems), "state", "left_semi").select(*no_contexts.columns)
-        pruned = np.setdiff1d(tree.contexts[frequent], retained.contexts)
-        return SuffixTreeModel(retained, settle(_restricted(lexicon, final_numbers)), rare, max_depth, pruned)
+    if not 0 < discount <= 1 or max_depth < 1:
+        raise ValueError("the discount must be above 0 and at most 1, and contexts need at least one word")
+    with temporary_folder(docs.sparkSession) as scratch:
+        split = settle(split_words(docs), scratch / "split")
+        vocabulary = Vocabulary.of(split)
+        chunks = vocabulary.number(split)
+    words = vocabulary.counts
+    test = DivergenceTest(Smoothing(words, discount), max(min_probability * words.tokens, 2), min_divergence)
+    entries = retained_entries(chunks, test, max_depth, branch_tokens)
+    return SuffixTreeModel(vocabulary, entries, discount, max_depth, chunks)
 
 
 def save_suffix_tree(model: SuffixTreeModel, store: Store, name: str = "suffix_tree") -> None:
-    """Publish the tree and its tables as one version, so that a reader never mixes two trainings."""
-    tree = model.tree
-    row = (tree.contexts.view(np.int64), tree.parents, tree.depths, tree.totals, tree.types, float(tree.discount))
-    row += (model.max_depth, model.pruned.view(np.int64))
+    """Publish the model's tables as one version, so that a reader never mixes two trainings."""
+    words = model.vocabulary.counts
+    settings = from_rows(store.spark, [(words.counts, words.words, float(model.discount), model.max_depth)], _SETTINGS)
 
     def write(pending: str) -> None:
-        from_rows(store.spark, [row], _SAVED_TREE).write.parquet(f"{pending}/tree")
-        model.lexicon.write.parquet(f"{pending}/lexicon")
-        model.rare.write.parquet(f"{pending}/rare")
+        for part, table in {"settings": settings, "words": model.vocabulary.table, "entries": model.entries}.items():
+            table.write.parquet(f"{pending}/{part}")
 
     store.publish_with(name, write)
 
 
 def load_suffix_tree(store: Store, name: str = "suffix_tree") -> SuffixTreeModel:
-    """Only the frequent contexts are read into the application. The lexicon and the rare ones, if any, stay tables."""
     spark, path = store.spark, store.current_path(name)
-    *columns, discount, max_depth, pruned = spark.read.schema(_SAVED_TREE).parquet(f"{path}/tree").first()
-    contexts, parents, depths, totals, types = np.array(columns, np.int64)
-    tree = SuffixTree(contexts.view(np.uint64), parents, depths, discount, totals, types)
-    lexicon = spark.read.schema(LEXICON).parquet(f"{path}/lexicon")
-    no_contexts = from_rows(spark, [], RARE_CONTEXTS)
-    rare = spark.read.schema(RARE_CONTEXTS).parquet(f"{path}/rare") if max_depth else no_contexts
-    return SuffixTreeModel(tree, lexicon, rare, max_depth or 0, np.array(pruned or [], np.int64).view(np.uint64))
-
-
-def _merge_tallies(records: np.ndarray) -> np.ndarray:
-    records = records.take(np.argsort(records["doc_id"]))
-    return _tallies(records["doc_id"], *(records[name] for name in _TALLY.names[1:]))
-
-
-def _tallies(doc_ids: np.ndarray, *columns: np.ndarray) -> np.ndarray:
-    """Records of `_TALLY` with the sums over each run of a document."""
-    offsets = run_offsets(doc_ids)
-    sums = (row_sums(column.astype(np.int64), offsets) for column in columns)
-    return np.stack([doc_ids[offsets[:-1]], *sums], axis=1).view(_TALLY).ravel()
-
-
-def _units(chances: np.ndarray) -> np.ndarray:
-    return np.rint(np.log10(chances) / _SCORE_UNIT)
-
-
-def _score(requests: np.ndarray, rows: np.ndarray, tree: SuffixTree, lexicon: Lexicon) -> np.ndarray:
-    chances = tree.probabilities(lexicon, rows, requests["state"])
-    return _tallies(requests["doc_id"], np.ones(len(rows), bool), rows >= 0, *map(_units, chances))
-
-
-def _add_up(tallies: DataFrame, buckets: int) -> DataFrame:
-    """A table with one row per document from blocks of `_TALLY`."""
-
-    def over_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        sums = _fold_blocks(batches, _TALLY, _merge_tallies)
-        yield [sums[name].copy() for name in _TALLY.names]
-
-    schema = ", ".join(f"{name} bigint" for name in _TALLY.names)
-    return settle(map_columns(by_bucket(tallies, buckets), over_bucket, schema))
-
-
-def _frequent_context_tallies(
-    texts: DataFrame, model: SuffixTreeModel, words: tuple[Broadcast, DataFrame], tasks: int
-) -> DataFrame:
-    """The tally of each document, with every token in its longest context of the broadcast tree."""
-    spark, (shared_head, tail) = texts.sparkSession, words
-    shared_tree = share(spark, model.tree)
-    parts = _part_count(tail, "entries", BUCKET_RECORDS * ENTRY.itemsize)
-    copies = ceil(tasks / parts)
-    buckets = parts * copies
-
-    def ask(chunk: pa.RecordBatch) -> Iterator[Columns]:
-        tokens = Tokens.of(chunk["text"])
-        requests = np.zeros(len(tokens.codes), _REQUEST)
-        requests["symbol"], requests["state"] = tokens.symbols, shared_tree.value.longest_states(tokens)
-        requests["doc_id"] = np.repeat(chunk["doc_id"].to_numpy(), np.diff(tokens.offsets))
-        rows = find(shared_head.value.symbols, tokens.alphabet)[tokens.codes]
-        near, far = np.flatnonzero(rows >= 0), requests.compress(rows < 0)
-        tallies = _score(requests.take(near), rows[near], shared_tree.value, shared_head.value)
-        bucket, blocks = to_blocks(tallies, bucket_of(tallies["doc_id"], buckets))
-        yield bucket, pa.nulls(len(bucket)), blocks
-        bucket, blocks = to_blocks(far, bucket_of(far["doc_id"], copies) * parts + far["symbol"].view(np.int64) % parts)
-        yield bucket, blocks, pa.nulls(len(bucket))
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        words, lexicon = [], None
-        for batch in batches:
-            words.append(batch.select(["symbol", "entries"]).drop_null())
-            tallies, asked = [from_binary(batch["tallies"].drop_null(), _TALLY)[0]], batch["requests"].drop_null()
-            for first, end in byte_slices(asked, _MERGE_BYTES // 2):
-                lexicon = lexicon or Lexicon.from_columns(*pa.Table.from_batches(words).columns)
-                requests = from_binary(asked[first:end], _REQUEST)[0]
-                tallies.append(_score(requests, find(lexicon.symbols, requests["symbol"]), shared_tree.value, lexicon))
-            tallies = np.concatenate(tallies)
-            yield to_blocks(tallies, bucket_of(tallies["doc_id"], buckets))
-
-    own_part = F.pmod("symbol", parts).cast("int")
-    own_buckets = F.sequence(own_part, F.lit(buckets - 1), F.lit(parts))
-    dealt_words = tail.select(F.explode(own_buckets).alias("bucket"), "symbol", "entries")
-    asked = map_chunks(texts, ask, "bucket int, requests binary, tallies binary", CHUNK_BYTES // 2)
-    met = by_bucket(dealt_words.unionByName(asked, allowMissingColumns=True), buckets)
-    answers = map_columns(met.sortWithinPartitions(F.isnull("symbol")), answer, BLOCKS)
-    return _add_up(answers, buckets)
-
-
-def _rare_context_tallies(
-    texts: DataFrame, model: SuffixTreeModel, words: tuple[Broadcast, DataFrame], tasks: int, wave: int, waves: int
-) -> DataFrame:
-    """Tallies of what the rare contexts of one `wave` change in the `score` of each document."""
-    rare = model.rare.where(F.shiftrightunsigned("branch", _WAVE_SHIFT) % waves == wave)
-    parts = _part_count(rare, "successors", BUCKET_RECORDS // 2 * SUCCESSOR.itemsize)
-    shared_tree, record_type = share(texts.sparkSession, model.tree), visit_type(model.max_depth)
-    copies = ceil(tasks / parts)
-
-    def deal(visits: np.ndarray) -> np.ndarray:
-        return bucket_of(visits["doc_id"], copies) * parts + visits["branch"].view(np.int64) % parts
-
-    def answer(branches: Branches, blocks: pa.Array) -> Columns:
-        visits = from_binary(blocks, record_type)[0]
-        change = _units(branches.probabilities(shared_tree.value, visits)) - _units(visits["chance"])
-        changed = np.flatnonzero(change)
-        tallies = _tallies(visits["doc_id"][changed], *np.zeros((3, len(changed)), bool), change[changed])
-        return to_blocks(tallies, bucket_of(tallies["doc_id"], tasks))
-
-    visits = _visits(texts, model, words, tasks, deal, wave, waves)
-    return _add_up(_look_up(visits, rare, parts, copies, Branches.from_columns, answer), tasks)
-
-
-def score_documents(
-    docs: DataFrame,
-    model: SuffixTreeModel,
-    *,
-    shared_bytes: int = SHARED_LEXICON_BYTES,
-    task_text_bytes: int = TASK_TEXT_BYTES,
-) -> DataFrame:
+    *histogram, discount, max_depth = spark.read.parquet(f"{path}/settings").first()
+    words, entries = (spark.read.schema(RECORDS).parquet(f"{path}/{part}") for part in ("words", "entries"))
+    return SuffixTreeModel(Vocabulary(words, WordCounts(*np.array(histogram, np.int64))), entries, discount, max_depth)
+
+
+def _filter_bits(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word of the Bloom filter for each context, and its two bits there."""
+    one, hashes = np.uint64(1), mix(contexts)
+    return (hashes & (FILTER_WORDS - 1)).view(np.int64), one << (hashes >> 58) | one << (hashes >> 52 & 63)
+
+
+def _context_filter(entries: DataFrame) -> np.ndarray:
+    """A Bloom filter of the retained contexts. Its size is fixed; beyond some ten million it lets ever more pass."""
+
+    def set_bits(row: pa.RecordBatch) -> Iterator[Columns]:
+        records = unpacked(row, ENTRY)
+        words, bits = _filter_bits(records["key"][records["types"] > 0])
+        yield words, bits.view(np.int64)
+
+    found = map_each_row(entries, set_bits, "word int, bits bigint").groupBy("word").agg(F.bit_or("bits")).toArrow()
+    words = np.zeros(FILTER_WORDS, np.uint64)
+    words[found[0].to_numpy()] = found[1].to_numpy().view(np.uint64)
+    return words
+
+
+@dataclass(frozen=True)
+class _Scorer:
+    smoothing: Smoothing
+    max_depth: int
+    context_filter: np.ndarray
+
+    def _may_be_retained(self, contexts: np.ndarray) -> np.ndarray:
+        words, bits = _filter_bits(contexts)
+        return self.context_filter[words] & bits == bits
+
+    def question(self, chunk: pa.Table) -> Question:
+        """Ask for each context of each token that may be retained, and for the count of the token after it."""
+        tokens = Tokens.of(chunk, self.smoothing.words)
+        levels = list(tokens.contexts(self.max_depth, self._may_be_retained))
+        keys = [own for places, contexts in levels for own in (contexts, successor_key(contexts, tokens.ids[places]))]
+
+        def finish(found: np.ndarray) -> Columns:
+            at_root, offsets = self.smoothing.at_root(tokens.ids), offsets_of(tokens.lengths)
+            chances, answers = at_root.copy(), np.split(found, np.cumsum([len(own) for own in keys[:-1]]))
+            for (places, _), contexts, successors in zip(levels, answers[::2], answers[1::2], strict=True):
+                retained = np.flatnonzero(contexts["count"])
+                seen = successors["count"][retained], contexts["count"][retained], contexts["types"][retained]
+                chances[places[retained]] = self.smoothing.in_context(*seen, chances[places[retained]])
+            units = (np.rint(np.log10(own) / _SCORE_UNIT).astype(np.int64) for own in (at_root, chances))
+            return (
+                from_list(chunk["doc_ids"])[0],
+                tokens.lengths,
+                row_sums((tokens.ids != NO_WORD).astype(np.int64), offsets),
+                np.full(len(tokens.lengths), self.smoothing.words.tokens),
+                *(row_sums(own, offsets) * _SCORE_UNIT for own in units),
+            )
+
+        return np.concatenate(keys), finish
+
+
+def score_documents(docs: DataFrame, model: SuffixTreeModel, *, with_training: bool = False) -> DataFrame:
     """Give each of `docs` (doc_id, text) its log10 probability `score`, each token in its longest retained context.
 
     `base_score` is the same at the root, `n_tokens` counts the words and the end, `n_known` those seen in
-    training, and `train_tokens` is the size of the training corpus.
-
-    The most frequent words, up to `shared_bytes` of the lexicon, are broadcast and scored where the text is.
-    The other tokens travel to their part of the lexicon, and those in a rare context to its part of that table.
-    The parts are copied so often that a task serves about `task_text_bytes` of text. Neither setting changes
-    the result.
+    training, and `train_tokens` is the size of the training corpus. `with_training` also scores the documents that
+    the model was just fitted to, without reading them again; `docs` must then have other ids.
 
     A null or blank text is just the end token. Long texts count in full, and repeated rows once.
     """
-    spark, texts = docs.sparkSession, document_texts(docs)
-    words = _split_lexicon(model.tree, model.lexicon, shared_bytes)
-    tasks = task_count(spark, text_bytes(texts), task_text_bytes)
-    tallies = [_frequent_context_tallies(texts, model, words, tasks)]
-    if not model.rare.isEmpty():
-        waves = _wave_count(tallies[0].agg(F.sum("n_tokens")).first()[0] or 0)
-        tallies += [_rare_context_tallies(texts, model, words, tasks, wave, waves) for wave in range(waves)]
-    sums = append_rows(*tallies).groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in _TALLY.names[1:]))
-    return sums.select(
-        "doc_id",
-        "n_tokens",
-        "n_known",
-        F.lit(int(model.tree.totals[ROOT])).cast("bigint").alias("train_tokens"),
-        *((F.col(name) * _SCORE_UNIT).alias(name) for name in ("base_score", "score")),
+    with temporary_folder(docs.sparkSession) as scratch:
+        chunks = model.vocabulary.number(settle(split_words(docs), scratch / "split"))
+    chunks = chunks.union(model.training) if with_training else chunks
+    scorer = _Scorer(
+        Smoothing(model.vocabulary.counts, model.discount), model.max_depth, _context_filter(model.entries)
     )
+    shared, waves = share(docs.sparkSession, scorer), wave_count(record_count(chunks), _SCORING_WAVES)
+
+    def score(wave: int) -> DataFrame:
+        own = chunks.where(F.pmod(F.xxhash64("chunk"), waves) == wave)
+        return settle(look_up(own, lambda chunk: shared.value.question(chunk), model.entries, ENTRY, _SCORES))
+
+    return append_rows(*map(score, range(waves)))

@@ -1,132 +1,86 @@
-"""The contexts of a suffix tree that are too many to broadcast, as one task sees them.
+"""The contexts of a suffix tree beyond its trunk, as one task grows them.
 
-Where the history of a token leaves the broadcast tree, it enters a branch: a rare context with all longer ones
-that end in it. The token travels to that branch as a visit, and brings its probability in the broadcast tree along.
+Where the history of a token leaves the trunk, it enters a branch: a rare context with all longer ones that end in
+it. The token travels to that branch as a visit, and brings its left-out probability in the trunk along.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 
-from lumenfold.llm.arrays import chain, find, from_binary, offsets_of, ranges, row_sums, stable_order, to_binary
-from lumenfold.llm.corpus import Columns
-from lumenfold.llm.suffix_tree import SuffixTree, Tokens
+from lumenfold.llm.arrays import records_of
+from lumenfold.llm.suffix_tree import ENTRY, ROOT, DivergenceTest, Trunk, successor_key
+from lumenfold.llm.word_ids import NO_WORD, extended
 
-RARE_CONTEXTS = "branch bigint, context bigint, successors binary"
-# The shortest context of a branch also tells what the branch is `worth` to the `state` that it hangs from.
-GROWN_CONTEXTS = f"{RARE_CONTEXTS}, state bigint, worth double"
-SUCCESSOR = np.dtype([("symbol", "<u8"), ("count", "<i8")])
+# An entry of a branch, with the state of the trunk that the branch hangs from.
+BRANCH_ENTRY = np.dtype([*ENTRY.descr, ("stem", "<u4")])
 
 
-def visit_type(max_depth: int) -> np.dtype:
-    """A visit passes `levels` contexts: its `branch`, and that extended by one `older` word after another."""
-    token = [("doc_id", "<i8"), ("levels", "<u4"), ("state", "<u4"), ("symbol", "<u8"), ("chance", "<f8")]
-    return np.dtype([*token, ("branch", "<u8"), ("older", "<u8", (max(max_depth - 1, 1),))])
+def visit_type(id_type: np.dtype, max_depth: int) -> np.dtype:
+    """A visit has the `older` words before its `state`. At the root its `chance` follows from the word, and is 0."""
+    return np.dtype([("word", id_type), ("state", "<u4"), ("chance", "<f8"), ("older", id_type, (max_depth,))])
 
 
-def branches_of(tree: SuffixTree, tokens: Tokens, max_depth: int, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The places, states, levels and branches of those `wanted` tokens whose history goes beyond `tree`."""
-    states = tree.longest_states(tokens)
-    levels = np.minimum(ranges(1, np.diff(tokens.offsets)), max_depth) - tree.depths[states]
-    places = np.flatnonzero(wanted & (levels > 0))
-    states = states[places]
-    branches = chain(tree.contexts[states], tokens.symbols[places - tree.depths[states] - 1])
-    return places, states, levels[places], branches
+class _Level(NamedTuple):
+    """The contexts at one distance from the trunk, and their distinct pairs with a following word."""
 
-
-def visits_of(tree: SuffixTree, tokens: Tokens, max_depth: int, places: np.ndarray, *columns: np.ndarray) -> np.ndarray:
-    """The records for a result of `branches_of`, as yet without `doc_id` and `chance`."""
-    visits = np.zeros(len(places), visit_type(max_depth))
-    visits["symbol"], visits["state"], visits["levels"], visits["branch"] = tokens.symbols[places], *columns
-    oldest = places - tree.depths[visits["state"]] - 1
-    for level in range(1, max_depth):
-        visits["older"][:, level - 1] = tokens.symbols.take(oldest - level, mode="wrap") * (visits["levels"] > level)
-    return visits
+    keys: np.ndarray
+    totals: np.ndarray
+    types: np.ndarray
+    parents: np.ndarray
+    stems: np.ndarray
+    worth: np.ndarray
+    pair_contexts: np.ndarray
+    pair_keys: np.ndarray
+    pair_counts: np.ndarray
 
 
 def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct values, the number of each value among them, and their counts."""
-    encoded = pa.array(np.ascontiguousarray(values)).dictionary_encode()
-    numbers = encoded.indices.to_numpy().astype(np.int64)
-    return encoded.dictionary.to_numpy(), numbers, np.bincount(numbers)
-
-
-def grow_branches(tree: SuffixTree, visits: np.ndarray, min_count: float, min_divergence: float) -> Iterator[Columns]:
-    """Rows of `GROWN_CONTEXTS` from all visits of some branches, by the test of `SuffixTree.divergent`.
-
-    The `chance` of a visit must leave its own token out of the counts.
-    """
-    alphabet, codes, _ = _distinct(visits["symbol"])
-    places, contexts, chances = np.arange(len(visits)), visits["branch"], visits["chance"]
-    above, levels = np.zeros(len(visits), np.int64), []
-    while len(places):
-        hashes, nodes, totals = _distinct(contexts)
-        examples = np.empty(len(hashes), np.int64)
-        examples[nodes] = places
-        admitted = np.flatnonzero(totals[nodes] >= min_count)
-        places, nodes, shorter = places[admitted], nodes[admitted], chances[admitted]
-        pairs, pair_of, counts = _distinct(nodes << 32 | codes[places])
-        types, others = np.bincount(pairs >> 32, minlength=len(hashes)), counts[pair_of] - 1
-        chances = tree.smoothed(others, totals[nodes] - 1, types[nodes] - (others == 0), shorter)
-        worth = np.bincount(nodes, np.log(chances / shorter), len(hashes)) - tree.price(totals, min_divergence)
-        levels.append((worth, above[examples], hashes, examples, types, pairs, counts))
-        above[places] = nodes
-        deeper = np.flatnonzero(visits["levels"][places] > len(levels))
-        places, chances = places[deeper], chances[deeper]
-        if len(places):
-            contexts = chain(hashes[nodes[deeper]], visits["older"][places, len(levels) - 1])
-
-    for level in range(len(levels) - 1, 0, -1):
-        worth, parents, *_ = levels[level]
-        np.add.at(levels[level - 1][0], parents, np.maximum(worth, 0))
-    retained = np.ones(1, bool)
-    for level, (worth, parents, hashes, examples, types, pairs, counts) in enumerate(levels):
-        retained = (worth > 0) & retained[parents]
-        kept = np.flatnonzero(retained[pairs >> 32])
-        kept = kept[stable_order(pairs[kept] >> 32)]
-        successors, seen = np.zeros(len(kept), SUCCESSOR), visits.take(examples[retained])
-        successors["symbol"], successors["count"] = alphabet[pairs[kept] % 2**32], counts[kept]
-        yield (
-            seen["branch"].astype(np.int64),
-            hashes[retained].view(np.int64),
-            to_binary(successors, offsets_of(types[retained])),
-            seen["state"].astype(np.int64),
-            worth[retained] * (level == 0),
-        )
-
-
-@dataclass(frozen=True)
-class Branches:
-    """Sorted `contexts` with their `totals` and `types`, and the `counts` of sorted `pairs` of context and word."""
-
-    contexts: np.ndarray
-    totals: np.ndarray
-    types: np.ndarray
-    pairs: np.ndarray
-    counts: np.ndarray
-
-    @classmethod
-    def from_columns(cls, contexts: pa.ChunkedArray, successors: pa.ChunkedArray) -> "Branches":
-        contexts, (successors, offsets) = contexts.to_numpy().view(np.uint64), from_binary(successors, SUCCESSOR)
-        totals, types = row_sums(successors["count"], offsets), np.diff(offsets)
-        pairs = chain(np.repeat(contexts, types), successors["symbol"])
-        order, by_pair = np.argsort(contexts), np.argsort(pairs)
-        # The last count is that of pair -1, which was never seen.
-        counts = np.append(successors["count"][by_pair], 0)
-        return cls(contexts[order], totals[order], types[order], pairs[by_pair], counts)
-
-    def probabilities(self, tree: SuffixTree, visits: np.ndarray) -> np.ndarray:
-        """The probability of each visit's token in its longest retained context."""
-        places, contexts, chances, level = np.arange(len(visits)), visits["branch"], visits["chance"].copy(), 0
-        while len(places):
-            contexts = chain(contexts, visits["older"][places, level - 1]) if level else contexts
-            nodes = find(self.contexts, contexts)
-            places, contexts, nodes = (column[nodes >= 0] for column in (places, contexts, nodes))
-            counts = self.counts[find(self.pairs, chain(contexts, visits["symbol"][places]))]
-            chances[places] = tree.smoothed(counts, self.totals[nodes], self.types[nodes], chances[places])
-            level += 1
-            deeper = visits["levels"][places] > level
-            places, contexts = places[deeper], contexts[deeper]
-        return chances
+    """The number of each value among the distinct ones; and for each of those, a place that has it and its count."""
+    numbers, distinct = pd.factorize(values)
+    examples = np.empty(len(distinct), np.int64)
+    examples[numbers] = np.arange(len(values))
+    return numbers, examples, np.bincount(numbers)
+
+
+def _levels(trunk: Trunk, visits: np.ndarray, test: DivergenceTest) -> list[_Level]:
+    """Only the visits of contexts that are frequent enough to be tested go on to longer ones."""
+    words, stems, smoothing = visits["word"].copy(), visits["state"].copy(), test.smoothing
+    places, contexts, nodes = np.arange(len(visits)), trunk.contexts[stems], np.zeros(len(visits), np.int64)
+    chances, levels = np.where(stems == ROOT, smoothing.left_out_at_root(words), visits["chance"]), []
+    for older in visits["older"].T:
+        going = np.flatnonzero(older[places] != NO_WORD)
+        places, chances, above = places[going], chances[going], nodes[going]
+        contexts = extended(contexts[going], older[places])
+        nodes, examples, totals = _distinct(contexts)
+        keys, parents, own_stems = contexts[examples], above[examples], stems[places[examples]]
+
+        tested = np.flatnonzero(totals[nodes] >= test.min_count)
+        places, contexts, nodes, chances = places[tested], contexts[tested], nodes[tested], chances[tested]
+        pair_keys = successor_key(contexts, words[places])
+        pairs, examples, counts = _distinct(pair_keys)
+        owners, shorter = nodes[examples], chances[examples]
+        types = np.bincount(owners, minlength=len(totals))
+        own = smoothing.left_out(counts, totals[owners], types[owners], shorter)
+        worth = test.worth(np.bincount(owners, counts * np.log(own / shorter), len(totals)), totals)
+        levels.append(_Level(keys, totals, types, parents, own_stems, worth, owners, pair_keys[examples], counts))
+        chances = own[pairs]
+    return levels
+
+
+def grow_branches(trunk: Trunk, visits: np.ndarray, test: DivergenceTest) -> tuple[np.ndarray, np.ndarray]:
+    """From all visits of some branches: their retained `BRANCH_ENTRY` records, and what they are worth to each stem."""
+    levels, retained, entries = _levels(trunk, visits, test), np.ones(1, bool), []
+    for no in range(len(levels) - 1, 0, -1):
+        np.add.at(levels[no - 1].worth, levels[no].parents, np.maximum(levels[no].worth, 0))
+    for level in levels:
+        retained = (level.worth > 0) & retained[level.parents]
+        contexts = (column[retained] for column in (level.keys, level.totals, level.types, level.stems))
+        kept = np.flatnonzero(retained[level.pair_contexts])
+        owners = level.pair_contexts[kept]
+        entries += [
+            records_of(BRANCH_ENTRY, *contexts),
+            records_of(BRANCH_ENTRY, level.pair_keys[kept], level.pair_counts[kept], 0, level.stems[owners]),
+        ]
+    return np.concatenate(entries), np.bincount(levels[0].stems, np.maximum(levels[0].worth, 0))

@@ -1,189 +1,120 @@
 """A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), as one task sees it.
 
-The tree's nodes are contexts: the last few words before a token. The frequent ones are few enough for every
-task; the others are in `rare_contexts`. How often each word follows each context grows with the corpus, so that is
-a `Lexicon`, of which a task holds only a part. `lm_scoring` fits them all and scores texts with them.
+The tree's nodes are contexts: the last few words before a token. A context's parent lacks its oldest word. The
+fitted tree is a table of `ENTRY` records, one for each retained context and one for each word that followed it.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+import pandas as pd
 
-from lumenfold.llm.arrays import chain, find, from_binary, ranges, run_offsets, to_binary
-from lumenfold.llm.corpus import Columns, Words
+from lumenfold.llm.word_ids import Tokens, WordCounts
 
-# The symbol that closes every text, and that precedes its first word in a context.
-END = np.uint64(0)
-EMPTY_CONTEXT = np.uint64(1)
 ROOT = 0
+STATE_BITS = 24
 
-LEXICON = "symbol bigint, count bigint, entries binary"
-ENTRY = np.dtype([("state", "<u4"), ("count", "<i8")])
+# For a context, the tokens and the distinct `types` that followed it. For a `successor_key`, just its count.
+ENTRY = np.dtype([("key", "<u8"), ("count", "<i8"), ("types", "<i8")])
+
+
+def successor_key(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The key of a word after a context. Even for an unknown word it differs from the context's own."""
+    return contexts + words + 1
 
 
 @dataclass(frozen=True)
-class Tokens:
-    """The tokens of some texts: words with A-Z in lower case, then `END`. `alphabet` holds their 64-bit hashes."""
+class Smoothing:
+    """A context's distribution is smoothed by absolute discounting towards its parent's.
 
-    alphabet: np.ndarray
-    codes: np.ndarray
-    offsets: np.ndarray
+    The root's is the add-one estimate over all known tokens and one more that stands for any unknown word.
+    """
 
-    @classmethod
-    def of(cls, texts: pa.Array) -> "Tokens":
-        words = Words.of(pc.ascii_lower(texts))
-        codes = np.insert(words.codes, words.offsets[1:], len(words.vocabulary))
-        return cls(np.append(words.vocabulary_hashes(), END), codes, words.offsets + np.arange(len(words.offsets)))
+    words: WordCounts
+    discount: float
 
-    @cached_property
-    def symbols(self) -> np.ndarray:
-        return self.alphabet[self.codes]
+    def at_root(self, ids: np.ndarray) -> np.ndarray:
+        return (self.words.of(ids) + 1) / (self.words.tokens + self.words.types + 1)
 
-    def without_context(self) -> tuple[np.ndarray, np.ndarray]:
-        return np.arange(len(self.codes)), np.full(len(self.codes), EMPTY_CONTEXT)
+    def in_context(self, counts: np.ndarray, totals: np.ndarray, types: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        return (np.maximum(counts - self.discount, 0) + self.discount * types * shorter) / totals
 
-    def deepen(self, places: np.ndarray, contexts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """Which of `places` have a context of `depth` symbols within their text, and its hash for those."""
-        reaches = self.symbols[places - depth + 1] != END if depth > 1 else np.ones(len(places), bool)
-        # Index -1 is the last text's `END`, which so precedes the first text as well.
-        return reaches, chain(contexts[reaches], self.symbols[places[reaches] - depth])
+    def left_out_at_root(self, ids: np.ndarray) -> np.ndarray:
+        return self.words.of(ids) / (self.words.tokens + self.words.types)
+
+    def left_out(self, counts: np.ndarray, totals: np.ndarray, types: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        """`in_context` for a training token, which is taken out of the counts that predict it."""
+        return self.in_context(counts - 1, totals - 1, types - (counts == 1), shorter)
 
 
 @dataclass(frozen=True)
-class Lexicon:
-    """Entry `i` says that `symbols[rows[i]]` followed the context `states[i]` so many times: `counts[i]`.
+class DivergenceTest:
+    """A context gains its total times its Kullback-Leibler divergence from its parent.
 
-    Entries are sorted by row and state, and every row begins with the root.
+    Every token is left out of the counts that predict it, or else any sparse context would seem to diverge. A
+    context is retained if its parent is, and if it has a positive worth together with its retained descendants.
     """
 
-    symbols: np.ndarray
-    rows: np.ndarray
-    states: np.ndarray
-    counts: np.ndarray
-
-    @classmethod
-    def from_columns(cls, symbols: pa.Array | pa.ChunkedArray, entries: pa.Array | pa.ChunkedArray) -> "Lexicon":
-        symbols, (entries, offsets) = symbols.to_numpy().view(np.uint64), from_binary(entries, ENTRY)
-        order = np.argsort(symbols)
-        sizes = np.diff(offsets)[order]
-        entries = entries.take(ranges(offsets[order], sizes))
-        rows = np.repeat(np.arange(len(order)), sizes)
-        return cls(symbols[order], rows, entries["state"].copy(), entries["count"].copy())
-
-    def to_columns(self) -> Columns:
-        """Rows of `LEXICON`."""
-        entries, offsets = np.zeros(len(self.rows), ENTRY), run_offsets(self.rows)
-        entries["state"], entries["count"] = self.states, self.counts
-        return self.symbols.view(np.int64), self.counts[offsets[:-1]], to_binary(entries, offsets)
-
-    def restricted(self, new_states: np.ndarray) -> "Lexicon":
-        """The entries under new numbers of the states, where -1 drops a state."""
-        kept = np.flatnonzero(new_states[self.states] >= 0)
-        return Lexicon(self.symbols, self.rows[kept], new_states[self.states[kept]], self.counts[kept])
-
-    @cached_property
-    def _keys(self) -> np.ndarray:
-        return self.rows << 32 | self.states
+    smoothing: Smoothing
+    min_count: float
+    min_divergence: float
 
-    def entry(self, rows: np.ndarray, states: np.ndarray) -> np.ndarray:
-        return find(self._keys, rows << 32 | states)
-
-    def count(self, rows: np.ndarray, states: np.ndarray) -> np.ndarray:
-        """Zero for what was never seen, such as row -1."""
-        entries = self.entry(rows, states)
-        return np.where(entries >= 0, self.counts[entries], 0) if len(self.counts) else np.zeros_like(entries)
-
-    @cached_property
-    def word_counts(self) -> np.ndarray:
-        """By row, with a zero for row -1."""
-        return np.append(self.counts[self.states == ROOT], 0)
+    def worth(self, gains: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """The gains beyond `min_divergence` nats per token, and beyond the Bayesian information criterion's price."""
+        price = self.min_divergence * totals + np.log1p(self.smoothing.words.tokens) / 2
+        return np.where(totals >= self.min_count, gains - price, -np.inf)
 
 
 @dataclass(frozen=True)
-class SuffixTree:
-    """State `s` is the context with hash `contexts[s]`; its parent lacks the oldest word. Parents come first.
+class Trunk:
+    """The contexts whose tokens are too many for one task. State `s` has the key `contexts[s]`; parents come first.
 
-    `totals` counts the tokens that followed a state, and `types` the distinct ones. A state's distribution is
-    smoothed by absolute discounting towards its parent's. The root's is the add-one estimate over all
-    known tokens and one more that stands for any unknown word.
+    What follows them is counted under a `pair_key`, in buckets by the word, so a task has all states of its words.
     """
 
     contexts: np.ndarray
     parents: np.ndarray
     depths: np.ndarray
-    discount: float
     totals: np.ndarray | None = None
     types: np.ndarray | None = None
 
-    def visits(self, tokens: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """From the root down: the tokens whose context reaches that depth, and their states there."""
-        places, contexts = tokens.without_context()
-        yield places, np.full(len(places), ROOT)
-        for depth in range(1, self.depths.max() + 1):
-            reaches, contexts = tokens.deepen(places, contexts, depth)
-            states = pc.index_in(contexts, value_set=pa.array(self.contexts)).fill_null(-1).to_numpy()
-            known = np.flatnonzero(states >= 0)
-            places, contexts = places[reaches][known], contexts[known]
-            yield places, states[known]
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self.contexts)
 
     def longest_states(self, tokens: Tokens) -> np.ndarray:
-        longest = np.empty(len(tokens.codes), np.uint32)
-        for places, states in self.visits(tokens):
-            longest[places] = states
-        return longest
-
-    def smoothed(self, counts: np.ndarray, totals: np.ndarray, types: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        return (np.maximum(counts - self.discount, 0) + self.discount * types * shorter) / totals
-
-    def probabilities(
-        self, lexicon: Lexicon, rows: np.ndarray, states: np.ndarray, left_out: bool = False
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The probability of each word, a row of `lexicon` or -1, at the root and in its state.
-
-        With `left_out`, the words are training tokens, and each is taken out of the counts that predict it.
-        """
-        at_root = (lexicon.word_counts[rows] + 1 - left_out) / (self.totals[ROOT] + self.types[ROOT] + 1 - left_out)
-        in_state, own_depths = at_root.copy(), self.depths[states]
+        states = np.full(len(tokens.ids), ROOT)
+        for places, contexts in tokens.contexts(
+            self.depths.max(), lambda keys: self._index.get_indexer(keys) > ROOT
+        ):
+            states[places] = self._index.get_indexer(contexts)
+        return states
+
+    @staticmethod
+    def pair_key(words: np.ndarray, states: np.ndarray) -> np.ndarray:
+        return words.astype(np.uint64) << STATE_BITS | states.astype(np.uint64)
+
+    @staticmethod
+    def pair_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return keys >> STATE_BITS, (keys & (2**STATE_BITS - 1)).view(np.int64)
+
+    def left_out(self, pairs: np.ndarray, smoothing: Smoothing) -> tuple[np.ndarray, np.ndarray]:
+        """For the sorted counts of some words, each word's left-out probability in the state, and in its parent."""
+        keys = pairs["key"].copy()
+        words, states = self.pair_of(keys)
+        own, shorter = np.empty(len(keys)), smoothing.left_out_at_root(words)
         for depth in range(1, self.depths.max() + 1):
-            ancestors = np.arange(len(self.parents))
-            for _ in range(depth, self.depths.max()):
-                ancestors = np.where(self.depths[ancestors] > depth, self.parents[ancestors], ancestors)
-            deep = np.flatnonzero(own_depths >= depth)
-            at = ancestors[states[deep]]
-            counts = lexicon.count(rows[deep], at) - left_out
-            types = self.types[at] - (left_out & (counts == 0))
-            in_state[deep] = self.smoothed(counts, self.totals[at] - left_out, types, in_state[deep])
-        return at_root, in_state
-
-    def gains(self, lexicon: Lexicon) -> np.ndarray:
-        """For each state, this lexicon's share of its total times its Kullback-Leibler divergence from its parent.
-
-        Every token is left out of the counts that predict it. Otherwise any sparse context would seem to diverge.
-        """
-        counts, states = lexicon.counts, lexicon.states
-        left_out = counts / (self.totals[ROOT] + self.types[ROOT])
-        shorter = lexicon.entry(lexicon.rows, self.parents[states])
-        for depth in range(1, self.depths.max() + 1):
-            deep = np.flatnonzero(self.depths[states] == depth)
-            others, at = counts[deep] - 1, states[deep]
-            other_types = self.types[at] - (others == 0)
-            left_out[deep] = self.smoothed(others, self.totals[at] - 1, other_types, left_out[shorter[deep]])
-        return np.bincount(states, counts * np.log(left_out / left_out[shorter]), len(self.contexts))
-
-    def price(self, totals: np.ndarray, min_divergence: float) -> np.ndarray:
-        """What contexts with these totals must gain to be retained."""
-        return min_divergence * totals + np.log1p(self.totals[ROOT]) / 2
-
-    def divergent(self, gains: np.ndarray, min_divergence: float) -> np.ndarray:
-        """The states that, with their retained descendants, gain more than `min_divergence` nats per token.
-
-        Each state must also pay for itself, by the Bayesian information criterion.
-        """
-        worth = gains - self.price(self.totals, min_divergence)
+            level = np.flatnonzero(self.depths[states] == depth)
+            at = states[level]
+            if depth > 1:
+                shorter[level] = own[np.searchsorted(keys, self.pair_key(words[level], self.parents[at]))]
+            own[level] = smoothing.left_out(pairs["count"][level], self.totals[at], self.types[at], shorter[level])
+        return own, shorter
+
+    def retained(self, gains: np.ndarray, test: DivergenceTest) -> np.ndarray:
+        """Which states pass the test, given their own gains plus the worth of the branches that hang from them."""
+        worth = test.worth(gains, self.totals)
         levels = [np.flatnonzero(self.depths == depth) for depth in range(1, self.depths.max() + 1)]
         for level in reversed(levels):
             np.add.at(worth, self.parents[level], np.maximum(worth[level], 0))
@@ -191,9 +122,3 @@ class SuffixTree:
         for level in levels:
             retained[level] &= retained[self.parents[level]]
         return retained
-
-    def restricted(self, retained: np.ndarray) -> tuple["SuffixTree", np.ndarray]:
-        """The tree of some states, which include their parents, and the new number of each old state or -1."""
-        numbers = np.where(retained, np.cumsum(retained) - 1, -1)
-        fields = {name: getattr(self, name)[retained] for name in ("contexts", "depths", "totals", "types")}
-        return replace(self, parents=numbers[self.parents[retained]], **fields), numbers

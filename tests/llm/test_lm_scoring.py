@@ -1,15 +1,17 @@
 import random
 import zlib
-from functools import cache
 
 import numpy as np
-import pyarrow as pa
 import pytest
+import xxhash
 
-from lumenfold.llm.arrays import chain
-from lumenfold.llm.lm_scoring import fit_suffix_tree, score_documents
+from lumenfold.llm import lm_training
+from lumenfold.llm.exchange import by_bucket
+from lumenfold.llm.lm_scoring import SuffixTreeModel, fit_suffix_tree, score_documents
 from lumenfold.llm.queries import language_model_scores
-from lumenfold.llm.suffix_tree import EMPTY_CONTEXT, Lexicon, SuffixTree, Tokens
+from lumenfold.llm.record_tables import unpacked
+from lumenfold.llm.suffix_tree import ENTRY, Smoothing, successor_key
+from lumenfold.llm.word_ids import EMPTY_CONTEXT, END_HASH, WORD, extended
 from tests.llm import brute_force
 from tests.llm.prose import ODD_TEXTS, prose
 from tests.support import assert_rows, records, rows
@@ -21,17 +23,26 @@ def patterned_text(phrases: int, seed: int) -> str:
     return " ".join(draw.choices(["red and blue", "black and white", "Noise", "din", "hum"], k=phrases))
 
 
-def membership(tree: SuffixTree):
-    """A test for contexts, which are given with the latest word first."""
+def entries_of(model: SuffixTreeModel) -> dict[int, list[int]]:
+    return {key: values for key, *values in unpacked(model.entries.toArrow(), ENTRY).tolist()}
 
-    @cache
-    def is_retained(context: tuple[str, ...]) -> bool:
+
+def context_hasher(model: SuffixTreeModel):
+    """Contexts are given with the latest word first, and the empty string is the end token."""
+    ids = dict(unpacked(model.vocabulary.table.toArrow(), WORD).tolist())
+
+    def hash_of(context: tuple[str, ...]) -> np.ndarray:
         hashed = np.array([EMPTY_CONTEXT])
         for word in context:
-            hashed = chain(hashed, Tokens.of(pa.array([word])).symbols[:1])
-        return hashed[0] in tree.contexts
+            hashed = extended(hashed, np.uint32([ids[xxhash.xxh3_64_intdigest(word.encode()) if word else END_HASH]]))
+        return hashed
+
+    return hash_of
 
-    return is_retained
+
+def membership(model: SuffixTreeModel):
+    entries, hash_of = entries_of(model), context_hasher(model)
+    return lambda context: not context or hash_of(context).item() in entries
 
 
 @pytest.fixture(scope="module")
@@ -45,34 +56,50 @@ def model(make_docs, training):
 
 
 def test_only_contexts_that_diverge_are_retained(model):
-    is_retained = membership(model.tree)
+    is_retained = membership(model)
     assert all(map(is_retained, [(), ("red",), ("and",), ("and", "red"), ("and", "black")]))
     assert not any(map(is_retained, [("red", "noise"), ("and", "red", "din"), ("hum", "noise"), ("x",)]))
 
 
-def test_every_state_has_a_probability_distribution(model):
-    table = model.lexicon.toArrow()
-    lexicon = Lexicon.from_columns(table["symbol"], table["entries"])
-    every_word = np.arange(-1, len(lexicon.symbols))
-    for state in range(len(model.tree.contexts)):
-        _, chances = model.tree.probabilities(lexicon, every_word, np.full(len(every_word), state))
+def retained_among_all(model: SuffixTreeModel, training: dict) -> set[tuple]:
+    seen = {own for text in training.values() for _, contexts in brute_force.histories(text, 4) for own in contexts}
+    retained = set(filter(membership(model), seen))
+    assert len(retained) - 1 == sum(types > 0 for _, types in entries_of(model).values())
+    return retained
+
+
+def test_every_state_has_a_probability_distribution(model, training):
+    entries, hash_of, words = entries_of(model), context_hasher(model), model.vocabulary.counts
+    smoothing, every_word = Smoothing(words, model.discount), np.arange(words.types + 1, dtype=np.uint64)
+    for context in retained_among_all(model, training):
+        chances = smoothing.at_root(every_word)
+        for hashed in (hash_of(context[: depth + 1]) for depth in range(len(context))):
+            counts = np.array([entries.get(key, [0])[0] for key in successor_key(hashed, every_word).tolist()])
+            chances = smoothing.in_context(counts, *entries[hashed.item()], chances)
         assert chances.min() > 0 and chances.sum() == pytest.approx(1)
 
 
-@pytest.mark.parametrize("options", [{}, {"shared_bytes": 300, "task_text_bytes": 10_000}, {"shared_bytes": 0}])
-def test_scores_equal_brute_force_wherever_the_words_are_looked_up(make_docs, training, model, options):
+@pytest.mark.parametrize(("filter_words", "bucket_records"), [(2**20, 2**20), (1, 1_000)])
+def test_scores_equal_brute_force_however_the_entries_are_looked_up(
+    make_docs, training, model, monkeypatch, filter_words, bucket_records
+):
+    monkeypatch.setattr("lumenfold.llm.lm_scoring.FILTER_WORDS", filter_words)
+    monkeypatch.setattr("lumenfold.llm.record_tables.BUCKET_RECORDS", bucket_records)
     texts = ODD_TEXTS | {1: training[1], 2: "RED and white", 3: prose(40, 99), 4: patterned_text(20_000, 7)}
-    expected = brute_force.suffix_tree_scores(training.values(), texts, membership(model.tree), 3, 0.9)
-    assert_rows(score_documents(make_docs(texts), model, **options), expected)
+    expected = brute_force.suffix_tree_scores(
+        training.values(), texts, retained_among_all(model, training).__contains__, 3, 0.9
+    )
+    assert_rows(score_documents(make_docs(texts), model), expected)
 
 
 def test_the_tree_does_not_depend_on_partitioning(make_docs, training, model, monkeypatch):
     monkeypatch.setattr("lumenfold.llm.corpus.spread", lambda texts: texts.coalesce(1))
-    monkeypatch.setattr("lumenfold.llm.lm_scoring.BUCKET_RECORDS", 1_000)
-    other = fit_suffix_tree(make_docs(training), max_depth=3, min_probability=0.002)
-    assert np.array_equal(other.tree.contexts, model.tree.contexts)
-    docs = make_docs(training)
-    assert rows(score_documents(docs, other, shared_bytes=0)) == rows(score_documents(docs, model))
+    monkeypatch.setattr("lumenfold.llm.word_ids.BUCKET_RECORDS", 1_000)
+    other = fit_suffix_tree(make_docs(training), max_depth=3, min_probability=0.002, branch_tokens=4)
+    assert retained_among_all(other, training) == retained_among_all(model, training)
+    assert rows(
+        score_documents(make_docs({}), other, with_training=True)
+    ) == rows(score_documents(make_docs(training), model))
 
 
 def test_a_telling_context_is_retained_however_small_its_share(make_docs):
@@ -81,16 +108,28 @@ def test_a_telling_context_is_retained_however_small_its_share(make_docs):
     assert 3 / scored["train_tokens"] < 1e-4 and scored["score"] - scored["base_score"] > 3 * 50
 
 
-@pytest.mark.parametrize(("shared_probability", "shared_bytes"), [(0.03, 300), (1.0, 0)])
-def test_contexts_in_the_table_equal_brute_force(make_docs, training, monkeypatch, shared_probability, shared_bytes):
-    monkeypatch.setattr("lumenfold.llm.lm_scoring._WAVE_TOKENS", 10_000)
+@pytest.mark.parametrize("branch_tokens", [500, 10**6])
+def test_contexts_in_the_table_equal_brute_force(make_docs, training, monkeypatch, branch_tokens):
+    monkeypatch.setattr(lm_training, "_WAVE_TOKENS", 10_000)
     training = training | {100 + no: f"{patterned_text(3, no)} {prose(12, no % 7)}" for no in range(20)}
     texts = training | {200: "RED and white", 201: prose(40, 99), 202: f"{prose(6, 1)} {patterned_text(200, 77)}"}
-    model = fit_suffix_tree(make_docs(training), shared_probability=shared_probability, shared_bytes=shared_bytes)
+    model = fit_suffix_tree(make_docs(training), branch_tokens=branch_tokens)
     retained = brute_force.divergent_contexts(training.values(), 4, 0.02, 0.9)
-    assert 0 < model.rare.count() == len(retained) - len(model.tree.contexts)
+    assert retained_among_all(model, training) == retained
     expected = brute_force.suffix_tree_scores(training.values(), texts, retained.__contains__, 4, 0.9)
-    assert_rows(score_documents(make_docs(texts), model, shared_bytes=shared_bytes, task_text_bytes=300_000), expected)
+    assert_rows(score_documents(make_docs(texts), model), expected)
+
+
+def test_no_task_gets_the_tokens_of_a_hot_context(make_docs, monkeypatch):
+    def watched(visits, buckets):
+        loads.extend(load for _, load in visits.groupBy("bucket").sum("count").collect())
+        return by_bucket(visits, buckets)
+
+    loads, texts = [], {no: " the ".join(prose(1_000, no).split()) + " la" * 1_000 for no in range(10)}
+    monkeypatch.setattr(lm_training, "by_bucket", watched)
+    monkeypatch.setattr(lm_training, "BUCKET_RECORDS", 6_000)
+    fit_suffix_tree(make_docs(texts), branch_tokens=300)
+    assert sum(loads) > 19_000 and max(loads) < 2_500
 
 
 def test_empty_tables(make_docs, model):

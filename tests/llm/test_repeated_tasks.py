@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
-from lumenfold.llm import corpus, linking, lm_scoring, substring_dedup
+from lumenfold.llm import corpus, linking, lm_scoring, lm_training, record_tables, substring_dedup
 from lumenfold.llm.exchange import by_bucket, settle
 from lumenfold.llm.line_dedup import remove_repeated_lines
 from lumenfold.llm.near_duplicates import near_duplicate_classes
@@ -35,7 +35,7 @@ def from_two_attempts(df, buckets):
 
 
 def scores(docs):
-    return lm_scoring.score_documents(docs, lm_scoring.fit_suffix_tree(docs, max_depth=2), shared_bytes=1_000)
+    return lm_scoring.score_documents(docs, lm_scoring.fit_suffix_tree(docs, max_depth=2, branch_tokens=20))
 
 
 @pytest.fixture
@@ -53,8 +53,8 @@ def test_buckets_may_come_from_different_attempts(make_docs, small_batches, monk
     docs = settle(make_docs(TEXTS | {-1: prose(20_000, 999)}).coalesce(1))
     undisturbed = rows(operator(docs))
     monkeypatch.setattr(corpus, "spread", in_a_new_order)
-    for module in (substring_dedup, linking, lm_scoring):
+    for module in (substring_dedup, linking, lm_training, record_tables):
         monkeypatch.setattr(module, "by_bucket", from_two_attempts)
-    for module in ("substring_dedup", "line_dedup", "near_duplicates", "lm_scoring"):
+    for module in ("substring_dedup", "line_dedup", "near_duplicates", "lm_training", "record_tables", "word_ids"):
         monkeypatch.setattr(f"lumenfold.llm.{module}.task_count", lambda *_: 2)
     assert rows(operator(docs)) == undisturbed

@@ -11,21 +11,26 @@ from lumenfold.llm.exchange import settle
 from lumenfold.llm.templates import NAME, is_slot, spans, templates, windows, within_span
 from lumenfold.operators.joins import join_lookup, might_match
 
+_READING = ("doc_id", "item_id", "reading", "needed", "is_short", "is_thin")
+
 
 def _is_vague(codes: Column) -> Column:
     return 2 * F.size(F.filter(codes, is_slot)) > F.size(codes)
 
 
-def _join_key(window: int) -> Column:
-    """The hash of a window's template. One that is mostly slots and not widened says too little: its words count."""
-    says_too_little = _is_vague(F.col("codes")) & (F.size("codes") <= window)
-    return F.xxhash64("codes", F.when(says_too_little, F.col("words")))
+def _join_key(by_words: Column) -> Column:
+    """The hash of a window's template, or of its words too, so that only a verbatim copy matches."""
+    return F.xxhash64("codes", F.when(by_words, F.col("words")))
+
+
+def _literal_count(codes: Column) -> Column:
+    return F.size(F.filter(codes, lambda code: ~is_slot(code)))
 
 
-def _widened_spans(items: DataFrame, window: int, min_tokens: int) -> DataFrame:
+def _widened_spans(items: DataFrame, window: int) -> DataFrame:
     """Each window that is mostly slots, widened by whole runs of slots until it has half a window of literal words.
 
-    An item that has fewer is one span, if it has any literal word and `min_tokens` in all.
+    An item that has fewer is one span, if it has any literal word.
     """
     size, literals, enough = F.size("codes"), F.col("literals"), (window + 1) // 2
     positions = F.sequence(F.lit(0), size - 1)
@@ -40,7 +45,7 @@ def _widened_spans(items: DataFrame, window: int, min_tokens: int) -> DataFrame:
     vague = F.filter(positions, lambda at: (at + window <= size) & _is_vague(F.slice("codes", at + 1, window)))
     return (
         items.withColumn("literals", F.filter(positions, lambda at: ~is_slot(F.get("codes", at))))
-        .where(F.size(literals) >= F.when(size >= min_tokens, 1).otherwise(enough))
+        .where(F.size(literals) > 0)
         .select(*items.columns, F.inline_outer(F.array_distinct(F.transform(vague, widen))))
         .where(F.col("width") > window)
     )
@@ -49,24 +54,28 @@ def _widened_spans(items: DataFrame, window: int, min_tokens: int) -> DataFrame:
 def _item_windows(benchmark: DataFrame, window: int, min_tokens: int, min_item_tokens: int) -> DataFrame:
     """The distinct windows of every item, with the number of tokens `needed` for a match.
 
-    Each item is read twice, with and without names, because a copy in all small or capital letters shows none.
+    A window that is mostly slots says too little, and is joined by its words, unless it is widened or the whole item.
+    An item `is_short`, or `is_thin` if it is too short for the few literal words that it has.
     """
-    items = benchmark.select("item_id", F.col("text").cast("string")).dropna()
-    readings = [
-        templates(items.withColumn("reading", F.xxhash64("text", F.lit(with_names))), with_names)
-        for with_names in (True, False)
-    ]
-    long_enough = readings[0].union(readings[1]).where(F.size("codes") >= min_item_tokens)
-    plain = spans(long_enough, F.array(F.least(F.size("codes"), F.lit(window))))
-    plain_width = F.when(F.size("codes") <= window, F.size("codes"))
+    codes, size = F.col("codes"), F.size("codes")
+    traits = {
+        "reading": F.xxhash64("codes", "words"),
+        "is_one_window": (size <= window) & (_literal_count(codes) > 0),
+        "is_short": size < min_item_tokens,
+        "is_thin": (size < min_tokens) & _is_vague(codes) & (2 * _literal_count(codes) < window),
+    }
+    items = templates(benchmark.select("item_id", F.col("text").cast("string")).dropna())
+    items = items.where(size > 0).withColumns(traits)
+    plain = spans(items, F.array(F.least(size, F.lit(window))))
+    plain_width = F.when(size <= window, size)
     reading = Window.partitionBy("item_id", "reading")
     covered = F.count(plain_width).over(reading) + F.max(plain_width).over(reading) - 1
     return (
         windows(plain)
-        .unionByName(windows(_widened_spans(long_enough, window, min_tokens)))
-        .groupBy("item_id", "reading", "codes", "words")
+        .unionByName(windows(_widened_spans(items, window)))
+        .groupBy("item_id", *traits, "codes", "words")
         .agg(F.min("position").alias("item_position"))
-        .withColumn("key", _join_key(window))
+        .withColumn("key", _join_key(_is_vague(codes) & (size <= window) & ~F.col("is_one_window")))
         .withColumnRenamed("words", "item_words")
         .withColumn("needed", F.least(covered, F.lit(min_tokens)))
     )
@@ -89,6 +98,12 @@ def _suspect_windows(docs: DataFrame, items: DataFrame, window: int) -> DataFram
     return might_match(windows(found), items, "codes")
 
 
+def _keyed(suspects: DataFrame) -> DataFrame:
+    """A window that is mostly slots may match by its template or by its words, so it gets both keys."""
+    ways = F.when(_is_vague(F.col("codes")), F.lit([False, True])).otherwise(F.lit([False]))
+    return suspects.withColumn("key", F.explode(ways)).withColumn("key", _join_key(F.col("key")))
+
+
 def _alignments(matches: DataFrame, max_conflicts: int) -> DataFrame:
     """For each offset at which a document lines up with an item, the item's tokens that it `covers`.
 
@@ -97,10 +112,7 @@ def _alignments(matches: DataFrame, max_conflicts: int) -> DataFrame:
     """
     positions = F.sequence("item_position", F.col("item_position") + F.size("codes") - 1)
     tokens = matches.select(
-        "doc_id",
-        "item_id",
-        "reading",
-        "needed",
+        *_READING,
         (F.col("position") - F.col("item_position")).alias("offset"),
         (F.col("words") == F.col("item_words")).alias("is_verbatim"),
         F.inline(F.arrays_zip(positions, "codes", "item_words", "words")).alias("token", "code", "old", "new"),
@@ -114,7 +126,7 @@ def _alignments(matches: DataFrame, max_conflicts: int) -> DataFrame:
     merged_names = distinct(name, "old", "new") - distinct(name, "new")
     consistent = split_values + merged_names <= max_conflicts
     verbatim_tokens = F.collect_set(F.when(F.col("is_verbatim"), F.col("token")))
-    return tokens.groupBy("doc_id", "item_id", "reading", "needed", "offset").agg(
+    return tokens.groupBy(*_READING, "offset").agg(
         F.when(consistent, F.collect_set("token")).otherwise(verbatim_tokens).alias("covers"),
         (consistent & ~F.every("is_verbatim")).alias("reparameterised"),
     )
@@ -134,16 +146,21 @@ def benchmark_matches(
     Both sides become `templates`, whose windows of `window` tokens are joined by hash. A document has an item
     if windows with consistent slots, up to `max_conflicts`, cover `min_tokens` of its tokens, or all of a
     shorter item. The result has `matched_tokens`, and `reparameterised` if some slot has another value.
-    A window that is mostly slots matches other values only once it is widened to hold enough literal words.
+    A window that is mostly slots matches other values only once it is widened to hold enough literal words,
+    or to the whole item. An item without any literal word matches only as it is.
+
+    Every item is searched for, however short. A match is `weak` evidence, since it may well be chance, if the item has
+    fewer than `min_item_tokens`, or if it is short and mostly slots and was found only with other values.
 
     A Bloom filter of bounded size drops nearly all windows in the task that makes them, so the benchmark
     may have any size, and the rest are salted where many documents share a window.
 
-    Items without an id or text, or with fewer than `min_item_tokens`, are ignored. Null and empty documents
-    match nothing, long ones are searched in full, and repeated rows on either side count once.
+    Items without an id or a word match nothing, and neither do null and empty documents.
+    Long ones are searched in full, and repeated rows on either side count once.
     """
-    items = settle(_item_windows(benchmark, window, min_tokens, max(min_item_tokens, 1)))
-    suspects = settle(_suspect_windows(docs, items, window)).withColumn("key", _join_key(window))
+    items = settle(_item_windows(benchmark, window, min_tokens, min_item_tokens))
+    suspects = _keyed(settle(_suspect_windows(docs, items, window)))
+    is_telling = ~F.col("is_short") & ~(F.col("is_thin") & F.col("reparameterised"))
     return (
         _alignments(join_lookup(suspects, items.drop("codes"), "key"), max_conflicts)
         .withColumn("token", F.explode("covers"))
@@ -152,24 +169,31 @@ def benchmark_matches(
             F.size(F.collect_set("token")).cast("bigint").alias("matched_tokens"),
             F.min("needed").alias("needed"),
             F.some("reparameterised").alias("reparameterised"),
+            (F.size(F.collect_set(F.when(is_telling, F.col("token")))) < F.min("needed")).alias("weak"),
         )
         .where("matched_tokens >= needed")
         .drop("needed")
     )
 
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """One row per document: whether it is `contaminated`, by which `item_ids`, and the best of its matches.
+def flag_contaminated(docs: DataFrame, benchmark: DataFrame, *, count_weak: bool = False, **settings) -> DataFrame:
+    """One row per document: whether it is `contaminated`, by which `item_ids`, and the best of these matches.
 
-    The settings and the rules for odd rows are those of `benchmark_matches`.
+    `weak_item_ids` lists the weak matches, which are among the others only with `count_weak`. The settings and the
+    rules for odd rows are those of `benchmark_matches`.
     """
+
+    def counted(name: str) -> Column:
+        return F.when(F.lit(count_weak) | ~F.col("weak"), F.col(name))
+
     found = (
         benchmark_matches(docs, benchmark, **settings)
         .groupBy("doc_id")
         .agg(
-            F.array_sort(F.collect_list("item_id")).alias("item_ids"),
-            F.max("matched_tokens").alias("matched_tokens"),
-            F.some("reparameterised").alias("reparameterised"),
+            F.array_sort(F.collect_list(counted("item_id"))).alias("item_ids"),
+            F.max(counted("matched_tokens")).alias("matched_tokens"),
+            F.some(counted("reparameterised")).alias("reparameterised"),
+            F.array_sort(F.collect_list(F.when(F.col("weak"), F.col("item_id")))).alias("weak_item_ids"),
         )
     )
     return (
@@ -179,9 +203,10 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
         .join(found, "doc_id", "left")
         .select(
             "doc_id",
-            F.isnotnull("item_ids").alias("contaminated"),
+            F.isnotnull("matched_tokens").alias("contaminated"),
             F.coalesce("item_ids", F.array()).alias("item_ids"),
             F.coalesce("matched_tokens", F.lit(0)).alias("matched_tokens"),
             F.coalesce("reparameterised", F.lit(False)).alias("reparameterised"),
+            F.coalesce("weak_item_ids", F.array()).alias("weak_item_ids"),
         )
     )

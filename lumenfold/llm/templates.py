@@ -34,32 +34,45 @@ OPENING_WORDS = """
     write you
 """.split()
 
-_WORD = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+)*+"
+# The Unicode blocks of the scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\x{20000}-\x{3FFFF}"
+_WORD = rf"[a-z[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]]+|[0-9]+(?:[.,][0-9]+)*+|\p{{L}}\p{{M}}*"
 
 
-def _code(word: Column, folded: Column, with_names: bool) -> Column:
-    code = F.when(F.ascii(word).between(ord("0"), ord("9")) | folded.isin(NUMBER_WORDS), NUMBER)
-    code = code.when(folded.isin(UNIT_WORDS), UNIT)
-    if with_names:
-        code = code.when((word != folded) & word.rlike(r"^\p{Lu}\p{Ll}") & ~folded.isin(OPENING_WORDS), NAME)
-    return code.otherwise(F.xxhash64(folded))
+def _code(word: Column) -> Column:
+    code = F.when(F.ascii(word).between(ord("0"), ord("9")) | word.isin(NUMBER_WORDS), NUMBER)
+    return code.when(word.isin(UNIT_WORDS), UNIT).otherwise(F.xxhash64(word))
 
 
 def is_slot(code: Column) -> Column:
     return code.between(NUMBER, NAME)
 
 
-def templates(texts: DataFrame, with_names: bool = True) -> DataFrame:
-    """Replace the column `text` by its `words` in lower case and their `codes`.
+def _code_with_names(code: Column, position: Column) -> Column:
+    spelled, word = F.get("spelled", position), F.get("words", position)
+    is_name = (spelled != word) & ~is_slot(code) & spelled.rlike(r"^\p{Lu}\p{Ll}") & ~word.isin(OPENING_WORDS)
+    return F.when(is_name, NAME).otherwise(code)
 
-    Punctuation and symbols are dropped. A name is a word that has a capital and then a small letter.
+
+def templates(texts: DataFrame) -> DataFrame:
+    """Replace the column `text` by its `words` in lower case and their `codes`, in a row for each reading.
+
+    Punctuation and symbols are dropped, and in a script without spaces each character is a word. A name is a word
+    that has a capital and then a small letter. A copy in another case shows no names or too many, so a text that
+    has any is read twice: with its names as slots, and as plain words.
     """
     spelled = F.regexp_extract_all(F.replace("text", F.lit("ß"), F.lit("ss")), F.lit(_WORD), 0)
+    named = F.col("named")
     return (
         texts.withColumn("spelled", spelled)
         .withColumn("words", F.transform("spelled", F.lower))
-        .withColumn("codes", F.zip_with("spelled", "words", lambda word, folded: _code(word, folded, with_names)))
-        .drop("text", "spelled")
+        .withColumn("plain", F.transform("words", _code))
+        .withColumn("named", F.transform("plain", _code_with_names))
+        .withColumn(
+            "codes",
+            F.explode_outer(F.when(F.array_contains(named, NAME), F.array("plain", named)).otherwise(F.array("plain"))),
+        )
+        .drop("text", "spelled", "plain", "named")
     )
 
 

@@ -5,9 +5,10 @@ import re
 import string
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
 
 from lumenfold.llm.tokens import tokenizer_path
@@ -230,3 +231,69 @@ def source_audit(docs: list[tuple], min_documents: int, top_terms: int) -> list[
                 ranked = sorted(values.items(), key=lambda entry: (-entry[1], entry[0].encode()))[:limit]
                 result += [(lang, source, part, *entry, rank) for rank, entry in enumerate(ranked, 1)]
     return result
+
+
+def _split_mix(value: int) -> int:
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        value = (value ^ value >> shift) * multiplier % 2**64
+    return value ^ value >> 31
+
+
+def language_probabilities(text: str, model) -> np.ndarray:
+    """Hash every subword of every word, average their embeddings, and apply the calibrated softmax."""
+    vectors = []
+    for letters in filter(None, (regex.sub(r"[^\p{L}\p{M}]", "", word.lower()) for word in words(text))):
+        marked = f"<{letters}>".encode()
+        for start, size in product(range(len(marked)), (2, 3, 4, 5)):
+            if start + size <= len(marked):
+                hashed = marked[start]
+                for byte in marked[start + 1 : start + size]:
+                    hashed = _split_mix((hashed * 0x9E3779B97F4A7C15 + byte) % 2**64)
+                vectors.append(model.embeddings[(hashed >> 32) * len(model.embeddings) >> 32])
+    sharpness = model.calibration.sharpness * len(vectors) / (len(vectors) + model.calibration.half_evidence)
+    logits = sharpness * np.mean(vectors, axis=0) @ model.weights
+    return np.exp(logits - np.logaddexp.reduce(logits))
+
+
+def template_match(text: list[str], item: list[str], kinds: list[list[str]]) -> tuple | None:
+    """`matched_tokens, reparameterised, weak` if a text holds an item of which no window is mostly slots.
+
+    `kinds` lists the numbers and the units, and any other word with a capital may be a name.
+    """
+
+    def readings(spelled: list[str]) -> set[tuple]:
+        plain = [next((no for no in (0, 1) if word.lower() in kinds[no]), word.lower()) for word in spelled]
+        named = (
+            2 if word.istitle() and isinstance(code, str) else code for word, code in zip(spelled, plain, strict=True)
+        )
+        return {tuple(plain), tuple(named)}
+
+    width, covered, changed, text_readings = min(len(item), 8), set(), False, readings(text)
+    for codes, offset in product(readings(item), range(-len(item), len(text))):
+        starts = range(max(-offset, 0), len(item) - width + 1)
+        found = [
+            range(at, at + width)
+            for at in starts
+            if any(own[at + offset :][:width] == codes[at:][:width] for own in text_readings)
+        ]
+        pairs = {at: (item[at].lower(), text[at + offset].lower()) for window in found for at in window}
+        slots, names = ({pair for at, pair in pairs.items() if codes[at] in own} for own in ((0, 1, 2), (2,)))
+        if len(slots) == len({old for old, _ in slots}) and len(names) == len({new for _, new in names}):
+            covered.update(pairs)
+            changed |= any(old != new for old, new in slots)
+        else:
+            covered.update(*(window for window in found if all(len(set(pairs[at])) == 1 for at in window)))
+    return (len(covered), changed, len(item) < 6) if len(covered) >= min(len(item), 13) else None
+
+
+def url_verdict(url: str, rules: list[tuple], default: str) -> tuple:
+    """The host, the path, the deciding rule and the verdict."""
+    host, slash, rest = url.partition("://")[2].partition("#")[0].partition("?")[0].partition("/")
+    host, path = host.translate(_LOWER), slash + rest
+    fitting = (
+        (len(domain + start), verdict, domain + start)
+        for verdict, domain, start in rules
+        if f".{host}".endswith(f".{domain}") and path.startswith(start)
+    )
+    _, verdict, rule = max(fitting, default=(0, default, None))
+    return host, path, rule, verdict

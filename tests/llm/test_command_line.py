@@ -5,7 +5,6 @@ import pytest
 from lumenfold.__main__ import run_job
 from lumenfold.llm import queries
 from lumenfold.llm.__main__ import JOBS, main
-from lumenfold.sources.store import Store
 from tests.support import assert_rows, rows
 
 

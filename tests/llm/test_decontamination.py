@@ -1,12 +1,14 @@
+import random
 import re
 
 import pytest
 
 from lumenfold.llm import decontamination
-from lumenfold.llm.decontamination import flag_contaminated
+from lumenfold.llm.decontamination import benchmark_matches, flag_contaminated
 from lumenfold.llm.exchange import settle
 from lumenfold.llm.queries import benchmark_leaks
-from tests.llm.prose import ODD_TEXTS, edited, prose
+from tests.llm import brute_force
+from tests.llm.prose import ODD_TEXTS, edited, prose, random_words
 from tests.support import assert_rows, plan_of, read_table, records
 
 SCHEMA = "item_id bigint, text string"
@@ -55,7 +57,9 @@ def test_only_copies_and_consistent_rewrites_are_found(request, make_docs, make_
     texts = {no: f"{prose(10, 50 + no)} {text} {prose(10, 90 + no)}" for no, (text, _, _) in enumerate(CASES)}
     flagged = flag_contaminated(make_docs(texts | ODD_TEXTS), make_table(ITEMS.items(), SCHEMA))
     expected = [(no, bool(items), items, changed) for no, (_, items, changed) in enumerate(CASES)]
-    assert_rows(flagged.drop("matched_tokens"), expected + [(doc_id, False, [], False) for doc_id in ODD_TEXTS])
+    assert_rows(
+        flagged.drop("matched_tokens", "weak_item_ids"), expected + [(doc_id, False, [], False) for doc_id in ODD_TEXTS]
+    )
     assert not re.search("Python|Arrow|Pandas|NestedLoop", " ".join([*plans, plan_of(flagged)]))
 
 
@@ -75,12 +79,70 @@ def test_rewrites_of_questions_that_are_mostly_slots_are_found(make_docs, make_t
     ]
     texts = {no: f"{prose(10, 50 + no)} {text} {prose(10, 90 + no)}" for no, (text, *_) in enumerate(cases)}
     flagged = flag_contaminated(make_docs(texts), make_table(items.items(), SCHEMA))
-    assert_rows(flagged, [(no, bool(found), found, *rest) for no, (_, found, *rest) in enumerate(cases)])
+    assert_rows(flagged, [(no, bool(found), found, *rest, []) for no, (_, found, *rest) in enumerate(cases)])
+
+
+def test_items_in_title_case_in_unspaced_scripts_and_of_few_words_are_found(make_docs, make_table):
+    # The questions are made up for the test.
+    apples, total = "小明有{}个苹果，他给了小红{}个，请问小明现在还剩下多少个苹果？", "What is {} + {} + {} + {} + {}?"
+    items = {
+        1: QUESTION,
+        2: apples.format(12, 5),
+        3: "Who wrote Pride and Prejudice?",
+        4: total.format(12, 30, 7, 9, 14),
+    }
+    items |= {5: "add 1 2 3 4 5 6 7 8 9", 6: "Zyzzyva"}
+    cases = [
+        (QUESTION.title(), [1], []),
+        (f"我们来看{items[2]}答案如下", [2], []),
+        (apples.format(40, 7), [2], []),
+        (items[3], [], [3]),
+        (items[4], [4], []),
+        (total.format(1, 2, 3, 4, 5), [], [4]),
+        (f"{total.format(1, 2, 3, 4, 5)} {items[4]}", [4], []),
+        ("add 9 8 7 6 5 4 3 2 1 zyzzyva", [], [5, 6]),
+        ("Who wrote that? 小明有苹果", [], []),
+    ]
+    docs = make_docs({no: f"{prose(10, 50 + no)} {text} {prose(10, 90 + no)}" for no, (text, *_) in enumerate(cases)})
+    for count_weak in (False, True):
+        flagged = flag_contaminated(docs, make_table(items.items(), SCHEMA), count_weak=count_weak)
+        counted = [(no, strong + weak * count_weak, weak) for no, (_, strong, weak) in enumerate(cases)]
+        assert_rows(
+            flagged.drop("matched_tokens", "reparameterised"), [(no, bool(own), own, weak) for no, own, weak in counted]
+        )
+
+
+def test_matches_equal_trying_every_alignment(make_docs, make_table):
+    draw, kinds = random.Random(0), [["3", "45", "seven"], ["feet", "hours"], ["Tom", "Ann", "Li"]]
+    literals = random_words(12, 0)
+
+    def item(length: int) -> list[str]:
+        return [draw.choice(draw.choice(kinds) if at % 3 == 1 else literals) for at in range(length)]
+
+    def rewritten(words: list[str]) -> list[str]:
+        values = {old: draw.choice(kind) for kind in kinds for old in kind if draw.random() < 0.5}
+        anything = [*literals, *(value for kind in kinds for value in kind)]
+        return [draw.choice(anything) if draw.random() < 0.04 else values.get(word, word) for word in words]
+
+    items = {no: item(draw.randint(3, 30)) for no in range(25)}
+    texts = {no: item(5) + rewritten(items[no % 25])[draw.choice([0, 0, 3]) :] + item(5) for no in range(200)}
+    texts |= {200 + no: [word.title() for word in words] for no, words in items.items()}
+    expected = [
+        (doc_id, item_id, *match)
+        for doc_id, text in texts.items()
+        for item_id, words in items.items()
+        if (match := brute_force.template_match(text, words, kinds))
+    ]
+    docs = make_docs({no: " ".join(words) for no, words in texts.items()})
+    assert_rows(
+        benchmark_matches(docs, make_table([(no, " ".join(words)) for no, words in items.items()], SCHEMA)), expected
+    )
+    assert {match[3:] for match in expected} == {(False, False), (False, True), (True, False), (True, True)}
 
 
 def test_empty_tables(make_docs, make_table):
     assert_rows(flag_contaminated(make_docs({}), make_table([(1, QUESTION)], SCHEMA)), [])
-    assert_rows(flag_contaminated(make_docs({1: QUESTION}), make_table([], SCHEMA)), [(1, False, [], 0, False)])
+    assert_rows(flag_contaminated(make_docs({1: QUESTION}), make_table([], SCHEMA)), [(1, False, [], 0, False, [])])
 
 
 def test_the_sample_documents_that_hold_an_item_are_flagged(spark, data_dir):

@@ -1,9 +1,11 @@
+import random
 import re
 
 import pytest
 
 from lumenfold.llm.queries import URL_RULES
 from lumenfold.llm.url_filter import judge_urls, rule_table
+from tests.llm import brute_force
 from tests.support import assert_rows, plan_of
 
 SCHEMA = "page_id bigint, url string"
@@ -33,6 +35,22 @@ def test_the_longest_fitting_rule_decides_without_python(spark, make_table):
     assert not re.search("Python|Arrow|Pandas|NestedLoop", plan_of(judged))
 
 
+def test_generated_urls_and_rules_equal_trying_every_rule(spark, make_table):
+    draw = random.Random(0)
+
+    def host() -> str:
+        return ".".join(draw.choices(["a", "b", "ab", "org"], k=draw.randint(1, 4)))
+
+    def path() -> str:
+        return "".join(draw.choices(["/", "/x", "/é1"], k=draw.randint(0, 3)))
+
+    rules = [(draw.choice(["allow", "block"]), host(), path()) for _ in range(150)]
+    openings, endings = ["http://", "http://A.", "://a", "x?://", ""], ["", "y", "?/x", "#/x", ":80/x"]
+    urls = [draw.choice(openings) + host() + path() + draw.choice(endings) for _ in range(2_000)]
+    judged = judge_urls(make_table(enumerate(urls), SCHEMA), rule_table(spark, rules), default="block", prefix_bytes=1)
+    assert_rows(judged, [(no, *brute_force.url_verdict(url, rules, "block")) for no, url in enumerate(urls)])
+
+
 def test_colliding_prefixes_are_told_apart_in_a_salted_join(spark, make_table, without_broadcasts):
     rules = rule_table(spark, [("allow", "net", "/"), *(("block", f"h{no}.net", "/") for no in range(0, 2_000, 2))])
     pages = make_table([(no, f"http://www.h{no}.net/") for no in range(2_000)], SCHEMA)

@@ -4,8 +4,10 @@ The model is that of Joulin et al. (2017). It is fitted by stochastic gradient d
 and then applied to whole texts on the executors without a shuffle.
 """
 
+from collections.abc import Iterator
 from dataclasses import astuple, dataclass, replace
-from itertools import product
+from itertools import pairwise, product
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumenfold.llm.arrays import chain, from_binary, offsets_of, ranges, row_numbers, row_sums
-from lumenfold.llm.corpus import CHUNK_BYTES, Words, byte_slices, document_texts
+from lumenfold.llm.corpus import CHUNK_BYTES, Words, byte_slices, document_texts, release_memory
 from lumenfold.llm.exchange import share
 from lumenfold.sources.local import collect_bounded, from_rows
 from lumenfold.sources.store import Store
 
 UNDETERMINED = "und"
+MAX_DOCUMENTS, MAX_BYTES = 12_000, 8 * 2**20
 SUBWORD_BYTES = (2, 3, 4, 5)
-# Examples have these lengths in characters, so the model and its calibration see short and long texts.
+# Texts are cut into examples of these lengths in characters, so the model and its calibration see short and long ones.
 EXAMPLE_LENGTHS = (8, 16, 32, 64, 128, 256)
 
 _LETTER = r"\p{L}"
@@ -114,47 +117,64 @@ class LanguageModel:
         model = share(df.sparkSession, self)
 
         @F.arrow_udf("lang_pred string, score double, rejected boolean")
-        def predict(texts: pa.Array) -> pa.Array:
-            texts = texts.fill_null("")
-            parts = [texts[first:end] for first, end in byte_slices(texts, CHUNK_BYTES)] or [texts]
-            return pa.concat_arrays([model.value._judge(part, min_score) for part in parts])
+        def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in (batch.fill_null("") for batch in batches):
+                parts = [texts[first:end] for first, end in byte_slices(texts, CHUNK_BYTES)] or [texts]
+                yield pa.concat_arrays([model.value._judge(part, min_score) for part in parts])
+            release_memory()
 
         return predict(df["text"].cast("string"))
 
 
-def _draw_examples(labelled: DataFrame, max_documents: int, max_languages: int, seed: int) -> pa.Table:
-    """One stretch of text from each of at most `max_documents` distinct texts, with the languages in balance."""
+def _draw_texts(labelled: DataFrame, max_documents: int, max_bytes: int, max_languages: int, seed: int) -> pa.Table:
+    """At most `max_documents` distinct whole texts of `max_bytes` in all, with the languages in balance."""
+    spark = labelled.sparkSession
     labelled = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).where("lang IS NOT NULL")
     sizes = collect_bounded(labelled.groupBy("lang").count(), max_languages, "languages")
-    sizes = from_rows(labelled.sparkSession, sizes, "lang string, size bigint")
-
-    def draw(purpose: str, below: Column | int) -> Column:
-        return F.pmod(F.xxhash64("text", F.lit(seed), F.lit(purpose)), below)
-
-    length = F.get(F.lit(list(EXAMPLE_LENGTHS)), draw("length", len(EXAMPLE_LENGTHS)).cast("int"))
-    start = draw("start", F.greatest(F.length("text") - length + 1, F.lit(1))).cast("int") + 1
+    drawn = labelled.withColumn("draw", F.xxhash64("text", "lang", F.lit(seed)))
     # A text's expected place in a random order of its language: the first places of all languages come first.
-    place = draw("place", 2**40) / 2**40 * F.col("size")
-    return (
-        labelled.join(F.broadcast(sizes), "lang")
+    place = F.pmod("draw", 2**40) / 2**40 * F.col("size")
+    candidates = (
+        drawn.join(F.broadcast(from_rows(spark, sizes, "lang string, size bigint")), "lang")
         .where(place < max_documents)
         .where(F.col("text").rlike(_LETTER))
-        .select(place.alias("place"), "lang", F.substring("text", start, length).alias("text"))
+        .select(place.alias("place"), "draw", F.octet_length("text"))
         .distinct()
-        .orderBy("place", "lang", "text")
+        .orderBy("place", "draw")
         .limit(max_documents)
-        .toArrow()
     )
-
-
-def _descend(model: LanguageModel, texts: pa.Array, labels: np.ndarray, steps: int, rate: float, seed: int) -> None:
-    """Lower the log loss in place, by steps on small random batches with a rate that falls to zero."""
+    chosen, room = [], max_bytes
+    for _, draw, size in candidates.collect():
+        if size <= room:
+            chosen.append((draw,))
+            room -= size
+    texts = drawn.join(F.broadcast(from_rows(spark, chosen, "draw bigint")), "draw").distinct().toArrow()
+    return texts.sort_by([("lang", "ascending"), ("draw", "ascending")])
+
+
+def _examples(texts: pa.ChunkedArray, random: np.random.Generator) -> tuple[pa.Array, np.ndarray]:
+    """Stretches of random `EXAMPLE_LENGTHS` that cover all of each text, and the text that each comes from."""
+    cut = []
+    for text in texts.to_pylist():
+        ends = random.choice(EXAMPLE_LENGTHS, len(text) // min(EXAMPLE_LENGTHS)).cumsum()
+        cut.append([text[start:end] for start, end in pairwise([0, *ends[ends < len(text)].tolist(), len(text)])])
+    stretches = pa.array(cut, pa.list_(pa.string()))
+    return stretches.flatten(), stretches.value_parent_indices().to_numpy()
+
+
+def _descend(
+    model: LanguageModel, texts: pa.Array, labels: np.ndarray, steps: int, rate: float, random: np.random.Generator
+) -> None:
+    """Lower the log loss in place, by at least so many `steps` on small batches, with a rate that falls to zero.
+
+    The batches are whole passes over the shuffled examples, so every example trains the model.
+    """
     words = Words.of(texts)
     grams, word_offsets = _subwords(words.vocabulary, len(model.embeddings))
     gram_counts, word_counts = np.diff(word_offsets), np.diff(words.offsets)
-    random = np.random.default_rng(seed)
-    for step_size in np.linspace(rate, 0, steps, endpoint=False):
-        batch = random.integers(len(texts), size=_BATCH_EXAMPLES)
+    passes = np.concatenate([random.permutation(len(texts)) for _ in range(ceil(steps * _BATCH_EXAMPLES / len(texts)))])
+    batches = np.split(passes, range(_BATCH_EXAMPLES, len(passes), _BATCH_EXAMPLES))
+    for step_size, batch in zip(np.linspace(rate, 0, len(batches), endpoint=False), batches, strict=True):
         codes = words.codes[ranges(words.offsets[batch], word_counts[batch])]
         used, columns = np.unique(grams[ranges(word_offsets[codes], gram_counts[codes])], return_inverse=True)
         rows = np.repeat(row_numbers(offsets_of(word_counts[batch])), gram_counts[codes])
@@ -171,7 +191,8 @@ def _descend(model: LanguageModel, texts: pa.Array, labels: np.ndarray, steps: i
 def fit_language_model(
     labelled: DataFrame,
     *,
-    max_documents: int = 12_000,
+    max_documents: int = MAX_DOCUMENTS,
+    max_bytes: int = MAX_BYTES,
     max_languages: int = 2_000,
     buckets: int = 2**17,
     dimensions: int = 8,
@@ -181,20 +202,20 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the rows of `labelled` (text, lang) that have a language and a letter.
 
-    `max_documents` bounds the sample, of which each text gives one stretch of up to 256 characters from a
-    random place. Copies of a text count once. Every fifth example of a language is held out to calibrate
-    the probabilities. More than `max_languages` languages are an error.
+    The sample has at most `max_documents` texts, with `max_bytes` in all. A text is in it whole or not at all, and
+    copies of it count once. Every fifth text of a language is held out to calibrate the probabilities. More than
+    `max_languages` languages are an error.
     """
-    examples = _draw_examples(labelled, max_documents, max_languages, seed).sort_by("lang")
-    languages, labels = np.unique(np.array(examples["lang"].to_pylist(), object), return_inverse=True)
+    sample, random = _draw_texts(labelled, max_documents, max_bytes, max_languages, seed), np.random.default_rng(seed)
+    languages, labels = np.unique(np.array(sample["lang"].to_pylist(), object), return_inverse=True)
     # Embeddings start at zero, so subwords that training never saw give no evidence for any language.
-    weights = np.random.default_rng(seed).normal(size=(dimensions, len(languages)))
+    weights = random.normal(size=(dimensions, len(languages)))
     model = LanguageModel(tuple(languages), np.zeros((buckets, dimensions)), weights)
-    if not len(examples):
+    if not len(sample):
         return model
-    texts = examples["text"].combine_chunks()
-    held_out = ranges(1, np.bincount(labels)) % _CALIBRATION_SHARE == 0
-    _descend(model, texts.filter(~held_out), labels[~held_out], steps, rate, seed)
+    texts, origins = _examples(sample["text"], random)
+    held_out, labels = (ranges(1, np.bincount(labels)) % _CALIBRATION_SHARE == 0)[origins], labels[origins]
+    _descend(model, texts.filter(~held_out), labels[~held_out], steps, rate, random)
     if not held_out.any():
         return model
     return replace(model, calibration=Calibration.fit(*model.logits(texts.filter(held_out)), labels[held_out]))

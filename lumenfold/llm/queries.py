@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from lumenfold.llm.corpus import in_fold
 from lumenfold.llm.decontamination import flag_contaminated
 from lumenfold.llm.embedding_dedup import embedding_classes
-from lumenfold.llm.language_id import fit_language_model, identify_languages, load_language_model, save_language_model
+from lumenfold.llm.language_id import (
+    MAX_BYTES,
+    MAX_DOCUMENTS,
+    fit_language_model,
+    identify_languages,
+    load_language_model,
+    save_language_model,
+)
 from lumenfold.llm.line_dedup import remove_repeated_lines
 from lumenfold.llm.lm_scoring import fit_suffix_tree, load_suffix_tree, save_suffix_tree, score_documents
 from lumenfold.llm.merge_agenda import PieceModel
@@ -79,10 +86,13 @@ def language_model_scores(
     model is applied and nothing is learned.
     """
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold("doc_id", 7, 2)
-    model = load_suffix_tree(Store(spark, model_from)) if model_from else fit_suffix_tree(docs.where(~held_out))
-    if output_dir and not model_from:
-        save_suffix_tree(model, Store(spark, output_dir))
-    scores = score_documents(docs, model)
+    if model_from:
+        scores = score_documents(docs, load_suffix_tree(Store(spark, model_from)))
+    else:
+        model = fit_suffix_tree(docs.where(~held_out))
+        if output_dir:
+            save_suffix_tree(model, Store(spark, output_dir))
+        scores = score_documents(docs.where(held_out), model, with_training=True)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
@@ -104,7 +114,9 @@ def url_verdicts(spark: SparkSession, data_dir: str, *, rules: str = "", default
 
 def deduplicated_lines(spark: SparkSession, data_dir: str, *, threshold: float = 0.8, min_chars: int = 1) -> DataFrame:
     """Every document's text without the lines that an earlier line of the corpus repeats, exactly or nearly."""
-    remaining = remove_repeated_lines(read_table(spark, data_dir, "documents"), threshold=threshold, min_chars=min_chars)
+    remaining = remove_repeated_lines(
+        read_table(spark, data_dir, "documents"), threshold=threshold, min_chars=min_chars
+    )
     return remaining.withColumn("n_removed", F.size("removed_lines").cast("bigint"))
 
 
@@ -116,23 +128,38 @@ def near_duplicate_documents(
     return near_duplicate_classes(docs, shingle_words=shingle_words, threshold=threshold)
 
 
-def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for every document which benchmark items it holds, as they are or with other numbers, names and units."""
-    return flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+def benchmark_leaks(spark: SparkSession, data_dir: str, *, count_weak: bool = False) -> DataFrame:
+    """Say for every document which benchmark items it holds, as they are or with other numbers, names and units.
+
+    Matches of very short items are listed apart, and make a document `contaminated` only with `count_weak`.
+    """
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return flag_contaminated(docs, benchmark, count_weak=count_weak)
 
 
 def document_languages(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_from: str = "", min_score: float = 0.6
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_from: str = "",
+    min_score: float = 0.6,
+    max_documents: int = MAX_DOCUMENTS,
+    max_bytes: int = MAX_BYTES,
 ) -> DataFrame:
     """Predict the language of every document. A quarter is `held_out` of training, to measure accuracy on.
 
     A new model is saved in `output_dir`. With `model_from`, the output folder of an earlier run, that run's
-    model is applied, and the documents need no column `lang`.
+    model is applied, and the documents need no column `lang`. `max_documents` and `max_bytes` bound the sample of
+    whole texts that the model learns from.
     """
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold("doc_id", 4, 2)
-    model = load_language_model(Store(spark, model_from)) if model_from else fit_language_model(docs.where(~held_out))
-    if output_dir and not model_from:
-        save_language_model(model, Store(spark, output_dir))
+    if model_from:
+        model = load_language_model(Store(spark, model_from))
+    else:
+        model = fit_language_model(docs.where(~held_out), max_documents=max_documents, max_bytes=max_bytes)
+        if output_dir:
+            save_language_model(model, Store(spark, output_dir))
     predicted = identify_languages(docs, model, min_score=min_score)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
@@ -145,8 +172,10 @@ def token_file_digests(spark: SparkSession, data_dir: str, output_dir: str | Non
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def source_divergences(spark: SparkSession, data_dir: str, *, min_documents: int = 10, top_terms: int = 10) -> DataFrame:
-    """Rank, for every source, the other sources of its language by how their terms differ, and its most telling terms."""
+def source_divergences(
+    spark: SparkSession, data_dir: str, *, min_documents: int = 10, top_terms: int = 10
+) -> DataFrame:
+    """Rank for every source its most telling terms, and the other sources of its language by how they differ."""
     return audit_sources(read_table(spark, data_dir, "documents"), min_documents=min_documents, top_terms=top_terms)
 
 
@@ -165,7 +194,9 @@ def compressed_embeddings(
     codebooks are applied and nothing is learned.
     """
     vectors = read_table(spark, data_dir, "embeddings")
-    books = load_codebooks(Store(spark, model_from)) if model_from else fit_codebooks(vectors, parts=parts, rounds=rounds)
+    books = load_codebooks(Store(spark, model_from)) if model_from else fit_codebooks(
+        vectors, parts=parts, rounds=rounds
+    )
     if output_dir and not model_from:
         save_codebooks(books, Store(spark, output_dir))
     return with_label_errors(encode_vectors(vectors, books)).select(

@@ -1,10 +1,12 @@
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from lumenfold.llm.language_id import fit_language_model, identify_languages
 from lumenfold.llm.queries import document_languages
+from tests.llm import brute_force
 from tests.llm.prose import prose
 from tests.support import assert_rows, read_table, records
 
@@ -53,6 +55,30 @@ def test_odd_and_long_texts(make_docs, model):
     assert found[6][0] in ALPHABETS and found[6][2]
 
 
+def test_predictions_equal_a_plain_computation_of_the_model(make_docs, model):
+    texts = {no: text for no, text, _ in labelled(60, 3, 10**7)} | {100: "AB-c1ž, ŽE\tg\n", 101: "a " * 500 + "漢字"}
+    chances = {no: brute_force.language_probabilities(text, model) for no, text in texts.items()}
+    expected = [
+        (no, model.languages[own.argmax()], round(own.max(), 9), own.max() < 0.6) for no, own in chances.items()
+    ]
+    assert_rows(identify_languages(make_docs(texts), model), expected)
+
+
+def test_ties_go_to_the_language_that_sorts_first(make_docs, model):
+    twins = replace(model, weights=model.weights[:, [0, 2, 2]])
+    found = identify_languages(make_docs({1: prose(200, 1, ALPHABETS["cc"])}), twins)
+    assert_rows(found.drop("score"), [(1, "bb", True)])
+
+
+def test_every_part_of_a_sampled_text_trains_the_model_and_the_sample_is_bounded(make_docs, make_table):
+    letters = "αβγδεζηθ"
+    table = [(1, " ".join(prose(200, 0, letter) for letter in letters), "el"), (2, prose(1_600, 0), "en")]
+    fitted = fit_language_model(make_table([*table, (3, prose(20_000, 0), "huge")], SCHEMA), max_bytes=50_000)
+    found = identify_languages(make_docs({no: letter * 30 for no, letter in enumerate(letters)}), fitted, min_score=0.9)
+    assert fitted.languages == ("el", "en")
+    assert_rows(found.select("lang_pred", "rejected"), [("el", False)] * len(letters))
+
+
 def test_empty_tables(make_docs, make_table, model):
     assert_rows(identify_languages(make_docs({}), model), [])
     untrained = identify_languages(make_docs({1: "words", 2: "7"}), fit_language_model(make_table([], SCHEMA)))

@@ -203,8 +203,8 @@ class DeepTree:
 
     def fit(self, examples: Examples) -> TableTree:
         spark, classes = examples.rows.sparkSession, len(examples.classes)
-        if not classes:
-            return TableTree(examples.classes, from_rows(spark, [], _NODES))
+        if not examples.size:
+            return TableTree(Classes([], examples.classes.data_type), from_rows(spark, [], _NODES))
         weight = (F.col(examples.weight) if examples.weight else F.lit(1)).cast("double")
         one_hot = F.transform(
             F.sequence(F.lit(0), F.lit(classes - 1)),

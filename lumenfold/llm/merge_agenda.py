@@ -5,11 +5,13 @@ that piece's score and then by position, and the first pair is merged until none
 neighbors in no piece are never merged, so texts are cut between them and each distinct segment is merged once.
 """
 
+import codecs
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
 from heapq import heapify, heappop, heappush
+from operator import add
 from pathlib import Path
 
 import numpy as np
@@ -21,11 +23,11 @@ from lumenfold.llm.tokens import ID_TYPE
 
 SPACE_MARK = "▁"
 REMEMBERED_SEGMENTS = 400_000
-_CODE_POINTS = "utf-32-le"
+_CODE_POINTS = codecs.lookup("utf-32-le")
 _UNDECODED_BYTE = re.compile("[\udc80-\udcff]")
 
 
-def merged_symbols(segment: str, costs: Mapping[str, float]) -> Iterator[str]:
+def merged_symbols(segment: str, costs: Mapping[str, float]) -> list[str]:
     """The symbols that a segment ends up as. `costs` holds the negated score of every piece.
 
     The symbol that begins at `i` ends at `ends[i]`, and the one before it begins at `starts[i]`. A pair stays on
@@ -33,27 +35,23 @@ def merged_symbols(segment: str, costs: Mapping[str, float]) -> Iterator[str]:
     """
     size, cost_of = len(segment), costs.get
     ends, starts = list(range(1, size + 1)), list(range(-1, size))
-    agenda = [
-        (cost, at, at + 1, at + 2) for at in range(size - 1) if (cost := cost_of(segment[at : at + 2])) is not None
-    ]
+    pair_costs = enumerate(map(cost_of, map(add, segment, segment[1:])))
+    agenda = [(cost, at, at + 1, at + 2) for at, cost in pair_costs if cost is not None]
     heapify(agenda)
     while agenda:
         _, left, middle, right = heappop(agenda)
         if ends[left] != middle or ends[middle] != right:
             continue
-        ends[left], ends[middle], starts[right] = right, None, left
+        ends[left], ends[middle], starts[right] = right, 0, left
         if left and (cost := cost_of(segment[starts[left] : right])) is not None:
             heappush(agenda, (cost, starts[left], left, right))
         if right < size and (cost := cost_of(segment[left : ends[right]])) is not None:
             heappush(agenda, (cost, left, right, ends[right]))
-    at = 0
-    while at < size:
-        yield segment[at : ends[at]]
-        at = ends[at]
+    return [segment[at:end] for at, end in enumerate(ends) if end]
 
 
 def _code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode(_CODE_POINTS), "<u4")
+    return np.frombuffer(_CODE_POINTS.encode(text)[0], "<u4")
 
 
 def _as_text(stretches: pa.Array) -> pa.Array:
@@ -111,13 +109,14 @@ class PieceModel:
         return numbers, adjacent
 
     @cached_property
-    def _encode_segment(self) -> Callable[[str], bytes]:
+    def _encode_segment(self) -> Callable[[bytes], bytes]:
+        """From the code points of a segment to its ids."""
         costs = {piece: -self.library.get_score(no) for piece, no in self._pieces.items()}
         coded, byte_ids = {piece: ID_TYPE.type(no).tobytes() for piece, no in self._pieces.items()}, self._byte_ids
 
         @lru_cache(REMEMBERED_SEGMENTS)
-        def encode(segment: str) -> bytes:
-            symbols = merged_symbols(segment, costs)
+        def encode(segment: bytes) -> bytes:
+            symbols = merged_symbols(_CODE_POINTS.decode(segment)[0], costs)
             return b"".join([coded.get(symbol) or byte_ids[list(symbol.encode())].tobytes() for symbol in symbols])
 
         return encode
@@ -126,12 +125,12 @@ class PieceModel:
         """The ids of all texts, each between a begin and an end id, and the offsets at which each text's ids begin."""
         normalized, (numbers, adjacent) = self.library.normalize(texts), self._neighbors
         points, offsets = _code_points("".join(normalized)), offsets_of([len(text) for text in normalized])
-        letters, is_cut = numbers[points], np.ones(len(points) + 1, bool)
-        is_cut[1:-1] = ~adjacent[letters[:-1], letters[1:]]
+        letters, is_cut = numbers.take(points), np.ones(len(points) + 1, bool)
+        is_cut[1:-1] = ~adjacent.take(letters[:-1] * len(adjacent) + letters[1:])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         segments = to_binary(points, cuts).dictionary_encode()
-        coded = [self._encode_segment(data.decode(_CODE_POINTS)) for data in segments.dictionary.to_pylist()]
+        coded = list(map(self._encode_segment, segments.dictionary.to_numpy(zero_copy_only=False)))
         ids, segment_offsets = from_binary(pa.array(coded, pa.binary()).take(segments.indices), ID_TYPE)
         offsets = segment_offsets[np.searchsorted(cuts, offsets)]
         marks = np.tile([self.library.bos_id(), self.library.eos_id()], len(texts))

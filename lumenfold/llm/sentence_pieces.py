@@ -40,9 +40,8 @@ def encode_documents(docs: DataFrame, model: PieceModel, *, check: bool = True)
         texts = batch["text"].to_pylist()
         ids, offsets = shared.value.encode(texts)
         if check:
-            expected = shared.value.library.encode(texts, add_bos=True, add_eos=True, num_threads=1)
-            agrees = (own.tolist() == row for own, row in zip(np.split(ids, offsets[1:-1]), expected, strict=True))
-            _require_agreement(batch["doc_id"], agrees, "encodes")
+            expected = shared.value.library.encode_as_numpy(texts, add_bos=True, add_eos=True, num_threads=1)
+            _require_agreement(batch["doc_id"], map(np.array_equal, np.split(ids, offsets[1:-1]), expected), "encodes")
         yield batch["doc_id"], np.diff(offsets), to_binary(ids, offsets)
 
     return map_chunks(document_texts(docs), encode, "doc_id bigint, n_tokens bigint, ids binary", BATCH_BYTES)
@@ -58,10 +57,10 @@ def decode_documents(encoded: DataFrame, model: PieceModel, *, check: bool = Tru
 
     def decode(batch: pa.RecordBatch) -> Columns:
         library, (ids, offsets) = shared.value.library, from_binary(batch["ids"], ID_TYPE)
-        ids = np.where(ids < len(library), ids, library.unk_id())
+        ids = np.where(ids < len(library), ids, library.unk_id()).astype(np.int32)
         texts = shared.value.decode(ids, offsets)
         if check:
-            expected = library.decode([row.tolist() for row in np.split(ids, offsets[1:-1])], num_threads=1)
+            expected = library.decode(np.split(ids, offsets[1:-1]), num_threads=1)
             _require_agreement(batch["doc_id"], map(str.__eq__, texts.to_pylist(), expected), "decodes")
         return *batch.columns, texts
 

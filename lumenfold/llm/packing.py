@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumenfold.llm.arrays import ranges, to_binary
-from lumenfold.llm.corpus import Columns, document_texts, map_chunks
+from lumenfold.llm.corpus import CHUNK_BYTES, Columns, document_texts, map_chunks
 from lumenfold.llm.exchange import settle, share
 from lumenfold.llm.packing_plan import Pattern, plan_patterns
 from lumenfold.llm.tokens import TextEncoder
@@ -33,7 +33,7 @@ def cut_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int) -> DataFram
         yield doc_ids, piece, piece * capacity, np.diff(bounds), to_binary(ids, bounds)
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return map_chunks(document_texts(docs), cut, schema)
+    return map_chunks(document_texts(docs), cut, schema, CHUNK_BYTES // 2)
 
 
 def _slots(patterns: list[Pattern], histogram: dict[int, int]) -> Iterator[tuple[int, ...]]:
@@ -74,14 +74,19 @@ def pack_documents(docs: DataFrame, encoder: TextEncoder, *, capacity: int = 204
     """Pack `docs` (doc_id, text) into few sequences of at most `capacity` tokens; see `packing_plan`.
 
     The result has one row per piece: `doc_id`, `piece`, `start` within the document, `length`, `ids_crc32`,
-    the `ids` unless `keep_ids` is off, and its `sequence_id` and `offset` there, without gaps from 0.
+    the `ids` unless `keep_ids` is off, and its `sequence_id` and `offset` there, without gaps from 0. Only the
+    lengths are ranked, so the ids move once, when they meet their place.
 
     A null or empty text is a piece of just the end id, and a long one is cut into as many pieces as it
     needs. Pieces of equal length are placed in order of `doc_id`, and repeated rows count once.
     """
     pieces = cut_pieces(docs, encoder, capacity).withColumn("ids_crc32", F.crc32("ids"))
-    with temporary_folder(docs.sparkSession) as scratch:
-        return place_pieces(settle(pieces if keep_ids else pieces.drop("ids"), scratch / "pieces"), capacity)
+    if not keep_ids:
+        with temporary_folder(docs.sparkSession) as scratch:
+            return place_pieces(settle(pieces.drop("ids"), scratch / "pieces"), capacity)
+    pieces = settle(pieces)
+    places = place_pieces(pieces.select("doc_id", "piece", "length"), capacity)
+    return pieces.join(places.drop("length"), ["doc_id", "piece"])
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

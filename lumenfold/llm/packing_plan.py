@@ -110,6 +110,23 @@ def best_fit_patterns(counts: np.ndarray) -> list[Pattern]:
     return [pattern for _, pattern in by_gap]
 
 
+def _with_residuals(exact: list[Pattern], residual: np.ndarray) -> list[Pattern]:
+    """Pack the `residual` counts by best fit.
+
+    Exact patterns may have used up the short pieces that the residual ones need. So the later half of them is undone
+    again and again, and the plan with the fewest sequences wins, ties to the one with the most exact patterns.
+    """
+    plans, capacity, residual = [], len(residual) - 1, residual.copy()
+    while True:
+        fitted = best_fit_patterns(residual)
+        plans.append(exact + fitted)
+        if not exact or sum((capacity - sum(one.lengths)) * one.sequences for one in fitted) < capacity:
+            return min(plans, key=lambda plan: sum(one.sequences for one in plan))
+        exact, undone = exact[: len(exact) // 2], exact[len(exact) // 2 :]
+        for pattern in undone:
+            np.add.at(residual, list(pattern.lengths), pattern.sequences)
+
+
 def plan_patterns(histogram: dict[int, int], capacity: int) -> list[Pattern]:
     """Patterns that hold exactly the pieces of a histogram, which maps lengths to their counts."""
     if not all(1 <= length <= capacity for length in histogram):
@@ -122,4 +139,4 @@ def plan_patterns(histogram: dict[int, int], capacity: int) -> list[Pattern]:
         if 2 * length > capacity:
             # What is left of this length needs its own sequences anyway, so its partners must not open new ones.
             _set_aside(index, capacity - length, index.counts[length], partners)
-    return exact + best_fit_patterns(index.counts + partners)
+    return _with_residuals(exact, index.counts + partners)

@@ -1,5 +1,6 @@
 import zlib
 from collections import Counter
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pytest
@@ -54,6 +55,22 @@ def test_the_index_of_sums_follows_the_lengths_that_run_out(histogram):
         assert all(np.array_equal(ways, SumIndex(index.counts).ways[parts]) for parts, ways in index.ways.items())
 
 
+@given(st.dictionaries(st.integers(1, 40), st.integers(1, 3), min_size=1, max_size=25), st.integers(0, 3), st.data())
+@settings(deadline=None, max_examples=500)
+def test_the_index_finds_the_most_even_complement_that_the_counts_allow(histogram, parts, data):
+    opener, gap = data.draw(st.sampled_from(sorted(histogram))), data.draw(st.integers(0, 40))
+    shorter = sorted((length for length in histogram if length <= opener), reverse=True)
+    fillings = ((opener, *more) for more in combinations_with_replacement(shorter, parts) if sum(more) == gap)
+    expected = min((lengths for lengths in fillings if Counter(lengths) <= Counter(histogram)), default=None)
+    assert SumIndex(counts_of(histogram)).complement((opener,), gap, parts) == expected
+
+
+@given(histograms | st.dictionaries(st.integers(10, 22), st.integers(1, 300), min_size=8))
+@settings(deadline=None)
+def test_a_plan_never_needs_more_sequences_than_best_fit(histogram):
+    assert sequences(plan_patterns(histogram, 40)) <= sequences(best_fit_patterns(counts_of(histogram)))
+
+
 def test_exact_complements_beat_best_fit_on_its_worst_case():
     histogram = {51: 6, 27: 6, 26: 6, 23: 12}
     assert sequences(plan_patterns(histogram, 100)) == 9
@@ -104,6 +121,11 @@ def test_odd_rows_and_a_frequent_length_are_packed_with_their_ids(make_docs):
         assert sequence["doc_ids"][sequence["offsets"].index(piece["offset"])] == piece["doc_id"]
 
 
+def test_pieces_of_equal_length_are_placed_in_the_order_of_their_ids(make_docs):
+    placed = pack_documents(make_docs(dict.fromkeys([9, -4, 7, 2, 30], "a")), packing_encoder(), capacity=4)
+    assert [row.doc_id for row in placed.orderBy("sequence_id", "offset").collect()] == [-4, 2, 7, 9, 30]
+
+
 def test_an_empty_table(make_docs):
     assert_rows(assemble_sequences(pack_documents(make_docs({}), packing_encoder())), [])
 

@@ -7,22 +7,24 @@ empty table stays empty.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenfold.functions.columns import quoted
-from lumenfold.llm.corpus import one_per_id
+from lumenfold.llm.corpus import lean_workers, one_per_id
 from lumenfold.llm.decontamination import benchmark_matches
 from lumenfold.llm.exchange import settle
 from lumenfold.llm.language_id import fit_language_model
 from lumenfold.llm.line_dedup import remove_repeated_lines
 from lumenfold.llm.near_duplicates import near_duplicate_classes
-from lumenfold.llm.packing import pack_documents
+from lumenfold.llm.packing import assemble_sequences, pack_documents
 from lumenfold.llm.queries import packing_encoder, read_table
+from lumenfold.operators.sets import append_rows
 from lumenfold.operators.sizes import spread
 from lumenfold.session import build_session
-from lumenfold.sources.folders import clear_scratch
+from lumenfold.sources.folders import Folder, clear_scratch
 from lumenfold.sources.store import Store
 
 
@@ -39,7 +41,8 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' own labels, and drop the documents that the model rejects.
 
-    Null texts and those without a letter go. A document without a label is judged like any other.
+    Null texts and those without a letter go. A document without a label is judged like any other, and
+    one for which two languages tie scores at most a half, and goes.
     """
     docs = _distinct(docs)
     model = fit_language_model(docs)
@@ -47,6 +50,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     return docs.where(~model.prediction(docs)["rejected"])
 
 
+@lean_workers()
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of similar lines, and bring `n_chars` up to date.
 
@@ -60,6 +64,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return joined.select(*(renewed.get(name, F.col(f"docs.{quoted(name)}")).alias(name) for name in docs.columns))
 
 
+@lean_workers()
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by a similarity of 0.8 on five-word shingles, keep the one with the smallest id.
 
@@ -69,12 +74,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table `benchmark`. Null and blank texts hold none and stay."""
-    return _without(docs, benchmark_matches(docs, read_table(spark, sf_dir, "benchmark")))
+    """Drop the documents that hold an item of the table `benchmark`.
+
+    Null and blank texts hold none and stay, and so do those with only a weak match, such as an item of a few words.
+    """
+    return _without(docs, benchmark_matches(docs, read_table(spark, sf_dir, "benchmark")).where("NOT weak"))
 
 
+@lean_workers()
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document, with its ids and its place in a sequence of 2,048. A null text is empty."""
+    """Every piece of every document, with its ids and its place in a sequence of 2,048.
+
+    A null text is empty, and pieces of equal length are placed in the order of their `doc_id`.
+    """
     return pack_documents(docs, packing_encoder(), keep_ids=True)
 
 
@@ -87,27 +99,42 @@ STAGES = [
 ]
 
 
+def _input_mark(spark: SparkSession, sf_dir: str) -> str:
+    """A name that changes whenever a file of the input tables is added, removed, moved or rewritten."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
+    files = append_rows(*(read_table(spark, sf_dir, name).select(file) for name in ("documents", "benchmark")))
+    return f"_input_{files.distinct().agg(F.bit_xor('file')).first()[0]}"
+
+
+def _write_marked(df: DataFrame, mark: str, path: str) -> None:
+    df.write.parquet(path)
+    (Folder(df.sparkSession, path) / mark).create()
+
+
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to the table `documents`, each to the Parquet files of the one before.
 
-    The stages' tables go to `output_dir`, by default a new scratch folder. A stage whose table is already
-    there is not run again, so a run that was stopped continues when it is given the same folder.
+    The stages' tables go to `output_dir`, by default a new scratch folder. A stage whose current table there was made
+    from the same input files is not run again, so a run that was stopped continues when it is given the same folder.
     """
-    store, docs = Store(spark, output_dir), read_table(spark, sf_dir, "documents")
+    store, docs, mark = Store(spark, output_dir), read_table(spark, sf_dir, "documents"), _input_mark(spark, sf_dir)
     for name, stage in STAGES:
-        docs = store.current(name) if store.versions(name) else store.publish(name, stage(spark, docs, sf_dir))
+        if not store.versions(name) or mark not in Folder(spark, store.current_path(name)).names():
+            store.publish_with(name, partial(_write_marked, stage(spark, docs, sf_dir), mark))
+        docs = store.current(name)
     return docs
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
     parser.add_argument("input_dir", help="the folder of documents.parquet and benchmark.parquet")
-    parser.add_argument("output_dir", help="the folder that receives a table per stage")
+    parser.add_argument("output_dir", help="the folder that receives a table per stage, and the sequences")
     given, spark = parser.parse_args(), build_session()
     try:
-        run(spark, given.input_dir, given.output_dir)
-        for name, _ in STAGES:
-            print(f"{name}: {Store(spark, given.output_dir).current(name).count()} rows")
+        store = Store(spark, given.output_dir)
+        store.publish("sequences", assemble_sequences(run(spark, given.input_dir, given.output_dir)))
+        for name in (*dict(STAGES), "sequences"):
+            print(f"{name}: {store.current(name).count()} rows")
     finally:
         clear_scratch(spark)
 

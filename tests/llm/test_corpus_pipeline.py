@@ -75,3 +75,10 @@ def test_a_stopped_run_continues_at_the_stage_that_failed(spark, small_dir, outp
     assert len(lines) == len(set(lines)) and len(cleaned) > 0.8 * len(read_table(small_dir, "documents"))
     assert not any(item["text"] in text for item in read_table(small_dir, "benchmark") for text in cleaned.values())
     assert {piece["doc_id"] for piece in records(packed)} == set(cleaned)
+
+
+def test_the_tables_of_another_input_are_not_reused(spark, small_dir, data_dir, output_dir, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, sf_dir: docs.select("doc_id"))])
+    for source in (small_dir, small_dir, data_dir):
+        assert corpus_pipeline.run(spark, source, output_dir).count() == len(read_table(source, "documents"))
+    assert Store(spark, output_dir).versions("copy") == [1, 2]

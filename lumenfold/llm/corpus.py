@@ -67,7 +67,7 @@ def release_memory() -> None:
 def lean_workers() -> Iterator[None]:
     """The Python steps that are planned within this block `release_memory` after each task, which costs some time.
 
-    An idle worker keeps its peak otherwise. Where one operator follows another, these peaks add up on an executor.
+    An idle worker keeps its peak otherwise. Where many different steps follow each other, these add up on an executor.
     """
     earlier = _LEAN_WORKERS.set(True)
     try:

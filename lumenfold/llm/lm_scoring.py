@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lumenfold.llm.arrays import from_list, mix, offsets_of, row_sums
-from lumenfold.llm.corpus import Columns
+from lumenfold.llm.corpus import Columns, lean_workers
 from lumenfold.llm.exchange import settle, share
 from lumenfold.llm.lm_training import BRANCH_TOKENS, retained_entries, wave_count
-from lumenfold.llm.record_tables import RECORDS, Question, look_up, map_each_row, record_count, unpacked
+from lumenfold.llm.record_tables import Question, look_up, map_each_row, record_count, unpacked
 from lumenfold.llm.suffix_tree import ENTRY, DivergenceTest, Smoothing, successor_key
 from lumenfold.llm.word_ids import NO_WORD, Tokens, Vocabulary, WordCounts, split_words
 from lumenfold.operators.sets import append_rows
@@ -43,6 +43,7 @@ class SuffixTreeModel:
     training: DataFrame | None = None
 
 
+@lean_workers()
 def fit_suffix_tree(
     docs: DataFrame,
     *,
@@ -89,7 +90,7 @@ def save_suffix_tree(model: SuffixTreeModel, store: Store, name: str = "suffix_t
 def load_suffix_tree(store: Store, name: str = "suffix_tree") -> SuffixTreeModel:
     spark, path = store.spark, store.current_path(name)
     *histogram, discount, max_depth = spark.read.parquet(f"{path}/settings").first()
-    words, entries = (spark.read.schema(RECORDS).parquet(f"{path}/{part}") for part in ("words", "entries"))
+    words, entries = (spark.read.parquet(f"{path}/{part}") for part in ("words", "entries"))
     return SuffixTreeModel(Vocabulary(words, WordCounts(*np.array(histogram, np.int64))), entries, discount, max_depth)
 
 
@@ -123,7 +124,7 @@ class _Scorer:
         words, bits = _filter_bits(contexts)
         return self.context_filter[words] & bits == bits
 
-    def question(self, chunk: pa.Table) -> Question:
+    def question(self, chunk: pa.Table, least_count: int) -> Question:
         """Ask for each context of each token that may be retained, and for the count of the token after it."""
         tokens = Tokens.of(chunk, self.smoothing.words)
         levels = list(tokens.contexts(self.max_depth, self._may_be_retained))
@@ -134,7 +135,8 @@ class _Scorer:
             chances, answers = at_root.copy(), np.split(found, np.cumsum([len(own) for own in keys[:-1]]))
             for (places, _), contexts, successors in zip(levels, answers[::2], answers[1::2], strict=True):
                 retained = np.flatnonzero(contexts["count"])
-                seen = successors["count"][retained], contexts["count"][retained], contexts["types"][retained]
+                counts = np.maximum(successors["count"][retained], least_count)
+                seen = counts, contexts["count"][retained], contexts["types"][retained]
                 chances[places[retained]] = self.smoothing.in_context(*seen, chances[places[retained]])
             units = (np.rint(np.log10(own) / _SCORE_UNIT).astype(np.int64) for own in (at_root, chances))
             return (
@@ -148,6 +150,7 @@ class _Scorer:
         return np.concatenate(keys), finish
 
 
+@lean_workers()
 def score_documents(docs: DataFrame, model: SuffixTreeModel, *, with_training: bool = False) -> DataFrame:
     """Give each of `docs` (doc_id, text) its log10 probability `score`, each token in its longest retained context.
 
@@ -159,14 +162,15 @@ def score_documents(docs: DataFrame, model: SuffixTreeModel, *, with_training: b
     """
     with temporary_folder(docs.sparkSession) as scratch:
         chunks = model.vocabulary.number(settle(split_words(docs), scratch / "split"))
-    chunks = chunks.union(model.training) if with_training else chunks
-    scorer = _Scorer(
-        Smoothing(model.vocabulary.counts, model.discount), model.max_depth, _context_filter(model.entries)
-    )
-    shared, waves = share(docs.sparkSession, scorer), wave_count(record_count(chunks), _SCORING_WAVES)
-
-    def score(wave: int) -> DataFrame:
-        own = chunks.where(F.pmod(F.xxhash64("chunk"), waves) == wave)
-        return settle(look_up(own, lambda chunk: shared.value.question(chunk), model.entries, ENTRY, _SCORES))
-
-    return append_rows(*map(score, range(waves)))
+    repeated = model.entries.where("NOT once")
+    scorer = _Scorer(Smoothing(model.vocabulary.counts, model.discount), model.max_depth, _context_filter(repeated))
+    shared = share(docs.sparkSession, scorer)
+
+    def scores(chunks: DataFrame, entries: DataFrame, least_count: int) -> Iterator[DataFrame]:
+        for wave in range(waves := wave_count(record_count(chunks), _SCORING_WAVES, record_count(entries))):
+            own = chunks.where(F.pmod(F.xxhash64("chunk"), waves) == wave)
+            yield settle(look_up(own, lambda chunk: shared.value.question(chunk, least_count), entries, ENTRY, _SCORES))
+
+    # A training token has followed its contexts at least once, so it needs none of the entries that say just that.
+    trained = scores(model.training, repeated, 1) if with_training else ()
+    return append_rows(*scores(chunks, model.entries, 0), *trained)

@@ -43,13 +43,18 @@ _SAMPLED_PER_BRANCH = 64
 _WAVE_TOKENS = 2**22
 _VISIT_WAVES = 4
 
+# The words that followed a context only `once` are in rows of their own.
+ENTRIES = f"{RECORDS}, once boolean"
 _CHANCE = np.dtype([("key", "<u8"), ("chance", "<f8")])
 _BY_STATE = "states array<bigint>, amounts array<double>"
 
 
-def wave_count(tokens: int, most: int) -> int:
-    """What tokens send is several times larger than their ids, so it travels in waves, one on disk at a time."""
-    return min(tokens // _WAVE_TOKENS + 1, most)
+def wave_count(tokens: int, most: int, table_records: int = 0) -> int:
+    """What tokens send is several times larger than their ids, so it travels in waves, one on disk at a time.
+
+    Each wave shuffles the table that it meets again, which does not pay if that is the larger side.
+    """
+    return min(tokens // max(_WAVE_TOKENS, table_records) + 1, most)
 
 
 def _find_trunk(chunks: DataFrame, test: DivergenceTest, max_depth: int, branch_tokens: int) -> Trunk:
@@ -89,6 +94,11 @@ def _sum_by_state(rows: DataFrame, size: int) -> np.ndarray:
     return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), size)
 
 
+def _entry_rows(entries: np.ndarray) -> Iterator[Columns]:
+    for once in (False, True):
+        yield *packed(entries.compress((entries["count"] == 1) == once)), [once]
+
+
 def _count_trunk(chunks: DataFrame, trunk: Trunk, test: DivergenceTest, folder: Folder) -> tuple[Trunk, DataFrame]:
     """The trunk with its totals and types, and the table of how often each word follows each of its states."""
     spark, size, words = chunks.sparkSession, len(trunk.contexts), test.smoothing.words
@@ -177,31 +187,33 @@ class _Growth:
         entries, worth = grow_branches(trunk, all_records(batches, visit_type(self.id_type, self.max_depth)), test)
         yield *packed(entries), *_amounts(worth)
 
-    def entries(self, trunk: Trunk, pairs: DataFrame, branches: DataFrame, retained: np.ndarray) -> DataFrame:
-        """The `ENTRY` records of the `retained` states of the trunk, and of the branches that hang from these."""
-        spark = pairs.sparkSession
-        is_retained, states = share(spark, retained), np.flatnonzero(retained)[1:]
-
-        def of_trunk(row: pa.RecordBatch) -> Iterator[Columns]:
-            counted = unpacked(row, COUNT)
-            words, own = Trunk.pair_of(counted["key"])
-            keys = successor_key(self.shared.value[0].contexts[own], words)
-            yield packed(records_of(ENTRY, keys, counted["count"], 0)[is_retained.value[own]])
-
-        def of_branches(row: pa.RecordBatch) -> Iterator[Columns]:
-            grown = unpacked(row, BRANCH_ENTRY)
-            yield packed(records_of(ENTRY, *(grown[name] for name in ENTRY.names))[is_retained.value[grown["stem"]]])
-
-        contexts = records_of(ENTRY, trunk.contexts[states], trunk.totals[states], trunk.types[states])
-        return append_rows(
-            spark.createDataFrame(pa.table(list(packed(contexts)), names=["count", "records"])),
-            map_each_row(pairs, of_trunk, RECORDS),
-            map_each_row(branches, of_branches, RECORDS),
-        )
+
+def _entries(trunk: Trunk, pairs: DataFrame, branches: DataFrame, retained: np.ndarray) -> DataFrame:
+    """The `ENTRY` records of the `retained` states of the trunk, and of the branches that hang from these."""
+    spark, states = pairs.sparkSession, np.flatnonzero(retained)[1:]
+    is_retained, shared_contexts = share(spark, retained), share(spark, trunk.contexts)
+
+    def of_trunk(row: pa.RecordBatch) -> Iterator[Columns]:
+        counted = unpacked(row, COUNT)
+        words, own = Trunk.pair_of(counted["key"])
+        keys = successor_key(shared_contexts.value[own], words)
+        return _entry_rows(records_of(ENTRY, keys, counted["count"], 0).compress(is_retained.value[own]))
+
+    def of_branches(row: pa.RecordBatch) -> Iterator[Columns]:
+        grown = unpacked(row, BRANCH_ENTRY)
+        kept = grown.compress(is_retained.value[grown["stem"]])
+        return _entry_rows(records_of(ENTRY, *(kept[name] for name in ENTRY.names)))
+
+    contexts = records_of(ENTRY, trunk.contexts[states], trunk.totals[states], trunk.types[states])
+    return append_rows(
+        spark.createDataFrame(pa.table([*packed(contexts), [False]], names=["count", "records", "once"])),
+        map_each_row(pairs, of_trunk, ENTRIES),
+        map_each_row(branches, of_branches, ENTRIES),
+    )
 
 
 def retained_entries(chunks: DataFrame, test: DivergenceTest, max_depth: int, branch_tokens: int) -> DataFrame:
-    """A written table with the `ENTRY` records of all contexts of up to `max_depth` words that pass the test."""
+    """A written table with the `ENTRIES` of all contexts of up to `max_depth` words that pass the test."""
     spark, words = chunks.sparkSession, test.smoothing.words
     waves = wave_count(words.tokens, _VISIT_WAVES)
     buckets, measured = task_count(spark, ceil(words.tokens / waves), BUCKET_RECORDS // 2), f"{RECORDS}, {_BY_STATE}"
@@ -221,4 +233,4 @@ def retained_entries(chunks: DataFrame, test: DivergenceTest, max_depth: int, br
             branches = append_rows(*(settle(rows, scratch / f"wave-{no}") for no, rows in enumerate(grown)))
 
         retained = trunk.retained(gains + _sum_by_state(branches, size), test)
-        return settle(growth.entries(trunk, pairs, branches, retained))
+        return settle(_entries(trunk, pairs, branches, retained))

@@ -1,49 +1,21 @@
-"""Decoding a table of images and reducing each one in the task that decoded it, so pixels are never shuffled.
+"""Decoding a table of images and reducing each one in the task that read it, so pixels are never shuffled.
 
-PNG and BMP are unpacked straight from the table. JPEG needs a codec, and Spark has one in its `image`
-source, which reads only files. JPEGs that are files already are read where they lie; the executors write the
-others to the shared scratch folder. Spark reads both in overlapping waves, which bound the files it lists at once.
+PNG and BMP are unpacked in Python and JPEG in the JVM, all in one scan of the table.
 """
 
-import hashlib
-import math
-import re
-import uuid
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
 
-import numpy as np
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from lumenfold.functions.urls import percent_decode
-from lumenfold.images.headers import SIGNATURES, Unreadable, read_header
+from lumenfold.images.headers import SIGNATURES, Unreadable
+from lumenfold.images.jpeg import decoded_jpeg, is_jpeg, jpeg_pixels
 from lumenfold.images.pictures import Picture
 from lumenfold.images.rasters import lossless_pixels
 from lumenfold.operators.batches import arrow_schema, map_row_stream
-from lumenfold.operators.concurrency import concurrently
-from lumenfold.operators.sets import append_rows
-from lumenfold.sources.folders import Folder, materialize, materialize_counted, temporary_folder
-
-FILES_PER_FOLDER = 10_000
-FILES_PER_WAVE = 125_000
-WAVES_AT_ONCE = 4
-
-# Paths that Spark's file sources would take for a pattern, skip or fail to open.
-_AWKWARD_PATH = re.compile(r"[\\*?\[\]{}]|/[._][^/]*\Z|\._COPYING_\Z|:[^/]*\Z")
-_FILE_SYSTEM = r"\A[\w+.-]+:(//[^/]*)?"
-
-# Spark decodes only Huffman-coded JPEGs, in which even a flat block of 64 pixels takes one bit.
-HUFFMAN_PIXELS_PER_BYTE = 8 * 64
 
 Summary = Callable[[Picture], Iterable[tuple]]
 
 
-def _is_jpeg() -> Column:
-    return F.startswith("file_bytes", F.lit(SIGNATURES["JPEG"]))
-
-
 def _summarize(rows: DataFrame, pixels_of: Callable[..., Picture], summary: Summary, schema: str) -> DataFrame:
     """`rows` has a text key, followed by the arguments of `pixels_of`."""
     nothing = (None,) * len(arrow_schema(schema))
@@ -60,88 +32,21 @@ def _summarize(rows: DataFrame, pixels_of: Callable[..., Picture], summary: Summ
     return map_row_stream(rows, summaries, f"{rows.columns[0]} string, {schema}, reason string")
 
 
-def _check_decodable(jpeg: bytes) -> None:
-    """The decoder would reserve memory for all claimed pixels before it fails on a file too short for them."""
-    header = read_header(jpeg)
-    if header.width * header.height > HUFFMAN_PIXELS_PER_BYTE * len(jpeg):
-        raise Unreadable("undecodable")
-
-
-def _locate(jpegs: DataFrame, folder: Folder) -> DataFrame:
-    """For each key, the `path` of its file and the file or folder to be `listed` for it, or why it has none.
-
-    Complete files without a usable path of their own are written under `folder`. Every task attempt has
-    subfolders of its own, so a lost attempt leaves nothing that is read. Copies within a subfolder share one
-    file and are decoded once.
-    """
-    uri, folder_path = folder.uri(), folder.full_path()
-
-    def write(images: Iterator[tuple]) -> Iterator[tuple]:
-        files, root = FileSystem.from_uri(uri)
-        subfolder, written = None, set()
-        for key, data, own_path in images:
-            try:
-                _check_decodable(data)
-            except Unreadable as problem:
-                yield key, None, None, str(problem)
-                continue
-            if own_path and not _AWKWARD_PATH.search(own_path):
-                yield key, own_path, own_path, None
-                continue
-            if subfolder is None or len(written) == FILES_PER_FOLDER:
-                subfolder, written = uuid.uuid4().hex, set()
-                files.create_dir(f"{root}/{subfolder}")
-            staged = f"{subfolder}/{hashlib.sha256(data).hexdigest()}"
-            if staged not in written:
-                with files.open_output_stream(f"{root}/{staged}") as file:
-                    file.write(data)
-                written.add(staged)
-            yield key, f"{folder_path}/{staged}", f"{folder_path}/{subfolder}", None
-
-    located = map_row_stream(jpegs, write, f"{jpegs.columns[0]} string, path string, listed string, reason string")
-    return located.withColumn("path", F.regexp_replace("path", _FILE_SYSTEM, ""))
-
-
-def _codec_pixels(height: int, width: int, bands: int, data: bytes) -> np.ndarray:
-    """RGB levels from the `image` source, which gives gray or BGR bytes, and a width of -1 for a failure."""
-    if width <= 0:
-        raise Unreadable("damaged")
-    return np.frombuffer(data, np.uint8).reshape(height, width, bands)[..., [2, 1, 0] if bands >= 3 else [0, 0, 0]]
-
-
-def _summarize_wave(members: DataFrame, summary: Summary, schema: str) -> DataFrame:
-    listed = members.select("listed").distinct().toArrow()["listed"].to_pylist()
-    files = members.sparkSession.read.format("image").load(listed, recursiveFileLookup=True)
-    decoded = files.select(
-        F.regexp_replace(percent_decode("image.origin"), _FILE_SYSTEM, "").alias("path"),
-        *(f"image.{name}" for name in ("height", "width", "nChannels", "data")),
-    )
-    return members.drop("reason").join(materialize(_summarize(decoded, _codec_pixels, summary, schema)), "path")
-
-
-def _summarize_jpegs(jpegs: DataFrame, summary: Summary, schema: str) -> DataFrame:
-    spark = jpegs.sparkSession
-    with temporary_folder(spark) as folder:
-        manifest, files = materialize_counted(_locate(jpegs, folder), "path IS NOT NULL")
-        located, count = manifest.where("path IS NOT NULL"), math.ceil(files / FILES_PER_WAVE)
-        waves = (located.where(F.pmod(F.hash("listed"), count) == no) for no in range(count))
-        steps = (partial(_summarize_wave, members, summary, schema) for members in waves)
-        parts = concurrently(spark, *steps, at_once=WAVES_AT_ONCE)
-    return append_rows(manifest.where("path IS NULL"), *parts).drop("path", "listed")
+def _any_pixels(data: bytes, decoded: dict | None) -> Picture:
+    return jpeg_pixels(data, decoded) if data.startswith(SIGNATURES["JPEG"]) else lossless_pixels(data)
 
 
 def summarize_lossless(images: DataFrame, summary: Summary, schema: str, key: str = "file_name") -> DataFrame:
     """Like `summarize_images`, but without the JPEG files, whose exact levels depend on the decoder."""
-    return _summarize(images.where(~_is_jpeg()).select(key, "file_bytes"), lossless_pixels, summary, schema)
+    return _summarize(images.where(~is_jpeg("file_bytes")).select(key, "file_bytes"), lossless_pixels, summary, schema)
 
 
 def summarize_images(images: DataFrame, summary: Summary, schema: str, key: str = "file_name") -> DataFrame:
     """The rows of `schema` that `summary` makes of each image's `Picture`, beside its key.
 
     Alpha is ignored, gray gives three equal bands and palettes are resolved. A file that cannot be
-    decoded gives one row with a `reason`. An optional column `full_path` names a file with the same bytes,
-    which saves a copy of each JPEG.
+    decoded gives one row with a `reason`, and null bytes give none.
     """
-    own_path = "full_path" if "full_path" in images.columns else F.lit(None).cast("string").alias("full_path")
-    jpegs = _summarize_jpegs(images.where(_is_jpeg()).select(key, "file_bytes", own_path), summary, schema)
-    return append_rows(summarize_lossless(images, summary, schema, key), jpegs)
+    decoded = decoded_jpeg(images.sparkSession, "file_bytes").alias("decoded")
+    files = images.where("file_bytes IS NOT NULL").select(key, "file_bytes", decoded)
+    return _summarize(files, _any_pixels, summary, schema)

@@ -16,7 +16,7 @@ from lumenfold.recommend.feedback import encode_photos, photo_slots
 from lumenfold.sources.annotations import annotation_records, read_annotations
 from lumenfold.sources.records import matching
 from lumenfold.sources.store import Store
-from lumenfold.sources.tables import load_images, load_table
+from lumenfold.sources.tables import load_table
 
 ANNOTATION_COLORS = 5
 
@@ -47,7 +47,7 @@ def annotate_into(store: Store, images: DataFrame, triples: DataFrame) -> DataFr
 @job
 def annotate_images(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Annotate every image with its five dominant colors, automatic tags, size and orientation."""
-    images, triples = load_images(spark, data_dir), load_table(spark, data_dir, "graph_triples")
+    images, triples = load_table(spark, data_dir, "image_files"), load_table(spark, data_dir, "graph_triples")
     return annotate_into(Store(spark, output_dir), images, triples).drop("user_tags")
 
 

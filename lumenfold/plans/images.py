@@ -1,7 +1,6 @@
 """Jobs on the image folder: properties, pixels, histograms and palettes."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +28,6 @@ from lumenfold.images.palettes import (
 )
 from lumenfold.images.pixels import WHOLE_IMAGE, Region, band_histograms, frequent_levels, mean_colors, pixel_table
 from lumenfold.learning.kmeans import Clustering, match_centers
-from lumenfold.operators.concurrency import concurrently
 from lumenfold.operators.rows import with_totals
 from lumenfold.operators.sets import append_rows
 from lumenfold.operators.sizes import spread
@@ -39,7 +37,7 @@ from lumenfold.sources.files import file_content, safe_file_name, write_blobs
 from lumenfold.sources.folders import Folder, materialize
 from lumenfold.sources.local import from_rows
 from lumenfold.sources.store import Store
-from lumenfold.sources.tables import load_images, load_table
+from lumenfold.sources.tables import load_table
 
 IMAGE_TABLES = ("image_files", "camera_files")
 MARKER_SIZES = (50.0, 2000.0)
@@ -50,7 +48,7 @@ PALETTE_SCHEMA = (
 
 
 def _images(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(load_images(spark, data_dir))
+    return spread(load_table(spark, data_dir, "image_files"))
 
 
 def _largest_first(palette: Clustering) -> list[tuple]:
@@ -89,9 +87,9 @@ def image_decode_report(
     """
 
     def decode(table: str) -> DataFrame:
-        return mean_colors(spread(load_images(spark, data_dir, table))).withColumn("source_table", F.lit(table))
+        return mean_colors(spread(load_table(spark, data_dir, table))).withColumn("source_table", F.lit(table))
 
-    decoded = materialize(append_rows(*concurrently(spark, *(partial(decode, table) for table in tables))))
+    decoded = materialize(append_rows(*map(decode, tables)))
     Store(spark, output_dir).publish("decode_failures", rejected(decoded).select("source_table", "file_name", "reason"))
     outcome = F.expr("decode(reason, NULL, 'decoded', 'empty', 'empty', 'unknown_format', 'not_image', 'damaged')")
     return decoded.select("source_table", "file_name", outcome.alias("outcome"), "pixel_total", "mean_color")

@@ -3,10 +3,9 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cache
 from itertools import count
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,15 +39,17 @@ class Folder:
         files.mkdirs(path)
         return self
 
+    def write_file(self, content: bytes) -> None:
+        """Make this path a small file. It must not exist yet."""
+        files, path = self._resolve()
+        with closing(files.create(path, False)) as file:
+            file.write(content)
+
     def uri(self) -> str:
         """The path with its scheme, for readers that do not know Hadoop's default file system."""
         files, path = self._resolve()
         return files.makeQualified(path).toUri().toASCIIString()
 
-    def full_path(self) -> str:
-        """Like `uri`, but without escapes, as Spark's readers take it."""
-        return unquote(self.uri())
-
     def names(self) -> list[str]:
         files, path = self._resolve()
         return [entry.getPath().getName() for entry in files.listStatus(path)] if files.exists(path) else []
@@ -78,6 +79,11 @@ def scratch_folder(spark: SparkSession) -> Folder:
     return _run_folder(spark) / uuid.uuid4().hex
 
 
+def code_folder(spark: SparkSession) -> Folder:
+    """The place of this process's jars. It outlasts `clear_scratch`, since executors that start later fetch them."""
+    return Folder(spark, f"{_run_folder(spark).path}-code")
+
+
 def _remove(scratch: Folder) -> None:
     files, path = scratch._resolve()
     files.delete(path, True)

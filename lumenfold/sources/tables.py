@@ -53,13 +53,6 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table.path)
 
 
-def load_images(spark: SparkSession, data_dir: str, name: str = "image_files") -> DataFrame:
-    """Like `load_table`, but the files of a plain folder have their `full_path`, to be decoded where they lie."""
-    if table_path(spark, data_dir, name).exists():
-        return load_table(spark, data_dir, name)
-    return read_blobs(spark, f"{data_dir}/{name}", with_paths=True)
-
-
 def load_named_images(spark: SparkSession, data_dir: str, names: DataFrame) -> DataFrame:
     """The `image_files` that have one of the distinct `names`, and maybe a few more. No others are opened."""
     if table_path(spark, data_dir, "image_files").exists():

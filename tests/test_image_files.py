@@ -11,18 +11,18 @@ import pytest
 from lumenfold.images import decoding
 from lumenfold.images.exif import read_tags
 from lumenfold.images.headers import Unreadable, read_header
+from lumenfold.images.jpeg import is_jpeg
 from lumenfold.images.metadata import look_up_files
 from lumenfold.images.palettes import image_palettes
 from lumenfold.images.pixels import Region, pixel_table
 from lumenfold.images.rasters import lossless_pixels
 from lumenfold.plans import images
-from lumenfold.sources.folders import Folder
 from lumenfold.sources.local import from_rows
 from lumenfold.sources.store import Store
-from lumenfold.sources.tables import load_images, load_table
+from lumenfold.sources.tables import load_table
 from tests.odd_tables import IMAGE_FILES, MOMENT, RED_DOT, SPECKLES, STRIPES
 from tests.pictures import bmp, exif, gray_jpeg, noise, png, png_chunk, run_length_bmp
-from tests.support import assert_rows, read_table, records, rows
+from tests.support import assert_rows, plan_of, read_table, records, rows
 
 AWKWARD_NAME = 'a "b" +%é/*~🌄.png'
 TAGGED_PNG = png(noise(5, 4), filters=(4,), tags=exif([(271, b"maker\0")]))
@@ -240,9 +240,7 @@ def test_pixel_table_of_whole_images_and_of_a_region(spark, odd_dir):
     assert_rows(images.image_pixel_table(spark, odd_dir, region=[1, 2, 99, 4]), inside)
 
 
-def test_jpegs_are_decoded_in_waves_and_failures_are_rows(spark, make_input, monkeypatch):
-    monkeypatch.setattr(decoding, "FILES_PER_FOLDER", 2)
-    monkeypatch.setattr(decoding, "FILES_PER_WAVE", 3)
+def test_all_formats_are_decoded_and_failures_are_rows(spark, make_input):
     # Two files are damaged on purpose: whole containers around content that no decoder accepts.
     files = {
         **{f"j{no}": gray_jpeg([no // 2, 255]) for no in range(9)},
@@ -267,8 +265,7 @@ def test_jpegs_are_decoded_in_waves_and_failures_are_rows(spark, make_input, mon
     )
 
 
-def test_jpegs_in_a_folder_are_copied_only_if_spark_cannot_open_them(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(decoding, "FILES_PER_WAVE", 7)
+def test_jpegs_in_a_folder_are_decoded_under_any_name(spark, tmp_path):
     plain = ["a.jpg", "a b+c%20#é,'.jpg", "e\u0301\u2000\n ", "no ending", "year=2024/b.jpg", "_raw/c.jpg", "1:2/d.gz"]
     awkward = ["_DSC0001.jpg", ".hidden", "12:30.jpg", "[1].jpg", "a*.jpg", "back\\slash", "e._COPYING_"]
     data_dir = tmp_path / "100% photos"
@@ -276,11 +273,40 @@ def test_jpegs_in_a_folder_are_copied_only_if_spark_cannot_open_them(spark, tmp_
         file = data_dir / "image_files" / name
         file.parent.mkdir(parents=True, exist_ok=True)
         file.write_bytes(gray_jpeg([level, 255]))
-    table = load_images(spark, str(data_dir))
+    table = load_table(spark, str(data_dir), "image_files")
     corners = decoding.summarize_images(table, lambda pixels: [(int(pixels[0, 0, 0]),)], "level int")
     assert_rows(corners, [(name, level, None) for level, name in enumerate(plain + awkward)])
-    located = decoding._locate(table.drop("stored_at"), Folder(spark, tmp_path / "copies").create())
-    assert_rows(located.where("path LIKE '%/copies/%'").select("file_name"), [(name,) for name in awkward])
+
+
+def test_decoding_is_one_scan_without_a_shuffle_or_a_scratch_file(spark, data_dir):
+    table = load_table(spark, data_dir, "image_files")
+    palettes = image_palettes(table, 2)
+    assert palettes.inputFiles() == table.inputFiles()
+    assert plan_of(palettes).count("FileScan") == 1 and "Exchange" not in plan_of(palettes)
+
+
+@pytest.mark.parametrize("name", ["image_files", "camera_files"])
+def test_jpeg_levels_equal_those_of_sparks_image_source(spark, data_dir, tmp_path, name):
+    files = {file["file_name"]: file["file_bytes"] for file in read_table(data_dir, name)}
+    jpegs = [key for key, data in files.items() if data.startswith(b"\xff\xd8") and data.endswith(b"\xff\xd9")]
+    for no, key in enumerate(jpegs):
+        (tmp_path / str(no)).write_bytes(files[key])
+    expected = {}
+    for (image,) in spark.read.format("image").load(str(tmp_path), dropInvalid=True).collect():
+        levels = np.frombuffer(image.data, np.uint8).reshape(-1, image.nChannels)
+        expected[jpegs[int(image.origin.rsplit("/", 1)[1])]] = levels[:, ::-1].repeat(3 // image.nChannels, 1).tobytes()
+    # A new session has registered no function yet.
+    table = load_table(spark.newSession(), data_dir, name)
+    found = decoding.summarize_images(table.where(is_jpeg("file_bytes")), lambda rgb: [(rgb.tobytes(),)], "rgb binary")
+    assert expected and {key: bytes(rgb) for key, rgb, reason in found.collect() if not reason} == expected
+
+
+def test_a_jpeg_that_claims_more_pixels_than_it_can_hold_is_refused(spark):
+    # The frame header is damaged on purpose, to claim 60,000 by 60,000 pixels.
+    at = STRIPES.index(b"\xff\xc0") + 5
+    claimed = STRIPES[:at] + struct.pack(">HH", 60_000, 60_000) + STRIPES[at + 4 :]
+    table = from_rows(spark, [("huge", claimed), ("absent", None)], "file_name string, file_bytes binary")
+    assert_rows(image_palettes(table, 2).select("file_name", "reason"), [("huge", "undecodable")])
 
 
 def test_sample_pixels_equal_those_of_sparks_decoder(spark, data_dir, sample_pixels):

@@ -1,14 +1,18 @@
-"""Near-duplicate embeddings, by a product-quantised index whose lists are spread over the cluster."""
+"""Near-duplicate embeddings, by a product-quantised index whose lists are spread over the cluster.
+
+A vector travels whole only to its own list, and as codes to all the lists that it probes. Where the codes show
+that it may have a neighbor, and only there, it is fetched for the exact cosine.
+"""
 
 from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from lumenfold.llm.arrays import from_list, matrix_from_binary, matrix_to_binary, to_list
+from lumenfold.llm.arrays import from_list, matrix_from_binary, matrix_to_binary, row_numbers, to_list
 from lumenfold.llm.components import Forest, connected_components, with_components
 from lumenfold.llm.corpus import one_per_id
 from lumenfold.llm.exchange import settle, share
@@ -19,7 +23,7 @@ from lumenfold.operators.sizes import partition_for_work
 TILE_VECTORS = 4096
 _SAMPLE_PER_LIST = 64
 _PROBE_SAMPLE = 2000
-_QUERIES_AT_ONCE = 256
+_VECTORS_AT_ONCE = 256
 # Room for the rounding errors of single precision in the index.
 _SLACK = 1e-3
 _CELL = ("label", "size", "shard")
@@ -61,15 +65,20 @@ def _indexed(distinct: DataFrame, quantizer: Broadcast, probes: int) -> DataFram
     return distinct.withColumn("entry", entry("embedding")).select(*distinct.columns, "entry.*")
 
 
-def _seats(indexed: DataFrame, shards: int, tile_vectors: int) -> DataFrame:
-    """Seat each vector as a member of its list's shard, and as a query in the shard of every list it probes.
-
-    A label's shard with too many members or queries is cut into blocks of both, and each pair of blocks
-    is a tile.
-    """
+def _coded_seats(indexed: DataFrame, shards: int) -> DataFrame:
+    """Seat each vector as a member of its list's shard, and its codes as a query in the shards of those it probes."""
     own = F.array(F.struct((F.get("lists", 0) % shards).alias("shard"), F.lit(True).alias("is_member")))
     probed = F.transform("lists", lambda no: F.struct((no % shards).alias("shard"), F.lit(False).alias("is_member")))
-    seats = indexed.select("*", F.inline(F.concat(own, F.array_distinct(probed))))
+    return indexed.select("*", F.inline(F.concat(own, F.array_distinct(probed)))).select(
+        *(*_CELL, "id", "is_member", "codes", "error"),
+        F.get("lists", 0).alias("own_list"),
+        F.filter("lists", lambda no: ~F.col("is_member") & (no % shards == F.col("shard"))).alias("probed"),
+        F.when(F.col("is_member"), F.col("embedding")).alias("embedding"),
+    )
+
+
+def _tiles(seats: DataFrame, tile_vectors: int) -> GroupedData:
+    """Cut the members and the queries of a label's shard into blocks. Each pair of blocks is a tile."""
     blocks = seats.groupBy(*_CELL).agg(
         F.ceil(F.count_if("is_member") / tile_vectors).alias("member_blocks"),
         F.ceil(F.count_if(~F.col("is_member")) / (4 * tile_vectors)).alias("query_blocks"),
@@ -80,7 +89,29 @@ def _seats(indexed: DataFrame, shards: int, tile_vectors: int) -> DataFrame:
         F.sequence(F.pmod(draw, queries), members * queries - 1, queries)
     )
     seated = join_lookup(seats, settle(blocks.where("member_blocks > 0")), _CELL)
-    return seated.select(*seats.columns, F.explode(tiles).alias("tile"))
+    tiled = seated.select(*seats.columns, F.explode(tiles).alias("tile"))
+    return partition_for_work(tiled, *_CELL, "tile").groupBy(*_CELL, "tile")
+
+
+def _squared_reach(errors: np.ndarray, threshold: float) -> np.ndarray:
+    """By the triangle inequality, no true neighbor is further than this from a vector's codes."""
+    return (np.sqrt(2 - 2 * threshold) + errors) ** 2 + _SLACK
+
+
+def _screen_tile(rows: pa.Table, quantizer: ProductQuantizer, threshold: float) -> pa.Table:
+    """The seats of a tile that may have a link there, judged by the members' vectors and the queries' codes."""
+    ids, is_member, own_lists = (rows[name].to_numpy() for name in ("id", "is_member", "own_list"))
+    codes, reach = matrix_from_binary(rows["codes"]), _squared_reach(rows["error"].to_numpy(), threshold)
+    (probed, offsets), embeddings = from_list(rows["probed"]), rows["embedding"].combine_chunks()
+    probers, is_candidate = row_numbers(offsets), np.zeros(len(rows), bool)
+    for in_list in np.intersect1d(own_lists[is_member], probed):
+        listed, queries = np.flatnonzero(is_member & (own_lists == in_list)), probers[probed == in_list]
+        for members in np.array_split(listed, len(listed) // _VECTORS_AT_ONCE + 1):
+            units = unit_vectors(_matrix(embeddings.take(members)))
+            near = quantizer.squared_distances(units, own_lists[queries], codes[queries]) <= reach[queries, None]
+            near &= ids[queries, None] != ids[members]
+            is_candidate[queries[near.any(axis=1)]] = is_candidate[members[near.any(axis=0)]] = True
+    return rows.select(["id", "shard", "is_member"]).filter(is_candidate)
 
 
 def _search_tile(rows: pa.Table, quantizer: ProductQuantizer, threshold: float) -> pa.Table:
@@ -89,13 +120,12 @@ def _search_tile(rows: pa.Table, quantizer: ProductQuantizer, threshold: float)
     is_member, copies, errors = (rows[name].to_numpy() for name in ("is_member", "copies", "error"))
     units = unit_vectors(_matrix(rows["embedding"]))
     lists, codes = _matrix(rows["lists"]), matrix_from_binary(rows["codes"])
-    # By the triangle inequality, no true neighbor's code is further away than this.
-    reach = (np.sqrt(2 - 2 * threshold) + errors + _SLACK) ** 2
+    reach = _squared_reach(errors, threshold)
     forest, links = Forest(len(ids)), np.zeros(len(ids), np.int64)
     for in_list in np.unique(lists[is_member, 0]):
         members = np.flatnonzero(is_member & (lists[:, 0] == in_list))
         probing = np.flatnonzero(~is_member & (lists == in_list).any(axis=1))
-        for queries in np.array_split(probing, len(probing) // _QUERIES_AT_ONCE + 1):
+        for queries in np.array_split(probing, len(probing) // _VECTORS_AT_ONCE + 1):
             near = quantizer.squared_distances(units[queries], in_list, codes[members]) <= reach[members, None]
             hit_rows, hit_columns = near.any(axis=1), near.any(axis=0)
             found, asking = members[hit_rows], queries[hit_columns]
@@ -110,6 +140,21 @@ def _search_tile(rows: pa.Table, quantizer: ProductQuantizer, threshold: float)
     return pa.table({"id": ids, "links": links, "component": ids[forest.roots]}).filter(links > 0)
 
 
+def _links(indexed: DataFrame, quantizer: Broadcast, threshold: float, shards: int, tile_vectors: int) -> DataFrame:
+    """Screen all seats by their codes, and search those that remain with their vectors."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        return _screen_tile(tile, quantizer.value, threshold)
+
+    def search(tile: pa.Table) -> pa.Table:
+        return _search_tile(tile, quantizer.value, threshold)
+
+    coded = _tiles(_coded_seats(indexed, shards), tile_vectors)
+    candidates = settle(coded.applyInArrow(screen, "id bigint, shard int, is_member boolean").distinct())
+    whole = _tiles(candidates.join(indexed, "id"), tile_vectors)
+    return settle(whole.applyInArrow(search, "id bigint, links bigint, component bigint"))
+
+
 def embedding_classes(
     vectors: DataFrame,
     *,
@@ -149,13 +194,8 @@ def embedding_classes(
         quantizer, probes = _fit_index(distinct, largest_label, threshold, recall, max_sample, subspace_dimensions)
         probes = min(max(probes, min_probes), len(quantizer.centroids))
         shared = share(vectors.sparkSession, quantizer)
-        seats = _seats(settle(_indexed(distinct, shared, probes)), ceil(largest_label / tile_vectors), tile_vectors)
-        tiles = partition_for_work(seats, *_CELL, "tile").groupBy(*_CELL, "tile")
-
-        def search(tile: pa.Table) -> pa.Table:
-            return _search_tile(tile, shared.value, threshold)
-
-        found = found.union(settle(tiles.applyInArrow(search, "id bigint, links bigint, component bigint")))
+        indexed, shards = settle(_indexed(distinct, shared, probes)), ceil(largest_label / tile_vectors)
+        found = found.union(_links(indexed, shared, threshold, shards, tile_vectors))
     components = connected_components(found.where("id != component").select("id", "component"))
     classes = with_components(found.groupBy("id").agg(F.sum("links").alias("links")), components)
     linked = settle(distinct.join(classes.where("links > 0"), "id").select("label", "embedding", "links", "component"))

@@ -61,7 +61,7 @@ class ProductQuantizer:
         residuals = some - centroids[_nearest(some, centroids)[:, 0]]
         return cls(centroids, np.stack([_centers(piece, CODES) for piece in np.hsplit(residuals, subspaces)]))
 
-    def _residual_pieces(self, units: np.ndarray, lists: np.ndarray | int) -> list[np.ndarray]:
+    def _residual_pieces(self, units: np.ndarray, lists: np.ndarray) -> list[np.ndarray]:
         return np.hsplit(resized(units, self.centroids.shape[1]) - self.centroids[lists], len(self.codebooks))
 
     def nearest_lists(self, units: np.ndarray, count: int) -> np.ndarray:
@@ -89,11 +89,13 @@ class ProductQuantizer:
             squared_errors += ((piece - codebook[codes[-1]]) ** 2).sum(axis=1)
         return np.stack(codes, axis=1).astype(np.uint8), np.sqrt(squared_errors)
 
-    def squared_distances(self, units: np.ndarray, in_list: int, codes: np.ndarray) -> np.ndarray:
-        """From the coded members of a list (rows) to exact vectors (columns), by one table look-up per subspace."""
-        distances = np.zeros((len(codes), len(units)), np.float32)
-        for piece, codebook, code in zip(self._residual_pieces(units, in_list), self.codebooks, codes.T, strict=True):
-            table = (codebook**2).sum(axis=1)[:, None] - 2 * codebook @ piece.T
-            distances += table.take(code, axis=0)
-            distances += (piece**2).sum(axis=1)
+    def squared_distances(self, units: np.ndarray, lists: np.ndarray | int, codes: np.ndarray) -> np.ndarray:
+        """From vectors coded in `lists` (rows) to exact ones (columns), by a table look-up per list and subspace."""
+        points, subspaces = resized(units, self.centroids.shape[1]), len(self.codebooks)
+        used, numbers = np.unique(np.broadcast_to(lists, len(codes)), return_inverse=True)
+        distances = (-2 * self.centroids[used] @ points.T + (points**2).sum(axis=1)).take(numbers, axis=0)
+        for piece, codebook, code in zip(np.hsplit(points, subspaces), self.codebooks, codes.T, strict=True):
+            distances += (-2 * codebook @ piece.T).take(code, axis=0)
+        residuals = self.codebooks[np.arange(subspaces), codes].reshape(len(codes), points.shape[1])
+        distances += ((self.centroids[lists] + residuals) ** 2).sum(axis=1, keepdims=True)
         return distances

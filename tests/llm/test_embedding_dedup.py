@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from lumenfold.llm import embedding_dedup
 from lumenfold.llm.embedding_dedup import embedding_classes
 from lumenfold.llm.quantizer import ProductQuantizer, unit_vectors
 from lumenfold.llm.queries import embedding_duplicates
@@ -48,6 +49,23 @@ def test_large_groups_of_copies_equal_brute_force(make_table, without_broadcasts
     assert_rows(found, brute_force.embedding_classes(vectors, labels, 0.93))
 
 
+def test_only_candidates_take_their_vectors_to_other_lists(make_table, monkeypatch):
+    random, moved, tiles = np.random.default_rng(4), [], embedding_dedup._tiles
+
+    def counted(seats, tile_vectors):
+        moved.append(tuple(seats.selectExpr("count(*)", "count(embedding)").first()))
+        return tiles(seats, tile_vectors)
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", counted)
+    units = unit_vectors(random.normal(size=(3_000, 64)))
+    vectors = np.vstack([units, turned(units[:20], 0.99, random)]).astype(np.float32)
+    table = make_table([(no, row.tolist(), 1) for no, row in enumerate(vectors)], SCHEMA)
+    expected = brute_force.embedding_classes(vectors, [1] * len(vectors), 0.93)
+    assert_rows(embedding_classes(table, tile_vectors=256), expected)
+    (coded_seats, at_home), (_, fetched) = moved
+    assert at_home == len(vectors) < coded_seats / 5 and fetched < 200
+
+
 def test_recall_within_a_dense_cluster(make_table):
     random = np.random.default_rng(3)
     units = unit_vectors(random.normal(size=(2_000, 64)))

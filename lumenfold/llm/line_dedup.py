@@ -16,6 +16,7 @@ from lumenfold.llm.corpus import Columns, byte_slices, document_texts, map_chunk
 from lumenfold.llm.exchange import BLOCKS, BUCKET_RECORDS, settle, task_count
 from lumenfold.llm.linking import BLOCK_BYTES, Linker, key_blocks, shared_keys
 from lumenfold.llm.minhash import Shingles
+from lumenfold.llm.prefix_filter import PrefixFilter
 from lumenfold.operators.rows import evaluate_once
 from lumenfold.sources.folders import temporary_folder
 
@@ -76,14 +77,18 @@ def _line_components(
         keys = [banding.keys(part) for part in shingles(chunk["text"])]
         yield key_blocks(chunk["id"].to_numpy(), np.concatenate(keys), buckets)
 
+    def sets_of(payloads: pa.Array) -> Shingles:
+        return Shingles.joined([part.as_sets() for part in shingles(payloads)])
+
     def matcher(payloads: pa.Array):
-        sets = Shingles.joined([part.as_sets() for part in shingles(payloads)])
+        sets = sets_of(payloads)
         return lambda left, right: sets.similar(left, right, threshold)
 
     members = shared_keys(map_chunks(lines.select("id", "text"), deal, BLOCKS), buckets)
     candidates = settle(lines.join(members.select("id").distinct(), "id", "left_semi").select("id", "text"))
     sizes = candidates.select("id", F.octet_length("text").alias("bytes"))
-    return Linker(candidates.toDF("id", "payload"), sizes, matcher, block_bytes).components(members)
+    linker = Linker(candidates.toDF("id", "payload"), sizes, matcher, block_bytes, PrefixFilter(sets_of, threshold))
+    return linker.components(members)
 
 
 def remove_repeated_lines(

@@ -2,7 +2,8 @@
 
 Pairs are never rows of a table. The items of a group travel to a task, which compares only those that
 it has not connected yet, so a group of near copies costs about as many comparisons as it has members.
-The components are nevertheless exactly those of all similar candidate pairs.
+A large group that is alike but not linked is regrouped by an exact prefix filter instead of being compared
+with itself. Every similar candidate pair nevertheless ends in one component, and only similar pairs link.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,9 +18,10 @@ from lumenfold.llm.arrays import changes, row_numbers, row_sums, run_offsets
 from lumenfold.llm.components import LINKS, Forest, connected_components, with_components
 from lumenfold.llm.corpus import Columns, map_columns
 from lumenfold.llm.exchange import by_bucket, deal_by_key, from_blocks, repeated_keys, settle, task_count, whole_runs
+from lumenfold.llm.prefix_filter import PrefixFilter, prefix_groups
 from lumenfold.operators.joins import join_lookup
 from lumenfold.operators.sizes import measured
-from lumenfold.sources.folders import temporary_folder
+from lumenfold.sources.folders import Folder, temporary_folder
 
 BLOCK_BYTES = 2 * 2**20
 _ROW_BYTES = 256
@@ -79,21 +81,43 @@ def _block(count: str) -> Column:
     return F.pmod(F.xxhash64("id", F.lit(count)), F.col(count))
 
 
+def _probing_seats(unfinished: DataFrame) -> DataFrame:
+    """A tile for each block of probes and each block of their group."""
+
+    def seats(count: str, tile: Callable[[Column], tuple[Column, Column]], role: int) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), F.col(count) - 1),
+            lambda no: F.struct(F.xxhash64("group", *tile(no)).alias("tile"), F.lit(role).alias("role")),
+        )
+
+    as_target = seats("probe_blocks", lambda no: (no, _block("blocks")), _TARGET)
+    as_probe = seats("blocks", lambda no: (_block("probe_blocks"), no), _PROBE)
+    as_both = F.when(F.col("blocks") == 1, as_probe).otherwise(F.concat(as_target, as_probe))
+    return unfinished.select("id", "component", F.inline(F.when(F.col("probes"), as_both).otherwise(as_target)))
+
+
+def _seated_bytes(unfinished: DataFrame) -> int:
+    """How many bytes of payloads the `_probing_seats` take."""
+    return unfinished.selectExpr("sum(bytes * (probe_blocks + if(probes AND blocks > 1, blocks, 0)))").first()[0] or 0
+
+
 @dataclass(frozen=True)
 class Linker:
-    """Finds components among `items` (id, payload), which may be read twice, with `sizes` (id, bytes)."""
+    """Finds components among `items` (id, payload), which may be read thrice, with `sizes` (id, bytes)."""
 
     items: DataFrame
     sizes: DataFrame
     matcher: Matcher
     block_bytes: int = BLOCK_BYTES
+    prefix_filter: PrefixFilter | None = None
 
     def components(self, members: DataFrame) -> DataFrame:
         """The `connected_components` of the similar pairs within the groups of `members` (group, id).
 
         A group of more than `block_bytes` is split into blocks, which all get the group's smallest id as
         well; that connects most of a group of near copies. Whatever is then left outside a split group's
-        largest component is compared with all of the group, block against block.
+        largest component is compared with all of the group, block against block. Where that is more than a
+        block, the `prefix_filter` first rules out the pairs that cannot be similar.
         """
         sizes = self.sizes.withColumn("bytes", F.col("bytes") + _ROW_BYTES)
         groups = settle(self._distinct_groups(members.join(sizes, "id")))
@@ -113,8 +137,11 @@ class Linker:
         in_split_groups = join_lookup(members, measured(groups.where("blocks > 1")), "group")
         split = with_components(in_split_groups.join(sizes, "id"), found)
         with temporary_folder(members.sparkSession) as scratch:
-            seats = settle(self._stray_seats(settle(split, scratch / "split")), scratch / "seats")
-            total_bytes = seats.agg(F.sum("bytes")).first()[0]
+            unfinished = self._unfinished(split.withColumn("leads", F.lit(True)), scratch / "split")
+            if self.prefix_filter:
+                unfinished = self._without_crowds(unfinished, scratch / "regrouped")
+            seats = settle(_probing_seats(unfinished), scratch / "seats")
+            total_bytes = _seated_bytes(unfinished)
             return connected_components(found.union(self._links(seats, total_bytes))) if total_bytes else found
 
     def _distinct_groups(self, sized: DataFrame) -> DataFrame:
@@ -131,25 +158,48 @@ class Linker:
             .select("group", "hub", "group_bytes", F.ceil(F.col("group_bytes") / self.block_bytes).alias("blocks"))
         )
 
-    def _stray_seats(self, split: DataFrame) -> DataFrame:
-        """A tile for each block of strays and each block of their group."""
-        parts = split.groupBy("group", "component").agg(F.sum("bytes").alias("bytes"))
-        strays = parts.groupBy("group").agg(
+    def _unfinished(self, members: DataFrame, folder: Folder) -> DataFrame:
+        """The `members` of the distinct groups that still have pairs to compare, and whether each `probes`.
+
+        Such a pair has a member outside the largest component, and one that `leads`. The rarer kind probes.
+        """
+        members = settle(members.select("group", "id", "component", "bytes", "leads"), folder / "members")
+        parts = members.groupBy("group", "component").agg(
+            F.sum("bytes").alias("bytes"),
+            F.expr("sum(if(leads, bytes, 0)) AS lead_bytes"),
+            F.bit_xor(F.xxhash64("id", "leads")).alias("membership"),
+        )
+        groups = parts.groupBy("group").agg(
             F.max(F.struct("bytes", "component"))["component"].alias("largest"),
-            F.ceil((F.sum("bytes") - F.max("bytes")) / self.block_bytes).alias("stray_blocks"),
+            F.sum("bytes").alias("group_bytes"),
+            (F.sum("bytes") - F.max("bytes")).alias("stray_bytes"),
+            F.sum("lead_bytes").alias("lead_bytes"),
+            F.bit_xor("membership").alias("membership"),
         )
+        probe_bytes = F.least("stray_bytes", "lead_bytes")
+        distinct = groups.where(probe_bytes > 0).groupBy(groups.columns[1:]).agg(F.min("group").alias("group"))
+        unfinished = join_lookup(members, settle(distinct, folder / "groups"), "group").select(
+            *members.drop("leads").columns,
+            F.expr("if(lead_bytes < stray_bytes, leads, component != largest) AS probes"),
+            F.ceil(F.col("group_bytes") / self.block_bytes).alias("blocks"),
+            F.ceil(probe_bytes / self.block_bytes).alias("probe_blocks"),
+        )
+        return settle(unfinished, folder / "unfinished")
 
-        def seats(count: str, tile: Callable[[Column], tuple[Column, Column]], role: int) -> Column:
-            return F.transform(
-                F.sequence(F.lit(0), F.col(count) - 1),
-                lambda no: F.struct(F.xxhash64("group", *tile(no)).alias("tile"), F.lit(role).alias("role")),
-            )
+    def _without_crowds(self, unfinished: DataFrame, folder: Folder) -> DataFrame:
+        """Replace the groups with several blocks of probes by the prefix filter's, if these move fewer bytes.
 
-        as_target = seats("stray_blocks", lambda no: (no, _block("blocks")), _TARGET)
-        as_probe = seats("blocks", lambda no: (_block("stray_blocks"), no), _PROBE)
-        taken = F.when(F.col("component") == F.col("largest"), as_target).otherwise(F.concat(as_target, as_probe))
-        unfinished = join_lookup(split, measured(strays.where("stray_blocks > 0")), "group")
-        return unfinished.select("id", "component", "bytes", F.inline(taken))
+        The filter sees the items of all such groups together, so it also finds similar ones that shared no key.
+        """
+        crowds = unfinished.where("probe_blocks > 1")
+        if not (crowd_bytes := _seated_bytes(crowds)):
+            return unfinished
+        crowded = settle(crowds.select("id", "component", "bytes").distinct(), folder / "crowded")
+        members = prefix_groups(self.items.join(crowded, "id", "left_semi"), self.prefix_filter)
+        regrouped = self._unfinished(members.join(crowded, "id"), folder)
+        if _seated_bytes(regrouped) >= crowd_bytes:
+            return unfinished
+        return unfinished.where("probe_blocks = 1").unionByName(regrouped)
 
     def _links(self, seats: DataFrame, total_bytes: int) -> DataFrame:
         """Bring each seat's payload to its tile, and link a bounded run of whole tiles at a time."""

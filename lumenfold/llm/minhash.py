@@ -22,6 +22,11 @@ _NO_MINIMUM = np.uint64(2**64 - 1)
 _LENDERS: dict[int, np.ndarray] = {}
 
 
+def as_ratio(threshold: float) -> tuple[int, int]:
+    """A threshold's numerator and denominator, so that a similarity of exactly 4/5 reaches 0.8."""
+    return Fraction(threshold).limit_denominator(10_000).as_integer_ratio()
+
+
 def _lenders(size: int) -> np.ndarray:
     """Each bin has its own fixed random order of all bins. Row `n` holds every bin's distance to its `n`-th."""
     if size not in _LENDERS:
@@ -112,7 +117,7 @@ class Shingles:
 
     def similar(self, left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
         """Whether pairs of texts have a Jaccard similarity of at least `threshold`. Call it on `as_sets`."""
-        numerator, denominator = Fraction(threshold).limit_denominator(10_000).as_integer_ratio()
+        numerator, denominator = as_ratio(threshold)
         starts = self.offsets[np.stack([left, right], axis=1)]
         ends = self.offsets[np.stack([left, right], axis=1) + 1]
         sizes, shared = ends - starts, np.zeros(len(left), np.int64)

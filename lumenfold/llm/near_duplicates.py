@@ -23,6 +23,7 @@ from lumenfold.llm.corpus import CHUNK_BYTES, Columns, document_texts, map_chunk
 from lumenfold.llm.exchange import BLOCKS, BUCKET_RECORDS, settle, task_count
 from lumenfold.llm.linking import BLOCK_BYTES, Linker, key_blocks, shared_keys
 from lumenfold.llm.minhash import Shingles
+from lumenfold.llm.prefix_filter import PrefixFilter
 from lumenfold.operators.joins import join_lookup
 
 
@@ -113,7 +114,8 @@ def near_duplicate_classes(
     Documents are linked if their sets of word shingles have a Jaccard similarity of `threshold` or more. The
     component's id is its smallest `doc_id`, and that document is kept. Equal sets are merged first. The
     Hamming join then gathers the others into neighborhoods, and only their texts are shuffled, to confirm
-    each link on the full sets. No group is capped: one of more than `block_bytes` is split among tasks.
+    each link on the full sets. No group is capped: one of more than `block_bytes` is split among tasks, and
+    by its rarest shingles if it is alike without being linked, as the pages of one template are.
 
     A text of fewer words than a shingle is one shingle. A null or blank text has none and is linked with
     nothing. Long texts count in full, and repeated rows once.
@@ -130,8 +132,11 @@ def near_duplicate_classes(
     close = hamming_components(distinct.select("id", F.col("signature").alias("payload")), index, block_bytes)
     neighborhoods = close.selectExpr("component AS group", "explode(array(id, component)) AS id").distinct()
 
+    def sets_of(payloads: pa.Array) -> Shingles:
+        return Shingles.of_words(payloads, shingle_words).as_sets()
+
     def matcher(payloads: pa.Array):
-        sets = Shingles.of_words(payloads, shingle_words).as_sets()
+        sets = sets_of(payloads)
         symbols = index.signatures(sets)
 
         def is_similar(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -141,7 +146,8 @@ def near_duplicate_classes(
 
         return is_similar
 
-    linker = Linker(texts.toDF("id", "payload"), distinct.select("id", "bytes"), matcher, block_bytes)
+    items, sizes = texts.toDF("id", "payload"), distinct.select("id", "bytes")
+    linker = Linker(items, sizes, matcher, block_bytes, PrefixFilter(sets_of, threshold))
     classes = with_components(distinct, linker.components(settle(neighborhoods)))
     repeated = settle(classes.where("copies > 1 OR component != id").select("digest", "component"))
     return (

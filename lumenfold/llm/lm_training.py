@@ -132,10 +132,11 @@ class _Growth:
     shared: Broadcast
     id_type: np.dtype
     max_depth: int
+    waves: int
 
     @property
     def _placed_type(self) -> np.dtype:
-        return np.dtype([("word", self.id_type), ("state", "<u4"), ("chance", "<f8")])
+        return np.dtype([("word", self.id_type), ("state", "<u4"), ("chance", "<f8"), ("wave", "u1")])
 
     def trunk_chances(self, row: pa.RecordBatch) -> Iterator[Columns]:
         """From counted pairs: their left-out probabilities, and what they add to the gains of their states."""
@@ -145,40 +146,35 @@ class _Growth:
         yield *packed(records_of(_CHANCE, pairs["key"], own)), *_amounts(gains)
 
     def place(self, chunk: pa.Table) -> Question:
-        """Give each token of a chunk its longest state in the trunk, and its chance there."""
+        """Give each token of a chunk its longest state in the trunk, its chance there, and the wave of its branch."""
         trunk, test = self.shared.value
         tokens = Tokens.of(chunk, test.smoothing.words)
         states = trunk.longest_states(tokens)
         inside = np.flatnonzero(states != ROOT)
 
         def finish(found: np.ndarray) -> Columns:
-            placed = records_of(self._placed_type, tokens.ids, states, 0)
+            depths = trunk.depths[states]
+            first_older = tokens.before(np.arange(len(states)), depths + 1)
+            has_branch = (first_older != NO_WORD) & (depths < self.max_depth)
+            waves = np.where(has_branch, bucket_of(Trunk.pair_key(first_older, states), self.waves), self.waves)
+            placed = records_of(self._placed_type, tokens.ids, states, 0, waves)
             placed["chance"][inside] = found["chance"]
             return *chunk.columns[:3], *packed(placed)
 
         return Trunk.pair_key(tokens.ids[inside], states[inside]), finish
 
-    def visits(self, wave: int, waves: int, buckets: int) -> Callable[[pa.RecordBatch], Iterator[Columns]]:
+    def visits(self, wave: int, buckets: int) -> Callable[[pa.RecordBatch], Iterator[Columns]]:
         """A function that sends the placed tokens of a chunk to those of their branches that are in one wave."""
 
         def send(chunk: pa.RecordBatch) -> Iterator[Columns]:
             (trunk, _), placed = self.shared.value, unpacked(chunk, self._placed_type)
-            tokens, depths = Tokens(
-                placed["word"].copy(), from_list(chunk["lengths"])[0]
-            ), trunk.depths[placed["state"]]
-            first_older = tokens.before(np.arange(len(placed)), depths + 1)
-            slots = bucket_of(extended(trunk.contexts[placed["state"]], first_older), waves * buckets) - wave * buckets
-            places = np.flatnonzero(
-                (slots >= 0) & (slots < buckets) & (first_older != NO_WORD) & (depths < self.max_depth)
-            )
-
-            own, depths = placed.take(places), depths[places]
-            visits = records_of(
-                visit_type(self.id_type, self.max_depth), own["word"], own["state"], own["chance"], NO_WORD
-            )
+            tokens = Tokens(placed["word"].copy(), from_list(chunk["lengths"])[0])
+            own = placed.take(places := np.flatnonzero(placed["wave"] == wave))
+            depths, kind = trunk.depths[own["state"]], visit_type(self.id_type, self.max_depth)
+            visits = records_of(kind, own["word"], own["state"], own["chance"], NO_WORD)
             for level, older in enumerate(visits["older"].T, 1):
                 older[:] = tokens.before(places, depths + level) * (depths + level <= self.max_depth)
-            yield dealt(visits, slots[places])
+            yield dealt(visits, bucket_of(extended(trunk.contexts[own["state"]], visits["older"][:, 0]), buckets))
 
         return send
 
@@ -221,14 +217,14 @@ def retained_entries(chunks: DataFrame, test: DivergenceTest, max_depth: int, br
         trunk, pairs = _count_trunk(
             chunks, _find_trunk(chunks, test, max_depth, branch_tokens), test, scratch / "pairs"
         )
-        growth, size = _Growth(share(spark, (trunk, test)), words.id_type, max_depth), len(trunk.contexts)
+        growth, size = _Growth(share(spark, (trunk, test)), words.id_type, max_depth, waves), len(trunk.contexts)
 
         with temporary_folder(spark) as for_waves:
             with temporary_folder(spark) as for_placing:
                 chances = settle(map_each_row(pairs, growth.trunk_chances, measured), for_placing / "chances")
                 placed = settle(look_up(chunks, growth.place, chances, _CHANCE, CHUNKS), for_waves / "placed")
                 gains = _sum_by_state(chances, size)
-            sent = (map_each_row(placed, growth.visits(wave, waves, buckets), DEALT) for wave in range(waves))
+            sent = (map_each_row(placed, growth.visits(wave, buckets), DEALT) for wave in range(waves))
             grown = (map_columns(by_bucket(visits, buckets), growth.grow, measured) for visits in sent)
             branches = append_rows(*(settle(rows, scratch / f"wave-{no}") for no, rows in enumerate(grown)))
 

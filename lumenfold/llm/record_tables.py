@@ -1,7 +1,8 @@
 """Tables of very many small records with a 64-bit `key`, kept as compressed blocks: summing them and looking them up.
 
 A row holds `count` records. Most of their bytes are the zeros of small numbers, so a block is compressed with the
-first bytes of all its records side by side, then the second ones, and so on. Small blocks stay as they are.
+first bytes of all its records side by side, then the second ones, and so on. Such planes are left out if they have
+only zeros, and a flag for each comes first. Small blocks stay as they are.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -31,17 +32,45 @@ COUNT = np.dtype([("key", "<u8"), ("count", "<i8")])
 
 _KEY = np.dtype("<u8")
 _LEAST_COMPRESSED_RECORDS = 64
+_FOLDED_ROWS = 64
+_CACHED_ROWS = 8192
 
 # For a row of a table: the keys that it wants, and what to make of their values.
 Question = tuple[np.ndarray, Callable[[np.ndarray], Columns]]
 
 
+def _used_planes(rows: np.ndarray) -> np.ndarray:
+    """`rows.any(axis=0)`, which is many times faster on wide rows than on narrow ones."""
+    rest, width = len(rows) % _FOLDED_ROWS, rows.shape[1]
+    folded = np.bitwise_or.reduce(rows[rest:].reshape(-1, _FOLDED_ROWS * width))
+    return np.vstack([rows[:rest], folded.reshape(-1, width)]).any(axis=0)
+
+
+def _strips(rows: np.ndarray, planes: np.ndarray, used: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same bytes within the rows and within a plane, for so few rows at a time that they stay in the cache."""
+    for first in range(0, len(rows), _CACHED_ROWS):
+        some = slice(first, first + _CACHED_ROWS)
+        yield from ((rows[some, no], plane) for no, plane in zip(used.tolist(), planes[:, some], strict=True))
+
+
 def _compressed(records: np.ndarray) -> bytes:
-    planes = records.view(np.uint8).reshape(-1, records.itemsize).T
-    small = pa.compress(planes.copy(), "zstd", asbytes=True)
+    rows = records.view(np.uint8).reshape(-1, records.itemsize)
+    used = np.flatnonzero(is_used := _used_planes(rows))
+    planes = np.empty((len(used), len(rows)), np.uint8)
+    for in_rows, in_plane in _strips(rows, planes, used):
+        in_plane[:] = in_rows
+    small = is_used.tobytes() + pa.compress(planes.ravel(), "zstd", asbytes=True)
     return small if len(small) < records.nbytes else records.tobytes()
 
 
+def _decompress(block: np.ndarray, zero_rows: np.ndarray) -> None:
+    count, width = zero_rows.shape
+    used = np.flatnonzero(block[:width])
+    planes = np.frombuffer(pa.decompress(block[width:], len(used) * count, "zstd"), np.uint8)
+    for in_rows, in_plane in _strips(zero_rows, planes.reshape(len(used), count), used):
+        in_rows[:] = in_plane
+
+
 def packed(records: np.ndarray, offsets: np.ndarray | None = None) -> Columns:
     """Rows of `RECORDS`, by default a single one."""
     offsets = offsets_of([len(records)]) if offsets is None else offsets
@@ -52,12 +81,15 @@ def packed(records: np.ndarray, offsets: np.ndarray | None = None) -> Columns:
 
 def unpacked(rows: pa.RecordBatch | pa.Table, record_type: np.dtype) -> np.ndarray:
     (data, offsets), sizes = from_binary(rows["records"]), rows["count"].to_numpy() * record_type.itemsize
-    pieces, done = [], 0
+    starts, done = offsets_of(sizes), 0
+    whole = np.zeros(starts[-1], np.uint8)
     for row in np.flatnonzero(np.diff(offsets) != sizes):
-        planes = np.frombuffer(pa.decompress(data[offsets[row] : offsets[row + 1]], sizes[row], "zstd"), np.uint8)
-        pieces += [data[done : offsets[row]], planes.reshape(record_type.itemsize, -1).T.ravel()]
-        done = offsets[row + 1]
-    return np.concatenate([*pieces, data[done:]]).view(record_type)
+        whole[starts[done] : starts[row]] = data[offsets[done] : offsets[row]]
+        done = row + 1
+        own = whole[starts[row] : starts[done]].reshape(-1, record_type.itemsize)
+        _decompress(data[offsets[row] : offsets[done]], own)
+    whole[starts[done] :] = data[offsets[done] :]
+    return whole.view(record_type)
 
 
 def dealt(records: np.ndarray, buckets: np.ndarray) -> Columns:
@@ -131,9 +163,11 @@ class _Part:
 
 
 def look_up(
-    chunks: DataFrame, question: Callable[
-        [pa.RecordBatch | pa.Table], Question
-    ], table: DataFrame, record_type: np.dtype, schema: str
+    chunks: DataFrame,
+    question: Callable[[pa.RecordBatch | pa.Table], Question],
+    table: DataFrame,
+    record_type: np.dtype,
+    schema: str,
 ) -> DataFrame:
     """Let each row of `chunks` ask a `table` of any size for the values of many keys, and make rows of `schema`.
 

@@ -51,6 +51,8 @@ def extended(contexts: np.ndarray, older: np.ndarray) -> np.ndarray:
     Most keys of a model are of that kind, and they compress to less than half of a hash.
     """
     is_plain = (contexts == EMPTY_CONTEXT) & (older.itemsize <= 4)
+    if not is_plain.any():
+        return mix(contexts + older)
     plain = older.astype(np.uint64) << 32
     return plain if is_plain.all() else np.where(is_plain, plain, mix(contexts + older))
 
@@ -103,7 +105,7 @@ class Tokens:
 
     @cached_property
     def _history_lengths(self) -> np.ndarray:
-        return ranges(1, self.lengths)
+        return ranges(1, self.lengths).astype(np.int32)
 
     def before(self, places: np.ndarray, distance: np.ndarray | int) -> np.ndarray:
         """The ids so far before some tokens. An end token precedes every text: for the first, that of the last."""
@@ -130,9 +132,8 @@ def split_words(docs: DataFrame) -> DataFrame:
         words, doc_ids = Words.of(pc.ascii_lower(chunk["text"])), chunk["doc_id"].to_numpy()
         codes = np.insert(words.codes.astype(_CODE, copy=False), words.offsets[1:], len(words.vocabulary))
         alphabet = np.append(words.vocabulary_hashes(), END_HASH)
-        yield doc_ids[:1], [doc_ids], [np.diff(words.offsets) + 1], *packed(codes), to_binary(
-            alphabet, offsets_of([len(alphabet)])
-        )
+        whole = to_binary(alphabet, offsets_of([len(alphabet)]))
+        yield doc_ids[:1], [doc_ids], [np.diff(words.offsets) + 1], *packed(codes), whole
 
     return map_chunks(document_texts(docs), split, f"{CHUNKS}, alphabet binary", CHUNK_BYTES // 2)
 
@@ -160,9 +161,8 @@ class Vocabulary:
                 yield records["key"][:1].astype(np.int64), [times], [words], *row.columns
 
         def number(row: pa.RecordBatch) -> Iterator[Columns]:
-            records, (last_ids, _), (words, _) = unpacked(row, COUNT), from_list(
-                row["last_ids"]
-            ), from_list(row["words"])
+            (last_ids, _), (words, _) = from_list(row["last_ids"]), from_list(row["words"])
+            records = unpacked(row, COUNT)
             keys = records["key"][np.argsort(records["count"], kind="stable")]
             yield packed(records_of(WORD, keys, ranges(last_ids - words + 1, words)))
 

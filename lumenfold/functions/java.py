@@ -1,4 +1,4 @@
-"""Small Java functions on columns, for what the JVM's own library can do and Spark has no function for.
+"""Small Java classes, for what the JVM's own library can do and Spark has no function for.
 
 The source is compiled by Janino, which is part of every Spark installation. So neither a JDK nor a build step is
 needed, and Spark ships the class to the executors like any other jar.
@@ -8,7 +8,9 @@ import io
 import threading
 import zipfile
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -17,34 +19,41 @@ from lumenfold.functions.columns import ColumnOrName
 from lumenfold.sources.folders import code_folder
 
 _ONE_AT_A_TIME = threading.Lock()
+_ADDED: WeakKeyDictionary[SparkSession, set[str]] = WeakKeyDictionary()
+
+
+def _jar(spark: SparkSession, source: str) -> bytes:
+    compiler, archive = spark._jvm.org.codehaus.janino.SimpleCompiler(), io.BytesIO()
+    compiler.cook(source)
+    with zipfile.ZipFile(archive, "w") as jar:
+        for name, code in compiler.getBytecodes().items():
+            jar.writestr(f"{name}.class", bytes(code))
+    return archive.getvalue()
+
+
+def add_class(spark: SparkSession, name: str, source: str) -> JavaObject:
+    """Give the session's tasks the public class `name` that `source` declares, and return a loader that finds it."""
+    with _ONE_AT_A_TIME:
+        if name not in (added := _ADDED.setdefault(spark, set())):
+            jar = code_folder(spark) / f"{name}.jar"
+            if not jar.exists():
+                jar.write_file(_jar(spark, source))
+            spark.sql(f'ADD JAR "{jar.uri()}"')
+            added.add(name)
+    return spark._jsparkSession.sharedState().jarClassLoader()
 
 
 @dataclass(frozen=True)
 class JavaFunction:
-    """`source` declares the public class `name`, which implements one of Spark's `UDF` interfaces without generics."""
+    """A function on columns. Its class implements one of Spark's `UDF` interfaces, without generics."""
 
     name: str
     source: str
     returns: str
 
-    def _jar(self, spark: SparkSession) -> bytes:
-        compiler, archive = spark._jvm.org.codehaus.janino.SimpleCompiler(), io.BytesIO()
-        compiler.cook(self.source)
-        with zipfile.ZipFile(archive, "w") as jar:
-            for name, code in compiler.getBytecodes().items():
-                jar.writestr(f"{name}.class", bytes(code))
-        return archive.getvalue()
-
-    def _register(self, spark: SparkSession) -> None:
-        jar, session = code_folder(spark) / f"{self.name}.jar", spark._jsparkSession
-        if not jar.exists():
-            jar.write_file(self._jar(spark))
-        spark.sql(f'ADD JAR "{jar.uri()}"')
+    def __call__(self, spark: SparkSession, *arguments: ColumnOrName) -> Column:
+        function = add_class(spark, self.name, self.source).loadClass(self.name).newInstance()
         # `registerJavaFunction` looks for the interface's type arguments, which Janino does not record.
-        function = session.sharedState().jarClassLoader().loadClass(self.name).newInstance()
+        session = spark._jsparkSession
         session.udf().register(self.name, function, session.parseDataType(DataType.fromDDL(self.returns).json()))
-
-    def __call__(self, spark: SparkSession, *arguments: ColumnOrName) -> Column:
-        with _ONE_AT_A_TIME:
-            self._register(spark)
         return F.call_function(self.name, *arguments)

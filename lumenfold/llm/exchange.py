@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lumenfold.llm.arrays import bucket_of, changes, from_binary, ranges, row_sums, run_offsets, stable_order, to_binary
 from lumenfold.llm.corpus import Columns
+from lumenfold.llm.mounted_folders import write_options
 from lumenfold.sources.folders import Folder, scratch_folder
 
 BLOCKS = "bucket int, records binary"
@@ -49,10 +50,10 @@ def phase_settings(spark: SparkSession) -> Iterator[None]:
 def settle(df: DataFrame, folder: Folder | None = None) -> DataFrame:
     """End a phase: under its settings, write `df` to a scratch table that outlives any executor."""
     spark = df.sparkSession
-    path = (folder or scratch_folder(spark)).path
+    folder = folder or scratch_folder(spark)
     with phase_settings(spark):
-        df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+        df.write.options(**write_options(folder)).parquet(folder.path)
+    return spark.read.schema(df.schema).parquet(folder.path)
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumenfold.llm.arrays import from_list, mix, offsets_of, row_sums
+from lumenfold.llm.arrays import GOLDEN, from_list, offsets_of, row_sums
 from lumenfold.llm.corpus import Columns, lean_workers
 from lumenfold.llm.exchange import settle, share
 from lumenfold.llm.lm_training import BRANCH_TOKENS, retained_entries, wave_count
@@ -21,6 +21,7 @@ from lumenfold.sources.local import from_rows
 from lumenfold.sources.store import Store
 
 FILTER_WORDS = 2**20
+_TWO_BITS = np.array([1 << one | 1 << other for one in range(64) for other in range(64)], np.uint64)
 _SCORING_WAVES = 2
 # Scores are summed as whole multiples of this, so they do not depend on how the corpus is partitioned.
 _SCORE_UNIT = 2.0**-34
@@ -95,9 +96,11 @@ def load_suffix_tree(store: Store, name: str = "suffix_tree") -> SuffixTreeModel
 
 
 def _filter_bits(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The word of the Bloom filter for each context, and its two bits there."""
-    one, hashes = np.uint64(1), mix(contexts)
-    return (hashes & (FILTER_WORDS - 1)).view(np.int64), one << (hashes >> 58) | one << (hashes >> 52 & 63)
+    """The word of the Bloom filter for each context, and its two bits there, from the upper half of a product."""
+    hashes = contexts * GOLDEN
+    hashes >>= 32
+    hashes = hashes.view(np.int64)
+    return hashes >> 12 & FILTER_WORDS - 1, _TWO_BITS.take(hashes & 2**12 - 1)
 
 
 def _context_filter(entries: DataFrame) -> np.ndarray:
@@ -122,7 +125,7 @@ class _Scorer:
 
     def _may_be_retained(self, contexts: np.ndarray) -> np.ndarray:
         words, bits = _filter_bits(contexts)
-        return self.context_filter[words] & bits == bits
+        return self.context_filter.take(words) & bits == bits
 
     def question(self, chunk: pa.Table, least_count: int) -> Question:
         """Ask for each context of each token that may be retained, and for the count of the token after it."""

@@ -4,8 +4,9 @@ The trunk, the contexts with very many tokens, is counted by pairs of context an
 Every other context lies in a branch of bounded size, which grows in one task from the visits of its tokens.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lumenfold.llm.arrays import bucket_of, find, from_list, records_of
+from lumenfold.llm.arrays import bucket_of, find, records_of
 from lumenfold.llm.corpus import Columns, map_columns
 from lumenfold.llm.exchange import BUCKET_RECORDS, by_bucket, settle, share, task_count
 from lumenfold.llm.rare_contexts import BRANCH_ENTRY, grow_branches, visit_type
@@ -46,6 +47,8 @@ _VISIT_WAVES = 4
 # The words that followed a context only `once` are in rows of their own.
 ENTRIES = f"{RECORDS}, once boolean"
 _CHANCE = np.dtype([("key", "<u8"), ("chance", "<f8")])
+# A token that has a branch lies `gap` tokens after the previous one of its wave.
+_PLACED = np.dtype([("gap", "<u4"), ("state", "<u4"), ("chance", "<f8")])
 _BY_STATE = "states array<bigint>, amounts array<double>"
 
 
@@ -135,8 +138,9 @@ class _Growth:
     waves: int
 
     @property
-    def _placed_type(self) -> np.dtype:
-        return np.dtype([("word", self.id_type), ("state", "<u4"), ("chance", "<f8"), ("wave", "u1")])
+    def placed_schema(self) -> str:
+        """A chunk with a column of `_PLACED` records for each wave, so that a wave reads only its own."""
+        return ", ".join([CHUNKS, *(f"wave_{no} struct<{RECORDS}>" for no in range(self.waves))])
 
     def trunk_chances(self, row: pa.RecordBatch) -> Iterator[Columns]:
         """From counted pairs: their left-out probabilities, and what they add to the gains of their states."""
@@ -157,26 +161,25 @@ class _Growth:
             first_older = tokens.before(np.arange(len(states)), depths + 1)
             has_branch = (first_older != NO_WORD) & (depths < self.max_depth)
             waves = np.where(has_branch, bucket_of(Trunk.pair_key(first_older, states), self.waves), self.waves)
-            placed = records_of(self._placed_type, tokens.ids, states, 0, waves)
-            placed["chance"][inside] = found["chance"]
-            return *chunk.columns[:3], *packed(placed)
+            chances, columns = np.zeros(len(states)), chunk.columns
+            chances[inside] = found["chance"]
+            for own in (np.flatnonzero(waves == wave) for wave in range(self.waves)):
+                placed = records_of(_PLACED, np.diff(own, prepend=0), states[own], chances[own])
+                columns.append(pa.StructArray.from_arrays(packed(placed), ["count", "records"]))
+            return columns
 
         return Trunk.pair_key(tokens.ids[inside], states[inside]), finish
 
-    def visits(self, wave: int, buckets: int) -> Callable[[pa.RecordBatch], Iterator[Columns]]:
-        """A function that sends the placed tokens of a chunk to those of their branches that are in one wave."""
-
-        def send(chunk: pa.RecordBatch) -> Iterator[Columns]:
-            (trunk, _), placed = self.shared.value, unpacked(chunk, self._placed_type)
-            tokens = Tokens(placed["word"].copy(), from_list(chunk["lengths"])[0])
-            own = placed.take(places := np.flatnonzero(placed["wave"] == wave))
-            depths, kind = trunk.depths[own["state"]], visit_type(self.id_type, self.max_depth)
-            visits = records_of(kind, own["word"], own["state"], own["chance"], NO_WORD)
-            for level, older in enumerate(visits["older"].T, 1):
-                older[:] = tokens.before(places, depths + level) * (depths + level <= self.max_depth)
-            yield dealt(visits, bucket_of(extended(trunk.contexts[own["state"]], visits["older"][:, 0]), buckets))
-
-        return send
+    def visits(self, buckets: int, chunk: pa.RecordBatch) -> Iterator[Columns]:
+        """Deal the tokens that a chunk has `placed` in one wave to their branches."""
+        trunk, test = self.shared.value
+        own = unpacked(pa.RecordBatch.from_struct_array(chunk["placed"]), _PLACED)
+        tokens, places = Tokens.of(chunk, test.smoothing.words), np.cumsum(own["gap"], dtype=np.int64)
+        depths, kind = trunk.depths[own["state"]], visit_type(self.id_type, self.max_depth)
+        visits = records_of(kind, tokens.ids[places], own["state"], own["chance"], NO_WORD)
+        for level, older in enumerate(visits["older"].T, 1):
+            older[:] = tokens.before(places, depths + level) * (depths + level <= self.max_depth)
+        yield dealt(visits, bucket_of(extended(trunk.contexts[own["state"]], visits["older"][:, 0]), buckets))
 
     def grow(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         trunk, test = self.shared.value
@@ -222,9 +225,11 @@ def retained_entries(chunks: DataFrame, test: DivergenceTest, max_depth: int, br
         with temporary_folder(spark) as for_waves:
             with temporary_folder(spark) as for_placing:
                 chances = settle(map_each_row(pairs, growth.trunk_chances, measured), for_placing / "chances")
-                placed = settle(look_up(chunks, growth.place, chances, _CHANCE, CHUNKS), for_waves / "placed")
+                placed = look_up(chunks, growth.place, chances, _CHANCE, growth.placed_schema)
+                placed = settle(placed, for_waves / "placed")
                 gains = _sum_by_state(chances, size)
-            sent = (map_each_row(placed, growth.visits(wave, buckets), DEALT) for wave in range(waves))
+            by_wave = (placed.selectExpr(*chunks.columns, f"wave_{no} AS placed") for no in range(waves))
+            sent = (map_each_row(own, partial(growth.visits, buckets), DEALT) for own in by_wave)
             grown = (map_columns(by_bucket(visits, buckets), growth.grow, measured) for visits in sent)
             branches = append_rows(*(settle(rows, scratch / f"wave-{no}") for no, rows in enumerate(grown)))
 

@@ -45,7 +45,7 @@ _CODE = np.dtype("<i4")
 _LISTED_IDS = 2**18
 
 
-def extended(contexts: np.ndarray, older: np.ndarray) -> np.ndarray:
+def extended(contexts: np.ndarray | np.uint64, older: np.ndarray) -> np.ndarray:
     """The keys of contexts with one more word before them. They are hashes, except that a word alone keeps its id.
 
     Most keys of a model are of that kind, and they compress to less than half of a hash.
@@ -87,7 +87,7 @@ class WordCounts:
         return self._searched(np.arange(min(self.types + 1, _LISTED_IDS)))
 
     def of(self, ids: np.ndarray) -> np.ndarray:
-        counts, unlisted = self._listed[np.minimum(ids, _LISTED_IDS - 1)], np.flatnonzero(ids >= _LISTED_IDS)
+        counts, unlisted = self._listed.take(ids.astype(np.intp), mode="clip"), np.flatnonzero(ids >= _LISTED_IDS)
         counts[unlisted] = self._searched(ids[unlisted])
         return counts
 
@@ -115,13 +115,13 @@ class Tokens:
         self, max_depth: int, may_exist: Callable[[np.ndarray], np.ndarray], places: np.ndarray | None = None
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each depth from 1: the tokens whose contexts up to that depth may exist, and their keys there."""
-        places = np.arange(len(self.ids)) if places is None else places
-        contexts = np.full(len(places), EMPTY_CONTEXT)
+        words = np.roll(self.ids, 1) if places is None else self.before(places, 1)
+        places, contexts = np.arange(len(words)) if places is None else places, EMPTY_CONTEXT
         for depth in range(1, max_depth + 1):
-            words = self.before(places, depth)
+            words = self.before(places, depth) if depth > 1 else words
             contexts = extended(contexts, words)
             kept = np.flatnonzero((words != NO_WORD) & may_exist(contexts))
-            places, contexts = places[kept], contexts[kept]
+            places, contexts = places.take(kept), contexts.take(kept)
             yield places, contexts
 
 

@@ -16,13 +16,12 @@ from lumenfold.functions.columns import quoted
 from lumenfold.llm.corpus import lean_workers, one_per_id
 from lumenfold.llm.decontamination import benchmark_matches
 from lumenfold.llm.exchange import settle
-from lumenfold.llm.language_id import fit_language_model
+from lumenfold.llm.language_id import fit_language_model, identify_languages
 from lumenfold.llm.line_dedup import remove_repeated_lines
 from lumenfold.llm.near_duplicates import near_duplicate_classes
 from lumenfold.llm.packing import assemble_sequences, pack_documents
 from lumenfold.llm.queries import packing_encoder, read_table
 from lumenfold.operators.sets import append_rows
-from lumenfold.operators.sizes import spread
 from lumenfold.session import build_session
 from lumenfold.sources.folders import Folder, clear_scratch
 from lumenfold.sources.store import Store
@@ -45,9 +44,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     one for which two languages tie scores at most a half, and goes.
     """
     docs = _distinct(docs)
-    model = fit_language_model(docs)
-    docs = spread(docs)
-    return docs.where(~model.prediction(docs)["rejected"])
+    return _without(docs, identify_languages(docs, fit_language_model(docs)).where("rejected"))
 
 
 @lean_workers()

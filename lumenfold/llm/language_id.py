@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lumenfold.llm.arrays import chain, from_binary, offsets_of, ranges, row_numbers, row_sums
-from lumenfold.llm.corpus import CHUNK_BYTES, Words, byte_slices, document_texts, release_memory
+from lumenfold.llm.corpus import Words, byte_slices, document_texts, release_memory
 from lumenfold.llm.exchange import share
 from lumenfold.sources.local import collect_bounded, from_rows
 from lumenfold.sources.store import Store
@@ -31,6 +31,8 @@ _LETTER = r"\p{L}"
 _CALIBRATION_SHARE = 5
 _BATCH_EXAMPLES = 16
 _SUM_ROWS = 2**15
+# Words and subwords take some tens of times the memory of their text, so only this much is judged at a time.
+_JUDGED_BYTES = 2**21
 _SAVED = "languages array<string>, embeddings array<double>, weights array<array<double>>, calibration array<double>"
 
 
@@ -119,7 +121,7 @@ class LanguageModel:
         @F.arrow_udf("lang_pred string, score double, rejected boolean")
         def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in (batch.fill_null("") for batch in batches):
-                parts = [texts[first:end] for first, end in byte_slices(texts, CHUNK_BYTES)] or [texts]
+                parts = [texts[first:end] for first, end in byte_slices(texts, _JUDGED_BYTES)] or [texts]
                 yield pa.concat_arrays([model.value._judge(part, min_score) for part in parts])
             release_memory()
 

@@ -47,12 +47,14 @@ def join_lookup(
     *,
     lookup_bytes: int | None = None,
     keys_from: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join `facts`, whose keys may be hot, to a `lookup` with few rows per key.
 
     A lookup within the broadcast limit is broadcast. Otherwise one pass over the keys finds the hot
     ones; their facts are salted, and only their lookup rows are copied, once for each salt.
-    `keys_from` is a cheaper table with the same keys as `facts`, for that pass.
+    `keys_from` is a cheaper table with the same keys as `facts`, for that pass. `tasks` fixes the
+    number of partitions of a salted join, for a result that is much larger than both sides.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
@@ -67,6 +69,8 @@ def join_lookup(
     hashable = [name for name, data_type in facts.dtypes if "map<" not in data_type]
     salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    if tasks:
+        salted, copied = (side.repartition(tasks, *keys, "_salt") for side in (salted, copied))
     # Without the hint Spark might broadcast the facts, whose size it underrates after an `explode`.
     return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 

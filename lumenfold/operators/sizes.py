@@ -1,10 +1,13 @@
 """Decisions that depend on how large a table is."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 
 from lumenfold.sources.folders import materialize
 
 MIN_TASK_INPUT_BYTES = 2**20
+MIN_TASK_SHARE = 1 / 64
 
 
 def _settings(df: DataFrame):
@@ -42,6 +45,15 @@ def partition_for_work(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(min(shuffle_partitions(df), enough), *keys)
 
 
+def task_count(df: DataFrame, work: int, per_task: int) -> int:
+    """Enough tasks for each to get about `per_task` of the `work` at most, whatever the session's shuffle partitions.
+
+    Less work is shared among the cores, as far as that leaves each task `MIN_TASK_SHARE` of a full load.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return max(ceil(work / per_task), min(cores, ceil(work / per_task / MIN_TASK_SHARE)), 1)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give every core a part of an input that has too few splits, ahead of costly work on each row.
 

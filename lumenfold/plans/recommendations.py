@@ -96,10 +96,19 @@ def recommend_hybrid(
     return Store(spark, output_dir).publish("recommendations", all_lists(load_opinions(spark, data_dir), n)["hybrid"])
 
 
-def backtest(feedback: DataFrame, now: Opinions, history_ends: str = HISTORY_ENDS, n: int = LIST_LENGTH) -> DataFrame:
-    """Recommend from the earlier feedback alone, and count how many of the later likes were on the lists."""
+def backtest(
+    feedback: DataFrame,
+    now: Opinions,
+    history_ends: str = HISTORY_ENDS,
+    n: int = LIST_LENGTH,
+    then: Opinions | None = None,
+) -> DataFrame:
+    """Recommend from the earlier feedback alone, and count how many of the later likes were on the lists.
+
+    Pass the opinions as they stood `then` if they are known already.
+    """
     history = feedback.where(rated_before(history_ends))
-    then = Opinions.of(history, now.photos)
+    then = then or Opinions.of(history, now.photos)
     later_likes = now.likes.join(then.seen, PAIR, "left_anti")
     return evaluate(all_lists(then, n), later_likes, history.select("user_id").distinct(), n)
 

@@ -4,10 +4,10 @@ Photos come from the catalog, from exported annotations and from downloads, so t
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumenfold.functions.colors import from_hex, nearest_color
@@ -19,11 +19,12 @@ from lumenfold.operators.joins import join_lookup, only_new
 from lumenfold.operators.ordering import number_rows
 from lumenfold.operators.ranking import latest_per_key
 from lumenfold.operators.sets import append_rows
+from lumenfold.operators.sizes import task_count
 from lumenfold.plans.acquisition import Live, all_images, download_city_images, named_images
 from lumenfold.plans.catalog import annotate_into, exported_changes, merged_catalog
-from lumenfold.plans.recommendations import all_lists, backtest
+from lumenfold.plans.recommendations import HISTORY_ENDS, all_lists, backtest
 from lumenfold.plans.registry import job, run_stages
-from lumenfold.recommend.feedback import RECENCY, Opinions, is_favorite
+from lumenfold.recommend.feedback import RECENCY, Opinions, is_favorite, rated_before
 from lumenfold.recommend.profiles import liked_facet_counts, preference_profiles
 from lumenfold.sources.annotations import RECORD_SCHEMA, typed_annotations
 from lumenfold.sources.folders import materialize
@@ -34,6 +35,7 @@ from lumenfold.streaming.images import extract_metadata, metadata_outcomes
 from lumenfold.streaming.runner import finish, follow_table
 
 STAGES = ("collect", "annotate", "catalog", "profile", "chart", "recommend", "test")
+TASK_FEEDBACK = 1_000_000
 REPORT_SCHEMA = (
     "file_name string, origin string, size_class string, orientation string, main_color string, likes bigint, "
     "collaborative_offers bigint, hybrid_offers bigint, hybrid_score double"
@@ -47,27 +49,40 @@ class Recommender:
     store: Store
     data_dir: str
     live: Live = False
+    _known_opinions: dict[tuple[str, ...], Opinions] = field(default_factory=dict, init=False, compare=False)
 
     def _input(self, name: str) -> DataFrame:
         return load_table(self.store.spark, self.data_dir, name)
 
-    def _named_feedback(self) -> DataFrame:
-        """The feedback on photos under their names and, where the input has that table, that on downloaded images."""
+    def _feedback(self) -> list[DataFrame]:
+        """The feedback on photos and, where the input has that table, that on downloaded images."""
+        has_images = table_path(self.store.spark, self.data_dir, "image_feedback").exists()
+        return [self._input("photo_feedback"), *([self._input("image_feedback")] if has_images else [])]
+
+    def _named(self, on_photos: DataFrame, *on_images: DataFrame) -> DataFrame:
+        """Some of the `_feedback` as one table, under the names of the files."""
         names = self._input("photos").select("photo_id", "file_name")
-        sources = [join_lookup(self._input("photo_feedback"), names, "photo_id", "left").drop("photo_id")]
-        if table_path(self.store.spark, self.data_dir, "image_feedback").exists():
-            sources.append(self._input("image_feedback"))
+        tasks = task_count(on_photos, on_photos.count(), TASK_FEEDBACK)
+        sources = [join_lookup(on_photos, names, "photo_id", "left", tasks=tasks).drop("photo_id"), *on_images]
         return append_rows(*(rows.withColumn("precedence", F.lit(no)) for no, rows in enumerate(sources)))
 
     def _photos(self) -> DataFrame:
         """The recommenders break ties by `photo_id`. Here that is the rank of the name, so ties follow the names."""
         return self.store.current("catalog").withColumn("photo_id", F.col("name_rank"))
 
-    def _numbered(self, table: str, how: str = "inner") -> DataFrame:
-        return join_lookup(self.store.current(table), self._photos().select("file_name", "photo_id"), "file_name", how)
+    def _numbered(self, verdicts: DataFrame) -> Opinions:
+        """Opinions without their times, from at most one verdict per user and name."""
+        photos, verdicts = self._photos(), verdicts.select("user_id", "file_name", "verdict")
+        tasks = task_count(verdicts, verdicts.count(), TASK_FEEDBACK)
+        numbered = join_lookup(verdicts, photos.select("file_name", "photo_id"), "file_name", tasks=tasks)
+        return Opinions(photos, materialize(numbered.drop("file_name")))
 
     def _opinions(self) -> Opinions:
-        return Opinions(self._photos(), materialize(self._numbered("latest_verdicts").drop("file_name")))
+        """Stages share these for as long as the published tables stay the same."""
+        versions = tuple(map(self.store.current_path, ("catalog", "latest_verdicts")))
+        if versions not in self._known_opinions:
+            self._known_opinions[versions] = self._numbered(self.store.current("latest_verdicts"))
+        return self._known_opinions[versions]
 
     def collect(self) -> None:
         """Download new pictures, announce all stored ones, and extract their metadata from the queue."""
@@ -103,15 +118,23 @@ class Recommender:
             .withColumn("origin", F.coalesce("origin", "merge_action"))
         )
         photos = number_rows(materialize(photos), ["file_name"], "name_rank").rows
-        typed = join_lookup(self._named_feedback(), photos.select("file_name", "photo_id"), "file_name")
+        tagged = (rows.where("size(user_tags) > 0").drop(*RECENCY, "verdict") for rows in self._feedback())
+        typed = join_lookup(self._named(*tagged), photos.select("file_name", "photo_id"), "file_name")
         self.store.publish("catalog", merge_tags(photos, typed))
 
     def profile(self) -> None:
-        """Pool the feedback, settle what each user thinks of each photo, and find what the liked ones share."""
-        pair = ["user_id", "file_name"]
-        pooled = latest_per_key(self._named_feedback(), [*pair, *RECENCY], ["precedence"]).drop("precedence")
-        pooled = self.store.publish("pooled_feedback", pooled)
-        self.store.publish("latest_verdicts", latest_per_key(pooled.drop("user_tags"), pair, RECENCY))
+        """Pool the feedback, settle what each user thinks of each photo, and find what the liked ones share.
+
+        A pooled row is `replaced_by` its user's next one on that photo, so one sort settles the verdicts of any moment.
+        Ranges keep equal names together, where they take little room, and still split a very popular photo.
+        """
+        pair, sources = ["file_name", "user_id"], self._feedback()
+        tasks = task_count(sources[0], sum(rows.count() for rows in sources), TASK_FEEDBACK)
+        ranged = self._named(*sources).repartitionByRange(tasks, *pair)
+        pooled = latest_per_key(ranged, [*pair, *RECENCY], ["precedence"]).drop("precedence")
+        following = F.lead(F.struct(*RECENCY)).over(Window.partitionBy(*pair).orderBy(*RECENCY))
+        pooled = self.store.publish("pooled_feedback", pooled.withColumn("replaced_by", following))
+        self.store.publish("latest_verdicts", pooled.where("replaced_by IS NULL").drop("user_tags", "replaced_by"))
         self.store.publish("profiles", preference_profiles(self._opinions()))
 
     def chart(self) -> None:
@@ -137,7 +160,10 @@ class Recommender:
 
     def test(self) -> None:
         """Measure the recommenders against later likes."""
-        self.store.publish("evaluation", backtest(self._numbered("pooled_feedback", "left"), self._opinions()))
+        pooled = self.store.current("pooled_feedback")
+        was_replaced = F.col("replaced_by.rated_at") < F.lit(HISTORY_ENDS).cast("timestamp_ntz")
+        then = self._numbered(pooled.where(rated_before(HISTORY_ENDS) & ~was_replaced.eqNullSafe(True)))
+        self.store.publish("evaluation", backtest(pooled, self._opinions(), then=then))
 
     def report(self) -> DataFrame:
         """Each photo of the catalog with its likes and its places on the lists; no rows until there are lists."""

@@ -66,7 +66,7 @@ def recommend_by_content(spark: SparkSession, data_dir: str, *, n: int = LIST_LE
 
 
 def _by_neighbors(opinions: Opinions, n: int) -> DataFrame:
-    return collaborative_lists(opinions, materialize(nearest_neighbors(opinions.likes, NEIGHBORS)), n)
+    return collaborative_lists(opinions, nearest_neighbors(opinions.likes, NEIGHBORS), n)
 
 
 @job

@@ -2,27 +2,32 @@
 
 The result is exact and every like counts, yet a very active user costs no square:
 
-* An ordinary user's likes fit one basket of bounded size, within which photos are counted together.
+* An ordinary user's likes fit one basket of bounded size. Each photo gets the baskets of its fans and counts the
+  others in them, so pairs need not be shuffled as rows; see `tallies`.
 * The most active users, the hubs, each become one bit in a mask on their photos. Their part of any
   count is the number of shared bits, so their photos need not meet. A hub only nominates the few photos
   that could enter a top list through hubs alone.
 * Should there be more oversized users than `max_hubs`, the photos of the less active ones meet only where an upper
-  bound shows that the pair could enter a list; see `heavy_users`.
+  bound shows that the pair could enter a list; see `heavy_users`. Only that search needs the other pairs as a table.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumenfold.operators.joins import join_lookup
 from lumenfold.operators.ranking import top_per_group
-from lumenfold.operators.sizes import partition_for_work
+from lumenfold.operators.sizes import partition_for_work, task_count
 from lumenfold.recommend.heavy_users import Ranking, with_heavy_users
+from lumenfold.recommend.tallies import ShortIds, Tally, best_tallies
 from lumenfold.sources.folders import materialize, materialize_counted
 from lumenfold.sources.local import from_rows
 
 BASKET_SIZE = 512
 MAX_HUBS = 2048
 DECIMALS = 9
+# How many meetings of two photos a task counts, and how many a photo may have before it is split among tasks.
+TASK_MEETINGS, PART_MEETINGS = 6_000_000, 2_000_000
 
 _BASKET = "sort_array(collect_list(struct(photo_id, fans, hubs))) AS photos"
 
@@ -109,11 +114,48 @@ def _counted(meetings: DataFrame, ranking: Ranking) -> DataFrame:
     )
 
 
+def _offers(tiles: DataFrame, fan: int, ids: ShortIds, words: range) -> DataFrame:
+    """Offer a row's `others` to each of its `photos`. `fan` is 1 for a user's basket and 0 for a nomination."""
+    lists = tiles.select(
+        F.col("photos").alias("own"),
+        F.transform("others.photo_id", ids.shorten).alias("photos"),
+        "others.fans",
+        *(f"others.hubs.w{no}" for no in words),
+    )
+    return lists.withColumn("own", F.explode("own")).selectExpr(
+        "own.photo_id AS key",
+        "own.fans AS own_fans",
+        *(f"own.hubs.w{no} AS own_w{no}" for no in words),
+        f"{fan} AS fan",
+        *lists.columns[1:],
+    )
+
+
+def _tallied(offers: DataFrame, ids: ShortIds, ranking: Ranking, tasks: int) -> DataFrame:
+    """What `ranking.lists` gives for all the pairs in the `offers`."""
+
+    def rate(tally: Tally) -> list[np.ndarray]:
+        common_fans = tally.total("fan")
+        for no in ranking.words:
+            common_fans += np.bitwise_count((tally.first(f"own_w{no}") & tally.first(f"w{no}")).view(np.uint64))
+        norm = np.sqrt(tally.first("own_fans").astype(float) * tally.first("fans"))
+        units = np.floor(common_fans * 10.0**ranking.decimals / norm + 0.5).astype(np.int64)
+        return [np.where(tally.photos + ids.first == tally.first("key"), -1, units), common_fans]
+
+    return best_tallies(offers, ids, rate, ["units", "common_fans"], ranking.n, tasks).select(
+        F.col("key").alias("photo_id"),
+        F.col("rank").alias("neighbor_rank"),
+        F.col("photo_id").cast(offers.schema["key"].dataType).alias("neighbor_id"),
+        "common_fans",
+        (F.col("units") / 10**ranking.decimals).alias("similarity"),
+    )
+
+
 def nearest_neighbors(likes: DataFrame, n: int, basket_size: int = BASKET_SIZE, max_hubs: int = MAX_HUBS) -> DataFrame:
     """`photo_id, neighbor_rank, neighbor_id, common_fans, similarity` from distinct `user_id, photo_id`.
 
     Similarities are rounded half up to `DECIMALS`, and ties go to the smaller neighbor. `likes` is read
-    several times.
+    several times. The result is written, so it is cheap to read again.
     """
     activity = likes.groupBy("user_id").count()
     oversized, oversized_users = materialize_counted(activity.where(F.col("count") > basket_size))
@@ -123,20 +165,34 @@ def nearest_neighbors(likes: DataFrame, n: int, basket_size: int = BASKET_SIZE,
     photos = materialize(
         marked.groupBy("photo_id").agg(F.count("*").alias("fans"), F.expr(_mask(_ALL_HUBS, words)).alias("hubs"))
     )
+    squares = activity.where(F.col("count") <= basket_size).agg(F.sum(F.col("count") * F.col("count"))).first()[0]
+    tasks = task_count(likes, (squares or 0) + (n + 1) * sum(liked for _, liked in busiest), TASK_MEETINGS)
 
     def described(rows: DataFrame) -> DataFrame:
-        return join_lookup(rows, photos, "photo_id", keys_from=likes)
+        return join_lookup(rows, photos, "photo_id", keys_from=likes, tasks=tasks)
 
-    ordinary = join_lookup(likes, oversized, "user_id", "left_anti") if oversized_users else likes
-    meetings = _pairs_within(_baskets(described(ordinary), "user_id")).withColumn("fan", F.lit(1))
+    ordinary = described(join_lookup(likes, oversized, "user_id", "left_anti") if oversized_users else likes)
     if busiest:
         hub_likes = materialize(described(marked.where("hub_no IS NOT NULL")))
-        nominated = _pairs_across(_tiles(hub_likes, materialize(_nominees(hub_likes, photos, n, words)), basket_size))
-        meetings = meetings.union(nominated.withColumn("fan", F.lit(0)))
+        nominations = _tiles(hub_likes, materialize(_nominees(hub_likes, photos, n, words)), basket_size)
 
-    ranking = Ranking(n, DECIMALS, words)
-    pairs = _counted(meetings, ranking)
     if oversized_users > len(busiest):
+        meetings = _pairs_within(_baskets(ordinary, "user_id")).withColumn("fan", F.lit(1))
+        if busiest:
+            meetings = meetings.union(_pairs_across(nominations).withColumn("fan", F.lit(0)))
+        ranking = Ranking(n, DECIMALS, words)
         heavy_likes = join_lookup(marked.where("hub_no IS NULL").drop("hub_no"), oversized, "user_id", "left_semi")
-        pairs = with_heavy_users(pairs, materialize(heavy_likes), photos, ranking, basket_size)
-    return ranking.lists(pairs)
+        pairs = with_heavy_users(_counted(meetings, ranking), materialize(heavy_likes), photos, ranking, basket_size)
+        return materialize(ranking.lists(pairs))
+
+    ids, words = ShortIds.of(photos), words if busiest else range(0)
+    # In this order the numbers of fans repeat from basket to basket, and so compress well.
+    basket = F.sort_array(F.collect_list(F.struct("fans", "photo_id", "hubs")))
+    baskets = ordinary.repartition(tasks, "user_id").groupBy("user_id").agg(basket.alias("photos"))
+    offers = _offers(baskets.withColumn("others", F.col("photos")), 1, ids, words)
+    most_meetings = F.col("own_fans") * basket_size
+    if busiest:
+        offers = offers.union(_offers(nominations, 0, ids, words))
+        most_meetings += sum(F.bit_count(f"own_w{no}") for no in words).cast("bigint") * busiest[0]["count"]
+    offers = offers.withColumn("parts", F.ceil(most_meetings / PART_MEETINGS))
+    return _tallied(offers, ids, Ranking(n, DECIMALS, words), tasks)

@@ -19,6 +19,23 @@ class Level(NamedTuple):
     side: np.ndarray
 
 
+def gini_gains(left: np.ndarray, right: np.ndarray, is_cut: np.ndarray) -> np.ndarray:
+    """The Gini decrease of each cut, from the class counts on its sides. It is -1 without examples on the right."""
+    left_size, right_size = left.sum(axis=1), right.sum(axis=1)
+    return np.divide(
+        ((left * right_size[:, None] - right * left_size[:, None]) ** 2).sum(axis=1),
+        left_size * right_size * (left_size + right_size),
+        out=np.full(len(left), -1.0),
+        where=(right_size > 0) & is_cut,
+    )
+
+
+def threshold_between(value: np.ndarray, following: np.ndarray) -> np.ndarray:
+    middle = (value + following) / 2
+    # Between two neighboring doubles, the middle may round up to the greater one.
+    return np.where(middle < following, middle, value)
+
+
 def _best_cuts(node: np.ndarray, starts: np.ndarray, values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Each node's greatest Gini decrease on one feature, or -1 if it is constant there, and the lowest such threshold.
 
@@ -28,18 +45,10 @@ def _best_cuts(node: np.ndarray, starts: np.ndarray, values: np.ndarray, counts:
     left = running - (running - counts)[starts][node]
     right = np.add.reduceat(counts, starts)[node] - left
     following = np.roll(values, -1)
-    left_size, right_size = left.sum(axis=1), right.sum(axis=1)
-    gains = np.divide(
-        ((left * right_size[:, None] - right * left_size[:, None]) ** 2).sum(axis=1),
-        left_size * right_size * (left_size + right_size),
-        out=np.full(len(values), -1.0),
-        where=(right_size > 0) & (following > values),
-    )
+    gains = gini_gains(left, right, following > values)
     greatest = np.flatnonzero(gains == np.maximum.reduceat(gains, starts)[node])
     best = greatest[np.searchsorted(greatest, starts)]
-    middle = (values[best] + following[best]) / 2
-    # Between two neighboring doubles, the middle may round up to the greater one.
-    return gains[best], np.where(middle < following[best], middle, values[best])
+    return gains[best], threshold_between(values[best], following[best])
 
 
 def grow_levels(node: np.ndarray, features: np.ndarray, counts: np.ndarray, max_depth: float = inf) -> Iterator[Level]:

@@ -1,90 +1,51 @@
 """A decision tree of any size, which stays a table while it is fitted, saved and applied.
 
 With noisy labels a deep tree has a node for every few examples, so it fits neither the application nor a broadcast.
-Its top, the nodes that many different examples reach, is split by Spark a level at a time, with running sums over
-all values of all features. Each smaller node grows into a subtree within one task. To be classified, rows are routed
-through the top by joins, and then meet their subtree in a task. No node is ever collected.
+Its top, the nodes that many different examples reach, is split a level at a time, in one pass each; see `tree_tops`.
+Then all smaller nodes grow into subtrees at once, each within one task. To be classified, rows descend the top where
+they lie, and then meet their subtree in a task. The application holds only the top, which on each level has at most
+one node for every `TASK_CELLS` different examples.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count
-from math import inf
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from lumenfold.functions.numbers import share
 from lumenfold.learning.blocks import matrix
 from lumenfold.learning.growing import Level, grow_levels
 from lumenfold.learning.models import FEATURES, Classes, Examples
+from lumenfold.learning.tree_tops import Cut, best_cuts, cells_below, descend, packed
 from lumenfold.operators.batches import arrow_schema
 from lumenfold.operators.joins import join_lookup
 from lumenfold.operators.sets import append_rows
-from lumenfold.operators.sizes import fits_broadcast
-from lumenfold.operators.timelines import running_values
-from lumenfold.sources.folders import generations, materialize
+from lumenfold.operators.sizes import task_count
+from lumenfold.sources.folders import cached, materialize, temporary_folder
 from lumenfold.sources.local import from_rows
 from lumenfold.sources.store import Store
 
 TASK_CELLS = 250_000
 TASK_ROWS = 1_000_000
+BLOCK_NUMBERS = 2_000_000
+SAMPLES_PER_SPAN = 32
 
 # `_path` has an L or R per step from the root. An inner node of the top has no `subtree`; the others name the path
 # of theirs, in which they are node `no`, with children `left` and `left + 1`. Leaves have no `feature`.
 _NODES = (
     "_path string, subtree string, no int, left int, feature int, threshold double, gain double, counts array<double>"
 )
-_JOINS_PER_STAGE = 8
 
 
 def _total(counts: str) -> Column:
     return F.aggregate(counts, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
-def _descend(rows: DataFrame, nodes: DataFrame, how: str) -> DataFrame:
-    """Move each row whose `_path` is one of the inner `nodes` to a child. Values up to the threshold go left."""
-    cuts = nodes.where("feature IS NOT NULL").select("_path", F.struct("feature", "threshold").alias("_cut"))
-    step = F.when(F.isnull("_cut"), "").when(
-        F.get(FEATURES, "_cut.feature") > F.col("_cut.threshold"), "R"
-    ).otherwise("L")
-    return join_lookup(rows, cuts, "_path", how).withColumn("_path", F.concat("_path", step)).drop("_cut")
-
-
-def _best_cuts(by_value: DataFrame, nodes: DataFrame, classes: int) -> DataFrame:
-    """The split that `grow_levels` would choose for each of the `nodes`, from the `counts` by feature and value."""
-    sums = {f"left_{no}": F.col("counts")[no] for no in range(classes)}
-    left = list(map(F.col, sums))
-    right = [F.col("totals")[no] - own for no, own in enumerate(left)]
-    left_size = F.expr(" + ".join(sums))
-    right_size = F.col("examples") - left_size
-    imbalances = (own * right_size - other * left_size for own, other in zip(left, right, strict=True))
-    gain = F.try_divide(sum(value * value for value in imbalances), left_size * right_size * F.col("examples"))
-
-    running = running_values(by_value, ["_path", "feature"], ["value"], sums=sums)
-    best = materialize(
-        join_lookup(
-            running, nodes.select("_path", F.col("counts").alias("totals"), _total("counts").alias("examples")), "_path"
-        )
-        .where(right_size > 0)
-        .groupBy("_path")
-        .agg(F.min(F.struct((-gain).alias("loss"), "feature", F.col("value").alias("last_left"))).alias("best"))
-        .select("_path", "best.*")
-    )
-    following = F.min("value")
-    middle = (F.col("last_left") + following) / 2
-    return (
-        join_lookup(by_value, best, ["_path", "feature"])
-        .where("value > last_left")
-        .groupBy(*best.columns)
-        .agg(F.when(middle < following, middle).otherwise(F.col("last_left")).alias("threshold"))
-        .select("_path", "feature", "threshold", (-F.col("loss")).alias("gain"))
-    )
-
-
 def _grow_subtree(cells: pa.Table, max_depth: float) -> pa.Table:
     """The `_NODES` below and with the node that all these cells are in."""
     root, counts = cells["_path"][0].as_py(), matrix(cells["counts"])
@@ -122,14 +83,16 @@ class TableTree:
 
     def _routed(self, df: DataFrame) -> DataFrame:
         """Add the `_path` of the subtree that each row belongs to."""
-        rows, top = df.withColumn("_path", F.lit("")), self.nodes.where("subtree IS NULL")
-        levels = top.agg(F.max(F.length("_path")) + 1).first()[0] or 0
-        top = materialize(top) if levels else top
-        for level in range(1, levels + 1):
-            rows = _descend(rows, top, "left")
-            if level % _JOINS_PER_STAGE == 0 or not fits_broadcast(top):
-                rows = materialize(rows)
-        return rows
+        top = self.nodes.where("subtree IS NULL").select("_path", *Cut._fields).collect()
+        cuts = {path: Cut(*cut) for path, *cut in top}
+
+        def route(features: pa.Array) -> pa.Array:
+            paths = np.empty(len(features), object)
+            for path, rows in descend(matrix(features), cuts):
+                paths[rows] = path
+            return pa.array(paths, pa.string())
+
+        return df.withColumn("_path", F.arrow_udf(route, "string")(FEATURES) if cuts else F.lit(""))
 
     def leaf_counts(self, df: DataFrame, name: str = "leaf_counts", task_rows: int = TASK_ROWS) -> DataFrame:
         """Add the examples of each class in the row's leaf. A subtree is copied for every `task_rows` it gets."""
@@ -212,35 +175,57 @@ class DeepTree:
         )
         summed = F.expr(f"array({', '.join(f'sum(counts[{no}])' for no in range(classes))}) AS counts")
         rows = examples.rows.select(F.col(FEATURES).cast("array<double>"), one_hot.alias("counts"))
-        cells, nodes = rows.groupBy(FEATURES).agg(summed).withColumn("_path", F.lit("")), []
-
-        with generations(spark) as next_cells, generations(spark) as next_values:
-            for depth in count():
-                cells = next_cells(cells)
-                sized = cells.groupBy("_path").agg(F.count("*").alias("cells"), summed)
-                large = materialize(sized.where(F.col("cells") > self.task_cells).drop("cells"))
-                if large.isEmpty():
-                    return TableTree(examples.classes, append_rows(self._subtrees(cells), *nodes))
-                nodes.append(self._subtrees(join_lookup(cells, large, "_path", "left_anti")))
-
-                mixed = large.where((F.array_max("counts") < _total("counts")) & F.lit(depth < self.max_depth))
-                values = join_lookup(cells, mixed, "_path", "left_semi").select(
-                    "*", F.posexplode(FEATURES).alias("feature", "value")
-                )
-                by_value = next_values(values.groupBy("_path", "feature", "value").agg(summed))
-                top = large.join(_best_cuts(by_value, mixed, classes), "_path", "left")
-                as_leaf = {"subtree": F.col("_path"), "no": F.lit(0)}
-                nodes.append(
-                    materialize(
-                        top.withColumns({name: F.when(F.isnull("feature"), value) for name, value in as_leaf.items()})
-                    )
-                )
-                cells = _descend(cells, nodes[-1], "inner")
-
-    def _subtrees(self, cells: DataFrame) -> DataFrame:
+        with temporary_folder(spark) as folder:
+            cells = materialize(rows.groupBy(FEATURES).agg(summed), folder / "cells")
+            totals, size, width = cells.agg(summed, F.count("*"), F.max(F.size(FEATURES))).first()
+            if size <= self.task_cells:
+                whole = cells.withColumn("_path", F.lit("")).groupBy("_path")
+                return TableTree(examples.classes, self._subtrees(whole))
+
+            # The sample only cuts values into spans of similar size. Every value is weighed all the same.
+            drawn = cells.where(F.xxhash64(FEATURES) % self._cells_per_sample == 0).select(FEATURES).collect()
+            sample = np.array([features for (features,) in drawn], float).reshape(-1, width)
+            tasks = task_count(cells, size * (width + classes), BLOCK_NUMBERS)
+            with cached(packed(cells.repartition(tasks, FEATURES))) as blocks:
+                return TableTree(examples.classes, self._with_top(blocks, sample, np.array([*totals, size])))
+
+    @property
+    def _cells_per_sample(self) -> int:
+        return max(self.task_cells // SAMPLES_PER_SPAN, 1)
+
+    def _with_top(self, blocks: DataFrame, sample: np.ndarray, root: np.ndarray) -> DataFrame:
+        """All `_NODES`. A node such as the `root` is known by its examples of each class and then its cells."""
+        cuts, top, small, level = {}, [], {}, {"": root}
+        while level:
+            sampled = dict(descend(sample, cuts))
+            limits = {
+                path: np.sort(sample[sampled.get(path, [])], axis=0)[SAMPLES_PER_SPAN::SAMPLES_PER_SPAN]
+                for path, node in level.items()
+                if np.count_nonzero(node[:-1]) > 1 and len(path) < self.max_depth
+            }
+            found, children = best_cuts(blocks, cuts, limits) if limits else {}, {}
+            for path, node in level.items():
+                if path in found:
+                    cuts[path], gain, children[path + "L"], children[path + "R"] = found[path]
+                    top.append((path, None, None, None, *cuts[path], gain, node[:-1].tolist()))
+                else:
+                    top.append((path, path, 0, None, None, None, None, node[:-1].tolist()))
+            level = {path: node for path, node in children.items() if node[-1] > self.task_cells}
+            small |= {path: node[-1] for path, node in children.items() if path not in level}
+
+        nodes = from_rows(blocks.sparkSession, top, _NODES)
+        if not small:
+            return nodes
+        # Dealt out by size, the large subtrees start first and each in a task of its own.
+        tasks = min(len(small), task_count(blocks, 2 * sum(small.values()), TASK_CELLS))
+        dealt = {path: no % tasks for no, path in enumerate(sorted(small, key=small.get, reverse=True))}
+        cells = cells_below(blocks, cuts, dealt).repartitionById(tasks, "task")
+        return append_rows(self._subtrees(cells.groupBy("task", "_path")), nodes)
+
+    def _subtrees(self, cells: GroupedData) -> DataFrame:
         fields = arrow_schema(_NODES)
 
         def grow(own: pa.Table) -> pa.Table:
             return _grow_subtree(own, self.max_depth).cast(fields)
 
-        return materialize(cells.groupBy("_path").applyInArrow(grow, _NODES))
+        return materialize(cells.applyInArrow(grow, _NODES))

@@ -80,7 +80,7 @@ def all_lists(opinions: Opinions, n: int = LIST_LENGTH) -> dict[str, DataFrame]:
     content, collaborative = concurrently(
         opinions.photos.sparkSession,
         lambda: materialize(content_lists(opinions, n)),
-        lambda: materialize(_by_neighbors(opinions, n)),
+        lambda: _by_neighbors(opinions, n),
     )
     return {"content": content, "collaborative": collaborative, "hybrid": blend_lists(content, collaborative, n)}
 

@@ -1,5 +1,6 @@
 """Item-to-item recommendations, and their blend with content-based ones."""
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,22 +10,40 @@ from lumenfold.operators.sets import append_rows
 from lumenfold.operators.sizes import partition_for_work
 from lumenfold.recommend.feedback import PAIR, Opinions
 from lumenfold.recommend.neighbors import DECIMALS
+from lumenfold.recommend.tallies import ShortIds, Tally, best_tallies
 
 BLEND_DECIMALS = 12
 
 
+def _unseen_units(tally: Tally) -> list[np.ndarray]:
+    return [np.where(tally.total("is_seen"), -1, tally.total("units"))]
+
+
 def collaborative_lists(opinions: Opinions, neighbors: DataFrame, n: int) -> DataFrame:
     """Each user's `n` best unseen photos, by their summed similarity as neighbors of the user's likes.
 
-    Similarities are added as whole units of their last decimal, so scores and ties are exact.
+    Similarities lie between 0 and 1. They are added as whole units of their last decimal, so scores and ties are
+    exact. A like brings its photo's neighbors to the user as one list. The result is written.
     """
-    units = neighbors.select(
-        "photo_id", "neighbor_id", F.rint(F.col("similarity") * 10**DECIMALS).cast("bigint").alias("units")
+    ids, tasks = ShortIds.of(opinions.seen.select("photo_id").union(neighbors.select("neighbor_id"))), opinions.tasks
+    units = F.rint(F.col("similarity") * 10**DECIMALS).cast("int").alias("units")
+    lists = (
+        neighbors.select("photo_id", units, ids.shorten(F.col("neighbor_id")).alias("photos"))
+        .repartition(tasks, "photo_id")
+        .groupBy("photo_id")
+        .agg(F.sort_array(F.collect_list(F.struct("units", "photos"))).alias("near"))
+        .select("photo_id", "near.photos", "near.units")
+    )
+    votes = join_lookup(opinions.likes, lists, "photo_id", tasks=tasks).selectExpr(
+        "user_id", "photos", "units", "0 AS is_seen"
+    )
+    seen = opinions.seen.where("user_id IS NOT NULL").select(
+        "user_id", F.array(ids.shorten(F.col("photo_id"))), F.array(F.lit(0)), F.lit(1)
+    )
+    offers = opinions.with_parts(votes.union(seen)).withColumnRenamed("user_id", "key")
+    return best_tallies(offers, ids, _unseen_units, ["units"], n, tasks).selectExpr(
+        "key AS user_id", "rank AS rec_rank", "photo_id", f"units / {10**DECIMALS} AS score"
     )
-    votes = join_lookup(opinions.likes, units, "photo_id").selectExpr("user_id", "neighbor_id AS photo_id", "units")
-    unseen = votes.groupBy(*PAIR).agg(F.sum("units").alias("units")).join(opinions.seen, PAIR, "left_anti")
-    best = top_per_group(unseen, ["user_id"], [F.desc("units"), "photo_id"], n, "rec_rank")
-    return best.select("user_id", "rec_rank", "photo_id", (F.col("units") / 10**DECIMALS).alias("score"))
 
 
 def blend_lists(content: DataFrame, collaborative: DataFrame, n: int, content_weight: float = 0.5) -> DataFrame:

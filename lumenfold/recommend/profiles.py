@@ -14,9 +14,18 @@ _EVERY_PHOTO = "*"
 
 
 def liked_facet_counts(opinions: Opinions, facets: Column, count: str = "likes") -> DataFrame:
-    """How many of each user's liked photos have each `facet, facet_value` of a `facet_values` list."""
-    described = join_lookup(opinions.likes, opinions.photos.select("photo_id", facets.alias("facets")), "photo_id")
-    return group_count(described.select("user_id", F.inline("facets")), ["user_id", "facet", "facet_value"], name=count)
+    """How many of each user's liked photos have each `facet, facet_value` of a `facet_values` list.
+
+    The likes go to their user's task before they become a row per value. So a task counts for a bounded number of
+    likes, and later steps by user need no shuffle. A very active user is counted in parts.
+    """
+    photos = opinions.photos.withColumn("facets", facets).select("photo_id", "facets.facet", "facets.facet_value")
+    described = opinions.with_parts(join_lookup(opinions.likes, photos, "photo_id", tasks=opinions.tasks))
+    part = [F.pmod(F.xxhash64("photo_id"), F.col("parts"))] if "parts" in described.columns else []
+    values = described.repartition(opinions.tasks, "user_id", *part).select(
+        "user_id", F.inline(F.arrays_zip("facet", "facet_value"))
+    )
+    return group_count(values, ["user_id", "facet", "facet_value"], name=count)
 
 
 def favorite_values(opinions: Opinions, facets: Column, n: int) -> DataFrame:

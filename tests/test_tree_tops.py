@@ -7,7 +7,7 @@ from lumenfold.learning.models import Examples
 from lumenfold.learning.table_trees import DeepTree
 from lumenfold.sources.local import from_rows
 from tests.costs import scratch_plans, started_jobs
-from tests.support import rows
+from tests.support import assert_rows, rows
 
 
 @pytest.fixture
@@ -27,3 +27,13 @@ def test_a_level_takes_one_shuffle_to_fit_and_no_join_to_apply(spark, examples):
         predicted = tree.predict(examples.rows)
     assert not any("Join" in plan for plan in plans)
     assert rows(predicted) == rows(DeepTree(6).fit(examples).predict(examples.rows))
+
+
+def test_cells_are_written_once_and_all_subtrees_grow_together(spark, examples):
+    with scratch_plans() as plans:
+        tree = DeepTree(6, task_cells=80).fit(examples)
+    assert len(plans) == 2
+    assert tree.nodes.selectExpr("count(DISTINCT length(subtree))").first()[0] > 1
+    single, splits = DeepTree(6).fit(examples), ["_path", "feature", "threshold", "gain", "counts"]
+    assert rows(tree.nodes.select(splits)) == rows(single.nodes.select(splits))
+    assert_rows(tree.importances(spark, "abc"), rows(single.importances(spark, "abc")))

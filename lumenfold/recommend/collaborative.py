@@ -10,9 +10,11 @@ from lumenfold.operators.sets import append_rows
 from lumenfold.operators.sizes import partition_for_work
 from lumenfold.recommend.feedback import PAIR, Opinions
 from lumenfold.recommend.neighbors import DECIMALS
-from lumenfold.recommend.tallies import ShortIds, Tally, best_tallies
+from lumenfold.recommend.tallies import ShortIds, Tally, best_tallies, packed_runs
 
 BLEND_DECIMALS = 12
+# The most that a neighbor takes in a packed list: its id and its units.
+_NEIGHBOR_BYTES = 12
 
 
 def _unseen_units(tally: Tally) -> list[np.ndarray]:
@@ -27,19 +29,17 @@ def collaborative_lists(opinions: Opinions, neighbors: DataFrame, n: int) -> Dat
     """
     ids, tasks = ShortIds.of(opinions.seen.select("photo_id").union(neighbors.select("neighbor_id"))), opinions.tasks
     units = F.rint(F.col("similarity") * 10**DECIMALS).cast("int").alias("units")
-    lists = (
-        neighbors.select("photo_id", units, ids.shorten(F.col("neighbor_id")).alias("photos"))
-        .repartition(tasks, "photo_id")
-        .groupBy("photo_id")
-        .agg(F.sort_array(F.collect_list(F.struct("units", "photos"))).alias("near"))
-        .select("photo_id", "near.photos", "near.units")
-    )
-    votes = join_lookup(opinions.likes, lists, "photo_id", tasks=tasks).selectExpr(
-        "user_id", "photos", "units", "0 AS is_seen"
-    )
-    seen = opinions.seen.where("user_id IS NOT NULL").select(
-        "user_id", F.array(ids.shorten(F.col("photo_id"))), F.array(F.lit(0)), F.lit(1)
-    )
+    lists = packed_runs(
+        neighbors.select(F.col("photo_id").alias("key"), ids.shorten(F.col("neighbor_id")).alias("photos"), units)
+    ).withColumnRenamed("key", "photo_id")
+    votes = join_lookup(
+        opinions.likes, lists, "photo_id", lookup_bytes=neighbors.count() * _NEIGHBOR_BYTES, tasks=tasks
+    ).selectExpr("user_id", "size", "photos", "units", "0 AS is_seen")
+    seen = packed_runs(
+        opinions.seen.where("user_id IS NOT NULL").select(
+            F.col("user_id").alias("key"), ids.shorten(F.col("photo_id")).alias("photos")
+        )
+    ).selectExpr("key", "size", "photos", "NULL AS units", "1 AS is_seen")
     offers = opinions.with_parts(votes.union(seen)).withColumnRenamed("user_id", "key")
     return best_tallies(offers, ids, _unseen_units, ["units"], n, tasks).selectExpr(
         "key AS user_id", "rank AS rec_rank", "photo_id", f"units / {10**DECIMALS} AS score"

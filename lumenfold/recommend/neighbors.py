@@ -11,15 +11,20 @@ The result is exact and every like counts, yet a very active user costs no squar
   bound shows that the pair could enter a list; see `heavy_users`. Only that search needs the other pairs as a table.
 """
 
+from collections.abc import Callable, Iterator
+from itertools import pairwise
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lumenfold.operators.batches import arrow_schema
 from lumenfold.operators.joins import join_lookup
 from lumenfold.operators.ranking import top_per_group
 from lumenfold.operators.sizes import partition_for_work, task_count
 from lumenfold.recommend.heavy_users import Ranking, with_heavy_users
-from lumenfold.recommend.tallies import ShortIds, Tally, best_tallies
+from lumenfold.recommend.tallies import ShortIds, Tally, best_tallies, deal, pack
 from lumenfold.sources.folders import materialize, materialize_counted
 from lumenfold.sources.local import from_rows
 
@@ -28,6 +33,8 @@ MAX_HUBS = 2048
 DECIMALS = 9
 # How many meetings of two photos a task counts, and how many a photo may have before it is split among tasks.
 TASK_MEETINGS, PART_MEETINGS = 6_000_000, 2_000_000
+# About how many meetings a task turns into offers at a time.
+BATCH_MEETINGS = 500_000
 
 _BASKET = "sort_array(collect_list(struct(photo_id, fans, hubs))) AS photos"
 
@@ -114,21 +121,41 @@ def _counted(meetings: DataFrame, ranking: Ranking) -> DataFrame:
     )
 
 
-def _offers(tiles: DataFrame, fan: int, ids: ShortIds, words: range) -> DataFrame:
-    """Offer a row's `others` to each of its `photos`. `fan` is 1 for a user's basket and 0 for a nomination."""
-    lists = tiles.select(
-        F.col("photos").alias("own"),
-        F.transform("others.photo_id", ids.shorten).alias("photos"),
-        "others.fans",
-        *(f"others.hubs.w{no}" for no in words),
-    )
-    return lists.withColumn("own", F.explode("own")).selectExpr(
-        "own.photo_id AS key",
-        "own.fans AS own_fans",
-        *(f"own.hubs.w{no} AS own_w{no}" for no in words),
-        f"{fan} AS fan",
-        *lists.columns[1:],
-    )
+def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches of tiles by their meetings, of which a row may have very many."""
+    for tiles in batches:
+        sizes = (tiles[side].value_lengths().to_numpy() for side in ("photos", "others"))
+        _, starts = np.unique(np.multiply(*sizes, dtype=np.int64).cumsum() // BATCH_MEETINGS, return_index=True)
+        yield from (tiles[start:end] for start, end in pairwise([*starts, len(tiles)]))
+
+
+def _offers(tiles: DataFrame, fan: int, ids: ShortIds, words: range, parts: Callable[..., np.ndarray]) -> DataFrame:
+    """Offer a row's `others` to each of its `photos`. `fan` is 1 for a user's basket and 0 for a nomination.
+
+    A photo gets only those words of the others' masks in which it has a hub itself, so most photos get none. `parts`
+    tells from the numbers of a photo's fans and hubs into how many parts its offers are dealt.
+    """
+    key = tiles.schema["photos"].dataType.elementType["photo_id"].dataType.simpleString()
+    schema = f"key {key}, parts bigint, own_fans bigint, fan int, size int, photos binary, fans binary"
+    schema += "".join(f", own_w{no} bigint, w{no} binary" for no in words)
+    fields, short = arrow_schema(schema), np.int32 if ids.data_type == "int" else np.int64
+
+    def offer(tiles: pa.RecordBatch) -> pa.RecordBatch:
+        own, others = tiles["photos"].flatten(), tiles["others"].flatten()
+        rows = np.arange(len(tiles)).repeat(tiles["photos"].value_lengths().to_numpy())
+        sizes = tiles["others"].value_lengths().to_numpy()
+        bounds, own_fans = np.append(0, sizes.cumsum()), own.field("fans").to_numpy()
+        photos = pack((others.field("photo_id").to_numpy().astype(np.int64) - ids.first).astype(short), bounds)
+        fans = pack(others.field("fans").cast(pa.int32()).to_numpy(), bounds)
+        columns = [own_fans, np.full(len(rows), fan), sizes[rows], photos.take(rows), fans.take(rows)]
+        own_hubs = np.zeros_like(own_fans)
+        for no in words:
+            own_word, word = (side.field("hubs").field(no).to_numpy() for side in (own, others))
+            own_hubs += np.bitwise_count(own_word.view(np.uint64))
+            columns += [own_word, pack(word, bounds).take(pa.array(rows, mask=own_word == 0))]
+        return pa.record_batch([own.field("photo_id"), parts(own_fans, own_hubs), *columns], schema=fields)
+
+    return tiles.mapInArrow(lambda batches: deal(map(offer, _in_portions(batches))), schema.replace("parts", "part"))
 
 
 def _tallied(offers: DataFrame, ids: ShortIds, ranking: Ranking, tasks: int) -> DataFrame:
@@ -189,10 +216,12 @@ def nearest_neighbors(likes: DataFrame, n: int, basket_size: int = BASKET_SIZE,
     # In this order the numbers of fans repeat from basket to basket, and so compress well.
     basket = F.sort_array(F.collect_list(F.struct("fans", "photo_id", "hubs")))
     baskets = ordinary.repartition(tasks, "user_id").groupBy("user_id").agg(basket.alias("photos"))
-    offers = _offers(baskets.withColumn("others", F.col("photos")), 1, ids, words)
-    most_meetings = F.col("own_fans") * basket_size
+    most_likes = busiest[0]["count"] if busiest else 0
+
+    def parts(fans: np.ndarray, hub_fans: np.ndarray) -> np.ndarray:
+        return (fans * basket_size + hub_fans * most_likes - 1) // PART_MEETINGS + 1
+
+    offers = _offers(baskets.withColumn("others", F.col("photos")), 1, ids, words, parts)
     if busiest:
-        offers = offers.union(_offers(nominations, 0, ids, words))
-        most_meetings += sum(F.bit_count(f"own_w{no}") for no in words).cast("bigint") * busiest[0]["count"]
-    offers = offers.withColumn("parts", F.ceil(most_meetings / PART_MEETINGS))
+        offers = offers.union(_offers(nominations, 0, ids, words, parts))
     return _tallied(offers, ids, Ranking(n, DECIMALS, words), tasks)

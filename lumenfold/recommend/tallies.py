@@ -1,7 +1,7 @@
 """Adding up short lists of photos by key, and keeping each key's best photos.
 
 The lists are shuffled whole. Their entries, which are many times more, exist only as arrays within a task, a batch at
-a time, and only the best become rows.
+a time, and only the best become rows. Lists are packed as bytes, since Spark hands arrays to Python entry by entry.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -17,6 +17,9 @@ from lumenfold.operators.batches import arrow_schema
 from lumenfold.operators.ranking import top_per_group
 from lumenfold.sources.folders import materialize
 
+# The factor of Fibonacci hashing, which spreads evenly spaced ids evenly.
+_SCATTER = np.uint64(0x9E3779B97F4A7C15)
+
 
 @dataclass(frozen=True)
 class ShortIds:
@@ -39,8 +42,51 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
     return np.append(True, np.any([values[1:] != values[:-1] for values in columns], axis=0))
 
 
+def _begins_key(rows: pa.RecordBatch) -> np.ndarray:
+    return _changes(np.asarray(rows["key"].fill_null(0)), np.asarray(rows["key"].is_null()))
+
+
 def _begins_group(rows: pa.RecordBatch) -> np.ndarray:
-    return _changes(*map(np.asarray, (rows["key"].fill_null(0), rows["key"].is_null(), rows["part"])))
+    return _begins_key(rows) | _changes(np.asarray(rows["part"]))
+
+
+def pack(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Packed lists: the bytes of the whole numbers between each two `bounds`."""
+    offsets = pa.array(bounds.astype(np.int64) * numbers.itemsize, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets.buffers()[1], pa.py_buffer(numbers)])
+
+
+def _unpack(lists: pa.Array, sizes: np.ndarray) -> np.ndarray:
+    """The entries of packed lists of these `sizes`, end to end. Those of a null list are zeros."""
+    is_given, given = np.asarray(lists.is_valid()), lists.drop_null().cast(pa.large_binary())
+    if not len(given):
+        return np.zeros(sizes.sum(), np.int64)
+    _, offsets, data = given.buffers()
+    first, last = np.frombuffer(offsets, np.int64)[[given.offset, given.offset + len(given)]]
+    numbers = np.frombuffer(data[first:last], f"i{(last - first) // sizes[is_given].sum()}")
+    if is_given.all():
+        return numbers
+    filled = np.zeros(sizes.sum(), numbers.dtype)
+    filled[is_given.repeat(sizes)] = numbers
+    return filled
+
+
+def packed_runs(rows: DataFrame) -> DataFrame:
+    """Make one row of adjacent rows with the same `key`: their number as `size`, and a packed list per other column.
+
+    Nothing is shuffled, so a key may get several rows. It gets few if the table was written in the order of its keys.
+    """
+    lists = [name for name in rows.columns if name != "key"]
+    schema = f"key {dict(rows.dtypes)['key']}, size int, {', '.join(f'{name} binary' for name in lists)}"
+    fields = arrow_schema(schema)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            bounds = np.append(np.flatnonzero(_begins_key(batch)), len(batch))
+            packed = [pack(batch[name].to_numpy(), bounds) for name in lists]
+            yield pa.record_batch([batch["key"].take(bounds[:-1]), np.diff(bounds), *packed], schema=fields)
+
+    return rows.mapInArrow(gather, schema)
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,19 +102,27 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _order(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The stable order by value within ascending groups. One packed number sorts much faster than two."""
-    span = int(values.max()) - int(values.min()) + 1
-    if span * (int(groups[-1]) + 1) >= 2**63:
+    """The stable order by value within ascending groups.
+
+    One number sorts much faster than two, and faster again if it also has room for its own position.
+    """
+    span, position_bits = int(values.max()) - int(values.min()) + 1, len(values).bit_length()
+    bits = (span * (int(groups[-1]) + 1)).bit_length()
+    if bits > 63:
         return np.lexsort((values, groups))
-    return np.argsort(groups * span + (values - values.min()), kind="stable")
+    numbers = groups * span + (values - values.min())
+    if bits + position_bits > 63:
+        return np.argsort(numbers, kind="stable")
+    return np.sort(numbers << position_bits | np.arange(len(numbers))) & (2**position_bits - 1)
 
 
 class Tally:
     """The different `photos` in the lists of some whole `groups`, in ascending order."""
 
     def __init__(self, offers: pa.RecordBatch):
-        photos = offers["photos"].flatten().to_numpy().astype(np.int64)
-        rows = np.arange(len(offers)).repeat(pc.list_value_length(offers["photos"]).to_numpy())
+        self._sizes = offers["size"].to_numpy()
+        photos = _unpack(offers["photos"], self._sizes).astype(np.int64)
+        rows = np.arange(len(offers)).repeat(self._sizes)
         groups = _begins_group(offers).cumsum()[rows]
         self._offers, self._entries = offers, _order(groups, photos)
         self._rows, self._starts = rows[self._entries], np.flatnonzero(_changes(groups, photos[self._entries]))
@@ -77,7 +131,7 @@ class Tally:
     def _values(self, name: str, at: np.ndarray | slice) -> np.ndarray:
         if pa.types.is_integer((column := self._offers[name]).type):
             return column.to_numpy()[self._rows[at]]
-        return column.flatten().to_numpy()[self._entries[at]]
+        return _unpack(column, self._sizes)[self._entries[at]]
 
     def first(self, name: str) -> np.ndarray:
         """A column's value at the first entry of each photo."""
@@ -96,17 +150,41 @@ class Tally:
         return self._offers.select(["key", "part"]).take(self._rows[self._starts[at]]), ranks[kept], at
 
 
-def _dealt(offers: DataFrame) -> DataFrame:
-    """Deal the entries of a key with several `parts` into these, from 1, by their photo. Other keys have `part` 0."""
-    places = F.when(F.col("parts") > 1, F.sequence(F.lit(1), F.size("photos"))).otherwise(F.array(F.lit(0)))
-    is_dealt = F.col("place") > 0
-    lists = (name for name, data_type in offers.dtypes if data_type.startswith("array"))
-    return (
-        offers.withColumn("place", F.explode(places))
-        .withColumns({name: F.when(is_dealt, F.slice(name, "place", 1)).otherwise(F.col(name)) for name in lists})
-        .withColumn("part", F.when(is_dealt, F.pmod(F.xxhash64(F.get("photos", 0)), F.col("parts")) + 1).otherwise(0))
-        .drop("place", "parts")
-    )
+def _replaced(rows: pa.RecordBatch, **columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([columns.get(name, rows[name]) for name in rows.schema.names], schema=rows.schema)
+
+
+def _split(offers: pa.RecordBatch) -> pa.RecordBatch:
+    """Pool the offers that differ only in their lists, and cut each pool into a list per part, whose number it gets."""
+    lists = [field.name for field in offers.schema if not pa.types.is_integer(field.type)]
+    numbers = [name for name in offers.schema.names if name not in (*lists, "size")]
+    offers = offers.sort_by([(name, "ascending") for name in numbers])
+    traits = [*(offers[name].fill_null(0) for name in numbers), *(column.is_null() for column in offers.columns)]
+    sizes = offers["size"].to_numpy()
+    rows, entries = np.arange(len(offers)).repeat(sizes), {name: _unpack(offers[name], sizes) for name in lists}
+    pools = _changes(*map(np.asarray, traits)).cumsum()[rows]
+    hashes = (entries["photos"].astype(np.uint64) * _SCATTER >> 32).astype(np.int64)
+    parts = hashes % offers["parts"].to_numpy()[rows] + 1
+
+    order = _order(pools, parts)
+    bounds = np.append(np.flatnonzero(_changes(pools, parts[order])), len(order))
+    firsts = order[bounds[:-1]]
+    pieces = offers.take(rows[firsts])
+    packed = {name: pc.if_else(pieces[name].is_valid(), pack(entries[name][order], bounds), None) for name in lists}
+    return _replaced(pieces, size=np.diff(bounds), parts=parts[firsts], **packed)
+
+
+def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Deal the entries of a key with several `parts` into these, from 1, by their photo. Other keys have `part` 0.
+
+    The entries stay in lists, so that a split key does not cost a row for each.
+    """
+    for offers in batches:
+        is_split = offers["parts"].to_numpy() > 1
+        whole = offers.filter(~is_split)
+        yield _replaced(whole, parts=np.zeros(len(whole), np.int64)).rename_columns({"parts": "part"})
+        if is_split.any():
+            yield _split(offers.filter(is_split)).rename_columns({"parts": "part"})
 
 
 def best_tallies(
@@ -119,12 +197,15 @@ def best_tallies(
 ) -> DataFrame:
     """A written table of each key's `n` best photos as `key, rank, photo_id` and `measures`, ties to the smaller id.
 
-    An offer has a `key`, a non-empty list of `photos` as short `ids`, and any more whole numbers, one for the row or
-    one per photo. `rate` gives the `measures`: the first is the score, and a negative one rules a photo out. If some
-    keys have too many entries for a task, a column `parts` says into how many each key is to be split.
+    An offer has a `key`, a packed list of `photos` as short `ids`, its `size` of at least 1, and any more whole
+    numbers: one for the row, or a packed list with one per photo, where null stands for zeros. `rate` gives the
+    `measures`: the first is the score, and a negative one rules a photo out. If some keys have too many entries for a
+    task, a column `parts` says into how many each key is to be split, or a column `part` that `deal` has done so.
     """
-    is_split = "parts" in offers.columns
-    dealt = _dealt(offers) if is_split else offers.withColumn("part", F.lit(0).cast("bigint"))
+    if "parts" in offers.columns:
+        offers = offers.mapInArrow(deal, offers.withColumnRenamed("parts", "part").schema)
+    is_split = "part" in offers.columns
+    dealt = offers if is_split else offers.withColumn("part", F.lit(0).cast("bigint"))
     numbers = ", ".join(f"{name} bigint" for name in ("photo_id", *measures))
     schema = f"key {dict(offers.dtypes)['key']}, part bigint, rank int, {numbers}"
     fields = arrow_schema(schema)
@@ -140,5 +221,5 @@ def best_tallies(
     best = materialize(grouped.mapInArrow(choose, schema))
     if is_split:
         merged = top_per_group(best.where("part > 0"), ["key"], [F.desc(measures[0]), "photo_id"], n)
-        best = best.where("part = 0").unionByName(merged)
+        best = best.where("part = 0").unionByName(materialize(merged))
     return best.drop("part")

@@ -7,20 +7,34 @@ from lumenfold.images.catalog import facet_values
 from lumenfold.operators.aggregates import group_count
 from lumenfold.operators.joins import join_lookup
 from lumenfold.operators.ranking import top_per_group
+from lumenfold.operators.sizes import task_count
 from lumenfold.recommend.feedback import Opinions
 
 # A facet that every photo has, so that a user's number of likes is counted along with the real ones.
 _EVERY_PHOTO = "*"
+# How many bytes of described photos a task joins.
+TASK_PHOTO_BYTES = 64 * 2**20
+# The room in memory of a photo's row, and of each facet and value beside their texts.
+_PHOTO_BYTES, _VALUE_BYTES = 96, 32
+
+
+def _bytes_in_memory(photos: DataFrame) -> int:
+    """The size of described photos. Spark's estimate is that of their compressed files, which is many times less."""
+    texts = "octet_length(concat_ws('', facet, facet_value))"
+    return photos.selectExpr(f"nvl(sum({_PHOTO_BYTES} + {_VALUE_BYTES} * size(facet) + {texts}), 0)").first()[0]
 
 
 def liked_facet_counts(opinions: Opinions, facets: Column, count: str = "likes") -> DataFrame:
     """How many of each user's liked photos have each `facet, facet_value` of a `facet_values` list.
 
     The likes go to their user's task before they become a row per value. So a task counts for a bounded number of
-    likes, and later steps by user need no shuffle. A very active user is counted in parts.
+    likes, and later steps by user need no shuffle. A very active user is counted in parts. The catalog is broadcast
+    only if it is small in memory; otherwise a task holds a bounded share of it.
     """
     photos = opinions.photos.withColumn("facets", facets).select("photo_id", "facets.facet", "facets.facet_value")
-    described = opinions.with_parts(join_lookup(opinions.likes, photos, "photo_id", tasks=opinions.tasks))
+    size = _bytes_in_memory(photos)
+    tasks = max(opinions.tasks, task_count(photos, size, TASK_PHOTO_BYTES))
+    described = opinions.with_parts(join_lookup(opinions.likes, photos, "photo_id", lookup_bytes=size, tasks=tasks))
     part = [F.pmod(F.xxhash64("photo_id"), F.col("parts"))] if "parts" in described.columns else []
     values = described.repartition(opinions.tasks, "user_id", *part).select(
         "user_id", F.inline(F.arrays_zip("facet", "facet_value"))
